@@ -19,7 +19,7 @@ def run_sql(sql: str, source_dir: str) -> pa.Table:
         for table, columns in COLUMNS.items():
             path = Path(source_dir, f"{table}.parquet")
             if path.exists():
-                values = [f"nullif({c}, 'NaN'::DOUBLE) AS {c}" if kind == "double" else c for c, kind in columns.items()]
+                values = [f"if(isnan({c}), NULL, {c}) AS {c}" if kind == "double" else c for c, kind in columns.items()]
                 files = path / "*.parquet" if path.is_dir() else path
                 connection.execute(f"CREATE VIEW {table} AS SELECT {', '.join(values)} FROM '{files}'")
         return pa.table(connection.sql(sql))

@@ -15,6 +15,7 @@ from wardloom.analysis import (
     vitals,
 )
 from wardloom.analysis import sql as analysis_sql
+from wardloom.concurrency import run_concurrently
 from wardloom.discovery import profiles, search, suggestions
 from wardloom.discovery import sql as discovery_sql
 from wardloom.plans import builds, runner
@@ -108,5 +109,8 @@ SQL_OF_JOB = {
 
 
 @pytest.mark.parametrize("job", SQL_OF_JOB, ids=lambda job: job.__name__)
-def test_on_the_sample_hospital(spark, sample_dir, job):
-    assert_matches_sql(job(spark, sample_dir), SQL_OF_JOB[job], sample_dir)
+def test_on_ordinary_awkward_and_empty_sources(spark, sample_dir, awkward_dir, empty_dir, job):
+    def compare(source_dir: str) -> None:
+        assert_matches_sql(job(spark, source_dir), SQL_OF_JOB[job], source_dir)
+
+    run_concurrently(spark, compare, [sample_dir, awkward_dir, empty_dir], max_concurrent=3)

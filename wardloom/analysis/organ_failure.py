@@ -1,7 +1,7 @@
 """The Sequential Organ Failure Assessment (SOFA; Vincent et al., Intensive Care Medicine 22, 1996).
 
 Six organ systems score 0 to 4 by their worst finding of the day. Each finding is scored by itself, so
-the day's score is a plain maximum. Urine output is not among the sources, so the kidneys are judged by
+the day's score is a plain maximum. Urine output is not among the sources, so the kidneys are scored by
 creatinine alone.
 """
 
@@ -16,13 +16,15 @@ from pyspark.sql import functions as F
 
 from wardloom.analysis.infusions import running_doses
 from wardloom.analysis.ventilation import pair_with_oxygen_fraction
+from wardloom.concurrency import run_concurrently
 from wardloom.functions.clock import DAY, LocalClock
 from wardloom.operators.intervals import Intervals, join_overlapping
 from wardloom.operators.timeline import join_as_of
 from wardloom.scores.gcs import gcs_rows
+from wardloom.scratch import checkpoint
 from wardloom.sources.reader import Sources
 from wardloom.tables.assessments import patient_assessments_table
-from wardloom.tables.labs import labs_table
+from wardloom.tables.labs import RESULT_KEY, labs_table
 from wardloom.tables.medications import medication_admin_continuous_table
 from wardloom.tables.respiratory import respiratory_support_table
 from wardloom.tables.vitals import vitals_table
@@ -127,19 +129,25 @@ def daily_organ_failure_score(
         labs=["po2_arterial", "platelet_count", "bilirubin_total", "creatinine"],
         respiratory=["device_name", "fio2_set"],
     )
+    # These two tables each feed two kinds of finding.
+    used_twice = [
+        labs_table(sources).select("hospitalization_id", *RESULT_KEY),
+        respiratory_support_table(sources).select("hospitalization_id", "recorded_dttm", "device_category", "fio2_set"),
+    ]
+    labs, respiratory_support = run_concurrently(spark, checkpoint, used_twice, max_concurrent=2)
     return score_organ_failure(
         icu_days(sources["icustays"], sources.clock),
         vitals_table(sources),
-        labs_table(sources),
+        labs,
         patient_assessments_table(sources, instruments=[gcs_rows]),
-        respiratory_support_table(sources),
+        respiratory_support,
         medication_admin_continuous_table(sources),
         vasoactive_points,
     )
 
 
 def _respiration(labs: DataFrame, respiratory_support: DataFrame) -> DataFrame:
-    """The oxygenation ratio, judged with the device that was charted last in the day before the draw."""
+    """The oxygenation ratio, scored with the device that was charted last in the day before the draw."""
     ratios = pair_with_oxygen_fraction(labs, respiratory_support).where("ratio > 0")
     devices = (
         respiratory_support.where("device_category IS NOT NULL AND recorded_dttm IS NOT NULL")
@@ -147,9 +155,9 @@ def _respiration(labs: DataFrame, respiratory_support: DataFrame) -> DataFrame:
         .agg(F.expr(f"bool_or(device_category IN {VENTILATORY_SUPPORT}) AS supported"))
     )
     drawn, charted = F.unix_micros("lab_collect_dttm"), F.unix_micros("recorded_dttm")
-    judged = join_as_of(ratios, devices, ["hospitalization_id"], drawn, charted, within=DAY)
+    with_device = join_as_of(ratios, devices, ["hospitalization_id"], drawn, charted, within=DAY)
     points = F.least(_points("ratio", "<", OXYGENATION_BELOW), F.expr("if(supported, 4, 2)"))
-    return _finding(judged, F.lit("respiration"), points, "lab_collect_dttm")
+    return _finding(with_device, F.lit("respiration"), points, "lab_collect_dttm")
 
 
 def _laboratory(labs: DataFrame) -> DataFrame:

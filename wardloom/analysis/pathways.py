@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wardloom.functions.clock import HOUR, micros_between, wall_micros
 from wardloom.operators.absorption import absorption_probabilities
 from wardloom.operators.joins import join_summary
-from wardloom.operators.timeline import Timeline, latest, running_max, running_sum, scan
+from wardloom.operators.timeline import Timeline, latest, running_max, running_sum, scan, split_crowded_slices
 from wardloom.scratch import checkpoint
 from wardloom.sources.reader import Sources
 from wardloom.tables.adt import located_transfers
@@ -27,8 +27,9 @@ def find_icu_episodes(transfers: DataFrame) -> DataFrame:
     )
     timeline = Timeline(["hadm_id"], wall_micros("intime"), ["transfer_id"])
     in_icu = scan(
-        moves,
+        split_crowded_slices(moves, timeline),
         timeline,
+        keep_slice=True,
         continues=latest("in_icu", exclusive=True),
         last_icu=latest(F.expr("if(in_icu, struct(outtime), NULL)"), exclusive=True),
     ).where("in_icu")
@@ -58,7 +59,8 @@ def chain_admissions(admissions: DataFrame, max_gap: int = 6 * HOUR) -> DataFram
     """
     spans = admissions.selectExpr("hadm_id", "subject_id", "admittime", "greatest(admittime, dischtime) AS endtime")
     timeline = Timeline(["subject_id"], wall_micros("admittime"), ["hadm_id"])
-    reached = scan(spans, timeline, latest_end=running_max("endtime", exclusive=True))
+    latest_end = running_max("endtime", exclusive=True)
+    reached = scan(split_crowded_slices(spans, timeline), timeline, keep_slice=True, latest_end=latest_end)
     starts_chain = F.isnull("latest_end") | (micros_between("latest_end", "admittime") > max_gap)
     chained = checkpoint(scan(reached, timeline, chain_id=latest(F.when(starts_chain, F.col("hadm_id")))))
     chains = chained.groupBy("chain_id").agg(
@@ -86,7 +88,7 @@ def count_unit_moves(transfers: DataFrame, admissions: DataFrame) -> DataFrame:
     )
     backward = Timeline(["hadm_id"], -wall_micros("intime"), ["later_first"])
     return (
-        scan(visits, backward, next_state=latest("state", exclusive=True))
+        scan(split_crowded_slices(visits, backward), backward, next_state=latest("state", exclusive=True))
         .join(admissions.select("hadm_id", "deathtime"), "hadm_id")
         .groupBy("state", "next_state")
         .agg(F.count("*").alias("moves"), F.expr("count_if(next_state IS NULL AND deathtime IS NOT NULL) AS hits"))

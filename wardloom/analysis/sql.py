@@ -14,7 +14,8 @@ VITALS_SUMMARY = f"""
 
 
 def _per_sign(aggregate: str, suffix: str, signs: tuple[str, ...]) -> str:
-    return ", ".join(f"{aggregate}(vital_value) FILTER (vital_category = '{sign}') AS {sign}_{suffix}" for sign in signs)
+    columns = [f"{aggregate}(vital_value) FILTER (vital_category = '{sign}') AS {sign}_{suffix}" for sign in signs]
+    return ", ".join(columns)
 
 
 _HOURLY_SIGNS = ("heart_rate", "respiratory_rate", "sbp", "dbp", "map", "spo2", "temp_c")

@@ -2,7 +2,7 @@
 
 Sources record wall-clock times (``timestamp_ntz``); output tables hold instants (``timestamp``).
 Spark's ``date_trunc``, ``timestampdiff`` and casts between the two all go through the session zone,
-so these helpers count microseconds instead.
+so these helpers count microseconds instead. They take the names of columns.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wardloom.functions.columns import ColumnOrName, as_column
+from wardloom.functions.columns import sql_literal
 
 # Durations, in microseconds.
 SECOND = 1_000_000
@@ -20,78 +20,79 @@ MINUTE = 60 * SECOND
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
-_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 _MICROSECOND = "INTERVAL '0.000001' SECOND"
 
 
-def micros_between(earlier: ColumnOrName, later: ColumnOrName) -> Column:
+def _between(earlier: str, later: str) -> str:
+    return f"(({later} - {earlier}) DIV {_MICROSECOND})"
+
+
+def _face(local: str) -> str:
+    return _between("TIMESTAMP_NTZ '1970-01-01'", local)
+
+
+def micros_between(earlier: str, later: str) -> Column:
     """Microseconds from one wall-clock time to another, as the clock face shows them."""
-    return F.call_function("div", as_column(later) - as_column(earlier), F.expr(_MICROSECOND))
+    return F.expr(_between(earlier, later))
 
 
-def wall_micros(local: ColumnOrName) -> Column:
+def wall_micros(local: str) -> Column:
     """A wall-clock time as a number; the counterpart of ``unix_micros`` for instants."""
-    return micros_between(F.expr(_EPOCH), local)
+    return F.expr(_face(local))
 
 
-def local_hour(local: ColumnOrName) -> Column:
+def local_hour(local: str) -> Column:
     """The start of a wall-clock time's hour."""
-    return as_column(local) - F.expr(_MICROSECOND) * F.pmod(wall_micros(local), HOUR)
+    return F.expr(f"{local} - {_MICROSECOND} * pmod({_face(local)}, {HOUR})")
 
 
-def utc_hour(instant: ColumnOrName) -> Column:
+def utc_hour(instant: str) -> Column:
     """The start of an instant's UTC hour."""
-    micros = F.unix_micros(instant)
-    return F.timestamp_micros(micros - F.pmod(micros, HOUR))
+    return F.expr(f"timestamp_seconds(floor(unix_seconds({instant}) / 3600) * 3600)")
 
 
-def utc_date(instant: ColumnOrName) -> Column:
+def utc_date(instant: str) -> Column:
     """An instant's UTC calendar day."""
-    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / (DAY // SECOND)).cast("int"))
+    return F.expr(f"date_from_unix_date(int(floor(unix_seconds({instant}) / 86400)))")
 
 
 @dataclass(frozen=True)
 class LocalClock:
-    """The hospital's clock, in a zone that changes by one hour, on the hour.
+    """The hospital's clock, in a zone that changes by one hour, on the hour and at night.
 
     De-identified records are shifted far into the future, where a calendar of clock changes has no
     meaning. After ``daylight_saving_until`` the clock therefore stays on standard time all year.
     """
 
     zone: str = "America/New_York"
-    standard_offset_hours: int = -5
+    standard_offset_hours: float = -5
     daylight_saving_until: int = 2037
 
-    def to_utc(self, local: ColumnOrName) -> Column:
+    def to_utc(self, local: str) -> Column:
         """The instant of a wall-clock time: null in the repeated hour, the gap's end in the skipped one."""
-        face = wall_micros(local)
-        instant = self._instant(face)
-        next_hour = self._length_of_next_hour(face)
-        return (
-            F.when(self._is_flat(local), F.timestamp_micros(face - self.standard_offset_hours * HOUR))
-            .when(next_hour == HOUR, instant)
-            .when(next_hour < HOUR, utc_hour(instant))
-        )
-
-    def conversion_case(self, local: ColumnOrName) -> Column:
-        """The rule of :meth:`to_utc` that a time meets: flat, plain, skipped or ambiguous."""
-        next_hour = self._length_of_next_hour(wall_micros(local))
-        return (
-            F.when(self._is_flat(local), "flat")
-            .when(next_hour == HOUR, "plain")
-            .when(next_hour < HOUR, "skipped")
-            .when(next_hour > HOUR, "ambiguous")
-        )
-
-    def _is_flat(self, local: ColumnOrName) -> Column:
-        return as_column(local) >= F.expr(f"TIMESTAMP_NTZ '{self.daylight_saving_until + 1}-01-01'")
-
-    def _instant(self, face: Column) -> Column:
-        return F.to_utc_timestamp(F.timestamp_micros(face), self.zone)
-
-    def _length_of_next_hour(self, face: Column) -> Column:
-        """Real time until the clock shows an hour more: none in the gap, two hours in the repeat."""
-        return F.unix_micros(self._instant(face + HOUR)) - F.unix_micros(self._instant(face))
+        on_standard_time = f"{_face(local)} - {round(self.standard_offset_hours * HOUR)}L"
+        # Time within an hour that lasts 0, 1 or 2 real hours counts as nothing, as itself, or is unknown.
+        within_hour = f"pmod({_face(local)}, {HOUR}) * get(array(0, 1), {self._real_hours(local)})"
+        on_zone_time = f"{self._hour_start(local)} + {within_hour}"
+        return F.expr(f"timestamp_micros(if({self._is_flat(local)}, {on_standard_time}, {on_zone_time}))")
+
+    def conversion_case(self, local: str) -> Column:
+        """The rule of :meth:`to_utc` that a time meets: flat, skipped, plain or ambiguous."""
+        by_length = f"get(array('skipped', 'plain', 'ambiguous'), {self._real_hours(local)})"
+        return F.expr(f"if({self._is_flat(local)}, 'flat', {by_length})")
+
+    def _is_flat(self, local: str) -> str:
+        return f"{local} >= TIMESTAMP_NTZ '{self.daylight_saving_until + 1}-01-01'"
+
+    def _hour_start(self, local: str, hours_ahead: int = 0) -> str:
+        """The instant, in microseconds, at which the clock first reaches or passes the start of a time's hour."""
+        hour = f"floor(to_unix_timestamp({local}) / 3600)" + (f" + {hours_ahead}" if hours_ahead else "")
+        return f"unix_micros(to_utc_timestamp(timestamp_micros(({hour}) * {HOUR}), {sql_literal(self.zone)}))"
+
+    def _real_hours(self, local: str) -> str:
+        """How long a time's clock hour really lasts. Zone rules are slow to look up, so daytime is spared it."""
+        length = f"({self._hour_start(local, hours_ahead=1)} - {self._hour_start(local)}) DIV {HOUR}"
+        return f"if(pmod(to_unix_timestamp({local}) - 5 * 3600, 86400) < 16 * 3600, 1, int({length}))"
 
 
 US_EASTERN = LocalClock()

@@ -1,7 +1,8 @@
-"""Helpers for functions that accept either a column or its name."""
+"""Small tools for building column expressions."""
 
 from __future__ import annotations
 
+import json
 import operator
 from collections.abc import Iterable
 from functools import reduce
@@ -16,14 +17,22 @@ def as_column(column: ColumnOrName) -> Column:
     return F.col(column) if isinstance(column, str) else column
 
 
-def all_of(conditions: Iterable[Column]) -> Column:
-    return reduce(operator.and_, conditions, F.lit(True))
+def sql_literal(value: str | int) -> str:
+    """A text or whole number as it is written in an SQL expression."""
+    if isinstance(value, int):
+        return str(value)
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
 
+def constant_array(values: Iterable, element_type: str) -> Column:
+    """An array constant. It is sent as one JSON text, where ``lit`` makes a call to the JVM per element."""
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
 
-def any_of(conditions: Iterable[Column]) -> Column:
-    return reduce(operator.or_, conditions, F.lit(False))
+
+def all_of(conditions: Iterable[Column]) -> Column:
+    return reduce(operator.and_, conditions, F.lit(True))
 
 
 def sort_key(*columns: ColumnOrName) -> Column:
-    """One comparable value that orders rows by ``columns``, each ascending with nulls last."""
+    """A struct that orders rows by ``columns``, each ascending with nulls last. Named columns keep their name."""
     return F.struct(*[part for column in columns for part in (F.isnull(column), column)])

@@ -38,7 +38,9 @@ def cluster_stays(
     points = ranks.select("stay_id", array_to_vector(F.array(*features)).alias("features"))
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=clusters, seed=seed, initSteps=3, maxIter=50, tol=2e-3, predictionCol="cluster").fit(points)
+        # The block solver fails when there are fewer distinct points than clusters.
+        kmeans = KMeans(k=clusters, seed=seed, initSteps=3, maxIter=50, tol=2e-3, solver="row", predictionCol="cluster")
+        return kmeans.fit(points)
 
     models = run_concurrently(cohort.sparkSession, fit, range(restarts), restarts)
     assigned = min(models, key=lambda model: model.summary.trainingCost).transform(points).drop("features")

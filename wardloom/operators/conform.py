@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from wardloom.functions.clock import US_EASTERN, LocalClock
 
@@ -21,12 +21,12 @@ def conform(
     its type becomes null.
     """
     types = dict(rows.dtypes)
-    columns = []
-    for field in schema:
+
+    def fitted(field: StructField) -> Column:
         origin, target = origins.get(field.name, field.name), field.dataType.simpleString()
         if (types.get(origin), target) == ("timestamp_ntz", "timestamp"):
-            columns.append(clock.to_utc(origin).alias(field.name))
-        else:
-            value = f"`{origin}`" if origin in types else "NULL"
-            columns.append(F.expr(f"try_cast({value} AS {target}) AS `{field.name}`"))
-    return rows.select(*columns)
+            return clock.to_utc(origin).alias(field.name)
+        value = f"`{origin}`" if origin in types else "NULL"
+        return F.expr(f"try_cast({value} AS {target}) AS `{field.name}`")
+
+    return rows.select(*map(fitted, schema))

@@ -15,13 +15,14 @@ from wardloom.operators.joins import join_summary
 
 
 def keep_first(rows: DataFrame, keys: Sequence[str], order_by: Sequence[ColumnOrName]) -> DataFrame:
-    """The first row of each key.
+    """The first row of each key. Ties in ``order_by`` are broken by the other columns, so the choice is stable.
 
     Being an aggregate, this reduces a key to one row per input partition before the shuffle, however
     many copies it has, and also works on a stream.
     """
-    payload = F.struct(*[column for column in rows.columns if column not in keys])
-    first = rows.groupBy(*keys).agg(F.min_by(payload, sort_key(*order_by)).alias("_first"))
+    named = {*keys, *(column for column in order_by if isinstance(column, str))}
+    others = [column for column in rows.columns if column not in named]
+    first = rows.groupBy(*keys).agg(F.min(sort_key(*order_by, *others)).alias("_first"))
     return first.select(*[column if column in keys else f"_first.{column}" for column in rows.columns])
 
 

@@ -7,7 +7,6 @@ is joined, and Spark decides from its size whether to broadcast it.
 
 from __future__ import annotations
 
-import json
 from abc import ABC, abstractmethod
 from collections.abc import Iterable
 
@@ -15,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wardloom.functions.columns import ColumnOrName, as_column
+from wardloom.functions.columns import ColumnOrName, as_column, constant_array
 from wardloom.operators.small import collect_if_small
 
 # Spark searches a literal map entry by entry; beyond this length a hash join is cheaper.
@@ -55,7 +54,7 @@ class InlineLookup(Lookup):
         return rows.where(self._is_key(on))
 
     def flag(self, rows: DataFrame, on: ColumnOrName, name: str) -> DataFrame:
-        return rows.withColumn(name, F.coalesce(self._is_key(on), F.lit(False)))
+        return rows.withColumn(name, F.isnotnull(on) & self._is_key(on))
 
     def attach(self, rows: DataFrame, on: ColumnOrName, **columns: str) -> DataFrame:
         keys = self._array(self._key)
@@ -66,9 +65,8 @@ class InlineLookup(Lookup):
         return as_column(on).isin(sorted(self._entries)) if self._entries else F.lit(False)
 
     def _array(self, column: str) -> Column:
-        """A typed array constant, sent as one JSON text instead of one call per element."""
-        values = json.dumps([entry[column] for entry in self._entries.values()])
-        return F.from_json(F.lit(values), f"array<{self._schema[column].dataType.simpleString()}>")
+        values = (entry[column] for entry in self._entries.values())
+        return constant_array(values, self._schema[column].dataType.simpleString())
 
 
 class JoinLookup(Lookup):

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardloom.functions.columns import ColumnOrName
+from wardloom.functions.columns import ColumnOrName, sql_literal
 
 
 def widen(
@@ -19,7 +19,7 @@ def widen(
     a single aggregation, the new columns may differ in type, and other ``aggregates`` can come along.
     """
     picked = [
-        F.first(F.when(F.equal_null(name, F.lit(label)), rows[origin]), ignorenulls=True).alias(column)
+        F.expr(f"max(if(`{name}` = {sql_literal(label)}, `{origin}`, NULL)) AS `{column}`")
         for column, (label, origin) in cells.items()
     ]
     return rows.groupBy(*keys).agg(*picked, *aggregates)

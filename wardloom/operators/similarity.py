@@ -28,10 +28,9 @@ def best_matches(texts: DataFrame, text: str, terms: DataFrame, term: str, min_s
     term_probes = _normalized(terms, term, "_term").selectExpr(
         "*", f"explode(array_distinct(transform(sequence(0, {pieces} - 1), n -> {piece}))) AS _probe"
     )
-    substrings = "transform(sequence(1, length(_text) + 1), start -> substring(_text, start, width))"
-    text_probes = _normalized(texts, text, "_text").selectExpr(
-        "*", f"explode(array_distinct(flatten(transform(sequence(0, {_LONGEST_PROBE}), width -> {substrings})))) AS _probe"
-    )
+    of_width = "transform(sequence(1, length(_text) + 1), start -> substring(_text, start, width))"
+    substrings = f"flatten(transform(sequence(0, {_LONGEST_PROBE}), width -> {of_width}))"
+    text_probes = _normalized(texts, text, "_text").selectExpr("*", f"explode(array_distinct({substrings})) AS _probe")
 
     longer = "greatest(length(_text), length(_term))"
     score = f"if(contains(_text, _term), 100D, 100D * ({longer} - levenshtein(_text, _term)) / {longer})"

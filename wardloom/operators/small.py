@@ -1,4 +1,4 @@
-"""The only ways in which rows move between Spark and Python: in small, checked amounts."""
+"""Shortcuts that are only safe for small tables, each behind a check of the size."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -16,6 +17,14 @@ def collect_if_small(rows: DataFrame, max_rows: int) -> list[Row] | None:
     return head if len(head) <= max_rows else None
 
 
+def broadcast_if_small(rows: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
+    """Narrow ``rows`` that are cheap to count, marked for broadcast if they are few.
+
+    Left to itself, Spark only learns their size after it has begun to shuffle the other side of the join.
+    """
+    return F.broadcast(rows) if rows.count() <= max_rows else rows
+
+
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A few rows as a table inside the plan, whose size Spark knows and which needs no Python worker."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema

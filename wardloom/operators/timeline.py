@@ -15,9 +15,13 @@ from pyspark.sql import functions as F
 
 from wardloom.functions.clock import DAY
 from wardloom.functions.columns import ColumnOrName, as_column, sort_key
+from wardloom.operators.joins import join_summary
+from wardloom.operators.small import broadcast_if_small
+from wardloom.scratch import checkpoint
 
 SLICE = "_slice"
 _POSITION = "_position"
+_MAX_PIECES = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -32,6 +36,9 @@ class Timeline:
     ties: Sequence[str] = ()
     slice_width: float = DAY
 
+    def slice_number(self) -> Column:
+        return F.floor(self.position / self.slice_width)
+
     def within_slice(self) -> WindowSpec:
         return Window.partitionBy(*self.keys, SLICE).orderBy(_POSITION, *map(F.asc_nulls_last, self.ties))
 
@@ -76,13 +83,13 @@ def scan(rows: DataFrame, timeline: Timeline, keep_slice: bool = False, **runnin
     Every slice is aggregated to one summary row, so that a history shrinks to a row per slice. Running
     over those gives each slice a seed row for all that came before it, which sorts to its front.
 
-    ``rows`` is read twice; checkpoint it first if it is costly. With ``keep_slice`` the result has the
-    column ``SLICE``, and grouping by the keys and that column needs no further shuffle.
+    ``rows`` is read twice; checkpoint it first if it is costly. If very many of its rows can share a
+    position, pass it through :func:`split_crowded_slices`. With ``keep_slice`` the result has the column
+    ``SLICE``, and grouping by the keys and that column needs no further shuffle.
     """
     keys = timeline.keys
-    sliced = rows.withColumns(
-        {_POSITION: timeline.position, **{name: run.value for name, run in running.items()}}
-    ).withColumn(SLICE, F.floor(F.col(_POSITION) / timeline.slice_width))
+    added = {_POSITION: timeline.position, **{name: run.value for name, run in running.items()}}
+    sliced = rows.withColumns(added if SLICE in rows.columns else {**added, SLICE: timeline.slice_number()})
 
     order = sort_key(_POSITION, *timeline.ties) if timeline.ties else F.col(_POSITION)
     summaries = sliced.groupBy(*keys, SLICE).agg(
@@ -99,6 +106,32 @@ def scan(rows: DataFrame, timeline: Timeline, keep_slice: bool = False, **runnin
     return scanned.where(F.isnotnull(_POSITION)).drop(*helpers)
 
 
+def split_crowded_slices(rows: DataFrame, timeline: Timeline, max_rows: int = 1_000_000) -> DataFrame:
+    """Assign the ``SLICE`` for :func:`scan` so that none has much more than ``max_rows``.
+
+    Time alone cannot spread rows that pile up at one instant, such as the copies that a faulty feed
+    sends. Slices that are too full are therefore cut further, into ranges of the full sort order.
+    """
+    sliced = rows.withColumn(SLICE, timeline.slice_number() * _MAX_PIECES)
+    if rows.count() <= max_rows:
+        return sliced
+    slice_key = [*timeline.keys, SLICE]
+    crowded = checkpoint(sliced.groupBy(*slice_key).count().where(F.col("count") > max_rows))
+    crowded_rows = crowded.agg(F.sum("count")).first()[0]
+    if not crowded_rows:
+        return sliced
+
+    crowded = broadcast_if_small(crowded)
+    # Row ids and range bounds are not repeatable, so each is checkpointed before anything relies on it.
+    crowd = checkpoint(
+        join_summary(sliced, crowded, slice_key, "left_semi").withColumn("_copy", F.monotonically_increasing_id())
+    )
+    order = [*slice_key, timeline.position, *map(F.asc_nulls_last, timeline.ties), "_copy"]
+    pieces = crowd.repartitionByRange(min(2 * crowded_rows // max_rows, _MAX_PIECES), *order)
+    cut = checkpoint(pieces.withColumn(SLICE, F.col(SLICE) + F.spark_partition_id()).drop("_copy"))
+    return join_summary(sliced, crowded, slice_key, "left_anti").unionByName(cut)
+
+
 def look_back(rows: DataFrame, timeline: Timeline, name: str, value: Column, within: int) -> DataFrame:
     """Add as ``name`` the latest non-null ``value`` of an earlier row at most ``within`` before each row.
 

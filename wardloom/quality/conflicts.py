@@ -9,6 +9,7 @@ from wardloom.functions.clock import DAY, HOUR, wall_micros
 from wardloom.operators.duplicates import first_with_runner_up, repeated_rows
 from wardloom.operators.intervals import Intervals, join_overlapping
 from wardloom.operators.joins import join_summary
+from wardloom.operators.small import broadcast_if_small
 from wardloom.scores.braden import BRADEN_ITEMS
 from wardloom.scores.cam_icu import CAM_ITEMS, question_label
 from wardloom.scratch import checkpoint
@@ -106,7 +107,7 @@ def overlapping_stays(icustays: DataFrame, chartevents: DataFrame) -> DataFrame:
     )
 
     members = pairs.selectExpr("hadm_id", *pair, "explode(array(first_stay_id, second_stay_id)) AS stay_id")
-    involved = members.select("hadm_id", "stay_id").distinct()
+    involved = broadcast_if_small(members.select("hadm_id", "stay_id").distinct())
     charted = join_summary(chartevents.select("stay_id", "charttime", "itemid"), involved, ["stay_id"]).distinct()
     # Narrowing to entries under several stays first keeps a long stay from being repeated for each of its pairs.
     stays_per_entry = F.count("*").over(Window.partitionBy("hadm_id", "charttime", "itemid"))

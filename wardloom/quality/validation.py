@@ -97,7 +97,8 @@ def check_table(table: str, rows: DataFrame, vocabulary: Vocabulary) -> DataFram
 def check_tables(tables: dict[str, DataFrame], vocabulary: Vocabulary) -> DataFrame:
     """The checks of several tables in one report, with a ``table_name``."""
     reports = [
-        check_table(name, rows, vocabulary).select(F.lit(name).alias("table_name"), "*") for name, rows in tables.items()
+        check_table(name, rows, vocabulary).select(F.lit(name).alias("table_name"), "*")
+        for name, rows in tables.items()
     ]
     return reduce(DataFrame.unionByName, reports)
 

@@ -5,6 +5,8 @@ The form has had several versions with their own item ids, so questions are reco
 
 from __future__ import annotations
 
+from operator import methodcaller
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,12 +62,9 @@ def _result() -> Column:
     """Delirium takes a mental change, inattention, and either disorganized thinking or altered consciousness."""
     mental, inattention, thinking = _answer(MENTAL_STATUS), _answer(INATTENTION), _answer(THINKING)
     consciousness = F.coalesce(_answer(ALTERED_CONSCIOUSNESS), _answer(CONSCIOUSNESS_BY_RASS))
-    present = (
-        mental.contains("Yes") & inattention.contains("Yes") & (thinking.contains("Yes") | consciousness.contains("Yes"))
-    )
-    ruled_out = (
-        mental.contains("No") | inattention.contains("No") | (thinking.contains("No") & consciousness.contains("No"))
-    )
+    yes, no = methodcaller("contains", "Yes"), methodcaller("contains", "No")
+    present = yes(mental) & yes(inattention) & (yes(thinking) | yes(consciousness))
+    ruled_out = no(mental) | no(inattention) | (no(thinking) & no(consciousness))
     return F.when(present, "Positive").when(ruled_out, "Negative")
 
 

@@ -47,8 +47,8 @@ def cpot_rows(sources: Sources, parts: Sequence[PainPart] = PARTS) -> DataFrame:
     distinct = keep_first(
         events, ["hadm_id", "charttime", "assessment_category", "numerical_value"], ["storetime", "itemid", "value"]
     )
-    return distinct.selectExpr(
-        "hadm_id", "charttime", "assessment_name", "assessment_category", "numerical_value", "value AS categorical_value"
+    return distinct.withColumnRenamed("value", "categorical_value").select(
+        "hadm_id", "charttime", "assessment_name", "assessment_category", "numerical_value", "categorical_value"
     )
 
 

@@ -17,8 +17,10 @@ from wardloom.sources.reader import Sources
 
 def routed_events(sources: Sources, table: str, items: Collection[int] | Lookup, **from_dictionary: str) -> DataFrame:
     """The routed events of ``items`` in one table, plus dictionary columns as ``new_column="column"``."""
-    events = sources[table]
-    events = items.restrict(events, "itemid") if isinstance(items, Lookup) else events.where(F.col("itemid").isin(*items))
+    if isinstance(items, Lookup):
+        events = items.restrict(sources[table], "itemid")
+    else:
+        events = sources[table].where(F.col("itemid").isin(*items))
     routes = sources.vocabulary.items_of(table, among=items)
     routed = routes.restrict(events, "itemid")
     return routes.attach(routed, "itemid", **from_dictionary) if from_dictionary else routed

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardloom.functions.clock import HOUR, SECOND, micros_between, wall_micros
+from wardloom.functions.clock import SECOND, micros_between, wall_micros
 from wardloom.functions.text import matches_keyword
 from wardloom.operators.lookup import lookup_of
-from wardloom.operators.timeline import Timeline, running_max, running_sum, scan
+from wardloom.operators.timeline import Timeline, running_max, running_sum, scan, split_crowded_slices
 from wardloom.sources.catalog import MAPPING_TABLE
 from wardloom.sources.events import point_events
 from wardloom.sources.reader import Sources
@@ -40,9 +40,9 @@ def extract_item_events(spark: SparkSession, source_dir: str, keyword: str = "di
 
 def number_events(events: DataFrame) -> DataFrame:
     """Number each hospitalization's chart events in order, and measure the gap to the one before."""
-    timeline = Timeline(["hadm_id"], wall_micros("charttime"), ["storetime", "itemid", "value"], slice_width=6 * HOUR)
+    timeline = Timeline(["hadm_id"], wall_micros("charttime"), ["storetime", "itemid", "value"])
     numbered = scan(
-        events.select("hadm_id", "charttime", "storetime", "itemid", "value"),
+        split_crowded_slices(events.select("hadm_id", "charttime", "storetime", "itemid", "value"), timeline),
         timeline,
         ordinal=running_sum(F.lit(1)),
         previous_time=running_max("charttime", exclusive=True),

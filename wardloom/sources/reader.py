@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Mapping
-from dataclasses import dataclass, field, replace
-from functools import cached_property
+from copy import copy
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,78 +11,91 @@ from pyspark.sql import functions as F
 from wardloom.functions.clock import US_EASTERN, LocalClock
 from wardloom.sources import files
 from wardloom.sources.catalog import COLUMNS, MAPPING_TABLE, module_of, schema_of
-from wardloom.sources.vocabulary import Vocabulary
+from wardloom.sources.vocabulary import MAX_LOCAL_ROWS, Vocabulary
+
+_VOCABULARY_TABLES = {MAPPING_TABLE, "d_items", "d_labitems"}
 
 
-@dataclass(frozen=True, eq=False)
 class Sources:
     """The Parquet source tables under ``folder``, either flat or in module folders.
 
-    ``sources["chartevents"]`` reads a table with its declared schema. ``paths`` points single tables
-    elsewhere, and ``frames`` supplies them as DataFrames, streaming ones included.
+    ``sources["chartevents"]`` reads a table with its declared schema; its files are listed once, on first
+    use. ``paths`` points single tables elsewhere.
     """
 
-    spark: SparkSession
-    folder: str | None = None
-    paths: Mapping[str, str] = field(default_factory=dict)
-    frames: Mapping[str, DataFrame] = field(default_factory=dict)
-    clock: LocalClock = US_EASTERN
-    focus: Mapping[str, Collection[str]] = field(default_factory=dict)
-    max_local_vocabulary: int = 20_000
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str | None = None,
+        paths: Mapping[str, str] | None = None,
+        clock: LocalClock = US_EASTERN,
+        max_local_vocabulary: int = MAX_LOCAL_ROWS,
+    ):
+        self.spark = spark
+        self.clock = clock
+        self._folder = folder
+        self._paths = paths or {}
+        self._tables: dict[str, DataFrame] = {}
+        self._max_local_vocabulary = max_local_vocabulary
+        self.vocabulary = self._open_vocabulary()
 
     def __getitem__(self, table: str) -> DataFrame:
-        if table in self.frames:
-            return self.frames[table]
-        path = self.locate(table)
-        if path is None:
-            raise FileNotFoundError(f"Source table {table!r} is not at any of {self._candidates(table)}")
-        if table not in COLUMNS:
-            return self.spark.read.parquet(path)
-        return without_nan(self.spark.read.schema(schema_of(table)).parquet(path), table)
+        if table not in self._tables:
+            self._tables[table] = self._read(table)
+        return self._tables[table]
 
     def __contains__(self, table: str) -> bool:
-        return table in self.frames or self.locate(table) is not None
+        return table in self._tables or self.locate(table) is not None
+
+    @property
+    def dictionary(self) -> DataFrame:
+        """Every item. Lab tests that come in a dictionary of their own are added to the main one."""
+        items = self["d_items"]
+        if "d_labitems" not in self:
+            return items
+        lab_items = self["d_labitems"].join(items, "itemid", "left_anti").withColumn("linksto", F.lit("labevents"))
+        return items.unionByName(lab_items, allowMissingColumns=True)
 
     def locate(self, table: str) -> str | None:
         """Where a table is stored, if it is."""
         return next((path for path in self._candidates(table) if files.exists(self.spark, path)), None)
 
     def with_frames(self, **frames: DataFrame) -> Sources:
-        """These sources with some tables replaced."""
-        return replace(self, frames={**self.frames, **frames})
+        """These sources with some tables given as DataFrames instead, which may be streams."""
+        derived = copy(self)
+        derived._tables = {**self._tables, **frames}
+        if _VOCABULARY_TABLES & frames.keys():
+            derived.vocabulary = derived._open_vocabulary().only(**self.vocabulary.focus)
+        return derived
 
     def only(self, **categories: Collection[str]) -> Sources:
         """These sources with mapping sheets cut down to some categories, as in ``only(labs=["lactate"])``.
 
         A builder then scans only the items that the caller needs, which a filter on its result cannot achieve.
         """
-        return replace(self, focus={**self.focus, **categories})
+        derived = copy(self)
+        derived.vocabulary = self.vocabulary.only(**categories)
+        return derived
 
-    @cached_property
-    def dictionary(self) -> DataFrame:
-        """Every item. Lab tests that come in a dictionary of their own are added to the main one."""
-        items = self["d_items"]
-        if "d_labitems" not in self:
-            return items
-        lab_items = self["d_labitems"].join(items, "itemid", "left_anti").withColumn("linksto", F.lit("labevents"))
-        return items.unionByName(lab_items, allowMissingColumns=True)
+    def _open_vocabulary(self) -> Vocabulary:
+        return Vocabulary(lambda: self[MAPPING_TABLE], lambda: self.dictionary, self._max_local_vocabulary)
 
-    @cached_property
-    def vocabulary(self) -> Vocabulary:
-        return Vocabulary(lambda: self[MAPPING_TABLE], lambda: self.dictionary, self.focus, self.max_local_vocabulary)
+    def _read(self, table: str) -> DataFrame:
+        path = self.locate(table)
+        if path is None:
+            raise FileNotFoundError(f"Source table {table!r} is not at any of {self._candidates(table)}")
+        if table not in COLUMNS:
+            return self.spark.read.parquet(path)
+        return without_nan(self.spark.read.schema(schema_of(table)).parquet(path), table)
 
     def _candidates(self, table: str) -> list[str]:
         subfolders = [""] if table == MAPPING_TABLE else ["", f"/{module_of(table)}"]
-        if table in self.paths:
-            return [self.paths[table]]
-        return [f"{self.folder}{subfolder}/{table}.parquet" for subfolder in subfolders if self.folder]
+        if table in self._paths:
+            return [self._paths[table]]
+        return [f"{self._folder}{subfolder}/{table}.parquet" for subfolder in subfolders if self._folder]
 
 
 def without_nan(rows: DataFrame, table: str) -> DataFrame:
     """Sources write NaN for a missing number, which Spark would rank above every other number."""
-    columns = COLUMNS[table]
-    if "double" not in columns.values():
-        return rows
-    return rows.selectExpr(
-        *[f"nanvl({name}, NULL) AS {name}" if kind == "double" else name for name, kind in columns.items()]
-    )
+    doubles = [name for name, kind in COLUMNS[table].items() if kind == "double"]
+    return rows.withColumns({name: F.expr(f"nanvl({name}, NULL)") for name in doubles}) if doubles else rows

@@ -22,7 +22,6 @@ log = logging.getLogger(__name__)
 
 # RFC 4180: quoted fields may span lines, a quote is escaped by another, and a backslash is ordinary.
 CSV_DIALECT = {"quote": '"', "escape": '"', "multiLine": "true", "encoding": "UTF-8"}
-CSV_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
 
 
 def delivery_path(csv_dir: str, table: str) -> str:
@@ -41,7 +40,7 @@ def read_delivery(spark: SparkSession, csv_dir: str, table: str) -> DataFrame:
     Columns are matched by header. Undeclared ones are kept as text, which alters nothing.
     """
     path = delivery_path(csv_dir, table)
-    options = {**CSV_DIALECT, "header": "true", "timestampNTZFormat": CSV_TIME_FORMAT}
+    options = {**CSV_DIALECT, "header": "true"}
     header = spark.read.options(**options).csv(path).columns
     declared = COLUMNS.get(table, {})
     schema = ", ".join(f"`{name}` {declared.get(name, 'string')}" for name in header)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Collection, Mapping
+from copy import copy
 from functools import cached_property
 
 from pyspark.sql import DataFrame, Row
@@ -24,6 +25,9 @@ REJECTING_DECISIONS = (
 # The devices sheet also lists ventilator brands, which are not oxygen devices.
 VENTILATOR_BRAND_ITEM = 223848
 
+# Real dictionaries have a few thousand rows. One that exceeds this is not brought into Python.
+MAX_LOCAL_ROWS = 20_000
+
 _ACCEPTED = f"""
     CASE
         WHEN sheet = 'labs' THEN decision IN {ACCEPTED_LAB_DECISIONS}
@@ -61,21 +65,25 @@ class Vocabulary:
     """Hands out lookups into the mapping sheets and the item dictionary.
 
     Either table is read when it is first needed and, if it has at most ``max_local_rows``, only once
-    however many lookups a job asks for. Larger tables stay in Spark and are joined. A sheet named in
-    ``focus`` shows only the entries of the categories listed for it.
+    however many lookups a job asks for. Larger tables stay in Spark and are joined.
     """
 
     def __init__(
         self,
         read_mapping_rows: Callable[[], DataFrame],
         read_dictionary: Callable[[], DataFrame],
-        focus: Mapping[str, Collection[str]],
-        max_local_rows: int,
+        max_local_rows: int = MAX_LOCAL_ROWS,
     ):
         self._read_mapping_rows = read_mapping_rows
         self._read_dictionary = read_dictionary
-        self._focus = focus
         self._max_local_rows = max_local_rows
+        self.focus: Mapping[str, Collection[str]] = {}
+
+    def only(self, **categories: Collection[str]) -> Vocabulary:
+        """This vocabulary with the named sheets showing only the entries of the given categories."""
+        narrowed = copy(self)
+        narrowed.focus = {**self.focus, **categories}
+        return narrowed
 
     def sheet(self, name: str) -> Lookup:
         """From a sheet's item ids or source texts to ``source_name``, ``category`` and ``detail``."""
@@ -83,7 +91,7 @@ class Vocabulary:
         if self._local_mappings is not None:
             lines = sorted((row for row in self._local_mappings if row.sheet == name), key=lambda row: row.line_no)
             last_lines = {row[key]: row for row in lines}.values()
-            entries = [row for row in last_lines if name not in self._focus or row.category in self._focus[name]]
+            entries = [row for row in last_lines if name not in self.focus or row.category in self.focus[name]]
             if len(entries) <= INLINE_LIMIT:
                 return InlineLookup(entries, self._accepted.schema, key)
         return JoinLookup(self.sheet_table(name), key)
@@ -91,7 +99,7 @@ class Vocabulary:
     def sheet_table(self, name: str) -> DataFrame:
         """A sheet's rows in effect."""
         entries = effective_mappings(self._read_mapping_rows().where(F.col("sheet") == name))
-        return entries.where(F.col("category").isin(*self._focus[name])) if name in self._focus else entries
+        return entries.where(F.col("category").isin(*self.focus[name])) if name in self.focus else entries
 
     def items_of(self, event_table: str, among: Collection[int] | Lookup) -> Lookup:
         """Dictionary entries of the items that are linked to an event table.

@@ -9,6 +9,7 @@ from wardloom.functions.comments import comment_number, comment_outcome
 from wardloom.functions.numbers import number_text
 from wardloom.functions.text import recode
 from wardloom.operators.duplicates import keep_first
+from wardloom.operators.reshape import fan_out
 from wardloom.sources.events import routed_events
 from wardloom.sources.reader import Sources
 from wardloom.tables.schemas import LABS, to_output
@@ -29,54 +30,60 @@ UNIT_CONVERSIONS = (
 # What makes a result distinct within a hospitalization.
 RESULT_KEY = ("lab_collect_dttm", "lab_result_dttm", "lab_category", "lab_value_numeric")
 
+_IS_CONVERTED = f"itemid IN {tuple(item for item, _, _ in UNIT_CONVERSIONS)}"
 _EVENT = ("hadm_id", "itemid", "charttime", "storetime")
 
 
 def labs_table(sources: Sources, tally: Tally = NO_TALLY) -> DataFrame:
-    """One row per distinct result. Where the chart repeats a laboratory result, the laboratory's row stays."""
+    """One row per distinct result. Where the chart repeats a laboratory result, the laboratory's row stays.
+
+    ``lab_value`` is the result as it was written, except that a converted one gets the text of its new number.
+    """
     results = with_category_and_times(laboratory_results(sources).unionByName(_charted_results(sources)), sources)
     distinct = keep_first(
         results.drop("charttime"),
         ["hadm_id", *RESULT_KEY],
         ["from_chart", "storetime", "itemid", "lab_value", "reference_unit"],
     )
+    text = F.when(F.expr(_IS_CONVERTED), number_text("lab_value_numeric")).otherwise(F.col("lab_value"))
     named = sources.vocabulary.sheet("labs").attach(distinct, "itemid", lab_name="source_name")
+    named = named.withColumn("lab_value", text)
     return to_output(tally.count(named, results_without_number="lab_value_numeric IS NULL"), LABS, sources.clock)
 
 
 def laboratory_results(sources: Sources) -> DataFrame:
     """Mapped inpatient lab events, with missing numbers read from comments and units converted."""
     inpatient = sources["labevents"].where(f"hadm_id IS NOT NULL AND {IS_LABORATORY_ITEM}")
-    recovered = sources.vocabulary.sheet("labs").restrict(inpatient, "itemid").select(
-        *_EVENT,
-        "valueuom",
-        F.expr("if(valuenum IS NULL, comments, value) AS text"),
-        F.coalesce("valuenum", comment_number("comments")).alias("number"),
-        recode("itemid", {item: factor for item, factor, _ in UNIT_CONVERSIONS}).alias("factor"),
-        recode("itemid", {item: unit for item, _, unit in UNIT_CONVERSIONS}).alias("converted_unit"),
-    )
-    number = F.expr("number * coalesce(factor, 1)")
-    return recovered.select(
+    mapped = sources.vocabulary.sheet("labs").restrict(inpatient, "itemid")
+    factor = recode("itemid", {item: factor for item, factor, _ in UNIT_CONVERSIONS})
+    converted_unit = recode("itemid", {item: unit for item, _, unit in UNIT_CONVERSIONS})
+    return mapped.select(
         *_EVENT,
         F.lit(False).alias("from_chart"),
-        F.when(F.isnull("factor"), F.col("text")).otherwise(number_text(number)).alias("lab_value"),
-        number.alias("lab_value_numeric"),
-        F.coalesce("converted_unit", "valueuom").alias("reference_unit"),
+        F.expr("if(valuenum IS NULL, comments, value) AS lab_value"),
+        (F.coalesce("valuenum", comment_number("comments")) * F.coalesce(factor, F.lit(1))).alias("lab_value_numeric"),
+        F.coalesce(converted_unit, "valueuom").alias("reference_unit"),
     )
 
 
 def _charted_results(sources: Sources) -> DataFrame:
     events = routed_events(sources, "chartevents", sources.vocabulary.sheet("labs")).where(IS_CHART_ITEM)
     return events.selectExpr(
-        *_EVENT, "true AS from_chart", "value AS lab_value", "valuenum AS lab_value_numeric", "valueuom AS reference_unit"
+        *_EVENT,
+        "true AS from_chart",
+        "value AS lab_value",
+        "valuenum AS lab_value_numeric",
+        "valueuom AS reference_unit",
     )
 
 
 def with_category_and_times(results: DataFrame, sources: Sources) -> DataFrame:
     """Add the category and both instants. A result whose release cannot be placed in time is dropped."""
-    times = {"lab_collect_dttm": sources.clock.to_utc("charttime"), "lab_result_dttm": sources.clock.to_utc("storetime")}
     categorized = sources.vocabulary.sheet("labs").attach(results, "itemid", lab_category="category")
-    return categorized.withColumns(times).where("lab_result_dttm IS NOT NULL")
+    # Generated rather than projected, so that Spark does not repeat the conversions in every filter on them.
+    instants = [sources.clock.to_utc("charttime"), sources.clock.to_utc("storetime")]
+    timed = fan_out(categorized, ["*"], ["lab_collect_dttm", "lab_result_dttm"], [instants])
+    return timed.where("lab_result_dttm IS NOT NULL")
 
 
 def read_comments(labevents: DataFrame) -> DataFrame:

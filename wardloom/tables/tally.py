@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from contextlib import suppress
+
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -11,19 +14,26 @@ class Tally:
 
     def __init__(self, enabled: bool = True):
         self._enabled = enabled
-        self._observations: list[tuple[Observation, list[str]]] = []
+        self._observations: list[Observation] = []
 
     def count(self, rows: DataFrame, **conditions: str) -> DataFrame:
         """The same rows. Those that meet an SQL condition are counted under its name."""
         if not self._enabled:
             return rows
         observation = Observation()
-        self._observations.append((observation, list(conditions)))
+        self._observations.append(observation)
         return rows.observe(observation, *[F.expr(f"count_if({test}) AS {name}") for name, test in conditions.items()])
 
     def totals(self) -> dict[str, int]:
-        """The counts. Only call this after an action on the built table, for which it waits."""
-        return {name: observation.get.get(name, 0) for observation, names in self._observations for name in names}
+        """The counts. Only call this after an action on the built table, for which it waits.
+
+        Spark removes a branch of the plan that turns out to be empty, and its counts are then left out.
+        """
+        totals = {}
+        for observation in self._observations:
+            with suppress(Py4JJavaError):
+                totals |= observation.get
+        return totals
 
 
 NO_TALLY = Tally(enabled=False)

@@ -26,17 +26,17 @@ TEMPERATURE = "temp_c"
 def vitals_table(sources: Sources, tally: Tally = NO_TALLY) -> DataFrame:
     """One row per hospitalization, charted time, vital sign and value.
 
-    Values that differ at one time all stay, and so do outliers: judging them is up to the analysis.
+    Values that differ at one time all stay, and so do outliers: what to do with them is up to the analysis.
     """
-    readings = _single_item_readings(sources, tally).unionByName(_temperatures(sources, tally), allowMissingColumns=True)
+    signs, temperatures = _single_item_readings(sources, tally), _temperatures(sources, tally)
+    readings = signs.unionByName(temperatures, allowMissingColumns=True)
     return to_output(readings, VITALS, sources.clock, recorded_dttm="charttime")
 
 
 def vital_events(chartevents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """The chart events that can have a bearing on the vitals table."""
-    is_temperature = F.col("itemid").isin(*TEMPERATURE_ITEMS)
-    others = vocabulary.sheet("vitals").restrict(chartevents.where(~is_temperature), "itemid")
-    return others.unionByName(chartevents.where(is_temperature))
+    flagged = vocabulary.sheet("vitals").flag(chartevents, "itemid", "is_mapped")
+    return flagged.where(f"is_mapped OR itemid IN {TEMPERATURE_ITEMS}").drop("is_mapped")
 
 
 def vital_number() -> Column:
@@ -51,9 +51,8 @@ def _single_item_readings(sources: Sources, tally: Tally) -> DataFrame:
     readings = (
         sheet.attach(routed_events(sources, "chartevents", sheet), "itemid", vital_category="category")
         .where(differs_from("vital_category", TEMPERATURE))
-        .select(
-            "hadm_id", "charttime", "vital_category", "storetime", "itemid", "value", vital_number().alias("vital_value")
-        )
+        .select("hadm_id", "charttime", "vital_category", "storetime", "itemid", "value")
+        .withColumn("vital_value", vital_number())
     )
     counted = tally.count(readings, values_not_numbers="value IS NOT NULL AND vital_value IS NULL").drop("value")
     distinct = keep_first(counted, ["hadm_id", "charttime", "vital_category", "vital_value"], ["storetime", "itemid"])
