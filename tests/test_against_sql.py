@@ -20,7 +20,7 @@ from wardloom.discovery import profiles, search, suggestions
 from wardloom.discovery import sql as discovery_sql
 from wardloom.plans import builds, runner
 from wardloom.plans import sql as plan_sql
-from wardloom.quality import completeness, conflicts, demographics, mappings, outliers, validation
+from wardloom.quality import completeness, conflicts, demographics, mappings, outliers, times, validation
 from wardloom.quality import sql as quality_sql
 from wardloom.scores import braden, breathing_trials, cam_icu, cpot, gcs, rass
 from wardloom.scores import sql as score_sql
@@ -80,6 +80,9 @@ SQL_OF_JOB = {
     completeness.lab_missing_value_rates: quality_sql.LAB_MISSING_VALUE_RATES,
     completeness.respiratory_null_rates: quality_sql.RESPIRATORY_NULL_RATES,
     completeness.top_unparsed_lab_comments: quality_sql.TOP_UNPARSED_LAB_COMMENTS,
+    completeness.unreadable_chart_numbers: quality_sql.UNREADABLE_CHART_NUMBERS,
+    times.clock_change_audit: quality_sql.CLOCK_CHANGE_AUDIT,
+    times.admissions_after_death: quality_sql.ADMISSIONS_AFTER_DEATH,
     demographics.race_variation_summary: quality_sql.RACE_VARIATION_SUMMARY,
     demographics.multi_race_admissions: quality_sql.MULTI_RACE_ADMISSIONS,
     demographics.informative_race_values: quality_sql.INFORMATIVE_RACE_VALUES,

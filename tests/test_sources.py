@@ -126,8 +126,10 @@ def test_staging_skips_finished_tables_and_redoes_broken_ones(spark, tmp_path):
     staged = tmp_path / "staged"
     assert read_or_stage(spark, csv_dir, str(staged), "patients").count() == 1
     finished = stamps(staged)
-    (staged / "caregivers.parquet").mkdir()
+    (staged / "caregivers.parquet/_temporary").mkdir(parents=True)
     (staged / "caregivers.parquet/part-0.parquet").write_text("cut short")
+    with pytest.raises(FileNotFoundError, match="half written"):
+        Sources(spark, str(staged))["caregivers"]
 
     def actions(**options):
         return rows_of(stage_tables(spark, csv_dir, str(staged), **options).select("table_name", "action", "row_count"))

@@ -39,7 +39,8 @@ def test_scrambled_deliveries_and_a_crash_change_nothing(spark, awkward_dir, tmp
     sources, stored = Sources(spark, awkward_dir), tmp_path / "stored"
     deliver(0)
     deliver(1)
-    restarted().catch_up(str(stored))
+    restarted().catch_up(str(stored), state_partitions=2)
+    assert spark.conf.get("spark.sql.shuffle.partitions") != "2"
     forget_last_commit(stored)
     deliver(2)
     restarted().catch_up(str(stored))

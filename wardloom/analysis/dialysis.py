@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from functools import reduce
+from collections.abc import Sequence
+from dataclasses import astuple, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +15,7 @@ from wardloom.functions.units import minutes_to_hours
 from wardloom.operators.histograms import equal_width_bins
 from wardloom.operators.intervals import Intervals, Points, count_matches, join_covering
 from wardloom.operators.joins import align
+from wardloom.operators.small import local_frame
 from wardloom.sources.reader import Sources
 
 # Procedures.
@@ -60,12 +61,9 @@ class Pairing:
         """The readings joined to the procedures that cover them. An inner join also works on two streams."""
         return join_covering(self.readings(sources), self.procedures(sources), ["hadm_id"], how)
 
-    def match_counts(self, sources: Sources) -> tuple[DataFrame, DataFrame]:
-        """The distinct readings and the procedures, each with its number of ``matches``."""
-        return count_matches(self.distinct_readings(sources), self.procedures(sources), ["hadm_id"])
-
     def procedures_without_reading(self, sources: Sources) -> DataFrame:
-        return self.match_counts(sources)[1].where("matches = 0").drop("matches")
+        counts = count_matches(self.distinct_readings(sources), self.procedures(sources), ["hadm_id"])
+        return counts.where("span IS NOT NULL AND matches = 0").select("hadm_id", "span.*")
 
 
 OUTPUT_OF_RUNS = Pairing(INTERMITTENT_RUN, RUN_OUTPUT, buffer_hours=0)
@@ -110,26 +108,38 @@ def unmatched_dialysis_records(spark: SparkSession, source_dir: str) -> DataFram
     return runs.unionByName(readings, allowMissingColumns=True)
 
 
-def match_rates(sources: Sources, pairing: Pairing) -> DataFrame:
-    """One row on how well a pairing's procedures and readings account for each other."""
-    readings, procedures = pairing.match_counts(sources)
-    weighted = readings.selectExpr("0L AS procedures", "copies AS readings", "matches").unionByName(
-        procedures.selectExpr("1L AS procedures", "0L AS readings", "matches")
+def match_rates(sources: Sources, pairings: Sequence[Pairing]) -> DataFrame:
+    """A row per pairing on how well its procedures and readings account for each other, from one scan of each."""
+    schema = "procedure_itemid bigint, reading_itemid bigint, buffer_hours int"
+    kinds = local_frame(sources.spark, map(astuple, pairings), schema)
+    procedures = sources["procedureevents"].join(F.broadcast(kinds), F.expr("itemid = procedure_itemid"))
+    readings = (
+        sources["chartevents"]
+        .where(F.col("itemid").isin([pairing.reading_item for pairing in pairings]))
+        .groupBy("itemid", "hadm_id", "charttime")
+        .agg(F.count("*").alias("copies"))
+        .join(F.broadcast(kinds), F.expr("itemid = reading_itemid"))
     )
-
-    def total(side: str, min_matches: int) -> str:
-        return f"coalesce(sum(if(matches >= {min_matches}, {side}, 0)), 0)"
-
-    return weighted.selectExpr(
-        f"{pairing.procedure_item}L AS procedure_itemid",
-        f"{pairing.reading_item}L AS reading_itemid",
-        f"{pairing.buffer_hours} AS buffer_hours",
-        f"{total('procedures', 0)} AS procedures",
-        f"{total('readings', 0)} AS readings",
-        f"{total('procedures', 1)} AS matched_procedures",
-        f"{total('readings', 1)} AS matched_readings",
-        f"{total('readings', 2)} AS multi_matched_readings",
-    ).selectExpr(
+    keys, buffer = [*kinds.columns, "hadm_id"], F.col("buffer_hours") * HOUR
+    spans = Intervals(
+        procedures.select(*keys, "orderid", "starttime", "endtime"),
+        wall_micros("starttime") - buffer,
+        wall_micros("endtime") + buffer,
+    )
+    counts = count_matches(Points(readings, wall_micros("charttime")), spans, keys)
+    # A bare row for each pairing keeps it in the report when it has no events.
+    totals = (
+        counts.unionByName(kinds, allowMissingColumns=True)
+        .groupBy(*kinds.columns)
+        .agg(
+            F.expr("count(span) AS procedures"),
+            F.expr("coalesce(sum(point.copies), 0) AS readings"),
+            F.expr("count(span) FILTER (WHERE matches > 0) AS matched_procedures"),
+            F.expr("coalesce(sum(point.copies) FILTER (WHERE matches > 0), 0) AS matched_readings"),
+            F.expr("coalesce(sum(point.copies) FILTER (WHERE matches > 1), 0) AS multi_matched_readings"),
+        )
+    )
+    return totals.selectExpr(
         "*",
         "try_divide(matched_procedures, procedures) AS procedure_match_rate",
         "try_divide(matched_readings, readings) AS reading_match_rate",
@@ -138,9 +148,7 @@ def match_rates(sources: Sources, pairing: Pairing) -> DataFrame:
 
 def dialysis_match_rates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Match rates of both kinds of dialysis with their readings, and of runs with the other kind's reading."""
-    sources = Sources(spark, source_dir)
-    pairings = (OUTPUT_OF_RUNS, FLUID_OF_SESSIONS, FLUID_OF_RUNS)
-    return reduce(DataFrame.unionByName, [match_rates(sources, pairing) for pairing in pairings])
+    return match_rates(Sources(spark, source_dir), (OUTPUT_OF_RUNS, FLUID_OF_SESSIONS, FLUID_OF_RUNS))
 
 
 def align_dialysis_series(spark: SparkSession, source_dir: str) -> DataFrame:

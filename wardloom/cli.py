@@ -98,7 +98,7 @@ def _stream(args: argparse.Namespace) -> int:
     spark = build_session()
     feeds = {table: read_feed(spark, table, folder, args.max_files_per_batch) for table, folder in args.feed}
     live = LIVE_TABLES[args.table](Sources(spark, args.source_dir).with_frames(**feeds))
-    live.start(args.table_dir, args.every).awaitTermination()
+    live.start(args.table_dir, args.every, args.state_partitions).awaitTermination()
     return _emit(live.read(args.table_dir), args)
 
 
@@ -166,6 +166,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--feed", type=_assignment, action="append", required=True, metavar="TABLE=FOLDER")
     stream.add_argument("--every", metavar="INTERVAL", help="such as '1 minute'; default: stop when drained")
     stream.add_argument("--max-files-per-batch", type=int, metavar="N")
+    stream.add_argument("--state-partitions", type=int, metavar="N", help="only the first start can set this")
     return parser
 
 

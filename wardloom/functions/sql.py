@@ -15,6 +15,15 @@ def in_repeated_hour(local: str) -> str:
     return f"(month({local}) = 11 AND day({local}) <= 7 AND isodow({local}) = 7 AND hour({local}) = 1)"
 
 
+def clock_case(local: str) -> str:
+    return f"""CASE
+        WHEN year({local}) > 2037 THEN 'flat'
+        WHEN {in_repeated_hour(local)} THEN 'ambiguous'
+        WHEN {in_skipped_hour(local)} THEN 'skipped'
+        WHEN {local} IS NOT NULL THEN 'plain'
+    END"""
+
+
 def utc(local: str) -> str:
     """US Eastern time as UTC, by the calendar rule in force since 2007."""
 

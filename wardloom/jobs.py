@@ -25,7 +25,7 @@ from wardloom.analysis import (
 from wardloom.discovery import profiles, search, sketches, suggestions
 from wardloom.models import clusters, devices, mortality
 from wardloom.plans import builds, runner
-from wardloom.quality import completeness, conflicts, demographics, mappings, outliers, validation
+from wardloom.quality import completeness, conflicts, demographics, mappings, outliers, times, validation
 from wardloom.scores import braden, breathing_trials, cam_icu, cpot, gcs, rass
 from wardloom.sources import extracts
 from wardloom.tables import labs, medications, respiratory
@@ -37,7 +37,7 @@ _MODULES_BY_TOPIC = {
     "Steps of the builds": (extracts, labs, respiratory, medications),
     "Bedside scores": (gcs, rass, braden, cam_icu, breathing_trials, cpot),
     "Discovery": (search, profiles, suggestions, sketches),
-    "Data quality": (validation, conflicts, mappings, completeness, demographics, outliers),
+    "Data quality": (validation, conflicts, mappings, completeness, demographics, times, outliers),
     "Research tables": (vitals, ventilation, dialysis, infusions, delirium, proning, pathways, cohort, organ_failure),
     "Models": (mortality, devices, clusters),
 }

@@ -22,7 +22,8 @@ def frequent_texts(rows: DataFrame, text: str, support: float, shards: int = 32)
         .groupBy(F.pmod(F.xxhash64(text), shards))
         .agg(F.count("*").alias("_rows"), F.expr(f"approx_top_k(`{text}`, {capacity}, {capacity}) AS _top"))
     )
-    all_shards = Window.partitionBy(F.isnull("_rows"))
+    # This window holds one row per shard.
+    all_shards = Window.partitionBy()
     return (
         sketches.withColumn("total_rows", F.sum("_rows").over(all_shards))
         .selectExpr(f"inline(_top) AS (`{text}`, count_estimate)", "total_rows")

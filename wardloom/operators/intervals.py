@@ -58,24 +58,25 @@ def join_covering(
     return joined.drop("_at", "_start", "_end", "_cell", *renamed.values())
 
 
-def count_matches(
-    points: Points, intervals: Intervals, keys: Sequence[str], cell: int = DEFAULT_CELL
-) -> tuple[DataFrame, DataFrame]:
-    """The points and the intervals, each with its number of ``matches`` on the other side.
+def count_matches(points: Points, intervals: Intervals, keys: Sequence[str], cell: int = DEFAULT_CELL) -> DataFrame:
+    """One row per point and per interval, with its number of ``matches`` on the other side.
 
-    Each cell is swept once, counting intervals as they open and close, so the cost does not grow with
-    the number of matching pairs. Rows on both sides must be distinct: count copies beforehand.
+    A row's own columns are in the struct ``point`` or ``span``, and the other struct is null. Each cell
+    is swept once, counting intervals as they open and close, so the cost does not grow with the number
+    of matching pairs. Rows on both sides must be distinct: count copies beforehand.
     """
-    point_columns = [column for column in points.rows.columns if column not in keys]
-    interval_columns = [column for column in intervals.rows.columns if column not in keys]
+
+    def own_columns(rows: DataFrame) -> Column:
+        return F.struct(*[column for column in rows.columns if column not in keys])
+
     visits = points.in_cells(cell).select(
-        *keys, "_cell", "_at", F.lit(0).alias("_step"), F.struct(*point_columns).alias("_point")
+        *keys, "_cell", "_at", F.lit(0).alias("_step"), own_columns(points.rows).alias("point")
     )
     edges = intervals.in_cells(cell).select(
         *keys,
         "_cell",
         F.expr("stack(2, _start, 1, _end, -1) AS (_at, _step)"),
-        F.struct(*interval_columns).alias("_interval"),
+        own_columns(intervals.rows).alias("span"),
     )
     sweep = (
         Window.partitionBy(*keys, "_cell")
@@ -83,16 +84,11 @@ def count_matches(
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     swept = visits.unionByName(edges, allowMissingColumns=True).withColumns(
-        {"_open": F.sum("_step").over(sweep), "_seen": F.expr("count_if(_step = 0 AND _at IS NOT NULL)").over(sweep)}
-    )
-    per_point = swept.where("_step = 0").selectExpr(*keys, "_point.*", "if(_at IS NULL, 0, _open) AS matches")
-    per_interval = (
-        swept.where("_step <> 0")
-        .groupBy(*keys, "_interval")
-        .agg(F.expr("sum(-_step * _seen) AS matches"))
-        .select(*keys, "_interval.*", "matches")
+        {"_open": F.sum("_step").over(sweep), "_seen": F.expr("count_if(_step = 0)").over(sweep)}
     )
-    return per_point, per_interval
+    # A point matches the intervals open at it; an interval, the points seen between its two edges.
+    matches = "sum(CASE WHEN _cell IS NULL THEN 0 WHEN _step = 0 THEN _open ELSE -_step * _seen END)"
+    return swept.groupBy(*keys, "point", "span").agg(F.expr(matches).alias("matches"))
 
 
 def join_overlapping(left: Intervals, right: Intervals, keys: Sequence[str], cell: int = DEFAULT_CELL) -> DataFrame:

@@ -1,4 +1,4 @@
-"""What is missing: parents of ids, values in columns, and numbers in comments."""
+"""What is missing: parents of ids, values in columns, and numbers in texts."""
 
 from __future__ import annotations
 
@@ -12,10 +12,12 @@ from wardloom.functions.columns import all_of
 from wardloom.functions.numbers import is_numeral
 from wardloom.operators.reshape import fan_out, lengthen
 from wardloom.operators.small import local_frame
+from wardloom.sources.events import routed_events
 from wardloom.sources.reader import Sources
 from wardloom.tables.labs import read_comments
 from wardloom.tables.respiratory import respiratory_support_table
 from wardloom.tables.schemas import RESPIRATORY_SETTINGS, RESPIRATORY_TEXTS
+from wardloom.tables.vitals import TEMPERATURE_SITE_ITEM
 
 # The table that defines each id, and the ids by which each table refers to others.
 PARENT_TABLES = {"subject_id": "patients", "hadm_id": "admissions", "stay_id": "icustays", "itemid": "d_items"}
@@ -104,6 +106,24 @@ def respiratory_null_rates(spark: SparkSession, source_dir: str) -> DataFrame:
     return null_rates(respiratory_support_table(Sources(spark, source_dir)), ["device_category"], is_missing)
 
 
+def unreadable_chart_numbers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The texts charted for a vital sign or respiratory setting that are no numeral, and so give it no value."""
+    sources = Sources(spark, source_dir).only(respiratory=RESPIRATORY_SETTINGS)
+
+    def unreadable(name: str) -> DataFrame:
+        sheet = sources.vocabulary.sheet(name)
+        counts = (
+            routed_events(sources, "chartevents", sheet)
+            .where(~is_numeral("value") & (F.col("itemid") != TEMPERATURE_SITE_ITEM))
+            .groupBy("itemid", "value")
+            .agg(F.count("*").alias("row_count"))
+        )
+        described = sheet.attach(counts, "itemid", category="category")
+        return described.select(F.lit(name).alias("sheet"), "category", *counts.columns)
+
+    return unreadable("vitals").unionByName(unreadable("respiratory"))
+
+
 def top_unparsed_lab_comments(spark: SparkSession, source_dir: str, limit: int = 40) -> DataFrame:
     """The most frequent comments that leave a lab result without a number: the next parsing rules to write."""
     most_frequent_first = [F.desc("row_count"), F.asc("comments")]

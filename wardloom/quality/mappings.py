@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardloom.functions.columns import sort_key
+from wardloom.operators.joins import join_summary
 from wardloom.operators.reshape import fan_out
+from wardloom.scratch import checkpoint
 from wardloom.sources.catalog import MAPPING_TABLE
 from wardloom.sources.reader import Sources
 from wardloom.sources.vocabulary import accepted_mappings
@@ -38,25 +40,25 @@ def unmapped_source_values(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def name_category_pairs(table: DataFrame, *fields: str) -> DataFrame:
-    """How often each ``<field>_name`` occurs with each ``<field>_category``, and the share of the table that is."""
+    """Each row's ``<field>_name`` and ``<field>_category``, in long form."""
     variants = [[F.lit(field), f"{field}_name", f"{field}_category"] for field in fields]
-    columns = ["field", "source_name", "category"]
-    counts = fan_out(table, [], columns, variants).groupBy(*columns).agg(F.count("*").alias("row_count"))
-    # The window sees one row per distinct pairing, not the table's rows.
-    return counts.withColumn("share", F.col("row_count") / F.sum("row_count").over(Window.partitionBy("field")))
+    return fan_out(table, [], ["field", "source_name", "category"], variants)
 
 
 def name_category_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every pairing of source name and controlled category in the built tables, nulls included."""
     sources = Sources(spark, source_dir)
-    audits = [
+    tables = [
         name_category_pairs(patient_table(sources), "race"),
         name_category_pairs(hospitalization_table(sources), "discharge"),
         name_category_pairs(adt_table(sources), "location"),
         name_category_pairs(position_table(sources), "position"),
         name_category_pairs(respiratory_support_table(sources), "device", "mode"),
     ]
-    return reduce(DataFrame.unionByName, audits)
+    pairs = reduce(DataFrame.unionByName, tables)
+    counts = checkpoint(pairs.groupBy(*pairs.columns).agg(F.count("*").alias("row_count")))
+    totals = counts.groupBy("field").agg(F.sum("row_count").alias("table_rows"))
+    return join_summary(counts, totals, ["field"]).selectExpr(*counts.columns, "row_count / table_rows AS share")
 
 
 def lab_unit_audit(spark: SparkSession, source_dir: str) -> DataFrame:

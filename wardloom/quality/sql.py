@@ -1,6 +1,7 @@
 """The quality reports in DuckDB SQL."""
 
-from wardloom.functions.sql import hours_between, numeral
+from wardloom.functions.sql import clock_case, hours_between, numeral
+from wardloom.quality.times import CONVERTED_TIMES
 from wardloom.scores.sql import BREATHING_TRIAL_RESULTS, IS_CAM_ITEM
 from wardloom.sources.sql import MAPPING_LOOKUPS, routed, sheet
 from wardloom.tables import sql as tables
@@ -230,6 +231,29 @@ RESPIRATORY_NULL_RATES = f"WITH t AS MATERIALIZED ({tables.RESPIRATORY_SUPPORT})
     ]
 )
 
+UNREADABLE_CHART_NUMBERS = f"""
+    SELECT sheet, category, itemid, value, count(*) AS row_count
+    FROM {routed("chartevents")} JOIN ({MAPPING_LOOKUPS}) ON lookup_key = CAST(itemid AS VARCHAR)
+    WHERE (sheet = 'vitals' OR sheet = 'respiratory' AND category IN {RESPIRATORY_SETTINGS}) AND itemid <> 224642
+      AND value IS NOT NULL AND {numeral("value")} IS NULL
+    GROUP BY ALL
+"""
+
+CLOCK_CHANGE_AUDIT = " UNION ALL ".join(
+    f"""SELECT '{table}' AS source_table, '{column}' AS column_name, {clock_case(column)} AS clock_case,
+               count(*) AS value_count
+        FROM {table} WHERE {column} IS NOT NULL GROUP BY clock_case"""
+    for table, columns in CONVERTED_TIMES.items()
+    for column in columns
+)
+
+ADMISSIONS_AFTER_DEATH = """
+    SELECT hadm_id, subject_id, admittime, deathtime, min(deathtime) OVER (PARTITION BY subject_id) AS first_death,
+           CASE WHEN deathtime > first_death THEN 'second_death'
+                WHEN admittime > first_death THEN 'admitted_after_death' END AS conflict
+    FROM admissions QUALIFY conflict IS NOT NULL
+"""
+
 TOP_UNPARSED_LAB_COMMENTS = f"""
     SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, comments) AS INTEGER) AS place, comments,
            count(*) AS row_count, count(DISTINCT e.itemid) AS item_count
@@ -266,8 +290,7 @@ TRIMMED_RESPIRATORY_SETTINGS = f"""
         SELECT variable, quantile_cont(value, 0.005) AS lower_bound, quantile_cont(value, 0.995) AS upper_bound
         FROM settings GROUP BY variable
     )
-    SELECT * FROM settings JOIN bounds USING (variable)
-    WHERE value BETWEEN lower_bound - 1e-12 AND upper_bound + 1e-12
+    SELECT * FROM settings JOIN bounds USING (variable) WHERE value BETWEEN lower_bound AND upper_bound
 """
 
 _CLIPPING_PASSES = ", ".join(

@@ -56,6 +56,9 @@ REQUIRED_COLUMNS = {
     "position": ("hospitalization_id", "recorded_dttm", "position_category"),
 }
 
+# Tables to which a site may add columns of its own.
+EXTENSIBLE_TABLES = ("adt", "patient_assessments")
+
 # Columns of the labs table that these sources cannot fill.
 UNUSED_LAB_COLUMNS = (
     "lab_order_dttm", "lab_order_name", "lab_order_category", "lab_specimen_name", "lab_specimen_category",
@@ -91,7 +94,7 @@ def rules_of(table: str, vocabulary: Vocabulary) -> list[Rule]:
 
 def check_table(table: str, rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Check the rows of a standard table, freshly built or read back, against its schema and rules."""
-    return validate(rows, rules_of(table, vocabulary), STANDARD_TABLES[table].schema)
+    return validate(rows, rules_of(table, vocabulary), STANDARD_TABLES[table].schema, table in EXTENSIBLE_TABLES)
 
 
 def check_tables(tables: dict[str, DataFrame], vocabulary: Vocabulary) -> DataFrame:

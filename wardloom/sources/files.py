@@ -46,6 +46,11 @@ def finished_at(spark: SparkSession, table_path: str) -> int | None:
     return modified_at(spark, f"{table_path}/{_SUCCESS_MARKER}")
 
 
+def is_half_written(spark: SparkSession, table_path: str) -> bool:
+    """Whether Spark began to write a table and never finished. Tables from other tools never look so."""
+    return exists(spark, f"{table_path}/_temporary") and not is_finished(spark, table_path)
+
+
 def is_finished(spark: SparkSession, table_path: str) -> bool:
     """Whether a path holds a whole table: a single file, or a folder whose write ran to its end."""
     system, hadoop_path = _resolve(spark, table_path)

@@ -84,6 +84,8 @@ class Sources:
         path = self.locate(table)
         if path is None:
             raise FileNotFoundError(f"Source table {table!r} is not at any of {self._candidates(table)}")
+        if files.is_half_written(self.spark, path):
+            raise FileNotFoundError(f"Source table {table!r} at {path} is only half written; stage it again")
         if table not in COLUMNS:
             return self.spark.read.parquet(path)
         return without_nan(self.spark.read.schema(schema_of(table)).parquet(path), table)

@@ -1,6 +1,6 @@
 """The extracts in DuckDB SQL."""
 
-from wardloom.functions.sql import in_repeated_hour, in_skipped_hour, utc
+from wardloom.functions.sql import clock_case, utc
 
 MAPPING_LOOKUPS = """
     SELECT sheet, lookup_key, line_no, source_name, nullif(category, 'NO MAPPING') AS category, detail, decision
@@ -29,10 +29,7 @@ def routed(table: str) -> str:
 
 LOCAL_TIME_TO_UTC = f"""
     SELECT labevent_id, {utc("charttime")} AS collect_dttm, {utc("storetime")} AS result_dttm,
-           CASE WHEN year(charttime) > 2037 THEN 'flat'
-                WHEN {in_repeated_hour("charttime")} THEN 'ambiguous'
-                WHEN {in_skipped_hour("charttime")} THEN 'skipped'
-                WHEN charttime IS NOT NULL THEN 'plain' END AS collect_case
+           {clock_case("charttime")} AS collect_case
     FROM labevents
 """
 

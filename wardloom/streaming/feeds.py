@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -12,6 +14,8 @@ from wardloom.sources.catalog import schema_of
 from wardloom.sources.reader import without_nan
 from wardloom.sources.stored_table import StoredTable
 
+_SETTINGS_LOCK = Lock()
+
 
 def read_feed(spark: SparkSession, table: str, folder: str, max_files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that arrive in a folder, as a stream with a source table's declared schema."""
@@ -33,18 +37,25 @@ class LiveTable:
     rows: DataFrame
     keys: Sequence[str] = ()
 
-    def start(self, path: str, every: str | None = None) -> StreamingQuery:
-        """Keep the table current, checking ``every`` so often, or without that until the feeds are drained."""
+    def start(self, path: str, every: str | None = None, state_partitions: int | None = None) -> StreamingQuery:
+        """Keep the table current, checking ``every`` so often, or without that until the feeds are drained.
+
+        The first start fixes the number of ``state_partitions`` for good, by default at the session's shuffle
+        partitions. Spark never merges them, and each costs a few files in every batch.
+        """
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.rows.writeStream.option("checkpointLocation", f"{path}/_checkpoint").trigger(**trigger)
-        if not self.keys:
-            return writer.outputMode("append").format("parquet").start(path)
-        table = self._stored(path)
-        return writer.outputMode("update").foreachBatch(lambda changed, batch_id: table.upsert(changed)).start()
+        if self.keys:
+            table = self._stored(path)
+            writer = writer.outputMode("update").foreachBatch(lambda changed, batch_id: table.upsert(changed))
+        else:
+            writer = writer.outputMode("append").format("parquet").option("path", path)
+        with _shuffle_partitions(self.rows.sparkSession, state_partitions):
+            return writer.start()
 
-    def catch_up(self, path: str) -> None:
+    def catch_up(self, path: str, state_partitions: int | None = None) -> None:
         """Process everything that has arrived, then stop."""
-        self.start(path).awaitTermination()
+        self.start(path, state_partitions=state_partitions).awaitTermination()
 
     def read(self, path: str) -> DataFrame:
         """The table as stored so far."""
@@ -54,3 +65,16 @@ class LiveTable:
 
     def _stored(self, path: str) -> StoredTable:
         return StoredTable(self.rows.sparkSession, path, self.rows.schema, self.keys)
+
+
+@contextmanager
+def _shuffle_partitions(spark: SparkSession, count: int | None) -> Iterator[None]:
+    """A stream copies the session's settings as it starts, so they only need to hold that long."""
+    setting = "spark.sql.shuffle.partitions"
+    with _SETTINGS_LOCK:
+        usual = spark.conf.get(setting)
+        spark.conf.set(setting, count or usual)
+        try:
+            yield
+        finally:
+            spark.conf.set(setting, usual)
