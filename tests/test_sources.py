@@ -89,20 +89,20 @@ def test_a_vocabulary_too_large_for_python_gives_the_same_table(spark, awkward_d
     assert_rows(build(Sources(spark, awkward_dir, max_local_vocabulary=0)), rows_of(build(Sources(spark, awkward_dir))))
 
 
-def test_staging_alters_nothing(spark, tmp_path):
+@pytest.mark.parametrize(("start", "line_end"), [("", "\n"), ("\ufeff", "\r\n")])
+def test_staging_alters_nothing(spark, tmp_path, start, line_end):
     # A made-up delivery with an undeclared column, columns out of order, and text that trips up CSV readers.
-    csv_dir = deliver(
-        tmp_path,
-        "hosp/labevents.csv.gz",
-        'comments,labevent_id,specimen,charttime,valuenum\n'
-        '"a, ""quoted""\r\nline\n\nand é",1,007,2031-03-09 02:30:00,1e-05\n'
-        '# ends in \\,2,,2031-11-02 01:30:00.25,\n'
-        ' NULL ,3,NULL,,-0.1\n'
-        ",4,,,\n",
-    )
+    records = [
+        'comments,labevent_id,specimen,charttime,"valuenum"',
+        '"a, ""quoted\0""\r\nline\n\nand é",1,007,2031-03-09 02:30:00,1e-05',
+        "# ends in \\,2,,2031-11-02 01:30:00.25,",
+        " NULL ,3,NULL,,-0.1",
+        ",4,,,",
+    ]
+    csv_dir = deliver(tmp_path, "hosp/labevents.csv.gz", start + line_end.join([*records, ""]))
     staged = stage_table(spark, csv_dir, str(tmp_path / "staged"), "labevents")
     expected = [
-        (1, 'a, "quoted"\r\nline\n\nand é', datetime(2031, 3, 9, 2, 30), 0.00001, None),
+        (1, 'a, "quoted\0"\r\nline\n\nand é', datetime(2031, 3, 9, 2, 30), 0.00001, None),
         (2, "# ends in \\", datetime(2031, 11, 2, 1, 30, 0, 250_000), None, None),
         (3, " NULL ", None, -0.1, None),
         (4, None, None, None, None),
@@ -148,7 +148,7 @@ def test_mapping_files_keep_their_order_and_their_oddities(spark, tmp_path):
     (tmp_path / "vitals.csv").write_text(
         'category,itemid,note,category\nsbp,7.0,"two\nlines, ""quoted""",x\n dbp ,7,,x\n,,,x\n,reviewed in May\n'
     )
-    (tmp_path / "our units + wards.csv").write_bytes("﻿unit,count,kind\r\nEast,5,icu\r\n".encode())
+    (tmp_path / "our units + wards.csv").write_bytes("\ufeffunit,count,kind\r\nEast,5,icu\r\n".encode())
     (tmp_path / "notes.txt").write_text("not a sheet")
     layouts = {"care_units": SheetLayout("our units + wards.csv", {"source_name": "unit", "category": "kind"})}
     expected = [

@@ -15,6 +15,7 @@ from wardloom.tables.medications import medication_admin_continuous_table
 from wardloom.tables.patient import patient_table
 from wardloom.tables.position import position_table
 from wardloom.tables.respiratory import resolve_respiratory_events, resolved_events, respiratory_support_table
+from wardloom.tables.tally import Tally
 from wardloom.tables.vitals import vitals_table
 
 
@@ -107,6 +108,7 @@ def test_labs_are_recovered_converted_and_deduplicated(spark):
         result(h.CALCIUM, valuenum=1.25),
         result(h.TROPONIN, comments="<0.5"),
         result(h.TROPONIN, valuenum=12500.0),
+        result(h.TROPONIN, valuenum=-0.0),
         result(h.TROPONIN, comments="not done"),
         result(h.SODIUM, comments="OVER 180"),
         result(h.PO2, valuenum=90.0),
@@ -121,6 +123,7 @@ def test_labs_are_recovered_converted_and_deduplicated(spark):
             ("Free calcium", "5.0", 5.0, "mg/dL"),
             ("Troponin", "500.0", 500.0, "ng/L"),
             ("Troponin", "12500000.0", 12_500_000.0, "ng/L"),
+            ("Troponin", "-0.0", 0.0, "ng/L"),
             ("Troponin", None, None, "ng/L"),
             ("Sodium", "OVER 180", 180.0, "raw"),
             ("Oxygen tension", "as written", 90.0, "raw"),
@@ -231,3 +234,11 @@ def test_flaws_are_counted_while_a_table_is_written(spark, tmp_path, table, flaw
     events = [chart(*entry) for entry in [*texts, (h.DEVICE, "Hood")]]
     sources = make_sources(spark, chartevents=events, admissions=[{"race": "WHITE"}, {"race": "ASIAN"}])
     assert OutputFolder(spark, str(tmp_path)).build(table, sources) == flaws
+
+
+def test_counts_that_never_arrive_do_not_block_a_build(spark):
+    tally = Tally()
+    counted = tally.count(spark.range(3), odd="id % 2 = 1")
+    assert tally.totals(timeout=0.1) == {}
+    counted.collect()
+    assert tally.totals() == {"odd": 1}

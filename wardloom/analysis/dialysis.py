@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardloom.functions.clock import HOUR, wall_micros
+from wardloom.functions.columns import sql_list
 from wardloom.functions.numbers import round_to_hundredths
 from wardloom.functions.text import recode
 from wardloom.functions.units import minutes_to_hours
@@ -182,6 +183,6 @@ def crrt_varying_dialysate(spark: SparkSession, source_dir: str) -> DataFrame:
 def dialysis_value_histograms(spark: SparkSession, source_dir: str, bins: int = 10) -> DataFrame:
     """Fluid removal and dialysate flow counted in equal-width bins, with high values clipped."""
     events = Sources(spark, source_dir)["chartevents"]
-    readings = events.where(f"itemid IN {tuple(HISTOGRAM_CEILINGS)} AND valuenum IS NOT NULL")
+    readings = events.where(f"itemid IN {sql_list(HISTOGRAM_CEILINGS)} AND valuenum IS NOT NULL")
     clipped = readings.select("itemid", F.least("valuenum", recode("itemid", HISTOGRAM_CEILINGS)).alias("value"))
     return equal_width_bins(clipped, ["itemid"], "value", bins, keep_empty=True)

@@ -18,6 +18,7 @@ from wardloom.analysis.infusions import running_doses
 from wardloom.analysis.ventilation import pair_with_oxygen_fraction
 from wardloom.concurrency import run_concurrently
 from wardloom.functions.clock import DAY, LocalClock
+from wardloom.functions.columns import sql_list
 from wardloom.operators.intervals import Intervals, join_overlapping
 from wardloom.operators.timeline import join_as_of
 from wardloom.scores.gcs import gcs_rows
@@ -59,6 +60,8 @@ VASOACTIVE_POINTS = {
 }
 OTHER_VASOACTIVE_POINTS = 2
 
+_RESPIRATORY_COLUMNS = ("hospitalization_id", "recorded_dttm", "device_category", "fio2_set")
+
 
 def icu_days(icustays: DataFrame, clock: LocalClock) -> DataFrame:
     """Each stay cut into days of 24 hours from its start; the last day ends with the stay.
@@ -87,20 +90,21 @@ def score_organ_failure(
     labs: DataFrame,
     assessments: DataFrame,
     respiratory_support: DataFrame,
-    medications: DataFrame,
+    infusions: DataFrame,
     vasoactive_points: Mapping[str, Vasoactive] = VASOACTIVE_POINTS,
 ) -> DataFrame:
     """Each of the :func:`icu_days` with a score per system, their total, and how many systems were assessed.
 
     A system without a finding that day is null and adds nothing. Values of zero or less are charting
-    errors and are ignored. An infusion counts on every day that it runs.
+    errors and are ignored. ``infusions`` are the medication table's :func:`running_doses`; each counts on
+    every day that it runs.
     """
     findings = [
         _respiration(labs, respiratory_support),
         _laboratory(labs),
         _mean_pressure(vitals),
         _coma_scale(assessments),
-        _vasoactives(medications, vasoactive_points),
+        _vasoactives(infusions, vasoactive_points),
     ]
     overlaps = join_overlapping(
         Intervals(reduce(DataFrame.unionByName, findings), F.col("first_micro"), F.col("last_micro")),
@@ -129,21 +133,17 @@ def daily_organ_failure_score(
         labs=["po2_arterial", "platelet_count", "bilirubin_total", "creatinine"],
         respiratory=["device_name", "fio2_set"],
     )
-    # These two tables each feed two kinds of finding.
-    used_twice = [
-        labs_table(sources).select("hospitalization_id", *RESULT_KEY),
-        respiratory_support_table(sources).select("hospitalization_id", "recorded_dttm", "device_category", "fio2_set"),
-    ]
-    labs, respiratory_support = run_concurrently(spark, checkpoint, used_twice, max_concurrent=2)
-    return score_organ_failure(
-        icu_days(sources["icustays"], sources.clock),
-        vitals_table(sources),
-        labs,
-        patient_assessments_table(sources, instruments=[gcs_rows]),
-        respiratory_support,
-        medication_admin_continuous_table(sources),
-        vasoactive_points,
-    )
+    inputs = {
+        "vitals": lambda: vitals_table(sources),
+        "assessments": lambda: patient_assessments_table(sources, instruments=[gcs_rows]),
+        "infusions": lambda: running_doses(medication_admin_continuous_table(sources)),
+        # These two each feed two kinds of finding.
+        "labs": lambda: checkpoint(labs_table(sources).select("hospitalization_id", *RESULT_KEY)),
+        "respiratory_support": lambda: checkpoint(respiratory_support_table(sources).select(*_RESPIRATORY_COLUMNS)),
+    }
+    built = run_concurrently(spark, lambda name: (name, inputs[name]()), inputs, max_concurrent=len(inputs))
+    days = icu_days(sources["icustays"], sources.clock)
+    return score_organ_failure(days, **dict(built), vasoactive_points=vasoactive_points)
 
 
 def _respiration(labs: DataFrame, respiratory_support: DataFrame) -> DataFrame:
@@ -152,7 +152,7 @@ def _respiration(labs: DataFrame, respiratory_support: DataFrame) -> DataFrame:
     devices = (
         respiratory_support.where("device_category IS NOT NULL AND recorded_dttm IS NOT NULL")
         .groupBy("hospitalization_id", "recorded_dttm")
-        .agg(F.expr(f"bool_or(device_category IN {VENTILATORY_SUPPORT}) AS supported"))
+        .agg(F.expr(f"bool_or(device_category IN {sql_list(VENTILATORY_SUPPORT)}) AS supported"))
     )
     drawn, charted = F.unix_micros("lab_collect_dttm"), F.unix_micros("recorded_dttm")
     with_device = join_as_of(ratios, devices, ["hospitalization_id"], drawn, charted, within=DAY)
@@ -187,14 +187,14 @@ def _coma_scale(assessments: DataFrame) -> DataFrame:
     return _finding(totals, F.lit("nervous_system"), points, "recorded_dttm")
 
 
-def _vasoactives(medications: DataFrame, drugs: Mapping[str, Vasoactive]) -> DataFrame:
+def _vasoactives(infusions: DataFrame, drugs: Mapping[str, Vasoactive]) -> DataFrame:
     dose = "if(med_dose_unit = 'mcg/kg/min', med_dose, 0)"
     by_drug = [
         F.when(F.col("med_category") == name, _points(dose, ">", doses_above) + points)
         for name, (points, doses_above) in drugs.items()
     ]
     points = F.coalesce(*by_drug, F.lit(OTHER_VASOACTIVE_POINTS))
-    return _finding(running_doses(medications), F.lit("cardiovascular"), points, "admin_dttm", until="until_dttm")
+    return _finding(infusions, F.lit("cardiovascular"), points, "admin_dttm", until="until_dttm")
 
 
 def _points(value: str, comparison: str, thresholds: Sequence[float]) -> Column:

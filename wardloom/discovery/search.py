@@ -15,6 +15,7 @@ from wardloom.discovery.profiles import (
     procedure_statistics,
     range_and_histogram,
 )
+from wardloom.functions.columns import sql_list
 from wardloom.functions.text import matches_keyword
 from wardloom.operators.lookup import lookup_of
 from wardloom.sources.events import routed_events
@@ -53,7 +54,7 @@ def search_items(
         flow_statistics(flows),
     ]
     statistics = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), profiles)
-    event_count = F.expr(f"if(linksto IN {PROFILED_TABLES}, coalesce(event_count, 0), NULL)")
+    event_count = F.expr(f"if(linksto IN {sql_list(PROFILED_TABLES)}, coalesce(event_count, 0), NULL)")
     profiled = hits.join(statistics, "itemid", "left").withColumn("event_count", event_count)
     place = _place_by_usage("kw")
     return profiled.select("kw", place, "itemid", "label", "linksto", "param_type", "event_count", *_STATISTICS)

@@ -24,6 +24,11 @@ def sql_literal(value: str | int) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def sql_list(values: Iterable[str | int]) -> str:
+    """The right-hand side of an SQL ``IN``."""
+    return f"({', '.join(map(sql_literal, values))})"
+
+
 def constant_array(values: Iterable, element_type: str) -> Column:
     """An array constant. It is sent as one JSON text, where ``lit`` makes a call to the JVM per element."""
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")

@@ -37,8 +37,9 @@ def score_mortality(cohort: DataFrame, regularization: float = 0.01) -> DataFram
     tamed = [_tamed(name, *quantiles[name]) for name in FEATURES if name in quantiles]
     examples = train.select(array_to_vector(F.array(*tamed)).alias("features"), F.expr("double(died) AS label"))
     model = LogisticRegression(regParam=regularization).fit(examples)
-    terms = [feature * weight for feature, weight in zip(tamed, model.coefficients.toArray().tolist(), strict=True)]
-    log_odds = sum(terms, F.lit(model.intercept))
+    # The last digits depend on the order in which partial sums arrive; without them a refit gives equal risks.
+    intercept, *weights = (float(f"{number:.7g}") for number in (model.intercept, *model.coefficients.toArray()))
+    log_odds = sum((feature * weight for feature, weight in zip(tamed, weights, strict=True)), F.lit(intercept))
     return stays.select("stay_id", "split", "died", (1 / (1 + F.exp(-log_odds))).alias("risk"))
 
 

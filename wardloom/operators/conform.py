@@ -16,9 +16,9 @@ def conform(
 ) -> DataFrame:
     """Select the columns of ``schema`` in its order and types.
 
-    Each comes from the column that ``origins`` names for it, else from the one of its own name, and is
-    null if there is none. A wall-clock time becomes an instant by ``clock``. A value that does not fit
-    its type becomes null.
+    Each comes from the column that ``origins`` names for it, which must exist, or else from the one of
+    its own name, or else is null. A wall-clock time becomes an instant by ``clock``. A value that does
+    not fit its type becomes null.
     """
     types = dict(rows.dtypes)
 
@@ -26,7 +26,7 @@ def conform(
         origin, target = origins.get(field.name, field.name), field.dataType.simpleString()
         if (types.get(origin), target) == ("timestamp_ntz", "timestamp"):
             return clock.to_utc(origin).alias(field.name)
-        value = f"`{origin}`" if origin in types else "NULL"
+        value = f"`{origin}`" if origin in types or field.name in origins else "NULL"
         return F.expr(f"try_cast({value} AS {target}) AS `{field.name}`")
 
     return rows.select(*map(fitted, schema))

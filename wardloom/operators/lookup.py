@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wardloom.functions.columns import ColumnOrName, as_column, constant_array
+from wardloom.functions.columns import ColumnOrName, as_column, constant_array, sql_list
 from wardloom.operators.small import collect_if_small
 
 # Spark searches a literal map entry by entry; beyond this length a hash join is cheaper.
@@ -27,11 +27,11 @@ class Lookup(ABC):
         """False only if the key is known to be absent."""
 
     @abstractmethod
-    def restrict(self, rows: DataFrame, on: ColumnOrName) -> DataFrame:
+    def restrict(self, rows: DataFrame, on: str) -> DataFrame:
         """The rows whose ``on`` is a key."""
 
     @abstractmethod
-    def flag(self, rows: DataFrame, on: ColumnOrName, name: str) -> DataFrame:
+    def flag(self, rows: DataFrame, on: str, name: str) -> DataFrame:
         """Add a column, never null, that says whether ``on`` is a key."""
 
     @abstractmethod
@@ -50,10 +50,10 @@ class InlineLookup(Lookup):
     def may_contain(self, key: object) -> bool:
         return key in self._entries
 
-    def restrict(self, rows: DataFrame, on: ColumnOrName) -> DataFrame:
+    def restrict(self, rows: DataFrame, on: str) -> DataFrame:
         return rows.where(self._is_key(on))
 
-    def flag(self, rows: DataFrame, on: ColumnOrName, name: str) -> DataFrame:
+    def flag(self, rows: DataFrame, on: str, name: str) -> DataFrame:
         return rows.withColumn(name, F.isnotnull(on) & self._is_key(on))
 
     def attach(self, rows: DataFrame, on: ColumnOrName, **columns: str) -> DataFrame:
@@ -61,8 +61,8 @@ class InlineLookup(Lookup):
         maps = {name: F.map_from_arrays(keys, self._array(column)) for name, column in columns.items()}
         return rows.select("*", *[F.try_element_at(entries, on).alias(name) for name, entries in maps.items()])
 
-    def _is_key(self, on: ColumnOrName) -> Column:
-        return as_column(on).isin(sorted(self._entries)) if self._entries else F.lit(False)
+    def _is_key(self, on: str) -> Column:
+        return F.expr(f"`{on}` IN {sql_list(sorted(self._entries))}" if self._entries else "false")
 
     def _array(self, column: str) -> Column:
         values = (entry[column] for entry in self._entries.values())
@@ -79,11 +79,11 @@ class JoinLookup(Lookup):
     def may_contain(self, key: object) -> bool:
         return True
 
-    def restrict(self, rows: DataFrame, on: ColumnOrName) -> DataFrame:
-        return rows.join(self._table.select(self._key), as_column(on) == F.col("_lookup_key"), "left_semi")
+    def restrict(self, rows: DataFrame, on: str) -> DataFrame:
+        return rows.join(self._table.select(self._key), F.col(on) == F.col("_lookup_key"), "left_semi")
 
-    def flag(self, rows: DataFrame, on: ColumnOrName, name: str) -> DataFrame:
-        joined = rows.join(self._table.select(self._key), as_column(on) == F.col("_lookup_key"), "left")
+    def flag(self, rows: DataFrame, on: str, name: str) -> DataFrame:
+        joined = rows.join(self._table.select(self._key), F.col(on) == F.col("_lookup_key"), "left")
         return joined.withColumn(name, F.isnotnull("_lookup_key")).drop("_lookup_key")
 
     def attach(self, rows: DataFrame, on: ColumnOrName, **columns: str) -> DataFrame:

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardloom.functions.columns import sort_key
+from wardloom.functions.columns import sort_key, sql_list
 from wardloom.operators.joins import join_summary
 from wardloom.operators.reshape import fan_out
 from wardloom.scratch import checkpoint
@@ -30,7 +30,7 @@ def unmapped_source_values(spark: SparkSession, source_dir: str) -> DataFrame:
     stated = sources["admissions"].selectExpr("stack(2, 'discharge', discharge_location, 'race', race)")
     charted = (
         sources["chartevents"]
-        .where(f"itemid IN {(DEVICE_ITEM, *MODE_ITEMS)} AND value <> '{NO_DEVICE}'")
+        .where(f"itemid IN {sql_list([DEVICE_ITEM, *MODE_ITEMS])} AND value <> '{NO_DEVICE}'")
         .selectExpr(f"if({is_device}, 'devices', 'modes')", f"if({is_device}, trim(value), value)")
     )
     texts = units.union(stated).union(charted).where("source_value IS NOT NULL")

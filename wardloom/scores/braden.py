@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardloom.functions.columns import sql_list
 from wardloom.functions.text import recode
 from wardloom.scores.panels import first_answers, with_total
 from wardloom.sources.events import routed_events
@@ -34,7 +35,7 @@ def braden_rows(sources: Sources) -> DataFrame:
     events = routed_events(sources, "chartevents", BRADEN_ITEMS, assessment_name="label")
     category = recode("assessment_name", {label: category for label, (category, _) in QUESTIONS.items()})
     scale = recode("assessment_name", {label: answers for label, (_, answers) in QUESTIONS.items()})
-    scored = first_answers(events.where(f"assessment_name IN {tuple(QUESTIONS)}")).select(
+    scored = first_answers(events.where(f"assessment_name IN {sql_list(QUESTIONS)}")).select(
         "hadm_id",
         "charttime",
         "assessment_name",

@@ -6,6 +6,7 @@ be split, only parts are decompressed in parallel. Everything after the read is
 
 from __future__ import annotations
 
+import csv
 import logging
 from collections.abc import Sequence
 from functools import reduce
@@ -21,7 +22,7 @@ from wardloom.sources.reader import Sources
 log = logging.getLogger(__name__)
 
 # RFC 4180: quoted fields may span lines, a quote is escaped by another, and a backslash is ordinary.
-CSV_DIALECT = {"quote": '"', "escape": '"', "multiLine": "true", "encoding": "UTF-8"}
+CSV_DIALECT = {"quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"', "multiLine": "true", "encoding": "UTF-8"}
 
 
 def delivery_path(csv_dir: str, table: str) -> str:
@@ -40,11 +41,16 @@ def read_delivery(spark: SparkSession, csv_dir: str, table: str) -> DataFrame:
     Columns are matched by header. Undeclared ones are kept as text, which alters nothing.
     """
     path = delivery_path(csv_dir, table)
-    options = {**CSV_DIALECT, "header": "true"}
-    header = spark.read.options(**options).csv(path).columns
+    first_line = spark.read.text(path, lineSep="\n").first()
+    if first_line is None:
+        raise ValueError(f"{path} is empty; a delivered table has at least a header")
+    header = next(csv.reader([first_line.value]))
     declared = COLUMNS.get(table, {})
     schema = ", ".join(f"`{name}` {declared.get(name, 'string')}" for name in header)
-    return spark.read.options(**options, mode="FAILFAST", enforceSchema="false").schema(schema).csv(path)
+    # Left to detect the line ending itself, the parser would also rewrite it inside quoted fields.
+    line_end = "\r\n" if first_line.value.endswith("\r") else "\n"
+    reader = spark.read.options(**CSV_DIALECT, header=True, lineSep=line_end, mode="FAILFAST", enforceSchema=False)
+    return reader.schema(schema).csv(path)
 
 
 def stage_table(spark: SparkSession, csv_dir: str, parquet_dir: str, table: str, overwrite: bool = False) -> DataFrame:

@@ -9,6 +9,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from wardloom.functions.columns import sql_list
 from wardloom.operators.duplicates import keep_first
 from wardloom.operators.lookup import INLINE_LIMIT, InlineLookup, JoinLookup, Lookup
 from wardloom.operators.small import collect_if_small
@@ -30,8 +31,8 @@ MAX_LOCAL_ROWS = 20_000
 
 _ACCEPTED = f"""
     CASE
-        WHEN sheet = 'labs' THEN decision IN {ACCEPTED_LAB_DECISIONS}
-        WHEN decision IN {REJECTING_DECISIONS} THEN false
+        WHEN sheet = 'labs' THEN decision IN {sql_list(ACCEPTED_LAB_DECISIONS)}
+        WHEN decision IN {sql_list(REJECTING_DECISIONS)} THEN false
         WHEN decision = 'SPECIAL CASE' THEN sheet = 'medications'
         ELSE NOT (sheet = 'devices' AND itemid <=> {VENTILATOR_BRAND_ITEM})
     END
@@ -44,7 +45,7 @@ def accepted_mappings(mapping_rows: DataFrame) -> DataFrame:
         mapping_rows.where(_ACCEPTED)
         .selectExpr(
             "sheet",
-            f"if(sheet IN {ITEM_SHEETS}, string(itemid), source_name) AS lookup_key",
+            f"if(sheet IN {sql_list(ITEM_SHEETS)}, string(itemid), source_name) AS lookup_key",
             "line_no",
             "itemid",
             "source_name",

@@ -1,8 +1,8 @@
 """The streaming jobs. Each takes sources whose event tables are feeds, and shares its rules with the batch build.
 
-Entries are made days after the fact and feeds are replayed in any order, so no row is ever too late and
-there are no watermarks. State therefore grows with the number of keys, and for the join with the number
-of dialysis events; the recommended session keeps it in RocksDB, off the heap.
+Each patient's dates are shifted by years of their own, so event time says nothing about progress, and a
+watermark would drop good rows. Without one, state grows with the number of keys, and for the join with
+the number of dialysis events; the recommended session keeps it in RocksDB, off the heap.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from wardloom.analysis.dialysis import FLUID_OF_SESSIONS
 from wardloom.functions.clock import HOUR, MINUTE, local_hour, micros_between, wall_micros
+from wardloom.functions.columns import sql_list
 from wardloom.functions.numbers import is_numeral
 from wardloom.functions.units import fahrenheit_to_celsius
 from wardloom.operators.duplicates import keep_first
@@ -72,12 +73,12 @@ def live_tracheostomy_onset(sources: Sources) -> LiveTable:
     """Since when each hospitalization has a tracheostomy, by the earliest device or procedure that shows it."""
     devices = (
         sources["chartevents"]
-        .where(f"itemid = {DEVICE_ITEM} AND trim(value) IN {TRACHEOSTOMY_DEVICES}")
+        .where(f"itemid = {DEVICE_ITEM} AND trim(value) IN {sql_list(TRACHEOSTOMY_DEVICES)}")
         .selectExpr("hadm_id", "charttime AS seen_at", "false AS is_procedure")
     )
     procedures = (
         sources["procedureevents"]
-        .where(f"itemid IN {TRACHEOSTOMY_PROCEDURES} AND value = 1")
+        .where(f"itemid IN {sql_list(TRACHEOSTOMY_PROCEDURES)} AND value = 1")
         .selectExpr("hadm_id", "endtime AS seen_at", "true AS is_procedure")
     )
     onsets = (

@@ -30,39 +30,42 @@ UNIT_CONVERSIONS = (
 # What makes a result distinct within a hospitalization.
 RESULT_KEY = ("lab_collect_dttm", "lab_result_dttm", "lab_category", "lab_value_numeric")
 
-_IS_CONVERTED = f"itemid IN {tuple(item for item, _, _ in UNIT_CONVERSIONS)}"
 _EVENT = ("hadm_id", "itemid", "charttime", "storetime")
 
 
 def labs_table(sources: Sources, tally: Tally = NO_TALLY) -> DataFrame:
-    """One row per distinct result. Where the chart repeats a laboratory result, the laboratory's row stays.
-
-    ``lab_value`` is the result as it was written, except that a converted one gets the text of its new number.
-    """
+    """One row per distinct result. Where the chart repeats a laboratory result, the laboratory's row stays."""
     results = with_category_and_times(laboratory_results(sources).unionByName(_charted_results(sources)), sources)
     distinct = keep_first(
         results.drop("charttime"),
         ["hadm_id", *RESULT_KEY],
         ["from_chart", "storetime", "itemid", "lab_value", "reference_unit"],
     )
-    text = F.when(F.expr(_IS_CONVERTED), number_text("lab_value_numeric")).otherwise(F.col("lab_value"))
     named = sources.vocabulary.sheet("labs").attach(distinct, "itemid", lab_name="source_name")
-    named = named.withColumn("lab_value", text)
     return to_output(tally.count(named, results_without_number="lab_value_numeric IS NULL"), LABS, sources.clock)
 
 
 def laboratory_results(sources: Sources) -> DataFrame:
-    """Mapped inpatient lab events, with missing numbers read from comments and units converted."""
+    """Mapped inpatient lab events, with missing numbers read from comments and units converted.
+
+    ``lab_value`` is the result as it was written, except that a converted one gets the text of its new number.
+    """
     inpatient = sources["labevents"].where(f"hadm_id IS NOT NULL AND {IS_LABORATORY_ITEM}")
-    mapped = sources.vocabulary.sheet("labs").restrict(inpatient, "itemid")
     factor = recode("itemid", {item: factor for item, factor, _ in UNIT_CONVERSIONS})
-    converted_unit = recode("itemid", {item: unit for item, _, unit in UNIT_CONVERSIONS})
-    return mapped.select(
-        *_EVENT,
-        F.lit(False).alias("from_chart"),
-        F.expr("if(valuenum IS NULL, comments, value) AS lab_value"),
-        (F.coalesce("valuenum", comment_number("comments")) * F.coalesce(factor, F.lit(1))).alias("lab_value_numeric"),
-        F.coalesce(converted_unit, "valueuom").alias("reference_unit"),
+    new_unit = recode("itemid", {item: unit for item, _, unit in UNIT_CONVERSIONS})
+    number = F.coalesce("valuenum", comment_number("comments")) * F.coalesce(factor, F.lit(1))
+    as_written = F.expr("if(valuenum IS NULL, comments, value)")
+    return (
+        sources.vocabulary.sheet("labs")
+        .restrict(inpatient, "itemid")
+        .withColumn("lab_value_numeric", number)
+        .select(
+            *_EVENT,
+            F.lit(False).alias("from_chart"),
+            F.when(factor.isNull(), as_written).otherwise(number_text("lab_value_numeric")).alias("lab_value"),
+            "lab_value_numeric",
+            F.coalesce(new_unit, "valueuom").alias("reference_unit"),
+        )
     )
 
 

@@ -80,7 +80,7 @@ def medication_admin_continuous_table(sources: Sources, tally: Tally = NO_TALLY)
     events = merge_close_pairs(
         events, drug_at_instant, "dose", CLOSE_DOSES, [-F.length("action"), "itemid", "linkorderid", "dose"]
     )
-    events = events.withColumn("dose", F.expr(f"if(dose IS NULL AND action IN {STOPPING_ACTIONS}, 0, dose)"))
+    events = events.withColumn("dose", F.coalesce("dose", F.when(F.col("action").isin(*STOPPING_ACTIONS), 0.0)))
 
     events = vocabulary.sheet("med_groups").attach(events, "med_category", med_group="category")
     events = vocabulary.items_of("inputevents", among=products).attach(events, "itemid", med_name="label")

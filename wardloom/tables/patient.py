@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardloom.functions.clock import wall_micros
-from wardloom.functions.columns import sort_key
+from wardloom.functions.columns import sort_key, sql_list
 from wardloom.functions.text import recode
 from wardloom.operators.joins import require_unique
 from wardloom.sources.reader import Sources
@@ -37,7 +37,8 @@ def settle_admissions(admissions: DataFrame, vocabulary: Vocabulary) -> DataFram
     votes = admissions.groupBy("subject_id", "race").agg(
         F.count("*").alias("votes"), F.max("admittime").alias("last_stated"), F.min("deathtime").alias("deathtime")
     )
-    says_nothing = F.expr(f"(race_category IN {UNINFORMATIVE} AND ethnicity_category IN {UNINFORMATIVE}) IS TRUE")
+    vague = sql_list(UNINFORMATIVE)
+    says_nothing = F.expr(f"(race_category IN {vague} AND ethnicity_category IN {vague}) IS TRUE")
     ranking = sort_key(-F.col("votes"), says_nothing, -wall_micros("last_stated"), "race")
     return (
         with_race_categories(votes, vocabulary)

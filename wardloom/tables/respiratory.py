@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardloom.functions.clock import wall_micros
+from wardloom.functions.columns import sql_list
 from wardloom.functions.numbers import parse_numeral
 from wardloom.functions.text import differs_from, recode
 from wardloom.functions.units import oxygen_fraction
@@ -62,10 +63,10 @@ def respiratory_snapshots(
     winners = keep_first(
         _cleaned_events(sources, tally, superseded_stays),
         ["hadm_id", "event_time", "variable"],
-        [F.expr(f"itemid IN {FALLBACK_ITEMS}"), "itemid", *_ENTRY_ORDER],
+        [F.expr(f"itemid IN {sql_list(FALLBACK_ITEMS)}"), "itemid", *_ENTRY_ORDER],
     )
     evidence = F.expr(
-        f"(variable = 'device_name' AND trim(value_text) IN {TRACHEOSTOMY_DEVICES}"
+        f"(variable = 'device_name' AND trim(value_text) IN {sql_list(TRACHEOSTOMY_DEVICES)}"
         " OR variable = 'tracheostomy' AND value_number = 1) IS TRUE"
     )
     timeline = Timeline(["hadm_id"], wall_micros("event_time"))
@@ -129,7 +130,7 @@ def _cleaned_events(sources: Sources, tally: Tally, superseded_stays: Collection
     )
     events = tally.count(
         events,
-        settings_not_numbers=f"variable IN {RESPIRATORY_SETTINGS} AND value_number IS NULL",
+        settings_not_numbers=f"variable IN {sql_list(RESPIRATORY_SETTINGS)} AND value_number IS NULL",
         none_outside_device_item=f"value_text = '{NO_DEVICE}' AND itemid <> {DEVICE_ITEM}",
     )
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from contextlib import suppress
+from threading import Thread
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation
@@ -24,16 +25,23 @@ class Tally:
         self._observations.append(observation)
         return rows.observe(observation, *[F.expr(f"count_if({test}) AS {name}") for name, test in conditions.items()])
 
-    def totals(self) -> dict[str, int]:
-        """The counts. Only call this after an action on the built table, for which it waits.
+    def totals(self, timeout: float = 60) -> dict[str, int]:
+        """The counts, after an action on the built table. Those that Spark did not report are left out.
 
-        Spark removes a branch of the plan that turns out to be empty, and its counts are then left out.
+        That happens when it removes a branch of the plan that turned out to be empty, and when a very busy
+        application drops the event that carries them; hence the timeout, in seconds.
         """
         totals = {}
-        for observation in self._observations:
-            with suppress(Py4JJavaError):
-                totals |= observation.get
-        return totals
+
+        def receive() -> None:
+            for observation in self._observations:
+                with suppress(Py4JJavaError):
+                    totals.update(observation.get)
+
+        receiver = Thread(target=receive, daemon=True)
+        receiver.start()
+        receiver.join(timeout)
+        return dict(totals)
 
 
 NO_TALLY = Tally(enabled=False)

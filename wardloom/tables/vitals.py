@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardloom.functions.columns import sql_list
 from wardloom.functions.numbers import parse_numeral
 from wardloom.functions.text import differs_from
 from wardloom.functions.units import fahrenheit_to_celsius, pounds_to_kilograms
@@ -36,7 +37,7 @@ def vitals_table(sources: Sources, tally: Tally = NO_TALLY) -> DataFrame:
 def vital_events(chartevents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """The chart events that can have a bearing on the vitals table."""
     flagged = vocabulary.sheet("vitals").flag(chartevents, "itemid", "is_mapped")
-    return flagged.where(f"is_mapped OR itemid IN {TEMPERATURE_ITEMS}").drop("is_mapped")
+    return flagged.where(f"is_mapped OR itemid IN {sql_list(TEMPERATURE_ITEMS)}").drop("is_mapped")
 
 
 def vital_number() -> Column:
