@@ -97,6 +97,8 @@ def test_from_csv_files_to_a_validated_table(spark, tmp_path, capsys):
     assert (row["location_category"], row["in_dttm"].isoformat()) == ("icu", "2031-07-01T10:00:00+00:00")
     assert main(["validate", config]) == 0
     assert "in_order" in capsys.readouterr().out
+    assert main(["run", "build_adt", config, "--to", str(tmp_path / "again")]) == 0
+    assert pq.read_table(tmp_path / "again").to_pylist() == [row]
 
 
 def test_updating_exporting_and_comparing_from_the_command_line(spark, tmp_path):

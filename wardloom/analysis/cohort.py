@@ -62,6 +62,6 @@ def first_day_cohort(sources: Sources) -> DataFrame:
     )
 
 
-def icu_first_day_features(spark: SparkSession, source_dir: str) -> DataFrame:
+def icu_first_day_features(spark: SparkSession, source: str | Sources) -> DataFrame:
     """One row per ICU stay with age, outcome, and the vitals and labs of its first 24 hours."""
-    return first_day_cohort(Sources(spark, source_dir))
+    return first_day_cohort(Sources.of(spark, source))

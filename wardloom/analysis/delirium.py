@@ -41,7 +41,7 @@ def classify_days(assessments: DataFrame) -> DataFrame:
     )
 
 
-def daily_delirium_coma_status(spark: SparkSession, source_dir: str) -> DataFrame:
+def daily_delirium_coma_status(spark: SparkSession, source: str | Sources) -> DataFrame:
     """Each assessed hospital day classed as delirium, coma, clear or unassessed."""
     instruments = (gcs_rows, rass_rows, cam_icu_rows)
-    return classify_days(patient_assessments_table(Sources(spark, source_dir), instruments=instruments))
+    return classify_days(patient_assessments_table(Sources.of(spark, source), instruments=instruments))

@@ -73,9 +73,9 @@ FLUID_OF_RUNS = Pairing(INTERMITTENT_RUN, FLUID_REMOVED, buffer_hours=1)
 FLOW_OF_SESSIONS = Pairing(CONTINUOUS_SESSION, DIALYSATE_FLOW, buffer_hours=1)
 
 
-def hemodialysis_output_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+def hemodialysis_output_rates(spark: SparkSession, source: str | Sources) -> DataFrame:
     """Each output reading with the intermittent run that it falls in, and the output per hour of that run."""
-    matched = OUTPUT_OF_RUNS.join(Sources(spark, source_dir)).select(
+    matched = OUTPUT_OF_RUNS.join(Sources.of(spark, source)).select(
         "orderid",
         "hadm_id",
         "charttime",
@@ -85,9 +85,9 @@ def hemodialysis_output_rates(spark: SparkSession, source_dir: str) -> DataFrame
     return matched.withColumn("output_per_hour", round_to_hundredths(F.try_divide("output", "run_hours")))
 
 
-def match_crrt_readings(spark: SparkSession, source_dir: str) -> DataFrame:
+def match_crrt_readings(spark: SparkSession, source: str | Sources) -> DataFrame:
     """Continuous sessions paired with the fluid readings that they cover, plus the unpaired ones of either kind."""
-    sources = Sources(spark, source_dir)
+    sources = Sources.of(spark, source)
     readings = FLUID_OF_SESSIONS.join(sources, "left").selectExpr(
         "*", "if(orderid IS NULL, 'reading_only', 'both') AS presence"
     )
@@ -97,9 +97,9 @@ def match_crrt_readings(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def unmatched_dialysis_records(spark: SparkSession, source_dir: str) -> DataFrame:
+def unmatched_dialysis_records(spark: SparkSession, source: str | Sources) -> DataFrame:
     """Intermittent runs without any output reading, and output readings outside every run."""
-    sources = Sources(spark, source_dir)
+    sources = Sources.of(spark, source)
     runs = OUTPUT_OF_RUNS.procedures_without_reading(sources).selectExpr(
         "'run' AS kind", "hadm_id", "orderid", "starttime AS from_time", "endtime AS to_time", "value AS value_number"
     )
@@ -147,14 +147,14 @@ def match_rates(sources: Sources, pairings: Sequence[Pairing]) -> DataFrame:
     )
 
 
-def dialysis_match_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+def dialysis_match_rates(spark: SparkSession, source: str | Sources) -> DataFrame:
     """Match rates of both kinds of dialysis with their readings, and of runs with the other kind's reading."""
-    return match_rates(Sources(spark, source_dir), (OUTPUT_OF_RUNS, FLUID_OF_SESSIONS, FLUID_OF_RUNS))
+    return match_rates(Sources.of(spark, source), (OUTPUT_OF_RUNS, FLUID_OF_SESSIONS, FLUID_OF_RUNS))
 
 
-def align_dialysis_series(spark: SparkSession, source_dir: str) -> DataFrame:
+def align_dialysis_series(spark: SparkSession, source: str | Sources) -> DataFrame:
     """Dialysate flow and fluid removal side by side per hospitalization and time, and which of them is present."""
-    events = Sources(spark, source_dir)["chartevents"]
+    events = Sources.of(spark, source)["chartevents"]
 
     def series(itemid: int, name: str) -> DataFrame:
         return events.where(f"itemid = {itemid}").selectExpr("hadm_id", "charttime", f"valuenum AS {name}")
@@ -163,9 +163,9 @@ def align_dialysis_series(spark: SparkSession, source_dir: str) -> DataFrame:
     return align(flow, removal, ["hadm_id", "charttime"])
 
 
-def crrt_varying_dialysate(spark: SparkSession, source_dir: str) -> DataFrame:
+def crrt_varying_dialysate(spark: SparkSession, source: str | Sources) -> DataFrame:
     """The continuous sessions during which the dialysate flow was changed, with the flows that were set."""
-    sources = Sources(spark, source_dir)
+    sources = Sources.of(spark, source)
     return (
         join_covering(FLOW_OF_SESSIONS.distinct_readings(sources), FLOW_OF_SESSIONS.procedures(sources), ["hadm_id"])
         .where("valuenum IS NOT NULL")
@@ -180,9 +180,9 @@ def crrt_varying_dialysate(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def dialysis_value_histograms(spark: SparkSession, source_dir: str, bins: int = 10) -> DataFrame:
+def dialysis_value_histograms(spark: SparkSession, source: str | Sources, bins: int = 10) -> DataFrame:
     """Fluid removal and dialysate flow counted in equal-width bins, with high values clipped."""
-    events = Sources(spark, source_dir)["chartevents"]
+    events = Sources.of(spark, source)["chartevents"]
     readings = events.where(f"itemid IN {sql_list(HISTOGRAM_CEILINGS)} AND valuenum IS NOT NULL")
     clipped = readings.select("itemid", F.least("valuenum", recode("itemid", HISTOGRAM_CEILINGS)).alias("value"))
     return equal_width_bins(clipped, ["itemid"], "value", bins, keep_empty=True)

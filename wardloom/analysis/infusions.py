@@ -43,6 +43,6 @@ def total_exposure(periods: DataFrame) -> DataFrame:
     )
 
 
-def vasoactive_exposure(spark: SparkSession, source_dir: str) -> DataFrame:
+def vasoactive_exposure(spark: SparkSession, source: str | Sources) -> DataFrame:
     """The running time and time-weighted dose of each vasoactive drug per hospitalization."""
-    return total_exposure(running_doses(medication_admin_continuous_table(Sources(spark, source_dir))))
+    return total_exposure(running_doses(medication_admin_continuous_table(Sources.of(spark, source))))

@@ -125,10 +125,10 @@ def score_organ_failure(
 
 
 def daily_organ_failure_score(
-    spark: SparkSession, source_dir: str, vasoactive_points: Mapping[str, Vasoactive] = VASOACTIVE_POINTS
+    spark: SparkSession, source: str | Sources, vasoactive_points: Mapping[str, Vasoactive] = VASOACTIVE_POINTS
 ) -> DataFrame:
     """The scores of six organ systems, and their total, for every day of every ICU stay."""
-    sources = Sources(spark, source_dir).only(
+    sources = Sources.of(spark, source).only(
         vitals=["map"],
         labs=["po2_arterial", "platelet_count", "bilirubin_total", "creatinine"],
         respiratory=["device_name", "fio2_set"],

@@ -46,9 +46,9 @@ def find_icu_episodes(transfers: DataFrame) -> DataFrame:
     return episodes.selectExpr("*", f"(hours_since_previous <= {EARLY_RETURN_HOURS}) IS TRUE AS returned_within_48h")
 
 
-def icu_episodes_and_returns(spark: SparkSession, source_dir: str) -> DataFrame:
+def icu_episodes_and_returns(spark: SparkSession, source: str | Sources) -> DataFrame:
     """Intensive-care episodes per hospitalization, flagging those that are a return within 48 hours."""
-    return find_icu_episodes(located_transfers(Sources(spark, source_dir)))
+    return find_icu_episodes(located_transfers(Sources.of(spark, source)))
 
 
 def chain_admissions(admissions: DataFrame, max_gap: int = 6 * HOUR) -> DataFrame:
@@ -76,9 +76,9 @@ def chain_admissions(admissions: DataFrame, max_gap: int = 6 * HOUR) -> DataFram
     )
 
 
-def link_hospitalizations(spark: SparkSession, source_dir: str) -> DataFrame:
+def link_hospitalizations(spark: SparkSession, source: str | Sources) -> DataFrame:
     """Each admission with the joined id of the unbroken spell in hospital that it is part of."""
-    return chain_admissions(Sources(spark, source_dir)["admissions"])
+    return chain_admissions(Sources.of(spark, source)["admissions"])
 
 
 def count_unit_moves(transfers: DataFrame, admissions: DataFrame) -> DataFrame:
@@ -95,9 +95,9 @@ def count_unit_moves(transfers: DataFrame, admissions: DataFrame) -> DataFrame:
     )
 
 
-def care_unit_outcome_probabilities(spark: SparkSession, source_dir: str) -> DataFrame:
+def care_unit_outcome_probabilities(spark: SparkSession, source: str | Sources) -> DataFrame:
     """Per care unit, the chance that a path from it ends in death if it follows the observed flows."""
-    sources = Sources(spark, source_dir)
+    sources = Sources.of(spark, source)
     moves = checkpoint(count_unit_moves(sources["transfers"], sources["admissions"]))
     units = moves.groupBy("state").agg(F.sum("moves").alias("move_count"), F.sum("hits").alias("direct_deaths"))
     return units.join(absorption_probabilities(moves), "state").withColumnsRenamed(

@@ -31,7 +31,7 @@ def count_by_band(position: DataFrame, admissions: DataFrame, patients: DataFram
     )
 
 
-def prone_by_calendar_band(spark: SparkSession, source_dir: str) -> DataFrame:
+def prone_by_calendar_band(spark: SparkSession, source: str | Sources) -> DataFrame:
     """Prone positioning counted by the real three-year band behind the shifted dates."""
-    sources = Sources(spark, source_dir)
+    sources = Sources.of(spark, source)
     return count_by_band(position_table(sources), sources["admissions"], sources["patients"])

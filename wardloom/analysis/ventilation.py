@@ -49,9 +49,9 @@ def carry_settings_forward(snapshots: DataFrame, settings: Sequence[str] = CARRI
     return filled.selectExpr("hadm_id", "event_time", "changes + 1 AS segment_no", "device_category", *unboxed)
 
 
-def fill_respiratory_settings(spark: SparkSession, source_dir: str) -> DataFrame:
+def fill_respiratory_settings(spark: SparkSession, source: str | Sources) -> DataFrame:
     """The device, mode and main settings in force at every respiratory snapshot."""
-    return carry_settings_forward(respiratory_snapshots(Sources(spark, source_dir)))
+    return carry_settings_forward(respiratory_snapshots(Sources.of(spark, source)))
 
 
 def find_ventilation_episodes(respiratory_support: DataFrame, max_gap: int = 24 * HOUR) -> DataFrame:
@@ -77,9 +77,9 @@ def find_ventilation_episodes(respiratory_support: DataFrame, max_gap: int = 24
     )
 
 
-def ventilation_episodes(spark: SparkSession, source_dir: str) -> DataFrame:
+def ventilation_episodes(spark: SparkSession, source: str | Sources) -> DataFrame:
     """The episodes of invasive ventilation in each hospitalization, with their length."""
-    sources = Sources(spark, source_dir).only(respiratory=["device_name", "tracheostomy"])
+    sources = Sources.of(spark, source).only(respiratory=["device_name", "tracheostomy"])
     return find_ventilation_episodes(respiratory_support_table(sources))
 
 
@@ -98,9 +98,9 @@ def pair_with_oxygen_fraction(labs: DataFrame, respiratory_support: DataFrame, m
     return paired.withColumn("ratio", F.try_divide("po2", "fio2_set"))
 
 
-def oxygenation_ratio(spark: SparkSession, source_dir: str) -> DataFrame:
+def oxygenation_ratio(spark: SparkSession, source: str | Sources) -> DataFrame:
     """Each arterial oxygen result related to the oxygen fraction being given when it was drawn."""
-    sources = Sources(spark, source_dir).only(labs=["po2_arterial"], respiratory=["fio2_set"])
+    sources = Sources.of(spark, source).only(labs=["po2_arterial"], respiratory=["fio2_set"])
     return pair_with_oxygen_fraction(labs_table(sources), respiratory_support_table(sources))
 
 
@@ -111,6 +111,6 @@ def bin_settings(respiratory_support: DataFrame, bins: int = 20) -> DataFrame:
     return equal_width_bins(values, ["device_category", "mode_category", "variable"], "value", bins)
 
 
-def ventilator_setting_histograms(spark: SparkSession, source_dir: str) -> DataFrame:
+def ventilator_setting_histograms(spark: SparkSession, source: str | Sources) -> DataFrame:
     """The distribution of each respiratory setting per device and mode, in 20 equal-width bins."""
-    return bin_settings(respiratory_support_table(Sources(spark, source_dir)))
+    return bin_settings(respiratory_support_table(Sources.of(spark, source)))

@@ -30,9 +30,9 @@ def summarize_vitals(vitals: DataFrame) -> DataFrame:
     )
 
 
-def vitals_summary_per_hospitalization(spark: SparkSession, source_dir: str) -> DataFrame:
+def vitals_summary_per_hospitalization(spark: SparkSession, source: str | Sources) -> DataFrame:
     """The count, range and first and last recording of each vital sign per hospitalization."""
-    return summarize_vitals(vitals_table(Sources(spark, source_dir)))
+    return summarize_vitals(vitals_table(Sources.of(spark, source)))
 
 
 def resample_hourly(vitals: DataFrame, signs: Sequence[str] = HOURLY_SIGNS) -> DataFrame:
@@ -47,6 +47,6 @@ def resample_hourly(vitals: DataFrame, signs: Sequence[str] = HOURLY_SIGNS) -> D
     )
 
 
-def hourly_vitals_wide(spark: SparkSession, source_dir: str) -> DataFrame:
+def hourly_vitals_wide(spark: SparkSession, source: str | Sources) -> DataFrame:
     """Vital signs resampled to one wide row per hospitalization and hour."""
-    return resample_hourly(vitals_table(Sources(spark, source_dir).only(vitals=HOURLY_SIGNS)))
+    return resample_hourly(vitals_table(Sources.of(spark, source).only(vitals=HOURLY_SIGNS)))

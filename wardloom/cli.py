@@ -7,7 +7,7 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from wardloom.jobs import JOBS, JOBS_BY_TOPIC, summary_of
 from wardloom.plans.config import RunConfig
@@ -81,9 +81,10 @@ def _diff(args: argparse.Namespace) -> int:
 
 
 def _run(args: argparse.Namespace) -> int:
-    """Run one job on a folder of source tables."""
+    """Run one job on the source tables."""
+    spark = build_session()
     options = {name: _json_or_text(value) for name, value in args.option}
-    return _emit(JOBS[args.job](build_session(), args.source_dir, **options), args)
+    return _emit(JOBS[args.job](spark, _open(spark, args.source), **options), args)
 
 
 def _jobs(args: argparse.Namespace) -> int:
@@ -97,11 +98,15 @@ def _stream(args: argparse.Namespace) -> int:
     """Keep a table current from folders in which event files arrive."""
     spark = build_session()
     feeds = {table: read_feed(spark, table, folder, args.max_files_per_batch) for table, folder in args.feed}
-    live = LIVE_TABLES[args.table](Sources(spark, args.source_dir).with_frames(**feeds))
+    live = LIVE_TABLES[args.table](_open(spark, args.source).with_frames(**feeds))
     live.start(args.table_dir, args.every, args.state_partitions).awaitTermination()
     return _emit(live.read(args.table_dir), args)
 
 
+def _open(spark: SparkSession, source: RunConfig | str) -> Sources:
+    return open_sources(spark, source) if isinstance(source, RunConfig) else Sources(spark, source)
+
+
 def _emit(rows: DataFrame, args: argparse.Namespace) -> int:
     if args.to:
         rows.write.parquet(args.to)
@@ -131,6 +136,10 @@ def _config_file(path: str) -> RunConfig:
         raise argparse.ArgumentTypeError(str(error)) from error
 
 
+def _config_or_folder(path: str) -> RunConfig | str:
+    return _config_file(path) if path.endswith(".json") else path
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="wardloom", description="Harmonize hospital and intensive-care records.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -156,12 +165,12 @@ def _parser() -> argparse.ArgumentParser:
     command(_diff, "output_root", "old_name", "new_name").add_argument("table", choices=TABLES)
     run = command(_run)
     run.add_argument("job", choices=JOBS, metavar="job")
-    run.add_argument("source_dir")
+    run.add_argument("source", type=_config_or_folder, help="a folder of source tables, or a .json configuration")
     run.add_argument("--option", type=_assignment, action="append", default=[], metavar="NAME=VALUE")
     command(_jobs, has_result=False)
     stream = command(_stream)
     stream.add_argument("table", choices=LIVE_TABLES)
-    stream.add_argument("source_dir", help="the folder with the dictionary and the mapping table")
+    stream.add_argument("source", type=_config_or_folder, help="as for run; supplies the dictionary and the mappings")
     stream.add_argument("table_dir", help="where the table and its progress are kept")
     stream.add_argument("--feed", type=_assignment, action="append", required=True, metavar="TABLE=FOLDER")
     stream.add_argument("--every", metavar="INTERVAL", help="such as '1 minute'; default: stop when drained")

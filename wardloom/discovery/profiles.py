@@ -84,38 +84,38 @@ def text_histograms(events: DataFrame, columns: Sequence[str]) -> DataFrame:
     return texts.groupBy("itemid", "origin", "text").count().groupBy("itemid").agg(*histograms)
 
 
-def profile_chart_items(spark: SparkSession, source_dir: str) -> DataFrame:
+def profile_chart_items(spark: SparkSession, source: str | Sources) -> DataFrame:
     """Every chart item with its count and, by its type, its numeric range or the histogram of its texts."""
-    sources = Sources(spark, source_dir)
+    sources = Sources.of(spark, source)
     items = _items(sources, "chartevents", "label", "abbreviation", "category", "unitname", "param_type")
     return _described(items, chart_statistics(sources["chartevents"], items))
 
 
-def profile_procedure_items(spark: SparkSession, source_dir: str) -> DataFrame:
+def profile_procedure_items(spark: SparkSession, source: str | Sources) -> DataFrame:
     """Every procedure item with its count and the range of its values."""
-    sources = Sources(spark, source_dir)
+    sources = Sources.of(spark, source)
     items = _items(sources, "procedureevents", "label", "category")
     return _described(items, procedure_statistics(sources["procedureevents"]))
 
 
-def profile_datetime_items(spark: SparkSession, source_dir: str) -> DataFrame:
+def profile_datetime_items(spark: SparkSession, source: str | Sources) -> DataFrame:
     """Every date-valued item with its count and its earliest and latest value."""
-    sources = Sources(spark, source_dir)
+    sources = Sources.of(spark, source)
     items = _items(sources, "datetimeevents", "label", "category")
     return _described(items, datetime_statistics(sources["datetimeevents"]))
 
 
-def profile_input_items(spark: SparkSession, source_dir: str) -> DataFrame:
+def profile_input_items(spark: SparkSession, source: str | Sources) -> DataFrame:
     """Every drug and fluid with its rates and amounts, and histograms of its units and kinds of order."""
-    sources = Sources(spark, source_dir)
+    sources = Sources.of(spark, source)
     events = sources["inputevents"]
     described = _described(_items(sources, "inputevents", "label"), flow_statistics(events))
     return described.join(text_histograms(events, INPUT_DESCRIPTORS), "itemid", "left")
 
 
-def profile_ingredient_items(spark: SparkSession, source_dir: str) -> DataFrame:
+def profile_ingredient_items(spark: SparkSession, source: str | Sources) -> DataFrame:
     """Every ingredient with the minimum, exact median and maximum of its rates and amounts."""
-    sources = Sources(spark, source_dir)
+    sources = Sources.of(spark, source)
     items = _items(sources, "ingredientevents", "label", "unitname")
     return _described(items, flow_statistics(sources["ingredientevents"]))
 

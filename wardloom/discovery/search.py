@@ -30,7 +30,7 @@ _STATISTICS = (
 
 def search_items(
     spark: SparkSession,
-    source_dir: str,
+    source: str | Sources,
     keywords: Sequence[str] = ("dialysis", "pressure", "zzzz"),
     column: str = "label",
     case_sensitive: bool = False,
@@ -39,7 +39,7 @@ def search_items(
 
     Only the events of the hits are read. An item of a table without a profile has no count.
     """
-    sources = Sources(spark, source_dir)
+    sources = Sources.of(spark, source)
     found = [F.when(matches_keyword(column, keyword, case_sensitive), keyword) for keyword in dict.fromkeys(keywords)]
     hits = sources.dictionary.where("linksto <> 'labevents'").select(
         F.explode(F.array_compact(F.array(*found))).alias("kw"), "itemid", "label", "linksto", "param_type"
@@ -62,13 +62,13 @@ def search_items(
 
 def search_lab_items(
     spark: SparkSession,
-    source_dir: str,
+    source: str | Sources,
     pattern: str = "calcium|sodium|creatinine",
     case_sensitive: bool = False,
     blood_only: bool = True,
 ) -> DataFrame:
     """The lab tests in use whose label matches a regular expression, most used first, with their range and units."""
-    sources = Sources(spark, source_dir)
+    sources = Sources.of(spark, source)
     tests = sources.dictionary.where("linksto = 'labevents'")
     if blood_only:
         tests = tests.where("fluid = 'Blood'")

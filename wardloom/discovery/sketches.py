@@ -12,18 +12,18 @@ from wardloom.sources.reader import Sources
 _REACH_SKETCH_BITS = 14
 
 
-def approx_item_quantiles(spark: SparkSession, source_dir: str, accuracy: int = 4_000) -> DataFrame:
+def approx_item_quantiles(spark: SparkSession, source: str | Sources, accuracy: int = 4_000) -> DataFrame:
     """The median and the 0.5% and 99.5% quantiles of each chart item, to ``1 / accuracy`` of its values in rank."""
-    values = Sources(spark, source_dir)["chartevents"].where("valuenum IS NOT NULL")
+    values = Sources.of(spark, source)["chartevents"].where("valuenum IS NOT NULL")
     sketched = values.groupBy("itemid").agg(
         F.count("*").alias("value_count"), F.percentile_approx("valuenum", [0.005, 0.5, 0.995], accuracy).alias("q")
     )
     return sketched.selectExpr("itemid", "value_count", "q[0] AS q005", "q[1] AS q500", "q[2] AS q995")
 
 
-def approx_item_reach(spark: SparkSession, source_dir: str) -> DataFrame:
+def approx_item_reach(spark: SparkSession, source: str | Sources) -> DataFrame:
     """About how many patients and hospitalizations each chart and lab item reaches."""
-    sources = Sources(spark, source_dir)
+    sources = Sources.of(spark, source)
 
     def ids_in(table: str) -> DataFrame:
         return sources[table].select(F.lit(table).alias("source_table"), "itemid", "subject_id", "hadm_id")
@@ -43,9 +43,9 @@ def approx_item_reach(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def approx_frequent_chart_texts(spark: SparkSession, source_dir: str, support: float = 0.002) -> DataFrame:
+def approx_frequent_chart_texts(spark: SparkSession, source: str | Sources, support: float = 0.002) -> DataFrame:
     """The pairs of item and text that make up at least ``support`` of all charted texts, with estimated counts."""
-    texts = Sources(spark, source_dir)["chartevents"].where("valuenum IS NULL AND value <> ''")
+    texts = Sources.of(spark, source)["chartevents"].where("valuenum IS NULL AND value <> ''")
     frequent = frequent_texts(texts.selectExpr("concat(string(itemid), ':', value) AS pair"), "pair", support)
     return frequent.selectExpr(
         "bigint(substring_index(pair, ':', 1)) AS itemid",

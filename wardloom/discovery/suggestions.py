@@ -9,9 +9,9 @@ from wardloom.operators.similarity import best_matches
 from wardloom.sources.reader import Sources
 
 
-def suggest_medication_categories(spark: SparkSession, source_dir: str, min_score: int = 80) -> DataFrame:
+def suggest_medication_categories(spark: SparkSession, source: str | Sources, min_score: int = 80) -> DataFrame:
     """Each input item in use with the drug category that its label most resembles, if any is close enough."""
-    sources = Sources(spark, source_dir)
+    sources = Sources.of(spark, source)
     products = sources.dictionary.where("linksto = 'inputevents'").select("itemid", "label")
     categories = sources.vocabulary.sheet_table("med_groups").selectExpr("lookup_key AS suggested_category")
     suggestions = best_matches(products, "label", categories, "suggested_category", min_score)

@@ -1,6 +1,7 @@
-"""The jobs that need nothing but a folder of source tables, by name.
+"""The jobs that need nothing but the source tables, by name.
 
-Each is a function of ``(spark, source_dir)`` and some optional keyword arguments, and returns a DataFrame.
+Each is a function of ``(spark, source)`` and some optional keyword arguments, and returns a DataFrame.
+``source`` is a folder or a :class:`wardloom.sources.reader.Sources`.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from wardloom.analysis import (
 )
 from wardloom.discovery import profiles, search, sketches, suggestions
 from wardloom.models import clusters, devices, mortality
-from wardloom.plans import builds, runner
+from wardloom.plans import builds
 from wardloom.quality import completeness, conflicts, demographics, mappings, outliers, times, validation
 from wardloom.scores import braden, breathing_trials, cam_icu, cpot, gcs, rass
 from wardloom.sources import extracts
@@ -33,7 +34,7 @@ from wardloom.tables import labs, medications, respiratory
 Job = Callable[..., DataFrame]
 
 _MODULES_BY_TOPIC = {
-    "Output tables": (builds, runner),
+    "Output tables": (builds,),
     "Steps of the builds": (extracts, labs, respiratory, medications),
     "Bedside scores": (gcs, rass, braden, cam_icu, breathing_trials, cpot),
     "Discovery": (search, profiles, suggestions, sketches),
@@ -46,10 +47,10 @@ _MODULES_BY_TOPIC = {
 def _jobs_in(module: ModuleType) -> dict[str, Job]:
     def required(function: Job) -> list[str]:
         parameters = inspect.signature(function).parameters.values()
-        return [p.name for p in parameters if p.default is p.empty and p.kind is not p.VAR_KEYWORD]
+        return [p.name for p in parameters if p.default is p.empty]
 
     functions = {name: member for name, member in vars(module).items() if inspect.isfunction(member)}
-    return {name: function for name, function in functions.items() if required(function) == ["spark", "source_dir"]}
+    return {name: function for name, function in functions.items() if required(function) == ["spark", "source"]}
 
 
 JOBS_BY_TOPIC = {

@@ -49,6 +49,6 @@ def cluster_stays(
     return assigned.join(sizes, "cluster").select("stay_id", "cluster", "cluster_size")
 
 
-def cluster_icu_stays(spark: SparkSession, source_dir: str) -> DataFrame:
+def cluster_icu_stays(spark: SparkSession, source: str | Sources) -> DataFrame:
     """ICU stays grouped into four profiles by the median vital signs of their first day."""
-    return cluster_stays(first_day_cohort(Sources(spark, source_dir)))
+    return cluster_stays(first_day_cohort(Sources.of(spark, source)))

@@ -56,9 +56,9 @@ def holdout_accuracy(predictions: DataFrame) -> float | None:
     return test.agg(F.expr("avg(int(predicted_category <=> device_category))")).first()[0]
 
 
-def impute_device_category(spark: SparkSession, source_dir: str) -> DataFrame:
+def impute_device_category(spark: SparkSession, source: str | Sources) -> DataFrame:
     """A predicted device for every snapshot with a setting. The accuracy on held-out hospitalizations is logged."""
-    predictions = predict_devices(respiratory_support_table(Sources(spark, source_dir)))
+    predictions = predict_devices(respiratory_support_table(Sources.of(spark, source)))
     log.info("Device model's accuracy on test hospitalizations: %s", holdout_accuracy(predictions))
     return predictions
 

@@ -52,9 +52,9 @@ def holdout_quality(scored: DataFrame) -> dict[str, float | None]:
     return {**overview.asDict(), "auc": auc}
 
 
-def predict_hospital_mortality(spark: SparkSession, source_dir: str) -> DataFrame:
+def predict_hospital_mortality(spark: SparkSession, source: str | Sources) -> DataFrame:
     """Every ICU stay's predicted risk of death in hospital. The quality on held-out patients is logged."""
-    scored = score_mortality(first_day_cohort(Sources(spark, source_dir)))
+    scored = score_mortality(first_day_cohort(Sources.of(spark, source)))
     log.info("Mortality model on test patients: %s", holdout_quality(scored))
     return scored
 

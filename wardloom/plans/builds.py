@@ -13,63 +13,67 @@ from wardloom.scratch import new_folder
 from wardloom.sources.reader import Sources
 
 
-def build_table(spark: SparkSession, source_dir: str, name: str, output_dir: str | None = None) -> DataFrame:
+def build_table(spark: SparkSession, source: str | Sources, name: str, output_dir: str | None = None) -> DataFrame:
     """Any table of :data:`wardloom.plans.outputs.TABLES`, by name."""
     folder = OutputFolder(spark, output_dir or new_folder(spark, "output"))
-    folder.build(name, Sources(spark, source_dir))
+    folder.build(name, Sources.of(spark, source))
     return folder.table(name).read()
 
 
-def build_patient(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def build_patient(spark: SparkSession, source: str | Sources, output_dir: str | None = None) -> DataFrame:
     """One demographic record per patient, settled across admissions."""
-    return build_table(spark, source_dir, "patient", output_dir)
+    return build_table(spark, source, "patient", output_dir)
 
 
-def build_hospitalization(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def build_hospitalization(spark: SparkSession, source: str | Sources, output_dir: str | None = None) -> DataFrame:
     """One row per admission, with age and discharge category."""
-    return build_table(spark, source_dir, "hospitalization", output_dir)
+    return build_table(spark, source, "hospitalization", output_dir)
 
 
-def build_adt(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def build_adt(spark: SparkSession, source: str | Sources, output_dir: str | None = None) -> DataFrame:
     """Every stay of a hospitalization in a care unit, with the unit's category."""
-    return build_table(spark, source_dir, "adt", output_dir)
+    return build_table(spark, source, "adt", output_dir)
 
 
-def build_adt_with_location_type(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def build_adt_with_location_type(
+    spark: SparkSession, source: str | Sources, output_dir: str | None = None
+) -> DataFrame:
     """The transfer table with the kind of each intensive care unit as an extra column."""
-    return build_table(spark, source_dir, "adt_with_location_type", output_dir)
+    return build_table(spark, source, "adt_with_location_type", output_dir)
 
 
-def build_vitals(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def build_vitals(spark: SparkSession, source: str | Sources, output_dir: str | None = None) -> DataFrame:
     """Vital signs in standard units, with temperatures joined to their site and repeats removed."""
-    return build_table(spark, source_dir, "vitals", output_dir)
+    return build_table(spark, source, "vitals", output_dir)
 
 
-def build_labs(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def build_labs(spark: SparkSession, source: str | Sources, output_dir: str | None = None) -> DataFrame:
     """Lab results with numbers recovered from comments, units converted and repeats removed."""
-    return build_table(spark, source_dir, "labs", output_dir)
+    return build_table(spark, source, "labs", output_dir)
 
 
-def build_patient_assessments(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def build_patient_assessments(spark: SparkSession, source: str | Sources, output_dir: str | None = None) -> DataFrame:
     """Coma, sedation, skin-risk, delirium and breathing-trial results in one long table."""
-    return build_table(spark, source_dir, "patient_assessments", output_dir)
+    return build_table(spark, source, "patient_assessments", output_dir)
 
 
-def build_respiratory_support(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def build_respiratory_support(spark: SparkSession, source: str | Sources, output_dir: str | None = None) -> DataFrame:
     """A wide snapshot of device, mode, settings and tracheostomy status per charted time."""
-    return build_table(spark, source_dir, "respiratory_support", output_dir)
+    return build_table(spark, source, "respiratory_support", output_dir)
 
 
-def build_medication_admin_continuous(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def build_medication_admin_continuous(
+    spark: SparkSession, source: str | Sources, output_dir: str | None = None
+) -> DataFrame:
     """Infusions as dose-change events, with clashes between products of one drug resolved."""
-    return build_table(spark, source_dir, "medication_admin_continuous", output_dir)
+    return build_table(spark, source, "medication_admin_continuous", output_dir)
 
 
-def build_position(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def build_position(spark: SparkSession, source: str | Sources, output_dir: str | None = None) -> DataFrame:
     """Every charted body position, classed as prone or not."""
-    return build_table(spark, source_dir, "position", output_dir)
+    return build_table(spark, source, "position", output_dir)
 
 
-def build_crrt_events(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def build_crrt_events(spark: SparkSession, source: str | Sources, output_dir: str | None = None) -> DataFrame:
     """Settings and outputs of continuous dialysis, with their target variables."""
-    return build_table(spark, source_dir, "crrt_events", output_dir)
+    return build_table(spark, source, "crrt_events", output_dir)

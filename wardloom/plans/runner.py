@@ -69,7 +69,7 @@ def run_builds(spark: SparkSession, config: RunConfig, resume: bool = False) ->
     output = open_output(spark, config)
     marker = f"{output.path}/{_RUN_MARKER}"
     if not resume:
-        files.write_text(spark, marker, json.dumps(asdict(config), indent=2))
+        files.write_text(spark, marker, json.dumps(asdict(config), indent=2, default=str))
     run_started = files.modified_at(spark, marker) or 0
     if config.stage_from_csv:
         stage_tables(spark, config.csv_dir, config.source_dir, overwrite=config.overwrite_staged)

@@ -35,12 +35,12 @@ FOREIGN_KEYS = {
 MASK = "___"
 
 
-def source_reference_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+def source_reference_audit(spark: SparkSession, source: str | Sources) -> DataFrame:
     """Per table and id column, the rows whose id is null or has no parent, which builds drop or leave incomplete.
 
     Each table is scanned once and reduced to counts per id, so that a hot id is a single row in the join.
     """
-    sources = Sources(spark, source_dir)
+    sources = Sources.of(spark, source)
     link = ["child_table", "column_name"]
 
     def ids_used(table: str) -> DataFrame:
@@ -73,9 +73,9 @@ def source_reference_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def lab_missing_value_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+def lab_missing_value_rates(spark: SparkSession, source: str | Sources) -> DataFrame:
     """Per lab item, how often its number, text or release time is missing, and its text masked or no numeral."""
-    sources = Sources(spark, source_dir)
+    sources = Sources.of(spark, source)
     flaws = {
         "null_number_rate": F.isnull("valuenum"),
         "null_text_rate": F.isnull("value"),
@@ -99,16 +99,16 @@ def null_rates(rows: DataFrame, keys: Sequence[str], is_missing: Mapping[str, Co
     return long.selectExpr("*", "null_count / row_count AS null_rate")
 
 
-def respiratory_null_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+def respiratory_null_rates(spark: SparkSession, source: str | Sources) -> DataFrame:
     """Per device category, how often each respiratory column is empty, and all settings at once."""
     is_missing = {name: F.isnull(name) for name in (*RESPIRATORY_TEXTS, *RESPIRATORY_SETTINGS)}
     is_missing["all_settings"] = all_of(is_missing[name] for name in RESPIRATORY_SETTINGS)
-    return null_rates(respiratory_support_table(Sources(spark, source_dir)), ["device_category"], is_missing)
+    return null_rates(respiratory_support_table(Sources.of(spark, source)), ["device_category"], is_missing)
 
 
-def unreadable_chart_numbers(spark: SparkSession, source_dir: str) -> DataFrame:
+def unreadable_chart_numbers(spark: SparkSession, source: str | Sources) -> DataFrame:
     """The texts charted for a vital sign or respiratory setting that are no numeral, and so give it no value."""
-    sources = Sources(spark, source_dir).only(respiratory=RESPIRATORY_SETTINGS)
+    sources = Sources.of(spark, source).only(respiratory=RESPIRATORY_SETTINGS)
 
     def unreadable(name: str) -> DataFrame:
         sheet = sources.vocabulary.sheet(name)
@@ -124,11 +124,11 @@ def unreadable_chart_numbers(spark: SparkSession, source_dir: str) -> DataFrame:
     return unreadable("vitals").unionByName(unreadable("respiratory"))
 
 
-def top_unparsed_lab_comments(spark: SparkSession, source_dir: str, limit: int = 40) -> DataFrame:
+def top_unparsed_lab_comments(spark: SparkSession, source: str | Sources, limit: int = 40) -> DataFrame:
     """The most frequent comments that leave a lab result without a number: the next parsing rules to write."""
     most_frequent_first = [F.desc("row_count"), F.asc("comments")]
     top = (
-        read_comments(Sources(spark, source_dir)["labevents"])
+        read_comments(Sources.of(spark, source)["labevents"])
         .where("comments IS NOT NULL AND parsed_value IS NULL")
         .groupBy("comments")
         .agg(F.count("*").alias("row_count"), F.count_distinct("itemid").alias("item_count"))

@@ -19,10 +19,10 @@ from wardloom.tables.labs import labs_table
 from wardloom.tables.medications import medication_admin_continuous_table
 
 
-def duplicate_chart_events(spark: SparkSession, source_dir: str) -> DataFrame:
+def duplicate_chart_events(spark: SparkSession, source: str | Sources) -> DataFrame:
     """Every chart row whose hospitalization, time and item repeat, and whether the repeats disagree."""
     key = ["hadm_id", "charttime", "itemid"]
-    events = Sources(spark, source_dir)["chartevents"].select(*key, "stay_id", "storetime", "value")
+    events = Sources.of(spark, source)["chartevents"].select(*key, "stay_id", "storetime", "value")
     return repeated_rows(events, key, compare="value")
 
 
@@ -45,9 +45,9 @@ def conflicting_results(labs: DataFrame) -> DataFrame:
     )
 
 
-def lab_result_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+def lab_result_conflicts(spark: SparkSession, source: str | Sources) -> DataFrame:
     """Lab results that still disagree after repeats were removed, with the cause."""
-    return conflicting_results(labs_table(Sources(spark, source_dir)))
+    return conflicting_results(labs_table(Sources.of(spark, source)))
 
 
 def unique_medication_rows(medications: DataFrame) -> DataFrame:
@@ -67,14 +67,14 @@ def unique_medication_rows(medications: DataFrame) -> DataFrame:
     return firsts.selectExpr(f"explode({policies}) AS policy", "*")
 
 
-def resolve_medication_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+def resolve_medication_conflicts(spark: SparkSession, source: str | Sources) -> DataFrame:
     """The medication table made unique per time and drug, by keeping the first rival or dropping all."""
-    return unique_medication_rows(medication_admin_continuous_table(Sources(spark, source_dir)))
+    return unique_medication_rows(medication_admin_continuous_table(Sources.of(spark, source)))
 
 
-def assessment_pivot_collisions(spark: SparkSession, source_dir: str) -> DataFrame:
+def assessment_pivot_collisions(spark: SparkSession, source: str | Sources) -> DataFrame:
     """Per skin-risk and delirium question, how often one charted time has several answers, and differing ones."""
-    events = routed_events(Sources(spark, source_dir), "chartevents", (*BRADEN_ITEMS, *CAM_ITEMS), label="label")
+    events = routed_events(Sources.of(spark, source), "chartevents", (*BRADEN_ITEMS, *CAM_ITEMS), label="label")
     cells = events.groupBy("hadm_id", "charttime", question_label().alias("label")).agg(
         F.count("*").alias("answers"), F.expr("min(value) < max(value) AS answers_differ")
     )
@@ -122,7 +122,7 @@ def overlapping_stays(icustays: DataFrame, chartevents: DataFrame) -> DataFrame:
     return pairs.join(shared, pair, "left").selectExpr(*pairs.columns, "coalesce(shared_keys, 0) AS shared_keys")
 
 
-def overlapping_icu_stays(spark: SparkSession, source_dir: str) -> DataFrame:
+def overlapping_icu_stays(spark: SparkSession, source: str | Sources) -> DataFrame:
     """ICU stays of one hospitalization that overlap in time, and how much was charted under both."""
-    sources = Sources(spark, source_dir)
+    sources = Sources.of(spark, source)
     return overlapping_stays(sources["icustays"], sources["chartevents"])

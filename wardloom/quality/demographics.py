@@ -10,9 +10,9 @@ from wardloom.sources.reader import Sources
 from wardloom.tables.patient import UNINFORMATIVE, settle_admissions, with_race_categories
 
 
-def race_variation_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+def race_variation_summary(spark: SparkSession, source: str | Sources) -> DataFrame:
     """The number and share of admitted patients with more than one race or ethnicity category."""
-    sources = Sources(spark, source_dir)
+    sources = Sources.of(spark, source)
     return settle_admissions(sources["admissions"], sources.vocabulary).selectExpr(
         "count(*) AS patient_count",
         "count_if(race_varies) AS multi_race_patients",
@@ -22,15 +22,15 @@ def race_variation_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def multi_race_admissions(spark: SparkSession, source_dir: str) -> DataFrame:
+def multi_race_admissions(spark: SparkSession, source: str | Sources) -> DataFrame:
     """All admissions of the patients whose race category varies, to be looked at by a person."""
-    admissions = _stated_races(Sources(spark, source_dir)).drop("ethnicity_category")
+    admissions = _stated_races(Sources.of(spark, source)).drop("ethnicity_category")
     return rows_where_varying(admissions, ["subject_id"], "race_category", count_as="category_count")
 
 
-def informative_race_values(spark: SparkSession, source_dir: str) -> DataFrame:
+def informative_race_values(spark: SparkSession, source: str | Sources) -> DataFrame:
     """Each patient's race categories with their admissions; Other and Unknown only where there is no second one."""
-    stated = _stated_races(Sources(spark, source_dir))
+    stated = _stated_races(Sources.of(spark, source))
     categories = stated.groupBy("subject_id", "race_category").agg(F.count("*").alias("admission_count"))
     return drop_unless_alone(categories, ["subject_id"], F.col("race_category").isin(*UNINFORMATIVE))
 

@@ -22,9 +22,9 @@ from wardloom.tables.position import position_table
 from wardloom.tables.respiratory import DEVICE_ITEM, MODE_ITEMS, NO_DEVICE, respiratory_support_table
 
 
-def unmapped_source_values(spark: SparkSession, source_dir: str) -> DataFrame:
+def unmapped_source_values(spark: SparkSession, source: str | Sources) -> DataFrame:
     """Source texts that their sheet lacks, as the builds look them up, with their number of rows."""
-    sources = Sources(spark, source_dir)
+    sources = Sources.of(spark, source)
     is_device = f"itemid = {DEVICE_ITEM}"
     units = sources["transfers"].selectExpr("'care_units' AS sheet", "careunit AS source_value")
     stated = sources["admissions"].selectExpr("stack(2, 'discharge', discharge_location, 'race', race)")
@@ -45,9 +45,9 @@ def name_category_pairs(table: DataFrame, *fields: str) -> DataFrame:
     return fan_out(table, [], ["field", "source_name", "category"], variants)
 
 
-def name_category_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+def name_category_coverage(spark: SparkSession, source: str | Sources) -> DataFrame:
     """Every pairing of source name and controlled category in the built tables, nulls included."""
-    sources = Sources(spark, source_dir)
+    sources = Sources.of(spark, source)
     tables = [
         name_category_pairs(patient_table(sources), "race"),
         name_category_pairs(hospitalization_table(sources), "discharge"),
@@ -61,9 +61,9 @@ def name_category_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     return join_summary(counts, totals, ["field"]).selectExpr(*counts.columns, "row_count / table_rows AS share")
 
 
-def lab_unit_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+def lab_unit_audit(spark: SparkSession, source: str | Sources) -> DataFrame:
     """Each mapped laboratory test's most frequent recorded unit beside the unit that it should have."""
-    sources = Sources(spark, source_dir)
+    sources = Sources.of(spark, source)
     recorded = (
         sources["labevents"]
         .where(f"{IS_LABORATORY_ITEM} AND valueuom <> ''")

@@ -30,13 +30,13 @@ def trim_to_quantiles(
     return bounded.where("value >= lower_bound AND value <= upper_bound")
 
 
-def trim_respiratory_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
+def trim_respiratory_outliers(spark: SparkSession, source: str | Sources) -> DataFrame:
     """The respiratory settings that lie within their 0.5% and 99.5% quantiles."""
-    table = respiratory_support_table(Sources(spark, source_dir))
+    table = respiratory_support_table(Sources.of(spark, source))
     return trim_to_quantiles(table, ["hospitalization_id", "recorded_dttm"], RESPIRATORY_SETTINGS)
 
 
-def iterative_plausibility_limits(spark: SparkSession, source_dir: str, max_passes: int = 10) -> DataFrame:
+def iterative_plausibility_limits(spark: SparkSession, source: str | Sources, max_passes: int = 10) -> DataFrame:
     """Each chart item's plausible range: what is left after repeatedly discarding extreme values."""
-    events = Sources(spark, source_dir)["chartevents"]
+    events = Sources.of(spark, source)["chartevents"]
     return sigma_clip(events, "itemid", "valuenum", EXTREME_DEVIATIONS, max_passes)

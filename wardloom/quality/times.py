@@ -22,9 +22,9 @@ CONVERTED_TIMES = {
 }
 
 
-def clock_change_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+def clock_change_audit(spark: SparkSession, source: str | Sources) -> DataFrame:
     """Per source time column, how many values meet each clock rule; ambiguous ones lose their time in the output."""
-    sources = Sources(spark, source_dir)
+    sources = Sources.of(spark, source)
     clock_case = sources.clock.conversion_case("local_time").alias("clock_case")
 
     def cases(table: str) -> DataFrame:
@@ -35,9 +35,9 @@ def clock_change_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     return all_cases.groupBy(*all_cases.columns).agg(F.count("*").alias("value_count"))
 
 
-def admissions_after_death(spark: SparkSession, source_dir: str) -> DataFrame:
+def admissions_after_death(spark: SparkSession, source: str | Sources) -> DataFrame:
     """Admissions that begin, or record a second death, after the death that the patient table reports."""
-    admissions = Sources(spark, source_dir)["admissions"].select("hadm_id", "subject_id", "admittime", "deathtime")
+    admissions = Sources.of(spark, source)["admissions"].select("hadm_id", "subject_id", "admittime", "deathtime")
     deaths = admissions.dropna(subset="deathtime").groupBy("subject_id").agg(F.min("deathtime").alias("first_death"))
     return (
         join_summary(admissions, deaths, ["subject_id"])

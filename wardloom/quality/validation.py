@@ -121,22 +121,24 @@ def rows_without_payload(respiratory_support: DataFrame) -> DataFrame:
     )
 
 
-def validate_labs(spark: SparkSession, source_dir: str) -> DataFrame:
+def validate_labs(spark: SparkSession, source: str | Sources) -> DataFrame:
     """Every rule of the labs table with its number of failing rows."""
-    sources = Sources(spark, source_dir)
+    sources = Sources.of(spark, source)
     return check_table("labs", labs_table(sources), sources.vocabulary)
 
 
-def list_lab_failure_cases(spark: SparkSession, source_dir: str) -> DataFrame:
+def list_lab_failure_cases(spark: SparkSession, source: str | Sources) -> DataFrame:
     """Each lab result that breaks a rule, once for every rule that it breaks."""
-    sources = Sources(spark, source_dir)
+    sources = Sources.of(spark, source)
     identity = ["hospitalization_id", *RESULT_KEY, "lab_name"]
     return failure_cases(labs_table(sources), rules_of("labs", sources.vocabulary), identity)
 
 
-def validate_respiratory_support(spark: SparkSession, source_dir: str, report_dir: str | None = None) -> DataFrame:
+def validate_respiratory_support(
+    spark: SparkSession, source: str | Sources, report_dir: str | None = None
+) -> DataFrame:
     """Every rule of the respiratory support table. Its rows without payload are listed in ``report_dir``."""
-    sources = Sources(spark, source_dir)
+    sources = Sources.of(spark, source)
     table = checkpoint(respiratory_support_table(sources))
     listing = f"{report_dir or new_folder(spark, 'report')}/rows_without_payload.parquet"
     rows_without_payload(table).write.mode("overwrite").parquet(listing)
@@ -144,15 +146,15 @@ def validate_respiratory_support(spark: SparkSession, source_dir: str, report_di
     return check_table("respiratory_support", table, sources.vocabulary)
 
 
-def validate_patient_assessments(spark: SparkSession, source_dir: str) -> DataFrame:
+def validate_patient_assessments(spark: SparkSession, source: str | Sources) -> DataFrame:
     """The required columns of the assessments table, and the value sets of the breathing trials."""
-    sources = Sources(spark, source_dir)
+    sources = Sources.of(spark, source)
     required = check_table("patient_assessments", patient_assessments_table(sources), sources.vocabulary)
     return required.unionByName(check_breathing_trials(breathing_trial_rows(sources)))
 
 
-def validate_core_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+def validate_core_tables(spark: SparkSession, source: str | Sources) -> DataFrame:
     """Every rule of the patient, hospitalization, transfer, vitals, medication and position tables."""
-    sources = Sources(spark, source_dir)
+    sources = Sources.of(spark, source)
     names = ("patient", "hospitalization", "adt", "vitals", "medication_admin_continuous", "position")
     return check_tables({name: STANDARD_TABLES[name].build(sources) for name in names}, sources.vocabulary)

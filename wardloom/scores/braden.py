@@ -47,6 +47,6 @@ def braden_rows(sources: Sources) -> DataFrame:
     return with_total(scored, "braden_total", "numerical_value", total)
 
 
-def braden_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+def braden_scores(spark: SparkSession, source: str | Sources) -> DataFrame:
     """The six Braden answers scored, and the total of each complete panel."""
-    return braden_rows(Sources(spark, source_dir))
+    return braden_rows(Sources.of(spark, source))

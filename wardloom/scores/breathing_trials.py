@@ -9,6 +9,7 @@ from wardloom.functions.text import recode
 from wardloom.sources.events import routed_events
 from wardloom.sources.reader import Sources
 
+# Whether a trial was completed, and why one was stopped or deferred.
 COMPLETED_ITEM = 224717
 REASON_ITEMS = (224716, 224833)
 
@@ -30,6 +31,6 @@ def breathing_trial_rows(sources: Sources) -> DataFrame:
     )
 
 
-def breathing_trial_results(spark: SparkSession, source_dir: str) -> DataFrame:
+def breathing_trial_results(spark: SparkSession, source: str | Sources) -> DataFrame:
     """Breathing trial outcomes, and the reasons given for failed or deferred trials."""
-    return breathing_trial_rows(Sources(spark, source_dir))
+    return breathing_trial_rows(Sources.of(spark, source))

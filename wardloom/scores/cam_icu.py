@@ -15,11 +15,13 @@ from wardloom.scores.panels import first_answers, with_total
 from wardloom.sources.events import routed_events
 from wardloom.sources.reader import Sources
 
+# The items of the three versions of the form.
 CAM_ITEMS = (*range(228300, 228304), *range(228334, 228338), *range(229324, 229327))
 
 # The oldest form asks about mental status under a label of its own.
 OLD_MENTAL_STATUS_ITEM = 228300
 
+# The dictionary labels of the questions.
 MENTAL_STATUS = "CAM-ICU MS Change"
 INATTENTION = "CAM-ICU Inattention"
 THINKING = "CAM-ICU Disorganized thinking"
@@ -53,9 +55,9 @@ def cam_icu_rows(sources: Sources) -> DataFrame:
     return with_total(answers, "cam_total", "categorical_value", _result())
 
 
-def cam_icu_results(spark: SparkSession, source_dir: str) -> DataFrame:
+def cam_icu_results(spark: SparkSession, source: str | Sources) -> DataFrame:
     """The four features of the delirium screening and the result that follows from them."""
-    return cam_icu_rows(Sources(spark, source_dir))
+    return cam_icu_rows(Sources.of(spark, source))
 
 
 def _result() -> Column:

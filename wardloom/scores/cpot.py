@@ -52,6 +52,6 @@ def cpot_rows(sources: Sources, parts: Sequence[PainPart] = PARTS) -> DataFrame:
     )
 
 
-def cpot_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+def cpot_scores(spark: SparkSession, source: str | Sources) -> DataFrame:
     """The four parts of the observed-pain scale, scored from their charted descriptions."""
-    return cpot_rows(Sources(spark, source_dir))
+    return cpot_rows(Sources.of(spark, source))

@@ -10,6 +10,7 @@ from wardloom.operators.reshape import fan_out
 from wardloom.operators.timeline import Timeline, look_back
 from wardloom.sources.reader import Sources
 
+# The item of each response, and its score when unimpaired.
 PART_ITEMS = {"motor": 223901, "verbal": 223900, "eyes": 220739}
 NORMAL_SCORES = {"motor": 6, "verbal": 5, "eyes": 4}
 
@@ -44,9 +45,9 @@ def gcs_rows(sources: Sources) -> DataFrame:
     )
 
 
-def gcs_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+def gcs_scores(spark: SparkSession, source: str | Sources) -> DataFrame:
     """Glasgow Coma Scale totals and parts per ICU stay and charted time."""
-    return gcs_rows(Sources(spark, source_dir))
+    return gcs_rows(Sources.of(spark, source))
 
 
 def _examinations(chartevents: DataFrame) -> DataFrame:

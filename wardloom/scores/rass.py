@@ -28,6 +28,6 @@ def rass_rows(sources: Sources) -> DataFrame:
     )
 
 
-def rass_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+def rass_scores(spark: SparkSession, source: str | Sources) -> DataFrame:
     """Signed sedation scores read from their charted text, without repeats."""
-    return rass_rows(Sources(spark, source_dir))
+    return rass_rows(Sources.of(spark, source))

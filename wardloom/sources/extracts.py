@@ -15,14 +15,14 @@ from wardloom.sources.reader import Sources
 from wardloom.sources.vocabulary import effective_mappings
 
 
-def mapping_lookups(spark: SparkSession, source_dir: str) -> DataFrame:
+def mapping_lookups(spark: SparkSession, source: str | Sources) -> DataFrame:
     """The mapping rows in effect, one per sheet and key: what every build translates through."""
-    return effective_mappings(Sources(spark, source_dir)[MAPPING_TABLE]).drop("itemid")
+    return effective_mappings(Sources.of(spark, source)[MAPPING_TABLE]).drop("itemid")
 
 
-def local_time_to_utc(spark: SparkSession, source_dir: str) -> DataFrame:
+def local_time_to_utc(spark: SparkSession, source: str | Sources) -> DataFrame:
     """Each lab result's collection and release as instants, with the clock rule that its collection met."""
-    sources = Sources(spark, source_dir)
+    sources = Sources.of(spark, source)
     return sources["labevents"].select(
         "labevent_id",
         sources.clock.to_utc("charttime").alias("collect_dttm"),
@@ -31,9 +31,9 @@ def local_time_to_utc(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def extract_item_events(spark: SparkSession, source_dir: str, keyword: str = "dialysis") -> DataFrame:
+def extract_item_events(spark: SparkSession, source: str | Sources, keyword: str = "dialysis") -> DataFrame:
     """All chart and procedure events of the items whose label contains the keyword, in one shape."""
-    sources = Sources(spark, source_dir)
+    sources = Sources.of(spark, source)
     hits = sources.dictionary.where(matches_keyword("label", keyword)).select("itemid")
     return point_events(sources, lookup_of(hits, "itemid"), label="label").drop("storetime")
 
@@ -51,6 +51,6 @@ def number_events(events: DataFrame) -> DataFrame:
     return numbered.select("hadm_id", "ordinal", "charttime", "storetime", "itemid", "value", gap)
 
 
-def sequence_chart_events(spark: SparkSession, source_dir: str) -> DataFrame:
+def sequence_chart_events(spark: SparkSession, source: str | Sources) -> DataFrame:
     """Every chart event with its place in its hospitalization and the seconds since the previous one."""
-    return number_events(Sources(spark, source_dir)["chartevents"])
+    return number_events(Sources.of(spark, source)["chartevents"])

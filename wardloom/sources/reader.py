@@ -39,6 +39,11 @@ class Sources:
         self._max_local_vocabulary = max_local_vocabulary
         self.vocabulary = self._open_vocabulary()
 
+    @classmethod
+    def of(cls, spark: SparkSession, source: str | Sources) -> Sources:
+        """What a job was given to read: a folder with the default settings, or sources that are already set up."""
+        return source if isinstance(source, Sources) else cls(spark, str(source))
+
     def __getitem__(self, table: str) -> DataFrame:
         if table not in self._tables:
             self._tables[table] = self._read(table)

@@ -96,7 +96,7 @@ def read_comments(labevents: DataFrame) -> DataFrame:
     )
 
 
-def lab_comment_values(spark: SparkSession, source_dir: str) -> DataFrame:
+def lab_comment_values(spark: SparkSession, source: str | Sources) -> DataFrame:
     """For each lab event without a number, the one recovered from its comment, or why there is none."""
-    comments = read_comments(Sources(spark, source_dir)["labevents"])
+    comments = read_comments(Sources.of(spark, source)["labevents"])
     return comments.select("labevent_id", "itemid", "parsed_value", "outcome")

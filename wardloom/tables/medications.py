@@ -60,9 +60,9 @@ def dose_events(sources: Sources) -> DataFrame:
     return drop_unless_alone(by_instant, ["hadm_id", "event_time", "itemid"], F.isnull("dose"))
 
 
-def infusion_dose_timeline(spark: SparkSession, source_dir: str) -> DataFrame:
+def infusion_dose_timeline(spark: SparkSession, source: str | Sources) -> DataFrame:
     """Infusion intervals as a timeline of starts, dose changes and stops per hospitalization and product."""
-    return dose_events(Sources(spark, source_dir))
+    return dose_events(Sources.of(spark, source))
 
 
 def medication_admin_continuous_table(sources: Sources, tally: Tally = NO_TALLY) -> DataFrame:

@@ -23,6 +23,7 @@ from wardloom.tables.tally import NO_TALLY, Tally
 
 log = logging.getLogger(__name__)
 
+# The items that name the oxygen device and the ventilator mode.
 DEVICE_ITEM = 226732
 MODE_ITEMS = (223849, 229314, 227577)
 
@@ -34,6 +35,7 @@ DEVICE_PRIORITY = (
     "IMV", "NIPPV", "CPAP", "High Flow NC", "Face Mask", "Trach Collar", "Nasal Cannula", "Room Air", "Other",
 )
 
+# The devices and the procedure items that show a tracheostomy.
 TRACHEOSTOMY_DEVICES = ("Tracheostomy tube", "Trach mask")
 TRACHEOSTOMY_PROCEDURES = (225448, 226237)
 
@@ -100,10 +102,10 @@ def misplaced_no_device(sources: Sources) -> DataFrame:
 
 
 def resolve_respiratory_events(
-    spark: SparkSession, source_dir: str, superseded_stays: Collection[int] = ()
+    spark: SparkSession, source: str | Sources, superseded_stays: Collection[int] = ()
 ) -> DataFrame:
     """The events behind the respiratory support table, cleaned and unique per hospitalization, time and item."""
-    sources = Sources(spark, source_dir)
+    sources = Sources.of(spark, source)
     misplaced = misplaced_no_device(sources).agg(F.count("*"), F.sort_array(F.collect_set("itemid"))).first()
     if misplaced[0]:
         log.warning("Dropping %d events that read 'None' on items other than the device: %s", *misplaced)

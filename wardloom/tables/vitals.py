@@ -16,6 +16,7 @@ from wardloom.sources.vocabulary import Vocabulary
 from wardloom.tables.schemas import VITALS, to_output
 from wardloom.tables.tally import NO_TALLY, Tally
 
+# Items that need more than the vitals sheet says: a unit conversion, or merging into one temperature.
 POUNDS_ITEM = 226531
 FAHRENHEIT_ITEM = 223761
 CELSIUS_ITEM = 223762
