@@ -35,7 +35,7 @@ BUDGETS = {
     "crrt_events": (1, 0),
     "hospitalization": (0, 2),
     "patient": (0, 3),
-    "vitals": (2, 2),
+    "vitals": (1, 1),
     "labs": (2, 1),
     "respiratory_support": (2, 4),
     "medication_admin_continuous": (1, 5),

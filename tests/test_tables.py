@@ -100,6 +100,13 @@ def test_vitals_are_converted_merged_and_deduplicated(spark):
     )
 
 
+def test_temperatures_are_merged_whatever_the_sheet_says_of_their_items(spark):
+    sheet = [{"sheet": "vitals", "itemid": h.FAHRENHEIT, "source_name": "Uncategorized"}]
+    sources = make_sources(spark, mapping_rows=sheet, chartevents=[chart(h.FAHRENHEIT, "98.6"), chart(h.SITE, "Ear")])
+    expected = [("Temperature Fahrenheit", "temp_c", 37.0, "Ear"), ("Uncategorized", None, 98.6, None)]
+    assert_rows(vitals_table(sources).drop("hospitalization_id", "recorded_dttm"), expected)
+
+
 def test_labs_are_recovered_converted_and_deduplicated(spark):
     def result(itemid, **columns):
         return {"itemid": itemid, "storetime": at(1), "value": "as written", "valueuom": "raw", **columns}

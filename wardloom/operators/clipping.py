@@ -9,6 +9,32 @@ from wardloom.operators.joins import join_summary
 from wardloom.operators.small import collect_if_small, local_frame
 from wardloom.scratch import checkpoint
 
+# The state of a key: from the input at first, and then from the counts of the values that it still keeps.
+_FIRST_STATISTICS = (
+    "count(*) AS value_count",
+    "count(*) AS kept_count",
+    "0 AS rounds",
+    "min(_value) AS low",
+    "max(_value) AS high",
+    "avg(_value) AS mean_value",
+    "stddev_pop(_value) AS std_value",
+    "percentile_approx(_value, 0.5, 100) AS _centre",
+)
+
+# Moments are taken about the median, which outliers hardly move, so subtracting them loses no precision.
+_SHIFT = "sum(count * (_value - _centre)) / sum(count)"
+_SQUARES = "sum(count * pow(_value - _centre, 2)) / sum(count)"
+_NEXT_STATISTICS = (
+    "max(value_count) AS value_count",
+    "sum(count) AS kept_count",
+    "max(rounds) + 1 AS rounds",
+    "min(_value) AS low",
+    "max(_value) AS high",
+    f"max(_centre) + {_SHIFT} AS mean_value",
+    f"sqrt(greatest({_SQUARES} - pow({_SHIFT}, 2), 0)) AS std_value",
+    "max(_centre) AS _centre",
+)
+
 
 def sigma_clip(
     rows: DataFrame, key: str, value: str, deviations: float, max_passes: int, max_local_keys: int = 50_000
@@ -45,32 +71,6 @@ def sigma_clip(
     return state.drop("_centre")
 
 
-_FIRST_STATISTICS = (
-    "count(*) AS value_count",
-    "count(*) AS kept_count",
-    "0 AS rounds",
-    "min(_value) AS low",
-    "max(_value) AS high",
-    "avg(_value) AS mean_value",
-    "stddev_pop(_value) AS std_value",
-    "percentile_approx(_value, 0.5, 100) AS _centre",
-)
-
-# Moments are taken about the median, which no outlier moves, so that subtracting them loses no precision.
-_SHIFT = "sum(count * (_value - _centre)) / sum(count)"
-_SQUARES = "sum(count * pow(_value - _centre, 2)) / sum(count)"
-_NEXT_STATISTICS = (
-    "max(value_count) AS value_count",
-    "sum(count) AS kept_count",
-    "max(rounds) + 1 AS rounds",
-    "min(_value) AS low",
-    "max(_value) AS high",
-    f"max(_centre) + {_SHIFT} AS mean_value",
-    f"sqrt(greatest({_SQUARES} - pow({_SHIFT}, 2), 0)) AS std_value",
-    "max(_centre) AS _centre",
-)
-
-
 def _settle(state: DataFrame, max_local_keys: int) -> DataFrame:
     """Cut the lineage between passes: into the plan if the state is small, else into a checkpoint."""
     local = collect_if_small(state, max_local_keys)

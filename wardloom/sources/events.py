@@ -21,7 +21,7 @@ def routed_events(sources: Sources, table: str, items: Collection[int] | Lookup,
         events = items.restrict(sources[table], "itemid")
     else:
         events = sources[table].where(F.col("itemid").isin(*items))
-    routes = sources.vocabulary.items_of(table, among=items)
+    routes = sources.vocabulary.items_of(table, items)
     routed = routes.restrict(events, "itemid")
     return routes.attach(routed, "itemid", **from_dictionary) if from_dictionary else routed
 

@@ -102,12 +102,15 @@ class Vocabulary:
         entries = effective_mappings(self._read_mapping_rows().where(F.col("sheet") == name))
         return entries.where(F.col("category").isin(*self.focus[name])) if name in self.focus else entries
 
-    def items_of(self, event_table: str, among: Collection[int] | Lookup) -> Lookup:
+    def items_of(self, event_table: str, *among: Collection[int] | Lookup) -> Lookup:
         """Dictionary entries of the items that are linked to an event table.
 
-        ``among`` only keeps the lookup short; it may hold other items as well.
+        ``among`` names the items of interest, which only keeps the lookup short; it may hold others as well.
         """
-        wanted = among.may_contain if isinstance(among, Lookup) else among.__contains__
+
+        def wanted(itemid: int) -> bool:
+            return any(items.may_contain(itemid) if isinstance(items, Lookup) else itemid in items for items in among)
+
         if self._local_items is not None:
             entries = [row for row in self._local_items if row.linksto == event_table and wanted(row.itemid)]
             if len(entries) <= INLINE_LIMIT:

@@ -83,7 +83,7 @@ def medication_admin_continuous_table(sources: Sources, tally: Tally = NO_TALLY)
     events = events.withColumn("dose", F.coalesce("dose", F.when(F.col("action").isin(*STOPPING_ACTIONS), 0.0)))
 
     events = vocabulary.sheet("med_groups").attach(events, "med_category", med_group="category")
-    events = vocabulary.items_of("inputevents", among=products).attach(events, "itemid", med_name="label")
+    events = vocabulary.items_of("inputevents", products).attach(events, "itemid", med_name="label")
     return to_output(
         tally.count(events, events_without_group="med_group IS NULL", events_without_dose="dose IS NULL"),
         MEDICATION_ADMIN_CONTINUOUS,

@@ -7,10 +7,8 @@ from pyspark.sql import functions as F
 
 from wardloom.functions.columns import sql_list
 from wardloom.functions.numbers import parse_numeral
-from wardloom.functions.text import differs_from
 from wardloom.functions.units import fahrenheit_to_celsius, pounds_to_kilograms
-from wardloom.operators.duplicates import first_non_null, keep_first
-from wardloom.sources.events import routed_events
+from wardloom.operators.duplicates import first_non_null
 from wardloom.sources.reader import Sources
 from wardloom.sources.vocabulary import Vocabulary
 from wardloom.tables.schemas import VITALS, to_output
@@ -24,21 +22,37 @@ TEMPERATURE_SITE_ITEM = 224642
 TEMPERATURE_ITEMS = (FAHRENHEIT_ITEM, CELSIUS_ITEM, TEMPERATURE_SITE_ITEM)
 TEMPERATURE = "temp_c"
 
+_IS_TEMPERATURE_ITEM = f"itemid IN {sql_list(TEMPERATURE_ITEMS)}"
+
 
 def vitals_table(sources: Sources, tally: Tally = NO_TALLY) -> DataFrame:
     """One row per hospitalization, charted time, vital sign and value.
 
-    Values that differ at one time all stay, and so do outliers: what to do with them is up to the analysis.
+    Of equal readings from several devices, the one entered first names the row. Values that differ at
+    one time all stay, and so do outliers. Temperature is the exception: a time has at most one, together
+    with its site, and a Celsius reading beats a converted one.
     """
-    signs, temperatures = _single_item_readings(sources, tally), _temperatures(sources, tally)
-    readings = signs.unionByName(temperatures, allowMissingColumns=True)
-    return to_output(readings, VITALS, sources.clock, recorded_dttm="charttime")
+    entries = tally.count(
+        _entries(sources), values_not_numbers="NOT is_temperature AND value IS NOT NULL AND number IS NULL"
+    )
+    readings = _readings(entries).withColumn(
+        "vital_value", F.coalesce("number", "celsius", fahrenheit_to_celsius("fahrenheit"))
+    )
+    readings = tally.count(readings, temperatures_not_numbers="has_degrees AND vital_value IS NULL")
+    named = (
+        sources.vocabulary.sheet("vitals")
+        .attach(readings.where("NOT is_temperature OR vital_value IS NOT NULL"), "itemid", item_name="source_name")
+        .withColumn("scale_name", F.expr("if(celsius IS NULL, 'Temperature Fahrenheit', 'Temperature Celsius')"))
+        .withColumn("vital_name", F.expr("if(is_temperature, scale_name, item_name)"))
+    )
+    return to_output(named, VITALS, sources.clock, recorded_dttm="charttime")
 
 
 def vital_events(chartevents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """The chart events that can have a bearing on the vitals table."""
-    flagged = vocabulary.sheet("vitals").flag(chartevents, "itemid", "is_mapped")
-    return flagged.where(f"is_mapped OR itemid IN {sql_list(TEMPERATURE_ITEMS)}").drop("is_mapped")
+    """The routed chart events that can have a bearing on the vitals table."""
+    sheet = vocabulary.sheet("vitals")
+    routed = vocabulary.items_of("chartevents", sheet, TEMPERATURE_ITEMS).restrict(chartevents, "itemid")
+    return sheet.flag(routed, "itemid", "is_mapped").where(f"is_mapped OR {_IS_TEMPERATURE_ITEM}").drop("is_mapped")
 
 
 def vital_number() -> Column:
@@ -47,46 +61,30 @@ def vital_number() -> Column:
     return F.when(F.col("itemid") == POUNDS_ITEM, pounds_to_kilograms(number)).otherwise(number)
 
 
-def _single_item_readings(sources: Sources, tally: Tally) -> DataFrame:
-    """Every sign but temperature. Of equal readings from several devices, the one entered first names the row."""
+def _entries(sources: Sources) -> DataFrame:
+    """Each event as a sign with its ``number`` or as part of a temperature; as both if its sheet says so."""
     sheet = sources.vocabulary.sheet("vitals")
-    readings = (
-        sheet.attach(routed_events(sources, "chartevents", sheet), "itemid", vital_category="category")
-        .where(differs_from("vital_category", TEMPERATURE))
-        .select("hadm_id", "charttime", "vital_category", "storetime", "itemid", "value")
-        .withColumn("vital_value", vital_number())
-    )
-    counted = tally.count(readings, values_not_numbers="value IS NOT NULL AND vital_value IS NULL").drop("value")
-    distinct = keep_first(counted, ["hadm_id", "charttime", "vital_category", "vital_value"], ["storetime", "itemid"])
-    return sheet.attach(distinct, "itemid", vital_name="source_name").drop("storetime", "itemid")
-
-
-def _temperatures(sources: Sources, tally: Tally) -> DataFrame:
-    """One temperature per charted time with its site. A Celsius reading beats a converted one."""
-
-    def first_entry(itemid: int) -> Column:
-        return first_non_null(F.expr(f"if(itemid = {itemid}, value, NULL)"), ["storetime"])
-
-    panels = (
-        routed_events(sources, "chartevents", TEMPERATURE_ITEMS)
-        .groupBy("hadm_id", "charttime")
-        .agg(
-            first_entry(CELSIUS_ITEM).alias("celsius_text"),
-            first_entry(FAHRENHEIT_ITEM).alias("fahrenheit_text"),
-            first_entry(TEMPERATURE_SITE_ITEM).alias("meas_site_name"),
-        )
-        .withColumns({"celsius": parse_numeral("celsius_text"), "fahrenheit": parse_numeral("fahrenheit_text")})
-    )
-    unreadable = "coalesce(celsius_text, fahrenheit_text) IS NOT NULL AND coalesce(celsius, fahrenheit) IS NULL"
+    events = sheet.flag(vital_events(sources["chartevents"], sources.vocabulary), "itemid", "is_mapped")
     return (
-        tally.count(panels, temperatures_not_numbers=unreadable)
-        .where("coalesce(celsius, fahrenheit) IS NOT NULL")
-        .select(
-            "hadm_id",
-            "charttime",
-            F.expr("if(celsius IS NULL, 'Temperature Fahrenheit', 'Temperature Celsius') AS vital_name"),
-            F.lit(TEMPERATURE).alias("vital_category"),
-            F.coalesce("celsius", fahrenheit_to_celsius("fahrenheit")).alias("vital_value"),
-            "meas_site_name",
-        )
+        sheet.attach(events, "itemid", category="category")
+        .selectExpr("*", "explode(array(false, true)) AS is_temperature")
+        .where(f"if(is_temperature, {_IS_TEMPERATURE_ITEM}, is_mapped AND NOT category <=> '{TEMPERATURE}')")
+        .withColumn("vital_category", F.expr(f"if(is_temperature, '{TEMPERATURE}', category)"))
+        .withColumn("number", F.when(~F.col("is_temperature"), vital_number()))
+    )
+
+
+def _readings(entries: DataFrame) -> DataFrame:
+    """One aggregation removes repeated signs and, as they have no number yet, gathers a temperature's parts."""
+
+    def first_text(itemid: int) -> Column:
+        return first_non_null(F.expr(f"if(is_temperature AND itemid = {itemid}, value, NULL)"), ["storetime"])
+
+    celsius, fahrenheit = first_text(CELSIUS_ITEM), first_text(FAHRENHEIT_ITEM)
+    return entries.groupBy("hadm_id", "charttime", "is_temperature", "vital_category", "number").agg(
+        first_non_null("itemid", ["storetime"]).alias("itemid"),
+        parse_numeral(celsius).alias("celsius"),
+        parse_numeral(fahrenheit).alias("fahrenheit"),
+        F.coalesce(celsius, fahrenheit).isNotNull().alias("has_degrees"),
+        first_text(TEMPERATURE_SITE_ITEM).alias("meas_site_name"),
     )
