@@ -50,6 +50,25 @@ def test_scrambled_deliveries_and_a_crash_change_nothing(spark, awkward_dir, tmp
     assert_rows(restarted().read(str(stored)), expected)
 
 
+def test_a_running_stream_follows_its_feed(spark, tmp_path):
+    def arrives(name: str, *events: dict) -> None:
+        pq.write_table(h.to_arrow("chartevents", list(events)), tmp_path / name)
+        (tmp_path / "feed" / name).hardlink_to(tmp_path / name)
+        query.processAllAvailable()
+
+    (tmp_path / "feed").mkdir()
+    feed, stored = read_feed(spark, "chartevents", str(tmp_path / "feed")), str(tmp_path / "stored")
+    live = live_latest_vitals(make_sources(spark).with_frames(chartevents=feed))
+    query = live.start(stored, every="100 milliseconds")
+    try:
+        arrives("first.parquet", chart(h.PULSE, "80", at(2)))
+        assert_rows(live.read(stored).select("vital_value"), [(80.0,)])
+        arrives("second.parquet", chart(h.PULSE, "70", at(1)), chart(h.SATURATION, "97", at(1)))
+        assert_rows(live.read(stored).select("vital_value"), [(80.0,), (97.0,)])
+    finally:
+        query.stop()
+
+
 def test_the_latest_observation_wins_and_not_the_latest_entry(spark):
     events = [
         chart(h.PULSE, "70", at(1), storetime=at(90)),
