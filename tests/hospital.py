@@ -178,7 +178,7 @@ _DEFAULTS = {"subject_id": 1, "hadm_id": 1, "stay_id": 1, "charttime": DAY_ONE,
 
 def to_arrow(table: str, rows: list[dict]) -> pa.Table:
     """Rows in a source table's schema. Unless a row says otherwise, ids are 1 and unique ids count from 1."""
-    types = {"bigint": pa.int64(), "int": pa.int32(), "double": pa.float64(), "timestamp_ntz": pa.timestamp("us")}
+    types = {"bigint": pa.int64(), "double": pa.float64(), "timestamp_ntz": pa.timestamp("us")}
     schema = pa.schema([(name, types.get(kind, pa.string())) for name, kind in COLUMNS[table].items()])
     filled = [{**_DEFAULTS, _ROW_NUMBERS.get(table): number, **row} for number, row in enumerate(rows, start=1)]
     return pa.Table.from_pylist(filled, schema)

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 def age_in(shifted_year: Column) -> Column:
     """The patient's age in a shifted year, counted in calendar years."""
-    return F.col("anchor_age").cast("bigint") + shifted_year - F.col("anchor_year")
+    return F.col("anchor_age") + shifted_year - F.col("anchor_year")
 
 
 def real_band_start(shifted_year: Column) -> Column:
     """The earliest real year that a shifted year can stand for; null if the band names no year."""
     anchor_start = F.regexp_extract("anchor_year_group", r"\A[0-9]{4}", 0).try_cast("int")
-    return anchor_start + shifted_year - F.col("anchor_year")
+    return (anchor_start + shifted_year - F.col("anchor_year")).try_cast("int")

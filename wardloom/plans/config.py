@@ -21,7 +21,7 @@ class RunConfig:
         output_root: The folder that holds the output versions.
         output_name: This version's folder; empty for the one named after the format's version.
         tables: A flag per table. Those flagged 1 are built; the others are not touched.
-        stage_from_csv: Whether to stage the delivery in ``csv_dir`` first.
+        stage_from_csv: Whether to stage the tables that jobs read from the delivery in ``csv_dir`` first.
         overwrite_staged: Whether staging also redoes the tables that are finished.
         source_paths: Source tables that lie outside ``source_dir``.
         mapping_dir: Mapping sheets as CSV files, used instead of the ``mapping_rows`` table.

@@ -17,9 +17,10 @@ from wardloom.plans.config import RunConfig
 from wardloom.plans.outputs import OutputFolder
 from wardloom.scratch import new_folder
 from wardloom.sources import files
+from wardloom.sources.catalog import COLUMNS
 from wardloom.sources.mapping_files import as_mapping_rows, read_mapping_sheets
 from wardloom.sources.reader import Sources
-from wardloom.sources.staging import stage_tables
+from wardloom.sources.staging import delivered_tables, stage_tables
 
 log = logging.getLogger(__name__)
 
@@ -72,7 +73,8 @@ def run_builds(spark: SparkSession, config: RunConfig, resume: bool = False) ->
         files.write_text(spark, marker, json.dumps(asdict(config), indent=2, default=str))
     run_started = files.modified_at(spark, marker) or 0
     if config.stage_from_csv:
-        stage_tables(spark, config.csv_dir, config.source_dir, overwrite=config.overwrite_staged)
+        used_by_jobs = [table for table in delivered_tables(spark, config.csv_dir) if table in COLUMNS]
+        stage_tables(spark, config.csv_dir, config.source_dir, used_by_jobs, config.overwrite_staged)
     sources = open_sources(spark, config)
 
     def attempt(name: str) -> Outcome:

@@ -23,13 +23,13 @@ _CHARTED = {"charttime": "timestamp_ntz", "storetime": "timestamp_ntz"}
 _INTERVAL = {"starttime": "timestamp_ntz", "endtime": "timestamp_ntz"}
 _STAY = {"intime": "timestamp_ntz", "outtime": "timestamp_ntz"}
 
-# The columns that jobs read. Files may have more, and lack some, which then read as null.
+# The columns that jobs read. Files may have narrower numbers and more columns; missing ones read as null.
 COLUMNS = {
     "patients": {
         "subject_id": "bigint",
         "gender": "string",
-        "anchor_age": "int",
-        "anchor_year": "int",
+        "anchor_age": "bigint",
+        "anchor_year": "bigint",
         "anchor_year_group": "string",
     },
     "admissions": {
