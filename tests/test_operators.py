@@ -14,7 +14,7 @@ from wardloom.operators.compare import classify_changes, diff_rows
 from wardloom.operators.conform import conform
 from wardloom.operators.joins import align, join_summary, require_unique
 from wardloom.operators.lookup import InlineLookup, JoinLookup, lookup_of
-from wardloom.operators.reshape import lengthen, widen
+from wardloom.operators.reshape import lengthen, repeat_rows, widen
 from wardloom.operators.similarity import best_matches
 from wardloom.operators.small import collect_if_small, local_frame
 
@@ -106,6 +106,12 @@ def test_widening_undoes_lengthening(spark):
     assert_rows(widen(long, ["key"], "name", {name: (name, "value") for name in "xyz"}), [(*row, None) for row in rows])
 
 
+def test_the_copies_of_one_row_are_made_by_several_tasks(pairs):
+    repeated = repeat_rows(pairs(("one", 1), ("full batch", 10), (None, 395), value="n bigint"), F.col("n"), batch=10)
+    assert_rows(repeated, [("one", 1)] + [("full batch", 10)] * 10 + [(None, 395)] * 395)
+    assert repeated.where("key IS NULL").select(F.spark_partition_id()).distinct().count() > 2
+
+
 def test_versions_differ_by_how_often_a_row_occurs(pairs):
     old, new = pairs(("a", None), ("a", None), ("b", "x"), (None, None)), pairs(("a", None), ("b", "y"), (None, None))
     expected = [("a", None, 2, 1, "removed"), ("b", "x", 1, 0, "removed"), ("b", "y", 0, 1, "added")]

@@ -58,9 +58,9 @@ class Pairing:
         readings = self.readings(sources)
         return Points(readings.rows.groupBy(*readings.rows.columns).agg(F.count("*").alias("copies")), readings.at)
 
-    def join(self, sources: Sources, how: str = "inner") -> DataFrame:
+    def join(self, sources: Sources, how: str = "inner", salts: int = 1) -> DataFrame:
         """The readings joined to the procedures that cover them. An inner join also works on two streams."""
-        return join_covering(self.readings(sources), self.procedures(sources), ["hadm_id"], how)
+        return join_covering(self.readings(sources), self.procedures(sources), ["hadm_id"], how, salts=salts)
 
     def procedures_without_reading(self, sources: Sources) -> DataFrame:
         counts = count_matches(self.distinct_readings(sources), self.procedures(sources), ["hadm_id"])

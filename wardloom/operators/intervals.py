@@ -45,17 +45,28 @@ class Intervals:
 
 
 def join_covering(
-    points: Points, intervals: Intervals, keys: Sequence[str], how: str = "inner", cell: int = DEFAULT_CELL
+    points: Points,
+    intervals: Intervals,
+    keys: Sequence[str],
+    how: str = "inner",
+    cell: int = DEFAULT_CELL,
+    salts: int = 1,
 ) -> DataFrame:
     """Join each point to every interval of the same key that covers it.
 
-    ``how`` is inner, left, left_semi or left_anti, with the points on the left.
+    ``how`` is inner, left, left_semi or left_anti, with the points on the left. Adaptive execution splits
+    a crowded cell. Streams have none, so there ``salts`` spreads each cell's points over that many tasks.
+    Salted points must come straight from files, so that a retried task gives each the same salt again.
     """
-    renamed = {key: f"_interval_{key}" for key in [*keys, "_cell"]}
+    placed, spans, shared = points.in_cells(cell), intervals.in_cells(cell), ["_cell"]
+    if salts > 1:
+        placed = placed.withColumn("_salt", (F.rand(seed=0) * salts).cast("int"))
+        spans = spans.selectExpr("*", f"explode(sequence(0, {salts - 1})) AS _salt")
+        shared.append("_salt")
+    renamed = {key: f"_interval_{key}" for key in [*keys, *shared]}
     condition = [*(f"`{key}` = `{other}`" for key, other in renamed.items()), "_start <= _at", "_at <= _end"]
-    spans = intervals.in_cells(cell).withColumnsRenamed(renamed)
-    joined = points.in_cells(cell).join(spans, F.expr(" AND ".join(condition)), how)
-    return joined.drop("_at", "_start", "_end", "_cell", *renamed.values())
+    joined = placed.join(spans.withColumnsRenamed(renamed), F.expr(" AND ".join(condition)), how)
+    return joined.drop("_at", "_start", "_end", *shared, *renamed.values())
 
 
 def count_matches(points: Points, intervals: Intervals, keys: Sequence[str], cell: int = DEFAULT_CELL) -> DataFrame:

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardloom.operators.reshape import repeat_rows
+
 
 def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows to a table with one row per key, null keys matching each other.
@@ -21,10 +23,18 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how:
 
 
 def align(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Full outer join with a ``presence`` column: both, left_only or right_only."""
-    joined = left.withColumn("_left", F.lit(True)).join(right.withColumn("_right", F.lit(True)), list(keys), "full")
-    presence = "CASE WHEN _left AND _right THEN 'both' WHEN _left THEN 'left_only' ELSE 'right_only' END"
-    return joined.withColumn("presence", F.expr(presence)).drop("_left", "_right")
+    """Full outer join with a ``presence`` column: both, left_only or right_only.
+
+    Adaptive execution cannot split a hot key of a full join, so copies go through it as a count.
+    """
+
+    def counted(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy(*rows.columns).agg(F.count("*").alias(name))
+
+    joined = counted(left, "_left").join(counted(right, "_right"), list(keys), "full")
+    presence = "CASE WHEN _right IS NULL THEN 'left_only' WHEN _left IS NULL THEN 'right_only' ELSE 'both' END"
+    copies = F.expr("coalesce(_left, 1) * coalesce(_right, 1)")
+    return repeat_rows(joined.withColumn("presence", F.expr(presence)), copies).drop("_left", "_right")
 
 
 def require_unique(rows: DataFrame, key: str) -> DataFrame:

@@ -26,6 +26,9 @@ from wardloom.tables.vitals import FAHRENHEIT_ITEM, TEMPERATURE_SITE_ITEM, vital
 # An entry made more than this long after the observation is late.
 LATE_AFTER = HOUR
 
+# Over how many tasks one hospitalization's simultaneous readings are spread. Stored state depends on it.
+JOIN_SALTS = 8
+
 
 def live_position(sources: Sources) -> LiveTable:
     """The position table, appended to as positions are charted."""
@@ -95,7 +98,8 @@ def live_tracheostomy_onset(sources: Sources) -> LiveTable:
 
 def live_crrt_matches(sources: Sources) -> LiveTable:
     """Fluid readings paired with the continuous dialysis sessions that cover them, whichever arrives first."""
-    return LiveTable(FLUID_OF_SESSIONS.join(sources).select("orderid", "hadm_id", "charttime", "valuenum"))
+    matches = FLUID_OF_SESSIONS.join(sources, salts=JOIN_SALTS)
+    return LiveTable(matches.select("orderid", "hadm_id", "charttime", "valuenum"))
 
 
 LIVE_TABLES = {
