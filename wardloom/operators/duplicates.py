@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from wardloom.functions.columns import ColumnOrName, as_column, sort_key
 from wardloom.operators.joins import join_summary
+from wardloom.operators.small import broadcast_if_small
+from wardloom.scratch import checkpoint
 
 
 def keep_first(rows: DataFrame, keys: Sequence[str], order_by: Sequence[ColumnOrName]) -> DataFrame:
@@ -36,10 +38,12 @@ def repeated_rows(rows: DataFrame, keys: Sequence[str], compare: str) -> DataFra
     """Every row of each key that occurs more than once.
 
     Adds ``group_size`` and ``conflicting``: whether the group differs in ``compare``, null being a value.
+    Repeats are rare, so they are found from the keys alone, and only their values are compared.
     """
+    repeated_keys = checkpoint(rows.groupBy(*keys).agg(F.count("*").alias("group_size")).where("group_size > 1"))
+    repeats = checkpoint(join_summary(rows, broadcast_if_small(repeated_keys), keys))
     conflicting = f"count({compare}) > 0 AND (count({compare}) < count(*) OR min({compare}) < max({compare}))"
-    groups = rows.groupBy(*keys).agg(F.count("*").alias("group_size"), F.expr(conflicting).alias("conflicting"))
-    return join_summary(rows, groups.where("group_size > 1"), keys)
+    return join_summary(repeats, repeats.groupBy(*keys).agg(F.expr(conflicting).alias("conflicting")), keys, "left")
 
 
 def rows_where_varying(rows: DataFrame, keys: Sequence[str], column: str, count_as: str) -> DataFrame:

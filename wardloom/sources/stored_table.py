@@ -22,7 +22,7 @@ class StoredTable:
 
     An upsert adds a numbered folder under ``path/_revisions`` and touches no existing file, so it costs
     what changed and not what is stored. A revision counts once Spark has marked its write as complete:
-    an interrupted upsert changes nothing, and repeating one gives the same table.
+    an interrupted upsert changes nothing, and repeating one gives the same table. One job at a time may write.
 
     Only :meth:`read` applies revisions. For other tools, write its result to a new table.
     """
