@@ -89,6 +89,13 @@ def test_a_vocabulary_too_large_for_python_gives_the_same_table(spark, awkward_d
     assert_rows(build(Sources(spark, awkward_dir, max_local_vocabulary=0)), rows_of(build(Sources(spark, awkward_dir))))
 
 
+@pytest.mark.parametrize("categories", [["map"], ["temp_c", "heart_rate"]])
+def test_narrowing_the_sources_equals_filtering_the_table(spark, awkward_dir, categories):
+    sources, build = Sources(spark, awkward_dir), TABLES["vitals"].build
+    filtered = build(sources).where(F.col("vital_category").isin(categories))
+    assert_rows(build(sources.only(vitals=categories)), rows_of(filtered))
+
+
 @pytest.mark.parametrize(("start", "line_end"), [("", "\n"), ("\ufeff", "\r\n")])
 def test_staging_alters_nothing(spark, tmp_path, start, line_end):
     # A made-up delivery with an undeclared column, columns out of order, and text that trips up CSV readers.

@@ -52,6 +52,8 @@ def vital_events(chartevents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """The routed chart events that can have a bearing on the vitals table."""
     sheet = vocabulary.sheet("vitals")
     routed = vocabulary.items_of("chartevents", sheet, TEMPERATURE_ITEMS).restrict(chartevents, "itemid")
+    if TEMPERATURE not in vocabulary.focus.get("vitals", [TEMPERATURE]):
+        return sheet.restrict(routed, "itemid")
     return sheet.flag(routed, "itemid", "is_mapped").where(f"is_mapped OR {_IS_TEMPERATURE_ITEM}").drop("is_mapped")
 
 
