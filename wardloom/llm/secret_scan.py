@@ -62,8 +62,8 @@ def find_secrets(docs: DataFrame, min_confidence: float = 0.5) -> DataFrame:
     """
 
     def scan(texts: pa.Array) -> pa.Array:
-        suspects = pc.if_else(pc.match_substring_regex(texts, _WORTH_READING), texts, None).to_pylist()
-        return pa.array([secrets_in(text, min_confidence) if text else [] for text in suspects], _SPANS)
+        rows = zip(texts, pc.match_substring_regex(texts, _WORTH_READING).to_pylist(), strict=True)
+        return pa.array([secrets_in(text.as_py(), min_confidence) if read else [] for text, read in rows], _SPANS)
 
     return docs.withColumn("spans", map_slices(scan, whole_text(), _SPANS))
 
