@@ -61,9 +61,12 @@ LEARNED_PREFIX = "likely_"
 KINDS = (*SEED_KINDS, *(LEARNED_PREFIX + kind for kind in SEED_KINDS))
 
 # What could identify someone: a name with a digit, an underscore or an at sign in it, or a long grouped number.
-_NAME = r"(?<![\w.%+@-])(?=[0-9._%+@-]*+[A-Za-z])\w(?:(?:[.%+@-]|[(\[](?:at|dot)[)\]])?\w)*+"
-_NUMBER = r"[+(]?[0-9](?:(?:[\x20.-]|\x20?\(|\)[\x20-]?)?[0-9])*+"
 _MARK = r"[0-9_@]|[(\[]at[)\]]"
+_NAME = (
+    rf"(?<![\w.%+@-])(?=[A-Za-z.%+-]*+(?:{_MARK}))(?=[0-9._%+@-]*+[A-Za-z])"
+    r"\w(?:(?:[.%+@-]|[(\[](?:at|dot)[)\]])?\w)*+"
+)
+_NUMBER = r"[+(]?[0-9](?:(?:[\x20.-]|\x20?\(|\)[\x20-]?)?[0-9])*+"
 _MIN_NAME_LENGTH, _MIN_DIGITS, _MAX_LENGTH = 6, 7, 254
 _CHECKABLE = r"\A(?:[0-9](?:[\x20-]?[0-9]){11,18}|[0-9]+(?:\.[0-9]+){3})\z"
 _REFUTED = "refuted"
