@@ -100,12 +100,13 @@ MOVES = [
 MOVES_SCHEMA = "state string, next_state string, moves bigint, hits bigint"
 
 
-@pytest.mark.parametrize("max_direct_moves", [0, 100])
-def test_absorption_is_the_same_solved_or_iterated(spark, max_direct_moves):
-    found = absorption_probabilities(local_frame(spark, MOVES, MOVES_SCHEMA), max_direct_moves)
+def test_absorption_probabilities(spark):
+    found = absorption_probabilities(local_frame(spark, MOVES, MOVES_SCHEMA))
     assert_rows(found, [("ward", 28 / 379), ("icu", 181 / 379), ("lounge", 0.0), ("clinic", 0.0)])
 
 
-def test_iteration_fails_rather_than_return_an_unfinished_answer(spark):
-    with pytest.raises(RuntimeError, match="after 2 steps"):
-        absorption_probabilities(local_frame(spark, MOVES, MOVES_SCHEMA), max_direct_moves=0, max_steps=2)
+def test_absorption_of_walks_that_stay_put_or_go_back_and_forth_for_long(spark):
+    staying = [("hospice", "hospice", 10**12, 0), ("hospice", None, 4, 3)]
+    shuttling = [("east", "west", 999, 0), ("east", None, 1, 1), ("west", "east", 999, 0), ("west", None, 1, 0)]
+    found = absorption_probabilities(local_frame(spark, staying + shuttling, MOVES_SCHEMA))
+    assert_rows(found, [("hospice", 0.75), ("east", 1000 / 1999), ("west", 999 / 1999)])

@@ -2,62 +2,49 @@
 
 from __future__ import annotations
 
-import numpy as np
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardloom.operators.small import collect_if_small, local_frame
 from wardloom.scratch import checkpoint
 
+_DOUBLINGS_PER_CHECKPOINT = 2
 
-def absorption_probabilities(
-    moves: DataFrame, max_direct_moves: int = 4_000, tolerance: float = 1e-12, max_steps: int = 10_000
-) -> DataFrame:
+
+def absorption_probabilities(moves: DataFrame, tolerance: float = 1e-12) -> DataFrame:
     """The ``probability``, per ``state``, that a walk from it ends with a hit.
 
     ``moves`` has one row per ``state`` and ``next_state``, both texts, with the number of ``moves``
     between them. A null ``next_state`` ends the walk, and ``hits`` counts the endings of interest. An
     ending must be reachable from every state, as it is when the moves come from finite paths.
 
-    A small chain is a small linear system, and is solved as one. A large one is iterated with joins
-    until less than ``tolerance`` of any state's walks are still under way.
+    The chain is joined to itself until less than ``tolerance`` of any state's walks are still under way. Each join
+    doubles the steps that a row stands for, so walks of a billion steps take some thirty joins. The rows grow with
+    the pairs of connected states, and not with the number of moves observed.
     """
-    local = collect_if_small(moves, max_direct_moves)
-    if local is None:
-        return _iterate(moves, tolerance, max_steps)
-    return local_frame(moves.sparkSession, _solve(local), "state string, probability double")
-
-
-def _solve(moves: list[Row]) -> list[tuple[str, float]]:
-    index = {state: place for place, state in enumerate(sorted({move.state for move in moves}))}
-    balance, hits = np.zeros((len(index), len(index))), np.zeros(len(index))
-    for move in moves:
-        origin = index[move.state]
-        balance[origin, origin] += move.moves
-        hits[origin] += move.hits
-        if move.next_state is not None:
-            balance[origin, index[move.next_state]] -= move.moves
-
-    # States that cannot reach a hit are left out of the system, so that they get exactly zero.
-    linked, can_hit = balance != 0, hits > 0
-    while (wider := can_hit | linked[:, can_hit].any(axis=1)).sum() > can_hit.sum():
-        can_hit = wider
-    probabilities = np.zeros(len(index))
-    probabilities[can_hit] = np.linalg.solve(balance[np.ix_(can_hit, can_hit)], hits[can_hit])
-    return list(zip(index, probabilities.clip(0, 1).tolist(), strict=True))
-
-
-def _iterate(moves: DataFrame, tolerance: float, max_steps: int) -> DataFrame:
-    walks = moves.selectExpr("state", "0D AS probability", "1D AS under_way").distinct()
-    for _ in range(max_steps):
-        walks = checkpoint(
-            moves.join(walks.withColumnRenamed("state", "next_state"), "next_state", "left")
-            .groupBy("state")
-            .agg(
-                F.expr("sum(hits + moves * coalesce(probability, 0)) / sum(moves) AS probability"),
-                F.expr("sum(moves * coalesce(under_way, 0)) / sum(moves) AS under_way"),
-            )
+    chain = _as_shares(moves.selectExpr("state", "next_state", "stack(2, true, hits, false, moves - hits) AS (hit, share)"))
+    while True:
+        for _ in range(_DOUBLINGS_PER_CHECKPOINT):
+            chain = _doubled(chain)
+        chain = checkpoint(chain)
+        states = chain.groupBy("state").agg(
+            F.expr("least(sum(if(hit, share, 0)), 1) AS probability"),
+            F.expr("sum(if(next_state IS NULL, 0, share)) AS under_way"),
+        )
+        if states.where(F.col("under_way") > tolerance).isEmpty():
+            return states.drop("under_way")
+
+
+def _doubled(chain: DataFrame) -> DataFrame:
+    onward = chain.selectExpr("state AS next_state", "next_state AS reached", "hit AS then_hit", "share AS then_share")
+    return _as_shares(
+        chain.join(onward, "next_state", "left").selectExpr(
+            "state", "reached AS next_state", "coalesce(then_hit, hit) AS hit", "share * coalesce(then_share, 1) AS share"
         )
-        if walks.where(F.col("under_way") > tolerance).isEmpty():
-            return walks.drop("under_way")
-    raise RuntimeError(f"Some walks had not ended after {max_steps} steps.")
+    )
+
+
+def _as_shares(paths: DataFrame) -> DataFrame:
+    """A return to the same state only delays the outcome, so it is divided out."""
+    leaving = paths.where("share > 0 AND NOT state <=> next_state")
+    summed = leaving.groupBy("state", "next_state", "hit").agg(F.sum("share").alias("share"))
+    return summed.withColumn("share", F.col("share") / F.sum("share").over(Window.partitionBy("state")))
