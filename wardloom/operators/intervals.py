@@ -2,7 +2,8 @@
 
 A join on the entity alone would compare each of its intervals with each of its points, in one task.
 Here time is cut into cells. A point lies in one cell and an interval is listed in every cell that it
-touches, so the work is keyed by entity and cell, and each match is met exactly once.
+touches, so the work is keyed by entity and cell, and each match is met exactly once. An interval that
+would touch very many cells, as with a mistyped year, is listed only in those where something can match it.
 """
 
 from __future__ import annotations
@@ -17,6 +18,10 @@ from wardloom.functions.clock import HOUR
 
 DEFAULT_CELL = 6 * HOUR
 
+_IS_LONG = "(_last - _first > 4096) IS TRUE"
+# Where a stream keeps its long intervals, and a copy of each point. No position lies in this cell.
+_OVERFLOW_CELL = -(2**62)
+
 
 @dataclass(frozen=True)
 class Points:
@@ -37,11 +42,27 @@ class Intervals:
     start: Column
     end: Column
 
-    def in_cells(self, cell: int) -> DataFrame:
-        """One row per interval and cell; an interval that covers nothing gets a single null cell."""
-        cells = f"if(_start <= _end, sequence(floor(_start / {cell}), floor(_end / {cell})), NULL)"
-        bounded = self.rows.withColumns({"_start": self.start, "_end": self.end})
-        return bounded.selectExpr("*", f"explode_outer({cells}) AS _cell")
+    def first_cells(self, cell: int) -> DataFrame:
+        return self._bounded(cell).withColumnRenamed("_first", "_cell")
+
+    def in_cells(self, cell: int, keys: Sequence[str], partners: DataFrame) -> DataFrame:
+        """One row per interval and cell; an interval that covers nothing gets a single null cell.
+
+        A long interval gets its first cell and those in which ``partners`` of its key lie. A stream cannot know
+        those, and lists it in the overflow cell.
+        """
+        bounded = self._bounded(cell)
+        home = _OVERFLOW_CELL if self.rows.isStreaming else "_first"
+        cells = f"CASE WHEN {_IS_LONG} THEN array({home}) WHEN _start <= _end THEN sequence(_first, _last) END"
+        listed, long = bounded.selectExpr("*", f"explode_outer({cells}) AS _cell"), bounded.where(_IS_LONG)
+        if not self.rows.isStreaming and not long.isEmpty():
+            occupied = partners.select(*keys, "_cell").distinct()
+            listed = listed.unionByName(long.join(occupied, list(keys)).where("_cell > _first AND _cell <= _last"))
+        return listed.drop("_first", "_last")
+
+    def _bounded(self, cell: int) -> DataFrame:
+        bounds = self.rows.withColumns({"_start": self.start, "_end": self.end})
+        return bounds.selectExpr("*", f"floor(_start / {cell}) AS _first", f"floor(_end / {cell}) AS _last")
 
 
 def join_covering(
@@ -58,7 +79,10 @@ def join_covering(
     a crowded cell. Streams have none, so there ``salts`` spreads each cell's points over that many tasks.
     Salted points must come straight from files, so that a retried task gives each the same salt again.
     """
-    placed, spans, shared = points.in_cells(cell), intervals.in_cells(cell), ["_cell"]
+    placed, shared = points.in_cells(cell), ["_cell"]
+    spans = intervals.in_cells(cell, keys, placed)
+    if spans.isStreaming:
+        placed = placed.withColumn("_cell", F.expr(f"explode(array(_cell, {_OVERFLOW_CELL}))"))
     if salts > 1:
         placed = placed.withColumn("_salt", (F.rand(seed=0) * salts).cast("int"))
         spans = spans.selectExpr("*", f"explode(sequence(0, {salts - 1})) AS _salt")
@@ -80,10 +104,9 @@ def count_matches(points: Points, intervals: Intervals, keys: Sequence[str], cel
     def own_columns(rows: DataFrame) -> Column:
         return F.struct(*[column for column in rows.columns if column not in keys])
 
-    visits = points.in_cells(cell).select(
-        *keys, "_cell", "_at", F.lit(0).alias("_step"), own_columns(points.rows).alias("point")
-    )
-    edges = intervals.in_cells(cell).select(
+    placed = points.in_cells(cell)
+    visits = placed.select(*keys, "_cell", "_at", F.lit(0).alias("_step"), own_columns(points.rows).alias("point"))
+    edges = intervals.in_cells(cell, keys, placed).select(
         *keys,
         "_cell",
         F.expr("stack(2, _start, 1, _end, -1) AS (_at, _step)"),
@@ -113,5 +136,7 @@ def join_overlapping(left: Intervals, right: Intervals, keys: Sequence[str], cel
         "_start <= _right__end AND _right__start <= _end",
         f"_cell = floor(greatest(_start, _right__start) / {cell})",
     ]
-    joined = left.in_cells(cell).join(right.in_cells(cell).withColumnsRenamed(renamed), F.expr(" AND ".join(condition)))
+    left_cells = left.in_cells(cell, keys, right.first_cells(cell))
+    right_cells = right.in_cells(cell, keys, left.first_cells(cell))
+    joined = left_cells.join(right_cells.withColumnsRenamed(renamed), F.expr(" AND ".join(condition)))
     return joined.drop("_start", "_end", "_cell", *renamed.values())
