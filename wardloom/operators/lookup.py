@@ -2,13 +2,15 @@
 
 A lookup never adds rows and gives null for a key that it lacks. A short one is written into the
 plan, so that its keys reach the file scan as a filter and translating needs no join. A long one
-is joined, and Spark decides from its size whether to broadcast it.
+is joined, and Spark decides from its size whether to broadcast it; its keys, or their range, still
+reach the scan.
 """
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -20,6 +22,9 @@ from wardloom.operators.small import collect_if_small
 # Spark searches a literal map entry by entry; beyond this length a hash join is cheaper.
 INLINE_LIMIT = 256
 
+# A longer list of keys would bloat every task, so the scan is given their range instead.
+MAX_PUSHED_KEYS = 20_000
+
 
 class Lookup(ABC):
     @abstractmethod
@@ -62,7 +67,7 @@ class InlineLookup(Lookup):
         return rows.select("*", *[F.try_element_at(entries, on).alias(name) for name, entries in maps.items()])
 
     def _is_key(self, on: str) -> Column:
-        return F.expr(f"`{on}` IN {sql_list(sorted(self._entries))}" if self._entries else "false")
+        return _is_among(on, self._entries)
 
     def _array(self, column: str) -> Column:
         values = (entry[column] for entry in self._entries.values())
@@ -72,15 +77,19 @@ class InlineLookup(Lookup):
 class JoinLookup(Lookup):
     """A lookup of any size, held as a table whose ``key`` is unique."""
 
-    def __init__(self, table: DataFrame, key: str):
+    def __init__(self, table: DataFrame, key: str, max_pushed_keys: int = MAX_PUSHED_KEYS):
         self._table = table
+        self._max_pushed_keys = max_pushed_keys
         self._key = F.col(key).alias("_lookup_key")
 
     def may_contain(self, key: object) -> bool:
         return True
 
     def restrict(self, rows: DataFrame, on: str) -> DataFrame:
-        return rows.join(self._table.select(self._key), F.col(on) == F.col("_lookup_key"), "left_semi")
+        if self._listed_keys is not None:
+            return rows.where(_is_among(on, self._listed_keys))
+        within_range = rows.where(F.col(on).between(*self._key_range))
+        return within_range.join(self._table.select(self._key), F.col(on) == F.col("_lookup_key"), "left_semi")
 
     def flag(self, rows: DataFrame, on: str, name: str) -> DataFrame:
         joined = rows.join(self._table.select(self._key), F.col(on) == F.col("_lookup_key"), "left")
@@ -90,6 +99,19 @@ class JoinLookup(Lookup):
         entries = self._table.select(self._key, *[F.col(column).alias(name) for name, column in columns.items()])
         return rows.join(entries, as_column(on) == F.col("_lookup_key"), "left").drop("_lookup_key")
 
+    @cached_property
+    def _listed_keys(self) -> list | None:
+        keys = collect_if_small(self._table.select(self._key).dropna(), self._max_pushed_keys)
+        return None if keys is None else [key for (key,) in keys]
+
+    @cached_property
+    def _key_range(self) -> Row:
+        return self._table.select(self._key).agg(F.min("_lookup_key"), F.max("_lookup_key")).first()
+
+
+def _is_among(column: str, keys: Collection) -> Column:
+    return F.expr(f"`{column}` IN {sql_list(sorted(keys))}" if keys else "false")
+
 
 def lookup_of(table: DataFrame, key: str, inline_limit: int = INLINE_LIMIT) -> Lookup:
     """The lookup that suits the size of a key-unique table of texts and numbers."""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from wardloom.functions.columns import sql_list
 from wardloom.operators.duplicates import keep_first
 from wardloom.operators.lookup import INLINE_LIMIT, InlineLookup, JoinLookup, Lookup
-from wardloom.operators.small import collect_if_small
+from wardloom.operators.small import collect_if_small, local_frame
 
 # Sheets whose key is an item id. All others are keyed by a source text.
 ITEM_SHEETS = ("vitals", "labs", "medications", "respiratory", "dialysis")
@@ -105,16 +105,18 @@ class Vocabulary:
     def items_of(self, event_table: str, *among: Collection[int] | Lookup) -> Lookup:
         """Dictionary entries of the items that are linked to an event table.
 
-        ``among`` names the items of interest, which only keeps the lookup short; it may hold others as well.
+        ``among``, if given, names the items of interest. That only keeps the lookup short; it may hold others as well.
         """
 
         def wanted(itemid: int) -> bool:
-            return any(items.may_contain(itemid) if isinstance(items, Lookup) else itemid in items for items in among)
+            named = (items.may_contain(itemid) if isinstance(items, Lookup) else itemid in items for items in among)
+            return not among or any(named)
 
         if self._local_items is not None:
             entries = [row for row in self._local_items if row.linksto == event_table and wanted(row.itemid)]
             if len(entries) <= INLINE_LIMIT:
                 return InlineLookup(entries, self._items.schema, "itemid")
+            return JoinLookup(local_frame(self._items.sparkSession, entries, self._items.schema), "itemid")
         return JoinLookup(self._items.where(F.col("linksto") == event_table), "itemid")
 
     @cached_property
