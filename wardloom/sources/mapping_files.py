@@ -9,14 +9,17 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardloom.functions.text import recode
-from wardloom.sources.staging import CSV_DIALECT
 
 FIELDS = ("itemid", "source_name", "category", "detail", "decision", "note")
 
+# Spark's CSV reader needs one width for all files and rewrites line ends inside cells, so these patterns cut them.
+_CELL = r'(?:"(?:[^"]|"")*+")?+[^,\r\n]*+'
+_RECORD = rf"(?=[^\r\n]){_CELL}(?:,{_CELL})*+"
+
 
 @dataclass(frozen=True)
 class SheetLayout:
@@ -27,37 +30,27 @@ class SheetLayout:
 
 
 def read_mapping_sheets(
-    spark: SparkSession, folder: str, layouts: Mapping[str, SheetLayout] | None = None, max_columns: int = 64
+    spark: SparkSession, folder: str, layouts: Mapping[str, SheetLayout] | None = None
 ) -> DataFrame:
     """One row per record of every CSV file in a folder: ``sheet``, ``row_in_sheet`` and the ``FIELDS``.
 
-    Fields are found by header. Of a repeated header the first counts, and a missing one gives null.
-    A file wider than ``max_columns`` fails the read.
+    Fields are found by header, at any width. Of a repeated header the first counts, and a missing one gives null.
     """
     layouts = layouts or {}
-    positions = ", ".join(f"_c{position} string" for position in range(max_columns + 1))
     file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
     sheet_of_file = {layout.file: sheet for sheet, layout in layouts.items() if layout.file}
-    # A file with multi-line cells is never split, so ids rise in the order of its records.
-    records = (
-        spark.read.options(**CSV_DIALECT, pathGlobFilter="*.csv")
-        .schema(positions)
-        .csv(folder)
+    content = F.regexp_replace("value", "\\A\ufeff", "")
+    cells = (
+        spark.read.text(folder, wholetext=True, pathGlobFilter="*.csv")
         .select(
             _recode_or(file_name, sheet_of_file, F.regexp_replace(file_name, r"\.csv$", "")).alias("sheet"),
-            F.monotonically_increasing_id().alias("arrival"),
-            F.expr("array(*) AS cells"),
+            _cells_of(F.regexp_extract(content, _RECORD, 0)).alias("header"),
+            F.regexp_extract_all(content, F.lit(_RECORD), 0).alias("records"),
         )
+        .select("sheet", "header", F.posexplode("records").alias("row_in_sheet", "record"))
+        .where("row_in_sheet > 0")
+        .withColumns({"row_in_sheet": F.col("row_in_sheet").cast("bigint"), "cells": _cells_of(F.col("record"))})
     )
-    in_file_order = Window.partitionBy("sheet").orderBy("arrival")
-    numbered = records.withColumns(
-        {
-            "row_in_sheet": (F.row_number().over(in_file_order) - 1).cast("bigint"),
-            "header": F.first("cells").over(in_file_order),
-        }
-    )
-    fits = f"assert_true(header[{max_columns}] IS NULL, concat(sheet, ' has over {max_columns} columns')) IS NULL"
-    cells = numbered.where("row_in_sheet > 0").where(fits)
     sheets = cells.select("sheet", "row_in_sheet", *[_cell(name, layouts).alias(name) for name in FIELDS])
     # Spreadsheets export an id column that has gaps as floats, and footers put remarks into it.
     return sheets.withColumn("itemid", F.regexp_replace("itemid", r"\.0+$", "").try_cast("bigint"))
@@ -68,6 +61,14 @@ def as_mapping_rows(sheets: DataFrame) -> DataFrame:
     return sheets.selectExpr("row_in_sheet AS line_no", "sheet", *FIELDS)
 
 
+def _cells_of(record: Column) -> Column:
+    def unquoted(cell: Column) -> Column:
+        inside = F.replace(F.substring(cell, 2, F.length(cell) - 2), F.lit('""'), F.lit('"'))
+        return F.when(cell.like('"%"'), inside).otherwise(cell)
+
+    return F.transform(F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_CELL}),"), 1), unquoted)
+
+
 def _cell(name: str, layouts: Mapping[str, SheetLayout]) -> Column:
     own_headers = {sheet: layout.headers[name] for sheet, layout in layouts.items() if name in layout.headers}
     position = F.array_position("header", _recode_or(F.col("sheet"), own_headers, F.lit(name)))
