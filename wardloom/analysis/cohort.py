@@ -7,9 +7,6 @@ from pyspark.sql import functions as F
 
 from wardloom.functions.clock import DAY
 from wardloom.operators.intervals import Intervals, Points, join_covering
-from wardloom.operators.quantiles import exact_quantiles
-from wardloom.operators.reshape import widen
-from wardloom.scratch import checkpoint
 from wardloom.sources.reader import Sources
 from wardloom.tables.hospitalization import admissions_with_age
 from wardloom.tables.labs import labs_table
@@ -41,11 +38,9 @@ def first_day_cohort(sources: Sources) -> DataFrame:
     def in_first_day(table: DataFrame, instant: str) -> DataFrame:
         return join_covering(Points(table, F.unix_micros(instant)), first_days, ["hospitalization_id"], cell=DAY)
 
-    signs = in_first_day(vitals_table(sources), "recorded_dttm").select("stay_id", "vital_category", "vital_value")
-    medians = exact_quantiles(checkpoint(signs), ["stay_id", "vital_category"], "vital_value", {"median": 0.5})
-    vital_features = widen(
-        medians, ["stay_id"], "vital_category", {f"{sign}_median": (sign, "median") for sign in MEDIAN_SIGNS}
-    )
+    # A group holds the distinct readings of one sign on one day, so the built-in median has room for it.
+    medians = [F.expr(f"median(if(vital_category = '{s}', vital_value, NULL)) AS {s}_median") for s in MEDIAN_SIGNS]
+    vital_features = in_first_day(vitals_table(sources), "recorded_dttm").groupBy("stay_id").agg(*medians)
     worst_results = [
         F.expr(f"{worst}(if(lab_category = '{category}', lab_value_numeric, NULL)) AS {category}_{worst}")
         for category, worst in WORST_LABS.items()

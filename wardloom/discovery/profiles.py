@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardloom.operators.histograms import histogram_text
-from wardloom.operators.quantiles import exact_quantiles
-from wardloom.operators.reshape import lengthen, widen
+from wardloom.operators.quantiles import medians_of_counts
+from wardloom.operators.reshape import fan_out
+from wardloom.scratch import checkpoint
 from wardloom.sources.reader import Sources
 
 FLOW_MEASURES = ("rate", "amount")
@@ -61,27 +62,29 @@ def datetime_statistics(events: DataFrame) -> DataFrame:
     return _per_item(events, F.min("value").alias("earliest"), F.max("value").alias("latest"))
 
 
-def flow_statistics(events: DataFrame) -> DataFrame:
-    """Per input or ingredient item: the minimum, exact median and maximum of its rates and its amounts."""
-    measures = lengthen(events, ["itemid"], FLOW_MEASURES, "measure", "value")
-    medians = widen(
-        exact_quantiles(measures, ["itemid", "measure"], "value", {"median": 0.5}),
-        ["itemid"],
-        "measure",
-        {f"median_{measure}": (measure, "median") for measure in FLOW_MEASURES},
-    )
-    extremes = [F.expr(f"{end}({measure}) AS {end}_{measure}") for measure in FLOW_MEASURES for end in ("min", "max")]
-    columns = [f"{statistic}_{measure}" for measure in FLOW_MEASURES for statistic in ("min", "median", "max")]
-    return _per_item(events, *extremes).join(medians, "itemid", "left").select("itemid", "event_count", *columns)
-
-
-def text_histograms(events: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per item, the histogram of each column's non-empty texts as ``<column>_instances``, from one scan."""
-    texts = lengthen(events, ["itemid"], columns, "origin", "text").where("text <> ''")
+def flow_statistics(events: DataFrame, descriptors: Sequence[str] = ()) -> DataFrame:
+    """Per input or ingredient item: the minimum, exact median and maximum of its rates and its amounts.
+
+    Each of the text columns ``descriptors`` adds the histogram of its non-empty texts as ``<column>_instances``.
+    The events are read once, into counts per item, column and value, from which everything else follows.
+    """
+    no_number, no_text = F.lit(None).cast("double"), F.lit(None).cast("string")
+    cells = [[F.lit(name), name, no_text] for name in FLOW_MEASURES]
+    cells += [[F.lit(name), no_number, F.nullif(name, F.lit(""))] for name in descriptors]
+    cell = ["origin", "number", "text"]
+    counts = checkpoint(fan_out(events, ["itemid"], cell, cells).groupBy("itemid", *cell).count())
+    medians = medians_of_counts(counts.where("number IS NOT NULL"), ["itemid", "origin"], "number")
+    statistics = [
+        F.expr(f"{aggregate} FILTER (WHERE origin = '{measure}') AS {statistic}_{measure}")
+        for measure in FLOW_MEASURES
+        for statistic, aggregate in {"min": "min(number)", "median": "max(median)", "max": "max(number)"}.items()
+    ]
     histograms = [
-        histogram_text(f"if(origin = '{name}', text, NULL)", "count").alias(f"{name}_instances") for name in columns
+        histogram_text(f"if(origin = '{name}', text, NULL)", "count").alias(f"{name}_instances") for name in descriptors
     ]
-    return texts.groupBy("itemid", "origin", "text").count().groupBy("itemid").agg(*histograms)
+    event_count = F.expr(f"sum(count) FILTER (WHERE origin = '{FLOW_MEASURES[0]}') AS event_count")
+    stacked = counts.unionByName(medians, allowMissingColumns=True)
+    return stacked.groupBy("itemid").agg(event_count, *statistics, *histograms)
 
 
 def profile_chart_items(spark: SparkSession, source: str | Sources) -> DataFrame:
@@ -108,9 +111,8 @@ def profile_datetime_items(spark: SparkSession, source: str | Sources) -> DataFr
 def profile_input_items(spark: SparkSession, source: str | Sources) -> DataFrame:
     """Every drug and fluid with its rates and amounts, and histograms of its units and kinds of order."""
     sources = Sources.of(spark, source)
-    events = sources["inputevents"]
-    described = _described(_items(sources, "inputevents", "label"), flow_statistics(events))
-    return described.join(text_histograms(events, INPUT_DESCRIPTORS), "itemid", "left")
+    items = _items(sources, "inputevents", "label")
+    return _described(items, flow_statistics(sources["inputevents"], INPUT_DESCRIPTORS))
 
 
 def profile_ingredient_items(spark: SparkSession, source: str | Sources) -> DataFrame:

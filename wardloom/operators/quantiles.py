@@ -59,8 +59,36 @@ def cumulative_shares(rows: DataFrame, keys: Sequence[str], value: str) -> DataF
     """Per key and distinct non-null value, the ``share`` of the key's values that are at most as large."""
     values = rows.where(F.isnotnull(value))
     counts = values.groupBy(*keys, value).count()
-    # A logarithmic axis slices small and large magnitudes equally finely.
-    axis = Timeline(keys, F.signum(value) * F.log1p(F.abs(value)), [value], slice_width=1e-3)
-    ranked = scan(counts, axis, _at_most=running_sum("count"))
+    ranked = scan(counts, _logarithmic_axis(keys, value), _at_most=running_sum("count"))
     totals = values.groupBy(*keys).agg(F.count("*").alias("_total"))
     return join_summary(ranked, totals, keys).selectExpr(*keys, value, "_at_most / _total AS share")
+
+
+def medians_of_counts(counts: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Per key, the exact ``median`` of values that come as distinct non-null ``value`` with their ``count``.
+
+    Totals per narrow cell of the axis show which cells hold the middle, and only those are sorted. ``counts`` is
+    read twice, so it should be a checkpoint.
+    """
+    placed = counts.withColumn("_cell", _logarithmic_axis(keys, value).slice_number())
+    in_order = Window.partitionBy(*keys).orderBy("_cell")
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    cells = (
+        placed.groupBy(*keys, "_cell")
+        .agg(F.sum("count").alias("_size"))
+        .withColumns({"_before": F.sum("_size").over(in_order) - F.col("_size"), "_total": F.sum("_size").over(whole)})
+        .where("_total BETWEEN 2 * _before AND 2 * (_before + _size)")
+    )
+    in_cell = Window.partitionBy(*keys, "_cell").orderBy(value)
+    return (
+        placed.join(cells, [*keys, "_cell"])
+        .withColumn("_through", F.col("_before") + F.sum("count").over(in_cell))
+        .where("_total BETWEEN 2 * (_through - count) AND 2 * _through")
+        .groupBy(*keys)
+        .agg(F.avg(value).alias("median"))
+    )
+
+
+def _logarithmic_axis(keys: Sequence[str], value: str) -> Timeline:
+    """Slices small and large magnitudes equally finely."""
+    return Timeline(keys, F.signum(value) * F.log1p(F.abs(value)), [value], slice_width=1e-3)

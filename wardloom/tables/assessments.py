@@ -7,25 +7,38 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 
-from wardloom.scores.braden import braden_rows
-from wardloom.scores.breathing_trials import breathing_trial_rows
-from wardloom.scores.cam_icu import cam_icu_rows
-from wardloom.scores.gcs import gcs_rows
-from wardloom.scores.rass import rass_rows
+from wardloom.functions.columns import sql_list
+from wardloom.scores.braden import BRADEN_ITEMS, braden_rows
+from wardloom.scores.breathing_trials import COMPLETED_ITEM, REASON_ITEMS, breathing_trial_rows
+from wardloom.scores.cam_icu import CAM_ITEMS, cam_icu_rows
+from wardloom.scores.gcs import PART_ITEMS, gcs_rows
+from wardloom.scores.rass import RASS_ITEM, rass_rows
+from wardloom.scratch import checkpoint
 from wardloom.sources.reader import Sources
 from wardloom.tables.schemas import PATIENT_ASSESSMENTS, to_output
 from wardloom.tables.tally import NO_TALLY, Tally
 
 Instrument = Callable[[Sources], DataFrame]
 
-# The pain scale is not among these: its parts are not on a common footing and it has no total.
-INSTRUMENTS = (gcs_rows, rass_rows, braden_rows, cam_icu_rows, breathing_trial_rows)
+# Each instrument with the chart items that it reads. The pain scale is not among them: its parts are not on a
+# common footing and it has no total.
+INSTRUMENTS = {
+    gcs_rows: PART_ITEMS.values(),
+    rass_rows: [RASS_ITEM],
+    braden_rows: BRADEN_ITEMS,
+    cam_icu_rows: CAM_ITEMS,
+    breathing_trial_rows: [COMPLETED_ITEM, *REASON_ITEMS],
+}
 
 
 def patient_assessments_table(
-    sources: Sources, tally: Tally = NO_TALLY, instruments: Sequence[Instrument] = INSTRUMENTS
+    sources: Sources, tally: Tally = NO_TALLY, instruments: Sequence[Instrument] = tuple(INSTRUMENTS)
 ) -> DataFrame:
-    """The rows of all instruments, stacked, with the group of each category."""
+    """The rows of the instruments, stacked, with the group of each category. The chart is scanned once for all."""
+    if len(instruments) > 1:
+        items = [item for instrument in instruments for item in INSTRUMENTS[instrument]]
+        answers = sources["chartevents"].where(f"itemid IN {sql_list(items)}").drop("valueuom")
+        sources = sources.with_frames(chartevents=checkpoint(answers))
     stack = partial(DataFrame.unionByName, allowMissingColumns=True)
     rows = reduce(stack, [instrument(sources) for instrument in instruments])
     groups = sources.vocabulary.sheet("assessment_groups")
