@@ -16,12 +16,11 @@ from wardloom.sources.catalog import COLUMNS
 def run_sql(sql: str, source_dir: str) -> pa.Table:
     """Run DuckDB SQL over the source tables of a folder, in which NaN stands for null."""
     with duckdb.connect() as connection:
-        for table, columns in COLUMNS.items():
-            path = Path(source_dir, f"{table}.parquet")
-            if path.exists():
-                values = [f"if(isnan({c}), NULL, {c}) AS {c}" if kind == "double" else c for c, kind in columns.items()]
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {table} AS SELECT {', '.join(values)} FROM '{files}'")
+        for path in Path(source_dir).glob("*.parquet"):
+            columns = COLUMNS.get(path.stem, {"*": None})
+            values = [f"if(isnan({c}), NULL, {c}) AS {c}" if kind == "double" else c for c, kind in columns.items()]
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT {', '.join(values)} FROM '{files}'")
         return pa.table(connection.sql(sql))
 
 

@@ -22,6 +22,7 @@ OXYGEN, PEEP, OWN_BREATH_SIZE, BREATH_SIZE, OTHER_BREATH_SIZE = 300011, 220339,
 SODIUM, SODIUM_STRIP, PO2, LACTATE, CREATININE, PLATELETS, BILIRUBIN = range(70001, 70008)
 CALCIUM, TROPONIN, CHARTED_PO2 = 50808, 51003, 300021
 PRESSOR, STRONG_PRESSOR, DOPAMINE, SEDATIVE, WATER, LINE_PLACED = range(300031, 300037)
+URINE, DRAIN = 360001, 360003
 MOTOR, VERBAL, EYES, RASS, POSITION = 223901, 223900, 220739, 228096, 224093
 
 # A day on standard time: instants are five hours later than the clock.
@@ -115,6 +116,8 @@ OTHER_ITEMS = {
     225802: ("Dialysis session", "procedureevents", None, None),
     WATER: ("Dialysis water", "ingredientevents", None, None),
     LINE_PLACED: ("Dialysis line placed", "datetimeevents", None, None),
+    URINE: ("Urine", "outputevents", None, None),
+    DRAIN: ("Dialysis drain fluid", "outputevents", None, None),
     MISROUTED_SIGN: ("Pressure bag output", "outputevents", "vitals", "map"),
 }
 
@@ -172,7 +175,7 @@ MAPPINGS = [
 ]
 
 _ROW_NUMBERS = {"mapping_rows": "line_no", "transfers": "transfer_id", "labevents": "labevent_id"}
-_ROW_NUMBERS |= {"procedureevents": "orderid", "admissions": "hadm_id"}
+_ROW_NUMBERS |= {"procedureevents": "orderid", "admissions": "hadm_id", "dose_tiers": "line_no"}
 _DEFAULTS = {"subject_id": 1, "hadm_id": 1, "stay_id": 1, "charttime": DAY_ONE, "admittime": DAY_ONE}
 
 
@@ -275,12 +278,17 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
             "endtime": later(time, 0, 0.5, 1, 1, 2, 24),
             "statusdescription": pick(["ChangeDose/Rate", "Paused", "Stopped", "FinishedRunning", None]),
             "rate": pick([10.0, 9.5, 9.0, 5.0, 0.1, 0.0, -1.0, -2.0, None]),
-            "rateuom": pick(["mcg/kg/min", "mcg/kg/min", "mL/h", "", None]),
-            "amount": pick([1.0, 2.5, 40.0, float("nan")]),
+            "rateuom": pick(["mcg/kg/min", " MG/h", "mL/h", "", None]),
+            "amount": (amount := pick([1.0, 2.5, 40.0, float("nan")])),
+            "amountuom": "mg" if amount == 1 else "mL",
             "ordercategoryname": pick(["Drip"] * 4 + ["05-Med Bolus", None]),
             "ordercategorydescription": pick(["Steady"] * 4 + ["Drug Push", None]),
         }
 
+    def output(time: datetime) -> dict:
+        volume = {"value": pick([0.0, 90.0, 150.0, -5.0, None]), "valueuom": pick(["mL", "ML", "mL ", None])}
+        return {"itemid": pick([URINE, URINE, DRAIN, PULSE]), "charttime": time, **volume}
+
     def transfer(time: datetime) -> dict:
         return {
             "careunit": pick(["East ICU", "East ICU", "West ICU", "Ward", "Ward ", "UNKNOWN", "Unknown", None]),
@@ -326,4 +334,10 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "inputevents": events(500, infusion),
         "ingredientevents": events(40, infusion),
         "datetimeevents": events(20, lambda time: {"itemid": LINE_PLACED, "value": later(time, 0, -500_000, None)}),
+        "outputevents": events(200, output),
+        "dose_tiers": [
+            {"med_category": "dopamine", "dose_unit": "units/h", "base_points": 1},
+            {"med_category": "dopamine", "dose_unit": "mg/min ", "base_points": 2, "three_above": 0.15},
+            {"dose_unit": "a footer"},
+        ],
     }

@@ -2,11 +2,15 @@
 
 import random
 
+import pyarrow.parquet as pq
+import pytest
+
 from tests import hospital as h
 from tests.comparison import assert_rows, rows_of
-from tests.hospital import at, awkward_tables, chart, make_sources, to_frame
-from wardloom.plans.incremental import merge_vitals, upsert_patients
-from wardloom.plans.outputs import OutputFolder
+from tests.hospital import at, awkward_tables, chart, make_sources, to_frame, write_tables
+from wardloom.plans.incremental import apply_delivery, merge_vitals, upsert_patients
+from wardloom.plans.outputs import TABLES, OutputFolder
+from wardloom.sources.reader import Sources
 from wardloom.tables.patient import patient_table
 from wardloom.tables.vitals import vitals_table
 
@@ -14,7 +18,7 @@ from wardloom.tables.vitals import vitals_table
 def built(spark, folder, name, sources):
     output = OutputFolder(spark, str(folder))
     output.build(name, sources)
-    return output.table(name)
+    return output
 
 
 def test_late_events_insert_replace_and_remove_rows(spark, tmp_path):
@@ -32,22 +36,67 @@ def test_late_events_insert_replace_and_remove_rows(spark, tmp_path):
         chart(h.CELSIUS, "void", at(2), storetime=at(2)),
     ]
     sources = make_sources(spark, chartevents=earlier)
-    table = built(spark, tmp_path, "vitals", sources)
-    merge_vitals(table, sources, to_frame(spark, "chartevents", late))
+    merge_vitals(built(spark, tmp_path, "vitals", sources), sources, to_frame(spark, "chartevents", late))
     expected = [(80.0, None), (90.0, None), (37.25, "Ear"), (60.0, None)]
-    assert_rows(table.read().select("vital_value", "meas_site_name"), expected)
-    rewritten = spark.read.parquet(f"{table.path}/_revisions/*").select("hospitalization_id").distinct()
-    assert_rows(rewritten, [("1",)])
+    assert_rows(pq.read_table(tmp_path / "vitals.parquet", columns=["vital_value", "meas_site_name"]), expected)
 
 
 def test_successive_and_repeated_merges_equal_a_rebuild(spark, tmp_path):
     events = awkward_tables(seed=2)["chartevents"]
     random.Random(0).shuffle(events)
-    table = built(spark, tmp_path, "vitals", make_sources(spark, chartevents=events[:4500]))
-    # The last delivery comes a second time, when the sources already hold it.
-    for known, delivery in [(4500, events[4500:5200]), (5200, events[5200:]), (len(events), events[5200:])]:
-        merge_vitals(table, make_sources(spark, chartevents=events[:known]), to_frame(spark, "chartevents", delivery))
-    assert_rows(table.read(), rows_of(vitals_table(make_sources(spark, chartevents=events))))
+    sources = make_sources(spark, chartevents=events[:4500])
+    output = built(spark, tmp_path, "vitals", sources)
+    for delivery in (events[4500:5200], events[5200:], events[4500:5200][::-1]):
+        merged = merge_vitals(output, sources, to_frame(spark, "chartevents", delivery))
+    assert_rows(merged, rows_of(vitals_table(make_sources(spark, chartevents=events))))
+    assert len(output.ledger.entries()) == 2
+
+
+def test_a_delivery_needs_a_finished_table_of_the_same_sources(spark, tmp_path):
+    def sources(*events):
+        return Sources(spark, write_tables(tmp_path / "sources", chartevents=list(events)))
+
+    output, delivery = OutputFolder(spark, str(tmp_path)), {"chartevents": to_frame(spark, "chartevents", [])}
+    with pytest.raises(FileNotFoundError, match="no finished table"):
+        apply_delivery(output, sources(), delivery, ["position"])
+    output.build("position", sources())
+    with pytest.raises(ValueError, match="build it again"):
+        apply_delivery(output, sources(chart(h.POSITION, "Prone")), delivery, ["position"])
+    assert output.ledger.entries() == []
+
+
+def test_equal_deliveries_count_once_unless_they_are_named_apart(spark, tmp_path):
+    sources, delivery = make_sources(spark), {"chartevents": to_frame(spark, "chartevents", [chart(h.POSITION, "Up")])}
+    output = built(spark, tmp_path, "position", sources)
+    redone = [apply_delivery(output, sources, delivery, ["position"], name) for name in (None, None, "tuesday")]
+    assert redone == [["position"], [], ["position"]] and output.table("position").read().count() == 2
+
+
+def test_a_failed_update_keeps_the_table_and_is_made_up_for_by_the_next(spark, tmp_path):
+    def deliver(*subjects):
+        patients = to_frame(spark, "patients", [{"subject_id": subject} for subject in subjects])
+        apply_delivery(output, sources, {"patients": patients}, ["patient"])
+
+    sources = make_sources(spark, patients=[{}])
+    output = built(spark, tmp_path, "patient", sources)
+    with pytest.raises(Exception, match="occurs 2 times"):
+        deliver(2, 3, 3)
+    assert_rows(output.table("patient").read().select("patient_id"), [("1",)])
+    deliver(3)
+    assert_rows(output.table("patient").read().select("patient_id"), [("1",), ("2",), ("3",)])
+
+
+def test_coma_scores_follow_their_stay_into_another_hospitalization(spark, tmp_path):
+    exams = [chart(h.MOTOR, "4", hadm_id=hadm_id, stay_id=stay) for hadm_id, stay in [(1, 10), (1, 20), (9, 30), (3, 40)]]
+    stays = [{"stay_id": 10, "hadm_id": 1}, {"stay_id": 20, "hadm_id": 2}, {"stay_id": 40, "hadm_id": 4}]
+    late_exams = [chart(h.EYES, "1", at(1), stay_id=10), chart(h.EYES, "1", at(1), hadm_id=8, stay_id=40)]
+    late_stays = [{"stay_id": 30, "hadm_id": 3}, {"stay_id": 10, "hadm_id": 5}]
+    sources, name = make_sources(spark, chartevents=exams, icustays=stays), "patient_assessments"
+    output = built(spark, tmp_path, name, sources)
+    delivery = {"chartevents": late_exams, "icustays": late_stays}
+    apply_delivery(output, sources, {table: to_frame(spark, table, rows) for table, rows in delivery.items()}, [name])
+    everything = make_sources(spark, chartevents=exams + late_exams, icustays=stays[1:] + late_stays)
+    assert_rows(output.table(name).read(), rows_of(TABLES[name].build(everything)))
 
 
 def test_patients_are_settled_again_over_both_deliveries(spark, tmp_path):
@@ -60,9 +109,9 @@ def test_patients_are_settled_again_over_both_deliveries(spark, tmp_path):
     first = make_sources(spark, patients=patients[:3], admissions=admissions[:3])
     everything = make_sources(spark, patients=patients, admissions=admissions)
     delivery = to_frame(spark, "patients", patients[3:]), to_frame(spark, "admissions", admissions[3:])
-    table = built(spark, tmp_path, "patient", first)
+    output = built(spark, tmp_path, "patient", first)
 
-    changes = dict(rows_of(upsert_patients(table, first, *delivery).select("patient_id", "change")))
+    changes = dict(rows_of(upsert_patients(output, first, *delivery).select("patient_id", "change")))
     assert changes == {"1": "unchanged", "2": "updated", "3": "unchanged", "4": "inserted", "5": "inserted"}
-    assert_rows(upsert_patients(table, everything, *delivery).select("change"), [("unchanged",)] * 5)
-    assert_rows(table.read(), rows_of(patient_table(everything)))
+    assert_rows(upsert_patients(output, first, *delivery).select("change"), [("unchanged",)] * 5)
+    assert_rows(output.table("patient").read(), rows_of(patient_table(everything)))

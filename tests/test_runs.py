@@ -12,6 +12,7 @@ from tests import hospital as h
 from tests.comparison import assert_rows
 from tests.hospital import chart, write_tables
 from wardloom.cli import main
+from wardloom.functions.clock import LocalClock
 from wardloom.jobs import JOBS
 from wardloom.plans.config import RunConfig
 from wardloom.plans.runner import RunFailed, open_output, run_builds
@@ -60,6 +61,24 @@ def test_a_restart_builds_only_what_the_failed_run_did_not(spark, config, caplog
     assert files_in(position) == finished
 
 
+def test_a_restart_rebuilds_the_tables_whose_inputs_or_settings_changed(spark, config, tmp_path):
+    run_builds(spark, config)
+    elsewhere = write_tables(tmp_path / "other hospital", transfers=[{}])
+    moved = replace(config, source_paths={"transfers": f"{elsewhere}/transfers.parquet"})
+    assert statuses(run_builds(spark, moved, resume=True)) == {"adt": "built", "position": "kept"}
+    assert open_output(spark, config).table("adt").read().count() == 1
+    in_another_zone = replace(moved, clock=LocalClock("Europe/Berlin", 1))
+    assert statuses(run_builds(spark, in_another_zone, resume=True)) == {"adt": "built", "position": "built"}
+
+
+def test_a_failed_rebuild_keeps_the_last_good_table(spark, config, tmp_path):
+    config = replace(config, tables={"patient": 1})
+    run_builds(spark, config)
+    with pytest.raises(RunFailed, match="occurs 2 times"):
+        run_builds(spark, replace(config, source_dir=write_tables(tmp_path / "faulty", patients=[{}, {}])))
+    assert open_output(spark, config).table("patient").read().count() == 1
+
+
 def test_configurations_are_checked_when_they_are_made():
     with pytest.raises(ValueError, match="vitalz"):
         RunConfig("in", "out", tables={"vitalz": 1})
@@ -76,7 +95,9 @@ def write_config(path: Path, **settings) -> str:
 def test_from_csv_files_to_a_validated_table(spark, tmp_path, capsys):
     (tmp_path / "csv/hosp").mkdir(parents=True)
     (tmp_path / "csv/hosp/transfers.csv.gz").write_bytes(
-        gzip.compress(b"subject_id,hadm_id,careunit,intime\n1,2,East,2031-07-01 12:00:00\n")
+        gzip.compress(
+            b"transfer_id,eventtype,subject_id,hadm_id,careunit,intime,outtime\n1,,1,2,East,2031-07-01 12:00:00,\n"
+        )
     )
     (tmp_path / "sheets").mkdir()
     (tmp_path / "sheets/units.csv").write_text("unit,kind\nEast,ward\nEast,icu\n")
@@ -101,7 +122,7 @@ def test_from_csv_files_to_a_validated_table(spark, tmp_path, capsys):
     assert pq.read_table(tmp_path / "again").to_pylist() == [row]
 
 
-def test_updating_exporting_and_comparing_from_the_command_line(spark, tmp_path):
+def test_updating_and_comparing_from_the_command_line(spark, tmp_path):
     source_dir = write_tables(tmp_path / "sources", chartevents=[chart(h.PULSE, "80")], patients=[{}])
     configs = {
         name: write_config(
@@ -120,8 +141,7 @@ def test_updating_exporting_and_comparing_from_the_command_line(spark, tmp_path)
     pq.write_table(h.to_arrow("admissions", [{"race": "ASIAN"}]), tmp_path / "delivery/admissions.parquet")
     assert main(["update", configs["new"], str(tmp_path / "delivery")]) == 0
 
-    assert main(["export", configs["new"], "patient", "--to", str(tmp_path / "plain")]) == 0
-    assert pq.read_table(tmp_path / "plain")["race_category"].to_pylist() == ["Asian"]
+    assert pq.read_table(tmp_path / "out/new/patient.parquet")["race_category"].to_pylist() == ["Asian"]
     assert main(["diff", str(tmp_path / "out"), "old", "new", "vitals", "--to", str(tmp_path / "diff")]) == 0
     assert_rows(pq.read_table(tmp_path / "diff", columns=["vital_value", "change"]), [(None, "added")])
     assert main(["validate", configs["new"]]) == 1

@@ -15,6 +15,7 @@ from tests.hospital import MISROUTED_SIGN, PULSE, UNLISTED_SIGN, chart, make_sou
 from wardloom.operators.small import local_frame
 from wardloom.plans.outputs import TABLES
 from wardloom.scratch import shared_folder
+from wardloom.sources import files
 from wardloom.sources.events import routed_events
 from wardloom.sources.mapping_files import SheetLayout, read_mapping_sheets
 from wardloom.sources.reader import Sources
@@ -42,6 +43,14 @@ def test_tables_are_found_in_module_folders_and_nan_is_null(spark, tmp_path):
         sources["charts"]
 
 
+def test_a_missing_column_fails_by_name_unless_it_is_optional(spark, tmp_path):
+    pq.write_table(to_arrow("labevents", [{}]).drop_columns("storetime"), tmp_path / "labevents.parquet")
+    pq.write_to_dataset(to_arrow("d_items", [{}]).drop_columns("fluid"), tmp_path / "d_items.parquet", ["linksto"])
+    with pytest.raises(ValueError, match=r"'labevents' .* lacks the columns \['storetime'\]"):
+        Sources(spark, str(tmp_path))["labevents"]
+    assert Sources(spark, str(tmp_path))["d_items"].first().fluid is None
+
+
 def test_a_separate_lab_dictionary_joins_the_main_one(spark, tmp_path):
     folder = write_tables(tmp_path, d_items=[{"itemid": 1, "label": "main", "linksto": "chartevents"}])
     lab_items = [{"itemid": 1, "label": "rival"}, {"itemid": 2, "label": "lab"}]
@@ -109,13 +118,55 @@ def test_staging_alters_nothing(spark, tmp_path, start, line_end):
     csv_dir = deliver(tmp_path, "hosp/labevents.csv.gz", start + line_end.join([*records, ""]))
     staged = stage_table(spark, csv_dir, str(tmp_path / "staged"), "labevents")
     expected = [
-        (1, 'a, "quoted\0"\r\nline\n\nand é', datetime(2031, 3, 9, 2, 30), 0.00001, None),
+        (1, 'a, "quoted\0"\r\nline\n\nand é', datetime(2031, 3, 9, 2, 30), 0.00001, "007"),
         (2, "# ends in \\", datetime(2031, 11, 2, 1, 30, 0, 250_000), None, None),
-        (3, " NULL ", None, -0.1, None),
+        (3, " NULL ", None, -0.1, "NULL"),
         (4, None, None, None, None),
     ]
-    assert_rows(staged.select("labevent_id", "comments", "charttime", "valuenum", "hadm_id"), expected)
-    assert set(pq.read_table(tmp_path / "staged/labevents.parquet")["specimen"].to_pylist()) == {"007", "NULL", None}
+    assert_rows(staged.select("labevent_id", "comments", "charttime", "valuenum", "specimen"), expected)
+
+
+def test_an_undeclared_column_takes_the_first_type_that_fits_all_its_values(spark, tmp_path):
+    cases = [
+        (["0", "+7", ""], "bigint"),
+        (["1", "9223372036854775808", "2"], "double"),
+        (["0.5", "-.5e3", "1."], "double"),
+        (["2031-03-09 02:30:00", "", "2031-11-02 01:30:00.25"], "timestamp_ntz"),
+        (["2031-03-09 02:30:00", "2031-02-30 00:00:00", ""], "string"),
+        *((["1", "2", misfit], "string") for misfit in ("007", "-01.5", " 3", "NaN", "1e999", "12d", "2031-03-09")),
+        (["", "", ""], "string"),
+    ]
+    columns = [[f"c.{number}", *values] for number, (values, _) in enumerate(cases)]
+    csv_dir = deliver(tmp_path, "omr.csv.gz", "\n".join(map(",".join, zip(*columns, strict=True))))
+    staged = stage_table(spark, csv_dir, str(tmp_path / "staged"), "omr")
+    assert [kind for _, kind in staged.dtypes] == [kind for _, kind in cases]
+    assert sorted(staged.toArrow()["c.2"].to_pylist()) == [-500.0, 0.5, 1.0]
+
+
+def test_the_hot_item_of_one_gzip_file_is_spread_over_several_files(spark, spark_settings, tmp_path):
+    spark_settings({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    csv_dir = deliver(tmp_path, "icu/chartevents.csv.gz", "itemid,hadm_id\n" + "7,1\n" * 4000)
+    staged = stage_table(spark, csv_dir, str(tmp_path / "staged"), "chartevents")
+    assert max(row["count"] for row in staged.groupBy("_metadata.file_name").count().collect()) < 2000
+
+
+def test_parquet_from_another_tool_wins_and_is_never_replaced(spark, tmp_path, caplog):
+    pq.write_to_dataset(to_arrow("patients", [{}] * 3), tmp_path / "patients.parquet", basename_template="part-{i}")
+    deliver(tmp_path, "hosp/patients.csv.gz", "subject_id\n1\n")
+    folder, written = deliver(tmp_path, "icu/icustays.csv.gz", "stay_id\n1\n2\n"), stamps(tmp_path)
+
+    def load(*tables, **options):
+        return [(origin, rows and rows.count()) for _, origin, rows in read_or_stage(spark, folder, tables, **options)]
+
+    with pytest.raises(FileNotFoundError, match="'icustays' is not in .* as parquet"):
+        load("icustays", demand="parquet")
+    assert load("transfers", "patients", "icustays") == [("missing", None), ("parquet", 3), ("csv", 2)]
+    assert "transfers" in caplog.text
+    assert load("icustays") == [("parquet", 2)] and load("patients", demand="csv") == [("csv", 1)]
+    with pytest.raises(FileExistsError):
+        stage_table(spark, folder, folder, "patients")
+    assert_rows(stage_tables(spark, folder, folder).select("action"), [("skipped",)] * 2)
+    assert stamps(tmp_path / "patients.parquet") == written
 
 
 @pytest.mark.parametrize("bad_row", ["one,M", "1", "1,M,surplus"])
@@ -131,7 +182,7 @@ def test_staging_skips_finished_tables_and_redoes_broken_ones(spark, tmp_path):
     deliver(tmp_path, "icu/caregivers.csv.gz/part-0.csv.gz", "caregiver_id\n01\n")
     csv_dir = deliver(tmp_path, "icu/caregivers.csv.gz/part-1.csv.gz", "caregiver_id\n02\n")
     staged = tmp_path / "staged"
-    assert read_or_stage(spark, csv_dir, str(staged), "patients").count() == 1
+    assert stage_table(spark, csv_dir, str(staged), "patients").count() == 1
     finished = stamps(staged)
     (staged / "caregivers.parquet/_temporary").mkdir(parents=True)
     (staged / "caregivers.parquet/part-0.parquet").write_text("cut short")
@@ -142,7 +193,6 @@ def test_staging_skips_finished_tables_and_redoes_broken_ones(spark, tmp_path):
         return rows_of(stage_tables(spark, csv_dir, str(staged), **options).select("table_name", "action", "row_count"))
 
     assert actions() == [("patients", "skipped", 1), ("caregivers", "staged", 2)]
-    assert read_or_stage(spark, csv_dir, str(staged), "patients").count() == 1
     with pytest.raises(FileExistsError):
         stage_table(spark, csv_dir, str(staged), "patients")
     with pytest.raises(ValueError, match="Unknown source table"):
@@ -166,8 +216,14 @@ def test_mapping_files_keep_their_order_and_their_oddities(spark, tmp_path):
         ("care_units", 1, None, "East", "icu", None, None, None),
     ]
     assert_rows(read_mapping_sheets(spark, str(tmp_path), layouts), expected)
-    with pytest.raises(Exception, match="vitals has over 3 columns"):
-        read_mapping_sheets(spark, str(tmp_path), layouts, max_columns=3).collect()
+
+
+def test_a_wide_sheet_with_spacers_and_line_ends_in_cells_loads_unaltered(spark, tmp_path):
+    spacers = "," * 70
+    lines = [f"itemid{spacers}decision,note", f'7{spacers}NO MAPPING,"one\r\ntwo"', "", f'8{spacers}"",a 5" tube']
+    (tmp_path / "vitals.csv").write_bytes("\r\n".join(lines).encode())
+    loaded = read_mapping_sheets(spark, str(tmp_path)).select("row_in_sheet", "itemid", "decision", "note")
+    assert_rows(loaded, [(1, 7, "NO MAPPING", "one\r\ntwo"), (2, 8, None, 'a 5" tube')])
 
 
 @pytest.fixture
@@ -177,41 +233,51 @@ def rows(spark):
 
 @pytest.fixture
 def table(spark, tmp_path):
-    schema = StructType.fromDDL("key string, value int")
-    return StoredTable(spark, str(tmp_path / "table"), schema, ["key"], snapshot_every=3)
+    return StoredTable(spark, str(tmp_path / "table"), StructType.fromDDL("key string, value int"))
 
 
-def test_upserts_replace_all_rows_of_a_key_and_leave_files_alone(table, rows):
+def test_upserts_replace_all_rows_of_a_key_for_any_reader(table, rows):
     table.write(rows(("a", 1), ("a", 1), ("b", 2), ("b", 3), ("c", 4), (None, 5)))
-    written, first_version = stamps(Path(table.path)), table.read()
     for _ in range(2):
-        table.upsert(rows(("b", 9), (None, 6), ("d", 7), ("d", 7)), also_clear=rows(("b", None), ("c", None)))
-        assert_rows(table.read(), [("a", 1), ("a", 1), ("b", 9), (None, 6), ("d", 7), ("d", 7)])
-    assert written.items() <= stamps(Path(table.path)).items()
-    assert first_version.count() == 6
+        keys = rows(("b", 0), ("c", 0), ("d", 0), (None, 0)).select("key")
+        table.upsert(rows(("b", 9), (None, 6), ("d", 7), ("d", 7)), keys)
+        assert_rows(pq.read_table(table.path), [("a", 1), ("a", 1), ("b", 9), (None, 6), ("d", 7), ("d", 7)])
 
 
-def test_snapshots_shorten_reading_without_changing_the_table(table, rows):
-    for value in range(4):
-        table.upsert(rows(("latest", value), (f"key {value}", value)))
-    assert_rows(table.read(), [("latest", 3), *[(f"key {value}", value) for value in range(4)]])
-    assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
-    table.write(rows(("fresh", 0)))
-    assert_rows(table.read(), [("fresh", 0)])
+def test_upserts_leave_other_files_alone_and_do_not_pile_up_their_own(table, rows, tmp_path):
+    table.write(rows(("a", 1), ("b", 2), ("c", 3)).repartitionByRange(3, "key"))
+    written = stamps(Path(table.path))
+    for value in range(3):
+        table.upsert(rows(("b", value)), rows(("b", value)).select("key"))
+    assert len(written.items() & stamps(Path(table.path)).items()) == 2
+    assert_rows(pq.read_table(list(stamps(tmp_path / "_replaced"))), [("b", 2)])
+    assert not stamps(tmp_path / "_drafts")
 
 
-def test_an_interrupted_write_is_never_read(spark, table, rows):
+def test_a_failed_change_leaves_the_table_as_it_was(spark, table, rows):
     failing = spark.range(4).selectExpr("'a' AS key", "int(if(id = 3, raise_error('lost'), id)) AS value")
-    with pytest.raises(Exception, match="lost"):
-        table.write(failing)
+    keys = rows(("a", 0)).select("key")
     with pytest.raises(FileNotFoundError):
-        table.read()
+        table.upsert(rows(("a", 1)), keys)
     table.write(rows(("a", 1)))
-    table.upsert(rows(("a", 2)))
-    next(Path(table.path).glob("_revisions/*/_SUCCESS")).unlink()
-    assert_rows(table.read(), [("a", 1)])
-    table.upsert(rows(("a", 3)))
-    assert_rows(table.read(), [("a", 3)])
+    for change in (lambda: table.write(failing), lambda: table.upsert(failing, keys)):
+        with pytest.raises(Exception, match="lost"):
+            change()
+        assert_rows(table.read(), [("a", 1)])
+
+
+@pytest.mark.parametrize("moves_done", [1, 3])
+def test_a_switch_that_is_cut_short_is_not_read_and_can_be_finished(table, rows, monkeypatch, moves_done):
+    table.write(rows(("a", 1), ("b", 2)).coalesce(1))
+    remaining = iter([files.move] * moves_done)
+    with monkeypatch.context() as patch, pytest.raises(StopIteration):
+        patch.setattr(files, "move", lambda *arguments: next(remaining)(*arguments))
+        table.upsert(rows(("a", 3)), rows(("a", 0)).select("key"), {"step": 1})
+    with pytest.raises(FileNotFoundError):
+        table.read()
+    table.recover()
+    assert_rows(table.read(), [("a", 3), ("b", 2)])
+    assert table.record() == {"step": 1}
 
 
 def test_only_a_single_machine_falls_back_to_a_local_folder():

@@ -1,6 +1,7 @@
 """Streams store what the same job gives as a batch, across stops and replayed batches."""
 
 import random
+from datetime import datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -11,7 +12,7 @@ from tests.comparison import assert_rows, rows_of
 from tests.hospital import at, chart, make_sources
 from wardloom.sources.reader import Sources
 from wardloom.streaming.feeds import read_feed
-from wardloom.streaming.live_tables import LIVE_TABLES, live_latest_vitals, live_tracheostomy_onset
+from wardloom.streaming.live_tables import LIVE_TABLES, live_crrt_matches, live_latest_vitals, live_tracheostomy_onset
 
 FEEDS = ("chartevents", "labevents", "procedureevents")
 
@@ -69,6 +70,20 @@ def test_a_running_stream_follows_its_feed(spark, tmp_path):
         query.stop()
 
 
+def test_a_session_without_a_real_end_matches_its_readings_from_little_state(spark, tmp_path):
+    session = {"itemid": 225802, "starttime": at(0), "endtime": datetime(9999, 12, 31)}
+    arrivals = {"procedureevents": [session], "chartevents": [chart(226457, "1", at(hour)) for hour in (-2, 5, 90_000)]}
+    for table, rows in arrivals.items():
+        (tmp_path / table).mkdir()
+        pq.write_table(h.to_arrow(table, rows), tmp_path / table / "first.parquet")
+    feeds = {table: read_feed(spark, table, str(tmp_path / table)) for table in arrivals}
+    live, stored = live_crrt_matches(make_sources(spark).with_frames(**feeds)), str(tmp_path / "stored")
+    query = live.start(stored, state_partitions=2)
+    query.awaitTermination()
+    assert_rows(live.read(stored).select("charttime"), [(at(5),), (at(90_000),)])
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] < 20
+
+
 def test_the_latest_observation_wins_and_not_the_latest_entry(spark):
     events = [
         chart(h.PULSE, "70", at(1), storetime=at(90)),

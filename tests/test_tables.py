@@ -240,12 +240,11 @@ def test_flaws_are_counted_while_a_table_is_written(spark, tmp_path, table, flaw
     texts = [(h.PULSE, "?"), (h.PULSE, "?"), (h.PULSE, None), (h.CELSIUS, "warm"), (h.PEEP, "?"), (h.MODE, "None")]
     events = [chart(*entry) for entry in [*texts, (h.DEVICE, "Hood")]]
     sources = make_sources(spark, chartevents=events, admissions=[{"race": "WHITE"}, {"race": "ASIAN"}])
-    assert OutputFolder(spark, str(tmp_path)).build(table, sources) == flaws
+    output = OutputFolder(spark, str(tmp_path))
+    assert output.build(table, sources) == output.table(table).record()["flaws"] == flaws
 
 
-def test_counts_that_never_arrive_do_not_block_a_build(spark):
+def test_counts_that_spark_never_reports_are_computed(spark):
     tally = Tally()
-    counted = tally.count(spark.range(3), odd="id % 2 = 1")
-    assert tally.totals(timeout=0.1) == {}
-    counted.collect()
-    assert tally.totals() == {"odd": 1}
+    tally.count(spark.range(3), odd="id % 2 = 1")
+    assert tally.totals(patience=0.1) == {"odd": 1}

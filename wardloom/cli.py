@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardloom.jobs import JOBS, JOBS_BY_TOPIC, summary_of
 from wardloom.plans.config import RunConfig
-from wardloom.plans.incremental import merge_vitals, upsert_patients
+from wardloom.plans.incremental import DELIVERABLE_TABLES, apply_delivery
 from wardloom.plans.outputs import STANDARD_TABLES, TABLES
 from wardloom.plans.runner import RunFailed, describe_run, open_output, open_sources, run_builds
 from wardloom.plans.versions import diff_versions
@@ -54,27 +54,19 @@ def _stage(args: argparse.Namespace) -> int:
 
 
 def _update(args: argparse.Namespace) -> int:
-    """Merge a delivery of chart events, patients or admissions into the written vitals and patient tables."""
+    """Bring the written tables up to date with a delivery of new source rows."""
     spark = build_session()
+    delivered = Sources(spark, args.delivery_dir)
+    delivery = {table: delivered[table] for table in DELIVERABLE_TABLES if table in delivered}
     sources, output = open_sources(spark, args.config), open_output(spark, args.config)
-    delivery = Sources(spark, args.delivery_dir)
-    people = ("patients", "admissions")
-    if not any(table in delivery for table in ("chartevents", *people)):
-        log.error("There is nothing to merge in %s", args.delivery_dir)
+    try:
+        apply_delivery(output, sources, delivery, args.config.selected_tables, args.name)
+    except (FileNotFoundError, ValueError) as refusal:
+        log.error("%s was not applied: %s", args.delivery_dir, refusal)
         return 1
-    if "chartevents" in delivery:
-        merge_vitals(output.table("vitals"), sources, delivery["chartevents"])
-    if any(table in delivery for table in people):
-        patients, admissions = (delivery[table] if table in delivery else sources[table].limit(0) for table in people)
-        upsert_patients(output.table("patient"), sources, patients, admissions)
     return 0
 
 
-def _export(args: argparse.Namespace) -> int:
-    """Give a written table with its updates applied, as plain Parquet that any tool can read."""
-    return _emit(open_output(build_session(), args.config).table(args.table).read(), args)
-
-
 def _diff(args: argparse.Namespace) -> int:
     """List the rows of a table that differ between two output versions."""
     return _emit(diff_versions(build_session(), args.output_root, args.table, args.old_name, args.new_name), args)
@@ -160,8 +152,8 @@ def _parser() -> argparse.ArgumentParser:
     stage = command(_stage, "csv_dir", "source_dir")
     stage.add_argument("--tables", nargs="+", help="default: all that were delivered")
     stage.add_argument("--overwrite", action="store_true", help="also redo the finished tables")
-    command(_update, "config", "delivery_dir", has_result=False)
-    command(_export, "config").add_argument("table", choices=TABLES)
+    update = command(_update, "config", "delivery_dir", has_result=False)
+    update.add_argument("--name", help="tells this delivery from another with the same rows")
     command(_diff, "output_root", "old_name", "new_name").add_argument("table", choices=TABLES)
     run = command(_run)
     run.add_argument("job", choices=JOBS, metavar="job")

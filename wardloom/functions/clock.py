@@ -7,7 +7,7 @@ so these helpers count microseconds instead. They take the names of columns.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -67,12 +67,18 @@ class LocalClock:
     zone: str = "America/New_York"
     standard_offset_hours: float = -5
     daylight_saving_until: int = 2037
+    resolves_repeated_hour: bool = False
+
+    def resolving_repeated_hour(self) -> LocalClock:
+        """This clock, but reading a time in the repeated hour as its first occurrence instead of as unknown."""
+        return replace(self, resolves_repeated_hour=True)
 
     def to_utc(self, local: str) -> Column:
         """The instant of a wall-clock time: null in the repeated hour, the gap's end in the skipped one."""
         on_standard_time = f"{_face(local)} - {round(self.standard_offset_hours * HOUR)}L"
         # Time within an hour that lasts 0, 1 or 2 real hours counts as nothing, as itself, or is unknown.
-        within_hour = f"pmod({_face(local)}, {HOUR}) * get(array(0, 1), {self._real_hours(local)})"
+        counts_as = "array(0, 1, 1)" if self.resolves_repeated_hour else "array(0, 1)"
+        within_hour = f"pmod({_face(local)}, {HOUR}) * get({counts_as}, {self._real_hours(local)})"
         on_zone_time = f"{self._hour_start(local)} + {within_hour}"
         return F.expr(f"timestamp_micros(if({self._is_flat(local)}, {on_standard_time}, {on_zone_time}))")
 

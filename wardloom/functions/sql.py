@@ -4,6 +4,8 @@ Those modules restate the jobs as plain single-machine SQL over the source table
 self-joins and exact aggregates. They are documentation that runs, and the tests hold the jobs to them.
 """
 
+import re
+
 
 def in_skipped_hour(local: str) -> str:
     """From 02:00 on the second Sunday of March."""
@@ -40,6 +42,11 @@ def utc(local: str) -> str:
     END"""
 
 
+def resolving_repeated_hour(query: str) -> str:
+    """The query with every :func:`utc` in it reading the repeated hour as daylight time."""
+    return re.sub(r"WHEN \(month\(.*\) = 11 AND .* THEN NULL", "", query)
+
+
 def numeral(text: str) -> str:
     pattern = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
     return f"CASE WHEN regexp_full_match(trim({text}, ' '), '{pattern}') THEN TRY_CAST({text} AS DOUBLE) END"

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 
 from pyspark.ml.classification import DecisionTreeClassifier
@@ -11,13 +10,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardloom.models.features import feature_quantiles, holdout_split
+from wardloom.models.results import store_predictions
 from wardloom.scratch import checkpoint
 from wardloom.sources.reader import Sources
 from wardloom.tables.respiratory import respiratory_support_table
 from wardloom.tables.schemas import RESPIRATORY_SETTINGS
 
-log = logging.getLogger(__name__)
-
 _IDENTITY = ("hospitalization_id", "recorded_dttm", "device_category", "split")
 
 
@@ -56,11 +54,10 @@ def holdout_accuracy(predictions: DataFrame) -> float | None:
     return test.agg(F.expr("avg(int(predicted_category <=> device_category))")).first()[0]
 
 
-def impute_device_category(spark: SparkSession, source: str | Sources) -> DataFrame:
-    """A predicted device for every snapshot with a setting. The accuracy on held-out hospitalizations is logged."""
+def impute_device_category(spark: SparkSession, source: str | Sources, output_dir: str | None = None) -> DataFrame:
+    """A predicted device for every snapshot with a setting, stored with the accuracy on held-out hospitalizations."""
     predictions = predict_devices(respiratory_support_table(Sources.of(spark, source)))
-    log.info("Device model's accuracy on test hospitalizations: %s", holdout_accuracy(predictions))
-    return predictions
+    return store_predictions(predictions, {"accuracy": holdout_accuracy(predictions)}, "predicted_devices", output_dir)
 
 
 def _categorical_features(cuts: dict[str, list[float]]) -> Column:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
@@ -12,11 +10,10 @@ from pyspark.sql import functions as F
 
 from wardloom.analysis.cohort import LAB_FEATURES, VITAL_FEATURES, first_day_cohort
 from wardloom.models.features import feature_quantiles, holdout_split
+from wardloom.models.results import store_predictions
 from wardloom.scratch import checkpoint
 from wardloom.sources.reader import Sources
 
-log = logging.getLogger(__name__)
-
 FEATURES = ("age", *VITAL_FEATURES, *LAB_FEATURES)
 
 
@@ -52,11 +49,10 @@ def holdout_quality(scored: DataFrame) -> dict[str, float | None]:
     return {**overview.asDict(), "auc": auc}
 
 
-def predict_hospital_mortality(spark: SparkSession, source: str | Sources) -> DataFrame:
-    """Every ICU stay's predicted risk of death in hospital. The quality on held-out patients is logged."""
+def predict_hospital_mortality(spark: SparkSession, source: str | Sources, output_dir: str | None = None) -> DataFrame:
+    """Every ICU stay's predicted risk of death in hospital, stored with the quality on held-out patients."""
     scored = score_mortality(first_day_cohort(Sources.of(spark, source)))
-    log.info("Mortality model on test patients: %s", holdout_quality(scored))
-    return scored
+    return store_predictions(scored, holdout_quality(scored), "mortality_risks", output_dir)
 
 
 def _tamed(feature: str, low: float, median: float, high: float) -> Column:

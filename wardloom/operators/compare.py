@@ -2,10 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Collection
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def row_hash(columns: Collection[str]) -> Column:
+    """A 64-bit hash of a row. Spark's hashes skip nulls, so their places go in as well."""
+    return F.expr(f"xxhash64({', '.join(f'`{name}`, isnull(`{name}`)' for name in columns)})")
+
+
 def diff_rows(old: DataFrame, new: DataFrame) -> DataFrame:
     """Each distinct row whose ``old_count`` and ``new_count`` differ, as the ``change`` added or removed.
 

@@ -27,6 +27,7 @@ class RunConfig:
         mapping_dir: Mapping sheets as CSV files, used instead of the ``mapping_rows`` table.
         mapping_layouts: File names and headers of the sheets that deviate from the standard ones.
         table_options: Keyword arguments for a table's builder.
+        cluster_output: Whether to keep each hospitalization in few files, which makes updates cheap.
         max_concurrent_builds: How many tables are submitted to Spark at once.
     """
 
@@ -42,6 +43,7 @@ class RunConfig:
     mapping_layouts: Mapping[str, SheetLayout] = field(default_factory=dict)
     clock: LocalClock = US_EASTERN
     table_options: Mapping[str, Mapping[str, object]] = field(default_factory=dict)
+    cluster_output: bool = False
     max_concurrent_builds: int = 4
 
     def __post_init__(self) -> None:

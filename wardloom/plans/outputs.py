@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+import json
 import logging
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import asdict, dataclass
 from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from wardloom.sources.reader import Sources
-from wardloom.sources.stored_table import StoredTable
+from wardloom.plans.ledger import Ledger
+from wardloom.sources.reader import VOCABULARY_TABLES, Sources
+from wardloom.sources.stored_table import StoredTable, cluster_by
 from wardloom.tables import schemas
 from wardloom.tables.adt import adt_table
 from wardloom.tables.assessments import patient_assessments_table
@@ -30,29 +32,54 @@ log = logging.getLogger(__name__)
 
 
 class TableSpec(NamedTuple):
-    """How a table is built, what it looks like, and by which keys it can be updated in place."""
+    """How a table is built, what it looks like, and which source tables it reads besides the vocabulary.
+
+    The rows of one ``unit``, a hospitalization or a patient, can be rebuilt without those of any other.
+    """
 
     build: Callable[..., DataFrame]
     schema: StructType
-    update_keys: Sequence[str] = ()
+    inputs: Sequence[str]
+    unit: str = "hadm_id"
+
+    @property
+    def key(self) -> str:
+        """The output column that holds the unit."""
+        return {"hadm_id": "hospitalization_id", "subject_id": "patient_id"}[self.unit]
+
+    def recipe(self, sources: Sources, options: Mapping[str, object]) -> dict:
+        """Everything that decides the table's rows, as it reads back from JSON."""
+        inputs = {table: sources.origin(table) for table in (*self.inputs, *VOCABULARY_TABLES)}
+        recipe = {"inputs": inputs, "clock": asdict(sources.clock), "only": sources.vocabulary.focus, "options": options}
+        return json.loads(json.dumps(recipe, default=sorted))
 
 
 STANDARD_TABLES = {
-    "patient": TableSpec(patient_table, schemas.PATIENT, ["patient_id"]),
-    "hospitalization": TableSpec(hospitalization_table, schemas.HOSPITALIZATION),
-    "adt": TableSpec(adt_table, schemas.ADT),
-    "vitals": TableSpec(vitals_table, schemas.VITALS, ["hospitalization_id", "recorded_dttm"]),
-    "labs": TableSpec(labs_table, schemas.LABS),
-    "patient_assessments": TableSpec(patient_assessments_table, schemas.PATIENT_ASSESSMENTS),
-    "respiratory_support": TableSpec(respiratory_support_table, schemas.RESPIRATORY_SUPPORT),
-    "medication_admin_continuous": TableSpec(medication_admin_continuous_table, schemas.MEDICATION_ADMIN_CONTINUOUS),
-    "position": TableSpec(position_table, schemas.POSITION),
+    "patient": TableSpec(patient_table, schemas.PATIENT, ["patients", "admissions"], "subject_id"),
+    "hospitalization": TableSpec(
+        hospitalization_table, schemas.HOSPITALIZATION, ["patients", "admissions"], "subject_id"
+    ),
+    "adt": TableSpec(adt_table, schemas.ADT, ["transfers"]),
+    "vitals": TableSpec(vitals_table, schemas.VITALS, ["chartevents"]),
+    "labs": TableSpec(labs_table, schemas.LABS, ["labevents", "chartevents"]),
+    "patient_assessments": TableSpec(
+        patient_assessments_table, schemas.PATIENT_ASSESSMENTS, ["chartevents", "icustays"]
+    ),
+    "respiratory_support": TableSpec(
+        respiratory_support_table, schemas.RESPIRATORY_SUPPORT, ["chartevents", "procedureevents"]
+    ),
+    "medication_admin_continuous": TableSpec(
+        medication_admin_continuous_table, schemas.MEDICATION_ADMIN_CONTINUOUS, ["inputevents"]
+    ),
+    "position": TableSpec(position_table, schemas.POSITION, ["chartevents"]),
 }
 
 TABLES = {
     **STANDARD_TABLES,
-    "crrt_events": TableSpec(crrt_events_table, schemas.CRRT_EVENTS),
-    "adt_with_location_type": TableSpec(partial(adt_table, with_location_type=True), schemas.ADT_WITH_LOCATION_TYPE),
+    "crrt_events": TableSpec(crrt_events_table, schemas.CRRT_EVENTS, ["chartevents"]),
+    "adt_with_location_type": TableSpec(
+        partial(adt_table, with_location_type=True), schemas.ADT_WITH_LOCATION_TYPE, ["transfers"]
+    ),
 }
 
 
@@ -68,15 +95,26 @@ class OutputFolder:
         """The version called ``name`` under ``root``; by default it is named after the format's version."""
         return cls(spark, f"{root.rstrip('/')}/{name or 'format-' + schemas.FORMAT_VERSION}")
 
+    @property
+    def ledger(self) -> Ledger:
+        return Ledger(self.spark, f"{self.path}/_deliveries")
+
     def table(self, name: str) -> StoredTable:
-        spec = TABLES[name]
-        return StoredTable(self.spark, f"{self.path}/{name}.parquet", spec.schema, spec.update_keys)
-
-    def build(self, name: str, sources: Sources, **options: object) -> dict[str, int]:
-        """Build a table and write it in place of any earlier one. Returns the flaws counted on the way."""
-        tally = Tally()
-        table = self.table(name)
-        table.write(TABLES[name].build(sources, tally, **options))
-        flaws = tally.totals()
+        return StoredTable(self.spark, f"{self.path}/{name}.parquet", TABLES[name].schema)
+
+    def build(self, name: str, sources: Sources, clustered: bool = False, **options: object) -> dict[str, int]:
+        """Build a table and write it in place of any earlier one. Returns the flaws counted on the way.
+
+        The table's record keeps those counts and its recipe. ``clustered`` spends a shuffle on putting each patient or
+        hospitalization into few files, so that even the first update rewrites little.
+        """
+        spec, table, tally = TABLES[name], self.table(name), Tally()
+        record = {"recipe": spec.recipe(sources, options), "deliveries": []}
+        record["deliveries_before_build"] = earlier = self.ledger.entries()
+        if earlier:
+            log.warning("%s will hold only what the sources do, and not the earlier deliveries %s", name, earlier)
+        rows = spec.build(sources, tally, **options)
+        table.write(cluster_by(rows, spec.key) if clustered else rows, lambda: {**record, "flaws": tally.totals()})
+        flaws = table.record()["flaws"]
         log.info("Wrote %s, counting %s", table.path, flaws)
         return flaws

@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 from wardloom.concurrency import run_concurrently
 from wardloom.operators.small import local_frame
 from wardloom.plans.config import RunConfig
-from wardloom.plans.outputs import OutputFolder
+from wardloom.plans.outputs import TABLES, OutputFolder
 from wardloom.scratch import new_folder
 from wardloom.sources import files
 from wardloom.sources.catalog import COLUMNS
+from wardloom.sources.drafts import is_whole
 from wardloom.sources.mapping_files import as_mapping_rows, read_mapping_sheets
 from wardloom.sources.reader import Sources
 from wardloom.sources.staging import delivered_tables, stage_tables
@@ -65,7 +66,7 @@ def open_output(spark: SparkSession, config: RunConfig) -> OutputFolder:
 def run_builds(spark: SparkSession, config: RunConfig, resume: bool = False) -> list[Outcome]:
     """Build and write the selected tables. They are independent, so one failure does not stop the others.
 
-    With ``resume``, the tables that the last run finished are kept and only the rest is built.
+    With ``resume``, the tables that the last run finished are kept if their inputs and options are still the same.
     """
     output = open_output(spark, config)
     marker = f"{output.path}/{_RUN_MARKER}"
@@ -77,13 +78,19 @@ def run_builds(spark: SparkSession, config: RunConfig, resume: bool = False) ->
         stage_tables(spark, config.csv_dir, config.source_dir, used_by_jobs, config.overwrite_staged)
     sources = open_sources(spark, config)
 
+    def is_current(name: str, options: Mapping[str, object]) -> bool:
+        table = output.table(name)
+        finished = files.modified_at(spark, f"{table.path}/{files.SUCCESS_MARKER}") or -1
+        is_of_this_run = is_whole(spark, table.path) and finished >= run_started
+        return is_of_this_run and table.record().get("recipe") == TABLES[name].recipe(sources, options)
+
     def attempt(name: str) -> Outcome:
-        finished = files.finished_at(spark, output.table(name).path)
-        if resume and finished is not None and finished >= run_started:
+        options = config.table_options.get(name, {})
+        if resume and is_current(name, options):
             log.info("Kept %s, which is finished", name)
-            return Outcome(name, "kept")
+            return Outcome(name, "kept", output.table(name).record()["flaws"])
         try:
-            return Outcome(name, "built", output.build(name, sources, **config.table_options.get(name, {})))
+            return Outcome(name, "built", output.build(name, sources, config.cluster_output, **options))
         except Exception as error:
             log.exception("Could not build %s; going on with the other tables", name)
             return Outcome(name, "failed", error=error)

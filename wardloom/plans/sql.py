@@ -2,7 +2,7 @@
 
 from wardloom.tables import sql as tables
 
-_BUILT = (
+BUILT_TABLES = (
     ("patient", tables.PATIENT, 11, "patient_id"),
     ("hospitalization", tables.HOSPITALIZATION, 17, "hospitalization_id"),
     ("adt", tables.ADT, 7, "hospitalization_id"),
@@ -18,5 +18,5 @@ FULL_RUN_REPORT = " UNION ALL ".join(
     f"""SELECT '{name}' AS table_name, 'built' AS status, count(*) AS row_count, {columns} AS column_count,
                count(DISTINCT {id_column}) AS id_count
         FROM ({rows})"""
-    for name, rows, columns, id_column in _BUILT
+    for name, rows, columns, id_column in BUILT_TABLES
 )

@@ -23,6 +23,7 @@ from wardloom.operators.rules import (
 from wardloom.plans.outputs import STANDARD_TABLES
 from wardloom.scores.breathing_trials import OUTCOME_CATEGORY, OUTCOMES, REASON_CATEGORY, breathing_trial_rows
 from wardloom.scratch import checkpoint, new_folder
+from wardloom.sources.drafts import replace_table
 from wardloom.sources.reader import Sources
 from wardloom.sources.vocabulary import Vocabulary
 from wardloom.tables.assessments import patient_assessments_table
@@ -141,7 +142,7 @@ def validate_respiratory_support(
     sources = Sources.of(spark, source)
     table = checkpoint(respiratory_support_table(sources))
     listing = f"{report_dir or new_folder(spark, 'report')}/rows_without_payload.parquet"
-    rows_without_payload(table).write.mode("overwrite").parquet(listing)
+    replace_table(rows_without_payload(table), listing)
     log.info("Listed the respiratory rows without payload, with their share, in %s", listing)
     return check_table("respiratory_support", table, sources.vocabulary)
 

@@ -15,15 +15,16 @@ MODULES = {
     ),
 }
 
-# The curators' mapping sheets, stacked in one table. It belongs to no module.
+# The curators' mapping sheets, stacked in one table, and the pharmacy's dose units. They belong to no module.
 MAPPING_TABLE = "mapping_rows"
+DOSE_TIERS_TABLE = "dose_tiers"
 
 _STAY_EVENT = {"subject_id": "bigint", "hadm_id": "bigint", "stay_id": "bigint", "itemid": "bigint"}
 _CHARTED = {"charttime": "timestamp_ntz", "storetime": "timestamp_ntz"}
 _INTERVAL = {"starttime": "timestamp_ntz", "endtime": "timestamp_ntz"}
 _STAY = {"intime": "timestamp_ntz", "outtime": "timestamp_ntz"}
 
-# The columns that jobs read. Files may have narrower numbers and more columns; missing ones read as null.
+# The columns that jobs read. Files may have narrower numbers and more columns.
 COLUMNS = {
     "patients": {
         "subject_id": "bigint",
@@ -102,6 +103,15 @@ COLUMNS = {
         "ordercategorydescription": "string",
     },
     "ingredientevents": {**_STAY_EVENT, **_INTERVAL, "rate": "double", "amount": "double"},
+    "outputevents": {**_STAY_EVENT, **_CHARTED, "value": "double", "valueuom": "string"},
+    DOSE_TIERS_TABLE: {
+        "line_no": "bigint",
+        "med_category": "string",
+        "dose_unit": "string",
+        "base_points": "bigint",
+        "three_above": "double",
+        "four_above": "double",
+    },
     MAPPING_TABLE: {
         "line_no": "bigint",
         "sheet": "string",
@@ -114,6 +124,9 @@ COLUMNS = {
     },
 }
 
+# Declared columns that a table may lack, and that then read as null. Lab tests may have a dictionary of their own.
+OPTIONAL_COLUMNS = {"d_items": ("fluid",), MAPPING_TABLE: ("note",)}
+
 
 def module_of(table: str) -> str:
     """The module folder that a table is delivered in."""

@@ -7,13 +7,31 @@ in that table; events of unlisted items, and strays in another table, are not tr
 from __future__ import annotations
 
 from collections.abc import Collection
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardloom.operators.lookup import Lookup
+from wardloom.operators.lookup import Lookup, lookup_of
 from wardloom.sources.reader import Sources
 
+# The ICU event tables, each with the name that its column ``value`` gets when they are stacked.
+_VALUE_NAMES = {
+    "chartevents": "value_text",
+    "procedureevents": "value_number",
+    "outputevents": "value_number",
+    "datetimeevents": "value_time",
+    "inputevents": "value",
+    "ingredientevents": "value",
+}
+ITEM_COLUMNS = ("label", "abbreviation", "linksto", "category", "unitname", "param_type")
+EVENT_COLUMNS = (
+    "subject_id", "hadm_id", "stay_id", "charttime", "starttime", "endtime", "storetime", "value_text", "value_number",
+    "value_time", "valuenum", "valueuom", "orderid", "linkorderid", "statusdescription", "rate", "rateuom", "amount",
+    "amountuom", "totalamount", "totalamountuom", "originalamount", "originalrate", "ordercategoryname",
+    "secondaryordercategoryname", "ordercategorydescription",
+)
+
 
 def routed_events(sources: Sources, table: str, items: Collection[int] | Lookup, **from_dictionary: str) -> DataFrame:
     """The routed events of ``items`` in one table, plus dictionary columns as ``new_column="column"``."""
@@ -26,6 +44,28 @@ def routed_events(sources: Sources, table: str, items: Collection[int] | Lookup,
     return routes.attach(routed, "itemid", **from_dictionary) if from_dictionary else routed
 
 
+def all_routed_events(sources: Sources, table: str) -> DataFrame:
+    return sources.vocabulary.items_of(table).restrict(sources[table], "itemid")
+
+
+def full_events(sources: Sources, items: Collection[int] | DataFrame) -> DataFrame:
+    """The routed events of some items from every ICU event table, with all their columns and the dictionary's.
+
+    ``items`` are ids, or a table with an ``itemid``, such as a search result. Each table is scanned for its own items.
+    """
+    if isinstance(items, DataFrame):
+        entries = sources.dictionary.join(items.select("itemid"), "itemid", "left_semi")
+    else:
+        entries = sources.dictionary.where(F.col("itemid").isin(*items))
+    wanted = lookup_of(entries, "itemid")
+    tables = [
+        routed_events(sources, table, wanted).withColumnRenamed("value", name) for table, name in _VALUE_NAMES.items()
+    ]
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
+    described = wanted.attach(stacked, "itemid", **{column: column for column in ITEM_COLUMNS})
+    return described.select("itemid", *ITEM_COLUMNS, *EVENT_COLUMNS)
+
+
 def point_events(sources: Sources, items: Collection[int] | Lookup, **from_dictionary: str) -> DataFrame:
     """The routed chart and procedure events of ``items`` in one shape. A procedure counts when it ends."""
     shared = ["itemid", *from_dictionary, "hadm_id", "stay_id"]

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardloom.functions.clock import SECOND, micros_between, wall_micros
+from wardloom.functions.columns import any_of
 from wardloom.functions.text import matches_keyword
 from wardloom.operators.lookup import lookup_of
 from wardloom.operators.timeline import Timeline, running_max, running_sum, scan, split_crowded_slices
 from wardloom.sources.catalog import MAPPING_TABLE
-from wardloom.sources.events import point_events
+from wardloom.sources.events import full_events, point_events
 from wardloom.sources.reader import Sources
 from wardloom.sources.vocabulary import effective_mappings
 
@@ -38,6 +41,18 @@ def extract_item_events(spark: SparkSession, source: str | Sources, keyword: str
     return point_events(sources, lookup_of(hits, "itemid"), label="label").drop("storetime")
 
 
+def extract_full_item_events(
+    spark: SparkSession,
+    source: str | Sources,
+    keywords: Sequence[str] = ("velaphrine", "dialysis"),
+    item_ids: Sequence[int] | None = None,
+) -> DataFrame:
+    """The complete events, from every ICU event table, of the given items or of those whose label has a keyword."""
+    sources = Sources.of(spark, source)
+    hits = sources.dictionary.where(any_of(matches_keyword("label", keyword) for keyword in keywords))
+    return full_events(sources, hits if item_ids is None else item_ids)
+
+
 def number_events(events: DataFrame) -> DataFrame:
     """Number each hospitalization's chart events in order, and measure the gap to the one before."""
     timeline = Timeline(["hadm_id"], wall_micros("charttime"), ["storetime", "itemid", "value"])

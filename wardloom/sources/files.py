@@ -1,4 +1,4 @@
-"""Looking at files on whatever file system Spark reads: local, HDFS or an object store."""
+"""Working with files on whatever file system Spark reads: local, HDFS or an object store."""
 
 from __future__ import annotations
 
@@ -7,11 +7,15 @@ from contextlib import closing
 from pyspark.sql import SparkSession
 
 # Spark creates this file as the last act of a successful write.
-_SUCCESS_MARKER = "_SUCCESS"
+SUCCESS_MARKER = "_SUCCESS"
+
+
+def _java(spark: SparkSession, name: str):
+    return getattr(spark._jvm, f"org.apache.{name}")
 
 
 def _resolve(spark: SparkSession, path: str):
-    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    hadoop_path = _java(spark, "hadoop.fs.Path")(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
@@ -28,12 +32,33 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(hadoop_path))
 
 
+def is_data(name: str) -> bool:
+    """Whether readers of a table take a file or folder of this name for part of it."""
+    return not name.startswith(("_", "."))
+
+
 def modified_at(spark: SparkSession, path: str) -> int | None:
     """When a file was last written, in milliseconds on the file system's clock; ``None`` if it is missing."""
     system, hadoop_path = _resolve(spark, path)
     return system.getFileStatus(hadoop_path).getModificationTime() if system.exists(hadoop_path) else None
 
 
+def describe(spark: SparkSession, path: str) -> str:
+    """A line that changes when the file or folder is replaced or added to: its full path, size and time."""
+    system, hadoop_path = _resolve(spark, path)
+    status, size = system.getFileStatus(hadoop_path), system.getContentSummary(hadoop_path).getLength()
+    return f"{status.getPath().toString()}: {size} bytes, modified {status.getModificationTime()}"
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """A small UTF-8 file; ``None`` if it is missing."""
+    system, hadoop_path = _resolve(spark, path)
+    if not system.exists(hadoop_path):
+        return None
+    with closing(system.open(hadoop_path)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small UTF-8 file."""
     system, hadoop_path = _resolve(spark, path)
@@ -41,17 +66,41 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(text.encode())
 
 
-def finished_at(spark: SparkSession, table_path: str) -> int | None:
-    """When Spark finished writing a table; ``None`` if it never did."""
-    return modified_at(spark, f"{table_path}/{_SUCCESS_MARKER}")
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder. That counts as done if the source is gone or the target is there."""
+    system, origin = _resolve(spark, source)
+    _, destination = _resolve(spark, target)
+    if system.exists(origin) and not system.exists(destination):
+        system.mkdirs(destination.getParent())
+        if not system.rename(origin, destination):
+            raise OSError(f"Could not move {source} to {target}")
 
 
-def is_half_written(spark: SparkSession, table_path: str) -> bool:
-    """Whether Spark began to write a table and never finished. Tables from other tools never look so."""
-    return exists(spark, f"{table_path}/_temporary") and not is_finished(spark, table_path)
+def remove(spark: SparkSession, path: str) -> None:
+    """Only for what this run has made itself."""
+    system, hadoop_path = _resolve(spark, path)
+    system.delete(hadoop_path, True)
 
 
-def is_finished(spark: SparkSession, table_path: str) -> bool:
-    """Whether a path holds a whole table: a single file, or a folder whose write ran to its end."""
+def first_data_file(spark: SparkSession, table_path: str) -> str | None:
+    """Any one file of a table, which may be that file itself or a folder of any depth."""
     system, hadoop_path = _resolve(spark, table_path)
-    return system.isFile(hadoop_path) or exists(spark, f"{table_path}/{_SUCCESS_MARKER}")
+    if system.isFile(hadoop_path):
+        return table_path
+    entries = system.listStatusIterator(hadoop_path)
+    while entries.hasNext():
+        name = entries.next().getPath().getName()
+        if is_data(name) and (found := first_data_file(spark, f"{table_path}/{name}")):
+            return found
+    return None
+
+
+def parquet_columns(spark: SparkSession, file: str) -> list[str]:
+    """The column names in a file's footer, and of the partition folders above it. This starts no Spark job."""
+    opened = _java(spark, "parquet.hadoop.util.HadoopInputFile").fromPath(
+        _resolve(spark, file)[1], spark._jsc.hadoopConfiguration()
+    )
+    with closing(_java(spark, "parquet.hadoop.ParquetFileReader").open(opened)) as reader:
+        schema = reader.getFileMetaData().getSchema()
+    partitions = [folder.partition("=")[0] for folder in file.split("/")[:-1] if "=" in folder]
+    return [*(schema.getFieldName(place) for place in range(schema.getFieldCount())), *partitions]

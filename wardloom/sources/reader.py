@@ -4,16 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Collection, Mapping
 from copy import copy
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardloom.functions.clock import US_EASTERN, LocalClock
 from wardloom.sources import files
-from wardloom.sources.catalog import COLUMNS, MAPPING_TABLE, module_of, schema_of
+from wardloom.sources.catalog import COLUMNS, DOSE_TIERS_TABLE, MAPPING_TABLE, OPTIONAL_COLUMNS, module_of, schema_of
+from wardloom.sources.drafts import is_whole
 from wardloom.sources.vocabulary import MAX_LOCAL_ROWS, Vocabulary
 
-_VOCABULARY_TABLES = {MAPPING_TABLE, "d_items", "d_labitems"}
+VOCABULARY_TABLES = (MAPPING_TABLE, "d_items", "d_labitems")
 
 
 class Sources:
@@ -36,6 +38,7 @@ class Sources:
         self._folder = folder
         self._paths = paths or {}
         self._tables: dict[str, DataFrame] = {}
+        self._given: frozenset[str] = frozenset()
         self._max_local_vocabulary = max_local_vocabulary
         self.vocabulary = self._open_vocabulary()
 
@@ -65,11 +68,29 @@ class Sources:
         """Where a table is stored, if it is."""
         return next((path for path in self._candidates(table) if files.exists(self.spark, path)), None)
 
+    def origin(self, table: str) -> list[str]:
+        """Lines that describe where a table's rows come from, and that change when those files do."""
+        if table in self._given:
+            paths = sorted(map(unquote, self[table].inputFiles()))
+        else:
+            paths = filter(None, [self.locate(table)])
+        return [files.describe(self.spark, path) for path in paths]
+
+    def with_all_columns(self, table: str) -> DataFrame:
+        """A table as it is stored, whether or not its columns are declared."""
+        return self.spark.read.parquet(self._whole_path(table))
+
+    def with_clock(self, clock: LocalClock) -> Sources:
+        derived = copy(self)
+        derived.clock = clock
+        return derived
+
     def with_frames(self, **frames: DataFrame) -> Sources:
         """These sources with some tables given as DataFrames instead, which may be streams."""
         derived = copy(self)
         derived._tables = {**self._tables, **frames}
-        if _VOCABULARY_TABLES & frames.keys():
+        derived._given = self._given.union(frames)
+        if frames.keys() & VOCABULARY_TABLES:
             derived.vocabulary = derived._open_vocabulary().only(**self.vocabulary.focus)
         return derived
 
@@ -86,17 +107,25 @@ class Sources:
         return Vocabulary(lambda: self[MAPPING_TABLE], lambda: self.dictionary, self._max_local_vocabulary)
 
     def _read(self, table: str) -> DataFrame:
+        if table not in COLUMNS:
+            return self.with_all_columns(table)
+        path = self._whole_path(table)
+        if file := files.first_data_file(self.spark, path):
+            present = {*map(str.lower, files.parquet_columns(self.spark, file)), *OPTIONAL_COLUMNS.get(table, ())}
+            if missing := [column for column in COLUMNS[table] if column not in present]:
+                raise ValueError(f"Source table {table!r} at {path} lacks the columns {missing}")
+        return without_nan(self.spark.read.schema(schema_of(table)).parquet(path), table)
+
+    def _whole_path(self, table: str) -> str:
         path = self.locate(table)
         if path is None:
             raise FileNotFoundError(f"Source table {table!r} is not at any of {self._candidates(table)}")
-        if files.is_half_written(self.spark, path):
+        if not is_whole(self.spark, path):
             raise FileNotFoundError(f"Source table {table!r} at {path} is only half written; stage it again")
-        if table not in COLUMNS:
-            return self.spark.read.parquet(path)
-        return without_nan(self.spark.read.schema(schema_of(table)).parquet(path), table)
+        return path
 
     def _candidates(self, table: str) -> list[str]:
-        subfolders = [""] if table == MAPPING_TABLE else ["", f"/{module_of(table)}"]
+        subfolders = [""] if table in (MAPPING_TABLE, DOSE_TIERS_TABLE) else ["", f"/{module_of(table)}"]
         if table in self._paths:
             return [self._paths[table]]
         return [f"{self._folder}{subfolder}/{table}.parquet" for subfolder in subfolders if self._folder]

@@ -48,3 +48,19 @@ SEQUENCE_CHART_EVENTS = """
     FROM chartevents
     WINDOW history AS (PARTITION BY hadm_id ORDER BY charttime, storetime, itemid, value)
 """
+
+FULL_ITEM_EVENTS = """
+    SELECT itemid, label, abbreviation, linksto, category, unitname, param_type, subject_id, hadm_id, stay_id,
+           charttime, starttime, endtime, storetime, value_text, value_number, value_time, valuenum, valueuom, orderid,
+           linkorderid, statusdescription, rate, rateuom, amount, amountuom, totalamount, totalamountuom,
+           originalamount, originalrate, ordercategoryname, secondaryordercategoryname, ordercategorydescription
+    FROM (
+        SELECT * RENAME (value AS value_text), 'chartevents' AS linksto FROM chartevents
+        UNION ALL BY NAME SELECT * RENAME (value AS value_number), 'procedureevents' AS linksto FROM procedureevents
+        UNION ALL BY NAME SELECT * RENAME (value AS value_number), 'outputevents' AS linksto FROM outputevents
+        UNION ALL BY NAME SELECT * RENAME (value AS value_time), 'datetimeevents' AS linksto FROM datetimeevents
+        UNION ALL BY NAME SELECT *, 'inputevents' AS linksto FROM inputevents
+        UNION ALL BY NAME SELECT *, 'ingredientevents' AS linksto FROM ingredientevents
+    ) JOIN d_items USING (itemid, linksto)
+    WHERE label ILIKE '%velaphrine%' OR label ILIKE '%dialysis%'
+"""

@@ -1,80 +1,158 @@
 """Staging a delivery of gzip CSV files as typed Parquet tables.
 
-A delivery holds ``<module>/<table>.csv.gz``. That may be one file or a folder of parts; as gzip cannot
-be split, only parts are decompressed in parallel. Everything after the read is distributed either way.
+A delivery holds ``<table>.csv.gz``, flat or in module folders. That may be one file or a folder of parts; as gzip
+cannot be split, only parts are decompressed in parallel. Everything after the read is distributed either way.
 """
 
 from __future__ import annotations
 
 import csv
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
+from typing import Literal, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardloom.concurrency import run_concurrently
+from wardloom.operators.small import local_frame
 from wardloom.sources import files
 from wardloom.sources.catalog import COLUMNS, MODULES, module_of
+from wardloom.sources.drafts import is_whole, replace_table
 from wardloom.sources.reader import Sources
+from wardloom.sources.type_inference import infer_types
 
 log = logging.getLogger(__name__)
 
 # RFC 4180: quoted fields may span lines, a quote is escaped by another, and a backslash is ordinary.
 CSV_DIALECT = {"quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"', "multiLine": "true", "encoding": "UTF-8"}
 
+# Rebalancing cannot split what one task has read, such as a gzip file, so each item is dealt into so many pieces.
+PIECES_PER_ITEM = 32
+
+_LOAD_REPORT = "table_name string, origin string, row_count bigint, patient_count bigint, null_cells bigint"
+
+
+class Loaded(NamedTuple):
+    """A source table and the form that it was found in: parquet, csv, or missing, which has no rows."""
+
+    table: str
+    origin: str
+    rows: DataFrame | None = None
+
 
 def delivery_path(csv_dir: str, table: str) -> str:
     return f"{csv_dir}/{module_of(table)}/{table}.csv.gz"
 
 
+def locate_delivered(spark: SparkSession, csv_dir: str, table: str) -> str | None:
+    candidates = (delivery_path(csv_dir, table), f"{csv_dir}/{table}.csv.gz")
+    return next((path for path in candidates if files.exists(spark, path)), None)
+
+
 def delivered_tables(spark: SparkSession, csv_dir: str) -> list[str]:
     """The known tables that a delivery contains."""
-    present = {module: files.list_names(spark, f"{csv_dir}/{module}") for module in MODULES}
+    flat = files.list_names(spark, csv_dir)
+    present = {module: flat + files.list_names(spark, f"{csv_dir}/{module}") for module in MODULES}
     return [table for module, tables in MODULES.items() for table in tables if f"{table}.csv.gz" in present[module]]
 
 
-def read_delivery(spark: SparkSession, csv_dir: str, table: str) -> DataFrame:
-    """A delivered table with its declared types. A malformed row fails the read instead of turning null.
+def read_delivery(
+    spark: SparkSession, csv_dir: str, table: str, declared: Mapping[str, str] | None = None
+) -> DataFrame:
+    """A delivered table, typed. A malformed row fails the read instead of turning null.
 
-    Columns are matched by header. Undeclared ones are kept as text, which alters nothing.
+    Columns are matched by header to their ``declared`` types, by default those of the catalog. Any other column gets
+    the type that fits all its values, which takes a further pass over the files.
     """
-    path = delivery_path(csv_dir, table)
+    path = locate_delivered(spark, csv_dir, table)
+    if path is None:
+        raise FileNotFoundError(f"There is no {table}.csv.gz in {csv_dir}")
     first_line = spark.read.text(path, lineSep="\n").first()
     if first_line is None:
         raise ValueError(f"{path} is empty; a delivered table has at least a header")
     header = next(csv.reader([first_line.value]))
-    declared = COLUMNS.get(table, {})
-    schema = ", ".join(f"`{name}` {declared.get(name, 'string')}" for name in header)
     # Left to detect the line ending itself, the parser would also rewrite it inside quoted fields.
     line_end = "\r\n" if first_line.value.endswith("\r") else "\n"
-    reader = spark.read.options(**CSV_DIALECT, header=True, lineSep=line_end, mode="FAILFAST", enforceSchema=False)
-    return reader.schema(schema).csv(path)
 
+    def read(types: Mapping[str, str]) -> DataFrame:
+        reader = spark.read.options(**CSV_DIALECT, header=True, lineSep=line_end, mode="FAILFAST", enforceSchema=False)
+        return reader.schema(", ".join(f"`{name}` {types.get(name, 'string')}" for name in header)).csv(path)
 
-def stage_table(spark: SparkSession, csv_dir: str, parquet_dir: str, table: str, overwrite: bool = False) -> DataFrame:
-    """Stage one table and read it back. A finished table is only replaced with ``overwrite``.
+    declared = COLUMNS.get(table, {}) if declared is None else declared
+    return read({**declared, **infer_types(read({}), [name for name in header if name not in declared])})
+
+
+def write_csv(rows: DataFrame, folder: str, compression: str = "none") -> None:
+    """Write a new folder in the dialect of a delivery. Casting to text gives times a fraction only if they have one."""
+    texts = rows.selectExpr(*(f"nullif(string(`{name}`), '') AS `{name}`" for name in rows.columns))
+    untrimmed = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    texts.write.options(**CSV_DIALECT, **untrimmed, header=True, compression=compression).csv(folder)
+
+
+def stage_table(
+    spark: SparkSession,
+    csv_dir: str,
+    parquet_dir: str,
+    table: str,
+    overwrite: bool = False,
+    declared: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Stage one table and read all of it back. A whole table, whoever wrote it, is only replaced with ``overwrite``.
 
-    Event tables are clustered by item, so that the item filter of every later job skips most files.
-    Rebalancing splits the frequent items and packs the rare ones.
+    Event tables are sorted by item within each file, so that the item filter of every later job skips most of it.
     """
     staged = Sources(spark, parquet_dir)
     if _is_staged(staged, table) and not overwrite:
         raise FileExistsError(f"{staged.locate(table)} is already staged; set overwrite to replace it.")
-    rows = read_delivery(spark, csv_dir, table)
-    clustering = [column for column in ("itemid", "hadm_id") if column in rows.columns]
-    balanced = rows.hint("rebalance", *clustering[:1])
-    ordered = balanced.sortWithinPartitions(*clustering) if clustering else balanced
-    ordered.write.mode("overwrite").parquet(staged.locate(table) or f"{parquet_dir}/{table}.parquet")
+    path = staged.locate(table) or f"{parquet_dir}/{table}.parquet"
+    rows = read_delivery(spark, csv_dir, table, declared)
+    replace_table(_arranged(rows), path)
     log.info("Staged %s", table)
-    return staged[table]
+    return spark.read.schema(rows.schema).parquet(path)
 
 
-def read_or_stage(spark: SparkSession, csv_dir: str, parquet_dir: str, table: str) -> DataFrame:
-    """A table from Parquet, staged first if that has not happened yet."""
-    staged = Sources(spark, parquet_dir)
-    return staged[table] if _is_staged(staged, table) else stage_table(spark, csv_dir, parquet_dir, table)
+def read_or_stage(
+    spark: SparkSession,
+    folder: str,
+    tables: Sequence[str],
+    demand: Literal["parquet", "csv"] | None = None,
+    max_concurrent: int = 8,
+) -> list[Loaded]:
+    """Load tables from a folder that holds some as Parquet and some as CSV, staging the latter for next time.
+
+    Parquet wins and is never replaced. A table in neither form is logged and returned as missing. With ``demand``
+    every table is read in that form, and its absence is an error.
+    """
+    sources = Sources(spark, folder)
+
+    def load(table: str) -> Loaded:
+        present = {"parquet": _is_staged(sources, table), "csv": bool(locate_delivered(spark, folder, table))}
+        if demand and not present[demand]:
+            raise FileNotFoundError(f"Source table {table!r} is not in {folder} as {demand}")
+        if present["parquet"] and demand == "csv":
+            return Loaded(table, "csv", read_delivery(spark, folder, table))
+        if present["parquet"]:
+            return Loaded(table, "parquet", sources.with_all_columns(table))
+        if present["csv"]:
+            return Loaded(table, "csv", stage_table(spark, folder, folder, table))
+        log.warning("Source table %s is not in %s; going on without it", table, folder)
+        return Loaded(table, "missing")
+
+    return run_concurrently(spark, load, dict.fromkeys(tables), max_concurrent)
+
+
+def describe_loaded(spark: SparkSession, loaded: Sequence[Loaded]) -> DataFrame:
+    """Each table's origin, and unless it is missing its rows, distinct patients and null cells."""
+
+    def describe(table: str, origin: str, rows: DataFrame) -> DataFrame:
+        patients = F.count_distinct("subject_id") if "subject_id" in rows.columns else F.lit(None)
+        return rows.select(F.lit(table), F.lit(origin), F.count("*"), patients, _null_cells(rows))
+
+    missing = [(table, origin, None, None, None) for table, origin, rows in loaded if rows is None]
+    found = (describe(*entry) for entry in loaded if entry.rows is not None)
+    return reduce(DataFrame.union, found, local_frame(spark, missing, _LOAD_REPORT))
 
 
 def stage_tables(
@@ -87,7 +165,7 @@ def stage_tables(
 ) -> DataFrame:
     """Stage the given tables, or all that were delivered, so that a stopped run can simply be repeated.
 
-    Finished tables are skipped unless ``overwrite`` is set; half-written ones are redone. Returns a lazy
+    Whole tables are skipped unless ``overwrite`` is set; those known to be half written are redone. Returns a lazy
     report of each table's ``action`` and of its ``row_count`` and ``null_cells`` as read back.
     """
     tables = delivered_tables(spark, csv_dir) if tables is None else list(dict.fromkeys(tables))
@@ -99,7 +177,7 @@ def stage_tables(
     def stage_unless_finished(table: str) -> DataFrame:
         if _is_staged(staged, table) and not overwrite:
             log.info("Skipped %s, which is already staged", table)
-            return _describe(staged[table], table, modules[table], "skipped")
+            return _describe(staged.with_all_columns(table), table, modules[table], "skipped")
         return _describe(stage_table(spark, csv_dir, parquet_dir, table, overwrite), table, modules[table], "staged")
 
     return reduce(DataFrame.unionByName, run_concurrently(spark, stage_unless_finished, tables, max_concurrent))
@@ -107,15 +185,29 @@ def stage_tables(
 
 def _is_staged(staged: Sources, table: str) -> bool:
     path = staged.locate(table)
-    return path is not None and files.is_finished(staged.spark, path)
+    return path is not None and is_whole(staged.spark, path)
+
+
+def _arranged(rows: DataFrame) -> DataFrame:
+    order = [column for column in ("itemid", "hadm_id") if column in rows.columns]
+    if "itemid" not in order:
+        balanced = rows.hint("rebalance")
+        return balanced.sortWithinPartitions(*order) if order else balanced
+    # Rows come straight from files, so a retried task draws the same pieces. A hash would not part copies of a row.
+    pieces = rows.withColumn("_piece", (F.rand(seed=0) * PIECES_PER_ITEM).cast("int"))
+    return pieces.hint("rebalance", "itemid", "_piece").drop("_piece").sortWithinPartitions(*order)
+
+
+def _null_cells(rows: DataFrame) -> Column:
+    cells = (f"nanvl(`{name}`, NULL)" if kind == "double" else f"`{name}`" for name, kind in rows.dtypes)
+    return F.expr(f"coalesce(sum({' + '.join(f'int({cell} IS NULL)' for cell in cells)}), 0)")
 
 
 def _describe(rows: DataFrame, table: str, module: str, action: str) -> DataFrame:
-    filled_cells = " + ".join(f"count(`{column}`)" for column in rows.columns)
     return rows.select(
         F.lit(table).alias("table_name"),
         F.lit(module).alias("module"),
         F.lit(action).alias("action"),
         F.count("*").alias("row_count"),
-        F.expr(f"count(*) * {len(rows.columns)} - ({filled_cells})").alias("null_cells"),
+        _null_cells(rows).alias("null_cells"),
     )

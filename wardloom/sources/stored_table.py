@@ -1,101 +1,108 @@
-"""A Parquet table that can be written whole and then kept up to date by key."""
+"""A plain Parquet table that can be written whole and then kept up to date by key."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+import json
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from wardloom.operators.joins import join_summary
+from wardloom.operators.small import broadcast_if_small
 from wardloom.sources import files
+from wardloom.sources.drafts import Draft, drafting, finish_switch, is_whole
 
-_REVISIONS = "_revisions"
-_SNAPSHOT = "-snapshot"
+_RECORD = "_record.json"
 
 
 @dataclass(frozen=True)
 class StoredTable:
-    """The table at ``path``. Written whole, it is an ordinary Parquet folder.
+    """The table at ``path``: always an ordinary Parquet folder that any tool can read.
 
-    An upsert adds a numbered folder under ``path/_revisions`` and touches no existing file, so it costs
-    what changed and not what is stored. A revision counts once Spark has marked its write as complete:
-    an interrupted upsert changes nothing, and repeating one gives the same table. One job at a time may write.
-
-    Only :meth:`read` applies revisions. For other tools, write its result to a new table.
+    A small JSON record of how the table came about lies among its files, and changes together with them. A change
+    that fails leaves the table as it was. A DataFrame that was read before a change must be read again after it.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
-    keys: Sequence[str] = ()
-    snapshot_every: int = 100
-
-    def write(self, rows: DataFrame) -> None:
-        """Replace the table."""
-        rows.select(*self.schema.names).write.mode("overwrite").parquet(self.path)
+    _own_files: set[str] = field(default_factory=set, init=False, repr=False, compare=False)
 
     def read(self) -> DataFrame:
-        """The current rows. Later upserts do not alter the DataFrame that is returned."""
-        base, revisions = self._current_parts()
-        if base is None and not revisions:
+        self._require_whole()
+        return self._load(self.path)
+
+    def record(self) -> dict:
+        """What was noted with the last change."""
+        return json.loads(files.read_text(self.spark, f"{self.path}/{_RECORD}") or "{}")
+
+    def recover(self) -> None:
+        """Finish a change that was cut short while its files were switched in. Fails if there is no table."""
+        finish_switch(self.spark, self.path)
+        self._require_whole()
+
+    def create_if_missing(self) -> None:
+        """Begin with no rows, without touching what else is in the folder."""
+        finish_switch(self.spark, self.path)
+        if not is_whole(self.spark, self.path):
+            files.write_text(self.spark, f"{self.path}/{files.SUCCESS_MARKER}", "")
+
+    def write(self, rows: DataFrame, make_record: Callable[[], Mapping] = dict) -> None:
+        """Replace the table. The record is made once the rows are written, so that it can tell of that."""
+        with drafting(self.spark, self.path) as draft:
+            rows.select(*self.schema.names).write.parquet(draft.folder)
+            self._note(draft, make_record())
+            draft.replace_table()
+
+    def upsert(self, rows: DataFrame, keys: DataFrame, record: Mapping | None = None) -> None:
+        """Put ``rows`` in the place of all rows that have one of the distinct ``keys``. Repeating it does no harm.
+
+        Only the files that hold such a row are rewritten. They are written clustered by key, so that later changes
+        touch few files. ``keys`` is read several times, and null equals null in it.
+        """
+        self.recover()
+        keys = broadcast_if_small(keys)
+        stored_keys = self._load(self.path).select(*keys.columns, "_metadata.file_name")
+        holding = join_summary(stored_keys, keys, keys.columns, "left_semi").select("file_name").distinct()
+        old = [row.file_name for row in holding.collect()]
+        rows = rows.select(*self.schema.names)
+        if old:
+            neighbours = self._load(*(f"{self.path}/{name}" for name in old))
+            rows = rows.unionByName(join_summary(neighbours, keys, keys.columns, "left_anti"))
+        with drafting(self.spark, self.path) as draft:
+            cluster_by(rows, *keys.columns).write.parquet(draft.folder)
+            new = list(filter(files.is_data, files.list_names(self.spark, draft.folder)))
+            if record is not None:
+                self._note(draft, record)
+                new.append(_RECORD)
+                old += [_RECORD] if files.exists(self.spark, f"{self.path}/{_RECORD}") else []
+            draft.replace_files(old, new)
+        self._discard_own(draft, old)
+        self._own_files.update(new)
+
+    def _discard_own(self, draft: Draft, replaced: list[str]) -> None:
+        """What this object wrote and then replaced is not worth keeping, and a stream would pile it up."""
+        own = self._own_files.intersection(replaced)
+        if len(own) == len(replaced):
+            files.remove(self.spark, draft.replaced_folder)
+        else:
+            for name in own:
+                files.remove(self.spark, f"{draft.replaced_folder}/{name}")
+        self._own_files.difference_update(own)
+
+    def _note(self, draft: Draft, record: Mapping) -> None:
+        files.write_text(self.spark, f"{draft.folder}/{_RECORD}", json.dumps(record, indent=2))
+
+    def _require_whole(self) -> None:
+        if not is_whole(self.spark, self.path):
             raise FileNotFoundError(f"There is no finished table at {self.path}")
-        if not revisions:
-            return self._load([base])
-
-        changes = self._load(revisions, "_revision bigint", "_removed boolean")
-        newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_revision"))
-        changed = (
-            changes.withColumn("_age", F.rank().over(newest_first))
-            .where("_age = 1 AND NOT _removed")
-            .select(*self.schema.names)
-        )
-        if base is None:
-            return changed
-        untouched = join_summary(self._load([base]), changes.select(*self.keys).distinct(), self.keys, "left_anti")
-        return untouched.unionByName(changed)
-
-    def upsert(self, rows: DataFrame, also_clear: DataFrame | None = None) -> None:
-        """Make ``rows`` the only rows of their keys. Keys in ``also_clear`` lose their old rows too."""
-        if not self.keys:
-            raise ValueError(f"The table at {self.path} has no keys to upsert by.")
-        changes = rows.select(*self.schema.names, F.lit(False).alias("_removed"))
-        if also_clear is not None:
-            removals = also_clear.select(*self.keys, F.lit(True).alias("_removed"))
-            changes = changes.unionByName(removals, allowMissingColumns=True)
-        number = self._next_number()
-        changes.selectExpr("*", f"{number}L AS _revision").write.parquet(self._revision_path(f"{number:09d}"))
-        if len(self._current_parts()[1]) >= self.snapshot_every:
-            self.snapshot()
-
-    def snapshot(self) -> None:
-        """Store the current rows in one piece, so that reading no longer needs the folders before it."""
-        self.read().write.parquet(self._revision_path(f"{self._next_number():09d}{_SNAPSHOT}"))
-
-    def _current_parts(self) -> tuple[str | None, list[str]]:
-        """The latest whole copy of the table, if there is one, and the finished revisions since."""
-        revisions = []
-        for name in reversed(self._revision_names()):
-            path = self._revision_path(name)
-            if not files.is_finished(self.spark, path):
-                continue
-            if name.endswith(_SNAPSHOT):
-                return path, revisions
-            revisions.append(path)
-        return (self.path if files.is_finished(self.spark, self.path) else None), revisions
-
-    def _load(self, paths: Sequence[str], *extra_columns: str) -> DataFrame:
-        columns = [f"`{field.name}` {field.dataType.simpleString()}" for field in self.schema]
-        return self.spark.read.schema(", ".join([*columns, *extra_columns])).parquet(*paths)
-
-    def _next_number(self) -> int:
-        return 1 + max((int(name.removesuffix(_SNAPSHOT)) for name in self._revision_names()), default=0)
-
-    def _revision_names(self) -> list[str]:
-        names = files.list_names(self.spark, f"{self.path}/{_REVISIONS}")
-        return [name for name in names if name.removesuffix(_SNAPSHOT).isdigit()]
-
-    def _revision_path(self, name: str) -> str:
-        return f"{self.path}/{_REVISIONS}/{name}"
+
+    def _load(self, *paths: str) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+
+def cluster_by(rows: DataFrame, *keys: str) -> DataFrame:
+    """Rows arranged so that a key lies in few files and row groups. Rebalancing splits a key that is too large."""
+    return rows.hint("rebalance", *keys).sortWithinPartitions(*keys)

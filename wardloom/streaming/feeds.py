@@ -10,6 +10,7 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from wardloom.scratch import checkpoint
 from wardloom.sources.catalog import schema_of
 from wardloom.sources.reader import without_nan
 from wardloom.sources.stored_table import StoredTable
@@ -47,7 +48,8 @@ class LiveTable:
         writer = self.rows.writeStream.option("checkpointLocation", f"{path}/_checkpoint").trigger(**trigger)
         if self.keys:
             table = self._stored(path)
-            writer = writer.outputMode("update").foreachBatch(lambda changed, batch_id: table.upsert(changed))
+            table.create_if_missing()
+            writer = writer.outputMode("update").foreachBatch(lambda changed, batch_id: self._store(table, changed))
         else:
             writer = writer.outputMode("append").format("parquet").option("path", path)
         with _shuffle_partitions(self.rows.sparkSession, state_partitions):
@@ -64,7 +66,12 @@ class LiveTable:
         return self.rows.sparkSession.read.schema(self.rows.schema).parquet(path)
 
     def _stored(self, path: str) -> StoredTable:
-        return StoredTable(self.rows.sparkSession, path, self.rows.schema, self.keys)
+        return StoredTable(self.rows.sparkSession, path, self.rows.schema)
+
+    def _store(self, table: StoredTable, changed: DataFrame) -> None:
+        changed = checkpoint(changed)
+        if not changed.isEmpty():
+            table.upsert(changed, changed.select(*self.keys))
 
 
 @contextmanager

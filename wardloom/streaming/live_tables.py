@@ -36,9 +36,19 @@ def live_position(sources: Sources) -> LiveTable:
 
 
 def live_lab_results(sources: Sources) -> LiveTable:
-    """Harmonized laboratory results, each distinct one once, however far apart its repeats arrive."""
-    results = with_category_and_times(laboratory_results(sources), sources)
-    return LiveTable(results.selectExpr("string(hadm_id) AS hospitalization_id", *RESULT_KEY).dropDuplicates())
+    """Harmonized laboratory results, each distinct one once, however far apart its repeats arrive.
+
+    Unlike Spark's deduplication, an aggregation collapses copies before they are shuffled. A result is passed on by
+    the batch that sees it first, so the stored table is only ever appended to.
+    """
+    keys = ["hospitalization_id", *RESULT_KEY]
+    sightings = (
+        with_category_and_times(laboratory_results(sources), sources)
+        .selectExpr("string(hadm_id) AS hospitalization_id", *RESULT_KEY, "current_timestamp() AS batch_time")
+        .groupBy(*keys)
+        .agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
+    )
+    return LiveTable(sightings.where("is_new").select(*keys), keys)
 
 
 def live_charting_monitor(sources: Sources) -> LiveTable:

@@ -4,44 +4,54 @@ from __future__ import annotations
 
 from contextlib import suppress
 from threading import Thread
+from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 
+class _Counts(NamedTuple):
+    rows: DataFrame
+    aggregates: list[Column]
+    observation: Observation
+
+
 class Tally:
     """Counts that a builder takes in passing. A retried task may count its rows again."""
 
     def __init__(self, enabled: bool = True):
         self._enabled = enabled
-        self._observations: list[Observation] = []
+        self._counts: list[_Counts] = []
 
     def count(self, rows: DataFrame, **conditions: str) -> DataFrame:
         """The same rows. Those that meet an SQL condition are counted under its name."""
         if not self._enabled:
             return rows
-        observation = Observation()
-        self._observations.append(observation)
-        return rows.observe(observation, *[F.expr(f"count_if({test}) AS {name}") for name, test in conditions.items()])
+        aggregates = [F.expr(f"count_if({test}) AS {name}") for name, test in conditions.items()]
+        self._counts.append(counts := _Counts(rows, aggregates, Observation()))
+        return rows.observe(counts.observation, *aggregates)
 
-    def totals(self, timeout: float = 60) -> dict[str, int]:
-        """The counts, after an action on the built table. Those that Spark did not report are left out.
+    def totals(self, patience: float = 10) -> dict[str, int]:
+        """Every count, after an action on the built table.
 
-        That happens when it removes a branch of the plan that turned out to be empty, and when a very busy
-        application drops the event that carries them; hence the timeout, in seconds.
+        Spark reports none for a branch of the plan that it removed as empty, and a very busy application may drop the
+        report. A count that has not arrived after ``patience`` seconds is therefore taken by a query of its own.
         """
-        totals = {}
+        reported: dict[int, dict[str, int]] = {}
 
         def receive() -> None:
-            for observation in self._observations:
+            for place, counts in enumerate(self._counts):
                 with suppress(Py4JJavaError):
-                    totals.update(observation.get)
+                    reported[place] = counts.observation.get
 
         receiver = Thread(target=receive, daemon=True)
         receiver.start()
-        receiver.join(timeout)
-        return dict(totals)
+        receiver.join(patience)
+        totals = {}
+        for place, counts in enumerate(self._counts):
+            totals |= reported.get(place) or counts.rows.agg(*counts.aggregates).first().asDict()
+        return totals
 
 
 NO_TALLY = Tally(enabled=False)
