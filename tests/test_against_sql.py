@@ -7,6 +7,8 @@ from wardloom.analysis import (
     cohort,
     delirium,
     dialysis,
+    doses,
+    fluids,
     infusions,
     organ_failure,
     pathways,
@@ -16,7 +18,7 @@ from wardloom.analysis import (
 )
 from wardloom.analysis import sql as analysis_sql
 from wardloom.concurrency import run_concurrently
-from wardloom.discovery import profiles, search, suggestions
+from wardloom.discovery import profiles, search, suggestions, value_counts
 from wardloom.discovery import sql as discovery_sql
 from wardloom.plans import builds, runner
 from wardloom.plans import sql as plan_sql
@@ -108,6 +110,11 @@ SQL_OF_JOB = {
     pathways.link_hospitalizations: analysis_sql.LINKED_HOSPITALIZATIONS,
     cohort.icu_first_day_features: analysis_sql.ICU_FIRST_DAY_FEATURES,
     organ_failure.daily_organ_failure_score: analysis_sql.DAILY_ORGAN_FAILURE_SCORE,
+    fluids.daily_fluid_balance: analysis_sql.DAILY_FLUID_BALANCE,
+    doses.standardize_medication_doses: analysis_sql.STANDARDIZED_MEDICATION_DOSES,
+    extracts.extract_full_item_events: source_sql.FULL_ITEM_EVENTS,
+    search.draft_medication_sheet: discovery_sql.MEDICATION_SHEET_DRAFT,
+    value_counts.item_value_counts: discovery_sql.ITEM_VALUE_COUNTS,
 }
 
 

@@ -1,9 +1,13 @@
 """Worked examples of the research tables, at the edges of their rules."""
 
+from datetime import datetime, timedelta
+
 from tests import hospital as h
 from tests.comparison import assert_rows
 from tests.hospital import at, chart, make_sources, to_frame, utc_at, write_tables
 from wardloom.analysis.dialysis import match_crrt_readings
+from wardloom.analysis.doses import standardize_medication_doses
+from wardloom.analysis.fluids import daily_fluid_balance
 from wardloom.analysis.organ_failure import daily_organ_failure_score
 from wardloom.analysis.pathways import chain_admissions, find_icu_episodes
 from wardloom.analysis.ventilation import carry_settings_forward, find_ventilation_episodes
@@ -94,7 +98,9 @@ def test_organ_failure_takes_each_days_worst_finding(spark, tmp_path):
         ],
     )
     assert_rows(
-        daily_organ_failure_score(spark, folder).drop("stay_id", "hospitalization_id", "start_dttm"),
+        daily_organ_failure_score(spark, folder).drop(
+            "stay_id", "hospitalization_id", "start_dttm", "has_unconverted_dose"
+        ),
         [
             (1, utc_at(24), 4, 3, 1, 4, 2, 0, 14, 6),
             (2, utc_at(48), 2, None, None, 4, None, 4, 10, 3),
@@ -104,6 +110,96 @@ def test_organ_failure_takes_each_days_worst_finding(spark, tmp_path):
     )
 
 
+def infusion(itemid, rate, unit, start=1, **columns):
+    return {"itemid": itemid, "starttime": at(start), "endtime": at(start, 30), "rate": rate, "rateuom": unit, **columns}
+
+
+def urine(millilitres, hour, **columns):
+    return {"itemid": h.URINE, "charttime": at(hour), "value": millilitres, "valueuom": "mL", **columns}
+
+
+def test_organ_failure_scores_every_day_and_every_dose_alike(spark, tmp_path):
+    repeated_hour, ten_days = datetime(2037, 11, 1, 1, 30), timedelta(days=10)
+    folder = write_tables(
+        tmp_path,
+        icustays=[
+            {"intime": at(0)},
+            {"stay_id": 2, "hadm_id": 2, "intime": repeated_hour - ten_days, "outtime": repeated_hour},
+            {"stay_id": 3, "hadm_id": 3, "intime": repeated_hour, "outtime": datetime(2037, 11, 3)},
+        ],
+        chartevents=[chart(h.MEAN_PRESSURE, "60", at(96)), chart(h.MEAN_PRESSURE, "60", repeated_hour, hadm_id=3, stay_id=3)],
+        inputevents=[
+            infusion(h.PRESSOR, 0.5, "mcg/kg/min", 1),
+            infusion(h.PRESSOR, 0.0005, "mg/kg/min", 25),
+            infusion(h.PRESSOR, 50.0, "mL/h", 49),
+        ],
+        outputevents=[urine(199.0, 1), urine(200.0, 25), urine(500.0, 49), urine(10.0, 96)],
+    )
+    days = daily_organ_failure_score(spark, folder)
+    assert_rows(
+        days.select("stay_id", "icu_day", "cardiovascular_score", "has_unconverted_dose", "renal_score"),
+        [
+            *[(1, 1, 4, False, 4), (1, 2, 4, False, 3), (1, 3, 3, True, 0), (1, 4, None, False, None)],
+            *[(1, 5, 1, False, None), (3, 1, 1, False, None), (3, 2, None, False, None)],
+            *[(2, day, None, False, None) for day in range(1, 11)],
+        ],
+    )
+
+
+def test_fluids_are_spread_over_the_days_that_they_ran(spark, tmp_path):
+    def fluid(millilitres, start, end, **columns):
+        volume = {"amount": millilitres, "amountuom": "ML"}
+        return {"itemid": h.SEDATIVE, "starttime": at(start), "endtime": at(end), **volume, **columns}
+
+    folder = write_tables(
+        tmp_path,
+        icustays=[{"intime": at(0), "outtime": at(48)}, {"stay_id": 2, "intime": at(0), "outtime": at(-1)}, {"stay_id": 3}],
+        inputevents=[
+            *[fluid(400.0, 21, 25, storetime=at(hour)) for hour in (25, 26)],
+            *[fluid(60.0, -1, 1), fluid(7.0, 24, 20), fluid(-5.0, 1, 2), fluid(9.0, 1, 2, amountuom="mg")],
+        ],
+        outputevents=[urine(50.0, 24), urine(50.0, 48), urine(5.0, 30, itemid=h.DRAIN), urine(1.0, 24, stay_id=2)],
+    )
+    assert_rows(
+        daily_fluid_balance(spark, folder).drop("hadm_id"),
+        [
+            (1, 1, utc_at(0), True, 330.0, None, None, 330.0),
+            (1, 2, utc_at(24), True, 107.0, 55.0, 50.0, 52.0),
+            (2, 1, utc_at(0), True, None, None, None, 0.0),
+            (2, 2, utc_at(24), False, None, 1.0, 1.0, -1.0),
+        ],
+    )
+
+
+def test_doses_are_converted_with_the_weight_of_their_time(spark, tmp_path):
+    folder = write_tables(
+        tmp_path,
+        dose_tiers=[
+            {"med_category": "norepinephrine", "dose_unit": "mL/h"},
+            {"med_category": "norepinephrine", "dose_unit": "mcg/kg/min", "base_points": 3, "four_above": 0.1},
+        ],
+        chartevents=[chart(h.POUNDS, text, at(hour)) for text, hour in [("220.5", 2), ("110.25", 5), ("99", 5), ("0", 6)]],
+        inputevents=[
+            *[infusion(h.PRESSOR, 0.6, " MG/h", hour) for hour in (1, 5, 7)],
+            infusion(h.PRESSOR, 0.6, "units/h", 9),
+            infusion(h.PRESSOR, 0.6, "mg/h", 1, hadm_id=2),
+            infusion(h.DOPAMINE, 5.0, "mg/h", 11),
+        ],
+    )
+    doses = standardize_medication_doses(spark, folder).where("status <> 'no_dose'")
+    assert_rows(
+        doses.select("admin_dttm", "weight_kg", "standard_dose", "status", "tier_points"),
+        [
+            (utc_at(1), 100.0, 0.1, "ok", 3),
+            (utc_at(5), 50.0, 0.2, "ok", 4),
+            (utc_at(7), 50.0, 0.2, "ok", 4),
+            (utc_at(9), 50.0, None, "bad_unit", 3),
+            (utc_at(1), None, None, "no_weight", 3),
+            (utc_at(11), 50.0, None, "no_standard", None),
+        ],
+    )
+
+
 def test_respiratory_validation_lists_the_rows_without_payload(spark, tmp_path):
     events = [chart(h.PEEP, text, at(hour)) for hour, text in enumerate(["5", "5", "n/a", "5"])]
     report = validate_respiratory_support(spark, write_tables(tmp_path, chartevents=events), str(tmp_path / "report"))

@@ -6,9 +6,14 @@ import pytest
 from pyspark.sql import DataFrame
 
 from tests import hospital as h
+from wardloom.discovery.profiles import profile_input_items
+from wardloom.discovery.search import search_items
 from wardloom.operators.joins import join_summary
-from wardloom.plans.outputs import TABLES
+from wardloom.operators.lookup import JoinLookup, lookup_of
+from wardloom.plans.incremental import merge_vitals
+from wardloom.plans.outputs import TABLES, OutputFolder
 from wardloom.sources.reader import Sources
+from wardloom.streaming.live_tables import live_lab_results
 
 
 def plan_of(rows: DataFrame) -> str:
@@ -39,8 +44,7 @@ BUDGETS = {
     "labs": (2, 1),
     "respiratory_support": (2, 4),
     "medication_admin_continuous": (1, 5),
-    "patient_assessments": (5, 9),
-}
+    }
 
 
 @pytest.mark.parametrize("table", BUDGETS)
@@ -54,6 +58,60 @@ def test_builds_stay_lean_and_never_gather_a_whole_history(sources, table):
         assert "_slice" in window or re.match(r"hadm_id#\w+, event_time#\w+,", window)
 
 
+@pytest.fixture
+def scans_of(spark, monkeypatch):
+    """Gives the scans of event tables behind a result, with those that fed its checkpoints and writes."""
+    frame, plans = type(spark.range(0)), []
+
+    def recording(action):
+        def record(rows: DataFrame):
+            plans.append(rows._jdf.queryExecution().sparkPlan().toString())
+            return action(rows)
+
+        return record
+
+    monkeypatch.setattr(frame, "checkpoint", recording(frame.checkpoint))
+    monkeypatch.setattr(frame, "write", property(recording(frame.write.fget)))
+    return lambda rows: event_scans("\n".join([*plans, plan_of(rows)]))
+
+
+def test_assessments_read_the_chart_once(sources, scans_of):
+    (scan,) = scans_of(TABLES["patient_assessments"].build(sources))
+    assert "In(itemid" in scan
+
+
+def test_the_input_profile_reads_its_events_once(spark, sources, scans_of):
+    assert len(scans_of(profile_input_items(spark, sources))) == 1
+
+
+def test_a_search_reads_each_event_table_once_and_only_for_its_hits(spark, sources, scans_of):
+    scans = scans_of(search_items(spark, sources, full_profile=True))
+    assert len(scans) == 5 and all(re.search(r"(In|EqualTo)\(itemid", scan) for scan in scans)
+
+
+def test_a_small_delivery_reads_only_the_history_that_it_touches(spark, sources, tmp_path, request):
+    output = OutputFolder(spark, str(tmp_path))
+    output.build("vitals", sources)
+    scans_of = request.getfixturevalue("scans_of")
+    merged = merge_vitals(output, sources, h.to_frame(spark, "chartevents", [h.chart(h.PULSE, "90", hadm_id=5)]))
+    scans = scans_of(merged)
+    assert scans and all("EqualTo(hadm_id,5)" in scan for scan in scans if "_deliveries" not in scan)
+
+
+def test_the_keys_of_a_lookup_reach_the_scan_at_every_size(spark, sources):
+    items = spark.range(300_001, 300_301).toDF("itemid")
+    listed, ranged = (
+        lookup.restrict(sources["chartevents"], "itemid")
+        for lookup in (lookup_of(items, "itemid"), JoinLookup(items, "itemid", max_pushed_keys=10))
+    )
+    assert "In(itemid" in plan_of(listed) and "LessThanOrEqual(itemid,300300)" in plan_of(ranged)
+    assert listed.count() == ranged.count() > 0
+
+
+def test_copies_of_a_streamed_lab_result_collapse_before_the_shuffle(sources):
+    assert re.search(r"(?s)Exchange .*partial_min", plan_of(live_lab_results(sources).rows))
+
+
 def test_narrowed_sources_scan_only_the_items_that_are_needed(sources):
     laboratory, *_ = event_scans(plan_of(TABLES["labs"].build(sources.only(labs=["lactate"]))))
     assert f"EqualTo(itemid,{h.LACTATE})" in laboratory

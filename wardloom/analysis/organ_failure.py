@@ -1,28 +1,31 @@
 """The Sequential Organ Failure Assessment (SOFA; Vincent et al., Intensive Care Medicine 22, 1996).
 
 Six organ systems score 0 to 4 by their worst finding of the day. Each finding is scored by itself, so
-the day's score is a plain maximum. Urine output is not among the sources, so the kidneys are scored by
-creatinine alone.
+the day's score is a plain maximum.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from functools import reduce
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardloom.analysis.doses import WEIGHT, standardize, with_weight
+from wardloom.analysis.fluids import daily_output
+from wardloom.analysis.icu_days import icu_days, stay_spans
 from wardloom.analysis.infusions import running_doses
 from wardloom.analysis.ventilation import pair_with_oxygen_fraction
 from wardloom.concurrency import run_concurrently
-from wardloom.functions.clock import DAY, LocalClock
+from wardloom.functions.clock import DAY
 from wardloom.functions.columns import sql_list
 from wardloom.operators.intervals import Intervals, join_overlapping
+from wardloom.operators.small import local_frame
 from wardloom.operators.timeline import join_as_of
 from wardloom.scores.gcs import gcs_rows
 from wardloom.scratch import checkpoint
+from wardloom.sources.catalog import DOSE_TIERS_TABLE, schema_of
 from wardloom.sources.reader import Sources
 from wardloom.tables.assessments import patient_assessments_table
 from wardloom.tables.labs import RESULT_KEY, labs_table
@@ -40,47 +43,43 @@ MEAN_PRESSURE_BELOW = (70,)
 COMA_SCALE_BELOW = (15, 13, 10, 6)
 CREATININE_FROM = (1.2, 2.0, 3.5, 5.0)
 
+# The renal points for less than so many millilitres of urine in a full day.
+URINE_BELOW = {200: 4, 500: 3}
+
 # Respiration scores above 2 only on one of these devices.
 VENTILATORY_SUPPORT = ("IMV", "NIPPV", "CPAP")
 
-
-class Vasoactive(NamedTuple):
-    """The points for a drug at any dose, and the doses in mcg/kg/min above which it earns one more."""
-
-    points: int
-    doses_above: Sequence[float] = ()
-
-
-# Any other drug of the vasoactive group scores as dobutamine does.
-VASOACTIVE_POINTS = {
-    "dobutamine": Vasoactive(2),
-    "dopamine": Vasoactive(2, (5, 15)),
-    "epinephrine": Vasoactive(3, (0.1,)),
-    "norepinephrine": Vasoactive(3, (0.1,)),
-}
+# The scale's own tiers, in the shape of the pharmacy's sheet, whose lines come after these and so override them.
+PUBLISHED_TIERS = (
+    (-4, "dobutamine", "mcg/kg/min", 2, None, None),
+    (-3, "dopamine", "mcg/kg/min", 2, 5.0, 15.0),
+    (-2, "epinephrine", "mcg/kg/min", 3, None, 0.1),
+    (-1, "norepinephrine", "mcg/kg/min", 3, None, 0.1),
+)
 OTHER_VASOACTIVE_POINTS = 2
 
 _RESPIRATORY_COLUMNS = ("hospitalization_id", "recorded_dttm", "device_category", "fio2_set")
+_DAY = ["stay_id", "icu_day"]
 
 
-def icu_days(icustays: DataFrame, clock: LocalClock) -> DataFrame:
-    """Each stay cut into days of 24 hours from its start; the last day ends with the stay.
+def scored_days(sources: Sources) -> DataFrame:
+    """Every day of every stay from ``start_dttm`` to ``end_dttm``, with the ``urine_ml`` of the full ones.
 
-    A stay whose end is unknown or not after its start has one full day. One without a start has none.
+    The last day of a closed stay ends with the stay. An open stay has whole days through its last event.
     """
-    stays = icustays.select(
-        "stay_id",
-        F.expr("string(hadm_id) AS hospitalization_id"),
-        F.unix_micros(clock.to_utc("intime")).alias("entered"),
-        F.unix_micros(clock.to_utc("outtime")).alias("exited"),
-    ).withColumn("exited", F.expr(f"if(exited > entered, exited, entered + {DAY})"))
-    days = stays.selectExpr("*", f"posexplode(sequence(entered, exited - 1, {DAY})) AS (days_before, day_start)")
+    spans = stay_spans(sources)
+    days = icu_days(spans)
+    if "outputevents" in sources:
+        days = days.join(daily_output(sources, spans), _DAY, "left")
+    else:
+        days = days.withColumn("urine_ml", F.lit(None).cast("double"))
     return days.selectExpr(
         "stay_id",
-        "hospitalization_id",
-        "days_before + 1 AS icu_day",
-        "timestamp_micros(day_start) AS start_dttm",
-        f"timestamp_micros(least(day_start + {DAY}, exited)) AS end_dttm",
+        "string(hadm_id) AS hospitalization_id",
+        "icu_day",
+        "day_start_dttm AS start_dttm",
+        f"timestamp_micros(least(entered + icu_day * {DAY}, if(is_open, NULL, ended))) AS end_dttm",
+        "if(full_day, urine_ml, NULL) AS urine_ml",
     )
 
 
@@ -91,59 +90,73 @@ def score_organ_failure(
     assessments: DataFrame,
     respiratory_support: DataFrame,
     infusions: DataFrame,
-    vasoactive_points: Mapping[str, Vasoactive] = VASOACTIVE_POINTS,
+    dose_tiers: DataFrame,
 ) -> DataFrame:
-    """Each of the :func:`icu_days` with a score per system, their total, and how many systems were assessed.
+    """Each of the :func:`scored_days` with a score per system, their total, and how many systems were assessed.
 
-    A system without a finding that day is null and adds nothing. Values of zero or less are charting
-    errors and are ignored. ``infusions`` are the medication table's :func:`running_doses`; each counts on
-    every day that it runs.
+    A system without a finding that day is null and adds nothing. Values of zero or less are charting errors and are
+    ignored. ``infusions`` are the medication table's :func:`running_doses`; each counts on every day that it runs, in
+    the tier of its dose once that is converted to the drug's standard unit. One that cannot be converted earns the
+    drug's base points and sets ``has_unconverted_dose``, since the cardiovascular score may then be too low.
     """
     findings = [
         _respiration(labs, respiratory_support),
         _laboratory(labs),
         _mean_pressure(vitals),
         _coma_scale(assessments),
-        _vasoactives(infusions, vasoactive_points),
+        _vasoactives(standardize(with_weight(infusions, vitals), dose_tiers)),
     ]
     overlaps = join_overlapping(
-        Intervals(reduce(DataFrame.unionByName, findings), F.col("first_micro"), F.col("last_micro")),
+        Intervals(checkpoint(reduce(DataFrame.unionByName, findings)), F.col("first_micro"), F.col("last_micro")),
         Intervals(days, F.unix_micros("start_dttm"), F.unix_micros("end_dttm") - 1),
         ["hospitalization_id"],
         cell=DAY,
     )
     scores = [f"{system}_score" for system in SYSTEMS]
-    worst = overlaps.groupBy("stay_id", "icu_day").agg(
-        *[F.expr(f"max(if(system = '{system}', points, NULL)) AS {system}_score") for system in SYSTEMS]
+    worst = overlaps.groupBy(*_DAY).agg(
+        *[F.expr(f"max(if(system = '{system}', points, NULL)) AS {system}_score") for system in SYSTEMS],
+        F.bool_or("unconverted").alias("unconverted"),
     )
-    return days.join(worst, ["stay_id", "icu_day"], "left").selectExpr(
-        *days.columns,
-        *scores,
-        " + ".join(f"coalesce({score}, 0)" for score in scores) + " AS total_score",
-        " + ".join(f"int({score} IS NOT NULL)" for score in scores) + " AS systems_assessed",
+    by_urine = [F.expr(f"int(urine_ml < {volume}) * {points}") for volume, points in URINE_BELOW.items()]
+    return (
+        days.join(worst, _DAY, "left")
+        .withColumn("renal_score", F.greatest("renal_score", *by_urine))
+        .selectExpr(
+            *days.drop("urine_ml").columns,
+            *scores,
+            " + ".join(f"coalesce({score}, 0)" for score in scores) + " AS total_score",
+            " + ".join(f"int({score} IS NOT NULL)" for score in scores) + " AS systems_assessed",
+            "unconverted IS TRUE AS has_unconverted_dose",
+        )
     )
 
 
-def daily_organ_failure_score(
-    spark: SparkSession, source: str | Sources, vasoactive_points: Mapping[str, Vasoactive] = VASOACTIVE_POINTS
-) -> DataFrame:
-    """The scores of six organ systems, and their total, for every day of every ICU stay."""
-    sources = Sources.of(spark, source).only(
-        vitals=["map"],
+def daily_organ_failure_score(spark: SparkSession, source: str | Sources) -> DataFrame:
+    """The scores of six organ systems, and their total, for every day of every ICU stay, open stays included.
+
+    Urine volumes and the pharmacy's dose tiers are used if the sources have them. A time in the repeated autumn hour
+    is taken as daylight time, so that no finding is lost.
+    """
+    sources = Sources.of(spark, source)
+    sources = sources.with_clock(sources.clock.resolving_repeated_hour()).only(
+        vitals=["map", WEIGHT],
         labs=["po2_arterial", "platelet_count", "bilirubin_total", "creatinine"],
         respiratory=["device_name", "fio2_set"],
     )
+    tiers = local_frame(spark, PUBLISHED_TIERS, schema_of(DOSE_TIERS_TABLE))
+    if DOSE_TIERS_TABLE in sources:
+        tiers = tiers.unionByName(sources[DOSE_TIERS_TABLE])
     inputs = {
-        "vitals": lambda: vitals_table(sources),
         "assessments": lambda: patient_assessments_table(sources, instruments=[gcs_rows]),
         "infusions": lambda: running_doses(medication_admin_continuous_table(sources)),
-        # These two each feed two kinds of finding.
+        # These are each read more than once.
+        "days": lambda: checkpoint(scored_days(sources)),
+        "vitals": lambda: checkpoint(vitals_table(sources).drop("vital_name", "meas_site_name")),
         "labs": lambda: checkpoint(labs_table(sources).select("hospitalization_id", *RESULT_KEY)),
         "respiratory_support": lambda: checkpoint(respiratory_support_table(sources).select(*_RESPIRATORY_COLUMNS)),
     }
     built = run_concurrently(spark, lambda name: (name, inputs[name]()), inputs, max_concurrent=len(inputs))
-    days = icu_days(sources["icustays"], sources.clock)
-    return score_organ_failure(days, **dict(built), vasoactive_points=vasoactive_points)
+    return score_organ_failure(**dict(built), dose_tiers=tiers)
 
 
 def _respiration(labs: DataFrame, respiratory_support: DataFrame) -> DataFrame:
@@ -187,21 +200,18 @@ def _coma_scale(assessments: DataFrame) -> DataFrame:
     return _finding(totals, F.lit("nervous_system"), points, "recorded_dttm")
 
 
-def _vasoactives(infusions: DataFrame, drugs: Mapping[str, Vasoactive]) -> DataFrame:
-    dose = "if(med_dose_unit = 'mcg/kg/min', med_dose, 0)"
-    by_drug = [
-        F.when(F.col("med_category") == name, _points(dose, ">", doses_above) + points)
-        for name, (points, doses_above) in drugs.items()
-    ]
-    points = F.coalesce(*by_drug, F.lit(OTHER_VASOACTIVE_POINTS))
-    return _finding(infusions, F.lit("cardiovascular"), points, "admin_dttm", until="until_dttm")
+def _vasoactives(doses: DataFrame) -> DataFrame:
+    points = F.coalesce("tier_points", F.lit(OTHER_VASOACTIVE_POINTS))
+    return _finding(doses, F.lit("cardiovascular"), points, "admin_dttm", "until_dttm", unconverted="status <> 'ok'")
 
 
 def _points(value: str, comparison: str, thresholds: Sequence[float]) -> Column:
     return F.expr(" + ".join(["0", *(f"int({value} {comparison} {threshold}D)" for threshold in thresholds)]))
 
 
-def _finding(rows: DataFrame, system: Column, points: Column, at: str, until: str | None = None) -> DataFrame:
+def _finding(
+    rows: DataFrame, system: Column, points: Column, at: str, until: str | None = None, unconverted: str = "false"
+) -> DataFrame:
     """Scored rows in one shape. A finding holds at one instant, or from it to just before ``until``."""
     first = F.unix_micros(at)
     last = F.greatest(first, F.unix_micros(until) - 1) if until else first
@@ -211,4 +221,5 @@ def _finding(rows: DataFrame, system: Column, points: Column, at: str, until: st
         points.alias("points"),
         first.alias("first_micro"),
         last.alias("last_micro"),
+        F.expr(unconverted).alias("unconverted"),
     )

@@ -1,7 +1,7 @@
 """The research tables in DuckDB SQL."""
 
-from wardloom.functions.sql import hours_between, hundredths, utc
-from wardloom.sources.sql import sheet
+from wardloom.functions.sql import hours_between, hundredths, resolving_repeated_hour, utc
+from wardloom.sources.sql import routed, sheet
 from wardloom.tables import sql as tables
 from wardloom.tables.schemas import RESPIRATORY_SETTINGS
 
@@ -264,16 +264,91 @@ ICU_FIRST_DAY_FEATURES = f"""
     LEFT JOIN medians ON medians.stay_id = s.stay_id LEFT JOIN extremes ON extremes.stay_id = s.stay_id
 """
 
-DAILY_ORGAN_FAILURE_SCORE = f"""
-    WITH stays AS (
-        SELECT stay_id, CAST(hadm_id AS VARCHAR) AS hospitalization_id, {utc("intime")} AS entered,
-               {utc("outtime")} AS exited, if(exited > entered, exited, entered + INTERVAL 24 HOUR) AS ended
-        FROM icustays
-    ), days AS (
-        SELECT stay_id, hospitalization_id,
-               CAST(row_number() OVER (PARTITION BY stay_id ORDER BY start_dttm) AS INTEGER) AS icu_day,
-               start_dttm, least(start_dttm + INTERVAL 24 HOUR, ended) AS end_dttm
-        FROM (SELECT *, unnest(range(entered, ended, INTERVAL 24 HOUR)) AS start_dttm FROM stays)
+_ICU_DAYS = f"""
+    WITH last_events AS (
+        SELECT stay_id, max({utc("charttime")}) AS last_event
+        FROM (SELECT stay_id, charttime FROM chartevents UNION ALL SELECT stay_id, charttime FROM outputevents)
+        GROUP BY ALL
+    ), stays AS (
+        SELECT stay_id, hadm_id, {utc("intime")} AS entered, {utc("outtime")} AS exited,
+               coalesce(exited < entered, true) AS is_open, if(is_open, last_event, exited) AS ended
+        FROM icustays LEFT JOIN last_events USING (stay_id)
+    )
+    SELECT *, CAST(row_number() OVER (PARTITION BY stay_id ORDER BY start_dttm) AS INTEGER) AS icu_day,
+           start_dttm + INTERVAL 24 HOUR AS next_dttm, coalesce(ended >= next_dttm, false) AS full_day
+    FROM (SELECT *, unnest(generate_series(entered, greatest(entered, ended), INTERVAL 24 HOUR)) AS start_dttm FROM stays)
+    WHERE is_open OR start_dttm = entered OR start_dttm < ended
+"""
+
+DAILY_FLUID_BALANCE = resolving_repeated_hour(f"""
+    WITH given AS (
+        SELECT DISTINCT * EXCLUDE (storetime), epoch_us({utc("starttime")}) AS a, epoch_us({utc("endtime")}) AS b
+        FROM {routed("inputevents")} WHERE lower(amountuom) = 'ml' AND amount >= 0
+    ), collected AS (
+        SELECT DISTINCT * EXCLUDE (storetime), {utc("charttime")} AS t
+        FROM {routed("outputevents")} WHERE lower(valueuom) = 'ml' AND value >= 0
+    ), stay_days AS ({_ICU_DAYS}), intake AS (
+        SELECT stay_id, icu_day, sum(amount * if(
+            b > a, (least(b, epoch_us(next_dttm)) - greatest(a, epoch_us(start_dttm))) / (b - a), 1)) AS intake_ml
+        FROM stay_days JOIN given USING (stay_id)
+        WHERE a < epoch_us(next_dttm) AND (a >= epoch_us(start_dttm) OR b > epoch_us(start_dttm)) GROUP BY ALL
+    ), output AS (
+        SELECT stay_id, icu_day, sum(value) AS output_ml, sum(value) FILTER (itemid = 360001) AS urine_ml
+        FROM stay_days JOIN collected USING (stay_id) WHERE t >= start_dttm AND t < next_dttm GROUP BY ALL
+    )
+    SELECT stay_id, hadm_id, icu_day, start_dttm AS day_start_dttm, full_day, intake_ml, output_ml, urine_ml,
+           round(coalesce(intake_ml, 0) - coalesce(output_ml, 0), 9) AS balance_ml
+    FROM stay_days LEFT JOIN intake USING (stay_id, icu_day) LEFT JOIN output USING (stay_id, icu_day)
+""")
+
+
+def _standardized(doses: str, tiers: str) -> str:
+    return f"""
+        WITH units AS (
+            SELECT amount || body || period AS unit, kind, size / minutes AS size, body <> '' AS per_kg
+            FROM (VALUES ('mcg', 0, 1e0), ('mg', 0, 1e3), ('g', 0, 1e6), ('units', 1, 1e0), ('ml', 2, 1e0))
+                 a(amount, kind, size), (VALUES (''), ('/kg')) b(body), (VALUES ('/min', 1), ('/h', 60)) p(period, minutes)
+        ), weights AS (
+            SELECT hospitalization_id, recorded_dttm, max(vital_value) AS kg FROM ({tables.VITALS})
+            WHERE vital_category = 'weight_kg' AND vital_value > 0 AND recorded_dttm IS NOT NULL GROUP BY ALL
+        ), weighed AS (
+            SELECT *, (SELECT coalesce(arg_max(kg, recorded_dttm) FILTER (recorded_dttm <= admin_dttm),
+                                       arg_min(kg, recorded_dttm) FILTER (recorded_dttm > admin_dttm))
+                       FROM weights w WHERE w.hospitalization_id = d.hospitalization_id) AS weight_kg
+            FROM ({doses}) d
+        )
+        SELECT d.*, dose_unit AS standard_unit,
+               if(g.kind = w.kind, med_dose * g.size / w.size, NULL)
+               * CASE WHEN g.per_kg = w.per_kg THEN 1 WHEN g.per_kg THEN weight_kg ELSE 1 / weight_kg END AS standard_dose,
+               CASE WHEN med_dose IS NULL THEN 'no_dose' WHEN dose_unit IS NULL THEN 'no_standard'
+                    WHEN standard_dose IS NOT NULL THEN 'ok' WHEN g.kind = w.kind THEN 'no_weight' ELSE 'bad_unit'
+               END AS status,
+               CASE WHEN coalesce(med_dose, 0) <= 0 THEN NULL WHEN standard_dose > four_above + 1e-9 THEN 4
+                    WHEN standard_dose > three_above + 1e-9 THEN 3 ELSE CAST(base_points AS INTEGER) END AS tier_points
+        FROM weighed d
+        LEFT JOIN (FROM {tiers} QUALIFY line_no = max(line_no) OVER (PARTITION BY med_category)) USING (med_category)
+        LEFT JOIN units g ON g.unit = lower(trim(med_dose_unit, ' '))
+        LEFT JOIN units w ON w.unit = lower(trim(dose_unit, ' '))
+    """
+
+
+STANDARDIZED_MEDICATION_DOSES = _standardized(
+    f"""SELECT hospitalization_id, admin_dttm, med_category, med_dose, med_dose_unit
+        FROM ({tables.MEDICATION_ADMIN_CONTINUOUS})""",
+    "dose_tiers",
+)
+
+_ALL_TIERS = """(
+    FROM dose_tiers UNION ALL VALUES (0, 'dobutamine', 'mcg/kg/min', 2, NULL, NULL), (0, 'dopamine', 'mcg/kg/min', 2, 5, 15),
+    (0, 'epinephrine', 'mcg/kg/min', 3, NULL, 0.1), (0, 'norepinephrine', 'mcg/kg/min', 3, NULL, 0.1))"""
+
+DAILY_ORGAN_FAILURE_SCORE = resolving_repeated_hour(f"""
+    WITH days AS (
+        SELECT stay_id, CAST(hadm_id AS VARCHAR) AS hospitalization_id, icu_day, start_dttm,
+               if(is_open, next_dttm, least(next_dttm, ended)) AS end_dttm
+        FROM ({_ICU_DAYS})
+    ), urine AS (
+        SELECT stay_id, icu_day, urine_ml FROM ({DAILY_FLUID_BALANCE}) WHERE full_day
     ), devices AS (
         SELECT hospitalization_id, recorded_dttm, bool_or(device_category IN ('IMV', 'NIPPV', 'CPAP')) AS supports
         FROM ({tables.RESPIRATORY_SUPPORT}) WHERE device_category IS NOT NULL AND recorded_dttm IS NOT NULL
@@ -297,13 +372,10 @@ DAILY_ORGAN_FAILURE_SCORE = f"""
         FROM days JOIN measured USING (hospitalization_id) WHERE t >= start_dttm AND t < end_dttm AND x > 0
         GROUP BY ALL
     ), infused AS (
-        SELECT stay_id, icu_day, max(CASE
-            WHEN med_category = 'dopamine' THEN CASE WHEN weighed > 15 THEN 4 WHEN weighed > 5 THEN 3 ELSE 2 END
-            WHEN med_category IN ('epinephrine', 'norepinephrine') THEN if(weighed > 0.1e0, 4, 3)
-            ELSE 2 END) AS drug_points
-        FROM days JOIN (SELECT *, if(med_dose_unit = 'mcg/kg/min', med_dose, 0) AS weighed FROM ({_VASOACTIVE_PERIODS}))
-        USING (hospitalization_id)
-        WHERE admin_dttm < end_dttm AND (until_dttm > start_dttm OR admin_dttm >= start_dttm) GROUP BY ALL
+        SELECT stay_id, icu_day, max(coalesce(tier_points, 2)) AS drug_points, bool_or(status <> 'ok') AS unconverted
+        FROM days JOIN ({_standardized(_VASOACTIVE_PERIODS, _ALL_TIERS)}) USING (hospitalization_id)
+        WHERE greatest(admin_dttm, start_dttm) < end_dttm AND (until_dttm > start_dttm OR admin_dttm >= start_dttm)
+        GROUP BY ALL
     ), scored AS (
         SELECT days.*,
             CASE WHEN aided < 100 THEN 4 WHEN aided < 200 THEN 3 WHEN ratio < 300 THEN 2 WHEN ratio < 400 THEN 1
@@ -315,12 +387,14 @@ DAILY_ORGAN_FAILURE_SCORE = f"""
             coalesce(drug_points, CAST(pressure < 70 AS INTEGER)) AS cardiovascular_score,
             CASE WHEN coma < 6 THEN 4 WHEN coma < 10 THEN 3 WHEN coma < 13 THEN 2 WHEN coma < 15 THEN 1
                  WHEN coma > 0 THEN 0 END AS nervous_system_score,
-            CASE WHEN creatinine >= 5 THEN 4 WHEN creatinine >= 3.5 THEN 3 WHEN creatinine >= 2 THEN 2
-                 WHEN creatinine >= 1.2e0 THEN 1 WHEN creatinine > 0 THEN 0 END AS renal_score
+            CASE WHEN creatinine >= 5 OR urine_ml < 200 THEN 4 WHEN creatinine >= 3.5 OR urine_ml < 500 THEN 3
+                 WHEN creatinine >= 2 THEN 2 WHEN creatinine >= 1.2e0 THEN 1 WHEN creatinine > 0 OR urine_ml > 0 THEN 0
+            END AS renal_score, unconverted
         FROM days LEFT JOIN worst USING (stay_id, icu_day) LEFT JOIN infused USING (stay_id, icu_day)
+        LEFT JOIN urine USING (stay_id, icu_day)
     )
-    SELECT * EXCLUDE (scores), CAST(coalesce(list_sum(scores), 0) AS INTEGER) AS total_score,
-           CAST(list_count(scores) AS INTEGER) AS systems_assessed
+    SELECT * EXCLUDE (scores, unconverted), CAST(coalesce(list_sum(scores), 0) AS INTEGER) AS total_score,
+           CAST(list_count(scores) AS INTEGER) AS systems_assessed, unconverted IS TRUE AS has_unconverted_dose
     FROM (SELECT *, [respiration_score, coagulation_score, liver_score, cardiovascular_score, nervous_system_score,
                      renal_score] AS scores FROM scored)
-"""
+""")

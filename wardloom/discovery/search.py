@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from functools import partial, reduce
 
@@ -9,55 +10,105 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardloom.discovery.profiles import (
+    INPUT_DESCRIPTORS,
     chart_statistics,
     datetime_statistics,
     flow_statistics,
     procedure_statistics,
     range_and_histogram,
 )
-from wardloom.functions.columns import sql_list
+from wardloom.functions.columns import constant_array, sql_list
 from wardloom.functions.text import matches_keyword
 from wardloom.operators.lookup import lookup_of
-from wardloom.sources.events import routed_events
+from wardloom.operators.small import collect_if_small, local_frame
+from wardloom.scratch import checkpoint, new_folder
+from wardloom.sources.events import ITEM_COLUMNS, routed_events
 from wardloom.sources.reader import Sources
+from wardloom.sources.staging import write_csv
+
+log = logging.getLogger(__name__)
 
 PROFILED_TABLES = ("chartevents", "procedureevents", "datetimeevents", "inputevents", "ingredientevents")
 
+# Every label is tested against every keyword within one expression.
+MAX_KEYWORDS = 20_000
+
 _STATISTICS = (
     "min_value", "mean_value", "max_value", "value_histogram", "earliest", "latest", "median_rate", "median_amount",
 )
 
 
-def search_items(
-    spark: SparkSession,
-    source: str | Sources,
-    keywords: Sequence[str] = ("dialysis", "pressure", "zzzz"),
-    column: str = "label",
-    case_sensitive: bool = False,
+def find_items(
+    dictionary: DataFrame, keywords: Sequence[str], column: str = "label", case_sensitive: bool = False
 ) -> DataFrame:
-    """Per keyword, the ICU items whose dictionary ``column`` contains it, most used first, each with its profile.
+    """Each keyword ``kw`` with the dictionary entries of the ICU items whose ``column`` contains it."""
 
-    Only the events of the hits are read. An item of a table without a profile has no count.
+    def occurs(keyword: Column) -> Column:
+        return F.contains(column, keyword) if case_sensitive else F.contains(F.lower(column), F.lower(keyword))
+
+    found = F.filter(constant_array(dict.fromkeys(keywords), "string"), occurs)
+    return dictionary.where("linksto <> 'labevents'").select(F.explode(found).alias("kw"), "itemid", *ITEM_COLUMNS)
+
+
+def with_profiles(sources: Sources, hits: DataFrame, descriptors: Sequence[str] = INPUT_DESCRIPTORS) -> DataFrame:
+    """Hits with every column of their event table's profile. Each table is scanned once, for the hits alone.
+
+    An item of a table without a profile has no count. ``descriptors`` are the input columns that get a histogram.
     """
-    sources = Sources.of(spark, source)
-    found = [F.when(matches_keyword(column, keyword, case_sensitive), keyword) for keyword in dict.fromkeys(keywords)]
-    hits = sources.dictionary.where("linksto <> 'labevents'").select(
-        F.explode(F.array_compact(F.array(*found))).alias("kw"), "itemid", "label", "linksto", "param_type"
-    )
-    wanted = lookup_of(sources.dictionary.where(F.isnotnull(F.coalesce(*found))).select("itemid"), "itemid")
+    wanted = lookup_of(hits.select("itemid").distinct(), "itemid")
     events = {table: routed_events(sources, table, wanted) for table in PROFILED_TABLES}
     flows = events["inputevents"].unionByName(events["ingredientevents"], allowMissingColumns=True)
     profiles = [
         chart_statistics(events["chartevents"], sources.dictionary),
         procedure_statistics(events["procedureevents"]),
         datetime_statistics(events["datetimeevents"]),
-        flow_statistics(flows),
+        flow_statistics(flows, descriptors),
     ]
     statistics = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), profiles)
     event_count = F.expr(f"if(linksto IN {sql_list(PROFILED_TABLES)}, coalesce(event_count, 0), NULL)")
     profiled = hits.join(statistics, "itemid", "left").withColumn("event_count", event_count)
-    place = _place_by_usage("kw")
-    return profiled.select("kw", place, "itemid", "label", "linksto", "param_type", "event_count", *_STATISTICS)
+    return profiled.select(*hits.columns, *statistics.drop("itemid").columns)
+
+
+def search_items(
+    spark: SparkSession,
+    source: str | Sources,
+    keywords: Sequence[str] = ("dialysis", "pressure", "zzzz"),
+    column: str = "label",
+    case_sensitive: bool = False,
+    full_profile: bool = False,
+) -> DataFrame:
+    """Per keyword, the ICU items whose dictionary ``column`` contains it, most used first, each with its profile.
+
+    ``full_profile`` adds the rest of the dictionary entry, the ranges of rates and amounts, and the unit histograms.
+    """
+    sources = Sources.of(spark, source)
+    hits = find_items(sources.dictionary, keywords, column, case_sensitive)
+    profiled = with_profiles(sources, hits, INPUT_DESCRIPTORS if full_profile else ())
+    shown = ("itemid", "label", "linksto", "param_type", "event_count", *_STATISTICS)
+    return profiled.select("kw", _place_by_usage("kw"), *(profiled.columns[1:] if full_profile else shown))
+
+
+def draft_medication_sheet(
+    spark: SparkSession, source: str | Sources, more_keywords: Sequence[str] = ("fluid",), sheet_dir: str | None = None
+) -> DataFrame:
+    """For every drug category, the items whose label has it, with their present mapping and their full profile.
+
+    A category without hits gets an empty row. The draft is also written as CSV to the new folder ``sheet_dir``.
+    """
+    sources = Sources.of(spark, source)
+    categories = collect_if_small(sources.vocabulary.sheet_table("med_groups").select("source_name"), MAX_KEYWORDS)
+    if categories is None:
+        raise ValueError(f"The sheet med_groups has more than {MAX_KEYWORDS} categories; search for them in parts.")
+    keywords = sorted({*(category for (category,) in categories), *more_keywords})
+    hits = find_items(sources.dictionary, keywords)
+    mapped = sources.vocabulary.sheet("medications").attach(hits, "itemid", mapped_category="category")
+    draft = checkpoint(local_frame(spark, zip(keywords), "kw string").join(with_profiles(sources, mapped), "kw", "left"))
+    sheet_dir = sheet_dir or new_folder(spark, "medication-sheet")
+    # A sheet is one file. It holds dictionary rows only, so it does not grow with the events.
+    write_csv(draft.repartition(1).sortWithinPartitions("kw", F.desc("event_count"), "itemid"), sheet_dir)
+    log.info("Wrote the draft of the medication sheet to %s", sheet_dir)
+    return draft
 
 
 def search_lab_items(

@@ -50,12 +50,39 @@ PROFILE_INPUT_ITEMS = _profile(
     """,
 )
 
-SEARCH_ITEMS = f"""
-    WITH profiles AS (
-        ({PROFILE_CHART_ITEMS}) UNION ALL BY NAME ({PROFILE_PROCEDURE_ITEMS})
-        UNION ALL BY NAME ({PROFILE_DATETIME_ITEMS}) UNION ALL BY NAME ({PROFILE_INPUT_ITEMS})
-        UNION ALL BY NAME ({PROFILE_INGREDIENT_ITEMS})
+_PROFILES = f"""
+    ({PROFILE_CHART_ITEMS}) UNION ALL BY NAME ({PROFILE_PROCEDURE_ITEMS})
+    UNION ALL BY NAME ({PROFILE_DATETIME_ITEMS}) UNION ALL BY NAME ({PROFILE_INPUT_ITEMS})
+    UNION ALL BY NAME ({PROFILE_INGREDIENT_ITEMS})
+"""
+
+MEDICATION_SHEET_DRAFT = f"""
+    SELECT kw, d.itemid, d.label, d.abbreviation, linksto, d.category, d.unitname, d.param_type,
+           m.category AS mapped_category, p.* EXCLUDE (itemid, label, abbreviation, category, unitname, param_type)
+    FROM (SELECT lookup_key AS kw FROM {sheet("med_groups")} UNION SELECT 'fluid')
+    LEFT JOIN d_items d ON contains(lower(d.label), lower(kw)) AND linksto <> 'labevents'
+    LEFT JOIN (SELECT lookup_key, category FROM {sheet("medications")}) m ON lookup_key = CAST(d.itemid AS VARCHAR)
+    LEFT JOIN ({_PROFILES}) p ON p.itemid = d.itemid
+"""
+
+ITEM_VALUE_COUNTS = """
+    WITH texts AS (
+        SELECT 'chartevents' AS linksto, itemid, 'value' AS column_name, value FROM chartevents
+        WHERE itemid IN (SELECT itemid FROM d_items WHERE param_type IN ('Text', 'Checkbox'))
+        UNION ALL SELECT 'labevents', itemid, 'valueuom', valueuom FROM labevents
+        UNION ALL SELECT 'inputevents', itemid, name, value FROM (
+            UNPIVOT inputevents
+            ON amountuom, rateuom, ordercategoryname, secondaryordercategoryname, ordercategorydescription)
     )
+    SELECT linksto AS source_table, itemid, label, column_name, value, count(*) AS value_count,
+           count(*) / sum(count(*)) OVER (PARTITION BY itemid, column_name) AS share,
+           row_number() OVER (PARTITION BY itemid, column_name ORDER BY count(*) DESC, value) AS place
+    FROM texts JOIN d_items USING (itemid, linksto) WHERE value <> ''
+    GROUP BY linksto, itemid, label, column_name, value
+"""
+
+SEARCH_ITEMS = f"""
+    WITH profiles AS ({_PROFILES})
     SELECT kw, CAST(row_number() OVER (PARTITION BY kw ORDER BY event_count DESC, d.itemid) AS INTEGER) AS place,
            d.itemid, d.label, linksto, d.param_type, event_count, min_value, mean_value, max_value, value_histogram,
            earliest, latest, median_rate, median_amount

@@ -16,6 +16,8 @@ from wardloom.analysis import (
     cohort,
     delirium,
     dialysis,
+    doses,
+    fluids,
     infusions,
     organ_failure,
     pathways,
@@ -23,7 +25,7 @@ from wardloom.analysis import (
     ventilation,
     vitals,
 )
-from wardloom.discovery import profiles, search, sketches, suggestions
+from wardloom.discovery import profiles, search, sketches, suggestions, value_counts
 from wardloom.models import clusters, devices, mortality
 from wardloom.plans import builds
 from wardloom.quality import completeness, conflicts, demographics, mappings, outliers, times, validation
@@ -37,9 +39,11 @@ _MODULES_BY_TOPIC = {
     "Output tables": (builds,),
     "Steps of the builds": (extracts, labs, respiratory, medications),
     "Bedside scores": (gcs, rass, braden, cam_icu, breathing_trials, cpot),
-    "Discovery": (search, profiles, suggestions, sketches),
+    "Discovery": (search, profiles, value_counts, suggestions, sketches),
     "Data quality": (validation, conflicts, mappings, completeness, demographics, times, outliers),
-    "Research tables": (vitals, ventilation, dialysis, infusions, delirium, proning, pathways, cohort, organ_failure),
+    "Research tables": (
+        vitals, ventilation, dialysis, infusions, doses, fluids, delirium, proning, pathways, cohort, organ_failure,
+    ),
     "Models": (mortality, devices, clusters),
 }
 
