@@ -12,7 +12,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardloom.llm.groups import join_groups, keep_chosen
+from wardloom.llm.groups import join_groups, row_order, whole_row
 from wardloom.llm.texts import fold_case, whole_text
 from wardloom.scratch import checkpoint
 
@@ -45,10 +45,19 @@ def find_exact_copies(
 def drop_exact_copies(
     docs: DataFrame, keep: Keep = "smallest", ignore_case: bool = False, content_hash: Hash = md5_bytes
 ) -> DataFrame:
-    """Exactly one unchanged row of each group of :func:`find_exact_copies`, even if that row was repeated."""
-    groups, key = _verified_groups(docs, _content(ignore_case), keep, content_hash)
-    chosen = groups.select(F.struct(F.col("keep_id").alias("doc_id"), "key"))
-    return keep_chosen(docs, F.struct("doc_id", key.alias("key")), chosen)
+    """Exactly one unchanged row of each group of :func:`find_exact_copies`, even if that row was repeated.
+
+    The row travels through the grouping itself, so this takes one scan and one shuffle.
+    """
+    content = _content(ignore_case)
+    preferred_first = {"smallest": F.col("doc_id"), "largest": F.bitwise_not("doc_id")}[keep]
+    order = F.struct(F.isnull("doc_id"), preferred_first, row_order(docs))
+    return (
+        docs.select(whole_row(docs), content.alias("content"), order.alias("order"))
+        .groupBy(content_hash(F.col("content")), "content")
+        .agg(F.min_by("row", "order").alias("row"))
+        .select("row.*")
+    )
 
 
 def _content(ignore_case: bool) -> Column:
