@@ -19,7 +19,8 @@ MAX_REPEAT_PERCENT = 30
 
 REPORTED_COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
-# What rules may test: each feature's numerator and denominator.
+# What rules may test: each feature's numerator and denominator. None of them drifts with a text's length, so rules
+# learned from ordinary documents also hold for very long ones.
 _RATIOS = {
     "symbols_per_word": ("n_symbols", "n_words"),
     "repeat_word_share": ("n_repeat_words", "n_words"),
@@ -30,8 +31,6 @@ _RATIOS = {
     "punctuation_share": ("n_punctuation", "word_chars"),
     "doubled_word_share": ("n_doubled_words", "n_words"),
     "short_word_share": ("n_short_words", "n_words"),
-    "distinct_word_share": ("n_distinct_words", "n_words"),
-    "words_per_line": ("n_words", "n_lines"),
 }
 
 
@@ -69,8 +68,7 @@ def drop_low_quality(docs: DataFrame, rules: DecisionList) -> DataFrame:
 
 
 def _features(counts: Column) -> dict[str, Column]:
-    ratios = {name: counts[part] / F.greatest(counts[whole], F.lit(1)) for name, (part, whole) in _RATIOS.items()}
-    return ratios | {"n_words": counts["n_words"].cast("double")}
+    return {name: counts[part] / F.greatest(counts[whole], F.lit(1)) for name, (part, whole) in _RATIOS.items()}
 
 
 def _verdict(rules: DecisionList) -> Column:

@@ -22,7 +22,7 @@ _BYTES_COUNTED = {
     "n_digits": list(string.digits.encode()),
     "n_punctuation": list(string.punctuation.encode()),
 }
-_WORD_COUNTS = ("n_words", "n_distinct_words", "n_short_words", "n_doubled_words", "n_repeat_words")
+_WORD_COUNTS = ("n_words", "n_short_words", "n_doubled_words", "n_repeat_words")
 _LINE_COUNTS = ("n_lines", "n_dup_lines")
 _STATISTICS = pa.struct([(name, pa.int64()) for name in (*_WORD_COUNTS, *_BYTES_COUNTED, *_LINE_COUNTS)])
 
@@ -30,8 +30,8 @@ _STATISTICS = pa.struct([(name, pa.int64()) for name in (*_WORD_COUNTS, *_BYTES_
 def text_statistics(text: Column) -> Column:
     """A struct of exact counts. Words are separated by ASCII white space, and lines by line feeds.
 
-    - ``n_words``, ``n_distinct_words``, ``n_short_words`` (up to three characters), ``n_doubled_words`` (equal to the
-      word before), and ``n_repeat_words`` (in a window of eight words that occurs more than once in the text);
+    - ``n_words``, ``n_short_words`` (up to three characters), ``n_doubled_words`` (equal to the word before), and
+      ``n_repeat_words`` (in a window of eight words that occurs more than once in the text);
     - ``word_chars`` (code points in words), ``n_symbols`` (of ``#*$%&|<>``), and the ASCII ``n_capitals``,
       ``n_digits`` and ``n_punctuation``;
     - ``n_lines`` that hold a word, and ``n_dup_lines`` among them that equal an earlier one.
@@ -64,7 +64,6 @@ def _count_words(texts: pa.Array) -> dict[str, np.ndarray]:
     ids = _number_within_texts(words, owners)
     counted = {
         "n_words": owners,
-        "n_distinct_words": owners[_is_first(ids)],
         "n_short_words": owners[pc.utf8_length(words).to_numpy() <= SHORT_WORD],
         "n_doubled_words": owners[1:][ids[1:] == ids[:-1]],
         "n_repeat_words": owners[_in_repeated_window(ids)],
