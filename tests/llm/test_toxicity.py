@@ -47,10 +47,15 @@ def test_maximal_segments_match_their_definition(scores):
 
 
 def test_copies_of_one_toxic_text_do_not_taint_its_other_words(model):
-    assert sorted(model.lexicon.log_odds) == sorted(INSULTS)
+    assert model.lexicon.log_odds.keys() == {*INSULTS, *(f"{insult}*" for insult in INSULTS)}
     assert model.lexicon.background < 0
 
 
+def test_an_unseen_inflection_scores_by_its_stem(model):
+    _, passages = model.lexicon.scan("ba zlorpish de zlo")
+    assert [passage[:2] for passage in passages] == [(3, 11)]
+
+
 def test_unseen_documents_are_classified(spark, model):
     scored = score_toxicity(documents(spark, [(i, text_of(i)) for i in range(500, 700)]), model)
     assert all((row.score >= 0.7) == (row.doc_id % 5 == 0) for row in scored.collect())

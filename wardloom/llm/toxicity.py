@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
-from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +27,7 @@ _TOKEN = regex.compile(r"[\p{L}\p{M}\p{N}]+")
 # The likelihood-ratio statistic that a token's counts reach by chance once in a thousand.
 _MIN_SIGNIFICANCE = 10.83
 _MIN_LOG_ODDS = 1.0
+_STEM_LENGTH = 5
 _SHINGLE_WORDS = 5
 _SKETCH_SIZE = 5
 
@@ -37,16 +37,19 @@ _SCAN = pa.struct([("n_tokens", pa.int64()), ("passages", pa.list_(_PASSAGE))])
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The log-odds of the tokens that mark toxic text, and the slightly negative ones that all others share."""
+    """The log-odds of the tokens and stems that mark toxic text, and the slightly negative ones of all others.
+
+    A token that is no marker itself takes the log-odds of its stem, which covers inflections too rare to be learned.
+    """
 
     log_odds: dict[str, float]
     background: float
 
     def scan(self, text: str) -> tuple[int, list[tuple[int, int, float]]]:
         """The number of tokens, and each maximal segment's start and end in code points and its score."""
-        tokens = _tokens(text)
-        scores = np.fromiter(map(self.log_odds.get, tokens, repeat(self.background)), float, len(tokens))
-        segments = maximal_segments(scores)
+        tokens, marker = _tokens(text), self.log_odds.get
+        score_of = {token: marker(token) or marker(_stem(token), self.background) for token in set(tokens)}
+        segments = maximal_segments(np.fromiter(map(score_of.get, tokens), float, len(tokens)))
         places = [match.span() for match in _TOKEN.finditer(text)] if segments else []
         return len(tokens), [(places[start][0], places[end - 1][1], score) for start, end, score in segments]
 
@@ -106,6 +109,15 @@ def _tokens(text: str) -> list[str]:
     return " ".join(_TOKEN.findall(text)).lower().split()
 
 
+def _stem(token: str) -> str:
+    return token[:_STEM_LENGTH] + "*" if len(token) >= _STEM_LENGTH else token
+
+
+def _tokens_and_stems(text: str) -> list[str]:
+    tokens = set(_tokens(text))
+    return [*tokens.union(map(_stem, tokens))]
+
+
 def _scan(lexicon: Lexicon) -> Column:
     return map_texts(lexicon.scan, whole_text(), _SCAN)
 
@@ -116,13 +128,16 @@ def _normalized(passage: Column, scan: Column, segment_rate: float) -> Column:
 
 
 def _evidence(scan: Column, segment_rate: float) -> Column:
-    """The sum statistic of the passages that beat chance, on a scale that keeps extreme texts from ruling the fit."""
-    total = F.aggregate(
-        scan["passages"],
-        F.lit(0.0),
-        lambda so_far, passage: so_far + F.greatest(_normalized(passage, scan, segment_rate), F.lit(0.0)),
-    )
-    return F.asinh(total / 4)
+    """The sum of the passages' normalized scores, in which one that does not beat chance counts for next to nothing.
+
+    It is put on a scale that keeps extreme texts from ruling the fit.
+    """
+
+    def add(so_far: Column, passage: Column) -> Column:
+        score = _normalized(passage, scan, segment_rate)
+        return so_far + F.greatest(score, F.lit(0.0)) + F.log1p(F.exp(-F.abs(score)))
+
+    return F.asinh(F.aggregate(scan["passages"], F.lit(0.0), add) / 4)
 
 
 def _weigh_copies(examples: DataFrame) -> DataFrame:
@@ -150,7 +165,7 @@ def _weigh_copies(examples: DataFrame) -> DataFrame:
 
 def _learn_lexicon(examples: DataFrame, max_tokens: int, prior_count: float) -> Lexicon:
     """A token counts once per text, so that one text that repeats a word cannot make it toxic."""
-    distinct_tokens = map_texts(lambda text: list(set(_tokens(text))), F.col("text"), pa.list_(pa.string()))
+    distinct_tokens = map_texts(_tokens_and_stems, F.col("text"), pa.list_(pa.string()))
     by_class = {"toxic": F.col("label"), "clean": ~F.col("label")}
     counts = checkpoint(
         examples.select("label", "weight", F.explode_outer(distinct_tokens).alias("token"))
