@@ -19,7 +19,7 @@ _CLASHING_NAMES = """
     fingerprint first lot tie stretch position positions origin weights token_ids lang_pred n_words a.b
 """.split()
 
-ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "x", "\x00", "naïve café \U0001f600 \x1c\x85 İß", "one two", "A\n\nA\n \n \nA"]
+ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "x", "\x00", "naïve\xa0café 😀 \x1c\x85 İß", "one two", "A\n\nA\n \n \nA"]
 
 
 def prose(seed: object, n_words: int, syllables: list[str] = _SYLLABLES) -> str:
@@ -45,5 +45,7 @@ def column_of(folder: str, table: str, column: str) -> dict:
     return dict(zip(rows["doc_id"].to_pylist(), rows[column].to_pylist(), strict=True))
 
 
-def plan_of(rows: DataFrame) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()
+def is_one_python_pass(rows: DataFrame) -> bool:
+    """Whether the plan calls one Python function once, and shuffles nothing."""
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    return plan.count("ArrowEvalPython") == 1 and "pythonUDF1" not in plan and "Exchange" not in plan

@@ -5,11 +5,11 @@ import pyarrow as pa
 import pytest
 
 from tests.llm import brute_force
-from tests.llm.corpus import ODD_TEXTS, documents, plan_of, prose, with_clashing_columns
+from tests.llm.corpus import ODD_TEXTS, documents, is_one_python_pass, prose, with_clashing_columns
 from wardloom.llm.byte_bpe import ByteBpe, decode_tokens, encode_texts
 from wardloom.operators.small import local_frame
 
-PIECES = [*"ab1. \n\t 　\x85\x1cé漢😀'", "'s", "'LL", "  ", " the", "<|endoftext|>", "à", "…"]
+PIECES = [*"ab1. \n\t\xa0\u3000\x85\x1cé漢😀'", "'s", "'LL", "  ", " the", "<|endoftext|>", "à", "…"]
 NOISE = ["".join(random.Random(seed).choices(PIECES, k=seed % 60)) for seed in range(3000)]
 
 
@@ -47,14 +47,14 @@ def test_a_round_trip_through_spark(spark, vocabulary):
     assert [row.token_ids for row in rows] == expected_ids(texts)
     assert [row.decoded_bytes for row in rows] == [(text or "").encode() for text in texts]
     assert all(row.token_ends[-1] == len(row.text) for row in rows if row.text)
-    assert plan_of(encoded).count("ArrowEvalPython") == 1 and "Exchange" not in plan_of(encoded)
+    assert is_one_python_pass(encoded)
 
 
 def test_decoding_split_characters_and_odd_lists(spark, vocabulary):
     (ids,) = expected_ids(["a\U00020bb7"])
     lists = [ids, ids[:-1], [], None, [None], [-1], [10**6]]
     decoded = decode_tokens(local_frame(spark, zip(lists), "token_ids array<int>"), vocabulary).collect()
-    assert [row.decoded_text for row in decoded] == ["a\U00020bb7", "a�", "", None, None, None, None]
+    assert [row.decoded_text for row in decoded] == ["a\U00020bb7", "a\ufffd", "", None, None, None, None]
     assert "a\U00020bb7".encode().startswith(decoded[1].decoded_bytes)
 
 

@@ -1,6 +1,6 @@
 import pytest
 
-from tests.llm.corpus import documents, plan_of, prose, with_clashing_columns
+from tests.llm.corpus import documents, is_one_python_pass, prose, with_clashing_columns
 from wardloom.llm.language import identify_languages, learn_languages
 
 SYLLABLES = {
@@ -24,7 +24,7 @@ def model(spark):
 def test_unseen_documents_are_identified(spark, model):
     predicted = identify_languages(corpus(spark, range(100, 200), 8), model)
     assert all(row.lang_pred == row.lang and 0.5 < row.score <= 1 for row in predicted.collect())
-    assert plan_of(predicted).count("ArrowEvalPython") == 1 and "Exchange" not in plan_of(predicted)
+    assert is_one_python_pass(predicted)
 
 
 def test_a_known_word_comes_before_its_n_grams(model):

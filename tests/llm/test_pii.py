@@ -18,7 +18,7 @@ def learned(spark, texts: list[str], **options) -> set[tuple[str, str]]:
 
 
 def test_formatted_identifiers_match_brute_force(spark):
-    pieces = ["a", "@b.c", "@", ".", "+1", "255", "256", ".0.0", "007", " ", "-", "(", "4111 1111", "0000", "😀", "_", "\n"]
+    pieces = [*"a@. -(😀_\n", "@b.c", "+1", "255", "256", ".0.0", "007", "4111 1111", "0000"]
     chance = random.Random(0)
     texts = [*ODD_TEXTS, *("".join(chance.choices(pieces, k=60)) for _ in range(600)), "a@b.c_d@e.f 1.2.3.4.5.6.7.8"]
     rows = [*enumerate(texts), (None, texts[30]), (30, texts[30])]

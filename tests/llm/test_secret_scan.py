@@ -6,7 +6,7 @@ import time
 import pytest
 
 from tests.llm import brute_force
-from tests.llm.corpus import ODD_TEXTS, documents, plan_of, prose, with_clashing_columns
+from tests.llm.corpus import ODD_TEXTS, documents, is_one_python_pass, prose, with_clashing_columns
 from wardloom.llm.secret_scan import find_secrets, secrets_in
 
 
@@ -65,7 +65,7 @@ def test_harmless_assignments_are_left_alone(code):
     assert literals(code) == []
 
 
-@pytest.mark.parametrize("unit", ["a=", 'pwd="', "pwd = pwd + pwd\n", "(", "a" * 100 + " " * 27 + "?:", "token ", "x=${"])
+@pytest.mark.parametrize("unit", ["a=", 'pwd="', "pwd = pwd + pwd\n", "(", f"{'a' * 100:127}?:", "token ", "x=${"])
 def test_hostile_texts_take_linear_time(unit):
     began = time.process_time()
     secrets_in('pwd = "m4de!up#1"\n' + unit * (200_000 // len(unit)))
@@ -81,7 +81,7 @@ def test_pattern_spans_match_brute_force(spark):
     spans = [[span[:3] for span in row.spans if span.kind != "literal"] for row in found.collect()]
     assert spans == [brute_force.pattern_secrets(text) for _, text in rows]
     assert {kind for row in spans for kind, _, _ in row} == {"assign", "access", "hex"}
-    assert "Exchange" not in plan_of(found)
+    assert is_one_python_pass(found)
 
 
 def test_literals_come_through_spark_in_code_points(spark):

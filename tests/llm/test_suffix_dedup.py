@@ -68,8 +68,8 @@ def test_several_levels_and_crowded_seeds_change_nothing(spark):
 def test_repeated_rows_and_rows_without_id(spark):
     text = prose(0, 50)
     found = remove_repeats(documents(spark, [(None, text), (1, text), (1, text), (2, text), (2, text), (2, "short")]))
-    whole = text.encode()
-    assert Counter((row.doc_id, row.kept_bytes) for row in found.collect()) == {(None, whole): 1, (1, whole): 2, (2, b""): 3}
+    kept = Counter((row.doc_id, row.kept_bytes.decode()) for row in found.collect())
+    assert kept == {(None, text): 1, (1, text): 2, (2, ""): 3}
 
 
 def test_an_empty_table(spark):

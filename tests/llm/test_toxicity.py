@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.corpus import ODD_TEXTS, by_id, documents, plan_of, prose, with_clashing_columns
+from tests.llm.corpus import ODD_TEXTS, by_id, documents, is_one_python_pass, prose, with_clashing_columns
 from wardloom.llm.segments import maximal_segments
 from wardloom.llm.toxicity import learn_toxicity, score_toxicity
 from wardloom.operators.small import local_frame
@@ -47,7 +47,8 @@ def test_maximal_segments_match_their_definition(scores):
 
 
 def test_copies_of_one_toxic_text_do_not_taint_its_other_words(model):
-    assert model.lexicon.log_odds.keys() == {*INSULTS, *(f"{insult}*" for insult in INSULTS)}
+    assert sorted(marker for marker in model.lexicon.log_odds if not marker.endswith("*")) == sorted(INSULTS)
+    assert [word for word in MUCH_COPIED.split() if model.lexicon.scan(word)[1]] == ["zlorp", "quaxx"]
     assert model.lexicon.background < 0
 
 
@@ -59,7 +60,7 @@ def test_an_unseen_inflection_scores_by_its_stem(model):
 def test_unseen_documents_are_classified(spark, model):
     scored = score_toxicity(documents(spark, [(i, text_of(i)) for i in range(500, 700)]), model)
     assert all((row.score >= 0.7) == (row.doc_id % 5 == 0) for row in scored.collect())
-    assert plan_of(scored).count("ArrowEvalPython") == 1 and "Exchange" not in plan_of(scored)
+    assert is_one_python_pass(scored)
 
 
 def test_every_passage_is_found_even_at_the_end_of_a_very_long_text(spark, model):

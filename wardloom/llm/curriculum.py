@@ -48,7 +48,7 @@ def cycle_schedules(docs: DataFrame, cycle: Sequence[Sequence[float]]) -> DataFr
 def plan_mix(docs: DataFrame, schedules: DataFrame, budget: Budget = Budget(), seed: int = 0) -> DataFrame:
     """What the mix takes of each row of ``docs``, in the order of first use; unused rows come last.
 
-    The columns are ``doc_id``, ``source``, its ``size`` in words, the ``source_size``, the source's ``target`` in words,
+    The columns are ``doc_id``, ``source``, its ``size`` in words, the ``source_size``, the source's ``target``,
     the words ``taken`` with repeats counted, and the ``positions`` of its uses, from 0 to 1 over the training run.
 
     ``schedules`` has one row per ``source`` with its ``weights``, none of them negative; one weight is a constant.

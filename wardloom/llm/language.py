@@ -72,7 +72,8 @@ def learn_languages(
     The model keeps the ``max_words`` and ``max_grams`` pairs of language and feature with the highest relative
     frequency, which bounds what is sent to each task. A language gets half the lowest of those for what it lacks.
     """
-    labelled = docs.where(F.col("lang").isNotNull()).select(F.col("lang").cast("string"), whole_text().alias("text"))
+    text = F.make_valid_utf8(whole_text())
+    labelled = docs.where(F.col("lang").isNotNull()).select(F.col("lang").cast("string"), text.alias("text"))
     partial_counts = labelled.mapInArrow(_count_words, "lang string, feature string, n long")
     word_counts = checkpoint(partial_counts.groupBy("lang", "feature").agg(F.sum("n").alias("n")))
     found = collect_if_small(word_counts.select("lang").distinct(), MAX_LANGUAGES)

@@ -57,13 +57,13 @@ def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
 def map_slices(
     function: Callable[[pa.Array], pa.Array], text: Column, result_type: pa.DataType, max_bytes: int = SLICE_BYTES
 ) -> Column:
-    """The column that a vectorized function makes of texts that are not null."""
+    """The column that a vectorized function makes of texts that are not null. It sees U+FFFD for invalid UTF-8."""
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             yield from map(function, slices(batch, max_bytes))
 
-    return F.arrow_udf(apply, from_arrow_type(result_type))(text)
+    return F.arrow_udf(apply, from_arrow_type(result_type))(F.make_valid_utf8(text))
 
 
 def map_texts(function: Callable[[str], object], text: Column, result_type: pa.DataType) -> Column:
