@@ -6,6 +6,12 @@ from tests.hospital import awkward_tables, write_tables
 from wardloom.session import build_session
 
 
+def _sample(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the samples sf0.01 and sf0.1.", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def spark():
     """A session in a zone that is neither the hospital's nor UTC, so that any dependence on it shows."""
@@ -27,13 +33,13 @@ def spark():
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """A few hundred invented patients."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _sample("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample_dir() -> str:
     """A few thousand invented patients: enough to measure a model's quality."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return _sample("sf0.1")
 
 
 @pytest.fixture(scope="session")

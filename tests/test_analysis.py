@@ -111,7 +111,8 @@ def test_organ_failure_takes_each_days_worst_finding(spark, tmp_path):
 
 
 def infusion(itemid, rate, unit, start=1, **columns):
-    return {"itemid": itemid, "starttime": at(start), "endtime": at(start, 30), "rate": rate, "rateuom": unit, **columns}
+    interval = {"starttime": at(start), "endtime": at(start, 30)}
+    return {"itemid": itemid, "rate": rate, "rateuom": unit, **interval, **columns}
 
 
 def urine(millilitres, hour, **columns):
@@ -127,7 +128,10 @@ def test_organ_failure_scores_every_day_and_every_dose_alike(spark, tmp_path):
             {"stay_id": 2, "hadm_id": 2, "intime": repeated_hour - ten_days, "outtime": repeated_hour},
             {"stay_id": 3, "hadm_id": 3, "intime": repeated_hour, "outtime": datetime(2037, 11, 3)},
         ],
-        chartevents=[chart(h.MEAN_PRESSURE, "60", at(96)), chart(h.MEAN_PRESSURE, "60", repeated_hour, hadm_id=3, stay_id=3)],
+        chartevents=[
+            chart(h.MEAN_PRESSURE, "60", at(96)),
+            chart(h.MEAN_PRESSURE, "60", repeated_hour, hadm_id=3, stay_id=3),
+        ],
         inputevents=[
             infusion(h.PRESSOR, 0.5, "mcg/kg/min", 1),
             infusion(h.PRESSOR, 0.0005, "mg/kg/min", 25),
@@ -153,7 +157,11 @@ def test_fluids_are_spread_over_the_days_that_they_ran(spark, tmp_path):
 
     folder = write_tables(
         tmp_path,
-        icustays=[{"intime": at(0), "outtime": at(48)}, {"stay_id": 2, "intime": at(0), "outtime": at(-1)}, {"stay_id": 3}],
+        icustays=[
+            {"intime": at(0), "outtime": at(48)},
+            {"stay_id": 2, "intime": at(0), "outtime": at(-1)},
+            {"stay_id": 3},
+        ],
         inputevents=[
             *[fluid(400.0, 21, 25, storetime=at(hour)) for hour in (25, 26)],
             *[fluid(60.0, -1, 1), fluid(7.0, 24, 20), fluid(-5.0, 1, 2), fluid(9.0, 1, 2, amountuom="mg")],
@@ -172,13 +180,14 @@ def test_fluids_are_spread_over_the_days_that_they_ran(spark, tmp_path):
 
 
 def test_doses_are_converted_with_the_weight_of_their_time(spark, tmp_path):
+    weighings = [("220.5", 2), ("110.25", 5), ("99", 5), ("0", 6)]
     folder = write_tables(
         tmp_path,
         dose_tiers=[
             {"med_category": "norepinephrine", "dose_unit": "mL/h"},
             {"med_category": "norepinephrine", "dose_unit": "mcg/kg/min", "base_points": 3, "four_above": 0.1},
         ],
-        chartevents=[chart(h.POUNDS, text, at(hour)) for text, hour in [("220.5", 2), ("110.25", 5), ("99", 5), ("0", 6)]],
+        chartevents=[chart(h.POUNDS, pounds, at(hour)) for pounds, hour in weighings],
         inputevents=[
             *[infusion(h.PRESSOR, 0.6, " MG/h", hour) for hour in (1, 5, 7)],
             infusion(h.PRESSOR, 0.6, "units/h", 9),

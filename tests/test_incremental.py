@@ -87,7 +87,7 @@ def test_a_failed_update_keeps_the_table_and_is_made_up_for_by_the_next(spark, t
 
 
 def test_coma_scores_follow_their_stay_into_another_hospitalization(spark, tmp_path):
-    exams = [chart(h.MOTOR, "4", hadm_id=hadm_id, stay_id=stay) for hadm_id, stay in [(1, 10), (1, 20), (9, 30), (3, 40)]]
+    exams = [chart(h.MOTOR, "4", hadm_id=own, stay_id=stay) for own, stay in [(1, 10), (1, 20), (9, 30), (3, 40)]]
     stays = [{"stay_id": 10, "hadm_id": 1}, {"stay_id": 20, "hadm_id": 2}, {"stay_id": 40, "hadm_id": 4}]
     late_exams = [chart(h.EYES, "1", at(1), stay_id=10), chart(h.EYES, "1", at(1), hadm_id=8, stay_id=40)]
     late_stays = [{"stay_id": 30, "hadm_id": 3}, {"stay_id": 10, "hadm_id": 5}]

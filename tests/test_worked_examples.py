@@ -143,18 +143,21 @@ def test_each_event_table_has_its_own_profile(spark, tmp_path):
         profile = job(spark, folder).where("event_count > 0")
         return profile.select(profile.columns[profile.columns.index("event_count") :])
 
-    assert_rows(used(profiles.profile_chart_items), [(5, 60.0, 80.0, 90.0, None), (5, None, None, None, "90: 2, 60: 1")])
+    by_type = [(5, 60.0, 80.0, 90.0, None), (5, None, None, None, "90: 2, 60: 1")]
+    assert_rows(used(profiles.profile_chart_items), by_type)
     assert_rows(used(profiles.profile_procedure_items), [(3, 1.0, 2.5, 4.0)])
     assert_rows(used(profiles.profile_datetime_items), [(3, at(-5), at(5))])
     assert_rows(used(profiles.profile_ingredient_items), [(4, 1.0, 4.0, 100.0, 7.0, 7.0, 7.0)])
     histograms = (None, "b: 2, B: 1, a: 1", None, None, None)
     assert_rows(used(profiles.profile_input_items), [(5, 1.0, 2.5, 100.0, 7.0, 7.0, 7.0, *histograms)])
     counts = value_counts.item_value_counts(spark, folder).select("value", "value_count", "share", "place")
-    assert_rows(counts, [("90", 2, 2 / 3, 1), ("60", 1, 1 / 3, 2), ("b", 2, 0.5, 1), ("B", 1, 0.25, 2), ("a", 1, 0.25, 3)])
+    units = [("b", 2, 0.5, 1), ("B", 1, 0.25, 2), ("a", 1, 0.25, 3)]
+    assert_rows(counts, [("90", 2, 2 / 3, 1), ("60", 1, 1 / 3, 2), *units])
 
 
 def test_a_drug_that_a_search_finds_can_be_extracted_and_drafted(spark, tmp_path):
-    sources = Sources(spark, write_tables(tmp_path, inputevents=[drip(h.PRESSOR, 2.0, 0, 1), drip(h.DOPAMINE, 5.0, 0, 1)]))
+    drips = [drip(h.PRESSOR, 2.0, 0, 1), drip(h.DOPAMINE, 5.0, 0, 1)]
+    sources = Sources(spark, write_tables(tmp_path, inputevents=drips))
     hits = search.search_items(spark, sources, ["norepinephrine", "NOREPINE"])
     assert_rows(full_events(sources, hits).select("label", "rate", "value_text"), [("Norepinephrine", 2.0, None)])
     assert_rows(full_events(sources, [h.DOPAMINE, h.SODIUM]).select("rate"), [(5.0,)])
@@ -186,7 +189,8 @@ def test_only_texts_that_are_no_numeral_are_unreadable(run):
 def test_the_clock_audit_at_the_edges_of_both_changes(run):
     clock_times = ["2037-03-08 01:59", "2037-03-08 02:00", "2037-11-01 01:00", "2037-11-01 02:00", "2038-11-07 01:30"]
     audit = run(times.clock_change_audit, transfers=[{"intime": datetime.fromisoformat(time)} for time in clock_times])
-    assert_rows(audit.select("clock_case", "value_count"), [("plain", 2), ("skipped", 1), ("ambiguous", 1), ("flat", 1)])
+    expected = [("plain", 2), ("skipped", 1), ("ambiguous", 1), ("flat", 1)]
+    assert_rows(audit.select("clock_case", "value_count"), expected)
 
 
 def test_an_admission_at_the_moment_of_death_is_not_after_it(run):

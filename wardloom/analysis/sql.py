@@ -276,7 +276,8 @@ _ICU_DAYS = f"""
     )
     SELECT *, CAST(row_number() OVER (PARTITION BY stay_id ORDER BY start_dttm) AS INTEGER) AS icu_day,
            start_dttm + INTERVAL 24 HOUR AS next_dttm, coalesce(ended >= next_dttm, false) AS full_day
-    FROM (SELECT *, unnest(generate_series(entered, greatest(entered, ended), INTERVAL 24 HOUR)) AS start_dttm FROM stays)
+    FROM (SELECT *, unnest(generate_series(entered, greatest(entered, ended), INTERVAL 24 HOUR)) AS start_dttm
+          FROM stays)
     WHERE is_open OR start_dttm = entered OR start_dttm < ended
 """
 
@@ -307,7 +308,8 @@ def _standardized(doses: str, tiers: str) -> str:
         WITH units AS (
             SELECT amount || body || period AS unit, kind, size / minutes AS size, body <> '' AS per_kg
             FROM (VALUES ('mcg', 0, 1e0), ('mg', 0, 1e3), ('g', 0, 1e6), ('units', 1, 1e0), ('ml', 2, 1e0))
-                 a(amount, kind, size), (VALUES (''), ('/kg')) b(body), (VALUES ('/min', 1), ('/h', 60)) p(period, minutes)
+                 a(amount, kind, size), (VALUES (''), ('/kg')) b(body),
+                 (VALUES ('/min', 1), ('/h', 60)) p(period, minutes)
         ), weights AS (
             SELECT hospitalization_id, recorded_dttm, max(vital_value) AS kg FROM ({tables.VITALS})
             WHERE vital_category = 'weight_kg' AND vital_value > 0 AND recorded_dttm IS NOT NULL GROUP BY ALL
@@ -319,7 +321,8 @@ def _standardized(doses: str, tiers: str) -> str:
         )
         SELECT d.*, dose_unit AS standard_unit,
                if(g.kind = w.kind, med_dose * g.size / w.size, NULL)
-               * CASE WHEN g.per_kg = w.per_kg THEN 1 WHEN g.per_kg THEN weight_kg ELSE 1 / weight_kg END AS standard_dose,
+               * CASE WHEN g.per_kg = w.per_kg THEN 1 WHEN g.per_kg THEN weight_kg ELSE 1 / weight_kg END
+               AS standard_dose,
                CASE WHEN med_dose IS NULL THEN 'no_dose' WHEN dose_unit IS NULL THEN 'no_standard'
                     WHEN standard_dose IS NOT NULL THEN 'ok' WHEN g.kind = w.kind THEN 'no_weight' ELSE 'bad_unit'
                END AS status,
@@ -339,7 +342,8 @@ STANDARDIZED_MEDICATION_DOSES = _standardized(
 )
 
 _ALL_TIERS = """(
-    FROM dose_tiers UNION ALL VALUES (0, 'dobutamine', 'mcg/kg/min', 2, NULL, NULL), (0, 'dopamine', 'mcg/kg/min', 2, 5, 15),
+    FROM dose_tiers UNION ALL VALUES
+    (0, 'dobutamine', 'mcg/kg/min', 2, NULL, NULL), (0, 'dopamine', 'mcg/kg/min', 2, 5, 15),
     (0, 'epinephrine', 'mcg/kg/min', 3, NULL, 0.1), (0, 'norepinephrine', 'mcg/kg/min', 3, NULL, 0.1))"""
 
 DAILY_ORGAN_FAILURE_SCORE = resolving_repeated_hour(f"""

@@ -103,7 +103,8 @@ def draft_medication_sheet(
     keywords = sorted({*(category for (category,) in categories), *more_keywords})
     hits = find_items(sources.dictionary, keywords)
     mapped = sources.vocabulary.sheet("medications").attach(hits, "itemid", mapped_category="category")
-    draft = checkpoint(local_frame(spark, zip(keywords), "kw string").join(with_profiles(sources, mapped), "kw", "left"))
+    every_keyword = local_frame(spark, zip(keywords), "kw string")
+    draft = checkpoint(every_keyword.join(with_profiles(sources, mapped), "kw", "left"))
     sheet_dir = sheet_dir or new_folder(spark, "medication-sheet")
     # A sheet is one file. It holds dictionary rows only, so it does not grow with the events.
     write_csv(draft.repartition(1).sortWithinPartitions("kw", F.desc("event_count"), "itemid"), sheet_dir)

@@ -21,7 +21,8 @@ def absorption_probabilities(moves: DataFrame, tolerance: float = 1e-12) -> Data
     doubles the steps that a row stands for, so walks of a billion steps take some thirty joins. The rows grow with
     the pairs of connected states, and not with the number of moves observed.
     """
-    chain = _as_shares(moves.selectExpr("state", "next_state", "stack(2, true, hits, false, moves - hits) AS (hit, share)"))
+    outcomes = "stack(2, true, hits, false, moves - hits) AS (hit, share)"
+    chain = _as_shares(moves.selectExpr("state", "next_state", outcomes))
     while True:
         for _ in range(_DOUBLINGS_PER_CHECKPOINT):
             chain = _doubled(chain)
@@ -38,7 +39,10 @@ def _doubled(chain: DataFrame) -> DataFrame:
     onward = chain.selectExpr("state AS next_state", "next_state AS reached", "hit AS then_hit", "share AS then_share")
     return _as_shares(
         chain.join(onward, "next_state", "left").selectExpr(
-            "state", "reached AS next_state", "coalesce(then_hit, hit) AS hit", "share * coalesce(then_share, 1) AS share"
+            "state",
+            "reached AS next_state",
+            "coalesce(then_hit, hit) AS hit",
+            "share * coalesce(then_share, 1) AS share",
         )
     )
 

@@ -56,8 +56,8 @@ class Ledger:
     def read(self, entry: str) -> Delivery:
         folder = f"{self.path}/{entry}"
         finish_switch(self.spark, folder)
-        tables = [name.removesuffix(".parquet") for name in files.list_names(self.spark, folder)]
-        return {table: self.spark.read.schema(schema_of(table)).parquet(f"{folder}/{table}.parquet") for table in tables}
+        paths = {name.removesuffix(".parquet"): f"{folder}/{name}" for name in files.list_names(self.spark, folder)}
+        return {table: self.spark.read.schema(schema_of(table)).parquet(path) for table, path in paths.items()}
 
 
 def _digest(delivery: Delivery) -> str:

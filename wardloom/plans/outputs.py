@@ -50,8 +50,8 @@ class TableSpec(NamedTuple):
     def recipe(self, sources: Sources, options: Mapping[str, object]) -> dict:
         """Everything that decides the table's rows, as it reads back from JSON."""
         inputs = {table: sources.origin(table) for table in (*self.inputs, *VOCABULARY_TABLES)}
-        recipe = {"inputs": inputs, "clock": asdict(sources.clock), "only": sources.vocabulary.focus, "options": options}
-        return json.loads(json.dumps(recipe, default=sorted))
+        settings = {"clock": asdict(sources.clock), "only": sources.vocabulary.focus, "options": options}
+        return json.loads(json.dumps({"inputs": inputs, **settings}, default=sorted))
 
 
 STANDARD_TABLES = {
