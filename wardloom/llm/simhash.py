@@ -72,7 +72,9 @@ def link_fingerprints(fingerprints: DataFrame, max_distance: int = 3, max_bucket
     if max_bucket < 2**max_distance:
         raise ValueError(f"A bucket must be able to hold {2**max_distance} fingerprints.")
     entries = fingerprints.select("fingerprint").mapInArrow(_with_keys, "key long, fingerprint long")
-    buckets = _split_crowded(entries, max_distance, max_bucket).repartition("key").sortWithinPartitions("key")
+    dealt = _split_crowded(entries, max_distance, max_bucket).repartition("key")
+    # In a total order a task that is run again picks the same links, so its old and new output can be mixed.
+    buckets = dealt.sortWithinPartitions("key", "fingerprint")
     return buckets.mapInArrow(partial(_verify, max_distance), "left long, right long")
 
 

@@ -72,7 +72,8 @@ def find_repeats(docs: DataFrame, min_bytes: int = 100, run_size: int = 200_000,
         raise ValueError("min_bytes must be from 2 to 4096, and max_fan_out at least 2.")
     texts = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     sort = _plan_sort(texts, Geometry(min_bytes), run_size, max_fan_out)
-    messages = texts.mapInArrow(sort.make_runs, _MESSAGE)
+    # In a total order a task that is run again forms the same runs, so its old and new output can be mixed.
+    messages = texts.sortWithinPartitions("doc_id", "text").mapInArrow(sort.make_runs, _MESSAGE)
     for level in range(1, sort.levels + 1):
         # Spans ride along, spread by their document, so that no level is computed twice.
         dealt = messages.repartition("bucket", "lane", "doc_id").sortWithinPartitions("bucket", "lane")
