@@ -5,7 +5,7 @@ import pytest
 
 from tests.llm import brute_force
 from tests.llm.corpus import documents, prose, with_clashing_columns
-from wardloom.llm.curriculum import Budget, cycle_schedules, mix, plan_mix
+from wardloom.llm.curriculum import Budget, cycle_schedules, mix, plan_mix, with_training_order
 from wardloom.operators.small import local_frame
 
 COUNTS = {"Z": 2, "a": 150, "é": 40, None: 12}
@@ -68,6 +68,16 @@ def test_the_mix_is_the_plan_in_order_whatever_the_partitioning(docs, constant_w
     assert [row.doc_id for row in mixed.collect()] == [doc_id for _, doc_id in planned]
 
 
+def test_the_order_of_a_mix_survives_writing_and_reading(spark, tmp_path):
+    rows = [(i, prose(i, i)) for i in range(100)]
+    ordered = with_clashing_columns(documents(spark, rows))
+    ordered.write.parquet(str(tmp_path / "mix"))
+    for mixed in (ordered, spark.read.parquet(str(tmp_path / "mix"))):
+        numbered = with_training_order(mixed).orderBy("training_order").collect()
+        assert [row[:2] for row in numbered] == rows
+    assert [row.training_order for row in numbered] == list(range(100))
+
+
 def test_positions_invert_the_integral_of_each_schedule(spark):
     shapes = {"rising": [0.0, 2.0], "flat": [1.0], "late": [0.0, 0.0, 4.0], "early": [4.0, 0.0, 0.0]}
     inverses = {

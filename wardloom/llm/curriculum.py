@@ -12,12 +12,14 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardloom.llm.groups import row_order, whole_row
 from wardloom.llm.spans import let
 from wardloom.llm.texts import count_words, whole_text
+from wardloom.operators.small import broadcast_if_small
 from wardloom.scratch import checkpoint
 
 # ``monotonically_increasing_id`` numbers the rows of a partition in its lowest bits.
@@ -70,6 +72,24 @@ def mix(docs: DataFrame, schedules: DataFrame, budget: Budget = Budget(), seed:
     return uses.orderBy("position", "tie").select("row.*")
 
 
+def with_training_order(mixed: DataFrame) -> DataFrame:
+    """The rows of a :func:`mix` with a number ``training_order`` that rises along it.
+
+    A written mix is in order by file name, but Spark reads files in any order. Its rows are therefore counted from
+    zero by their file and their place in it, which shuffles no text. Other rows are numbered as they come.
+    """
+    try:
+        metadata = mixed.metadataColumn("_metadata")
+    except AnalysisException:
+        return mixed.withColumn("training_order", F.monotonically_increasing_id())
+    file = F.struct(F.length(metadata.file_path), metadata.file_path).alias("file")
+    located = mixed.select(whole_row(mixed), file, metadata.row_index.alias("place"))
+    earlier = F.sum("count").over(Window.orderBy("file")) - F.col("count")
+    files = checkpoint(located.groupBy("file").count().select("file", earlier.alias("earlier")))
+    numbered = F.col("row").withField("training_order", F.col("earlier") + F.col("place"))
+    return located.join(broadcast_if_small(files), "file").select(numbered.alias("row")).select("row.*")
+
+
 def _place(docs: DataFrame, row: Column, schedules: DataFrame, budget: Budget, seed: int) -> DataFrame:
     """``row`` with its size, its source's size and target, and its positions.
 

@@ -99,8 +99,7 @@ def mix_report(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
 def token_report(spark: SparkSession, corpus_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of tokens, and digests of their ids and of the bytes that they decode to."""
-    encoded = tokenize(spark, read_table(spark, corpus_dir), corpus_dir, tokenizer_dir)
-    return encoded.drop("token_ids")
+    return _token_digests(read_table(spark, corpus_dir), tokenizer_dir)
 
 
 def repeat_report(spark: SparkSession, corpus_dir: str) -> DataFrame:
@@ -137,14 +136,19 @@ def mix_sources(spark: SparkSession, docs: DataFrame, corpus_dir: str) -> DataFr
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, corpus_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Each row's ``token_ids`` and their digests, in the rows' order. The folder defaults to ``$TOKENIZER_DIR``."""
+    """Each row of the mix with the digests of :func:`token_report`, its ``training_order`` and its ``token_ids``."""
+    return _token_digests(curriculum.with_training_order(docs), tokenizer_dir, "training_order", "token_ids")
+
+
+def _token_digests(docs: DataFrame, tokenizer_dir: str | None, *more_columns: str) -> DataFrame:
+    """The folder of the rank file defaults to ``$TOKENIZER_DIR``."""
     vocabulary = byte_bpe.ByteBpe.from_rank_file(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANK_FILE))
     return byte_bpe.encode_texts(docs, vocabulary, round_trip=True).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded_bytes", 256).alias("decoded_sha256"),
-        "token_ids",
+        *more_columns,
     )
 
 
