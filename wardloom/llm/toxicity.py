@@ -82,7 +82,7 @@ def learn_toxicity(
     scanned = checkpoint(examples.select("label", "weight", _scan(lexicon).alias("scan")))
     segment_rate = _segment_rate(scanned.where(~F.col("label")))
     evidence = _evidence(F.col("scan"), segment_rate)
-    points = scanned.select(evidence, F.col("label").cast("double"), F.col("weight").cast("double")).collect()
+    points = scanned.groupBy(evidence, F.col("label").cast("double")).agg(F.sum("weight").cast("double")).collect()
     return ToxicityModel(lexicon, segment_rate, *_fit_logistic(*np.array(sorted(points)).reshape(-1, 3).T))
 
 
