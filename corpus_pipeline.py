@@ -25,8 +25,7 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     """Apply the stages to the folder's ``documents`` and return the last one's table.
 
     Each stage is written to ``<output_dir>/<name>.parquet``, which must not exist yet, and the next one reads it from
-    there, so a lost executor costs no earlier stage. The default is a new folder in the session's shared one. From the
-    mixing on, the files in the order of their names hold the rows in training order.
+    there, so a lost executor costs no earlier stage. The default is a new folder in the session's shared one.
     """
     folder = output_dir or new_folder(spark, "corpus")
     docs = queries.read_table(spark, sf_dir)
