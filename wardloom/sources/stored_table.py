@@ -71,8 +71,16 @@ class StoredTable:
         if old:
             neighbours = self._load(*(f"{self.path}/{name}" for name in old))
             rows = rows.unionByName(join_summary(neighbours, keys, keys.columns, "left_anti"))
+        self._exchange(old, cluster_by(rows, *keys.columns), record)
+
+    def append(self, rows: DataFrame, record: Mapping) -> None:
+        """Add rows without reading any. The record is how a caller that starts again can tell that they are in."""
+        self.recover()
+        self._exchange([], rows.select(*self.schema.names).hint("rebalance"), record)
+
+    def _exchange(self, old: list[str], rows: DataFrame, record: Mapping | None) -> None:
         with drafting(self.spark, self.path) as draft:
-            cluster_by(rows, *keys.columns).write.parquet(draft.folder)
+            rows.write.parquet(draft.folder)
             new = list(filter(files.is_data, files.list_names(self.spark, draft.folder)))
             if record is not None:
                 self._note(draft, record)

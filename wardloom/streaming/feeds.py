@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,11 +33,13 @@ class LiveTable:
 
     Progress and state are kept with the table, in ``_checkpoint``, so starting again with the same path
     carries on where the last run stopped. A batch that is replayed then does no harm: the file sink
-    commits each batch once, and an upsert stores whole values rather than increments.
+    commits each batch once, and an upsert stores whole values rather than increments. That sink takes no
+    rows that are ``aggregated`` without a watermark, so those are appended under their batch's number.
     """
 
     rows: DataFrame
     keys: Sequence[str] = ()
+    aggregated: bool = False
 
     def start(self, path: str, every: str | None = None, state_partitions: int | None = None) -> StreamingQuery:
         """Keep the table current, checking ``every`` so often, or without that until the feeds are drained.
@@ -46,10 +49,10 @@ class LiveTable:
         """
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.rows.writeStream.option("checkpointLocation", f"{path}/_checkpoint").trigger(**trigger)
-        if self.keys:
+        if self.keys or self.aggregated:
             table = self._stored(path)
             table.create_if_missing()
-            writer = writer.outputMode("update").foreachBatch(lambda changed, batch_id: self._store(table, changed))
+            writer = writer.outputMode("update").foreachBatch(partial(self._store, table))
         else:
             writer = writer.outputMode("append").format("parquet").option("path", path)
         with _shuffle_partitions(self.rows.sparkSession, state_partitions):
@@ -61,17 +64,21 @@ class LiveTable:
 
     def read(self, path: str) -> DataFrame:
         """The table as stored so far."""
-        if self.keys:
+        if self.keys or self.aggregated:
             return self._stored(path).read()
         return self.rows.sparkSession.read.schema(self.rows.schema).parquet(path)
 
     def _stored(self, path: str) -> StoredTable:
         return StoredTable(self.rows.sparkSession, path, self.rows.schema)
 
-    def _store(self, table: StoredTable, changed: DataFrame) -> None:
+    def _store(self, table: StoredTable, changed: DataFrame, batch: int) -> None:
         changed = checkpoint(changed)
-        if not changed.isEmpty():
+        if changed.isEmpty():
+            return
+        if self.keys:
             table.upsert(changed, changed.select(*self.keys))
+        elif batch > table.record().get("batch", -1):
+            table.append(changed, {"batch": batch})
 
 
 @contextmanager

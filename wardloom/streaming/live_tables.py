@@ -48,7 +48,7 @@ def live_lab_results(sources: Sources) -> LiveTable:
         .groupBy(*keys)
         .agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
     )
-    return LiveTable(sightings.where("is_new").select(*keys), keys)
+    return LiveTable(sightings.where("is_new").select(*keys), aggregated=True)
 
 
 def live_charting_monitor(sources: Sources) -> LiveTable:
