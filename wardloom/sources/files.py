@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import posixpath
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -44,10 +45,12 @@ def modified_at(spark: SparkSession, path: str) -> int | None:
 
 
 def describe(spark: SparkSession, path: str) -> str:
-    """A line that changes when the file or folder is replaced or added to: its full path, size and time."""
+    """A line that changes when a file or table is replaced or added to. Object stores give folders no stable time."""
     system, hadoop_path = _resolve(spark, path)
-    status, size = system.getFileStatus(hadoop_path), system.getContentSummary(hadoop_path).getLength()
-    return f"{status.getPath().toString()}: {size} bytes, modified {status.getModificationTime()}"
+    sample = first_data_file(spark, path)
+    written = f", {posixpath.basename(sample)} written at {modified_at(spark, sample)}" if sample else ""
+    size = system.getContentSummary(hadoop_path).getLength()
+    return f"{system.makeQualified(hadoop_path).toString()}: {size} bytes{written}"
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:
