@@ -1,5 +1,6 @@
 """The models: their quality on held-out rows, and their behaviour when there is little to learn from."""
 
+import json
 from collections import Counter
 
 import numpy as np
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.comparison import assert_rows, rows_of
 from wardloom.analysis.cohort import VITAL_FEATURES, icu_first_day_features
 from wardloom.models.clusters import cluster_stays, rank_features
-from wardloom.models.devices import holdout_accuracy, predict_devices
+from wardloom.models.devices import holdout_accuracy, impute_device_category, predict_devices
 from wardloom.models.mortality import FEATURES, holdout_quality, score_mortality
 from wardloom.operators.small import local_frame
 from wardloom.scratch import checkpoint
@@ -50,6 +51,12 @@ def test_mortality_risk_discriminates_and_is_calibrated(large_cohort):
     assert holdout_quality(scored)["auc"] == pytest.approx(areas["test"])
 
 
+def test_the_quality_on_held_out_rows_is_stored_with_the_predictions(spark, awkward_dir, tmp_path):
+    predictions = impute_device_category(spark, awkward_dir, str(tmp_path))
+    record = json.loads((tmp_path / "predicted_devices.parquet/_record.json").read_text())
+    assert record == {"holdout_quality": {"accuracy": holdout_accuracy(predictions)}}
+
+
 def test_test_outcomes_do_not_leak_into_the_risk(cohort):
     flipped = cohort.withColumn("died", F.expr("if(subject_id % 5 = 0, NOT died, died)")).repartition(3)
     assert_rows(score_mortality(flipped).drop("died"), rows_of(score_mortality(cohort).drop("died")))

@@ -18,7 +18,7 @@ from wardloom.functions.clock import HOUR
 
 DEFAULT_CELL = 6 * HOUR
 
-_IS_LONG = "(_last - _first > 4096) IS TRUE"
+_IS_LONG = "(_last - _first > 512) IS TRUE"
 # Where a stream keeps its long intervals, and a copy of each point. No position lies in this cell.
 _OVERFLOW_CELL = -(2**62)
 
