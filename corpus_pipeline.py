@@ -7,10 +7,13 @@ its operator in ``wardloom.llm``.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wardloom.llm import queries
 from wardloom.scratch import new_folder
+from wardloom.session import build_session
 
 STAGES = [
     ("quality_rules", queries.filter_quality),
@@ -33,3 +36,12 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}.parquet")
         docs = queries.read_table(spark, folder, name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus_dir", help="holds the tables documents and labels")
+    parser.add_argument("output_dir", help="gets one table per stage")
+    arguments = parser.parse_args()
+    tokens = run(build_session(), arguments.corpus_dir, arguments.output_dir)
+    tokens.selectExpr("count(*) AS documents", "sum(n_tokens) AS tokens").show()
