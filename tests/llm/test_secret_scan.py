@@ -34,6 +34,9 @@ def literals(text: str) -> list[str]:
         'source.setPassword("m4de!up#1");',
         'connect(host="db01.example.org", passwd="m4de!up#1")',
         'url = "Server=db01;Pwd=m4de!up#1;Timeout=30"',
+        'url = "postgres://somebody1:m4de!up#1@db01.example.org:5432/app"',
+        "Authorization: Bearer m4de!up#1",
+        'private_key = """m4de!up#1"""',
         'first = "m4de!up#1"\nsecond = first\nself.password = second',
         'X=m4de!up#1\nDB_PWD="${X}"',
     ],
@@ -58,6 +61,7 @@ def test_the_parts_of_a_concatenation_are_traced_back():
         'pwd = "${UNSET_1}"',
         'pwd = "<your password>"',
         'pwd = "********"',
+        "see https://example.org:8443/m4de@up",
         "The secret: patience, and the key: practice.",
     ],
 )

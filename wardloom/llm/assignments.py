@@ -16,6 +16,7 @@ _NAME = r"[A-Za-z_][A-Za-z0-9_.-]{0,79}"
 # Written for both Python and RE2. A target named by the site itself is its group 1, 2 or 3.
 SITE = "|".join(
     [
+        r"://[A-Za-z0-9_.%-]{0,80}:",
         r"[=!<>]=+|::|=>|:=|[=:]",
         rf"(?:#define[ \t]+|ENV[ \t]+|--)({_NAME})[ \t]+",
         rf"<({_NAME})>",
@@ -31,13 +32,16 @@ _ANNOTATION = r"(?::[ \t]*&?[A-Za-z][\w.\[\]]*|[ \t]+string|\[\])?"
 _TARGET = re.compile(rf"""(?<![A-Za-z0-9_])({_NAME})["']?\]?{_ANNOTATION}[ \t]*\Z""")
 _SETTER = re.compile(r"(?<![A-Za-z0-9_])((?:set|with)_?[A-Za-z][A-Za-z0-9_]*)\Z")
 
-_QUOTED = "|".join(rf"{quote}((?:[^{quote}\\\n]|\\.)*+){quote}" for quote in "\"'`")
-_TERM = re.compile(rf"""[ \t]*+(?:[bfru]{{0,2}}(?:{_QUOTED})|(?P<bare>(?:\$\{{\w+\}}|[^\s"'`,;&<>(){{}}\[\]])++))""")
+_BLOCKS = [rf"{quote * 3}((?s:.*?)){quote * 3}" for quote in "\"'"]
+_STRINGS = [rf"{quote}((?:[^{quote}\\\n]|\\.)*+){quote}" for quote in "\"'`"]
+_BARE = r"""(?:Bearer |Basic )?(?P<bare>(?:\$\{\w+\}|[^\s"'`,;&<>(){}\[\]])++)"""
+_TERM = re.compile(rf"[ \t]*+(?:[bfru]{{0,2}}(?:{'|'.join(_BLOCKS + _STRINGS)})|{_BARE})")
+_URL_PASSWORD = re.compile(r"(?P<bare>[^\s/@]++)@")
 _JOINER = re.compile(r"[ \t]*+(?:\+|\|\||\.\.?(?=[ \t]))")
 _REFERENCE = re.compile(r"[$#]?\{(\w+)\}|\$(\w+)|%\((\w+)\)s")
 
-# A value only needs to be long enough to judge. Without a bound, ``a = a + a`` would double it on every line.
-_JUDGED_CHARS = 256
+# A value only needs to be long enough to score. Without a bound, ``a = a + a`` would double it on every line.
+_KEPT_CHARS = 256
 
 
 class Value(NamedTuple):
@@ -58,12 +62,15 @@ def assignments(text: str) -> Iterator[Assignment]:
     """Every assignment of a constant, in order, with references to earlier ones resolved.
 
     Understood are ``name = v``, ``name: v``, ``name := v`` and ``name => v`` with quoted, subscripted or typed names;
-    ``#define``, ``ENV``, ``--flag v``, ``<name>v</name>``, ``put("name", v)`` and ``setName(v)``. A value is a quoted
-    or bare literal, an earlier name, an interpolation, or a concatenation of these. The result of a call is unknown.
+    ``#define``, ``ENV``, ``--flag v``, ``<name>v</name>``, ``put("name", v)`` and ``setName(v)``; and the password
+    in ``scheme://user:v@host``. A value is a quoted or bare literal, an earlier name, an interpolation, or a
+    concatenation of these. The result of a call is unknown.
     """
     constants: dict[str, Value] = {}
     read_up_to, nested_reads = 0, 0
     for site in _SITE.finditer(text):
+        if site[0].startswith("://") and (password := _URL_PASSWORD.match(text, site.end())):
+            yield Assignment("password", _literal(text, password, constants))
         # Assignments inside a value, as in a connection string, are read while that keeps the lexer linear.
         if (site.end() < read_up_to and nested_reads > 8 * len(text)) or not (target := _target(text, site)):
             continue
@@ -125,11 +132,11 @@ def _literal(text: str, term: re.Match, constants: dict[str, Value]) -> Value:
 
 
 def _written(text: str, start: int, end: int, quoted: bool) -> Value:
-    return Value(text[start : min(end, start + _JUDGED_CHARS)], (start, end) if start < end else None, quoted=quoted)
+    return Value(text[start : min(end, start + _KEPT_CHARS)], (start, end) if start < end else None, quoted=quoted)
 
 
 def _concatenate(parts: list[Value]) -> Value:
     if len(parts) == 1:
         return parts[0]
-    joined = "".join(part.text for part in parts)[:_JUDGED_CHARS]
+    joined = "".join(part.text for part in parts)[:_KEPT_CHARS]
     return Value(joined, parts=tuple(parts), quoted=any(part.quoted for part in parts))

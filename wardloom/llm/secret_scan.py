@@ -111,8 +111,9 @@ def _sensitivity(name: str) -> float:
 def _plausibility(value: Value) -> float:
     """From 0 for a placeholder, a sentence or a bare word, to 1 for a string with 64 bits of entropy."""
     text = value.text
-    is_prose = text.count(" ") > 3 or (not value.quoted and _IDENTIFIER_OR_WORD.fullmatch(text))
-    if len(text) < _MIN_LENGTH or is_prose or _PLACEHOLDER.search(text):
+    is_sentence = text.count(" ") > max(3, len(text) / 12)
+    is_bare_word = not value.quoted and _IDENTIFIER_OR_WORD.fullmatch(text)
+    if len(text) < _MIN_LENGTH or is_sentence or is_bare_word or _PLACEHOLDER.search(text):
         return 0.0
     bits = -sum(count * math.log2(count / len(text)) for count in Counter(text).values())
     return 0.6 + 0.4 * min(bits / 64, 1.0)
