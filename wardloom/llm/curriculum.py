@@ -16,8 +16,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardloom.functions.columns import let
 from wardloom.llm.groups import row_order, whole_row
-from wardloom.llm.spans import let
 from wardloom.llm.texts import count_words, whole_text
 from wardloom.operators.small import broadcast_if_small
 from wardloom.scratch import checkpoint

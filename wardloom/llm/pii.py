@@ -14,7 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardloom.llm.spans import let, locate_matches, sort_spans
+from wardloom.functions.columns import let
+from wardloom.llm.spans import locate_matches, sort_spans
 from wardloom.llm.texts import whole_text
 from wardloom.scratch import checkpoint
 

@@ -1,6 +1,6 @@
 """Rejecting junk by two fixed rules and a readable list of rules learned from labelled documents.
 
-Judging is one pass without a shuffle: counts come from each text, and the rules are a Spark expression over them.
+Assessing is one pass without a shuffle: counts come from each text, and the rules are a Spark expression over them.
 """
 
 from __future__ import annotations
@@ -52,8 +52,8 @@ def learn_quality_rules(docs: DataFrame, labels: DataFrame, max_training_docs: i
     return learn_decision_list(table[list(features)], ~table["label"].astype(bool))
 
 
-def judge_quality(docs: DataFrame, rules: DecisionList) -> DataFrame:
-    """``docs`` with the counts of :data:`REPORTED_COUNTS` and a verdict. Each row is judged by its own text alone.
+def assess_quality(docs: DataFrame, rules: DecisionList) -> DataFrame:
+    """``docs`` with the counts of :data:`REPORTED_COUNTS` and a verdict. Each row is assessed by its own text alone.
 
     - ``base_failed``: under 20 words, as in a null or empty text, or over 30% of them in repeated windows;
     - ``rejected_by``: the first learned rule that holds, or null;
@@ -63,7 +63,7 @@ def judge_quality(docs: DataFrame, rules: DecisionList) -> DataFrame:
 
 
 def drop_low_quality(docs: DataFrame, rules: DecisionList) -> DataFrame:
-    """The rows that :func:`judge_quality` keeps, with their columns unchanged."""
+    """The rows that :func:`assess_quality` keeps, with their columns unchanged."""
     return docs.where(_verdict(rules)["kept"])
 
 

@@ -45,7 +45,7 @@ def quality_report(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Each document's counts, and whether the fixed rules and those learned from the quality labels keep it."""
     docs = read_table(spark, corpus_dir).select("doc_id", "text")
     rules = quality.learn_quality_rules(docs, read_table(spark, corpus_dir, "labels"))
-    return quality.judge_quality(docs, rules).drop("text")
+    return quality.assess_quality(docs, rules).drop("text")
 
 
 def exact_copy_report(spark: SparkSession, corpus_dir: str) -> DataFrame:

@@ -5,15 +5,12 @@ Everything here is a built-in Spark expression.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with the value computed once. Spark would compute it anew at each use inside a lambda."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+from wardloom.functions.columns import let
 
 
 def locate_matches(text: Column, pattern: str) -> Column:

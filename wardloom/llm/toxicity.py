@@ -16,8 +16,8 @@ import regex
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardloom.functions.columns import let
 from wardloom.llm.segments import maximal_segments
-from wardloom.llm.spans import let
 from wardloom.llm.texts import WORD, map_texts, whole_text, with_fields
 from wardloom.llm.training import labelled_sample
 from wardloom.scratch import checkpoint
@@ -94,7 +94,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, max_p_value: float = 0
     depends on the row's text alone, and nothing is shuffled.
     """
 
-    def judge(scan: Column) -> Column:
+    def weigh(scan: Column) -> Column:
         def with_p_value(passage: Column) -> Column:
             return passage.withField("p_value", -F.expm1(-F.exp(-_normalized(passage, scan, model.segment_rate))))
 
@@ -102,7 +102,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, max_p_value: float = 0
         score = 1 / (1 + F.exp(-model.slope * _evidence(scan, model.segment_rate) - model.intercept))
         return F.struct(score.alias("score"), passages.alias("passages"))
 
-    return with_fields(docs, let(_scan(model.lexicon), judge))
+    return with_fields(docs, let(_scan(model.lexicon), weigh))
 
 
 def _tokens(text: str) -> list[str]:
