@@ -26,6 +26,8 @@ MAX_LANGUAGES = 500
 
 # A longer run of letters, as in scripts without spaces, is read as several words.
 _WORD = regex.compile(r"\p{L}[\p{L}\p{M}]{0,31}")
+# Any language may quote a word at this share of its frequency at home, so a foreign passage weighs by its length.
+_LOAN_RATE = 0.03
 _MAX_COUNTS_IN_A_TASK = 300_000
 _PREDICTION = pa.struct([("lang_pred", pa.string()), ("score", pa.float64())])
 
@@ -84,6 +86,7 @@ def learn_languages(
     top_words = _most_frequent(word_counts.withColumn("order", F.lit(0)), max_words)
     top_grams = _most_frequent(checkpoint(_count_grams(word_counts, longest_gram)), max_grams)
     words, word_table = _tabulate(top_words, languages, first_row=0)
+    word_table = np.maximum(word_table, word_table.max(axis=1, keepdims=True, initial=-np.inf) + math.log(_LOAN_RATE))
     grams, gram_table = _tabulate(top_grams, languages, first_row=len(words))
     return LanguageModel(languages, words, grams, np.vstack([word_table, gram_table]), longest_gram)
 
