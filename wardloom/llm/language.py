@@ -9,17 +9,18 @@ from __future__ import annotations
 import math
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardloom.llm.texts import map_texts, whole_text, with_fields
 from wardloom.operators.small import collect_if_small
-from wardloom.scratch import checkpoint
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 500
@@ -29,6 +30,7 @@ _WORD = regex.compile(r"\p{L}[\p{L}\p{M}]{0,31}")
 # Any language may quote a word at this share of its frequency at home, so a foreign passage weighs by its length.
 _LOAN_RATE = 0.03
 _MAX_COUNTS_IN_A_TASK = 300_000
+_BINS_PER_DOUBLING = 64
 _PREDICTION = pa.struct([("lang_pred", pa.string()), ("score", pa.float64())])
 
 
@@ -71,20 +73,21 @@ def learn_languages(
 ) -> LanguageModel:
     """Count the words and n-grams of all documents whose ``lang`` is not null. A repeated row counts each time.
 
-    The model keeps the ``max_words`` and ``max_grams`` pairs of language and feature with the highest relative
-    frequency, which bounds what is sent to each task. A language gets half the lowest of those for what it lacks.
+    The model keeps at most ``max_words`` and ``max_grams`` pairs of language and feature, those with the highest
+    relative frequency, which bounds what is sent to each task. A language gets half the lowest for what it lacks.
     """
     text = F.make_valid_utf8(whole_text())
     labelled = docs.where(F.col("lang").isNotNull()).select(F.col("lang").cast("string"), text.alias("text"))
     partial_counts = labelled.mapInArrow(_count_words, "lang string, feature string, n long")
-    word_counts = checkpoint(partial_counts.groupBy("lang", "feature").agg(F.sum("n").alias("n")))
-    found = collect_if_small(word_counts.select("lang").distinct(), MAX_LANGUAGES)
-    if found is None:
-        raise ValueError(f"The column lang has more than {MAX_LANGUAGES} values, so it cannot be a language.")
-    languages = tuple(sorted(row.lang for row in found))
+    with _cached(partial_counts.groupBy("lang", "feature").agg(F.sum("n").alias("n"))) as word_counts:
+        found = collect_if_small(word_counts.select("lang").distinct(), MAX_LANGUAGES)
+        if found is None:
+            raise ValueError(f"The column lang has more than {MAX_LANGUAGES} values, so it cannot be a language.")
+        top_words = _most_frequent(word_counts.withColumn("order", F.lit(0)), max_words)
+        with _cached(_count_grams(word_counts, longest_gram)) as gram_counts:
+            top_grams = _most_frequent(gram_counts, max_grams)
 
-    top_words = _most_frequent(word_counts.withColumn("order", F.lit(0)), max_words)
-    top_grams = _most_frequent(checkpoint(_count_grams(word_counts, longest_gram)), max_grams)
+    languages = tuple(sorted(row.lang for row in found))
     words, word_table = _tabulate(top_words, languages, first_row=0)
     word_table = np.maximum(word_table, word_table.max(axis=1, keepdims=True, initial=-np.inf) + math.log(_LOAN_RATE))
     grams, gram_table = _tabulate(top_grams, languages, first_row=len(words))
@@ -137,18 +140,36 @@ def _count_grams(word_counts: DataFrame, longest_gram: int) -> DataFrame:
     )
 
 
-def _most_frequent(counts: DataFrame, limit: int) -> list[Row]:
-    """By frequency among a language's features of the same order. The totals are few, since the languages are."""
+@contextmanager
+def _cached(counts: DataFrame) -> Iterator[DataFrame]:
+    """Cached columns are far smaller than a checkpoint's rows, and Spark recomputes what a lost executor held."""
+    try:
+        yield counts.persist()
+    finally:
+        counts.unpersist()
+
+
+def _most_frequent(counts: DataFrame, limit: int) -> pa.Table:
+    """At most ``limit`` features, by their frequency among a language's features of the same order.
+
+    A histogram of the frequencies gives the cutoff, since sorting would fetch ``limit`` rows from every partition.
+    The totals are few, as the languages are.
+    """
     totals = counts.groupBy("lang", "order").agg(F.sum("n").alias("total"))
-    frequency = (F.col("n") / F.col("total")).alias("frequency")
-    relative = counts.join(F.broadcast(totals), ["lang", "order"]).select("feature", "lang", frequency)
-    return relative.orderBy(F.desc("frequency"), "feature", "lang").take(limit)
-
-
-def _tabulate(entries: list[Row], languages: tuple[str, ...], first_row: int) -> tuple[dict[str, int], np.ndarray]:
-    rows = {feature: row for row, feature in enumerate(dict.fromkeys(entry[0] for entry in entries), first_row)}
-    columns = {lang: column for column, lang in enumerate(languages)}
-    table = np.full((len(rows), len(languages)), entries[-1].frequency / 2 if entries else 1, np.float32)
-    for feature, lang, frequency in entries:
-        table[rows[feature] - first_row, columns[lang]] = frequency
-    return rows, np.log(table)
+    frequency = F.col("n") / F.col("total")
+    binned = counts.join(F.broadcast(totals), ["lang", "order"]).select(
+        "feature", "lang", frequency.alias("frequency"), F.floor(F.log2(frequency) * _BINS_PER_DOUBLING).alias("bin")
+    )
+    histogram = sorted(binned.groupBy("bin").count().collect(), reverse=True)
+    n_bins = np.searchsorted(np.cumsum([count for _, count in histogram]), limit, "right")
+    cutoff = histogram[n_bins - 1].bin if n_bins else math.inf
+    return binned.where(F.col("bin") >= cutoff).toArrow()
+
+
+def _tabulate(entries: pa.Table, languages: tuple[str, ...], first_row: int) -> tuple[dict[str, int], np.ndarray]:
+    features, frequencies = entries["feature"].unique(), entries["frequency"].to_numpy()
+    rows = pc.index_in(entries["feature"], features).to_numpy()
+    columns = pc.index_in(entries["lang"], pa.array(languages, pa.string())).to_numpy()
+    table = np.full((len(features), len(languages)), frequencies.min(initial=1) / 2, np.float32)
+    table[rows, columns] = frequencies
+    return {feature: row for row, feature in enumerate(features.to_pylist(), first_row)}, np.log(table)
