@@ -27,7 +27,10 @@ from wardloom.llm.suffix_runs import PLACE, Geometry, Suffixes
 from wardloom.llm.texts import utf8_of, whole_text
 from wardloom.scratch import checkpoint
 
+RUN_SIZE = 120_000
+
 _WINDOWS_AT_ONCE = 1 << 16
+_MAX_TASKS = 100_000
 
 # A seed is crowded if a sample of documents shows that it would take this share of a run. Any list of crowded seeds
 # gives the same result, so neither the sample nor the bound on the list loses a repeat.
@@ -43,7 +46,7 @@ _MESSAGE = from_arrow_schema(_MESSAGE_SCHEMA)
 
 
 def remove_repeats(
-    docs: DataFrame, min_bytes: int = 100, run_size: int = 200_000, max_fan_out: int = 1024
+    docs: DataFrame, min_bytes: int = 100, run_size: int = RUN_SIZE, max_fan_out: int = 1024
 ) -> DataFrame:
     """One row for each row of ``docs``: ``doc_id``, ``n_bytes``, the ``removed`` spans and the ``kept_bytes``.
 
@@ -66,7 +69,9 @@ def remove_repeats(
     return cut.select("doc_id", n_bytes.alias("n_bytes"), "removed", kept.alias("kept_bytes"))
 
 
-def find_repeats(docs: DataFrame, min_bytes: int = 100, run_size: int = 200_000, max_fan_out: int = 1024) -> DataFrame:
+def find_repeats(
+    docs: DataFrame, min_bytes: int = 100, run_size: int = RUN_SIZE, max_fan_out: int = 1024
+) -> DataFrame:
     """``doc_id``, ``start`` and ``end`` of each maximal span that :func:`remove_repeats` removes."""
     if not 2 <= min_bytes <= 4096 or max_fan_out < 2:
         raise ValueError("min_bytes must be from 2 to 4096, and max_fan_out at least 2.")
@@ -75,8 +80,12 @@ def find_repeats(docs: DataFrame, min_bytes: int = 100, run_size: int = 200_000,
     # In a total order a task that is run again forms the same runs, so its old and new output can be mixed.
     messages = texts.sortWithinPartitions("doc_id", "text").mapInArrow(sort.make_runs, _MESSAGE)
     for level in range(1, sort.levels + 1):
-        # Spans ride along, spread by their document, so that no level is computed twice.
-        dealt = messages.repartition("bucket", "lane", "doc_id").sortWithinPartitions("bucket", "lane")
+        # Merges are few and equally large, so they are dealt out in turn. Spans ride along, spread by their document,
+        # so that no level is computed twice.
+        merge = F.col("bucket") * sort.fan_out ** (sort.levels - level) + F.col("lane")
+        n_tasks = min(sort.fan_out**sort.levels, _MAX_TASKS)
+        task = F.pmod(F.coalesce(merge, F.xxhash64("doc_id")), F.lit(n_tasks)).cast("int")
+        dealt = messages.repartitionById(n_tasks, task).sortWithinPartitions("bucket", "lane")
         messages = dealt.mapInArrow(replace(sort, level=level).merge_buckets, _MESSAGE)
     spans = _merge_touching(messages.select("doc_id", "start", "end"))
     stored = checkpoint(spans)
