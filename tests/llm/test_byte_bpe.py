@@ -33,6 +33,13 @@ def test_every_character_is_split_off_as_a_rank_based_encoder_does(vocabulary):
     assert vocabulary.encode(pa.array(texts)).to_pylist() == expected_ids(texts)
 
 
+def test_ids_do_not_depend_on_which_words_are_remembered(monkeypatch):
+    monkeypatch.setattr("wardloom.llm.byte_bpe._REMEMBERED_BYTES", 500)
+    forgetful = ByteBpe.from_rank_file(brute_force.rank_file())
+    for texts in (NOISE[:10], NOISE[:10], NOISE[:200], NOISE[100:300]):
+        assert forgetful.encode(pa.array(texts)).to_pylist() == expected_ids(texts)
+
+
 def test_offsets_are_those_of_the_library(vocabulary):
     starts, ends = vocabulary.offsets(vocabulary.encode(pa.array(NOISE)[5:500]))
     offsets = [list(zip(*pair, strict=True)) for pair in zip(starts.to_pylist(), ends.to_pylist(), strict=True)]

@@ -7,6 +7,7 @@ back. A token may end in the middle of a UTF-8 character, so bytes are joined be
 from __future__ import annotations
 
 import base64
+import os
 from collections.abc import Sequence
 from functools import cached_property
 from pathlib import Path
@@ -29,9 +30,9 @@ BYTE_OF_CHARACTER = {character: byte for byte, character in CHARACTER_OF_BYTE.it
 # Whether a byte can be the last of a white-space character. There is none above the ideographic space.
 _MAY_END_SPACE = np.isin(np.arange(256), [chr(c).encode()[-1] for c in range(0x3001) if chr(c).isspace()])
 
-# Larger slices repeat more of their words. The library keeps much per token, so it gets few words at a time.
 _SLICE_BYTES = 4 << 20
-_WORDS_PER_CALL = 4096
+_BYTES_PER_CALL = 4096
+_REMEMBERED_BYTES = 8 << 20
 
 _IDS = pa.list_(pa.int32())
 
@@ -63,6 +64,8 @@ class ByteBpe:
     @cached_property
     def tokenizer(self) -> Tokenizer:
         """Any two tokens that spell a third merge at the third's rank, and a split that is a token is taken whole."""
+        # Spark gives a task one core, and the library would otherwise start a thread for each of the machine's.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         ids = {spelling: rank for rank, spelling in enumerate(self.spellings)}
         halves = ((spelling[:cut], spelling[cut:]) for spelling in self.spellings for cut in range(1, len(spelling)))
         merges = [(left, right) for left, right in halves if left in ids and right in ids]
@@ -74,17 +77,22 @@ class ByteBpe:
     def token_bytes(self) -> pa.Array:
         return pa.array([spelling.translate(BYTE_OF_CHARACTER).encode("latin-1") for spelling in self.spellings])
 
+    @cached_property
+    def _remembered(self) -> tuple[pa.Array, pa.ListArray]:
+        return pa.array([], pa.large_string()), pa.array([], _IDS)
+
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The ids of each text. Each distinct word goes through the library once, which saves most of its work."""
+        """The ids of each text. Words are remembered, so the library sees each distinct one about once per task."""
         data, bounds = utf8_of(texts)
-        # A space after anything but white space starts a new split, whatever stands further left or right.
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[1:-1] = (data[1:] == ord(" ")) & ~_MAY_END_SPACE[data[:-1]]
+        is_cut = _starts_split(data)
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
-        words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
-        words = words.dictionary_encode()
-        by_word = self._encode_words(words.dictionary).take(words.indices)
+        known_words, known_ids = self._remembered
+        words = pa.concat_arrays([known_words, _cut(data, cuts)]).dictionary_encode()
+        ids = pa.concat_arrays([known_ids, self._encode_words(words.dictionary[len(known_words) :])])
+        n_kept = np.searchsorted(utf8_of(words.dictionary)[1][1:], _REMEMBERED_BYTES)
+        self._remembered = words.dictionary[:n_kept], ids[:n_kept]
+        by_word = ids.take(words.indices[len(known_words) :])
         return pa.ListArray.from_arrays(by_word.offsets.take(np.searchsorted(cuts, bounds)), by_word.values)
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
@@ -107,11 +115,14 @@ class ByteBpe:
         return tuple(pa.ListArray.from_arrays(bounds, places.astype(np.int32)) for places in (starts, ends))
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        calls = (words[first : first + _WORDS_PER_CALL].to_pylist() for first in range(0, len(words), _WORDS_PER_CALL))
-        parts = [self.tokenizer.encode(call, is_pretokenized=True, add_special_tokens=False).ids for call in calls]
+        """The library is faster on stretches of text, so words stay joined where it will split them anyway."""
+        data, bounds = utf8_of(words)
+        stays_joined = _starts_split(data)[bounds] & (np.diff(bounds // _BYTES_PER_CALL, prepend=0) == 0)
+        stretches = _cut(data, bounds[~stays_joined]).to_pylist()
+        parts = [self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in stretches]
         ids = pa.array(parts, _IDS).flatten()
         bytes_so_far = np.cumulative_sum(pc.binary_length(self.token_bytes).take(ids).to_numpy(), include_initial=True)
-        return pa.ListArray.from_arrays(np.searchsorted(bytes_so_far, utf8_of(words)[1]), ids)
+        return pa.ListArray.from_arrays(np.searchsorted(bytes_so_far, bounds), ids)
 
 
 def encode_texts(docs: DataFrame, vocabulary: ByteBpe, offsets: bool = False, round_trip: bool = False) -> DataFrame:
@@ -151,6 +162,17 @@ def decode_tokens(rows: DataFrame, vocabulary: ByteBpe) -> DataFrame:
     return decoded.withColumn("decoded_text", F.make_valid_utf8(F.col("decoded_bytes").cast("string")))
 
 
+def _starts_split(data: np.ndarray) -> np.ndarray:
+    """Flags before, between and after the bytes. A space after anything but white space always starts a new split."""
+    flags = np.zeros(len(data) + 1, bool)
+    flags[1:-1] = (data[1:] == ord(" ")) & ~_MAY_END_SPACE[data[:-1]]
+    return flags
+
+
+def _cut(data: np.ndarray, cuts: np.ndarray) -> pa.Array:
+    return pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+
+
 def _bounds_of(lists: pa.ListArray) -> np.ndarray:
     """Where each list begins among the flattened values, and where the last one ends."""
     return np.cumulative_sum(lists.value_lengths().fill_null(0).to_numpy(), dtype=np.int32, include_initial=True)
