@@ -57,7 +57,8 @@ def test_a_crowd_of_close_fingerprints_is_linked_completely_without_all_pairs(sp
 def test_components_of_a_long_path_and_a_hub_over_many_tasks(spark, spark_settings):
     spark_settings({"spark.sql.adaptive.coalescePartitions.enabled": False})
     edges = [*pairwise(range(300)), *((-1, leaf) for leaf in range(1000, 1300)), (500, 501), (501, 500), (600, 600)]
-    labels = dict(connected_components(local_frame(spark, edges, "left long, right long")).collect())
+    graph = local_frame(spark, edges, "left long, right long")
+    labels = dict(connected_components(graph, edges_per_task=20).collect())
     expected = brute_force.components({node for edge in edges for node in edge}, edges)
     assert labels.keys() == expected.keys()
     assert len({(labels[node], expected[node]) for node in labels}) == len(set(labels.values())) == 4

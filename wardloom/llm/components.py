@@ -7,6 +7,7 @@ The expected number of steps is logarithmic in the size of a component, whatever
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -17,20 +18,22 @@ from pyspark.sql import functions as F
 
 from wardloom.scratch import checkpoint
 
-_EDGES_AT_ONCE = 1 << 20
-
 # The increment and the shifts and multipliers of SplitMix64, a bijection of the 64-bit numbers.
 _GOLDEN_GAMMA = 0x9E3779B97F4A7C15
 _MIX_STEPS = ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1))
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """``node`` and ``label`` for each end of the long columns ``left`` and ``right``. Connected nodes share a label."""
+def connected_components(edges: DataFrame, edges_per_task: int = 1 << 20) -> DataFrame:
+    """``node`` and ``label`` for each end of the long columns ``left`` and ``right``. Connected nodes share a label.
+
+    A task holds ``edges_per_task`` at a time. As the graph shrinks it is dealt to fewer tasks, which contract more.
+    """
     moves = []
     edges = edges.select("left", "right").distinct()
     while True:
-        stars = checkpoint(edges.mapInArrow(partial(_stars, len(moves)), "node long, centre long, rank long"))
-        if stars.isEmpty():
+        to_stars = partial(_stars, len(moves), edges_per_task)
+        stars = checkpoint(edges.mapInArrow(to_stars, "node long, centre long, rank long"))
+        if not (n_edges := stars.count()):
             break
         move = checkpoint(stars.groupBy("node").agg(F.min_by("centre", "rank").alias("label")))
         moves.append(move)
@@ -41,6 +44,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .where("left != right")
             .select("left", "right")
             .distinct()
+            .coalesce(math.ceil(n_edges / edges_per_task))
         )
     labels = moves.pop() if moves else stars.select("node", F.col("centre").alias("label"))
     for move in reversed(moves):
@@ -60,20 +64,20 @@ def local_components(left: np.ndarray, right: np.ndarray, n_nodes: int) -> np.nd
     return roots
 
 
-def _stars(step: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for edges in _gathered(batches):
+def _stars(step: int, max_edges: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for edges in _gathered(batches, max_edges):
         ends = np.concatenate([column.to_numpy() for column in edges.columns])
         ranks, first, numbers = np.unique(_random_ranks(ends, step), return_index=True, return_inverse=True)
         nodes, centres = ends[first], local_components(*np.split(numbers, 2), len(ranks))
         yield pa.record_batch({"node": nodes, "centre": nodes[centres], "rank": ranks[centres]})
 
 
-def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+def _gathered(batches: Iterator[pa.RecordBatch], max_edges: int) -> Iterator[pa.Table]:
     held, n_edges = [], 0
     for batch in batches:
         held.append(batch)
         n_edges += len(batch)
-        if n_edges >= _EDGES_AT_ONCE:
+        if n_edges >= max_edges:
             yield pa.Table.from_batches(held)
             held, n_edges = [], 0
     if held:

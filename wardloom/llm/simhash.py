@@ -7,6 +7,7 @@ bucket is first split into smaller ones that again miss no pair.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import partial
 from itertools import islice, repeat
@@ -25,6 +26,10 @@ from wardloom.scratch import checkpoint
 
 HASH_SEED = 42
 
+# Each fingerprint becomes some fifty keys, which Spark cannot foresee when it sizes tasks.
+_FINGERPRINTS_PER_TASK = 20_000
+_MAX_TASKS = 100_000
+
 
 def simhash(text: Column, shingle_words: int = 3) -> Column:
     """The fingerprint as a signed long: each bit is set if it is in over half of the shingles' XXH64 hashes.
@@ -71,7 +76,9 @@ def link_fingerprints(fingerprints: DataFrame, max_distance: int = 3, max_bucket
         raise ValueError(f"The keys guarantee distances from 0 to {golay.MAX_DISTANCE}, not {max_distance}.")
     if max_bucket < 2**max_distance:
         raise ValueError(f"A bucket must be able to hold {2**max_distance} fingerprints.")
-    entries = fingerprints.select("fingerprint").mapInArrow(_with_keys, "key long, fingerprint long")
+    n_tasks = max(math.ceil(fingerprints.count() / _FINGERPRINTS_PER_TASK), 1)
+    spread = fingerprints.select("fingerprint").repartition(min(n_tasks, _MAX_TASKS))
+    entries = spread.mapInArrow(_with_keys, "key long, fingerprint long")
     dealt = _split_crowded(entries, max_distance, max_bucket).repartition("key")
     # In a total order a task that is run again picks the same links, so its old and new output can be mixed.
     buckets = dealt.sortWithinPartitions("key", "fingerprint")
