@@ -59,7 +59,7 @@ def plan_mix(docs: DataFrame, schedules: DataFrame, budget: Budget = Budget(), s
     target by at most half a document. Texts without words are not taken. Repeated rows and rows without id are
     separate documents. The result depends on ``seed`` and the rows, not on their order or partitioning.
     """
-    placed = _place(docs, F.struct("doc_id", "source").alias("row"), schedules, budget, seed)
+    placed = _place(checkpoint(_sized(docs, F.struct("doc_id", "source").alias("row"), seed)), schedules, budget)
     taken = F.col("size") * F.size("positions")
     plan = checkpoint(placed.select("row.*", "size", "source_size", "target", taken.alias("taken"), "positions"))
     return plan.orderBy(F.get("positions", 0).asc_nulls_last(), "doc_id")
@@ -67,7 +67,7 @@ def plan_mix(docs: DataFrame, schedules: DataFrame, budget: Budget = Budget(), s
 
 def mix(docs: DataFrame, schedules: DataFrame, budget: Budget = Budget(), seed: int = 0) -> DataFrame:
     """The rows of ``docs``, unchanged, once for each use in :func:`plan_mix`, and range-sorted into training order."""
-    placed = _place(docs, whole_row(docs), schedules, budget, seed)
+    placed = _place(_sized(docs, whole_row(docs), seed), schedules, budget)
     uses = placed.select("row", "tie", F.explode("positions").alias("position"))
     return uses.orderBy("position", "tie").select("row.*")
 
@@ -90,22 +90,28 @@ def with_training_order(mixed: DataFrame) -> DataFrame:
     return located.join(broadcast_if_small(files), "file").select(numbered.alias("row")).select("row.*")
 
 
-def _place(docs: DataFrame, row: Column, schedules: DataFrame, budget: Budget, seed: int) -> DataFrame:
-    """``row`` with its size, its source's size and target, and its positions.
+def _sized(docs: DataFrame, row: Column, seed: int) -> DataFrame:
+    """``row`` with its size, its ``lot`` in its source's shuffled order, and the ``stretch`` of that order it is in.
 
-    No window spans a source. Its shuffled order is cut into about the square root of the corpus's rows in stretches,
-    and a document's offset is that of its stretch plus the words before it there.
+    The stretches number about the square root of the rows, so that both they and the rows of each are few.
     """
     n_stretches = math.isqrt(docs.count()) + 1
     lot = F.xxhash64(F.lit(seed), "doc_id", whole_text())
     stretch = F.struct(F.struct("source").alias("origin"), F.floor(lot / 2.0**64 * n_stretches).alias("number"))
-    sized = docs.select(
+    return docs.select(
         row,
         stretch.alias("stretch"),
         lot.alias("lot"),
         row_order(docs).alias("tie"),
         count_words(whole_text()).alias("size"),
     )
+
+
+def _place(sized: DataFrame, schedules: DataFrame, budget: Budget) -> DataFrame:
+    """Add each row's positions, and its source's size and target.
+
+    No window spans a source: a document's offset is that of its stretch plus the words before it there.
+    """
     totals = sized.groupBy("stretch").agg(F.sum("size").alias("words"))
     stretches = checkpoint(totals.withColumn("origin", F.col("stretch.origin")))
     sources = _targets(stretches.groupBy("origin").agg(F.sum("words").alias("source_size")), schedules, budget)
