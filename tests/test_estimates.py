@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.comparison import assert_rows, rows_of, run_sql
+from tests.hospital import to_frame
 from wardloom.analysis.pathways import care_unit_outcome_probabilities
 from wardloom.discovery.sketches import approx_frequent_chart_texts, approx_item_quantiles, approx_item_reach
 
@@ -41,8 +42,10 @@ def test_reach_is_close_for_many_ids_and_ignores_repeats(spark, tmp_path):
         folder = tmp_path / str(copies)
         rows = spark.range(200_000 * copies, numPartitions=copies + 1)
         ids = rows.selectExpr("id % 200000 AS subject_id", "7L AS itemid")
-        ids.selectExpr("*", "subject_id DIV 4 AS hadm_id").write.parquet(str(folder / "chartevents.parquet"))
-        ids.write.parquet(str(folder / "labevents.parquet"))
+        tables = {"chartevents": ids.selectExpr("*", "subject_id DIV 4 AS hadm_id"), "labevents": ids}
+        for table, events in tables.items():
+            complete = to_frame(spark, table, []).unionByName(events, allowMissingColumns=True)
+            complete.write.parquet(str(folder / f"{table}.parquet"))
         return sorted(rows_of(approx_item_reach(spark, str(folder)).drop("source_table", "itemid", "event_count")))
 
     about = [(200_000, 0), (200_000, 50_000)]
