@@ -65,6 +65,12 @@ def test_several_levels_and_crowded_seeds_change_nothing(spark):
     assert_matches_brute_force(spark, {i: text(i) for i in range(1500)}, run_size=300, max_fan_out=4)
 
 
+def test_a_passage_whose_windows_fall_into_different_waves_is_one_span(spark):
+    passage = prose("passage", 2000)
+    texts = {1: passage, 2: f"<{passage}>", 3: "z" * 300, 4: None}
+    assert_matches_brute_force(spark, texts, run_size=100, max_fan_out=2)
+
+
 def test_repeated_rows_and_rows_without_id(spark):
     text = prose(0, 50)
     found = remove_repeats(documents(spark, [(None, text), (1, text), (1, text), (2, text), (2, text), (2, "short")]))

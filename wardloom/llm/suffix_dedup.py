@@ -3,6 +3,8 @@
 Each task sorts runs of suffixes and cuts them into front-coded blocks, one per bucket. Spark shuffles the blocks, a
 loser tree merges each bucket, and repeats show as long common prefixes of neighbours. When there are more buckets than
 one exchange should fan out to, the same step is repeated on several levels, so runs keep their size at any scale.
+Every level writes the suffixes to disk once more. They are therefore sorted in as many waves as there are levels, each
+with its share of the buckets, and a wave frees its exchanges before the next begins.
 
 Repeats are settled as soon as they meet in a run, and only the earliest copy travels on, so a passage in a third of
 the corpus sends little to its bucket. A seed that is frequent in ever different surroundings would still crowd one, so
@@ -14,6 +16,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -77,6 +80,12 @@ def find_repeats(
         raise ValueError("min_bytes must be from 2 to 4096, and max_fan_out at least 2.")
     texts = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     sort = _plan_sort(texts, Geometry(min_bytes), run_size, max_fan_out)
+    waves = [_sort_wave(texts, replace(sort, wave=wave)) for wave in range(sort.levels)]
+    return _merge_touching(reduce(DataFrame.unionByName, waves))
+
+
+def _sort_wave(texts: DataFrame, sort: _Sort) -> DataFrame:
+    """The stored spans of one wave's repeats. Equal windows take the same route, so they are in the same wave."""
     # In a total order a task that is run again forms the same runs, so its old and new output can be mixed.
     messages = texts.sortWithinPartitions("doc_id", "text").mapInArrow(sort.make_runs, _MESSAGE)
     for level in range(1, sort.levels + 1):
@@ -96,7 +105,7 @@ def find_repeats(
 
 @dataclass(frozen=True, eq=False)
 class _Sort:
-    """What all tasks of one level must agree on. Level 0 reads the texts.
+    """What all tasks of one level of one wave must agree on. Level 0 reads the texts.
 
     After level ``n`` a block is bound for one of ``fan_out ** (n + 1)`` buckets. Runs of a bucket are spread over
     lanes, fewer on each level and one on the last, so that about ``fan_out`` blocks meet in each merge.
@@ -108,6 +117,7 @@ class _Sort:
     fan_out: int = 1
     levels: int = 1
     level: int = 0
+    wave: int = 0
 
     def make_runs(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for run in self._sorted_runs(batches):
@@ -194,8 +204,9 @@ class _Sort:
             singles = cut(starts, starts, starts, np.repeat(owners[crowded], counts))
             singles.places["route"] = suffix_runs.hash_rows(singles.ahead)
             sample = Suffixes.concatenate([sample[~crowded], singles])
-        sample.places["route"] %= self.fan_out**self.levels
-        return sample
+        routes, waves = np.divmod(sample.places["route"], self.levels)
+        sample.places["route"] = routes % self.fan_out**self.levels
+        return sample[waves == self.wave]
 
     def _seeds(self, suffixes: Suffixes) -> np.ndarray:
         return suffix_runs.hash_rows(suffixes.ahead[:, : self.geometry.seed])
@@ -220,7 +231,7 @@ def _plan_sort(texts: DataFrame, geometry: Geometry, run_size: int, max_fan_out:
         .take(_MAX_CROWDED_SEEDS)
     )
     seeds = np.sort(np.array([row.seed for row in crowded], np.uint32))
-    return _Sort(geometry, run_size, seeds, math.ceil(n_buckets ** (1 / levels)), levels)
+    return _Sort(geometry, run_size, seeds, math.ceil((n_buckets / levels) ** (1 / levels)), levels)
 
 
 def _message(**columns: Iterable) -> pa.RecordBatch:
