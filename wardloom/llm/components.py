@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardloom.llm.groups import join_salted
 from wardloom.scratch import checkpoint
 
 # The increment and the shifts and multipliers of SplitMix64, a bijection of the 64-bit numbers.
@@ -27,6 +28,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = 1 << 20) -> Dat
     """``node`` and ``label`` for each end of the long columns ``left`` and ``right``. Connected nodes share a label.
 
     A task holds ``edges_per_task`` at a time. As the graph shrinks it is dealt to fewer tasks, which contract more.
+    A centre may gather most of the nodes, so the joins on centres are salted.
     """
     moves = []
     edges = edges.select("left", "right").distinct()
@@ -38,9 +40,8 @@ def connected_components(edges: DataFrame, edges_per_task: int = 1 << 20) -> Dat
         move = checkpoint(stars.groupBy("node").agg(F.min_by("centre", "rank").alias("label")))
         moves.append(move)
         edges = (
-            stars.where("node != centre")
+            join_salted(stars.where("node != centre"), move.toDF("centre", "right"), "centre", salt_by="node")
             .join(move.toDF("node", "left"), "node")
-            .join(move.toDF("centre", "right"), "centre")
             .where("left != right")
             .select("left", "right")
             .distinct()
@@ -48,7 +49,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = 1 << 20) -> Dat
         )
     labels = moves.pop() if moves else stars.select("node", F.col("centre").alias("label"))
     for move in reversed(moves):
-        onward = move.join(labels.toDF("label", "onward"), "label", "left")
+        onward = join_salted(move, labels.toDF("label", "onward"), "label", salt_by="node", how="left")
         labels = onward.select("node", F.coalesce("onward", "label").alias("label"))
     return labels
 

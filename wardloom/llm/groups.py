@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MEMBERS_PER_SALT = 128
@@ -28,21 +28,37 @@ def join_groups(members: DataFrame, groups: DataFrame, key: str) -> DataFrame:
     The members of large groups are salted by id, and the group's row is repeated for each salt. ``groups`` is read
     twice, so it should be a checkpoint.
     """
-    salts = F.least(F.ceil(F.col("group_size") / MEMBERS_PER_SALT), F.lit(MAX_SALTS))
-    largest = groups.where(salts > 1).orderBy(F.desc("group_size"), key).limit(MAX_SALTED_GROUPS)
-    salted = members.join(F.broadcast(largest.select(key, salts.alias("salts"))), key, "left").withColumn(
-        "salt", F.pmod(F.xxhash64("doc_id"), F.coalesce("salts", F.lit(1)))
-    )
-    repeated = groups.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(repeated, [key, "salt"]).drop("salt", "salts")
+    return join_salted(members, groups, key, salt_by="doc_id", sizes=groups)
+
+
+def join_salted(
+    rows: DataFrame, lookup: DataFrame, key: str, salt_by: str, how: str = "inner", sizes: DataFrame | None = None
+) -> DataFrame:
+    """An inner or left join in which the ``rows`` of a frequent key are spread over tasks by their ``salt_by``.
+
+    ``sizes`` has each key once, with its ``group_size``. Without it the rows are counted, which reads them again.
+    """
+    if sizes is None:
+        sizes = rows.groupBy(key).agg(F.count("*").alias("group_size"))
+    needed = F.least(F.ceil(F.col("group_size") / MEMBERS_PER_SALT), F.lit(MAX_SALTS))
+    largest = sizes.where(needed > 1).orderBy(F.desc("group_size"), key).limit(MAX_SALTED_GROUPS)
+    frequent = F.broadcast(largest.select(key, needed.alias("salts")))
+    salts = F.coalesce("salts", F.lit(1))
+
+    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
+        return side.join(frequent, key, "left").withColumn("salt", salt).drop("salts")
+
+    # A null key matches nothing, so its rows may go anywhere.
+    spread = with_salt(rows, F.pmod(F.xxhash64(salt_by), F.when(F.isnull(key), MAX_SALTS).otherwise(salts)))
+    repeated = with_salt(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return spread.join(repeated, [key, "salt"], how).drop("salt")
 
 
 def keep_chosen(docs: DataFrame, identity: Column, chosen: DataFrame) -> DataFrame:
     """Exactly one row of ``docs`` for each value of the struct ``identity`` that the one column of ``chosen`` lists.
 
-    Structs compare their null fields as equal, and the join and the choice among repeated rows share one shuffle.
+    Structs compare their null fields as equal. Repeated rows collapse before the one shuffle, which the join reuses.
     """
     rows = docs.select(whole_row(docs), identity.alias("identity"), row_order(docs).alias("order"))
-    listed = rows.join(chosen.toDF("identity"), "identity", "left_semi")
-    place = F.row_number().over(Window.partitionBy("identity").orderBy("order"))
-    return listed.withColumn("place", place).where("place = 1").select("row.*")
+    distinct = rows.groupBy("identity").agg(F.min_by("row", "order").alias("row"))
+    return distinct.join(chosen.toDF("identity"), "identity", "left_semi").select("row.*")

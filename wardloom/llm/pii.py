@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardloom.functions.columns import let
+from wardloom.llm.groups import join_salted
 from wardloom.llm.spans import locate_matches, sort_spans
 from wardloom.llm.texts import whole_text
 from wardloom.scratch import checkpoint
@@ -101,7 +102,7 @@ def find_personal_data(docs: DataFrame, iterations: int = 3, min_confidence: flo
     mentions = scanned.select("row", F.inline("mentions"))
     span = F.struct(F.concat(F.lit(LEARNED_PREFIX), "kind").alias("kind"), "start", "end", "confidence")
     learned = (
-        mentions.join(_bootstrap(mentions, iterations, min_confidence), "identifier")
+        join_salted(mentions, _bootstrap(mentions, iterations, min_confidence), "identifier", salt_by="row")
         .groupBy("row")
         .agg(F.collect_list(span).alias("learned"))
     )
@@ -167,7 +168,7 @@ def _bootstrap(mentions: DataFrame, iterations: int, min_confidence: float) -> D
     """``identifier``, ``kind`` and ``confidence`` of the strings that no format knows but trusted patterns frame.
 
     The graph has each pair of pattern and identifier once, so masses of copies weigh nothing. Scores are sums, which
-    Spark takes before it shuffles, and both sides of each join are stored tables, which lets it split a common word.
+    Spark takes before it shuffles, and the joins salt a common word or identifier.
     """
     pairs = mentions.select("identifier", F.explode("patterns").alias("pattern")).distinct()
     edges = checkpoint(pairs.withColumn("seed_kind", _kind_by_format(F.col("identifier"))))
@@ -176,7 +177,7 @@ def _bootstrap(mentions: DataFrame, iterations: int, min_confidence: float) -> D
     for _ in range(iterations):
         trusted = checkpoint(_score_patterns(edges, learned).where(F.col("confidence") >= min_confidence))
         learned = checkpoint(
-            open_edges.join(trusted, "pattern")
+            join_salted(open_edges, trusted, "pattern", salt_by="identifier")
             .where(_is_name(F.col("identifier")) == (F.col("kind") == "email"))
             .groupBy("identifier")
             .agg(F.max(F.struct("confidence", "kind")).alias("best"))
@@ -195,7 +196,7 @@ def _score_patterns(edges: DataFrame, learned: DataFrame) -> DataFrame:
     belief = belief.cast("decimal(7,6)")
     support = [F.struct(F.sum(F.when(kind == k, belief)).alias("support"), F.lit(k).alias("kind")) for k in SEED_KINDS]
     tallies = (
-        edges.join(learned, "identifier", "left")
+        join_salted(edges, learned, "identifier", salt_by="pattern", how="left")
         .groupBy("pattern")
         .agg(F.greatest(*support).alias("best"), F.sum(belief).alias("known"), F.count("*").alias("framed"))
     )

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from wardloom.llm import golay
 from wardloom.llm.components import connected_components, local_components
-from wardloom.llm.groups import join_groups, keep_chosen
+from wardloom.llm.groups import join_groups, join_salted, keep_chosen
 from wardloom.llm.texts import map_texts, whole_text
 from wardloom.scratch import checkpoint
 
@@ -52,7 +52,7 @@ def find_near_copies(
     members = checkpoint(docs.select("doc_id", simhash(whole_text(), shingle_words).alias("fingerprint")))
     classes = _classes(members, F.col("doc_id"), max_distance, max_bucket)
     components = checkpoint(classes.groupBy("label").agg(F.min("first").alias("component_id")))
-    named = checkpoint(classes.join(components, "label").select("fingerprint", "group_size", "component_id"))
+    named = checkpoint(join_salted(classes, components, "label", salt_by="fingerprint").drop("label", "first"))
     return join_groups(members, named, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
