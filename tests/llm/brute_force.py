@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import math
 import os
 import re
+import zlib
 from collections import Counter
 from functools import cache
+from itertools import pairwise, product
 from pathlib import Path
 
 import tiktoken
@@ -154,3 +157,101 @@ def without(text: str | None, spans: list[tuple[int, int]]) -> bytes:
     for start, end in reversed(spans):
         del content[start:end]
     return bytes(content)
+
+
+def in_fold(doc_id: int, folds: int, fold: int) -> bool:
+    return zlib.crc32(str(doc_id).encode()) % folds == fold
+
+
+def rankings(docs: list[tuple], items: list[tuple], top_k: int) -> list[tuple]:
+    """Item id, rank, document id and score, from scoring every pair."""
+
+    def terms(text: str | None) -> list[str]:
+        return re.findall(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", fold_case(text))
+
+    bags = [(doc_id, Counter(terms(text))) for doc_id, text in docs if terms(text)]
+    n_docs, n_terms = len(bags), sum(bag.total() for _, bag in bags)
+    holding = Counter(term for _, bag in bags for term in bag)
+
+    def score(item: list[str], bag: Counter) -> int:
+        size = 100 - 25 + 25 * bag.total() * n_docs // n_terms
+        return sum(
+            math.floor(1000 * math.log((2 * n_docs + 2) / (2 * holding[term] + 1)))
+            * (10**9 * bag[term] // (1000 * bag[term] + 12 * size))
+            for term in item
+            if term in bag
+        )
+
+    ranked = []
+    for item_id, text in items:
+        item = terms(text)
+        hits = [(doc_id, points) for doc_id, bag in bags if (points := score(item, bag)) > 0]
+        hits.sort(key=lambda hit: (-hit[1], hit[0] is None, hit[0] or 0))
+        ranked += [(item_id, rank, *hit) for rank, hit in enumerate(hits[:top_k], 1)]
+    return ranked
+
+
+def judged_turns(turns: list[tuple]) -> list[tuple]:
+    """Role, text and fault of rows of turn, role and text, in order."""
+    rows = sorted((turn is not None, turn or 0, role or "", text or "") for turn, role, text in turns)
+    judged, seen = [], set()
+    for *_, role, text in rows:
+        last = "".join(words_of(text))[-1:]
+        faults = {"blank": not last, "duplicate": (role, text) in seen, "truncated": last not in ".!?"}
+        judged.append((role, text, next((name for name, applies in faults.items() if applies), None)))
+        seen.add((role, text))
+    return judged
+
+
+def _treatments(role: str, text: str, fault: str | None) -> list[tuple]:
+    """Cost, letter and resulting turns of everything that may be done with a turn."""
+    extra = 3 * (fault == "truncated")
+    kept = [(extra, "K", [(role, text)]), *((3 + extra, "R", [(new, text)]) for new in ("user", "assistant"))]
+    return [(4, "D", []), *([] if fault in ("blank", "duplicate") else kept)]
+
+
+_INSERTIONS = [
+    (3 * len(roles), "I" * len(roles), [(role, "") for role in roles])
+    for roles in ([], ["user"], ["assistant"], ["user", "assistant"], ["assistant", "user"])
+]
+
+
+def _joined(*edits: tuple) -> tuple:
+    costs, letters, turns = zip(*edits, strict=True)
+    return sum(costs), "".join(letters), [turn for part in turns for turn in part]
+
+
+def _initials(turns: list[tuple]) -> str:
+    return "".join(turn[0][:1] or "?" for turn in turns)
+
+
+def repair_by_enumeration(judged: list[tuple]) -> tuple:
+    """Cost, audit and turns of the best of all ways to edit a very short conversation."""
+    choices = [options for row in judged for options in (_INSERTIONS, _treatments(*row))]
+    repairs = (_joined(*edits) for edits in product(*choices, _INSERTIONS))
+    return min(repair for repair in repairs if re.fullmatch("(s?(ua)+)?", _initials(repair[2])))
+
+
+def repair(judged: list[tuple]) -> tuple:
+    """The same for any length. Of the legal beginnings that end in one role, only the best is pursued."""
+    beginnings = [(0, "", [])]
+    for row in judged:
+        longer = (_joined(*edits) for edits in product(beginnings, _INSERTIONS, _treatments(*row)))
+        spelled = ((_initials(way[2]), way) for way in sorted(longer, reverse=True))
+        beginnings = {roles[-1:]: way for roles, way in spelled if re.fullmatch("s?(ua)*u?", roles)}.values()
+    repairs = (_joined(*edits) for edits in product(beginnings, _INSERTIONS))
+    return min(repair for repair in repairs if re.fullmatch("(s?(ua)+)?", _initials(repair[2])))
+
+
+def conversation_audit(turns: list[tuple]) -> tuple:
+    """Gaps, the three faults, illegal neighbours, cost, audit and digest of rows of turn, role and text."""
+    numbers, judged = {turn for turn, _, _ in turns if turn is not None}, judged_turns(turns)
+    faults, (cost, audit, repaired) = Counter(fault for *_, fault in judged), repair(judged)
+    return (
+        max(numbers) - min(numbers) + 1 - len(numbers) if numbers else 0,
+        *(faults[name] for name in ("blank", "duplicate", "truncated")),
+        sum(first + second not in ("su", "ua", "au") for first, second in pairwise(_initials(judged))),
+        cost,
+        audit,
+        sha256("\n".join(f"{role}:{text}" for role, text in repaired)),
+    )

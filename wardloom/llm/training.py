@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardloom.llm.texts import whole_text
+from wardloom.scratch import checkpoint
 
 
 def in_fold(folds: int, fold: int) -> Column:
@@ -14,16 +15,20 @@ def in_fold(folds: int, fold: int) -> Column:
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, column: str, max_docs: int) -> DataFrame:
-    """``doc_id``, ``text`` and boolean ``label`` of the ``max_docs`` labelled ids with the smallest hashes.
+    """``doc_id``, ``text`` and boolean ``label`` of the ``max_docs`` labelled documents whose ids hash lowest.
 
-    Null labels are ignored, and of several labels for one id the highest holds. The bounded list of ids is broadcast,
-    so no text is shuffled.
+    Labels of absent documents take no place, so a shard of a corpus can be trained with the labels of all of it. Null
+    labels are ignored, and of several labels for one id the highest holds. The bounded list of ids is broadcast, so no
+    text is shuffled.
     """
-    chosen = (
+    candidates = checkpoint(
         labels.dropna(subset=["doc_id", column])
         .groupBy("doc_id")
         .agg(F.max(F.col(column).cast("boolean")).alias("label"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(max_docs)
+        .join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
     )
+    # Ids whose hash is far too high are left out first, or every task would send its own lowest ones to be merged.
+    lot = F.xxhash64("doc_id")
+    hopeful = candidates.where(lot / 2.0**64 + 0.5 <= (2 * max_docs + 100) / max(candidates.count(), 1))
+    chosen = hopeful.orderBy(lot, "doc_id").limit(max_docs)
     return docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(chosen), "doc_id")
