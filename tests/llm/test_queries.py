@@ -3,10 +3,11 @@
 from collections import Counter
 from statistics import mean
 
+import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_matches_sql, rows_of
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_TEXTS, by_id, column_of, documents, prose, with_clashing_columns
 from wardloom.llm import queries, sql
@@ -91,6 +92,18 @@ def test_repeat_report(spark, sample_dir, texts):
         assert report[doc_id][1:] == (size, size - len(kept), len(spans), brute_force.sha256(kept))
 
 
+def test_search_report(spark, sample_dir, texts):
+    items = rows_of(pq.read_table(f"{sample_dir}/benchmark.parquet"))
+    expected = brute_force.rankings(list(texts.items()), items, top_k=20)
+    assert sorted(queries.search_report(spark, sample_dir).collect()) == sorted(expected)
+
+
+def test_quality_score_report_on_held_out_documents(spark, sample_dir):
+    report = by_id(queries.quality_score_report(spark, sample_dir))
+    labels = {i: label for i, label in column_of(sample_dir, "labels", "quality").items() if report[i].held_out}
+    assert mean(report[i].predicted == label for i, label in labels.items()) > 0.97
+
+
 def test_each_stage_of_the_pipeline_acts_on_what_the_last_one_left(spark, tmp_path):
     clean = [(i, prose(i, 100), "ab"[i % 2]) for i in range(40)]
     junk = [(100 + i, prose(i, 100).replace(" ", "### "), "a") for i in range(10)]

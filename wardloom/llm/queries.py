@@ -1,6 +1,6 @@
-"""Each operator with its production settings, applied to the tables ``documents`` and ``labels`` of a corpus folder.
+"""Each operator with its production settings, applied to a folder's ``documents``, ``labels`` and ``benchmark``.
 
-The reports have one row per document, with digests in place of long outputs. The steps, which take the documents that
+Most reports have one row per document, with digests in place of long outputs. The steps, which take the documents that
 an earlier step left, are what the corpus pipeline is made of.
 """
 
@@ -17,8 +17,10 @@ from wardloom.llm import (
     curriculum,
     exact_dedup,
     language,
+    lexical_search,
     pii,
     quality,
+    quality_classifier,
     secret_scan,
     simhash,
     suffix_dedup,
@@ -30,6 +32,7 @@ from wardloom.llm.training import in_fold
 EXACT_COPIES = {"keep": "largest", "ignore_case": True}
 NEAR_COPIES = {"shingle_words": 3, "max_distance": 3}
 TOXIC_FROM = 0.7
+GOOD_FROM = 0.7
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
 # Sources weigh 5, 2 and 1 in turn over the whole run. Training starts from an even mix and ends on the heavy ones.
@@ -115,6 +118,20 @@ def repeat_report(spark: SparkSession, corpus_dir: str) -> DataFrame:
     )
 
 
+def search_report(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """The 20 documents that match each item of the benchmark best, which is where a leak of it would be."""
+    return lexical_search.search(read_table(spark, corpus_dir), read_table(spark, corpus_dir, "benchmark"), top_k=20)
+
+
+def quality_score_report(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Each document's quality, by a classifier that has not seen the quarter of them that is ``held_out``."""
+    docs, held_out = read_table(spark, corpus_dir), in_fold(4, 2)
+    model = quality_classifier.learn_quality(docs, read_table(spark, corpus_dir, "labels").where(~held_out))
+    return quality_classifier.score_quality(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= GOOD_FROM).cast("int").alias("predicted")
+    )
+
+
 def filter_quality(spark: SparkSession, docs: DataFrame, corpus_dir: str) -> DataFrame:
     """The documents that pass the fixed rules and those learned from the folder's labels."""
     return quality.drop_low_quality(docs, quality.learn_quality_rules(docs, read_table(spark, corpus_dir, "labels")))
