@@ -2,7 +2,7 @@
 
 A lookup never adds rows and gives null for a key that it lacks. A short one is written into the
 plan, so that its keys reach the file scan as a filter and translating needs no join. A long one
-is joined, and Spark decides from its size whether to broadcast it; its keys, or their range, still
+is joined, and Spark decides from its size whether to broadcast it; ranges that cover its keys still
 reach the scan.
 """
 
@@ -17,14 +17,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardloom.functions.columns import ColumnOrName, as_column, constant_array, sql_list
+from wardloom.operators.key_ranges import MAX_RANGES, KeyRanges
 from wardloom.operators.small import collect_if_small
 
 # Spark searches a literal map entry by entry; beyond this length a hash join is cheaper.
 INLINE_LIMIT = 256
 
-# A longer list of keys would bloat every task, so the scan is given their range instead.
-MAX_PUSHED_KEYS = 20_000
-
 
 class Lookup(ABC):
     @abstractmethod
@@ -75,9 +73,13 @@ class InlineLookup(Lookup):
 
 
 class JoinLookup(Lookup):
-    """A lookup of any size, held as a table whose ``key`` is unique."""
+    """A lookup of any size, held as a table whose ``key`` is unique.
+
+    A scan is restricted to ranges around the keys, however many they are, and then to the keys themselves: by a list
+    of up to ``max_pushed_keys``, and beyond that, where the list would bloat every task, by a join.
+    """
 
-    def __init__(self, table: DataFrame, key: str, max_pushed_keys: int = MAX_PUSHED_KEYS):
+    def __init__(self, table: DataFrame, key: str, max_pushed_keys: int = MAX_RANGES):
         self._table = table
         self._max_pushed_keys = max_pushed_keys
         self._key = F.col(key).alias("_lookup_key")
@@ -86,10 +88,10 @@ class JoinLookup(Lookup):
         return True
 
     def restrict(self, rows: DataFrame, on: str) -> DataFrame:
-        if self._listed_keys is not None:
-            return rows.where(_is_among(on, self._listed_keys))
-        within_range = rows.where(F.col(on).between(*self._key_range))
-        return within_range.join(self._table.select(self._key), F.col(on) == F.col("_lookup_key"), "left_semi")
+        is_near = self._cover.scan_filter(on)
+        if self._cover.is_exact:
+            return rows.where(_is_among(on, [key for key, _ in self._cover.ranges]) & is_near)
+        return rows.where(is_near).join(self._table.select(self._key), F.col(on) == F.col("_lookup_key"), "left_semi")
 
     def flag(self, rows: DataFrame, on: str, name: str) -> DataFrame:
         joined = rows.join(self._table.select(self._key), F.col(on) == F.col("_lookup_key"), "left")
@@ -100,13 +102,8 @@ class JoinLookup(Lookup):
         return rows.join(entries, as_column(on) == F.col("_lookup_key"), "left").drop("_lookup_key")
 
     @cached_property
-    def _listed_keys(self) -> list | None:
-        keys = collect_if_small(self._table.select(self._key).dropna(), self._max_pushed_keys)
-        return None if keys is None else [key for (key,) in keys]
-
-    @cached_property
-    def _key_range(self) -> Row:
-        return self._table.select(self._key).agg(F.min("_lookup_key"), F.max("_lookup_key")).first()
+    def _cover(self) -> KeyRanges:
+        return KeyRanges.covering(self._table.select(self._key).dropna(), "_lookup_key", self._max_pushed_keys)
 
 
 def _is_among(column: str, keys: Collection) -> Column:
