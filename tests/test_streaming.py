@@ -84,6 +84,23 @@ def test_a_session_without_a_real_end_matches_its_readings_from_little_state(spa
     assert query.lastProgress["stateOperators"][0]["numRowsTotal"] < 20
 
 
+@pytest.mark.parametrize("order", [("chartevents", "procedureevents"), ("procedureevents", "chartevents")])
+def test_a_long_history_is_held_once_and_an_endless_session_matches_all_of_it(spark, tmp_path, order):
+    arrivals = {
+        "chartevents": [chart(226457, "1", at(minutes=10 * step)) for step in range(20_000)],
+        "procedureevents": [{"itemid": 225802, "starttime": at(0), "endtime": datetime(9999, 12, 31)}],
+    }
+    for table in order:
+        (tmp_path / table).mkdir()
+    feeds = {table: read_feed(spark, table, str(tmp_path / table)) for table in order}
+    live, stored = live_crrt_matches(make_sources(spark).with_frames(**feeds)), str(tmp_path / "stored")
+    for table in order:
+        pq.write_table(h.to_arrow(table, arrivals[table]), tmp_path / table / "first.parquet")
+        (query := live.start(stored, state_partitions=2)).awaitTermination()
+    assert_rows(live.read(stored).select("charttime"), [(event["charttime"],) for event in arrivals["chartevents"]])
+    assert sum(state["numRowsTotal"] for state in query.lastProgress["stateOperators"]) < 25_000
+
+
 def test_the_latest_observation_wins_and_not_the_latest_entry(spark):
     events = [
         chart(h.PULSE, "70", at(1), storetime=at(90)),

@@ -2,8 +2,11 @@
 
 A join on the entity alone would compare each of its intervals with each of its points, in one task.
 Here time is cut into cells. A point lies in one cell and an interval is listed in every cell that it
-touches, so the work is keyed by entity and cell, and each match is met exactly once. An interval that
-would touch very many cells, as with a mistyped year, is listed only in those where something can match it.
+touches, so the work is keyed by entity and cell, and each match is met exactly once.
+
+An interval that would touch very many cells, as with a mistyped year, is first listed in wider ones, of
+a width that suits its length. A wide cell holds no points, only the numbers of the cells in it that do,
+and passes the interval on to just those. Points are thus never copied, and batches and streams run alike.
 """
 
 from __future__ import annotations
@@ -18,9 +21,8 @@ from wardloom.functions.clock import HOUR
 
 DEFAULT_CELL = 6 * HOUR
 
-_IS_LONG = "(_last - _first > 512) IS TRUE"
-# Where a stream keeps its long intervals, and a copy of each point. No position lies in this cell.
-_OVERFLOW_CELL = -(2**62)
+# Each width is 512 times the one before, and an interval takes the first that it spans no more than 512 times.
+_WIDENING_BITS = 9
 
 
 @dataclass(frozen=True)
@@ -30,8 +32,10 @@ class Points:
     rows: DataFrame
     at: Column
 
-    def in_cells(self, cell: int) -> DataFrame:
-        return self.rows.withColumn("_at", self.at).selectExpr("*", f"floor(_at / {cell}) AS _cell")
+    def in_cells(self, cell: int, salts: int = 1) -> DataFrame:
+        """The points that one task reads share a salt, so only a cell that fills many tasks is split among many."""
+        placed = _steady(self.rows).withColumn("_at", self.at).selectExpr("*", f"floor(_at / {cell}) AS _cell")
+        return placed.withColumn("_salt", F.spark_partition_id() % salts) if salts > 1 else placed
 
 
 @dataclass(frozen=True)
@@ -45,26 +49,50 @@ class Intervals:
     def first_cells(self, cell: int) -> DataFrame:
         return self._bounded(cell).withColumnRenamed("_first", "_cell")
 
-    def in_cells(self, cell: int, keys: Sequence[str], partners: DataFrame) -> DataFrame:
-        """One row per interval and cell; an interval that covers nothing gets a single null cell.
+    def in_cells(self, cell: int, keys: Sequence[str], partners: DataFrame, salts: int = 1) -> DataFrame:
+        """One row per interval, cell and salt; an interval that covers nothing gets a single null cell.
 
-        A long interval gets its first cell and those in which ``partners`` of its key lie. A stream cannot know
-        those, and lists it in the overflow cell.
+        A long interval gets its first cell and those in which ``partners`` of its key lie.
         """
-        bounded = self._bounded(cell)
-        home = _OVERFLOW_CELL if self.rows.isStreaming else "_first"
-        cells = f"CASE WHEN {_IS_LONG} THEN array({home}) WHEN _start <= _end THEN sequence(_first, _last) END"
-        listed, long = bounded.selectExpr("*", f"explode_outer({cells}) AS _cell"), bounded.where(_IS_LONG)
-        if not self.rows.isStreaming and not long.isEmpty():
-            occupied = partners.select(*keys, "_cell").distinct()
-            listed = listed.unionByName(long.join(occupied, list(keys)).where("_cell > _first AND _cell <= _last"))
-        return listed.drop("_first", "_last")
+        # A width is given as the bits by which the number of a cell is shifted. The last suits any interval.
+        shifts = range(0, (2**64 // cell).bit_length(), _WIDENING_BITS)
+        fits = f"shiftright(_last, {{0}}) - {1 << _WIDENING_BITS} <= shiftright(_first, {{0}})"
+        choices = " ".join(f"WHEN {fits.format(shift)} THEN {shift}" for shift in shifts)
+        bounded = self._bounded(cell).selectExpr("*", f"CASE {choices} ELSE 0 END AS _shift")
+
+        cells = "CASE WHEN _shift > 0 THEN array(_first) WHEN _start <= _end THEN sequence(_first, _last) END"
+        listed = bounded.selectExpr("*", f"explode_outer({cells}) AS _cell")
+        if salts > 1:
+            listed = listed.selectExpr("*", f"explode(sequence(0, {salts - 1})) AS _salt")
+
+        wide_cells = "sequence(shiftright(_first, _shift), shiftright(_last, _shift))"
+        long = bounded.where("_shift > 0").selectExpr("*", f"explode({wide_cells}) AS _wide")
+        occupied = (
+            partners.select(*keys, *_cell_columns(salts))
+            .distinct()
+            .withColumn("_shift", F.explode(F.lit(list(shifts[1:])).cast("array<int>")))
+            .selectExpr("*", "shiftright(_cell, _shift) AS _wide")
+        )
+        passed_on = long.join(occupied, [*keys, "_shift", "_wide"]).where("_cell > _first AND _cell <= _last")
+        return listed.unionByName(passed_on.drop("_wide")).drop("_first", "_last", "_shift")
 
     def _bounded(self, cell: int) -> DataFrame:
-        bounds = self.rows.withColumns({"_start": self.start, "_end": self.end})
+        bounds = _steady(self.rows).withColumns({"_start": self.start, "_end": self.end})
         return bounds.selectExpr("*", f"floor(_start / {cell}) AS _first", f"floor(_end / {cell}) AS _last")
 
 
+def _steady(rows: DataFrame) -> DataFrame:
+    """The same rows, behind a step that keeps Spark from folding away the filters on a stream that has no new files.
+
+    That would change which columns may be null, and a restarted join would refuse its own state.
+    """
+    return rows.select(F.inline(F.array(F.struct("*")))) if rows.isStreaming else rows
+
+
+def _cell_columns(salts: int) -> list[str]:
+    return ["_cell", "_salt"] if salts > 1 else ["_cell"]
+
+
 def join_covering(
     points: Points,
     intervals: Intervals,
@@ -73,20 +101,14 @@ def join_covering(
     cell: int = DEFAULT_CELL,
     salts: int = 1,
 ) -> DataFrame:
-    """Join each point to every interval of the same key that covers it.
+    """Join each point to every interval of the same key that covers it. Each side is read twice.
 
     ``how`` is inner, left, left_semi or left_anti, with the points on the left. Adaptive execution splits
     a crowded cell. Streams have none, so there ``salts`` spreads each cell's points over that many tasks.
-    Salted points must come straight from files, so that a retried task gives each the same salt again.
+    Salted points must come straight from files, so that each gets the same salt whenever it is read.
     """
-    placed, shared = points.in_cells(cell), ["_cell"]
-    spans = intervals.in_cells(cell, keys, placed)
-    if spans.isStreaming:
-        placed = placed.withColumn("_cell", F.expr(f"explode(array(_cell, {_OVERFLOW_CELL}))"))
-    if salts > 1:
-        placed = placed.withColumn("_salt", (F.rand(seed=0) * salts).cast("int"))
-        spans = spans.selectExpr("*", f"explode(sequence(0, {salts - 1})) AS _salt")
-        shared.append("_salt")
+    placed, shared = points.in_cells(cell, salts), _cell_columns(salts)
+    spans = intervals.in_cells(cell, keys, placed, salts)
     renamed = {key: f"_interval_{key}" for key in [*keys, *shared]}
     condition = [*(f"`{key}` = `{other}`" for key, other in renamed.items()), "_start <= _at", "_at <= _end"]
     joined = placed.join(spans.withColumnsRenamed(renamed), F.expr(" AND ".join(condition)), how)
