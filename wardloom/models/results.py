@@ -17,6 +17,6 @@ def store_predictions(rows: DataFrame, quality: Mapping, name: str, output_dir:
     """Write ``<name>.parquet`` with the quality in its record, by default to the shared folder, and read it back."""
     spark = rows.sparkSession
     table = StoredTable(spark, f"{output_dir or new_folder(spark, 'output')}/{name}.parquet", rows.schema)
-    table.write(rows, lambda: {"holdout_quality": quality})
+    table.write(rows, lambda folder: {"holdout_quality": quality})
     log.info("Wrote %s. On held-out rows: %s", table.path, quality)
     return table.read()

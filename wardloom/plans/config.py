@@ -9,6 +9,7 @@ from pathlib import Path
 
 from wardloom.functions.clock import US_EASTERN, LocalClock
 from wardloom.plans.outputs import STANDARD_TABLES, TABLES
+from wardloom.sources.clustering import FILE_BYTES
 from wardloom.sources.mapping_files import SheetLayout
 
 
@@ -27,7 +28,8 @@ class RunConfig:
         mapping_dir: Mapping sheets as CSV files, used instead of the ``mapping_rows`` table.
         mapping_layouts: File names and headers of the sheets that deviate from the standard ones.
         table_options: Keyword arguments for a table's builder.
-        cluster_output: Whether to keep each hospitalization in few files, which makes updates cheap.
+        cluster_output: Whether to sort large tables into files by hospitalization, which makes updates cheap.
+        output_file_bytes: The size of those files, and so the least that an update rewrites.
         max_concurrent_builds: How many tables are submitted to Spark at once.
     """
 
@@ -43,7 +45,8 @@ class RunConfig:
     mapping_layouts: Mapping[str, SheetLayout] = field(default_factory=dict)
     clock: LocalClock = US_EASTERN
     table_options: Mapping[str, Mapping[str, object]] = field(default_factory=dict)
-    cluster_output: bool = False
+    cluster_output: bool = True
+    output_file_bytes: int = FILE_BYTES
     max_concurrent_builds: int = 4
 
     def __post_init__(self) -> None:

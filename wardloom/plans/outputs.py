@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from wardloom.plans.ledger import Ledger
+from wardloom.sources.clustering import FILE_BYTES
 from wardloom.sources.reader import VOCABULARY_TABLES, Sources
-from wardloom.sources.stored_table import StoredTable, cluster_by
+from wardloom.sources.stored_table import StoredTable
 from wardloom.tables import schemas
 from wardloom.tables.adt import adt_table
 from wardloom.tables.assessments import patient_assessments_table
@@ -89,24 +90,25 @@ class OutputFolder:
 
     spark: SparkSession
     path: str
+    file_bytes: int = FILE_BYTES
 
     @classmethod
-    def under(cls, spark: SparkSession, root: str, name: str = "") -> OutputFolder:
+    def under(cls, spark: SparkSession, root: str, name: str = "", file_bytes: int = FILE_BYTES) -> OutputFolder:
         """The version called ``name`` under ``root``; by default it is named after the format's version."""
-        return cls(spark, f"{root.rstrip('/')}/{name or 'format-' + schemas.FORMAT_VERSION}")
+        return cls(spark, f"{root.rstrip('/')}/{name or 'format-' + schemas.FORMAT_VERSION}", file_bytes)
 
     @property
     def ledger(self) -> Ledger:
         return Ledger(self.spark, f"{self.path}/_deliveries")
 
     def table(self, name: str) -> StoredTable:
-        return StoredTable(self.spark, f"{self.path}/{name}.parquet", TABLES[name].schema)
+        return StoredTable(self.spark, f"{self.path}/{name}.parquet", TABLES[name].schema, self.file_bytes)
 
-    def build(self, name: str, sources: Sources, clustered: bool = False, **options: object) -> dict[str, int]:
+    def build(self, name: str, sources: Sources, clustered: bool = True, **options: object) -> dict[str, int]:
         """Build a table and write it in place of any earlier one. Returns the flaws counted on the way.
 
-        The table's record keeps those counts and its recipe. ``clustered`` spends a shuffle on putting each patient or
-        hospitalization into few files, so that even the first update rewrites little.
+        The table's record keeps those counts and its recipe. ``clustered`` spends a sort on giving each file of a large
+        table one range of patients or hospitalizations, so that even the first update rewrites little.
         """
         spec, table, tally = TABLES[name], self.table(name), Tally()
         record = {"recipe": spec.recipe(sources, options), "deliveries": []}
@@ -114,7 +116,7 @@ class OutputFolder:
         if earlier:
             log.warning("%s will hold only what the sources do, and not the earlier deliveries %s", name, earlier)
         rows = spec.build(sources, tally, **options)
-        table.write(cluster_by(rows, spec.key) if clustered else rows, lambda: {**record, "flaws": tally.totals()})
+        table.write(rows, lambda folder: {**record, "flaws": tally.totals()}, [spec.key] if clustered else [])
         flaws = table.record()["flaws"]
         log.info("Wrote %s, counting %s", table.path, flaws)
         return flaws

@@ -60,7 +60,7 @@ def open_sources(spark: SparkSession, config: RunConfig) -> Sources:
 
 def open_output(spark: SparkSession, config: RunConfig) -> OutputFolder:
     """The output version that a configuration describes."""
-    return OutputFolder.under(spark, config.output_root, config.output_name)
+    return OutputFolder.under(spark, config.output_root, config.output_name, config.output_file_bytes)
 
 
 def run_builds(spark: SparkSession, config: RunConfig, resume: bool = False) -> list[Outcome]:

@@ -7,9 +7,22 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardloom.sources import files
+
+# What one task wrote is read by many, each from the start of a row group.
+_SPOOL_ROW_GROUP_BYTES = 16 << 20
+
+
+class Spool(NamedTuple):
+    rows: DataFrame
+    folder: str
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a single-machine session may fall back to a temporary one."""
@@ -33,3 +46,20 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into the shared folder, for plans that read them several times."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def spool(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """Like :func:`checkpoint`, but as Parquet: smaller, read by column, and split anew among the tasks that read it."""
+    folder = folder or new_folder(rows.sparkSession, "spool")
+    rows.write.option("parquet.block.size", _SPOOL_ROW_GROUP_BYTES).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def spooled(rows: DataFrame) -> Iterator[Spool]:
+    """A :func:`spool` that is removed afterwards."""
+    folder = new_folder(rows.sparkSession, "spool")
+    try:
+        yield Spool(spool(rows, folder), folder)
+    finally:
+        files.remove(rows.sparkSession, folder)

@@ -1,24 +1,34 @@
 """Changing a table so that a failure never costs the last good version.
 
-New files are written to a draft beside the table, and switched in by renaming once they are complete. The renames are
-listed in a journal first, so a switch that was cut short is recognized and can be finished. What a switch replaces is
+New files are written to a draft beside the table, and switched in by renaming once they are complete. If a rename
+fails, those before it are undone. A job that dies cannot do that, so the renames are listed in a journal first: it
+tells a reader where the files of the last version are, and the next writer how to finish. What a switch replaces is
 kept in ``_replaced`` beside the table until its owner clears that folder. One job at a time may change a table.
 """
 
 from __future__ import annotations
 
 import json
+import logging
 import posixpath
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wardloom.sources import files
 
-Move = Sequence[str]
+log = logging.getLogger(__name__)
+
+
+class _Switch(NamedTuple):
+    """Pairs of source and target: what makes way, and then what takes its place."""
+
+    leaving: Sequence[Sequence[str]] = ()
+    arriving: Sequence[Sequence[str]] = ()
 
 
 @dataclass(frozen=True)
@@ -40,13 +50,13 @@ class Draft:
     def replace_table(self) -> None:
         """Make the draft the whole table."""
         making_way = [(self.table_path, self.replaced_folder)] if files.exists(self.spark, self.table_path) else []
-        _switch(self.spark, self.table_path, [*making_way, (self.folder, self.table_path)])
+        _switch(self.spark, self.table_path, _Switch(making_way, [(self.folder, self.table_path)]))
 
     def replace_files(self, old: Sequence[str], new: Sequence[str]) -> None:
         """Put the draft's files named ``new`` in the place of the table's files named ``old``."""
         leaving = [(f"{self.table_path}/{name}", f"{self.replaced_folder}/{name}") for name in old]
         arriving = [(f"{self.folder}/{name}", f"{self.table_path}/{name}") for name in new]
-        _switch(self.spark, self.table_path, leaving + arriving)
+        _switch(self.spark, self.table_path, _Switch(leaving, arriving))
 
 
 @contextmanager
@@ -70,9 +80,20 @@ def replace_table(rows: DataFrame, table_path: str) -> None:
 
 def finish_switch(spark: SparkSession, table_path: str) -> None:
     """Complete the table's last switch if it was cut short."""
-    if (journal := files.read_text(spark, _journal(table_path))) is not None:
-        # Nothing is moved before the journal's last line feed is written.
-        _switch(spark, table_path, json.loads(journal) if journal.endswith("\n") else [])
+    if (switch := _unfinished(spark, table_path)) is not None:
+        _carry_out(spark, table_path, switch)
+
+
+def version_before_switch(spark: SparkSession, table_path: str) -> dict[str, str] | None:
+    """If a switch was cut short, where each file that the table had before it is now, by name. Nothing is moved."""
+    if (switch := _unfinished(spark, table_path)) is None:
+        return None
+    left = {source: target for source, target in switch.leaving if files.exists(spark, target)}
+    arrived = {target for source, target in switch.arriving if not files.exists(spark, source)}
+    folder = left.pop(table_path.rstrip("/"), table_path.rstrip("/"))
+    in_folder = {} if folder in arrived else {name: f"{folder}/{name}" for name in files.list_names(spark, folder)}
+    stayed = {name: path for name, path in in_folder.items() if path not in arrived}
+    return stayed | {posixpath.basename(source): target for source, target in left.items()}
 
 
 def is_half_written(spark: SparkSession, table_path: str) -> bool:
@@ -90,13 +111,35 @@ def is_whole(spark: SparkSession, table_path: str) -> bool:
     return files.exists(spark, f"{table_path}/{files.SUCCESS_MARKER}") or bool(files.first_data_file(spark, table_path))
 
 
-def _switch(spark: SparkSession, table_path: str, moves: Sequence[Move]) -> None:
-    files.write_text(spark, _journal(table_path), json.dumps(moves) + "\n")
-    for source, target in moves:
-        files.move(spark, source, target)
+def _switch(spark: SparkSession, table_path: str, switch: _Switch) -> None:
+    files.write_text(spark, _journal(table_path), json.dumps(switch) + "\n")
+    _carry_out(spark, table_path, switch)
+
+
+def _carry_out(spark: SparkSession, table_path: str, switch: _Switch) -> None:
+    """A move that is already done does nothing, so both directions can start from any point of the switch."""
+    moves = [*switch.leaving, *switch.arriving]
+    try:
+        for source, target in moves:
+            files.move(spark, source, target)
+    except BaseException:
+        try:
+            for source, target in reversed(moves):
+                files.move(spark, target, source)
+            files.remove(spark, _journal(table_path))
+        except Exception:
+            log.exception("Could not undo the failed change of %s; the next change will first finish it", table_path)
+        raise
     files.remove(spark, _journal(table_path))
 
 
+def _unfinished(spark: SparkSession, table_path: str) -> _Switch | None:
+    if (journal := files.read_text(spark, _journal(table_path))) is None:
+        return None
+    # Nothing is moved before the journal's last line feed is written.
+    return _Switch(*json.loads(journal)) if journal.endswith("\n") else _Switch()
+
+
 def _journal(table_path: str) -> str:
     return _beside(table_path, "_drafts", "journal")
 

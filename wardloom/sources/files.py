@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import posixpath
 from contextlib import closing
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
@@ -11,6 +12,11 @@ from pyspark.sql import SparkSession
 SUCCESS_MARKER = "_SUCCESS"
 
 
+class Footer(NamedTuple):
+    columns: list[str]
+    row_count: int
+
+
 def _java(spark: SparkSession, name: str):
     return getattr(spark._jvm, f"org.apache.{name}")
 
@@ -44,13 +50,18 @@ def modified_at(spark: SparkSession, path: str) -> int | None:
     return system.getFileStatus(hadoop_path).getModificationTime() if system.exists(hadoop_path) else None
 
 
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files under a folder."""
+    system, hadoop_path = _resolve(spark, path)
+    return system.getContentSummary(hadoop_path).getLength()
+
+
 def describe(spark: SparkSession, path: str) -> str:
     """A line that changes when a file or table is replaced or added to. Object stores give folders no stable time."""
     system, hadoop_path = _resolve(spark, path)
     sample = first_data_file(spark, path)
     written = f", {posixpath.basename(sample)} written at {modified_at(spark, sample)}" if sample else ""
-    size = system.getContentSummary(hadoop_path).getLength()
-    return f"{system.makeQualified(hadoop_path).toString()}: {size} bytes{written}"
+    return f"{system.makeQualified(hadoop_path).toString()}: {size_of(spark, path)} bytes{written}"
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:
@@ -98,12 +109,11 @@ def first_data_file(spark: SparkSession, table_path: str) -> str | None:
     return None
 
 
-def parquet_columns(spark: SparkSession, file: str) -> list[str]:
-    """The column names in a file's footer, and of the partition folders above it. This starts no Spark job."""
+def read_footer(spark: SparkSession, file: str) -> Footer:
+    """What a Parquet file says of itself. This starts no Spark job."""
     opened = _java(spark, "parquet.hadoop.util.HadoopInputFile").fromPath(
         _resolve(spark, file)[1], spark._jsc.hadoopConfiguration()
     )
     with closing(_java(spark, "parquet.hadoop.ParquetFileReader").open(opened)) as reader:
-        schema = reader.getFileMetaData().getSchema()
-    partitions = [folder.partition("=")[0] for folder in file.split("/")[:-1] if "=" in folder]
-    return [*(schema.getFieldName(place) for place in range(schema.getFieldCount())), *partitions]
+        schema, row_count = reader.getFileMetaData().getSchema(), reader.getRecordCount()
+    return Footer([schema.getFieldName(place) for place in range(schema.getFieldCount())], row_count)

@@ -13,6 +13,7 @@ from wardloom.functions.clock import US_EASTERN, LocalClock
 from wardloom.sources import files
 from wardloom.sources.catalog import COLUMNS, DOSE_TIERS_TABLE, MAPPING_TABLE, OPTIONAL_COLUMNS, module_of, schema_of
 from wardloom.sources.drafts import is_whole
+from wardloom.sources.footers import missing_columns
 from wardloom.sources.vocabulary import MAX_LOCAL_ROWS, Vocabulary
 
 VOCABULARY_TABLES = (MAPPING_TABLE, "d_items", "d_labitems")
@@ -22,7 +23,7 @@ class Sources:
     """The Parquet source tables under ``folder``, either flat or in module folders.
 
     ``sources["chartevents"]`` reads a table with its declared schema; its files are listed once, on first
-    use. ``paths`` points single tables elsewhere.
+    use, and it is refused if any of them lacks a column. ``paths`` points single tables elsewhere.
     """
 
     def __init__(
@@ -109,12 +110,11 @@ class Sources:
     def _read(self, table: str) -> DataFrame:
         if table not in COLUMNS:
             return self.with_all_columns(table)
-        path = self._whole_path(table)
-        if file := files.first_data_file(self.spark, path):
-            present = {*map(str.lower, files.parquet_columns(self.spark, file)), *OPTIONAL_COLUMNS.get(table, ())}
-            if missing := [column for column in COLUMNS[table] if column not in present]:
-                raise ValueError(f"Source table {table!r} at {path} lacks the columns {missing}")
-        return without_nan(self.spark.read.schema(schema_of(table)).parquet(path), table)
+        rows = self.spark.read.schema(schema_of(table)).parquet(self._whole_path(table))
+        required = [name for name in COLUMNS[table] if name not in OPTIONAL_COLUMNS.get(table, ())]
+        if gap := next(missing_columns(rows, required), None):
+            raise ValueError(f"Source table {table!r} at {gap.file} lacks the columns {gap.columns}")
+        return without_nan(rows, table)
 
     def _whole_path(self, table: str) -> str:
         path = self.locate(table)

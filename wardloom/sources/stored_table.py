@@ -1,20 +1,24 @@
-"""A plain Parquet table that can be written whole and then kept up to date by key."""
+"""A plain Parquet table that can be written whole and then read and kept up to date by key."""
 
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from wardloom.operators.joins import join_summary
+from wardloom.operators.key_ranges import KeyRanges, has_ranges
 from wardloom.operators.small import broadcast_if_small
+from wardloom.scratch import spooled
 from wardloom.sources import files
-from wardloom.sources.drafts import Draft, drafting, finish_switch, is_whole
+from wardloom.sources.clustering import FILE_BYTES, FileBounds, in_key_ranges, with_places
+from wardloom.sources.drafts import Draft, drafting, finish_switch, is_whole, version_before_switch
 
 _RECORD = "_record.json"
+_BOUNDS = "_bounds.json"
 
 
 @dataclass(frozen=True)
@@ -23,20 +27,26 @@ class StoredTable:
 
     A small JSON record of how the table came about lies among its files, and changes together with them. A change
     that fails leaves the table as it was. A DataFrame that was read before a change must be read again after it.
+
+    A clustered table has files of about ``file_bytes`` that each hold one range of its key, and a list of those
+    ranges. Reading or changing some keys then opens only the files whose range has one of them.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
+    file_bytes: int = FILE_BYTES
     _own_files: set[str] = field(default_factory=set, init=False, repr=False, compare=False)
 
-    def read(self) -> DataFrame:
-        self._require_whole()
-        return self._load(self.path)
+    def read(self, keys: DataFrame | None = None) -> DataFrame:
+        """All rows, or those that have one of the ``keys``, which are read several times. Null equals null in them."""
+        if keys is not None:
+            return join_summary(self._near(keys), broadcast_if_small(keys), keys.columns, "left_semi")
+        return self._load(self.path) if is_whole(self.spark, self.path) else self._load(*self._data_files().values())
 
     def record(self) -> dict:
         """What was noted with the last change."""
-        return json.loads(files.read_text(self.spark, f"{self.path}/{_RECORD}") or "{}")
+        return json.loads(self._read_note(_RECORD) or "{}")
 
     def recover(self) -> None:
         """Finish a change that was cut short while its files were switched in. Fails if there is no table."""
@@ -49,46 +59,82 @@ class StoredTable:
         if not is_whole(self.spark, self.path):
             files.write_text(self.spark, f"{self.path}/{files.SUCCESS_MARKER}", "")
 
-    def write(self, rows: DataFrame, make_record: Callable[[], Mapping] = dict) -> None:
-        """Replace the table. The record is made once the rows are written, so that it can tell of that."""
-        with drafting(self.spark, self.path) as draft:
-            rows.select(*self.schema.names).write.parquet(draft.folder)
-            self._note(draft, make_record())
+    def write(
+        self, rows: DataFrame, make_record: Callable[[str], Mapping] | None = None, cluster_by: Sequence[str] = ()
+    ) -> StoredTable:
+        """Replace the table, and return where the version before it, if there was one, now is.
+
+        ``make_record`` is called once the rows are written, so that it can tell of that. It is given the new table's
+        folder, to which it may add hidden files. ``rows`` is computed once. If it then takes more than ``file_bytes``,
+        it is sorted into files by ``cluster_by``.
+        """
+        with drafting(self.spark, self.path) as unsorted, drafting(self.spark, self.path) as clustered:
+            rows.select(*self.schema.names).write.parquet(unsorted.folder)
+            draft, size = unsorted, files.size_of(self.spark, unsorted.folder)
+            if cluster_by and size > self.file_bytes:
+                draft, placed = clustered, with_places(self._load(unsorted.folder))
+                bounds = self._write_clustered(draft, placed, cluster_by, size)
+                files.write_text(self.spark, f"{draft.folder}/{_BOUNDS}", bounds.to_json())
+            record = make_record(draft.folder) if make_record else {}
+            files.write_text(self.spark, f"{draft.folder}/{_RECORD}", json.dumps(record, indent=2))
             draft.replace_table()
+        return StoredTable(self.spark, draft.replaced_folder, self.schema)
 
-    def upsert(self, rows: DataFrame, keys: DataFrame, record: Mapping | None = None) -> None:
-        """Put ``rows`` in the place of all rows that have one of the distinct ``keys``. Repeating it does no harm.
+    def upsert(self, rows: DataFrame, keys: DataFrame | Sequence[str], record: Mapping | None = None) -> None:
+        """Put ``rows`` in the place of all rows that have one of the ``keys``. Repeating it does no harm.
 
-        Only the files that hold such a row are rewritten. They are written clustered by key, so that later changes
-        touch few files. ``keys`` is read several times, and null equals null in it.
+        ``keys`` is as in :meth:`read`, or names the key columns of ``rows``, which is computed once. Only the files
+        that hold one of the keys are rewritten, and they come out clustered even if they were not.
         """
         self.recover()
-        keys = broadcast_if_small(keys)
-        stored_keys = self._load(self.path).select(*keys.columns, "_metadata.file_name")
-        holding = join_summary(stored_keys, keys, keys.columns, "left_semi").select("file_name").distinct()
-        old = [row.file_name for row in holding.collect()]
-        rows = rows.select(*self.schema.names)
-        if old:
-            neighbours = self._load(*(f"{self.path}/{name}" for name in old))
-            rows = rows.unionByName(join_summary(neighbours, keys, keys.columns, "left_anti"))
-        self._exchange(old, cluster_by(rows, *keys.columns), record)
+        with spooled(rows.select(*self.schema.names)) as arrivals, drafting(self.spark, self.path) as draft:
+            keys = keys if isinstance(keys, DataFrame) else arrivals.rows.select(*keys)
+            wanted = broadcast_if_small(keys)
+            stored_keys = self._near(keys).select(*keys.columns, "_metadata.file_name")
+            holding = join_summary(stored_keys, wanted, keys.columns, "left_semi").select("file_name").distinct()
+            old = {name: f"{self.path}/{name}" for (name,) in holding.collect()}
+
+            neighbours = join_summary(with_places(self._load(*old.values())), wanted, keys.columns, "left_anti")
+            size = sum(files.size_of(self.spark, path) for path in [arrivals.folder, *old.values()])
+            bounds = self._write_clustered(draft, with_places(arrivals.rows).union(neighbours), keys.columns, size)
+            bounds = bounds.inheriting(self._bounds(), self._data_files().keys() - old.keys())
+            self._exchange(draft, old, record, bounds)
 
     def append(self, rows: DataFrame, record: Mapping) -> None:
         """Add rows without reading any. The record is how a caller that starts again can tell that they are in."""
         self.recover()
-        self._exchange([], rows.select(*self.schema.names).hint("rebalance"), record)
-
-    def _exchange(self, old: list[str], rows: DataFrame, record: Mapping | None) -> None:
         with drafting(self.spark, self.path) as draft:
-            rows.write.parquet(draft.folder)
-            new = list(filter(files.is_data, files.list_names(self.spark, draft.folder)))
-            if record is not None:
-                self._note(draft, record)
-                new.append(_RECORD)
-                old += [_RECORD] if files.exists(self.spark, f"{self.path}/{_RECORD}") else []
-            draft.replace_files(old, new)
-        self._discard_own(draft, old)
-        self._own_files.update(new)
+            rows.select(*self.schema.names).hint("rebalance").write.parquet(draft.folder)
+            self._exchange(draft, [], record)
+
+    def _near(self, keys: DataFrame) -> DataFrame:
+        """The rows in the ranges of the first key column, from just the files that reach into those ranges."""
+        column, paths = keys.columns[0], self._data_files()
+        if not has_ranges(keys, column) or keys.schema[column].dataType != self.schema[column].dataType:
+            return self._load(*paths.values())
+        ranges, bounds = KeyRanges.covering(keys, column), self._bounds()
+        reaching = [path for name, path in paths.items() if bounds.may_hold(name, column, ranges)]
+        return self._load(*reaching).where(ranges.scan_filter(column))
+
+    def _write_clustered(self, draft: Draft, placed: DataFrame, keys: Sequence[str], size: int) -> FileBounds:
+        in_key_ranges(placed, keys, size, self.file_bytes).write.parquet(draft.folder)
+        return FileBounds.measure(self._load(draft.folder), keys[0])
+
+    def _exchange(
+        self, draft: Draft, old: Collection[str], record: Mapping | None, bounds: FileBounds | None = None
+    ) -> None:
+        new = list(filter(files.is_data, files.list_names(self.spark, draft.folder)))
+        # Spark writes one file even for no rows, and an idle stream would pile those up.
+        if len(new) == 1 and not files.read_footer(self.spark, f"{draft.folder}/{new[0]}").row_count:
+            new = []
+        notes = {} if record is None else {_RECORD: json.dumps(record, indent=2)}
+        notes |= {} if bounds is None else {_BOUNDS: bounds.to_json()}
+        for name, text in notes.items():
+            files.write_text(self.spark, f"{draft.folder}/{name}", text)
+        replaced = [*old, *(name for name in notes if files.exists(self.spark, f"{self.path}/{name}"))]
+        draft.replace_files(replaced, [*new, *notes])
+        self._discard_own(draft, replaced)
+        self._own_files.update(new, notes)
 
     def _discard_own(self, draft: Draft, replaced: list[str]) -> None:
         """What this object wrote and then replaced is not worth keeping, and a stream would pile it up."""
@@ -100,8 +146,20 @@ class StoredTable:
                 files.remove(self.spark, f"{draft.replaced_folder}/{name}")
         self._own_files.difference_update(own)
 
-    def _note(self, draft: Draft, record: Mapping) -> None:
-        files.write_text(self.spark, f"{draft.folder}/{_RECORD}", json.dumps(record, indent=2))
+    def _data_files(self) -> dict[str, str]:
+        """The path of each file of the last whole version, by name."""
+        if not (paths := version_before_switch(self.spark, self.path)):
+            self._require_whole()
+            paths = {name: f"{self.path}/{name}" for name in files.list_names(self.spark, self.path)}
+        return {name: path for name, path in paths.items() if files.is_data(name)}
+
+    def _bounds(self) -> FileBounds:
+        return FileBounds.from_json(self._read_note(_BOUNDS))
+
+    def _read_note(self, name: str) -> str | None:
+        earlier = version_before_switch(self.spark, self.path)
+        path = f"{self.path}/{name}" if earlier is None else earlier.get(name)
+        return path and files.read_text(self.spark, path)
 
     def _require_whole(self) -> None:
         if not is_whole(self.spark, self.path):
@@ -109,8 +167,3 @@ class StoredTable:
 
     def _load(self, *paths: str) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(*paths)
-
-
-def cluster_by(rows: DataFrame, *keys: str) -> DataFrame:
-    """Rows arranged so that a key lies in few files and row groups. Rebalancing splits a key that is too large."""
-    return rows.hint("rebalance", *keys).sortWithinPartitions(*keys)

@@ -11,7 +11,6 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from wardloom.scratch import checkpoint
 from wardloom.sources.catalog import schema_of
 from wardloom.sources.reader import without_nan
 from wardloom.sources.stored_table import StoredTable
@@ -72,13 +71,13 @@ class LiveTable:
         return StoredTable(self.rows.sparkSession, path, self.rows.schema)
 
     def _store(self, table: StoredTable, changed: DataFrame, batch: int) -> None:
-        changed = checkpoint(changed)
-        if changed.isEmpty():
-            return
+        """A batch is computed exactly once, even if it is stored already, since that is what saves its state."""
         if self.keys:
-            table.upsert(changed, changed.select(*self.keys))
+            table.upsert(changed, self.keys)
         elif batch > table.record().get("batch", -1):
             table.append(changed, {"batch": batch})
+        else:
+            changed.write.format("noop").mode("append").save()
 
 
 @contextmanager
