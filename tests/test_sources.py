@@ -1,26 +1,27 @@
-"""Finding, reading, staging and storing tables."""
+"""Finding, reading and staging tables."""
 
 import gzip
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tests.comparison import assert_rows, rows_of
 from tests.hospital import MISROUTED_SIGN, PULSE, UNLISTED_SIGN, chart, make_sources, to_arrow, to_frame, write_tables
-from wardloom.operators.small import local_frame
+from tests.observation import stamps
 from wardloom.plans.outputs import TABLES
 from wardloom.scratch import shared_folder
 from wardloom.sources import files
+from wardloom.sources.catalog import COLUMNS, schema_of
 from wardloom.sources.events import routed_events
+from wardloom.sources.footers import missing_columns
 from wardloom.sources.mapping_files import SheetLayout, read_mapping_sheets
 from wardloom.sources.reader import Sources
 from wardloom.sources.staging import read_or_stage, stage_table, stage_tables
-from wardloom.sources.stored_table import StoredTable
 
 
 def deliver(folder: Path, path: str, text: str) -> str:
@@ -29,10 +30,6 @@ def deliver(folder: Path, path: str, text: str) -> str:
     return str(folder)
 
 
-def stamps(folder: Path) -> dict[Path, int]:
-    return {path: path.stat().st_mtime_ns for path in folder.rglob("part-*")}
-
-
 def test_tables_are_found_in_module_folders_and_nan_is_null(spark, tmp_path):
     write_tables(tmp_path / "icu", chartevents=[chart(PULSE, "NaN")])
     sources = Sources(spark, str(tmp_path))
@@ -51,6 +48,40 @@ def test_a_missing_column_fails_by_name_unless_it_is_optional(spark, tmp_path):
     assert Sources(spark, str(tmp_path))["d_items"].first().fluid is None
 
 
+@pytest.mark.parametrize("n_sound", [1, 100])
+def test_a_column_that_any_one_file_lacks_is_found(spark, tmp_path, monkeypatch, n_sound):
+    folder, columns = tmp_path / "a b%20+c" / "itemid=1", [name for name in COLUMNS["labevents"] if name != "itemid"]
+    folder.mkdir(parents=True)
+    sound = to_arrow("labevents", [{}]).select(columns)
+    for number in range(n_sound):
+        pq.write_table(sound.rename_columns([name.upper() for name in columns]), folder / f"{number}.parquet")
+    for name in columns:
+        pq.write_table(sound.drop_columns(name), folder / f"{name}.parquet")
+
+    monkeypatch.setattr(files, "read_footer", on_driver := Mock(wraps=files.read_footer))
+    gaps = missing_columns(spark.read.schema(schema_of("labevents")).parquet(str(folder.parent)), COLUMNS["labevents"])
+    assert sorted((Path(file).stem, missing) for file, missing in gaps) == [(name, [name]) for name in sorted(columns)]
+    assert on_driver.call_count <= len(columns) + 1
+
+
+def test_files_that_only_spark_can_open_are_checked_too(spark, tmp_path):
+    for number in range(40):
+        rows = to_arrow("labevents", [{}]).drop_columns(["comments"] * (number == 17))
+        pq.write_table(rows, tmp_path / f"{number}.parquet")
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.ward.link./labevents.parquet", tmp_path.as_uri())
+    with pytest.raises(ValueError, match=r"viewfs:.*/17.parquet lacks the columns \['comments'\]"):
+        Sources(spark, "viewfs://ward")["labevents"]
+
+
+@pytest.mark.parametrize("faulty", [0, 1])
+def test_a_source_with_one_incomplete_file_is_refused_by_file_and_column(spark, tmp_path, faulty):
+    for itemid in (0, 1):
+        rows = to_arrow("labevents", [{"itemid": itemid}]).drop_columns(["storetime"] * (itemid == faulty))
+        pq.write_to_dataset(rows, tmp_path / "labevents.parquet", ["itemid"])
+    with pytest.raises(ValueError, match=rf"itemid={faulty}/.* lacks the columns \['storetime'\]"):
+        Sources(spark, str(tmp_path))["labevents"]
+
+
 def test_a_separate_lab_dictionary_joins_the_main_one(spark, tmp_path):
     folder = write_tables(tmp_path, d_items=[{"itemid": 1, "label": "main", "linksto": "chartevents"}])
     lab_items = [{"itemid": 1, "label": "rival"}, {"itemid": 2, "label": "lab"}]
@@ -143,6 +174,23 @@ def test_an_undeclared_column_takes_the_first_type_that_fits_all_its_values(spar
     assert sorted(staged.toArrow()["c.2"].to_pylist()) == [-500.0, 0.5, 1.0]
 
 
+@pytest.mark.parametrize("header", ["subject_id,gender", "subject_id,undeclared"])
+def test_a_delivery_is_decompressed_once_and_leaves_no_spool(spark, tmp_path, header):
+    def bytes_read() -> int:
+        systems = spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics()
+        return sum(system.getBytesRead() for system in systems)
+
+    # Empty gzip members make the file far larger than anything that is derived from its rows.
+    parts = [f"{header}\n" + "1,7\n" * 100_000, *[""] * 200_000, "2,8\n"]
+    members = {part: gzip.compress(part.encode()) for part in set(parts)}
+    size = (tmp_path / "patients.csv.gz").write_bytes(b"".join(map(members.get, parts)))
+    scratch = Path(shared_folder(spark).removeprefix("file:"))
+    before, spools = bytes_read(), set(scratch.glob("spool-*"))
+    staged = stage_table(spark, str(tmp_path), str(tmp_path / "staged"), "patients")
+    assert size <= bytes_read() - before < 1.5 * size
+    assert staged.count() == 100_001 and set(scratch.glob("spool-*")) == spools
+
+
 def test_the_hot_item_of_one_gzip_file_is_spread_over_several_files(spark, spark_settings, tmp_path):
     spark_settings({"spark.sql.adaptive.coalescePartitions.enabled": False})
     csv_dir = deliver(tmp_path, "icu/chartevents.csv.gz", "itemid,hadm_id\n" + "7,1\n" * 4000)
@@ -226,60 +274,6 @@ def test_a_wide_sheet_with_spacers_and_line_ends_in_cells_loads_unaltered(spark,
     assert_rows(loaded, [(1, 7, "NO MAPPING", "one\r\ntwo"), (2, 8, None, 'a 5" tube')])
 
 
-@pytest.fixture
-def rows(spark):
-    return lambda *values: local_frame(spark, values, "key string, value int")
-
-
-@pytest.fixture
-def table(spark, tmp_path):
-    return StoredTable(spark, str(tmp_path / "table"), StructType.fromDDL("key string, value int"))
-
-
-def test_upserts_replace_all_rows_of_a_key_for_any_reader(table, rows):
-    table.write(rows(("a", 1), ("a", 1), ("b", 2), ("b", 3), ("c", 4), (None, 5)))
-    for _ in range(2):
-        keys = rows(("b", 0), ("c", 0), ("d", 0), (None, 0)).select("key")
-        table.upsert(rows(("b", 9), (None, 6), ("d", 7), ("d", 7)), keys)
-        assert_rows(pq.read_table(table.path), [("a", 1), ("a", 1), ("b", 9), (None, 6), ("d", 7), ("d", 7)])
-
-
-def test_upserts_leave_other_files_alone_and_do_not_pile_up_their_own(table, rows, tmp_path):
-    table.write(rows(("a", 1), ("b", 2), ("c", 3)).repartitionByRange(3, "key"))
-    written = stamps(Path(table.path))
-    for value in range(3):
-        table.upsert(rows(("b", value)), rows(("b", value)).select("key"))
-    assert len(written.items() & stamps(Path(table.path)).items()) == 2
-    assert_rows(pq.read_table(list(stamps(tmp_path / "_replaced"))), [("b", 2)])
-    assert not stamps(tmp_path / "_drafts")
-
-
-def test_a_failed_change_leaves_the_table_as_it_was(spark, table, rows):
-    failing = spark.range(4).selectExpr("'a' AS key", "int(if(id = 3, raise_error('lost'), id)) AS value")
-    keys = rows(("a", 0)).select("key")
-    with pytest.raises(FileNotFoundError):
-        table.upsert(rows(("a", 1)), keys)
-    table.write(rows(("a", 1)))
-    for change in (lambda: table.write(failing), lambda: table.upsert(failing, keys)):
-        with pytest.raises(Exception, match="lost"):
-            change()
-        assert_rows(table.read(), [("a", 1)])
-
-
-@pytest.mark.parametrize("moves_done", [1, 3])
-def test_a_switch_that_is_cut_short_is_not_read_and_can_be_finished(table, rows, monkeypatch, moves_done):
-    table.write(rows(("a", 1), ("b", 2)).coalesce(1))
-    remaining = iter([files.move] * moves_done)
-    with monkeypatch.context() as patch, pytest.raises(StopIteration):
-        patch.setattr(files, "move", lambda *arguments: next(remaining)(*arguments))
-        table.upsert(rows(("a", 3)), rows(("a", 0)).select("key"), {"step": 1})
-    with pytest.raises(FileNotFoundError):
-        table.read()
-    table.recover()
-    assert_rows(table.read(), [("a", 3), ("b", 2)])
-    assert table.record() == {"step": 1}
-
-
 def test_only_a_single_machine_falls_back_to_a_local_folder():
     def session(master, **settings):
         context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=lambda folder: None)

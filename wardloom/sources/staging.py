@@ -1,14 +1,16 @@
 """Staging a delivery of gzip CSV files as typed Parquet tables.
 
 A delivery holds ``<table>.csv.gz``, flat or in module folders. That may be one file or a folder of parts; as gzip
-cannot be split, only parts are decompressed in parallel. Everything after the read is distributed either way.
+cannot be split, only parts are decompressed in parallel. Each file is therefore decompressed once, and everything
+after that is distributed either way.
 """
 
 from __future__ import annotations
 
 import csv
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from contextlib import ExitStack
 from functools import reduce
 from typing import Literal, NamedTuple
 
@@ -17,11 +19,12 @@ from pyspark.sql import functions as F
 
 from wardloom.concurrency import run_concurrently
 from wardloom.operators.small import local_frame
+from wardloom.scratch import spool, spooled
 from wardloom.sources import files
 from wardloom.sources.catalog import COLUMNS, MODULES, module_of
 from wardloom.sources.drafts import is_whole, replace_table
 from wardloom.sources.reader import Sources
-from wardloom.sources.type_inference import infer_types
+from wardloom.sources.type_inference import with_inferred_types
 
 log = logging.getLogger(__name__)
 
@@ -59,12 +62,17 @@ def delivered_tables(spark: SparkSession, csv_dir: str) -> list[str]:
 
 
 def read_delivery(
-    spark: SparkSession, csv_dir: str, table: str, declared: Mapping[str, str] | None = None
+    spark: SparkSession,
+    csv_dir: str,
+    table: str,
+    declared: Mapping[str, str] | None = None,
+    set_aside: Callable[[DataFrame], DataFrame] = spool,
 ) -> DataFrame:
     """A delivered table, typed. A malformed row fails the read instead of turning null.
 
     Columns are matched by header to their ``declared`` types, by default those of the catalog. Any other column gets
-    the type that fits all its values, which takes a further pass over the files.
+    the type that fits all its values. That takes two passes, so the rows are first ``set_aside`` with those columns
+    as text, in a form that all tasks can share.
     """
     path = locate_delivered(spark, csv_dir, table)
     if path is None:
@@ -76,12 +84,11 @@ def read_delivery(
     # Left to detect the line ending itself, the parser would also rewrite it inside quoted fields.
     line_end = "\r\n" if first_line.value.endswith("\r") else "\n"
 
-    def read(types: Mapping[str, str]) -> DataFrame:
-        reader = spark.read.options(**CSV_DIALECT, header=True, lineSep=line_end, mode="FAILFAST", enforceSchema=False)
-        return reader.schema(", ".join(f"`{name}` {types.get(name, 'string')}" for name in header)).csv(path)
-
     declared = COLUMNS.get(table, {}) if declared is None else declared
-    return read({**declared, **infer_types(read({}), [name for name in header if name not in declared])})
+    reader = spark.read.options(**CSV_DIALECT, header=True, lineSep=line_end, mode="FAILFAST", enforceSchema=False)
+    rows = reader.schema(", ".join(f"`{name}` {declared.get(name, 'string')}" for name in header)).csv(path)
+    undeclared = [name for name in header if name not in declared]
+    return with_inferred_types(set_aside(rows), undeclared) if undeclared else rows
 
 
 def write_csv(rows: DataFrame, folder: str, compression: str = "none") -> None:
@@ -107,8 +114,9 @@ def stage_table(
     if _is_staged(staged, table) and not overwrite:
         raise FileExistsError(f"{staged.locate(table)} is already staged; set overwrite to replace it.")
     path = staged.locate(table) or f"{parquet_dir}/{table}.parquet"
-    rows = read_delivery(spark, csv_dir, table, declared)
-    replace_table(_arranged(rows), path)
+    with ExitStack() as spools:
+        rows = read_delivery(spark, csv_dir, table, declared, lambda texts: spools.enter_context(spooled(texts)).rows)
+        replace_table(_arranged(rows), path)
     log.info("Staged %s", table)
     return spark.read.schema(rows.schema).parquet(path)
 

@@ -16,6 +16,11 @@ _FORMS = {
 }
 
 
+def with_inferred_types(texts: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The rows with those columns cast to what :func:`infer_types` finds, which reads them once more."""
+    return texts.withColumns({name: texts[f"`{name}`"].cast(kind) for name, kind in infer_types(texts, columns).items()})
+
+
 def infer_types(texts: DataFrame, columns: Sequence[str]) -> dict[str, str]:
     """For each column the first type that all its non-null values fit, in one pass; ``string`` if there is none."""
     if not columns:
