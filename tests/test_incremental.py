@@ -8,6 +8,7 @@ import pytest
 from tests import hospital as h
 from tests.comparison import assert_rows, rows_of
 from tests.hospital import at, awkward_tables, chart, make_sources, to_frame, write_tables
+from tests.observation import stamps
 from wardloom.plans.incremental import apply_delivery, merge_vitals, upsert_patients
 from wardloom.plans.outputs import TABLES, OutputFolder
 from wardloom.sources.reader import Sources
@@ -72,6 +73,38 @@ def test_equal_deliveries_count_once_unless_they_are_named_apart(spark, tmp_path
     assert redone == [["position"], [], ["position"]] and output.table("position").read().count() == 2
 
 
+def test_a_name_that_other_rows_have_taken_is_refused(spark, tmp_path):
+    def deliver(*positions):
+        delivery = {"chartevents": to_frame(spark, "chartevents", [chart(h.POSITION, text) for text in positions])}
+        return apply_delivery(output, sources, delivery, ["position"], name="daily")
+
+    sources = make_sources(spark)
+    output = built(spark, tmp_path, "position", sources)
+    assert (deliver("Up", "Prone"), deliver("Prone", "Up")) == (["position"], [])
+    with pytest.raises(ValueError, match="other rows is named 'daily'"):
+        deliver("Up", "Supine")
+    assert_rows(output.table("position").read().select("position_name"), [("Up",), ("Prone",)])
+
+
+def test_a_repeat_of_an_older_delivery_is_warned_of(spark, tmp_path, caplog):
+    ledger = OutputFolder(spark, str(tmp_path)).ledger
+    first, second = ({"transfers": to_frame(spark, "transfers", [{"careunit": unit}])} for unit in ("Ward", "East ICU"))
+    entries = [ledger.keep(delivery) for delivery in (first, first, second)]
+    assert "came again" not in caplog.text
+    assert ledger.keep(first) == entries[0] and "give it a new name" in caplog.text
+
+
+def test_a_delivery_for_the_newest_hospitalizations_rewrites_only_their_files(spark, tmp_path):
+    events = [chart(h.PULSE, str(60 + hour), at(hour), hadm_id=1000 + n) for n in range(400) for hour in range(10)]
+    late = [chart(h.PULSE, "99", hadm_id=hadm_id) for hadm_id in range(1396, 1402)]
+    sources, output = make_sources(spark, chartevents=events), OutputFolder(spark, str(tmp_path), file_bytes=250)
+    output.build("vitals", sources)
+    written = stamps(tmp_path / "vitals.parquet")
+    merged = merge_vitals(output, sources, to_frame(spark, "chartevents", late))
+    assert len(written) >= 20 and len(written.items() - stamps(tmp_path / "vitals.parquet").items()) == 1
+    assert_rows(merged, rows_of(vitals_table(make_sources(spark, chartevents=events + late))))
+
+
 def test_a_failed_update_keeps_the_table_and_is_made_up_for_by_the_next(spark, tmp_path):
     def deliver(*subjects):
         patients = to_frame(spark, "patients", [{"subject_id": subject} for subject in subjects])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import logging
 import re
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -17,6 +18,8 @@ from wardloom.sources import files
 from wardloom.sources.catalog import COLUMNS, schema_of
 from wardloom.sources.drafts import drafting, finish_switch
 
+log = logging.getLogger(__name__)
+
 Delivery = Mapping[str, DataFrame]
 
 
@@ -33,14 +36,19 @@ class Ledger:
     def keep(self, delivery: Delivery, name: str | None = None) -> str:
         """Store a delivery unless it is there already, and return its entry.
 
-        Deliveries are the same if they have the same ``name``, or without one if they hold the same rows.
+        Deliveries are the same if they hold the same rows and have the same ``name``, or none. A name that is taken by
+        other rows is refused.
         """
-        name = name or _digest(delivery)
+        is_named, name = bool(name), name or _digest(delivery)
         if not re.fullmatch(r"[\w.-]+", name):
             raise ValueError(f"{name!r} cannot name a delivery; use letters, digits, dots and dashes.")
         entries = self.entries()
-        if known := [entry for entry in entries if entry.partition("-")[2] == name]:
-            return known[0]
+        if known := next((entry for entry in entries if entry.partition("-")[2] == name), None):
+            if is_named and _digest(delivery) != _digest(self.read(known)):
+                raise ValueError(f"An earlier delivery with other rows is named {name!r}; give this one another name.")
+            if known != entries[-1]:
+                log.warning("%s came again after later deliveries. To apply it anew, give it a new name", known)
+            return known
         number = 1 + max((int(entry.partition("-")[0]) for entry in entries), default=0)
         entry = f"{number:06d}-{name}"
         with drafting(self.spark, f"{self.path}/{entry}") as draft:
