@@ -1,12 +1,16 @@
 """Every credential in this file is made up for the test."""
 
 import random
+import string
 import time
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_TEXTS, documents, is_one_python_pass, prose, with_clashing_columns
+from wardloom.llm.literals import Summary
 from wardloom.llm.secret_scan import find_secrets, secrets_in
 
 
@@ -14,66 +18,129 @@ def literals(text: str) -> list[str]:
     return [text[start:end] for kind, start, end, _ in secrets_in(text) if kind == "literal"]
 
 
-@pytest.mark.parametrize(
-    "code",
-    [
-        'db_pass = "m4de!up#1"',
-        "const clientSecret = 'm4de!up#1';",
-        '{"private_key": "m4de!up#1", "user": "somebody1"}',
-        "db:\n  pwd: m4de!up#1\n  host: db01.example.org",
-        "export SIGNING_KEY_PROD=m4de!up#1",
-        'accessKey := "m4de!up#1"',
-        "'passphrase' => 'm4de!up#1',",
-        'settings["AUTH"] = "m4de!up#1"',
-        'credentials: str = "m4de!up#1"',
-        '#define WIFI_PSK "m4de!up#1"',
-        "ENV DB_PWD m4de!up#1",
-        "login --user somebody1 --passphrase m4de!up#1",
-        "<password>m4de!up#1</password>",
-        'properties.put("db.password", "m4de!up#1");',
-        'source.setPassword("m4de!up#1");',
-        'connect(host="db01.example.org", passwd="m4de!up#1")',
-        'url = "Server=db01;Pwd=m4de!up#1;Timeout=30"',
-        'url = "postgres://somebody1:m4de!up#1@db01.example.org:5432/app"',
-        "Authorization: Bearer m4de!up#1",
-        'private_key = """m4de!up#1"""',
-        'first = "m4de!up#1"\nsecond = first\nself.password = second',
-        'X=m4de!up#1\nDB_PWD="${X}"',
-    ],
-)
+LEAKS = [
+    'db_pass = "m4de!up#1"',
+    "const clientSecret = 'm4de!up#1';",
+    '{"private_key": "m4de!up#1", "user": "somebody1"}',
+    "db:\n  pwd: m4de!up#1\n  host: db01.example.org",
+    "export SIGNING_KEY_PROD=m4de!up#1",
+    'accessKey := "m4de!up#1"',
+    "'passphrase' => 'm4de!up#1',",
+    'settings["AUTH"] = "m4de!up#1"',
+    'credentials: str = "m4de!up#1"',
+    '#define WIFI_PSK "m4de!up#1"',
+    "ENV DB_PWD m4de!up#1",
+    "login --user somebody1 --passphrase m4de!up#1",
+    "<password>m4de!up#1</password>",
+    'properties.put("db.password", "m4de!up#1");',
+    'source.setPassword("m4de!up#1");',
+    'connect(host="db01.example.org", passwd="m4de!up#1")',
+    'url = "Server=db01;Pwd=m4de!up#1;Timeout=30"',
+    'url = "postgres://somebody1:m4de!up#1@db01.example.org:5432/app"',
+    "Authorization: Bearer m4de!up#1",
+    'private_key = """m4de!up#1"""',
+    'first = "m4de!up#1"\nsecond = first\nself.password = second',
+    'X=m4de!up#1\nDB_PWD="${X}"',
+    'pwd =\n    "m4de!up#1"',
+    "pwd:\n  m4de!up#1\nuser: somebody1",
+    'pwd = \\\n    "m4de!up#1"',
+    'pwd = (\n    "m4de!up#1"\n)',
+    "tls:\n  private_key: |\n    m4de!up#1\n  port: 8443",
+    "options: pwd=m4de!up#1",
+    '"auth":\n  "pwd": "m4de!up#1"\n  "user": "somebody1"',
+    "opts=" + "".join(f"k{i}=v{i}|" for i in range(20)) + "pwd=m4de!up#1",
+    f'pwd{" " * 130}= "m4de!up#1"',
+    f'{"long_" * 30}password = "m4de!up#1"',
+    f"postgres://{'user' * 30}:m4de!up#1@db01.example.org",
+]
+
+
+@pytest.mark.parametrize("code", LEAKS)
 def test_a_literal_that_reaches_a_sensitive_name_is_found(code):
     assert literals(code) == ["m4de!up#1"]
+    assert secrets_in(f"{code}\n{prose(0, 2000)}") == secrets_in(code)
+
+
+@pytest.mark.parametrize("padding", ["a" * 200, "a" * 256, "x" * 300, "a" * 1_000_000], ids=len)
+def test_a_literal_is_judged_by_all_of_its_characters(padding):
+    key = padding + "m4de!up#1Zq8%Lw2&Rv5"
+    assert literals(f'pwd = "{key}"') == [key]
+    assert literals(f'pwd = "{padding}"') == []
+
+
+def test_a_block_reaches_as_far_as_its_indentation_and_may_hold_others():
+    inner = "-----BEGIN MADE UP-----\n      bTRkZSF1cCMx\n\n      -----END"
+    assert literals(f"config: |\n  tls:\n    ssh_key: |-\n      {inner}\n    port: 8443\nend: 1") == [inner]
+
+
+def test_a_value_with_assignments_in_it_is_one_literal():
+    assert literals("pwd=m4de!a=up#b=1 user=somebody1") == ["m4de!a=up#b=1"]
+
+
+@given(st.text("ab1 é#", max_size=20), st.text("ab1 é#", max_size=20))
+@settings(deadline=None, database=None)
+def test_merged_summaries_count_what_the_joined_text_has(first, second):
+    merged, whole = Summary.of(first, True).followed_by(Summary.of(second, True)), Summary.of(first + second, True)
+    assert merged.length == whole.length and merged.byte_shares == pytest.approx(whole.byte_shares, abs=1e-6)
 
 
 def test_the_parts_of_a_concatenation_are_traced_back():
     assert literals('a = "m4d"\nb = "e!u"\nother = "harmless1"\npwd = a + b + "p#1"') == ["m4d", "e!u", "p#1"]
+    assert literals('pwd = (\n    "m4d"\n    "e!u" +\n    "p#1"\n)') == ["m4d", "e!u", "p#1"]
+    assert literals('a = "m4"\n' + "a = a + a\n" * 5000 + "pwd = a") == ["m4"]
+
+
+DECOYS = [
+    'title = "m4de!up#1"',
+    'password_hint = "m4de!up#1"',
+    'bypass = "m4de!up#1"',
+    'if pwd == "m4de!up#1":',
+    'a = "m4de!up#1"\na = load()\npwd = a',
+    'pwd = os.environ["DB_PWD_2"]',
+    'pwd = "${UNSET_1}"',
+    'pwd = "<your password>"',
+    'pwd = "********"',
+    "see https://example.org:8443/m4de@up",
+    "The secret: patience, and the key: practice.",
+    "DB_PWD=\nDB_HOST=db01.example.org",
+    "credentials:\n  region: made-up-1",
+    'signing_key = "your-long-and-random-signing-key-goes-here"',
+]
+
+
+@pytest.mark.parametrize("code", DECOYS)
+def test_harmless_assignments_are_left_alone(code):
+    assert literals(code) == []
 
 
 @pytest.mark.parametrize(
-    "code",
+    "unit",
     [
-        'title = "m4de!up#1"',
-        'password_hint = "m4de!up#1"',
-        'bypass = "m4de!up#1"',
-        'if pwd == "m4de!up#1":',
-        'a = "m4de!up#1"\na = load()\npwd = a',
-        'pwd = os.environ["DB_PWD_2"]',
-        'pwd = "${UNSET_1}"',
-        'pwd = "<your password>"',
-        'pwd = "********"',
-        "see https://example.org:8443/m4de@up",
-        "The secret: patience, and the key: practice.",
+        *["a=", 'pwd="', "pwd = pwd + pwd\n", "(", f"{'a' * 100:127}?:", "token ", "x=${", "pwd=", "pwd=a + ", "--a"],
+        *["pwd=${pwd}", "://a:", "setA(", "a=(", "pwd='\\", "key1", "1", " ", "\n", "a: |\n", '"a" '],
     ],
 )
-def test_harmless_assignments_are_left_alone(code):
-    assert literals(code) == []
-
-
-@pytest.mark.parametrize("unit", ["a=", 'pwd="', "pwd = pwd + pwd\n", "(", f"{'a' * 100:127}?:", "token ", "x=${"])
-def test_hostile_texts_take_linear_time(unit):
+def test_hostile_texts_take_linear_time_and_hide_no_secret(unit):
     began = time.process_time()
-    secrets_in('pwd = "m4de!up#1"\n' + unit * (200_000 // len(unit)))
+    found = literals('pwd = "m4de!up#1"\n' + unit * (200_000 // len(unit)) + '=;\npassphrase = "m4de!up#2"')
     assert time.process_time() - began < 30
+    assert (found[0], found[-1]) == ("m4de!up#1", "m4de!up#2")
+
+
+def test_precision_and_recall_on_planted_secrets(spark, record_property):
+    chance, texts, planted = random.Random(0), [], set()
+    for doc_id in range(2000):
+        secret = "".join(chance.choices(string.ascii_letters + string.digits + "!#_-", k=chance.randint(8, 40)))
+        snippet = chance.choice(LEAKS if doc_id % 2 else DECOYS).replace("m4de!up#1", secret)
+        texts.append(f"{prose(doc_id, 50)}\n{snippet}\n{prose(-doc_id, 50)}")
+        if doc_id % 2:
+            planted.add((doc_id, start := texts[-1].index(secret), start + len(secret)))
+    found = {row.doc_id: row.spans for row in find_secrets(documents(spark, enumerate(texts))).collect()}
+    added = {(i, span.start, span.end) for i, spans in found.items() for span in spans if span.kind == "literal"}
+    covered = [any(span.start <= start and end <= span.end for span in found[i]) for i, start, end in planted]
+    record_property("precision", precision := len(added & planted) / len(added))
+    record_property("recall", recall := sum(covered) / len(planted))
+    assert precision >= 0.98 and recall >= 0.97
 
 
 def test_pattern_spans_match_brute_force(spark):

@@ -1,56 +1,68 @@
 """Reading the constants that source code and configuration assign to names, wherever they stand in a text.
 
-A text may be prose with snippets of any language in it, so there is no grammar for a whole file. The lexer finds the
-places where something is assigned, reads the target to the left and the expression to the right, and remembers the
-values, so that a later assignment can be traced back to the literals that it is made of.
+A text may be prose with snippets of any language in it, so there is no grammar for a whole file. One pass from left to
+right finds the heads of assignments, each a name with its operator, and the value that follows a head is read once. A
+value may hold further assignments, as a connection string does. It is then cut into pieces at their heads, and values
+that end alike share their pieces. That keeps the lexer linear without limiting any length or depth.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from bisect import bisect_left, bisect_right
+from collections.abc import Callable, Hashable, Iterator
+from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
-_NAME = r"[A-Za-z_][A-Za-z0-9_.-]{0,79}"
-
-# Written for both Python and RE2. A target named by the site itself is its group 1, 2 or 3.
-SITE = "|".join(
-    [
-        r"://[A-Za-z0-9_.%-]{0,80}:",
-        r"[=!<>]=+|::|=>|:=|[=:]",
-        rf"(?:#define[ \t]+|ENV[ \t]+|--)({_NAME})[ \t]+",
-        rf"<({_NAME})>",
-        rf"""\(["']({_NAME})["'],""",
-        r"\(",
-    ]
+_NAME = r"[A-Za-z_][A-Za-z0-9_.-]*+"
+_NEW_WORD = r"(?<![A-Za-z0-9_.-])"
+_EQUALS = r"[ \t]*+=(?![=>])"
+
+# The first group that takes part is the target. In ``name: type = v`` the group ``typed`` reaches to the value.
+_HEAD = re.compile(
+    "|".join(
+        [
+            rf"(?:#define[ \t]++|ENV[ \t]++|{_NEW_WORD}--)({_NAME})[ \t]++(?![=:])",
+            rf"<({_NAME})>",
+            rf"""\(["']({_NAME})["'],""",
+            r"(?<![A-Za-z0-9_])((?:set|with)_?[A-Za-z][A-Za-z0-9_]*+)(?=\()",
+            rf"""{_NEW_WORD}[0-9.-]*+({_NAME})["']?\]?(?:(?:[ \t]++string|\[\])?{_EQUALS}|[ \t]*+(?:=>|:=|:(?!:)"""
+            rf"(?=(?P<typed>[ \t]*+&?[A-Za-z][\w.\[\]]*+{_EQUALS})?)))",
+            r"(?<=:)//[A-Za-z0-9_.%-]*+:",
+        ]
+    )
 )
-_SITE = re.compile(SITE)
-_OPERATORS = ("=", ":", ":=", "=>")
+# Every head has one of these. Written for both Python and RE2.
+SIGN_OF_HEAD = r"[=:(<]|--|#define|ENV"
 
-_TARGET_CHARS = 128
-_ANNOTATION = r"(?::[ \t]*&?[A-Za-z][\w.\[\]]*|[ \t]+string|\[\])?"
-_TARGET = re.compile(rf"""(?<![A-Za-z0-9_])({_NAME})["']?\]?{_ANNOTATION}[ \t]*\Z""")
-_SETTER = re.compile(r"(?<![A-Za-z0-9_])((?:set|with)_?[A-Za-z][A-Za-z0-9_]*)\Z")
+# Before a value: brackets, and line breaks if a string follows or one indented word has the next line to itself.
+_LEAD = re.compile(
+    r"""(?:[\s(]|\\\r?\n)*+(?=[bfru]{0,2}["'`])|[ \t]*+\r?\n[ \t]++(?=[^\s:=]++=*+[ \t\r]*+$)|[ \t(]*+""", re.MULTILINE
+)
+_OPENER = re.compile(
+    r"""[bfru]{0,2}(?P<quote>"{3}|'{3}|["'`])|[|>][+-]?[ \t]*+\r?(?P<block>\n)\s*+|(?:Bearer |Basic )?"""
+)
+_JOINER = re.compile(r"""\s*+(?:\+|\|\|)\s*+|[ \t]*+\.\.?[ \t]++|(?<=["'])(?:\s|\\\r?\n)++(?=["'])""")
+_KEY_MARK = re.compile(r"[ \t]*+(?::|=>)")
 
-_BLOCKS = [rf"{quote * 3}((?s:.*?)){quote * 3}" for quote in "\"'"]
-_STRINGS = [rf"{quote}((?:[^{quote}\\\n]|\\.)*+){quote}" for quote in "\"'`"]
-_BARE = r"""(?:Bearer |Basic )?(?P<bare>(?:\$\{\w+\}|[^\s"'`,;&<>(){}\[\]])++)"""
-_TERM = re.compile(rf"[ \t]*+(?:[bfru]{{0,2}}(?:{'|'.join(_BLOCKS + _STRINGS)})|{_BARE})")
-_URL_PASSWORD = re.compile(r"(?P<bare>[^\s/@]++)@")
-_JOINER = re.compile(r"[ \t]*+(?:\+|\|\||\.\.?(?=[ \t]))")
-_REFERENCE = re.compile(r"[$#]?\{(\w+)\}|\$(\w+)|%\((\w+)\)s")
+# Group 1 is where a literal ends. The other alternative steps over what only looks like an end.
+_BARE_END = re.compile(r"""\$\{\w++\}|([\s"'`,;&<>(){}\[\]])""")
+_PASSWORD_END = re.compile(r"([\s/@])")
+_STRING_ENDS = {quote: re.compile(rf"\\.|([{quote}\n])") for quote in "\"'`"}
+_STRING_ENDS |= {quote * 3: re.compile(f"({quote * 3})") for quote in "\"'"}
 
-# A value only needs to be long enough to score. Without a bound, ``a = a + a`` would double it on every line.
-_KEPT_CHARS = 256
+_REFERENCE = re.compile(r"[$#]?\{(\w++)\}|\$(\w++)|%\((\w++)\)s")
+_LINE = re.compile(r"^([ \t]*+)\S.*+", re.MULTILINE)
 
 
-class Value(NamedTuple):
-    """A constant: its leading characters, and either where it is written or the constants that it is built from."""
+@dataclass(frozen=True, eq=False, slots=True)
+class Value:
+    """A constant: either the ``place`` where a piece of it is written, or the two ``parts`` that it joins."""
 
-    text: str
     place: tuple[int, int] | None = None
     parts: tuple[Value, ...] = ()
-    quoted: bool = True
+    quoted: bool = False
 
 
 class Assignment(NamedTuple):
@@ -63,80 +75,113 @@ def assignments(text: str) -> Iterator[Assignment]:
 
     Understood are ``name = v``, ``name: v``, ``name := v`` and ``name => v`` with quoted, subscripted or typed names;
     ``#define``, ``ENV``, ``--flag v``, ``<name>v</name>``, ``put("name", v)`` and ``setName(v)``; and the password
-    in ``scheme://user:v@host``. A value is a quoted or bare literal, an earlier name, an interpolation, or a
-    concatenation of these. The result of a call is unknown.
+    in ``scheme://user:v@host``. A value is a quoted or bare literal, an indented block after ``|`` or ``>``, an earlier
+    name, an interpolation, or a concatenation of these. It may stand in parentheses or on the next line. The result of
+    a call is unknown.
     """
-    constants: dict[str, Value] = {}
-    read_up_to, nested_reads = 0, 0
-    for site in _SITE.finditer(text):
-        if site[0].startswith("://") and (password := _URL_PASSWORD.match(text, site.end())):
-            yield Assignment("password", _literal(text, password, constants))
-        # Assignments inside a value, as in a connection string, are read while that keeps the lexer linear.
-        if (site.end() < read_up_to and nested_reads > 8 * len(text)) or not (target := _target(text, site)):
+    lexer = _Lexer(text)
+    for head in lexer.heads:
+        if not head.lastindex:
+            if password := lexer.password_at(head.end()):
+                yield Assignment("password", password)
             continue
-        value, end = _expression(text, site.end(), constants)
-        nested_reads += max(0, min(end, read_up_to) - site.end())
-        read_up_to = max(read_up_to, end)
-        if value is None:
-            constants.pop(target, None)
-        else:
-            constants[target] = value
-            yield Assignment(target, value)
-
-
-def literals_of(value: Value, visited: set[int]) -> Iterator[Value]:
-    """The written literals that a value is built from, leaving out those reached before with the same ``visited``."""
+        target = next(filter(None, head.groups()))
+        for position in [head.end(), head.end("typed")] if head["typed"] else [head.end()]:
+            lexer.constants[target] = value = lexer.value_at(position)
+            if value:
+                yield Assignment(target, value)
+
+
+def parts_first(value: Value, visited: set[Value]) -> Iterator[Value]:
+    """A value after all that it is built from, leaving out what was reached before with the same ``visited``."""
     pending = [value]
     while pending:
-        if id(part := pending.pop()) not in visited:
-            visited.add(id(part))
-            pending += part.parts
-            if part.place:
-                yield part
-
-
-def _target(text: str, site: re.Match) -> str | None:
-    if site.lastindex:
-        return site[site.lastindex]
-    if site[0] != "(" and site[0] not in _OPERATORS:
-        return None
-    earliest = max(0, site.start() - _TARGET_CHARS)
-    line_start = max(earliest, text.rfind("\n", earliest, site.start()) + 1)
-    named = (_SETTER if site[0] == "(" else _TARGET).search(text, line_start, site.start())
-    return named[1] if named else None
-
-
-def _expression(text: str, position: int, constants: dict[str, Value]) -> tuple[Value | None, int]:
-    """The constant that begins at a position, or ``None`` if it is none, and how far the text was read."""
-    parts = []
-    while term := _TERM.match(text, position):
-        position = term.end()
-        if term["bare"] and text.startswith(("(", "["), position):
-            return None, position
-        parts.append(constants.get(term["bare"]) or _literal(text, term, constants))
-        if not (joiner := _JOINER.match(text, position)):
-            break
-        position = joiner.end()
-    return (_concatenate(parts) if parts else None), position
-
-
-def _literal(text: str, term: re.Match, constants: dict[str, Value]) -> Value:
-    """A literal with the known names that it interpolates filled in."""
-    start, end = term.span(term.lastindex)
-    quoted, parts = not term["bare"], []
-    for reference in _REFERENCE.finditer(text, start, end):
-        if known := constants.get(reference[reference.lastindex]):
-            parts += [_written(text, start, reference.start(), quoted), known]
-            start = reference.end()
-    return _concatenate([*parts, _written(text, start, end, quoted)])
-
-
-def _written(text: str, start: int, end: int, quoted: bool) -> Value:
-    return Value(text[start : min(end, start + _KEPT_CHARS)], (start, end) if start < end else None, quoted=quoted)
-
-
-def _concatenate(parts: list[Value]) -> Value:
-    if len(parts) == 1:
-        return parts[0]
-    joined = "".join(part.text for part in parts)[:_KEPT_CHARS]
-    return Value(joined, parts=tuple(parts), quoted=any(part.quoted for part in parts))
+        if unseen := [part for part in pending[-1].parts if part not in visited]:
+            pending += unseen
+        elif (finished := pending.pop()) not in visited:
+            visited.add(finished)
+            yield finished
+
+
+class _Lexer:
+    def __init__(self, text: str):
+        self.heads = list(_HEAD.finditer(text))
+        self.constants: dict[str, Value | None] = {}
+        self._text = text
+        self._references = {reference.start(): reference for reference in _REFERENCE.finditer(text)}
+        self._cuts = sorted({*self._references, *(head.end() for head in self.heads), len(text) + 1})
+        self._ends: dict[re.Pattern, list[int]] = {}
+        self._tails: dict[Hashable, Value | None] = {None: None}
+        self._sequels: dict[tuple[re.Pattern, int], int | None] = {}
+
+    def value_at(self, position: int) -> Value | None:
+        return self._chain(_LEAD.match(self._text, position).end(), self._term)
+
+    def password_at(self, start: int) -> Value | None:
+        end = self._next(_PASSWORD_END, start)
+        return self._literal(start, end, quoted=False) if self._text.startswith("@", end) else None
+
+    def _chain(self, place: Hashable, read: Callable) -> Value | None:
+        """Join what ``read`` gives at a place and at each that it leads on to. No place is ever read twice."""
+        fresh = []
+        while place not in self._tails:
+            value, following = read(place)
+            fresh.append((place, value))
+            place = following
+        tail = self._tails[place]
+        for place, value in reversed(fresh):
+            self._tails[place] = tail = Value(parts=(value, tail)) if value and tail else value or tail
+        return tail
+
+    def _term(self, position: int) -> tuple[Value | None, int | None]:
+        """One operand of a concatenation, and where the next begins."""
+        text, opener = self._text, _OPENER.match(self._text, position)
+        start = opener.end()
+        if opener["block"]:
+            return self._literal(start, self._block_ends.get(opener.start("block"), start), quoted=True), None
+        if quote := opener["quote"]:
+            end = self._next(_STRING_ENDS[quote], start)
+            if not text.startswith(quote, end) or self._after(_KEY_MARK, end + len(quote)):
+                return None, None
+            return self._literal(start, end, quoted=True), self._after(_JOINER, end + len(quote))
+        end = self._next(_BARE_END, start)
+        if end == start or text.startswith(("(", "["), end):
+            return None, None
+        named = self._next_cut(start) >= end and self.constants.get(text[start:end])
+        return named or self._literal(start, end, quoted=False), self._after(_JOINER, end)
+
+    def _literal(self, start: int, end: int, quoted: bool) -> Value | None:
+        return self._chain((start, end, quoted), self._piece) if start < end else None
+
+    def _piece(self, rest: tuple[int, int, bool]) -> tuple[Value, tuple | None]:
+        """The first piece of the rest of a literal: a known name that it interpolates, or its text up to a cut."""
+        start, end, quoted = rest
+        reference = self._references.get(start)
+        known = reference and reference.end() <= end and self.constants.get(reference[reference.lastindex])
+        cut = reference.end() if known else min(self._next_cut(start), end)
+        return known or Value((start, cut), quoted=quoted), (cut, end, quoted) if cut < end else None
+
+    def _next_cut(self, position: int) -> int:
+        return self._cuts[bisect_right(self._cuts, position)]
+
+    def _next(self, ending: re.Pattern, position: int) -> int:
+        """Where a literal ends. The text is searched once for all ends of a kind."""
+        if ending not in self._ends:
+            self._ends[ending] = [*(end.start() for end in ending.finditer(self._text) if end[1]), len(self._text)]
+        return self._ends[ending][bisect_left(self._ends[ending], position)]
+
+    def _after(self, sequel: re.Pattern, position: int) -> int | None:
+        if (sequel, position) not in self._sequels:
+            found = sequel.match(self._text, position)
+            self._sequels[sequel, position] = found and found.end()
+        return self._sequels[sequel, position]
+
+    @cached_property
+    def _block_ends(self) -> dict[int, int]:
+        """From the end of each line to the end of the lines below it that are indented further."""
+        ends, unclosed, last_end = {}, [], 0
+        for line in _LINE.finditer(self._text):
+            while unclosed and unclosed[-1][0] >= len(line[1]):
+                ends[unclosed.pop()[1]] = last_end
+            unclosed.append((len(line[1]), last_end := line.end()))
+        return ends | {line_end: last_end for _, line_end in unclosed}

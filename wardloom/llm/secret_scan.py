@@ -6,16 +6,15 @@ the others are lexed.
 
 from __future__ import annotations
 
-import math
 import re
-from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from wardloom.llm.assignments import SITE, Value, assignments, literals_of
+from wardloom.llm.assignments import SIGN_OF_HEAD, Value, assignments, parts_first
+from wardloom.llm.literals import Summary
 from wardloom.llm.texts import map_slices, whole_text
 
 # Each kind's pattern, the group whose length counts, and its least length.
@@ -26,7 +25,6 @@ _PATTERNS = {
 }
 PATTERN_KINDS = tuple(_PATTERNS)
 KINDS = (*PATTERN_KINDS, "literal")
-_WORTH_READING = f"{SITE}|AKIA|[0-9a-f]{{24}}"
 
 # How surely a name that ends so holds a secret. Names are compared as lower-case words joined by underscores.
 _SENSITIVE_ENDINGS = (
@@ -35,16 +33,11 @@ _SENSITIVE_ENDINGS = (
     (0.8, r"(?:^|_)(?:pass|auth|dsn|salt)|conn(?:ection)?_?str(?:ing)?"),
     (0.55, r"(?:^|_)(?:key|signature|cookie|session)"),
 )
-_QUALIFIERS = r"s?(?:_?(?:\d+|value|string|str|text|plain|hex|b64|prod|live|dev|test|old|new))*$"
+_QUALIFIERS = r"s?(?:_?(?:\d++|value|string|str|text|plain|hex|b64|prod|live|dev|test|old|new))*+$"
 _SENSITIVE_NAMES = [(weight, re.compile(f"(?:{ending}){_QUALIFIERS}")) for weight, ending in _SENSITIVE_ENDINGS]
 _WORD_BREAK = re.compile(r"[^A-Za-z0-9]+|(?<=[a-z0-9])(?=[A-Z])")
-
-_PLACEHOLDER = re.compile(
-    r"(?i)\A(?:(.)\1*+|true|false|null|none|undefined|required|optional|(?:pass(?:word)?|secret|token)s?|[<{\[%].*)\Z"
-    r"|\A\$[{(A-Z_]|change_?me|your[ _-]|placeholder|redacted|x{4}|\*{3}"
-)
-_IDENTIFIER_OR_WORD = re.compile(r"[^\W\d](?:[^\W\d]|[.-])*[!?:]*")
-_MIN_LENGTH = 6
+# Every sensitive name has one of these in it, and a URL needs no name.
+_SIGN_OF_NAME = "(?i)pass|secret|credential|key|token|pw|psk|jwt|bearer|auth|dsn|salt|conn|signature|cookie|session|://"
 
 _SPANS = pa.list_(
     pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("confidence", pa.float64())])
@@ -58,11 +51,11 @@ def find_secrets(docs: DataFrame, min_confidence: float = 0.5) -> DataFrame:
 
     Spans of :data:`PATTERN_KINDS` are the whole leftmost non-overlapping matches of their pattern that are long
     enough. A ``literal`` is a constant that reaches a sensitive name, directly or through other names, and that no
-    such match covers. A null or empty text has no spans, and rows are independent.
+    such match covers; literals that touch are one. A null or empty text has no spans, and rows are independent.
     """
 
     def scan(texts: pa.Array) -> pa.Array:
-        rows = zip(texts, pc.match_substring_regex(texts, _WORTH_READING).to_pylist(), strict=True)
+        rows = zip(texts, _may_hold_secrets(texts).to_pylist(), strict=True)
         return pa.array([secrets_in(text.as_py(), min_confidence) if read else [] for text, read in rows], _SPANS)
 
     return docs.withColumn("spans", map_slices(scan, whole_text(), _SPANS))
@@ -80,6 +73,13 @@ def secrets_in(text: str, min_confidence: float = 0.5) -> list[Span]:
     return spans
 
 
+def _may_hold_secrets(texts: pa.Array) -> pa.Array:
+    has_head, has_name, has_key = (
+        pc.match_substring_regex(texts, sign) for sign in (SIGN_OF_HEAD, _SIGN_OF_NAME, "AKIA|[0-9a-f]{24}")
+    )
+    return pc.or_(pc.and_(has_head, has_name), has_key)
+
+
 def _place_and_kind(span: Span) -> tuple[int, int, int]:
     kind, start, end, _ = span
     return start, KINDS.index(kind), end
@@ -90,30 +90,32 @@ def _matches(text: str) -> Iterator[Span]:
         yield from ((kind, *match.span(), 1.0) for match in re.finditer(pattern, text) if len(match[group]) >= least)
 
 
-def _sensitive_literals(text: str, min_confidence: float) -> Iterator[Span]:
+def _sensitive_literals(text: str, min_confidence: float) -> list[Span]:
     """Each literal once, with the highest score of the assignments that it flows into."""
-    scored = [
-        (sensitivity * _plausibility(value), value)
-        for target, value in assignments(text)
-        if (sensitivity := _sensitivity(target))
-    ]
-    visited: set[int] = set()
+    summaries: dict[Value, Summary] = {}
+    summarized, reported, scored, pieces = set(), set(), [], []
+    for target, value in assignments(text):
+        if sensitivity := _sensitivity(target):
+            for part in parts_first(value, summarized):
+                summaries[part] = (
+                    Summary.of(text[slice(*part.place)], part.quoted)
+                    if part.place
+                    else Summary.followed_by(*map(summaries.get, part.parts))
+                )
+            scored.append((sensitivity * summaries[value].plausibility(), value))
     for score, value in sorted(scored, key=lambda pair: -pair[0]):
         if score >= min_confidence:
-            yield from (("literal", *literal.place, score) for literal in literals_of(value, visited))
+            pieces += [(*part.place, score) for part in parts_first(value, reported) if part.place]
+
+    spans: list[Span] = []
+    for start, end, score in sorted(pieces):
+        if spans and start <= spans[-1][2]:
+            _, start, reached, best = spans.pop()
+            end, score = max(end, reached), max(score, best)
+        spans.append(("literal", start, end, score))
+    return spans
 
 
 def _sensitivity(name: str) -> float:
     words = _WORD_BREAK.sub("_", name).lower()
     return next((weight for weight, ending in _SENSITIVE_NAMES if ending.search(words)), 0.0)
-
-
-def _plausibility(value: Value) -> float:
-    """From 0 for a placeholder, a sentence or a bare word, to 1 for a string with 64 bits of entropy."""
-    text = value.text
-    is_sentence = text.count(" ") > max(3, len(text) / 12)
-    is_bare_word = not value.quoted and _IDENTIFIER_OR_WORD.fullmatch(text)
-    if len(text) < _MIN_LENGTH or is_sentence or is_bare_word or _PLACEHOLDER.search(text):
-        return 0.0
-    bits = -sum(count * math.log2(count / len(text)) for count in Counter(text).values())
-    return 0.6 + 0.4 * min(bits / 64, 1.0)
