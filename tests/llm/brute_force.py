@@ -13,6 +13,7 @@ from functools import cache
 from itertools import pairwise, product
 from pathlib import Path
 
+import regex
 import tiktoken
 import xxhash
 
@@ -163,6 +164,38 @@ def in_fold(doc_id: int, folds: int, fold: int) -> bool:
     return zlib.crc32(str(doc_id).encode()) % folds == fold
 
 
+def language_scores(labelled: list[tuple[str | None, str]], texts: list[str | None]) -> list[tuple[str, float]]:
+    def words(text: str | None) -> list[str]:
+        return regex.findall(r"\p{L}[\p{L}\p{M}]*", (text or "").lower())
+
+    def features(word: str, order: int) -> list[str]:
+        grams = [f" {word} "[i : i + order] for i in range(len(word) + 3 - order)]
+        return [gram for gram in grams if gram != " "] if order else [word]
+
+    counts = Counter((order, lang, f) for text, lang in labelled for w in words(text) for order in range(5)
+                     for f in features(w, order))
+    totals = Counter((order, lang) for order, lang, _ in counts.elements())
+    rates = {key: count / totals[key[:2]] for key, count in counts.items()}
+    floors = [min(rate for key, rate in rates.items() if bool(key[0]) == is_gram) / 2 for is_gram in (False, True)]
+    languages, seen = sorted({lang for _, lang in totals}), {(order, f) for order, _, f in counts}
+
+    def log_rate(order: int, lang: str, feature: str) -> float:
+        loaned = 0 if order else 0.03 * max(rates.get((0, other, feature), 0) for other in languages)
+        return math.log(max(rates.get((order, lang, feature), floors[order > 0]), loaned))
+
+    def word_score(word: str, lang: str) -> float:
+        for order in (0, 4, 3, 2, 1):
+            if known := [feature for feature in features(word, order) if (order, feature) in seen]:
+                return sum(log_rate(order, lang, feature) for feature in known) / len(known)
+        return 0.0
+
+    def identify(found: list[str]) -> tuple[str, float]:
+        sums = [sum(word_score(word, lang) for word in found) / math.sqrt(len(found)) for lang in languages]
+        return languages[sums.index(max(sums))], 1 / sum(math.exp(own - max(sums)) for own in sums)
+
+    return [identify(found) if found else ("und", 0.0) for found in map(words, texts)]
+
+
 def rankings(docs: list[tuple], items: list[tuple], top_k: int) -> list[tuple]:
     """Item id, rank, document id and score, from scoring every pair."""
 

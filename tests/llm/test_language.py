@@ -1,6 +1,8 @@
 import pytest
 
-from tests.llm.corpus import documents, is_one_python_pass, prose, with_clashing_columns
+from tests.llm import brute_force
+from tests.llm.corpus import ODD_TEXTS, documents, is_one_python_pass, prose, with_clashing_columns
+from wardloom.llm import groups
 from wardloom.llm.language import identify_languages, learn_languages
 
 SYLLABLES = {
@@ -50,6 +52,29 @@ def test_the_model_keeps_to_its_bounds(spark):
     assert [small.identify(prose(99, 30, syllables))[0] for syllables in SYLLABLES.values()] == list(SYLLABLES)
 
 
+@pytest.mark.parametrize(("max_carried", "max_broadcast"), [(100_000, 0), (40, 100_000), (0, 0)])
+def test_scores_equal_brute_force_however_little_the_tasks_carry(spark, monkeypatch, max_carried, max_broadcast):
+    monkeypatch.setattr(groups, "MAX_BROADCAST_ROWS", max_broadcast)
+    long_word = prose(0, 40, SYLLABLES["aa"]).replace(" ", "")[: 40 if max_carried > 40 else 70]
+    training = corpus(spark, range(5), 60, (7, f"{long_word} 𐐨𐐩𐐪", "bb"), (8, None, "aa"))
+    model = learn_languages(training, max_words=max_carried, max_grams=max_carried)
+    assert (model.remainder is None) == (max_carried > 40)
+
+    mixed = [syllable for syllables in SYLLABLES.values() for syllable in syllables] + ["x", "𐐩"]
+    texts = [*ODD_TEXTS, long_word, f"{long_word}ka", "漢字", *(prose(i, 1 + i % 5, mixed) for i in range(300))]
+    rows = [*enumerate(texts), (20, texts[20]), (20, texts[21]), (None, texts[22])]
+    docs = with_clashing_columns(documents(spark, rows))
+    predicted = identify_languages(docs, model)
+    labelled = [(row.text, row.lang) for row in training.collect()]
+    expected = dict(zip(texts, brute_force.language_scores(labelled, texts), strict=True))
+    found = predicted.collect()
+    assert predicted.columns == docs.columns and sorted(map(repr, rows)) == sorted(repr(row[:2]) for row in found)
+    assert [row.lang_pred for row in found] == [expected[row.text][0] for row in found]
+    assert [row.score for row in found] == pytest.approx([expected[row.text][1] for row in found], abs=1e-5)
+    assert (expected[long_word][0], expected[f"{long_word}ka"][0]) == ("bb", "aa")
+    assert identify_languages(documents(spark, []), model).isEmpty()
+
+
 def test_without_training_rows_every_text_is_undetermined(spark):
     untrained = learn_languages(corpus(spark, range(0), 0))
     assert untrained.identify("kaki") == ("und", 0)

@@ -5,10 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardloom.scratch import checkpoint
+
 MEMBERS_PER_SALT = 128
 MAX_SALTS = 16_384
 # Bounds a broadcast. A group that is not among so many largest ones holds under a ten-thousandth of the rows.
 MAX_SALTED_GROUPS = 10_000
+# So many narrow rows take some tens of megabytes.
+MAX_BROADCAST_ROWS = 1_000_000
 
 
 def whole_row(docs: DataFrame) -> Column:
@@ -54,6 +58,33 @@ def join_salted(
     return spread.join(repeated, [key, "salt"], how).drop("salt")
 
 
+def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, salt_by: str, how: str = "inner") -> DataFrame:
+    """A :func:`join_salted`, unless the ``lookup``, which is narrow and cheap to count, is short enough to broadcast."""
+    if lookup.count() <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(lookup), key, how)
+    return join_salted(rows, lookup, key, salt_by, how)
+
+
+def set_aside(docs: DataFrame, key: Column, doubtful: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Part ``docs`` without a shuffle: into rows whose ``key`` the one column of ``doubtful`` lacks, and all others.
+
+    ``doubtful`` is counted. If it is too long to broadcast, the first part is empty.
+    """
+    if doubtful.count() > MAX_BROADCAST_ROWS:
+        return docs.limit(0), docs
+    rows, listed = docs.select(whole_row(docs), key.alias("key")), F.broadcast(doubtful.toDF("key"))
+    sure, unsure = (rows.join(listed, "key", how).select("row.*") for how in ("left_anti", "left_semi"))
+    return sure, unsure
+
+
+def drop_unchosen(docs: DataFrame, identity: Column, identities: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Like :func:`keep_chosen`. Given the ``identities`` of all rows, it moves only the repeated and the unchosen."""
+    marks = identities.toDF("identity").withColumn("mark", F.lit(1)).union(chosen.withColumn("mark", F.lit(-1)))
+    surplus = marks.groupBy("identity").agg(F.sum("mark").alias("surplus")).where("surplus > 0")
+    sure, unsure = set_aside(docs, identity, checkpoint(surplus.select("identity")))
+    return sure.union(keep_chosen(unsure, identity, chosen))
+
+
 def keep_chosen(docs: DataFrame, identity: Column, chosen: DataFrame) -> DataFrame:
     """Exactly one row of ``docs`` for each value of the struct ``identity`` that the one column of ``chosen`` lists.
 

@@ -2,6 +2,9 @@
 
 A word that the model knows scores its log frequency in each language. Any other word scores the mean log frequency of
 its longest n-grams of which the model knows at least one. The language with the highest sum wins.
+
+The model keeps every word and n-gram that it saw. The most frequent travel with the tasks, and settle most of a text
+where it is read. The others stay in a table, to which the remaining words are joined.
 """
 
 from __future__ import annotations
@@ -9,56 +12,86 @@ from __future__ import annotations
 import math
 from collections import Counter, defaultdict
 from collections.abc import Iterator
-from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardloom.functions.columns import constant_array, let
+from wardloom.llm.groups import join_lookup, join_salted, whole_row
 from wardloom.llm.texts import map_texts, whole_text, with_fields
+from wardloom.operators.joins import join_summary
 from wardloom.operators.small import collect_if_small
+from wardloom.scratch import spool, spooled
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 500
 
-# A longer run of letters, as in scripts without spaces, is read as several words.
-_WORD = regex.compile(r"\p{L}[\p{L}\p{M}]{0,31}")
+_WORD = regex.compile(r"\p{L}[\p{L}\p{M}]*+")
 # Any language may quote a word at this share of its frequency at home, so a foreign passage weighs by its length.
 _LOAN_RATE = 0.03
+# Logarithms are held as whole numbers of so many points to the unit, whose sums do not depend on how they are split.
+_POINTS = 1 << 20
+# A longer word stays in the table however frequent it is, which bounds the bytes that tasks carry.
+_MAX_CARRIED_LENGTH = 64
 _MAX_COUNTS_IN_A_TASK = 300_000
 _BINS_PER_DOUBLING = 64
+
 _PREDICTION = pa.struct([("lang_pred", pa.string()), ("score", pa.float64())])
+_OTHER_WORD = pa.struct([("feature", pa.string()), ("n", pa.int32())])
+_TALLY = pa.struct([("n_words", pa.int64()), ("points", pa.list_(pa.int64())), ("others", pa.list_(_OTHER_WORD))])
+
+
+class Remainder(NamedTuple):
+    """``feature``, ``language`` and ``points`` of the ``words`` that tasks do not carry, and of all ``grams``."""
+
+    words: DataFrame
+    grams: DataFrame
 
 
 @dataclass(frozen=True, eq=False)
 class LanguageModel:
-    """``words`` and ``grams`` point to rows of ``log_frequencies``, which has a column for each of ``languages``."""
+    """``words`` and ``grams`` point to rows of ``points``, which has a column for each of ``languages``.
+
+    Points are log frequencies above that of a language that lacks the feature. ``remainder`` is what did not fit here.
+    """
 
     languages: tuple[str, ...]
     words: dict[str, int]
     grams: dict[str, int]
-    log_frequencies: np.ndarray
+    points: np.ndarray
     longest_gram: int
+    remainder: Remainder | None = None
 
     def identify(self, text: str) -> tuple[str, float]:
-        """The likeliest language and its probability, tempered because a text's words are not independent."""
-        words = _words(text)
-        if not words or not self.languages:
+        """The likeliest language and its probability, tempered because a text's words are not independent.
+
+        This needs no Spark, and so goes without the ``remainder``.
+        """
+        n_words, points, others = self.tally(text)
+        if not n_words or not self.languages:
             return UNDETERMINED, 0.0
-        rows, weights = [], []
-        for word, count in Counter(words).items():
-            if (row := self.words.get(word)) is not None:
+        for word, count in others:
+            if rows := self._back_off(word):
+                points += count * (self.points[rows].sum(axis=0) // len(rows))
+        odds = np.exp((points - points.max()) / _POINTS / math.sqrt(n_words))
+        return self.languages[points.argmax()], float(1 / odds.sum())
+
+    def tally(self, text: str) -> tuple[int, np.ndarray, list[tuple[str, int]]]:
+        """The number of words, the points of those in ``words``, and the others with their counts."""
+        counts, rows, repeats, others = Counter(_words(text)), [], [], []
+        for word, count in counts.items():
+            if (row := self.words.get(word)) is None:
+                others.append((word, count))
+            else:
                 rows.append(row)
-                weights.append(count)
-            elif grams := self._back_off(word):
-                rows += grams
-                weights += [count / len(grams)] * len(grams)
-        scores = np.array(weights, float) @ self.log_frequencies[rows] / math.sqrt(len(words))
-        return self.languages[scores.argmax()], float(1 / np.exp(scores - scores.max()).sum())
+                repeats.append(count)
+        return counts.total(), np.array(repeats, np.int64) @ self.points[rows], others
 
     def _back_off(self, word: str) -> list[int]:
         padded, known = f" {word} ", self.grams
@@ -73,34 +106,102 @@ def learn_languages(
 ) -> LanguageModel:
     """Count the words and n-grams of all documents whose ``lang`` is not null. A repeated row counts each time.
 
-    The model keeps at most ``max_words`` and ``max_grams`` pairs of language and feature, those with the highest
-    relative frequency, which bounds what is sent to each task. A language gets half the lowest for what it lacks.
+    Tasks will carry at most ``max_words`` and ``max_grams`` pairs of language and feature. The rest is stored in the
+    shared folder, so these bounds change no result.
     """
     text = F.make_valid_utf8(whole_text())
     labelled = docs.where(F.col("lang").isNotNull()).select(F.col("lang").cast("string"), text.alias("text"))
     partial_counts = labelled.mapInArrow(_count_words, "lang string, feature string, n long")
-    with _cached(partial_counts.groupBy("lang", "feature").agg(F.sum("n").alias("n"))) as word_counts:
+    with spooled(partial_counts.groupBy("lang", "feature").agg(F.sum("n").alias("n"))) as (word_counts, _):
         found = collect_if_small(word_counts.select("lang").distinct(), MAX_LANGUAGES)
         if found is None:
             raise ValueError(f"The column lang has more than {MAX_LANGUAGES} values, so it cannot be a language.")
-        top_words = _most_frequent(word_counts.withColumn("order", F.lit(0)), max_words)
-        with _cached(_count_grams(word_counts, longest_gram)) as gram_counts:
-            top_grams = _most_frequent(gram_counts, max_grams)
+        languages = tuple(sorted(row.lang for row in found))
+        all_words = _weigh(word_counts.withColumn("order", F.lit(0)), languages, _LOAN_RATE)
+        occurrences = word_counts.withColumn("feature", _each_gram(F.col("feature"), longest_gram))
+        with spooled(occurrences.groupBy("lang", "feature").agg(F.sum("n").alias("n"))) as (gram_counts, _):
+            all_grams = _weigh(gram_counts.withColumn("order", F.length("feature")), languages, loan_rate=0)
 
-    languages = tuple(sorted(row.lang for row in found))
-    words, word_table = _tabulate(top_words, languages, first_row=0)
-    word_table = np.maximum(word_table, word_table.max(axis=1, keepdims=True, initial=-np.inf) + math.log(_LOAN_RATE))
-    grams, gram_table = _tabulate(top_grams, languages, first_row=len(words))
-    return LanguageModel(languages, words, grams, np.vstack([word_table, gram_table]), longest_gram)
+    is_carried_word, is_carried_gram = _most_frequent(all_words, max_words), _most_frequent(all_grams, max_grams)
+    words, word_points = _tabulate(all_words.where(is_carried_word), len(languages), first_row=0)
+    grams, gram_points = _tabulate(all_grams.where(is_carried_gram), len(languages), first_row=len(words))
+    rare_words = all_words.where(~is_carried_word)
+    is_whole = rare_words.isEmpty() and all_grams.where(~is_carried_gram).isEmpty()
+    remainder = None if is_whole else Remainder(rare_words, all_grams)
+    return LanguageModel(languages, words, grams, np.vstack([word_points, gram_points]), longest_gram, remainder)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``docs`` with ``lang_pred`` and its ``score`` from 0 to 1, from the row's text alone and without a shuffle.
+    """``docs`` with ``lang_pred`` and its ``score`` from 0 to 1, from the row's text alone.
 
     A text that is null or has no letter is ``und`` with score 0, and so is any text if no language was learned. On a
     tie, as for a script that the model never saw, the first language by code point wins with an even score.
+
+    If the tasks carry the whole model, nothing is shuffled. Otherwise ``docs`` is read twice, and the columns that the
+    caller goes on to use are joined to the predictions.
     """
-    return with_fields(docs, map_texts(model.identify, whole_text(), _PREDICTION))
+    if model.remainder is None:
+        return with_fields(docs, map_texts(model.identify, whole_text(), _PREDICTION))
+
+    carried = replace(model, grams={}, points=model.points[: len(model.words)], remainder=None)
+    key = F.struct("doc_id", F.xxhash64(whole_text()).alias("content")).alias("key")
+    read = docs.select(key, map_texts(carried.tally, whole_text(), _TALLY).alias("tally"))
+    tallies = spool(read.select("key", F.monotonically_increasing_id().alias("number"), "tally.*"))
+    earned = (
+        _points_of_others(tallies, model)
+        .groupBy("number", "language")
+        .agg(F.sum("points").alias("points"))
+        .groupBy("number")
+        .agg(F.map_from_entries(F.collect_list(F.struct("language", "points"))).alias("earned"))
+    )
+    total = F.transform("points", lambda own, i: own + F.coalesce(F.try_element_at("earned", i), F.lit(0)))
+    predictions = (
+        tallies.join(earned, "number", "left")
+        .select("key", let(total, lambda points: _predict(points, model.languages)).alias("prediction"))
+        .distinct()
+    )
+    joined = join_summary(docs.select(whole_row(docs), key), predictions, ["key"], "left")
+    row = F.col("row")
+    for name in _PREDICTION.names:
+        row = row.withField(name, F.col("prediction")[name])
+    return joined.select(row.alias("row")).select("row.*")
+
+
+def _points_of_others(tallies: DataFrame, model: LanguageModel) -> DataFrame:
+    """What each word that its task did not know earns for its text's ``number``, in rows by ``language``."""
+    others = tallies.select("number", F.inline("others"))
+    # A word that crowds the join shows in a hundredth of the texts as well. That only decides how it is salted.
+    glimpse = others.where(F.xxhash64("number") % 100 == 0).groupBy("feature").agg(F.count("*").alias("group_size"))
+    rare_words = model.remainder.words.select("feature", "language", "points")
+    looked_up = join_salted(others, rare_words, "feature", salt_by="number", how="left", sizes=glimpse)
+    unseen_word = F.when(F.isnull("language"), F.col("feature")).alias("word")
+    settled = spool(looked_up.select("number", "n", "language", "points", unseen_word))
+
+    unseen = settled.where(F.isnotnull("word")).select("number", "n", "word").repartition("number", "word")
+    grams = unseen.withColumn("feature", _each_gram(F.col("word"), model.longest_gram))
+    of_word = Window.partitionBy("number", "word")
+    backed_off = (
+        join_lookup(grams, model.remainder.grams, "feature", salt_by="number")
+        .groupBy("number", "word", "n", F.length("feature").alias("order"), "language")
+        .agg(F.sum("points").alias("points"), F.count_if("is_home").alias("n_grams"))
+        .withColumn("longest", F.max("order").over(of_word))
+        .where("order = longest")
+        .withColumn("n_grams", F.sum("n_grams").over(of_word))
+        .withColumn("points", F.expr("points DIV n_grams"))
+    )
+    both = settled.where(F.isnull("word")).unionByName(backed_off.select(*settled.columns))
+    return both.selectExpr("number", "language", "bigint(n) * points AS points")
+
+
+def _predict(points: Column, languages: tuple[str, ...]) -> Column:
+    def given_best(best: Column) -> Column:
+        lags = F.transform(points, lambda own: (own - best) / _POINTS / F.sqrt("n_words"))
+        name = F.element_at(constant_array(languages, "string"), F.array_position(points, best).cast("int"))
+        odds = F.aggregate(lags, F.lit(0.0), lambda so_far, lag: so_far + F.exp(lag))
+        return F.struct(name.alias("lang_pred"), (1 / odds).alias("score"))
+
+    undetermined = F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
+    return F.when(F.col("n_words") > 0, let(F.array_max(points), given_best)).otherwise(undetermined)
 
 
 def _words(text: str) -> list[str]:
@@ -125,51 +226,47 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from drain()
 
 
-def _count_grams(word_counts: DataFrame, longest_gram: int) -> DataFrame:
-    """The n-grams of each distinct word between two spaces, weighted by its count."""
-    padded = F.concat(F.lit(" "), "feature", F.lit(" "))
-    order = F.explode(F.sequence(F.lit(1), F.least(F.lit(longest_gram), F.length("padded"))))
-    start = F.explode(F.sequence(F.lit(1), F.length("padded") - F.col("order") + 1))
-    return (
-        word_counts.withColumn("padded", padded)
-        .withColumn("order", order)
-        .withColumn("start", start)
-        .groupBy("lang", "order", F.substring("padded", "start", "order").alias("feature"))
-        .agg(F.sum("n").alias("n"))
-        .where(F.col("feature") != " ")
-    )
-
-
-@contextmanager
-def _cached(counts: DataFrame) -> Iterator[DataFrame]:
-    """Cached columns are far smaller than a checkpoint's rows, and Spark recomputes what a lost executor held."""
-    try:
-        yield counts.persist()
-    finally:
-        counts.unpersist()
+def _each_gram(word: Column, longest_gram: int) -> Column:
+    """A row for each letter of a word, and for each longer n-gram of it between two spaces."""
+    padded = F.concat(F.lit(" "), word, F.lit(" "))
+    longer = (F.regexp_extract_all(padded, F.lit(f"(?=({'.' * n})).")) for n in range(2, longest_gram + 1))
+    return F.explode(F.concat(F.split(word, ""), *longer))
 
 
-def _most_frequent(counts: DataFrame, limit: int) -> pa.Table:
-    """At most ``limit`` features, by their frequency among a language's features of the same order.
+def _weigh(counts: DataFrame, languages: tuple[str, ...], loan_rate: float) -> DataFrame:
+    """The stored ``points`` of each ``feature`` and ``language``, by its frequency among those of the same order.
 
-    A histogram of the frequencies gives the cutoff, since sorting would fetch ``limit`` rows from every partition.
-    The totals are few, as the languages are.
+    One of a feature's rows ``is_home``, and all have the ``bin`` of its frequency there. The totals are few, as the
+    languages are.
     """
     totals = counts.groupBy("lang", "order").agg(F.sum("n").alias("total"))
-    frequency = F.col("n") / F.col("total")
-    binned = counts.join(F.broadcast(totals), ["lang", "order"]).select(
-        "feature", "lang", frequency.alias("frequency"), F.floor(F.log2(frequency) * _BINS_PER_DOUBLING).alias("bin")
+    rated = counts.join(F.broadcast(totals), ["lang", "order"]).withColumn("frequency", F.expr("n / total"))
+    lowest = rated.agg(F.min("frequency")).first()[0] or 1.0
+    home_first = Window.partitionBy("feature").orderBy(F.desc("frequency"), "lang")
+    at_home = F.first("frequency").over(home_first)
+    if_lacking = F.greatest(at_home * loan_rate, F.lit(lowest / 2))
+    return spool(
+        rated.select(
+            "feature",
+            (F.array_position(constant_array(languages, "string"), F.col("lang")) - 1).cast("int").alias("language"),
+            F.greatest(F.round(F.log(F.col("frequency") / if_lacking) * _POINTS), F.lit(0)).cast("int").alias("points"),
+            (F.row_number().over(home_first) == 1).alias("is_home"),
+            F.floor(F.log2(at_home) * _BINS_PER_DOUBLING).alias("bin"),
+        )
     )
-    histogram = sorted(binned.groupBy("bin").count().collect(), reverse=True)
+
+
+def _most_frequent(features: DataFrame, limit: int) -> Column:
+    """A condition that at most ``limit`` rows meet. Sorting would fetch that many from every partition."""
+    is_short = F.length("feature") <= _MAX_CARRIED_LENGTH
+    histogram = sorted(features.where(is_short).groupBy("bin").count().collect(), reverse=True)
     n_bins = np.searchsorted(np.cumsum([count for _, count in histogram]), limit, "right")
-    cutoff = histogram[n_bins - 1].bin if n_bins else math.inf
-    return binned.where(F.col("bin") >= cutoff).toArrow()
+    return is_short & (F.col("bin") >= histogram[n_bins - 1].bin) if n_bins else F.lit(False)
 
 
-def _tabulate(entries: pa.Table, languages: tuple[str, ...], first_row: int) -> tuple[dict[str, int], np.ndarray]:
-    features, frequencies = entries["feature"].unique(), entries["frequency"].to_numpy()
-    rows = pc.index_in(entries["feature"], features).to_numpy()
-    columns = pc.index_in(entries["lang"], pa.array(languages, pa.string())).to_numpy()
-    table = np.full((len(features), len(languages)), frequencies.min(initial=1) / 2, np.float32)
-    table[rows, columns] = frequencies
-    return {feature: row for row, feature in enumerate(features.to_pylist(), first_row)}, np.log(table)
+def _tabulate(carried: DataFrame, n_languages: int, first_row: int) -> tuple[dict[str, int], np.ndarray]:
+    entries = carried.select("feature", "language", "points").toArrow()
+    features = entries["feature"].unique()
+    table = np.zeros((len(features), n_languages), np.int32)
+    table[pc.index_in(entries["feature"], features).to_numpy(), entries["language"].to_numpy()] = entries["points"]
+    return {feature: row for row, feature in enumerate(features.to_pylist(), first_row)}, table
