@@ -4,8 +4,9 @@ import random
 from collections import Counter
 
 from tests.llm import brute_force
-from tests.llm.corpus import ODD_TEXTS, by_id, documents, with_clashing_columns
+from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, with_clashing_columns
 from wardloom.llm.pii import SEED_KINDS, find_personal_data
+from wardloom.operators.small import local_frame
 
 SEEDS = [f"Please ring +1 555 010 {1000 + i} now" for i in range(12)]
 SECOND_STEP = [text for i in range(6) for text in (f"Please ring 555-01{i}-2000", f"Pager: 555-01{i}-2000")]
@@ -51,5 +52,44 @@ def test_neither_copies_of_one_seed_nor_a_context_of_many_kinds_earn_trust(spark
     assert learned(spark, [*SEEDS[:1] * 500, "Please ring 555-011-2000", *mixed, "see 555-012-2000"]) == set()
 
 
+def test_a_trusted_context_takes_neither_another_family_nor_a_shape_that_is_at_home_elsewhere(spark):
+    mails = [f"write to user{i}@example.org" for i in range(12)]
+    strangers = [f"Please ring {text}" for text in ("2024-01-15", "15.01.2024 10:30", "20240115", "1234567.89")]
+    orders = [*(f"order {8_800_000_000 + i}" for i in range(60)), "Please ring 8800000099"]
+    texts = [*SEEDS, *mails, *strangers, *orders, "write to version2.0", "Please ring 555-0100"]
+    assert learned(spark, texts) == {("likely_phone", "555-0100")}
+
+
+def test_precision_and_recall_on_planted_identifiers_with_seeds_of_a_new_kind(spark, record_property):
+    chance = random.Random(0)
+
+    def spelled(*forms: str) -> str:
+        signs = {"#": "0123456789", "?": "bdfghklmnprs"}
+        return "".join(chance.choice(signs.get(sign, sign)) for sign in chance.choice(forms))
+
+    # For each kind: the forms of its seeds, its other forms, and its contexts. No seed stands in the last one.
+    kinds = {
+        "phone": (["+1 555 ### ####"], ["555-###-####", "(555) ###-####"], ["call me on", "phone:", "contact", "pager"]),
+        "email": (["?????@example.org"], ["?????(at)example(dot)org"], ["write to", "mail:", "contact", "copy in"]),
+        "record": (["MRN-#######"], ["MRN-#######", "H##-#####"], ["record number", "chart", "see file", "wristband"]),
+    }
+    texts, planted, given = [], set(), [(None, "record"), ("MRN-0", None)]
+    for kind, (seed_forms, other_forms, contexts) in kinds.items():
+        known, unseen = [spelled(*seed_forms) for _ in range(150)], [spelled(*other_forms) for _ in range(100)]
+        given += [(identifier, kind) for identifier in known if kind == "record"]
+        planted |= {(f"likely_{kind}", identifier) for identifier in unseen}
+        decoys = [spelled("201#-11-1#", "version#.#", "#######.##", "88########") for _ in range(20)]
+        texts += [f"{chance.choice(contexts[:-1])} {identifier}" for identifier in known + unseen[:85] + decoys]
+        texts += [f"{contexts[-1]} {identifier}" for identifier in unseen[60:95]] + unseen[95:]
+    texts += [f"invoice {spelled('88########')}" for _ in range(300)]
+    texts = [f"{prose(i, 8)} {text} {prose(-i, 8)}" for i, text in enumerate(texts)]
+
+    found = learned(spark, texts, seeds=local_frame(spark, given, "identifier string, kind string"))
+    told = {(f"likely_{kind}", identifier) for identifier, kind in given[2:]}
+    record_property("precision", precision := len(found & planted) / len(found - told))
+    record_property("recall", recall := len(found & planted) / len(planted))
+    assert told <= found and precision >= 0.98 and recall >= 0.9
+
+
 def test_an_empty_table(spark):
     assert find_personal_data(documents(spark, [])).isEmpty()

@@ -1,9 +1,11 @@
 """Finding personal data: well-formed identifiers by their format, and others by the contexts that those appear in.
 
-Validated emails, addresses, cards and phones are the seeds. The words around them are patterns, and patterns and
-identifier-like strings form a bipartite graph. Confidence flows back and forth over it, as in Snowball (Agichtein and
-Gravano 2000): a pattern is trusted if what it frames is mostly known to be of one kind, and what a trusted pattern
-frames becomes known in turn. Texts are read once and never shuffled, and only built-in Spark functions are used.
+Validated emails, addresses, cards and phones are the seeds, beside any that the caller knows. A pattern is the words
+next to an identifier-like string together with that string's family, such as a date or an address. Patterns and
+strings form a bipartite graph, over which confidence flows back and forth, as in Snowball (Agichtein and Gravano 2000):
+a pattern is trusted if what it frames is mostly known to be of one kind, and what a trusted pattern frames becomes
+known in turn. Strings are also linked by their exact shape, which speaks against one whose likes mostly stand
+elsewhere. Texts are read once and never shuffled, and only built-in Spark functions are used.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardloom.functions.columns import let
-from wardloom.llm.groups import join_salted
+from wardloom.llm.groups import join_lookup, join_salted
 from wardloom.llm.spans import locate_matches, sort_spans
 from wardloom.llm.texts import whole_text
 from wardloom.scratch import checkpoint
@@ -60,7 +62,6 @@ FORMATS = {
 }
 SEED_KINDS = tuple(FORMATS)
 LEARNED_PREFIX = "likely_"
-KINDS = (*SEED_KINDS, *(LEARNED_PREFIX + kind for kind in SEED_KINDS))
 
 # What could identify someone: a name with a digit, an underscore or an at sign in it, or a long grouped number.
 _MARK = r"[0-9_@]|[(\[]at[)\]]"
@@ -69,25 +70,50 @@ _NAME = (
     r"\w(?:(?:[.%+@-]|[(\[](?:at|dot)[)\]])?\w)*+"
 )
 _NUMBER = r"[+(]?[0-9](?:(?:[\x20.-]|\x20?\(|\)[\x20-]?)?[0-9])*+"
-_MIN_NAME_LENGTH, _MIN_DIGITS, _MAX_LENGTH = 6, 7, 254
+_MIN_NAME_LENGTH, _MIN_DIGITS = 6, 7
 _CHECKABLE = r"\A(?:[0-9](?:[\x20-]?[0-9]){11,18}|[0-9]+(?:\.[0-9]+){3})\z"
 _REFUTED = "refuted"
 
-_CONTEXT_CHARS = 48
+# A string belongs to the first family whose pattern it contains. Trust in a context never passes to another family.
+_YEAR, _MONTH, _DAY = "(?:19|20)[0-9]{2}", "(?:0?[1-9]|1[0-2])", "(?:0?[1-9]|[12][0-9]|3[01])"
+_DATES = (f"{_YEAR}[-. ]{_MONTH}[-. ]{_DAY}", f"{_DAY}[-. ]{_DAY}[-. ]{_YEAR}", f"{_YEAR}-{_YEAR}")
+_FAMILIES = {
+    "address": r"@|[(\[]at[)\]]",
+    "date": rf"\A\(?(?:{'|'.join(_DATES)}|(?=[0-9]{{8}}){_YEAR}{_MONTH}{_DAY})(?:[ T][0-9]{{1,6}})?\z",
+    "amount": r"\A[+(]?[0-9]++(?:[ .][0-9]{3})*+\.[0-9]{1,2}\z",
+    "number": r"\A[^A-Za-z]++\z",
+    "code": r"\A(?:[^0-9]*+[0-9]){4}",
+    "name": "",
+}
+
 _WORDS_BEFORE = (r"(?<!\p{L})(\p{L}++)\P{L}{0,4}\z", r"(?<!\p{L})(\p{L}++\P{L}{1,4}\p{L}++)\P{L}{0,4}\z")
 _WORDS_AFTER = (r"\A\P{L}{0,4}(\p{L}++\P{L}{1,4}\p{L}++)",)
 
 # How much counts against a pattern: an identifier of another kind, one of no known kind, and prior doubt.
 _CONTRARY_WEIGHT, _UNKNOWN_WEIGHT, _PRIOR_DOUBT = 2.0, 0.25, 1.0
-
-
-def find_personal_data(docs: DataFrame, iterations: int = 3, min_confidence: float = 0.75) -> DataFrame:
+# A shape speaks neither for nor against a kind if this share of its strings is tied to that kind.
+_NEUTRAL_SHARE = 0.5
+
+
+def find_personal_data(
+    docs: DataFrame,
+    seeds: DataFrame | None = None,
+    iterations: int = 3,
+    min_confidence: float = 0.75,
+    max_length: int = 254,
+    context_chars: int = 48,
+) -> DataFrame:
     """One row for each row of ``docs``: ``doc_id`` and its ``spans`` of kind, start, end and confidence, by start.
 
     Spans of :data:`SEED_KINDS` are the leftmost non-overlapping matches of their format that pass its check; different
-    kinds may overlap. Spans of kind ``likely_...`` were reached from those in at most ``iterations`` steps through
-    patterns of at least ``min_confidence``. A null or empty text has no spans. Repeated rows and rows without id are
-    answered one by one, and repeats add no confidence.
+    kinds may overlap. Spans of kind ``likely_...`` were reached from the seeds in at most ``iterations`` steps, each of
+    at least ``min_confidence``. A null or empty text has no spans. Repeated rows and rows without id are answered one
+    by one, and repeats add no confidence.
+
+    ``seeds`` adds known strings as rows of ``identifier`` and any ``kind``, such as some record numbers, which are
+    reported with confidence 1. Like learned ones they must be names of six characters with a digit, an underscore or
+    an at sign, or numbers of seven digits. Formats need neither that nor the two bounds: a string above ``max_length``,
+    by default that of the longest email address, is no identifier, and a pattern's words lie within ``context_chars``.
     """
     text = F.col("text")
     marked = docs.select("doc_id", F.when(whole_text().rlike(_MARK), whole_text()).otherwise("").alias("text"))
@@ -96,18 +122,18 @@ def find_personal_data(docs: DataFrame, iterations: int = 3, min_confidence: flo
             F.monotonically_increasing_id().alias("row"),
             "doc_id",
             _seed_spans(text).alias("seeds"),
-            _mentions(text).alias("mentions"),
+            _mentions(text, max_length, context_chars).alias("mentions"),
         )
     )
     mentions = scanned.select("row", F.inline("mentions"))
     span = F.struct(F.concat(F.lit(LEARNED_PREFIX), "kind").alias("kind"), "start", "end", "confidence")
     learned = (
-        join_salted(mentions, _bootstrap(mentions, iterations, min_confidence), "identifier", salt_by="row")
+        join_lookup(mentions, _bootstrap(_graph(mentions, seeds), iterations, min_confidence), "identifier", "row")
         .groupBy("row")
         .agg(F.collect_list(span).alias("learned"))
     )
     spans = F.concat("seeds", F.coalesce("learned", F.array()))
-    return scanned.join(learned, "row", "left").select("doc_id", sort_spans(spans, KINDS).alias("spans"))
+    return scanned.join(learned, "row", "left").select("doc_id", sort_spans(spans, SEED_KINDS).alias("spans"))
 
 
 def _seed_spans(text: Column) -> Column:
@@ -121,20 +147,16 @@ def _seed_spans(text: Column) -> Column:
     return F.concat(*(spans_of(kind, form) for kind, form in FORMATS.items()))
 
 
-def _is_name(identifier: Column) -> Column:
-    return identifier.rlike("[A-Za-z]")
-
-
-def _mentions(text: Column) -> Column:
-    """Every identifier-like string of a text, with its place and the patterns that frame it there."""
+def _mentions(text: Column, max_length: int, context_chars: int) -> Column:
+    """Every identifier-like string of a text, with its place and the contexts that it has there."""
 
     def could_identify(value: Column) -> Column:
         as_name = value.rlike(_MARK) & (F.length(value) >= _MIN_NAME_LENGTH)
         as_number = (F.length(_digits(value)) >= _MIN_DIGITS) | value.rlike(_CHECKABLE)
-        return (F.length(value) <= _MAX_LENGTH) & F.when(_is_name(value), as_name).otherwise(as_number)
+        return (F.length(value) <= max_length) & F.when(value.rlike("[A-Za-z]"), as_name).otherwise(as_number)
 
-    def patterns(match: Column) -> Column:
-        before, after = F.right(match.before, F.lit(_CONTEXT_CHARS)), F.left(match.after, F.lit(_CONTEXT_CHARS))
+    def contexts(match: Column) -> Column:
+        before, after = F.right(match.before, F.lit(context_chars)), F.left(match.after, F.lit(context_chars))
         leading = [F.concat(_context_words(before, words), F.lit(" _")) for words in _WORDS_BEFORE]
         trailing = [F.concat(F.lit("_ "), _context_words(after, words)) for words in _WORDS_AFTER]
         return F.array_compact(F.array(*leading, *trailing))
@@ -142,7 +164,7 @@ def _mentions(text: Column) -> Column:
     return F.transform(
         F.filter(locate_matches(text, f"{_NAME}|{_NUMBER}"), lambda match: could_identify(match.value)),
         lambda match: F.struct(
-            match.value.alias("identifier"), match.start, match.end, patterns(match).alias("patterns")
+            match.value.alias("identifier"), match.start, match.end, contexts(match).alias("contexts")
         ),
     )
 
@@ -164,42 +186,85 @@ def _kind_by_format(identifier: Column) -> Column:
     return F.coalesce(*kinds, F.when(identifier.rlike(_CHECKABLE), _REFUTED))
 
 
-def _bootstrap(mentions: DataFrame, iterations: int, min_confidence: float) -> DataFrame:
-    """``identifier``, ``kind`` and ``confidence`` of the strings that no format knows but trusted patterns frame.
+def _graph(mentions: DataFrame, seeds: DataFrame | None) -> DataFrame:
+    """Each pair of ``identifier`` and ``pattern`` once, so that masses of copies weigh nothing.
 
-    The graph has each pair of pattern and identifier once, so masses of copies weigh nothing. Scores are sums, which
-    Spark takes before it shuffles, and the joins salt a common word or identifier.
+    An identifier has its ``shape``, the ``given_kind`` that only the caller knows, and the ``seed_kind`` from either.
     """
-    pairs = mentions.select("identifier", F.explode("patterns").alias("pattern")).distinct()
-    edges = checkpoint(pairs.withColumn("seed_kind", _kind_by_format(F.col("identifier"))))
-    open_edges = edges.where(F.col("seed_kind").isNull())
-    learned = edges.select("identifier", F.col("seed_kind").alias("kind"), F.lit(0.0).alias("confidence")).limit(0)
+    identifier = F.col("identifier")
+    family = F.coalesce(*(F.when(identifier.rlike(pattern), name) for name, pattern in _FAMILIES.items()))
+    edges = checkpoint(
+        mentions.select("identifier", F.explode_outer("contexts").alias("context"))
+        .distinct()
+        .select(
+            "identifier",
+            F.concat("context", F.lit(" for "), family).alias("pattern"),
+            F.regexp_replace(F.regexp_replace(identifier, "[A-Za-z]+", "a"), "[0-9]", "9").alias("shape"),
+            _kind_by_format(identifier).alias("seed_kind"),
+        )
+    )
+    if seeds is None:
+        return edges.withColumn("given_kind", F.lit(None).cast("string"))
+    given = checkpoint(seeds.groupBy("identifier").agg(F.min("kind").alias("given_kind")))
+    return checkpoint(
+        join_salted(edges, given, "identifier", salt_by="pattern", how="left")
+        .withColumn("given_kind", F.when(F.isnull(F.nullif("seed_kind", F.lit(_REFUTED))), F.col("given_kind")))
+        .withColumn("seed_kind", F.coalesce("given_kind", "seed_kind"))
+    )
+
+
+def _bootstrap(edges: DataFrame, iterations: int, min_confidence: float) -> DataFrame:
+    """``identifier``, ``kind`` and ``confidence`` of the strings that no format knows, but the caller or the graph does.
+
+    Scores are sums, which Spark takes before it shuffles, and no join sends a common word or shape to one task.
+    """
+    given = edges.selectExpr("identifier", "given_kind AS kind", "1D AS confidence").dropna().distinct()
+    learned = given.limit(0)
     for _ in range(iterations):
         trusted = checkpoint(_score_patterns(edges, learned).where(F.col("confidence") >= min_confidence))
-        learned = checkpoint(
-            join_salted(open_edges, trusted, "pattern", salt_by="identifier")
-            .where(_is_name(F.col("identifier")) == (F.col("kind") == "email"))
-            .groupBy("identifier")
+        framed = checkpoint(
+            join_lookup(edges.where(F.isnull("seed_kind")), trusted, "pattern", salt_by="identifier")
+            .groupBy("identifier", "shape")
             .agg(F.max(F.struct("confidence", "kind")).alias("best"))
-            .select("identifier", "best.kind", "best.confidence")
+            .select("identifier", "shape", "best.kind", "best.confidence")
         )
-        if learned.isEmpty():
+        if framed.isEmpty():
             break
-    return learned
+        learned = checkpoint(_weigh_shapes(edges, framed).where(F.col("confidence") >= min_confidence))
+    return checkpoint(given.unionByName(learned))
 
 
 def _score_patterns(edges: DataFrame, learned: DataFrame) -> DataFrame:
     """Each ``pattern`` with the ``kind`` that it frames most, and the ``confidence`` that it frames no other."""
-    kind = F.coalesce("seed_kind", "kind")
     belief = F.when(F.col("seed_kind").isNotNull(), 1.0).otherwise(F.coalesce("confidence", F.lit(0.0)))
-    # Sums of decimals do not depend on the order of the rows.
-    belief = belief.cast("decimal(7,6)")
-    support = [F.struct(F.sum(F.when(kind == k, belief)).alias("support"), F.lit(k).alias("kind")) for k in SEED_KINDS]
     tallies = (
-        join_salted(edges, learned, "identifier", salt_by="pattern", how="left")
+        join_lookup(edges.where(F.isnotnull("pattern")), learned, "identifier", salt_by="pattern", how="left")
+        .groupBy("pattern", F.coalesce("seed_kind", "kind").alias("kind"))
+        # Sums of decimals do not depend on the order of the rows.
+        .agg(F.sum(belief.cast("decimal(7,6)")).alias("support"), F.count("*").alias("framed"))
         .groupBy("pattern")
-        .agg(F.greatest(*support).alias("best"), F.sum(belief).alias("known"), F.count("*").alias("framed"))
+        .agg(
+            F.max(F.when(F.col("kind") != _REFUTED, F.struct("support", "kind"))).alias("best"),
+            F.sum("support").alias("known"),
+            F.sum("framed").alias("framed"),
+        )
     )
     agreeing, known = F.col("best.support").cast("double"), F.col("known").cast("double")
     doubt = _CONTRARY_WEIGHT * (known - agreeing) + _UNKNOWN_WEIGHT * (F.col("framed") - known) + _PRIOR_DOUBT
     return tallies.select("pattern", "best.kind", (agreeing / (agreeing + doubt)).alias("confidence"))
+
+
+def _weigh_shapes(edges: DataFrame, framed: DataFrame) -> DataFrame:
+    """Scale the odds of each framed string by the share of its shape's strings that are seeds of its kind or framed so.
+
+    An order number that happens to follow "call" is thus outweighed by all the order numbers that do not.
+    """
+    strings = edges.select("identifier", "shape", F.col("seed_kind").alias("kind")).distinct()
+    tied = strings.dropna().union(framed.select(*strings.columns)).groupBy("shape", "kind").agg(F.count("*").alias("n"))
+    shaped_kind = F.struct("shape", "kind").alias("shaped_kind")
+    share = ((F.col("n") + 2 * _NEUTRAL_SHARE) / (F.col("count") + 2)).alias("share")
+    shares = checkpoint(tied.join(strings.groupBy("shape").count(), "shape").select(shaped_kind, share))
+    weighed = F.col("confidence") * F.col("share") / _NEUTRAL_SHARE
+    return join_lookup(framed.select("*", shaped_kind), shares, "shaped_kind", salt_by="identifier").select(
+        "identifier", "kind", (weighed / (weighed + 1 - F.col("confidence"))).alias("confidence")
+    )

@@ -40,10 +40,10 @@ def locate_matches(text: Column, pattern: str) -> Column:
 
 
 def sort_spans(spans: Column, kinds: Sequence[str]) -> Column:
-    """By start, then by the place of the kind in ``kinds``, then by end."""
-    places = F.array(*map(F.lit, kinds))
+    """By start, then by the place of the kind in ``kinds`` with any other last, then by end."""
+    places = F.array(*map(F.lit, reversed(kinds)))
     keyed = F.transform(
-        spans, lambda span: F.struct(span.start, F.array_position(places, span.kind), span.end, span.alias("span"))
+        spans, lambda span: F.struct(span.start, -F.array_position(places, span.kind), span.end, span.alias("span"))
     )
     return F.sort_array(keyed)["span"]
 
