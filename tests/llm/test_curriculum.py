@@ -2,11 +2,13 @@ import math
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm import brute_force
 from tests.llm.corpus import documents, prose, with_clashing_columns
 from wardloom.llm.curriculum import Budget, cycle_schedules, mix, plan_mix, with_training_order
 from wardloom.operators.small import local_frame
+from wardloom.scratch import checkpoint
 
 COUNTS = {"Z": 2, "a": 150, "é": 40, None: 12}
 ROWS = [
@@ -72,10 +74,23 @@ def test_the_order_of_a_mix_survives_writing_and_reading(spark, tmp_path):
     rows = [(i, prose(i, i)) for i in range(100)]
     ordered = with_clashing_columns(documents(spark, rows))
     ordered.write.parquet(str(tmp_path / "mix"))
-    for mixed in (ordered, spark.read.parquet(str(tmp_path / "mix"))):
-        numbered = with_training_order(mixed).orderBy("training_order").collect()
-        assert [row[:2] for row in numbered] == rows
-    assert [row.training_order for row in numbered] == list(range(100))
+    written = spark.read.parquet(str(tmp_path / "mix"))
+    numbered = with_training_order(written).orderBy("training_order").collect()
+    assert [(row.training_order, row[:2]) for row in numbered] == list(enumerate(rows))
+
+    written.createOrReplaceTempView("written_mix")
+    for elsewhere in (ordered, spark.table("written_mix"), checkpoint(written)):
+        with pytest.raises(ValueError, match="order of this mix is unknown"):
+            with_training_order(elsewhere)
+
+
+def test_tied_positions_go_by_a_hash_and_positions_can_be_kept(spark):
+    rows = [(i, "word " * (300_000 if i < 2 else 0), "ab"[i % 2]) for i in range(4)]
+    twins, even = documents(spark, rows, "source string"), schedules(spark, {"a": [1.0], "b": [1.0]})
+    assert [row.taken for row in plan_mix(twins, even).collect()] == [300_000, 300_000, 0, 0]
+    by_hash = twins.where("doc_id < 2").orderBy(F.xxhash64(*twins.columns)).collect()
+    for arranged in (twins, twins.orderBy(F.desc("doc_id"))):
+        assert mix(arranged, even, position_column="due").collect() == [(*row, 0.5) for row in by_hash]
 
 
 def test_positions_invert_the_integral_of_each_schedule(spark):

@@ -65,23 +65,37 @@ def plan_mix(docs: DataFrame, schedules: DataFrame, budget: Budget = Budget(), s
     return plan.orderBy(F.get("positions", 0).asc_nulls_last(), "doc_id")
 
 
-def mix(docs: DataFrame, schedules: DataFrame, budget: Budget = Budget(), seed: int = 0) -> DataFrame:
-    """The rows of ``docs``, unchanged, once for each use in :func:`plan_mix`, and range-sorted into training order."""
+def mix(
+    docs: DataFrame, schedules: DataFrame, budget: Budget = Budget(), seed: int = 0, position_column: str | None = None
+) -> DataFrame:
+    """The rows of ``docs``, unchanged, once for each use in :func:`plan_mix`, and range-sorted into training order.
+
+    Rows that are due at the same position go by a hash of their columns. ``position_column`` adds that position, by
+    which the order can be restored however the rows are stored and read.
+    """
     placed = _place(_sized(docs, whole_row(docs), seed), schedules, budget)
     uses = placed.select("row", "tie", F.explode("positions").alias("position"))
-    return uses.orderBy("position", "tie").select("row.*")
+    row = F.col("row").withField(f"`{position_column}`", F.col("position")) if position_column else F.col("row")
+    return uses.orderBy("position", "tie").select(row.alias("row")).select("row.*")
+
+
+def has_file_order(mixed: DataFrame) -> bool:
+    """Whether the rows come straight from Parquet files. A view, a checkpoint or a union hides where they lay."""
+    try:
+        return bool(mixed.select(mixed.metadataColumn("_metadata").row_index).columns)
+    except AnalysisException:
+        return False
 
 
 def with_training_order(mixed: DataFrame) -> DataFrame:
-    """The rows of a :func:`mix` with a number ``training_order`` that rises along it.
+    """The rows of a written :func:`mix` with a number ``training_order`` that counts along it from zero.
 
-    A written mix is in order by file name, but Spark reads files in any order. Its rows are therefore counted from
-    zero by their file and their place in it, which shuffles no text. Other rows are numbered as they come.
+    Such a mix is in order by file name, but Spark reads files in any order. Its rows are therefore counted by their
+    file and their place in it, which shuffles no text. Fails unless :func:`has_file_order`.
     """
-    try:
-        metadata = mixed.metadataColumn("_metadata")
-    except AnalysisException:
-        return mixed.withColumn("training_order", F.monotonically_increasing_id())
+    if not has_file_order(mixed):
+        raise ValueError("The order of this mix is unknown. Read it from its files, or mix with a position_column.")
+    metadata = mixed.metadataColumn("_metadata")
     file = F.struct(F.length(metadata.file_path), metadata.file_path).alias("file")
     located = mixed.select(whole_row(mixed), file, metadata.row_index.alias("place"))
     earlier = F.sum("count").over(Window.orderBy("file")) - F.col("count")

@@ -6,6 +6,7 @@ an earlier step left, are what the corpus pipeline is made of.
 
 from __future__ import annotations
 
+import logging
 import os
 from collections.abc import Sequence
 
@@ -29,6 +30,8 @@ from wardloom.llm import (
 from wardloom.llm.spans import format_spans, of_kinds
 from wardloom.llm.training import in_fold
 
+log = logging.getLogger(__name__)
+
 EXACT_COPIES = {"keep": "largest", "ignore_case": True}
 NEAR_COPIES = {"shingle_words": 3, "max_distance": 3}
 TOXIC_FROM = 0.7
@@ -153,8 +156,16 @@ def mix_sources(spark: SparkSession, docs: DataFrame, corpus_dir: str) -> DataFr
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, corpus_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Each row of the mix with the digests of :func:`token_report`, its ``training_order`` and its ``token_ids``."""
-    return _token_digests(curriculum.with_training_order(docs), tokenizer_dir, "training_order", "token_ids")
+    """Each row of the mix with the digests of :func:`token_report`, its ``training_order`` and its ``token_ids``.
+
+    Only the files of a mix tell its order. Rows from anywhere else are encoded all the same, with a null order.
+    """
+    if curriculum.has_file_order(docs):
+        numbered = curriculum.with_training_order(docs)
+    else:
+        log.warning("These documents do not come straight from the files of a mix, so their training_order is null")
+        numbered = docs.withColumn("training_order", F.lit(None).cast("long"))
+    return _token_digests(numbered, tokenizer_dir, "training_order", "token_ids")
 
 
 def _token_digests(docs: DataFrame, tokenizer_dir: str | None, *more_columns: str) -> DataFrame:
