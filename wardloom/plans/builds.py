@@ -69,6 +69,13 @@ def build_medication_admin_continuous(
     return build_table(spark, source, "medication_admin_continuous", output_dir)
 
 
+def build_medication_admin_intermittent(
+    spark: SparkSession, source: str | Sources, output_dir: str | None = None
+) -> DataFrame:
+    """The boluses and pushes that the continuous table leaves out, one row per dose."""
+    return build_table(spark, source, "medication_admin_intermittent", output_dir)
+
+
 def build_position(spark: SparkSession, source: str | Sources, output_dir: str | None = None) -> DataFrame:
     """Every charted body position, classed as prone or not."""
     return build_table(spark, source, "position", output_dir)
@@ -77,3 +84,8 @@ def build_position(spark: SparkSession, source: str | Sources, output_dir: str |
 def build_crrt_events(spark: SparkSession, source: str | Sources, output_dir: str | None = None) -> DataFrame:
     """Settings and outputs of continuous dialysis, with their target variables."""
     return build_table(spark, source, "crrt_events", output_dir)
+
+
+def build_crrt_therapy(spark: SparkSession, source: str | Sources, output_dir: str | None = None) -> DataFrame:
+    """A wide snapshot of continuous dialysis per charted time: its method, flows and fluid removed."""
+    return build_table(spark, source, "crrt_therapy", output_dir)

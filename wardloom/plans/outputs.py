@@ -14,15 +14,16 @@ from pyspark.sql.types import StructType
 
 from wardloom.plans.ledger import Ledger
 from wardloom.sources.clustering import FILE_BYTES
-from wardloom.sources.reader import VOCABULARY_TABLES, Sources
+from wardloom.sources.reader import DICTIONARY_TABLES, Sources
 from wardloom.sources.stored_table import StoredTable
+from wardloom.sources.vocabulary import SINGLE_DOSES, read_lookups
 from wardloom.tables import schemas
 from wardloom.tables.adt import adt_table
 from wardloom.tables.assessments import patient_assessments_table
-from wardloom.tables.crrt import crrt_events_table
+from wardloom.tables.crrt import crrt_events_table, crrt_therapy_table
 from wardloom.tables.hospitalization import hospitalization_table
 from wardloom.tables.labs import labs_table
-from wardloom.tables.medications import medication_admin_continuous_table
+from wardloom.tables.medications import medication_admin_continuous_table, medication_admin_intermittent_table
 from wardloom.tables.patient import patient_table
 from wardloom.tables.position import position_table
 from wardloom.tables.respiratory import respiratory_support_table
@@ -31,9 +32,12 @@ from wardloom.tables.vitals import vitals_table
 
 log = logging.getLogger(__name__)
 
+# Hidden among a table's files: the mapping entries that it was built with.
+_LOOKUPS = "_built_with/lookups"
+
 
 class TableSpec(NamedTuple):
-    """How a table is built, what it looks like, and which source tables it reads besides the vocabulary.
+    """How a table is built, what it looks like, and which source tables and mapping sheets it reads.
 
     The rows of one ``unit``, a hospitalization or a patient, can be rebuilt without those of any other.
     """
@@ -41,6 +45,7 @@ class TableSpec(NamedTuple):
     build: Callable[..., DataFrame]
     schema: StructType
     inputs: Sequence[str]
+    sheets: Sequence[str]
     unit: str = "hadm_id"
 
     @property
@@ -50,36 +55,50 @@ class TableSpec(NamedTuple):
 
     def recipe(self, sources: Sources, options: Mapping[str, object]) -> dict:
         """Everything that decides the table's rows, as it reads back from JSON."""
-        inputs = {table: sources.origin(table) for table in (*self.inputs, *VOCABULARY_TABLES)}
+        inputs = {table: sources.origin(table) for table in (*self.inputs, *DICTIONARY_TABLES)}
+        lookups = sources.vocabulary.digest(self.sheets)
         settings = {"clock": asdict(sources.clock), "only": sources.vocabulary.focus, "options": options}
-        return json.loads(json.dumps({"inputs": inputs, **settings}, default=sorted))
+        return json.loads(json.dumps({"inputs": inputs, "lookups": lookups, **settings}, default=sorted))
 
 
 STANDARD_TABLES = {
-    "patient": TableSpec(patient_table, schemas.PATIENT, ["patients", "admissions"], "subject_id"),
+    "patient": TableSpec(patient_table, schemas.PATIENT, ["patients", "admissions"], ["race"], "subject_id"),
     "hospitalization": TableSpec(
-        hospitalization_table, schemas.HOSPITALIZATION, ["patients", "admissions"], "subject_id"
+        hospitalization_table, schemas.HOSPITALIZATION, ["patients", "admissions"], ["discharge"], "subject_id"
     ),
-    "adt": TableSpec(adt_table, schemas.ADT, ["transfers"]),
-    "vitals": TableSpec(vitals_table, schemas.VITALS, ["chartevents"]),
-    "labs": TableSpec(labs_table, schemas.LABS, ["labevents", "chartevents"]),
+    "adt": TableSpec(adt_table, schemas.ADT, ["transfers"], ["care_units"]),
+    "vitals": TableSpec(vitals_table, schemas.VITALS, ["chartevents"], ["vitals"]),
+    "labs": TableSpec(labs_table, schemas.LABS, ["labevents", "chartevents"], ["labs"]),
     "patient_assessments": TableSpec(
-        patient_assessments_table, schemas.PATIENT_ASSESSMENTS, ["chartevents", "icustays"]
+        patient_assessments_table, schemas.PATIENT_ASSESSMENTS, ["chartevents", "icustays"], ["assessment_groups"]
     ),
     "respiratory_support": TableSpec(
-        respiratory_support_table, schemas.RESPIRATORY_SUPPORT, ["chartevents", "procedureevents"]
+        respiratory_support_table,
+        schemas.RESPIRATORY_SUPPORT,
+        ["chartevents", "procedureevents"],
+        ["respiratory", "devices", "modes"],
     ),
     "medication_admin_continuous": TableSpec(
-        medication_admin_continuous_table, schemas.MEDICATION_ADMIN_CONTINUOUS, ["inputevents"]
+        medication_admin_continuous_table,
+        schemas.MEDICATION_ADMIN_CONTINUOUS,
+        ["inputevents"],
+        ["medications", "med_groups"],
     ),
-    "position": TableSpec(position_table, schemas.POSITION, ["chartevents"]),
+    "position": TableSpec(position_table, schemas.POSITION, ["chartevents"], []),
 }
 
 TABLES = {
     **STANDARD_TABLES,
-    "crrt_events": TableSpec(crrt_events_table, schemas.CRRT_EVENTS, ["chartevents"]),
+    "crrt_events": TableSpec(crrt_events_table, schemas.CRRT_EVENTS, ["chartevents"], ["dialysis"]),
+    "crrt_therapy": TableSpec(crrt_therapy_table, schemas.CRRT_THERAPY, ["chartevents"], ["dialysis"]),
+    "medication_admin_intermittent": TableSpec(
+        medication_admin_intermittent_table,
+        schemas.MEDICATION_ADMIN_INTERMITTENT,
+        ["inputevents"],
+        [SINGLE_DOSES, "med_groups"],
+    ),
     "adt_with_location_type": TableSpec(
-        partial(adt_table, with_location_type=True), schemas.ADT_WITH_LOCATION_TYPE, ["transfers"]
+        partial(adt_table, with_location_type=True), schemas.ADT_WITH_LOCATION_TYPE, ["transfers"], ["care_units"]
     ),
 }
 
@@ -110,13 +129,26 @@ class OutputFolder:
         The table's record keeps those counts and its recipe. ``clustered`` spends a sort on giving each file of a large
         table one range of patients or hospitalizations, so that even the first update rewrites little.
         """
-        spec, table, tally = TABLES[name], self.table(name), Tally()
-        record = {"recipe": spec.recipe(sources, options), "deliveries": []}
-        record["deliveries_before_build"] = earlier = self.ledger.entries()
-        if earlier:
+        if earlier := self.ledger.entries():
             log.warning("%s will hold only what the sources do, and not the earlier deliveries %s", name, earlier)
-        rows = spec.build(sources, tally, **options)
-        table.write(rows, lambda folder: {**record, "flaws": tally.totals()}, [spec.key] if clustered else [])
-        flaws = table.record()["flaws"]
-        log.info("Wrote %s, counting %s", table.path, flaws)
-        return flaws
+        record = {"recipe": TABLES[name].recipe(sources, options), "clustered": clustered}
+        self.store(name, sources, {**record, "deliveries": [], "deliveries_before_build": earlier})
+        return self.table(name).record()["flaws"]
+
+    def store(self, name: str, sources: Sources, record: Mapping) -> StoredTable:
+        """Write a table as its ``record`` says, together with its lookups. Returns the version that it replaced."""
+        spec, table, tally = TABLES[name], self.table(name), Tally()
+
+        def complete(folder: str) -> dict:
+            if spec.sheets:
+                sources.vocabulary.save_lookups(spec.sheets, f"{folder}/{_LOOKUPS}")
+            flaws = tally.totals()
+            log.info("Built %s, counting %s", table.path, flaws)
+            return {**record, "flaws": flaws}
+
+        rows = spec.build(sources, tally, **record["recipe"]["options"])
+        return table.write(rows, complete, [spec.key] if record["clustered"] else [])
+
+    def lookups_of(self, name: str) -> DataFrame:
+        """The entries that a table was built with, of the sheets that it reads. It must read some."""
+        return read_lookups(self.spark, f"{self.table(name).path}/{_LOOKUPS}")

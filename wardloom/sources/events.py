@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardloom.operators.lookup import Lookup, lookup_of
+from wardloom.operators.small import local_frame
 from wardloom.sources.reader import Sources
 
 # The ICU event tables, each with the name that its column ``value`` gets when they are stacked.
@@ -66,6 +67,20 @@ def full_events(sources: Sources, items: Collection[int] | DataFrame) -> DataFra
     return described.select("itemid", *ITEM_COLUMNS, *EVENT_COLUMNS)
 
 
+def lab_events(sources: Sources, items: Collection[int] | DataFrame) -> DataFrame:
+    """The inpatient lab events of some items as they were recorded, with ``label``, ``fluid`` and ``lab_category``.
+
+    ``items`` is as in :func:`full_events`, but they need be neither mapped nor in the dictionary.
+    """
+    if not isinstance(items, DataFrame):
+        items = local_frame(sources.spark, zip(items), "itemid bigint")
+    described = items.select("itemid").distinct().join(sources.dictionary, "itemid", "left")
+    wanted = lookup_of(described.select("itemid", "label", "fluid"), "itemid")
+    inpatient = wanted.restrict(sources["labevents"], "itemid").where("hadm_id IS NOT NULL")
+    labelled = wanted.attach(inpatient, "itemid", label="label", fluid="fluid")
+    return sources.vocabulary.sheet("labs").attach(labelled, "itemid", lab_category="category")
+
+
 def point_events(sources: Sources, items: Collection[int] | Lookup, **from_dictionary: str) -> DataFrame:
     """The routed chart and procedure events of ``items`` in one shape. A procedure counts when it ends."""
     shared = ["itemid", *from_dictionary, "hadm_id", "stay_id"]

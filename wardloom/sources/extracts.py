@@ -13,7 +13,7 @@ from wardloom.functions.text import matches_keyword
 from wardloom.operators.lookup import lookup_of
 from wardloom.operators.timeline import Timeline, running_max, running_sum, scan, split_crowded_slices
 from wardloom.sources.catalog import MAPPING_TABLE
-from wardloom.sources.events import full_events, point_events
+from wardloom.sources.events import full_events, lab_events, point_events
 from wardloom.sources.reader import Sources
 from wardloom.sources.vocabulary import effective_mappings
 
@@ -53,6 +53,22 @@ def extract_full_item_events(
     return full_events(sources, hits if item_ids is None else item_ids)
 
 
+def extract_lab_events(
+    spark: SparkSession,
+    source: str | Sources,
+    keywords: Sequence[str] = ("calcium", "sodium", "creatinine"),
+    items: Sequence[int] | DataFrame | None = None,
+) -> DataFrame:
+    """The raw inpatient results of the lab tests whose label has a keyword, mapped or not, for curators to judge.
+
+    ``items`` names the tests instead: by their ids, or as the result of a search.
+    """
+    sources = Sources.of(spark, source)
+    tests = sources.dictionary.where("linksto = 'labevents'")
+    hits = tests.where(any_of(matches_keyword("label", keyword) for keyword in keywords))
+    return lab_events(sources, hits if items is None else items)
+
+
 def number_events(events: DataFrame) -> DataFrame:
     """Number each hospitalization's chart events in order, and measure the gap to the one before."""
     timeline = Timeline(["hadm_id"], wall_micros("charttime"), ["storetime", "itemid", "value"])

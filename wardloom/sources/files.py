@@ -31,6 +31,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(hadoop_path)
 
 
+def is_same(spark: SparkSession, first: str, second: str) -> bool:
+    """Whether two paths are spellings of one place."""
+    one, other = (system.makeQualified(path) for system, path in (_resolve(spark, first), _resolve(spark, second)))
+    return one.equals(other)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
     system, hadoop_path = _resolve(spark, folder)

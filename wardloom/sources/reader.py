@@ -16,7 +16,7 @@ from wardloom.sources.drafts import is_whole
 from wardloom.sources.footers import missing_columns
 from wardloom.sources.vocabulary import MAX_LOCAL_ROWS, Vocabulary
 
-VOCABULARY_TABLES = (MAPPING_TABLE, "d_items", "d_labitems")
+DICTIONARY_TABLES = ("d_items", "d_labitems")
 
 
 class Sources:
@@ -91,7 +91,7 @@ class Sources:
         derived = copy(self)
         derived._tables = {**self._tables, **frames}
         derived._given = self._given.union(frames)
-        if frames.keys() & VOCABULARY_TABLES:
+        if frames.keys() & {MAPPING_TABLE, *DICTIONARY_TABLES}:
             derived.vocabulary = derived._open_vocabulary().only(**self.vocabulary.focus)
         return derived
 

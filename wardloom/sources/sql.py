@@ -64,3 +64,9 @@ FULL_ITEM_EVENTS = """
     ) JOIN d_items USING (itemid, linksto)
     WHERE label ILIKE '%velaphrine%' OR label ILIKE '%dialysis%'
 """
+
+LAB_EVENTS = f"""
+    SELECT e.*, label, fluid, s.category AS lab_category
+    FROM labevents e JOIN d_items USING (itemid) LEFT JOIN {sheet("labs")} s USING (itemid)
+    WHERE hadm_id IS NOT NULL AND linksto = 'labevents' AND regexp_matches(label, 'calcium|sodium|creatinine', 'i')
+"""

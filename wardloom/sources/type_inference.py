@@ -18,7 +18,8 @@ _FORMS = {
 
 def with_inferred_types(texts: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The rows with those columns cast to what :func:`infer_types` finds, which reads them once more."""
-    return texts.withColumns({name: texts[f"`{name}`"].cast(kind) for name, kind in infer_types(texts, columns).items()})
+    types = infer_types(texts, columns)
+    return texts.withColumns({name: texts[f"`{name}`"].cast(kind) for name, kind in types.items()})
 
 
 def infer_types(texts: DataFrame, columns: Sequence[str]) -> dict[str, str]:

@@ -2,20 +2,29 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Collection, Mapping
 from copy import copy
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from wardloom.functions.columns import sql_list
+from wardloom.operators.compare import row_hash
 from wardloom.operators.duplicates import keep_first
 from wardloom.operators.lookup import INLINE_LIMIT, InlineLookup, JoinLookup, Lookup
 from wardloom.operators.small import collect_if_small, local_frame
+from wardloom.sources import files
+
+# The medications sheet as it reads for single doses: with the drugs that are to be mapped, but not as infusions.
+SINGLE_DOSES = "medications as single doses"
 
 # Sheets whose key is an item id. All others are keyed by a source text.
-ITEM_SHEETS = ("vitals", "labs", "medications", "respiratory", "dialysis")
+ITEM_SHEETS = ("vitals", "labs", "medications", SINGLE_DOSES, "respiratory", "dialysis")
+
+# What a build can see of an entry.
+LOOKUP_COLUMNS = ("sheet", "lookup_key", "source_name", "category", "detail")
 
 # The curators' verdicts. A lab test needs one that accepts it; any other row counts unless it is rejected.
 ACCEPTED_LAB_DECISIONS = ("TO MAP, AS IS", "TO MAP, CONVERT UOM", "UNSURE")
@@ -32,6 +41,7 @@ MAX_LOCAL_ROWS = 20_000
 _ACCEPTED = f"""
     CASE
         WHEN sheet = 'labs' THEN decision IN {sql_list(ACCEPTED_LAB_DECISIONS)}
+        WHEN sheet = '{SINGLE_DOSES}' AND decision IN ('TO MAP, ELSEWHERE', 'SPECIAL CASE') THEN true
         WHEN decision IN {sql_list(REJECTING_DECISIONS)} THEN false
         WHEN decision = 'SPECIAL CASE' THEN sheet = 'medications'
         ELSE NOT (sheet = 'devices' AND itemid <=> {VENTILATOR_BRAND_ITEM})
@@ -59,7 +69,16 @@ def accepted_mappings(mapping_rows: DataFrame) -> DataFrame:
 
 def effective_mappings(mapping_rows: DataFrame) -> DataFrame:
     """One row per sheet and key. Curators correct a sheet by appending, so the last accepted line holds."""
-    return keep_first(accepted_mappings(mapping_rows), ["sheet", "lookup_key"], [-F.col("line_no")])
+    return _last_lines(accepted_mappings(mapping_rows))
+
+
+def _last_lines(accepted: DataFrame) -> DataFrame:
+    return keep_first(accepted, ["sheet", "lookup_key"], [-F.col("line_no")])
+
+
+def read_lookups(spark: SparkSession, folder: str) -> DataFrame:
+    """What :meth:`Vocabulary.save_lookups` wrote."""
+    return spark.read.schema(", ".join(f"{name} string" for name in LOOKUP_COLUMNS)).json(folder)
 
 
 class Vocabulary:
@@ -90,8 +109,7 @@ class Vocabulary:
         """From a sheet's item ids or source texts to ``source_name``, ``category`` and ``detail``."""
         key = "itemid" if name in ITEM_SHEETS else "source_name"
         if self._local_mappings is not None:
-            lines = sorted((row for row in self._local_mappings if row.sheet == name), key=lambda row: row.line_no)
-            last_lines = {row[key]: row for row in lines}.values()
+            last_lines = self._local_entries([name])
             entries = [row for row in last_lines if name not in self.focus or row.category in self.focus[name]]
             if len(entries) <= INLINE_LIMIT:
                 return InlineLookup(entries, self._accepted.schema, key)
@@ -99,9 +117,29 @@ class Vocabulary:
 
     def sheet_table(self, name: str) -> DataFrame:
         """A sheet's rows in effect."""
-        entries = effective_mappings(self._read_mapping_rows().where(F.col("sheet") == name))
+        entries = self._entries([name]).drop("digest")
         return entries.where(F.col("category").isin(*self.focus[name])) if name in self.focus else entries
 
+    def lookups(self, sheets: Collection[str]) -> DataFrame:
+        """The :data:`LOOKUP_COLUMNS` of all that is in effect in some sheets."""
+        return self._entries(sheets).select(*LOOKUP_COLUMNS)
+
+    def digest(self, sheets: Collection[str]) -> str:
+        """Changes with the :meth:`lookups`, and not with notes, line numbers or rows that are not in effect."""
+        if sheets and self._local_mappings is None:
+            total = self._entries(sheets).agg(F.sum(F.col("digest").cast("decimal(38,0)"))).first()[0] or 0
+        else:
+            total = sum(row.digest for row in self._local_entries(sheets))
+        return f"{int(total) % 2**64:016x}"
+
+    def save_lookups(self, sheets: Collection[str], folder: str) -> None:
+        """Write the :meth:`lookups` as a folder of JSON lines. Those that are in Python anyway take no job."""
+        if self._local_mappings is None:
+            self.lookups(sheets).write.json(folder)
+        else:
+            lines = (json.dumps({name: row[name] for name in LOOKUP_COLUMNS}) for row in self._local_entries(sheets))
+            files.write_text(self._accepted.sparkSession, f"{folder}/entries.json", "\n".join(lines))
+
     def items_of(self, event_table: str, *among: Collection[int] | Lookup) -> Lookup:
         """Dictionary entries of the items that are linked to an event table.
 
@@ -119,9 +157,18 @@ class Vocabulary:
             return JoinLookup(local_frame(self._items.sparkSession, entries, self._items.schema), "itemid")
         return JoinLookup(self._items.where(F.col("linksto") == event_table), "itemid")
 
+    def _entries(self, sheets: Collection[str]) -> DataFrame:
+        return _last_lines(self._accepted.where(F.col("sheet").isin(list(sheets))))
+
+    def _local_entries(self, sheets: Collection[str]) -> Collection[Row]:
+        lines = [row for sheet in sheets for row in self._local_mappings if row.sheet == sheet]
+        return {(row.sheet, row.lookup_key): row for row in sorted(lines, key=lambda row: row.line_no)}.values()
+
     @cached_property
     def _accepted(self) -> DataFrame:
-        return accepted_mappings(self._read_mapping_rows())
+        readings = F.expr(f"explode(if(sheet = 'medications', array(sheet, '{SINGLE_DOSES}'), array(sheet)))")
+        accepted = accepted_mappings(self._read_mapping_rows().withColumn("sheet", readings))
+        return accepted.withColumn("digest", row_hash(LOOKUP_COLUMNS))
 
     @cached_property
     def _items(self) -> DataFrame:

@@ -1,23 +1,52 @@
-"""Continuous renal replacement therapy (CRRT): machine settings and fluid outputs, in long form."""
+"""Continuous renal replacement therapy (CRRT): machine settings and fluid outputs, in long and in wide form."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from wardloom.functions.numbers import is_numeral, parse_numeral
+from wardloom.operators.duplicates import first_non_null
 from wardloom.sources.events import routed_events
 from wardloom.sources.reader import Sources
-from wardloom.tables.schemas import CRRT_EVENTS, to_output
+from wardloom.tables.schemas import CRRT_EVENTS, CRRT_NUMBERS, CRRT_THERAPY, to_output
 from wardloom.tables.tally import NO_TALLY, Tally
 
 
 def crrt_events_table(sources: Sources, tally: Tally = NO_TALLY) -> DataFrame:
     """Every event of the dialysis items that curators assigned to a CRRT table, with its target variable."""
+    events = _continuous_events(sources).drop("storetime")
+    counted = tally.count(events, events_without_variable="variable IS NULL")
+    return to_output(counted, CRRT_EVENTS, sources.clock, recorded_dttm="charttime")
+
+
+def crrt_therapy_table(sources: Sources, tally: Tally = NO_TALLY) -> DataFrame:
+    """One row per hospitalization and time at which the method, a flow or the fluid removed was charted.
+
+    A text that should be a number and is none is left out. Of several events for one variable the lowest item wins,
+    then the first entered, then the smallest text. Outliers stay, and nothing is carried from one time to the next.
+    """
+    variable = F.col("variable")
+    entries = _continuous_events(sources).where(variable.isin("method", *CRRT_NUMBERS) & F.isnotnull("value"))
+    judged = entries.drop("label", "valueuom").withColumn("is_readable", (variable == "method") | is_numeral("value"))
+
+    def winner(name: str) -> Column:
+        return first_non_null(F.when(variable == name, F.col("value")), ["itemid", "storetime"])
+
+    snapshots = (
+        tally.count(judged, values_not_numbers="NOT is_readable")
+        .where("is_readable")
+        .groupBy("hadm_id", "charttime")
+        .agg(winner("method").alias("method"), *(parse_numeral(winner(name)).alias(name) for name in CRRT_NUMBERS))
+    )
+    return to_output(snapshots, CRRT_THERAPY, sources.clock, recorded_dttm="charttime")
+
+
+def _continuous_events(sources: Sources) -> DataFrame:
     sheet = sources.vocabulary.sheet("dialysis")
     events = routed_events(sources, "chartevents", sheet, label="label")
-    continuous = (
+    return (
         sheet.attach(events, "itemid", variable="category", target_tables="detail")
         .where("contains(target_tables, 'crrt')")
-        .select("hadm_id", "charttime", "itemid", "label", "variable", "value", "valueuom")
+        .select("hadm_id", "charttime", "storetime", "itemid", "label", "variable", "value", "valueuom")
     )
-    counted = tally.count(continuous, events_without_variable="variable IS NULL")
-    return to_output(counted, CRRT_EVENTS, sources.clock, recorded_dttm="charttime")

@@ -35,14 +35,18 @@ _EVENT = ("hadm_id", "itemid", "charttime", "storetime")
 
 def labs_table(sources: Sources, tally: Tally = NO_TALLY) -> DataFrame:
     """One row per distinct result. Where the chart repeats a laboratory result, the laboratory's row stays."""
+    named = sources.vocabulary.sheet("labs").attach(distinct_results(sources), "itemid", lab_name="source_name")
+    return to_output(tally.count(named, results_without_number="lab_value_numeric IS NULL"), LABS, sources.clock)
+
+
+def distinct_results(sources: Sources) -> DataFrame:
+    """The table's rows while they still have their ``itemid``, and tell whether they are ``from_chart``."""
     results = with_category_and_times(laboratory_results(sources).unionByName(_charted_results(sources)), sources)
-    distinct = keep_first(
+    return keep_first(
         results.drop("charttime"),
         ["hadm_id", *RESULT_KEY],
         ["from_chart", "storetime", "itemid", "lab_value", "reference_unit"],
     )
-    named = sources.vocabulary.sheet("labs").attach(distinct, "itemid", lab_name="source_name")
-    return to_output(tally.count(named, results_without_number="lab_value_numeric IS NULL"), LABS, sources.clock)
 
 
 def laboratory_results(sources: Sources) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The continuous medication table: infusion intervals retold as starts, dose changes and stops."""
+"""The medication tables: infusion intervals retold as starts, dose changes and stops, and the single doses."""
 
 from __future__ import annotations
 
@@ -6,18 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardloom.functions.clock import wall_micros
-from wardloom.functions.text import differs_from
 from wardloom.operators.duplicates import drop_unless_alone, keep_first, merge_close_pairs
 from wardloom.operators.reshape import fan_out
 from wardloom.operators.timeline import Timeline, previous, scan
 from wardloom.sources.events import routed_events
 from wardloom.sources.reader import Sources
-from wardloom.tables.schemas import MEDICATION_ADMIN_CONTINUOUS, to_output
+from wardloom.sources.vocabulary import SINGLE_DOSES
+from wardloom.tables.schemas import MEDICATION_ADMIN_CONTINUOUS, MEDICATION_ADMIN_INTERMITTENT, to_output
 from wardloom.tables.tally import NO_TALLY, Tally
 
 # The two ways in which a single dose is marked.
-BOLUS_ORDER_CATEGORY = "05-Med Bolus"
-BOLUS_DESCRIPTION = "Drug Push"
+IS_BOLUS = "(ordercategoryname <=> '05-Med Bolus' OR ordercategorydescription <=> 'Drug Push')"
 
 # Reasons for an interval's end after which nothing flows.
 STOPPING_ACTIONS = ("Stopped", "FinishedRunning", "Paused")
@@ -28,21 +27,21 @@ CLOSE_DOSES = 0.1
 _INTERVAL_TIES = ("endtime", "storetime", "linkorderid", "rate", "statusdescription", "rateuom")
 
 
+def infusion_intervals(sources: Sources) -> DataFrame:
+    """The intervals of every infused product. Of those with the same start and rate, the first to end stays."""
+    given = routed_events(sources, "inputevents", sources.vocabulary.sheet("medications"))
+    infusions = given.where(f"NOT {IS_BOLUS}").select("hadm_id", "itemid", "starttime", *_INTERVAL_TIES)
+    return keep_first(infusions, ["hadm_id", "itemid", "starttime", "rate"], _INTERVAL_TIES)
+
+
 def dose_events(sources: Sources) -> DataFrame:
     """The starts, dose changes and ends of every infused product, in local time.
 
     Each interval gives a start with its rate and an end without one. An event at the same time as the
     one before it continues from that one, and the doseless end between them is then dropped.
     """
-    infusions = (
-        routed_events(sources, "inputevents", sources.vocabulary.sheet("medications"))
-        .where(differs_from("ordercategoryname", BOLUS_ORDER_CATEGORY))
-        .where(differs_from("ordercategorydescription", BOLUS_DESCRIPTION))
-        .select("hadm_id", "itemid", "starttime", *_INTERVAL_TIES)
-    )
-    intervals = keep_first(infusions, ["hadm_id", "itemid", "starttime", "rate"], _INTERVAL_TIES)
     timeline = Timeline(["hadm_id", "itemid"], wall_micros("starttime"), _INTERVAL_TIES)
-    linked = scan(intervals, timeline, before=previous("endtime", "statusdescription"))
+    linked = scan(infusion_intervals(sources), timeline, before=previous("endtime", "statusdescription"))
 
     on_start = "if(starttime = before.endtime, concat_ws('', 'continue after ', before.statusdescription), 'start')"
     on_end = "if(endtime = starttime, 'continue after start', statusdescription)"
@@ -94,3 +93,29 @@ def medication_admin_continuous_table(sources: Sources, tally: Tally = NO_TALLY)
         med_dose_unit="rateuom",
         mar_action_name="action",
     )
+
+
+def medication_admin_intermittent_table(sources: Sources, tally: Tally = NO_TALLY) -> DataFrame:
+    """One row per bolus or push, also of the drugs that curators keep out of the continuous table.
+
+    Entries that agree in order, product, time, amount and unit are one dose, and the first entered gives its action.
+    Doses that differ at one time all stay, as do those that are missing, zero or negative.
+    """
+    vocabulary = sources.vocabulary
+    products = vocabulary.sheet(SINGLE_DOSES)
+    dose = ["hadm_id", "itemid", "linkorderid", "starttime", "amount", "amountuom"]
+    ties = ["storetime", "statusdescription"]
+    entries = routed_events(sources, "inputevents", products).where(IS_BOLUS).select(*dose, *ties)
+    doses = products.attach(keep_first(entries, dose, ties), "itemid", med_category="category")
+    doses = vocabulary.sheet("med_groups").attach(doses, "med_category", med_group="category")
+    doses = vocabulary.items_of("inputevents", products).attach(doses, "itemid", med_name="label")
+    return to_output(
+        tally.count(doses, doses_without_group="med_group IS NULL", doses_without_amount="amount IS NULL"),
+        MEDICATION_ADMIN_INTERMITTENT,
+        sources.clock,
+        med_order_id="linkorderid",
+        admin_dttm="starttime",
+        med_dose="amount",
+        med_dose_unit="amountuom",
+        mar_action_name="statusdescription",
+    )

@@ -92,12 +92,24 @@ MEDICATION_ADMIN_CONTINUOUS = _schema(
     med_dose=DoubleType(),
 )
 
+MEDICATION_ADMIN_INTERMITTENT = _schema(
+    "hospitalization_id", "med_order_id", "admin_dttm", "med_name", "med_category", "med_group", "med_dose",
+    "med_dose_unit", "mar_action_name",
+    med_dose=DoubleType(),
+)
+
 POSITION = _schema("hospitalization_id", "recorded_dttm", "position_name", "position_category")
 
 CRRT_EVENTS = _schema(
     "hospitalization_id", "recorded_dttm", "itemid", "label", "variable", "value", "valueuom", itemid=LongType()
 )
 
+CRRT_NUMBERS = ("pump_speed", "bath_flow", "make_up_before", "make_up_after", "fluid_removed")
+
+CRRT_THERAPY = _schema(
+    "hospitalization_id", "recorded_dttm", "method", *CRRT_NUMBERS, **dict.fromkeys(CRRT_NUMBERS, DoubleType())
+)
+
 
 def to_output(rows: DataFrame, schema: StructType, clock: LocalClock, **origins: str) -> DataFrame:
     """The last step of every builder: source ids become text, and wall-clock times become instants.

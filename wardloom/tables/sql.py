@@ -2,8 +2,8 @@
 
 from wardloom.functions.sql import numeral, tenths, utc
 from wardloom.scores.sql import BRADEN_SCORES, BREATHING_TRIAL_RESULTS, CAM_ICU_RESULTS, GCS_SCORES, RASS_SCORES
-from wardloom.sources.sql import routed, sheet
-from wardloom.tables.schemas import RESPIRATORY_SETTINGS, RESPIRATORY_TEXTS
+from wardloom.sources.sql import MAPPING_LOOKUPS, routed, sheet
+from wardloom.tables.schemas import CRRT_NUMBERS, RESPIRATORY_SETTINGS, RESPIRATORY_TEXTS
 
 _HOSPITALIZATION_ID = "CAST(hadm_id AS VARCHAR) AS hospitalization_id"
 
@@ -73,6 +73,36 @@ CRRT_EVENTS = f"""
     FROM {routed("chartevents")} JOIN {sheet("dialysis")} USING (itemid) WHERE detail LIKE '%crrt%'
 """
 
+
+def _first_value(variable: str) -> str:
+    return f"first(value ORDER BY itemid, storetime, value) FILTER (category = '{variable}')"
+
+
+CRRT_THERAPY = f"""
+    SELECT {_HOSPITALIZATION_ID}, {utc("charttime")} AS recorded_dttm, {_first_value("method")} AS method,
+           {", ".join(f"CAST({_first_value(name)} AS DOUBLE) AS {name}" for name in CRRT_NUMBERS)}
+    FROM {routed("chartevents")} JOIN {sheet("dialysis")} USING (itemid)
+    WHERE detail LIKE '%crrt%' AND value IS NOT NULL
+      AND (category = 'method' OR category IN {CRRT_NUMBERS} AND {numeral("value")} IS NOT NULL)
+    GROUP BY hadm_id, charttime
+"""
+
+MEDICATION_ADMIN_INTERMITTENT = f"""
+    WITH products AS (
+        SELECT TRY_CAST(lookup_key AS BIGINT) AS itemid, category AS med_category
+        FROM ({MAPPING_LOOKUPS.replace(", 'TO MAP, ELSEWHERE'", "")}) WHERE sheet = 'medications'
+    )
+    SELECT {_HOSPITALIZATION_ID}, CAST(linkorderid AS VARCHAR) AS med_order_id, {utc("starttime")} AS admin_dttm,
+           label AS med_name, med_category, category AS med_group, amount AS med_dose, amountuom AS med_dose_unit,
+           statusdescription AS mar_action_name
+    FROM {routed("inputevents")} e JOIN products USING (itemid)
+    LEFT JOIN {sheet("med_groups")} ON lookup_key = med_category
+    WHERE ordercategoryname = '05-Med Bolus' OR ordercategorydescription = 'Drug Push'
+    QUALIFY row_number() OVER (
+        PARTITION BY hadm_id, e.itemid, linkorderid, starttime, amount, amountuom
+        ORDER BY storetime, statusdescription) = 1
+"""
+
 VITALS = f"""
     WITH signs AS (
         SELECT hadm_id, charttime, source_name AS vital_name, category AS vital_category,

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardloom.functions.columns import sql_list
-from wardloom.functions.numbers import parse_numeral
+from wardloom.functions.columns import sort_key, sql_list
+from wardloom.functions.numbers import is_numeral, parse_numeral
 from wardloom.functions.units import fahrenheit_to_celsius, pounds_to_kilograms
 from wardloom.operators.duplicates import first_non_null
 from wardloom.sources.reader import Sources
@@ -23,6 +23,7 @@ TEMPERATURE_ITEMS = (FAHRENHEIT_ITEM, CELSIUS_ITEM, TEMPERATURE_SITE_ITEM)
 TEMPERATURE = "temp_c"
 
 _IS_TEMPERATURE_ITEM = f"itemid IN {sql_list(TEMPERATURE_ITEMS)}"
+_READING = ("hadm_id", "charttime", "is_temperature", "vital_category", "number")
 
 
 def vitals_table(sources: Sources, tally: Tally = NO_TALLY) -> DataFrame:
@@ -57,6 +58,27 @@ def vital_events(chartevents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return sheet.flag(routed, "itemid", "is_mapped").where(f"is_mapped OR {_IS_TEMPERATURE_ITEM}").drop("is_mapped")
 
 
+def supplying_events(sources: Sources) -> DataFrame:
+    """The ``itemid`` of each event that gives a row of the table its value or its site, by the table's own choices."""
+
+    def first_entry(condition: str) -> Column:
+        return F.min(F.when(F.expr(condition), sort_key("storetime", "itemid", "value")))
+
+    parts = {"celsius": CELSIUS_ITEM, "fahrenheit": FAHRENHEIT_ITEM, "site": TEMPERATURE_SITE_ITEM}
+    rivals = {name: f"is_temperature AND itemid = {item} AND value IS NOT NULL" for name, item in parts.items()}
+    degrees = F.coalesce(*(F.when(is_numeral(f"{scale}.value"), F.col(scale)) for scale in ("celsius", "fahrenheit")))
+    suppliers = F.array_compact(F.array("sign", degrees, F.when(degrees.isNotNull(), F.col("site"))))
+    # An event may be both a sign and part of a temperature. It is listed once, since its roles share a time.
+    return (
+        _entries(sources)
+        .groupBy(*_READING)
+        .agg(*(first_entry(test).alias(name) for name, test in {"sign": "NOT is_temperature", **rivals}.items()))
+        .select("hadm_id", "charttime", F.inline(suppliers))
+        .distinct()
+        .select("itemid")
+    )
+
+
 def vital_number() -> Column:
     """The number in a chart event's text, with pounds turned into kilograms."""
     number = parse_numeral("value")
@@ -83,7 +105,7 @@ def _readings(entries: DataFrame) -> DataFrame:
         return first_non_null(F.expr(f"if(is_temperature AND itemid = {itemid}, value, NULL)"), ["storetime"])
 
     celsius, fahrenheit = first_text(CELSIUS_ITEM), first_text(FAHRENHEIT_ITEM)
-    return entries.groupBy("hadm_id", "charttime", "is_temperature", "vital_category", "number").agg(
+    return entries.groupBy(*_READING).agg(
         first_non_null("itemid", ["storetime"]).alias("itemid"),
         parse_numeral(celsius).alias("celsius"),
         parse_numeral(fahrenheit).alias("fahrenheit"),
