@@ -1,22 +1,23 @@
-"""Cutting ICU stays into days of 24 hours, for everything that is measured per day of a stay."""
+"""Cutting ICU stays into hours and into days of 24 hours, for everything that is measured along a stay."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardloom.functions.clock import DAY
+from wardloom.functions.clock import DAY, HOUR
 from wardloom.operators.lookup import lookup_of
+from wardloom.operators.reshape import repeat_rows
 from wardloom.scratch import checkpoint
 from wardloom.sources.reader import Sources
 
 
 def stay_spans(sources: Sources) -> DataFrame:
-    """Each stay that has a start: its ids, when it was ``entered`` and ``ended`` in microseconds, and its ``days``.
+    """Each stay with a start: its ids, when it was ``entered`` and ``ended`` in microseconds, ``days`` and ``hours``.
 
     A stay whose end is missing or before its start ``is_open``. It ends with its last chart or output event, if it has
-    any, and its days reach through that event. The first day always exists. A bound in the repeated autumn hour is
-    taken as daylight time, so no stay is lost to a clock change.
+    any, and its days and hours reach through that event. The first always exists. A bound in the repeated autumn hour
+    is taken as daylight time, so no stay is lost to a clock change.
     """
     clock = sources.clock.resolving_repeated_hour()
     stays = sources["icustays"].where("intime IS NOT NULL").select(
@@ -44,19 +45,31 @@ def stay_spans(sources: Sources) -> DataFrame:
         F.expr(f"if({is_closed}, exited - 1, last_event) AS last_moment"),
         F.expr(f"NOT {is_closed} AS is_open"),
     )
-    return checkpoint(spans.withColumn("days", F.greatest(day_of(F.col("last_moment")), F.lit(1))).drop("last_moment"))
+    last = F.greatest("last_moment", "entered")
+    return checkpoint(spans.withColumns({"days": day_of(last), "hours": _period_of(last, HOUR)}).drop("last_moment"))
 
 
 def day_of(micros: Column) -> Column:
     """The day of a stay, counted from 1, in which an instant lies; 0 or less before it was ``entered``."""
-    elapsed = micros - F.col("entered")
-    return ((elapsed - F.pmod(elapsed, F.lit(DAY))) / DAY + 1).cast("int")
+    return _period_of(micros, DAY)
 
 
 def icu_days(spans: DataFrame) -> DataFrame:
     """The :func:`stay_spans` once per ``icu_day``, with the day's start and whether the stay lasted to its end."""
-    return spans.selectExpr("*", "explode(sequence(1, days)) AS icu_day").selectExpr(
+    return repeat_rows(spans, F.col("days"), number_as="icu_day").selectExpr(
         "*",
         f"timestamp_micros(entered + (icu_day - 1) * {DAY}) AS day_start_dttm",
         f"(ended >= entered + icu_day * {DAY}) IS TRUE AS full_day",
     )
+
+
+def icu_hours(spans: DataFrame) -> DataFrame:
+    """The ids of the :func:`stay_spans` once per ``icu_hour``, with the hour's end as ``as_of_dttm``."""
+    return repeat_rows(spans, F.col("hours"), number_as="icu_hour").selectExpr(
+        "stay_id", "hadm_id", "icu_hour", f"timestamp_micros(entered + icu_hour * {HOUR}) AS as_of_dttm"
+    )
+
+
+def _period_of(micros: Column, length: int) -> Column:
+    elapsed = micros - F.col("entered")
+    return ((elapsed - F.pmod(elapsed, F.lit(length))) / length + 1).cast("int")

@@ -402,3 +402,49 @@ DAILY_ORGAN_FAILURE_SCORE = resolving_repeated_hour(f"""
     FROM (SELECT *, [respiration_score, coagulation_score, liver_score, cardiovascular_score, nervous_system_score,
                      renal_score] AS scores FROM scored)
 """)
+
+# Each column of the panel with its table, time, value and condition, and how many hours it holds.
+_LAST_KNOWN = {
+    **{
+        sign: ("vitals", "recorded_dttm", "vital_value", f"vital_category = '{sign}'", 4)
+        for sign in ("heart_rate", "respiratory_rate", "map", "spo2", "temp_c")
+    },
+    "lactate": ("labs", "lab_result_dttm", "lab_value_numeric", "lab_category = 'lactate'", 24),
+    "creatinine": ("labs", "lab_result_dttm", "lab_value_numeric", "lab_category = 'creatinine'", 24),
+    "gcs_total": ("assessments", "recorded_dttm", "numerical_value", "assessment_category = 'gcs_total'", 24),
+    "rass": ("assessments", "recorded_dttm", "numerical_value", "assessment_category = 'RASS'", 24),
+    "device_category": ("support", "recorded_dttm", "device_category", "true", None),
+    "fio2_set": ("support", "recorded_dttm", "fio2_set", "true", None),
+    "position_category": ("positions", "recorded_dttm", "position_category", "true", None),
+}
+
+
+def _as_of_join(name: str, table: str, time: str, value: str, condition: str, hours: int | None) -> str:
+    return f"""
+        ASOF LEFT JOIN (
+            SELECT hospitalization_id AS {name}_id, {time} AS {name}_dttm, max({value}) AS {name}_value,
+                   {f"{time} + INTERVAL {hours} HOUR" if hours else "TIMESTAMP 'infinity'"} AS {name}_until
+            FROM {table} WHERE {condition} AND {value} IS NOT NULL AND {time} IS NOT NULL GROUP BY 1, 2
+        ) ON {name}_id = CAST(hadm_id AS VARCHAR) AND as_of_dttm > {name}_dttm"""
+
+
+ICU_POINT_IN_TIME_PANEL = f"""
+    WITH vitals AS MATERIALIZED ({tables.VITALS}), labs AS MATERIALIZED ({tables.LABS}),
+    assessments AS MATERIALIZED ({tables.PATIENT_ASSESSMENTS}), support AS MATERIALIZED ({tables.RESPIRATORY_SUPPORT}),
+    positions AS ({tables.POSITION}), stay_hours AS MATERIALIZED (
+        SELECT stay_id, hadm_id, icu_day AS icu_hour, next_dttm AS as_of_dttm
+        FROM ({resolving_repeated_hour(_ICU_DAYS).replace("INTERVAL 24 HOUR", "INTERVAL 1 HOUR")})
+    ), drugs AS (
+        SELECT hospitalization_id, admin_dttm, max(med_dose) AS dose,
+               lead(admin_dttm, 1, 'infinity') OVER (PARTITION BY hospitalization_id, med_category ORDER BY admin_dttm)
+               AS next_dttm
+        FROM ({tables.MEDICATION_ADMIN_CONTINUOUS}) WHERE med_group = 'vasoactives' AND admin_dttm IS NOT NULL
+        GROUP BY hospitalization_id, med_category, admin_dttm
+    )
+    SELECT stay_id, hadm_id, icu_hour, as_of_dttm,
+           {", ".join(f"if(as_of_dttm <= {name}_until, {name}_value, NULL) AS {name}" for name in _LAST_KNOWN)},
+           (SELECT CAST(count(*) AS INTEGER) FROM drugs
+            WHERE hospitalization_id = CAST(hadm_id AS VARCHAR) AND dose > 0
+              AND admin_dttm < as_of_dttm AND as_of_dttm <= next_dttm) AS vasoactive_count
+    FROM stay_hours {"".join(_as_of_join(name, *rule) for name, rule in _LAST_KNOWN.items())}
+"""

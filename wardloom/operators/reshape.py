@@ -44,9 +44,13 @@ def fan_out(
     return rows.select(*keep, F.inline(F.array(*records)))
 
 
-def repeat_rows(rows: DataFrame, times: Column, batch: int = 10_000) -> DataFrame:
-    """Each row a positive number of ``times``. Batches of a row's copies are dealt out to all tasks first."""
+def repeat_rows(rows: DataFrame, times: Column, batch: int = 10_000, number_as: str | None = None) -> DataFrame:
+    """Each row a positive number of ``times``, counted from 1 in the column ``number_as`` if one is named.
+
+    Batches of a row's copies are dealt out to all tasks first.
+    """
     batches = rows.withColumn("_times", times).selectExpr("*", f"explode(sequence(0, _times - 1, {batch})) AS _done")
     # A stated number of partitions keeps adaptive execution from merging them while they still look small.
     dealt = batches.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *batches.columns)
-    return dealt.selectExpr("*", f"explode(sequence(1, least({batch}, _times - _done))) AS _copy").select(*rows.columns)
+    number = F.expr(f"explode(sequence(_done + 1, least(_done + {batch}, _times)))")
+    return dealt.withColumn(number_as or "_copy", number).drop("_times", "_done", "_copy")
