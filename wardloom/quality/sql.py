@@ -1,6 +1,6 @@
 """The quality reports in DuckDB SQL."""
 
-from wardloom.functions.sql import clock_case, hours_between, numeral
+from wardloom.functions.sql import clock_case, hours_between, numeral, tenths, utc
 from wardloom.quality.times import CONVERTED_TIMES
 from wardloom.scores.sql import BREATHING_TRIAL_RESULTS, IS_CAM_ITEM
 from wardloom.sources.sql import MAPPING_LOOKUPS, routed, sheet
@@ -312,3 +312,65 @@ PLAUSIBILITY_LIMITS = f"""
         FROM pass_10 GROUP BY itemid
     ) USING (itemid)
 """
+
+SOURCE_ROW_OUTCOMES = f"""
+    WITH events AS (
+        SELECT 'chartevents' AS source_table, itemid, hadm_id, charttime AS time, storetime, value,
+               {numeral("value")} AS number, valuenum AS result
+        FROM chartevents
+        UNION ALL BY NAME
+        SELECT 'labevents' AS source_table, e.itemid, hadm_id, charttime AS time, storetime,
+               coalesce(valuenum, parsed_value)
+               * CASE WHEN e.itemid IN (50808, 51624) THEN 4 WHEN e.itemid IN (51003, 52642) THEN 1000 ELSE 1 END
+               AS result
+        FROM labevents e LEFT JOIN ({tables.LAB_COMMENT_VALUES}) USING (labevent_id)
+        UNION ALL BY NAME
+        SELECT 'procedureevents' AS source_table, itemid, hadm_id, endtime AS time, CAST(value AS VARCHAR) AS value,
+               procedureevents.value AS number
+        FROM procedureevents
+        UNION ALL BY NAME
+        SELECT 'inputevents' AS source_table, itemid, hadm_id, starttime AS time, rate,
+               ordercategoryname = '05-Med Bolus' OR ordercategorydescription = 'Drug Push' AS is_bolus
+        FROM inputevents
+    ), screened AS MATERIALIZED (
+        SELECT e.*, sheet, m.category, row_number() OVER () AS event, CASE
+            WHEN CASE sheet || ' ' || source_table
+                WHEN 'labs labevents' THEN length(lookup_key) = 5
+                WHEN 'labs chartevents' THEN length(lookup_key) = 6 AND linksto = source_table
+                WHEN 'vitals chartevents' THEN linksto = source_table
+                    AND (m.category IS DISTINCT FROM 'temp_c' OR e.itemid IN (223761, 223762, 224642))
+                WHEN 'respiratory chartevents' THEN linksto = source_table
+                WHEN 'respiratory procedureevents' THEN linksto = source_table
+                WHEN 'medications inputevents' THEN linksto = source_table END IS NOT TRUE THEN 'unrouted'
+            WHEN hadm_id IS NULL THEN 'outpatient'
+            WHEN sheet = 'labs' AND {utc("storetime")} IS NULL THEN 'no_result_time'
+            WHEN is_bolus THEN 'bolus'
+            WHEN sheet = 'respiratory' AND (value <> 'None' AND (m.category IS DISTINCT FROM 'fio2_set'
+                OR number BETWEEN 20 AND 100 OR number > 0.2e0 AND number <= 1)) IS NOT TRUE THEN 'bad_value'
+        END AS fault
+        FROM events e JOIN ({MAPPING_LOOKUPS}) m ON lookup_key = CAST(e.itemid AS VARCHAR)
+        LEFT JOIN d_items USING (itemid)
+        WHERE sheet IN ('vitals', 'labs', 'respiratory', 'medications')
+    ), sound AS (SELECT * FROM screened WHERE fault IS NULL), thermometers AS (
+        SELECT * FROM sound WHERE sheet = 'vitals' AND itemid IN (223761, 223762, 224642) AND value IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY hadm_id, time, itemid ORDER BY storetime, value, event) = 1
+    ), winners AS (
+        SELECT event FROM thermometers WINDOW moment AS (PARTITION BY hadm_id, time)
+        QUALIFY if(itemid = 224642, 0, itemid) IN (
+            max(itemid) FILTER (itemid <> 224642 AND number IS NOT NULL) OVER moment,
+            max(0) FILTER (itemid <> 224642 AND number IS NOT NULL) OVER moment)
+        UNION
+        SELECT first(event ORDER BY storetime, itemid, value, event) FROM sound
+        WHERE sheet = 'vitals' AND category IS DISTINCT FROM 'temp_c'
+        GROUP BY hadm_id, time, category, if(itemid = 226531, {tenths("number / 2.205e0")}, number)
+        UNION
+        SELECT first(event ORDER BY source_table DESC, storetime, itemid) FROM sound WHERE sheet = 'labs'
+        GROUP BY hadm_id, {utc("time")}, {utc("storetime")}, category, result
+        UNION
+        SELECT min(event) FROM sound WHERE sheet IN ('respiratory', 'medications')
+        GROUP BY sheet, hadm_id, time, itemid, rate
+    )
+    SELECT sheet, source_table, itemid, coalesce(fault, if(event IN (FROM winners), 'kept', 'unused')) AS outcome,
+           count(*) AS row_count
+    FROM screened GROUP BY ALL
+"""
