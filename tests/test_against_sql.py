@@ -11,6 +11,7 @@ from wardloom.analysis import (
     fluids,
     infusions,
     organ_failure,
+    panel,
     pathways,
     proning,
     ventilation,
@@ -20,9 +21,18 @@ from wardloom.analysis import sql as analysis_sql
 from wardloom.concurrency import run_concurrently
 from wardloom.discovery import profiles, search, suggestions, value_counts
 from wardloom.discovery import sql as discovery_sql
-from wardloom.plans import builds, runner
+from wardloom.plans import builds, cohorts, runner
 from wardloom.plans import sql as plan_sql
-from wardloom.quality import completeness, conflicts, demographics, mappings, outliers, times, validation
+from wardloom.quality import (
+    completeness,
+    conflicts,
+    demographics,
+    mappings,
+    outliers,
+    reconciliation,
+    times,
+    validation,
+)
 from wardloom.quality import sql as quality_sql
 from wardloom.scores import braden, breathing_trials, cam_icu, cpot, gcs, rass
 from wardloom.scores import sql as score_sql
@@ -115,6 +125,12 @@ SQL_OF_JOB = {
     extracts.extract_full_item_events: source_sql.FULL_ITEM_EVENTS,
     search.draft_medication_sheet: discovery_sql.MEDICATION_SHEET_DRAFT,
     value_counts.item_value_counts: discovery_sql.ITEM_VALUE_COUNTS,
+    builds.build_crrt_therapy: table_sql.CRRT_THERAPY,
+    builds.build_medication_admin_intermittent: table_sql.MEDICATION_ADMIN_INTERMITTENT,
+    extracts.extract_lab_events: source_sql.LAB_EVENTS,
+    reconciliation.reconcile_source_rows: quality_sql.SOURCE_ROW_OUTCOMES,
+    panel.icu_point_in_time_panel: analysis_sql.ICU_POINT_IN_TIME_PANEL,
+    cohorts.export_study_cohort: plan_sql.STUDY_COHORT_REPORT,
 }
 
 

@@ -6,13 +6,16 @@ import argparse
 import json
 import logging
 from collections.abc import Callable, Sequence
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wardloom.jobs import JOBS, JOBS_BY_TOPIC, summary_of
+from wardloom.plans.cohorts import FIRST_VENTILATED_ADULT_STAYS, Criterion, export_cohort
 from wardloom.plans.config import RunConfig
 from wardloom.plans.incremental import DELIVERABLE_TABLES, apply_delivery
-from wardloom.plans.outputs import STANDARD_TABLES, TABLES
+from wardloom.plans.outputs import STANDARD_TABLES, TABLES, OutputFolder
+from wardloom.plans.revisions import apply_revision, revised_entries
 from wardloom.plans.runner import RunFailed, describe_run, open_output, open_sources, run_builds
 from wardloom.plans.versions import diff_versions
 from wardloom.quality.validation import check_tables
@@ -67,6 +70,30 @@ def _update(args: argparse.Namespace) -> int:
     return 0
 
 
+def _revise(args: argparse.Namespace) -> int:
+    """Regenerate the written tables whose mapping sheets were revised."""
+    spark = build_session()
+    job = revised_entries if args.dry_run else apply_revision
+    try:
+        report = job(open_output(spark, args.config), open_sources(spark, args.config), args.config.selected_tables)
+    except (FileNotFoundError, ValueError) as refusal:
+        log.error("The revision was not applied: %s", refusal)
+        return 1
+    return _emit(report, args)
+
+
+def _export(args: argparse.Namespace) -> int:
+    """Write the rows of a study cohort from every written table."""
+    output = open_output(build_session(), args.config)
+    export = OutputFolder(output.spark, args.export_dir, output.file_bytes)
+    try:
+        report = export_cohort(output, export, args.criteria, args.config.selected_tables)
+    except (FileNotFoundError, ValueError) as refusal:
+        log.error("The cohort was not exported: %s", refusal)
+        return 1
+    return _emit(report, args)
+
+
 def _diff(args: argparse.Namespace) -> int:
     """List the rows of a table that differ between two output versions."""
     return _emit(diff_versions(build_session(), args.output_root, args.table, args.old_name, args.new_name), args)
@@ -128,6 +155,13 @@ def _config_file(path: str) -> RunConfig:
         raise argparse.ArgumentTypeError(str(error)) from error
 
 
+def _criteria_file(path: str) -> list[Criterion]:
+    try:
+        return [Criterion(**criterion) for criterion in json.loads(Path(path).read_text(encoding="utf-8"))]
+    except (OSError, TypeError, ValueError) as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
+
+
 def _config_or_folder(path: str) -> RunConfig | str:
     return _config_file(path) if path.endswith(".json") else path
 
@@ -154,6 +188,9 @@ def _parser() -> argparse.ArgumentParser:
     stage.add_argument("--overwrite", action="store_true", help="also redo the finished tables")
     update = command(_update, "config", "delivery_dir", has_result=False)
     update.add_argument("--name", help="tells this delivery from another with the same rows")
+    command(_revise, "config").add_argument("--dry-run", action="store_true", help="only list the changed entries")
+    export = command(_export, "config", "export_dir")
+    export.add_argument("--criteria", type=_criteria_file, default=FIRST_VENTILATED_ADULT_STAYS, metavar="JSON_FILE")
     command(_diff, "output_root", "old_name", "new_name").add_argument("table", choices=TABLES)
     run = command(_run)
     run.add_argument("job", choices=JOBS, metavar="job")

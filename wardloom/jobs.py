@@ -20,6 +20,7 @@ from wardloom.analysis import (
     fluids,
     infusions,
     organ_failure,
+    panel,
     pathways,
     proning,
     ventilation,
@@ -27,8 +28,17 @@ from wardloom.analysis import (
 )
 from wardloom.discovery import profiles, search, sketches, suggestions, value_counts
 from wardloom.models import clusters, devices, mortality
-from wardloom.plans import builds
-from wardloom.quality import completeness, conflicts, demographics, mappings, outliers, times, validation
+from wardloom.plans import builds, cohorts
+from wardloom.quality import (
+    completeness,
+    conflicts,
+    demographics,
+    mappings,
+    outliers,
+    reconciliation,
+    times,
+    validation,
+)
 from wardloom.scores import braden, breathing_trials, cam_icu, cpot, gcs, rass
 from wardloom.sources import extracts
 from wardloom.tables import labs, medications, respiratory
@@ -40,9 +50,10 @@ _MODULES_BY_TOPIC = {
     "Steps of the builds": (extracts, labs, respiratory, medications),
     "Bedside scores": (gcs, rass, braden, cam_icu, breathing_trials, cpot),
     "Discovery": (search, profiles, value_counts, suggestions, sketches),
-    "Data quality": (validation, conflicts, mappings, completeness, demographics, times, outliers),
+    "Data quality": (validation, conflicts, mappings, completeness, reconciliation, demographics, times, outliers),
     "Research tables": (
         vitals, ventilation, dialysis, infusions, doses, fluids, delirium, proning, pathways, cohort, organ_failure,
+        panel, cohorts,
     ),
     "Models": (mortality, devices, clusters),
 }

@@ -20,3 +20,37 @@ FULL_RUN_REPORT = " UNION ALL ".join(
         FROM ({rows})"""
     for name, rows, columns, id_column in BUILT_TABLES
 )
+
+_CRITERIA = ("all", "adult", "icu", "ventilated", "first")
+
+STUDY_COHORT_REPORT = f"""
+    WITH screened AS (
+        SELECT *, CASE
+            WHEN (age_at_admission >= 18) IS NOT TRUE THEN 1
+            WHEN hospitalization_id NOT IN (
+                SELECT hospitalization_id FROM ({tables.ADT}) WHERE location_category = 'icu') THEN 2
+            WHEN hospitalization_id NOT IN (
+                SELECT hospitalization_id FROM ({tables.RESPIRATORY_SUPPORT}) WHERE device_category = 'IMV') THEN 3
+            ELSE 4 END AS passed
+        FROM ({tables.HOSPITALIZATION})
+    ), judged AS MATERIALIZED (
+        SELECT hospitalization_id, patient_id, if(passed = 4 AND row_number() OVER (
+            PARTITION BY patient_id, passed ORDER BY admission_dttm, CAST(hospitalization_id AS BIGINT)) = 1, 5, passed)
+            AS passed
+        FROM screened
+    )
+""" + " UNION ALL ".join(
+    [
+        f"""SELECT 'criterion' AS kind, '{name}' AS name, count(*) FILTER (passed > {place}) AS row_count,
+                   count(DISTINCT patient_id) FILTER (passed > {place}) AS id_count,
+                   count(*) FILTER (passed = {place}) AS excluded_count
+            FROM judged"""
+        for place, name in enumerate(_CRITERIA)
+    ]
+    + [
+        f"""SELECT 'table', '{name}', count(chosen), count(DISTINCT chosen), count(*) - count(chosen)
+            FROM ({rows})
+            LEFT JOIN (SELECT {id_column} AS chosen FROM judged WHERE passed = 5) ON chosen = {id_column}"""
+        for name, rows, _, id_column in BUILT_TABLES
+    ]
+)
