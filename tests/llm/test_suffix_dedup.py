@@ -73,9 +73,9 @@ def test_a_passage_whose_windows_fall_into_different_waves_is_one_span(spark):
 
 def test_repeated_rows_and_rows_without_id(spark):
     text = prose(0, 50)
-    found = remove_repeats(documents(spark, [(None, text), (1, text), (1, text), (2, text), (2, text), (2, "short")]))
-    kept = Counter((row.doc_id, row.kept_bytes.decode()) for row in found.collect())
-    assert kept == {(None, text): 1, (1, text): 2, (2, ""): 3}
+    rows = [(None, text), (0, text), (0, "short"), (1, text), (1, text), (2, text), (2, text), (3, text), (3, "short")]
+    kept = Counter((row.doc_id, row.kept_bytes.decode()) for row in remove_repeats(documents(spark, rows)).collect())
+    assert kept == Counter((doc_id, "" if doc_id == 2 else text) for doc_id, text in rows)
 
 
 def test_an_empty_table(spark):

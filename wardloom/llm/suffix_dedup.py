@@ -28,6 +28,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from wardloom.llm import suffix_runs
 from wardloom.llm.suffix_runs import PLACE, Geometry, Suffixes
 from wardloom.llm.texts import utf8_of, whole_text
+from wardloom.operators.small import broadcast_if_small
 from wardloom.scratch import checkpoint
 
 RUN_SIZE = 120_000
@@ -57,17 +58,15 @@ def remove_repeats(
     smaller id, or further left in the same text. Strings may overlap, never cross texts, and are judged on the input.
     Spans are maximal and in order, and may begin or end inside a character.
 
-    Null and short texts lose nothing. A row without id has no place in the order, so it neither loses nor causes the
-    loss of anything. Rows that share an id are one document: a repeated row is not earlier than itself, and each row
-    loses the byte ranges found in any of them. ``run_size`` and ``max_fan_out`` only set how the work is split.
+    Null and short texts lose nothing. A repeated row is one document, and not earlier than itself. A row without id, or
+    whose id also has another text, has no place in the order, so it neither loses nor causes the loss of anything.
+    ``run_size`` and ``max_fan_out`` only set how the work is split.
     """
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().cast("binary").alias("bytes"))
     spans = find_repeats(docs, min_bytes, run_size, max_fan_out)
     by_doc = spans.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("removed"))
     n_bytes = F.octet_length("bytes").cast("long")
-    inside = F.filter(F.coalesce("removed", F.array()), lambda span: span.start < n_bytes)
-    removed = F.transform(inside, lambda span: span.withField("end", F.least(span.end, n_bytes)))
-    cut = texts.join(by_doc, "doc_id", "left").withColumn("removed", removed)
+    cut = texts.join(by_doc, "doc_id", "left").withColumn("removed", F.coalesce("removed", F.array()))
     kept = _without(F.col("bytes"), F.col("removed"))
     return cut.select("doc_id", n_bytes.alias("n_bytes"), "removed", kept.alias("kept_bytes"))
 
@@ -78,12 +77,22 @@ def find_repeats(
     """``doc_id``, ``start`` and ``end`` of each maximal span that :func:`remove_repeats` removes."""
     if not 2 <= min_bytes <= 4096 or max_fan_out < 2:
         raise ValueError("min_bytes must be from 2 to 4096, and max_fan_out at least 2.")
-    texts = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), whole_text().alias("text"))
+    texts = _texts_with_a_place(docs)
     sort = _plan_sort(texts, Geometry(min_bytes), run_size, max_fan_out)
     waves = [_sort_wave(texts, replace(sort, wave=wave)) for wave in range(sort.levels)]
     return _merge_touching(reduce(DataFrame.unionByName, waves))
 
 
+def _texts_with_a_place(docs: DataFrame) -> DataFrame:
+    """The ids alone are looked at first, since they are nearly always unique."""
+    texts = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), whole_text().alias("text"))
+    if texts.groupBy("doc_id").count().where("count > 1").isEmpty():
+        return texts
+    versions = texts.groupBy("doc_id").agg(F.count_distinct(F.sha2("text", 256)).alias("versions"))
+    ambiguous = checkpoint(versions.where("versions > 1").select("doc_id"))
+    return texts.join(broadcast_if_small(ambiguous), "doc_id", "left_anti")
+
+
 def _sort_wave(texts: DataFrame, sort: _Sort) -> DataFrame:
     """The stored spans of one wave's repeats. Equal windows take the same route, so they are in the same wave."""
     # In a total order a task that is run again forms the same runs, so its old and new output can be mixed.
