@@ -1,8 +1,9 @@
 import pytest
 from pyspark.sql import functions as F
 
+from wardloom.llm import groups
 from wardloom.llm.components import connected_components
-from wardloom.llm.groups import join_salted, keep_chosen
+from wardloom.llm.groups import drop_unchosen, join_salted, keep_chosen
 
 N_ROWS = 30_000
 
@@ -47,3 +48,12 @@ def test_a_repeated_row_collapses_before_it_is_shuffled(spark, plain_shuffles):
     plan = kept._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 2
     assert plan.index("Join") < plan.index("Exchange") < plan.index("partial_min_by")
+
+
+@pytest.mark.parametrize("max_broadcast", [0, 100])
+def test_dropping_the_unchosen_keeps_each_chosen_row_once(spark, monkeypatch, max_broadcast):
+    monkeypatch.setattr(groups, "MAX_BROADCAST_ROWS", max_broadcast)
+    docs, identity = spark.range(13).selectExpr("nullif(id % 10, 0) AS doc_id", "'same' AS key"), F.struct("doc_id")
+    chosen = spark.range(0, 10, 2).selectExpr("nullif(id, 0) AS doc_id").select(identity)
+    kept = drop_unchosen(docs, identity, docs.select(identity), chosen)
+    assert kept.orderBy("doc_id").collect() == [(doc_id, "same") for doc_id in (None, 2, 4, 6, 8)]

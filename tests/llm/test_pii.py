@@ -69,7 +69,7 @@ def test_precision_and_recall_on_planted_identifiers_with_seeds_of_a_new_kind(sp
 
     # For each kind: the forms of its seeds, its other forms, and its contexts. No seed stands in the last one.
     kinds = {
-        "phone": (["+1 555 ### ####"], ["555-###-####", "(555) ###-####"], ["call me on", "phone:", "contact", "pager"]),
+        "phone": (["+1 555 ### ####"], ["555-###-####", "(555) ###-####"], ["call me", "phone:", "contact", "pager"]),
         "email": (["?????@example.org"], ["?????(at)example(dot)org"], ["write to", "mail:", "contact", "copy in"]),
         "record": (["MRN-#######"], ["MRN-#######", "H##-#####"], ["record number", "chart", "see file", "wristband"]),
     }

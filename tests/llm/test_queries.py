@@ -1,13 +1,14 @@
 """The reports and the pipeline on the sample corpus."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 from statistics import mean
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from tests.comparison import assert_matches_sql, rows_of
+from tests.comparison import assert_matches_sql, assert_rows, rows_of
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_TEXTS, by_id, column_of, documents, prose, with_clashing_columns
 from wardloom.llm import queries, sql
@@ -25,8 +26,13 @@ def test_quality_report(spark, sample_dir, texts):
     assert mean(report[i].kept == label for i, label in labels.items() if not report[i].base_failed) > 0.99
 
 
-def test_exact_copy_report(spark, sample_dir):
-    assert_matches_sql(queries.exact_copy_report(spark, sample_dir), sql.EXACT_COPY_GROUPS, sample_dir)
+def test_exact_copy_report(spark, sample_dir, texts):
+    report, copies = queries.exact_copy_report(spark, sample_dir), defaultdict(list)
+    for doc_id, text in texts.items():
+        copies[brute_force.fold_case(text)].append(doc_id)
+    groups = [(ids, brute_force.sha256(text)) for text, ids in copies.items()]
+    assert_rows(report, [(i, max(ids), len(ids), i == max(ids), digest) for ids, digest in groups for i in ids])
+    assert_matches_sql(report, sql.EXACT_COPY_GROUPS, sample_dir)
 
 
 @pytest.mark.parametrize(
@@ -57,6 +63,26 @@ def test_language_report_on_held_out_documents(spark, sample_dir):
     assert mean(row.lang_pred == languages[row.doc_id] for row in held_out) > 0.99
 
 
+@pytest.mark.parametrize(
+    ("query", "folds", "fold"),
+    [(queries.toxicity_report, 3, 1), (queries.language_report, 4, 2), (queries.quality_score_report, 4, 2)],
+)
+def test_the_marks_of_held_out_documents_change_no_score(spark, sample_dir, tmp_path, query, folds, fold):
+    def scores(falsified: bool) -> dict:
+        (folder := tmp_path / str(falsified)).mkdir()
+        for table in ("documents", "labels"):
+            rows = [row for row in pq.read_table(f"{sample_dir}/{table}.parquet").to_pylist() if row["doc_id"] < 400]
+            for row in rows:
+                if falsified and brute_force.in_fold(row["doc_id"], folds, fold):
+                    row.update({mark: int(not row.get(mark)) for mark in ("toxic", "quality")}, lang="xx", source="xx")
+            pq.write_table(pa.Table.from_pylist(rows), folder / f"{table}.parquet")
+        return by_id(query(spark, str(folder)))
+
+    honest = scores(falsified=False)
+    assert all(row.held_out == brute_force.in_fold(doc_id, folds, fold) for doc_id, row in honest.items())
+    assert len({row.score for row in honest.values()}) > 5 and scores(falsified=True) == honest
+
+
 def test_near_copy_report(spark, sample_dir, texts):
     fingerprints = {doc_id: brute_force.fingerprint(text) for doc_id, text in texts.items()}
     components = brute_force.near_copy_components(fingerprints)
@@ -123,7 +149,17 @@ def test_each_stage_of_the_pipeline_acts_on_what_the_last_one_left(spark, tmp_pa
     assert good == Counter([*range(40), 1, 200, 201, 202, None])
     assert good - distinct == Counter([0, 1]) and distinct - unlike == Counter([202])
     assert mixed.keys() <= unlike.keys() and mixed[200] == mixed[None] == 3
-    assert Counter(row.doc_id for row in encoded.select("doc_id").collect()) == mixed
+
+    files = sorted((tmp_path / "out/source_mixing.parquet").glob("part-*"))
+    in_order = [row for file in files for row in rows_of(pq.read_table(file, columns=["doc_id", "text"]))]
+    encode = brute_force.rank_encoder(brute_force.rank_file()).encode_ordinary
+    expected = [(place, doc_id, encode(text)) for place, (doc_id, text) in enumerate(in_order)]
+    assert sorted(encoded.select("training_order", "doc_id", "token_ids").collect()) == expected
+
+
+def test_rows_that_are_not_the_files_of_a_mix_get_no_training_order(spark, caplog):
+    (row,) = queries.tokenize(spark, documents(spark, [(1, "one two")]), "unused").collect()
+    assert (row.n_tokens, row.training_order) == (2, None) and "training_order is null" in caplog.text
 
 
 def test_the_pipeline_on_empty_tables(spark, tmp_path):

@@ -116,8 +116,8 @@ def test_harmless_assignments_are_left_alone(code):
 @pytest.mark.parametrize(
     "unit",
     [
-        *["a=", 'pwd="', "pwd = pwd + pwd\n", "(", f"{'a' * 100:127}?:", "token ", "x=${", "pwd=", "pwd=a + ", "--a"],
-        *["pwd=${pwd}", "://a:", "setA(", "a=(", "pwd='\\", "key1", "1", " ", "\n", "a: |\n", '"a" '],
+        *["a=", 'pwd="', "pwd = pwd + pwd\n", "(", f"{'a' * 100:127}?:", "token ", "x=${", "pwd=", "--a"],
+        *["pwd=a + ", "pwd=${pwd}", "://a:", "setA(", "a=(", "pwd='\\", "key1", "1", " ", "\n", "a: |\n", '"a" '],
     ],
 )
 def test_hostile_texts_take_linear_time_and_hide_no_secret(unit):

@@ -59,7 +59,7 @@ def join_salted(
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, salt_by: str, how: str = "inner") -> DataFrame:
-    """A :func:`join_salted`, unless the ``lookup``, which is narrow and cheap to count, is short enough to broadcast."""
+    """A :func:`join_salted`, unless the ``lookup``, which is narrow and cheap to count, is fit to broadcast."""
     if lookup.count() <= MAX_BROADCAST_ROWS:
         return rows.join(F.broadcast(lookup), key, how)
     return join_salted(rows, lookup, key, salt_by, how)

@@ -214,7 +214,7 @@ def _graph(mentions: DataFrame, seeds: DataFrame | None) -> DataFrame:
 
 
 def _bootstrap(edges: DataFrame, iterations: int, min_confidence: float) -> DataFrame:
-    """``identifier``, ``kind`` and ``confidence`` of the strings that no format knows, but the caller or the graph does.
+    """``identifier``, ``kind`` and ``confidence`` of the strings that only the caller or the graph knows.
 
     Scores are sums, which Spark takes before it shuffles, and no join sends a common word or shape to one task.
     """
