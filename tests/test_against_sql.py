@@ -10,6 +10,7 @@ from wardloom.analysis import (
     doses,
     fluids,
     infusions,
+    locations,
     organ_failure,
     panel,
     pathways,
@@ -131,6 +132,7 @@ SQL_OF_JOB = {
     reconciliation.reconcile_source_rows: quality_sql.SOURCE_ROW_OUTCOMES,
     panel.icu_point_in_time_panel: analysis_sql.ICU_POINT_IN_TIME_PANEL,
     cohorts.export_study_cohort: plan_sql.STUDY_COHORT_REPORT,
+    locations.charting_per_location: analysis_sql.CHARTING_PER_LOCATION,
 }
 
 

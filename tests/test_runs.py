@@ -147,6 +147,19 @@ def test_updating_and_comparing_from_the_command_line(spark, tmp_path):
     assert main(["validate", configs["new"]]) == 1
 
 
+def test_a_revision_of_the_sheet_files_is_previewed_and_applied_from_the_command_line(spark, tmp_path):
+    source_dir = write_tables(tmp_path / "sources", transfers=[{"careunit": "Ward"}])
+    folders = {"source_dir": source_dir, "mapping_dir": tmp_path / "sheets", "output_root": tmp_path / "out"}
+    config = write_config(tmp_path / "c.json", **folders, tables={"adt": 1})
+    (tmp_path / "sheets").mkdir()
+    (tmp_path / "sheets/care_units.csv").write_text("source_name,category\nWard,ward\n")
+    assert (main(["revise", config]), main(["build", config])) == (1, 0)
+    (tmp_path / "sheets/care_units.csv").write_text("source_name,category\nWard,ward\nWard,icu\n")
+    for options, category in [(["--dry-run"], "ward"), ([], "icu")]:
+        assert main(["revise", config, *options]) == 0
+        assert pq.read_table(tmp_path / "out/format-2.0/adt.parquet")["location_category"].to_pylist() == [category]
+
+
 def test_a_failed_build_fails_the_command(spark, tmp_path):
     config = write_config(tmp_path / "c.json", source_dir=tmp_path, output_root=tmp_path / "out", tables={"adt": 1})
     assert main(["build", config]) == 1

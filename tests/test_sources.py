@@ -14,6 +14,7 @@ from tests.comparison import assert_rows, rows_of
 from tests.hospital import MISROUTED_SIGN, PULSE, UNLISTED_SIGN, chart, make_sources, to_arrow, to_frame, write_tables
 from tests.observation import stamps
 from wardloom.plans.outputs import TABLES
+from wardloom.quality.source_files import source_file_audit
 from wardloom.scratch import shared_folder
 from wardloom.sources import files
 from wardloom.sources.catalog import COLUMNS, schema_of
@@ -82,6 +83,20 @@ def test_a_source_with_one_incomplete_file_is_refused_by_file_and_column(spark,
         Sources(spark, str(tmp_path))["labevents"]
 
 
+def test_the_audit_tells_a_missing_column_from_an_empty_one_in_every_file(spark, tmp_path):
+    (folder := tmp_path / "a b%20+c/patients.parquet").mkdir(parents=True)
+    exports = {
+        "full": to_arrow("patients", [{"gender": "F"}, {}]),
+        "blank": to_arrow("patients", [{}]),
+        "short": to_arrow("patients", [{}] * 3).drop_columns("gender"),
+    }
+    for name, rows in exports.items():
+        pq.write_table(rows, folder / name)
+    audit = source_file_audit(spark, str(folder.parent)).where("column_name = 'gender'")
+    expected = [("full", "filled", 2, 1), ("blank", "empty", 1, 1), ("short", "missing", 3, 3)]
+    assert_rows(audit, [("patients", f"file://{folder / name}", "gender", *found) for name, *found in expected])
+
+
 def test_a_separate_lab_dictionary_joins_the_main_one(spark, tmp_path):
     folder = write_tables(tmp_path, d_items=[{"itemid": 1, "label": "main", "linksto": "chartevents"}])
     lab_items = [{"itemid": 1, "label": "rival"}, {"itemid": 2, "label": "lab"}]

@@ -448,3 +448,13 @@ ICU_POINT_IN_TIME_PANEL = f"""
               AND admin_dttm < as_of_dttm AND as_of_dttm <= next_dttm) AS vasoactive_count
     FROM stay_hours {"".join(_as_of_join(name, *rule) for name, rule in _LAST_KNOWN.items())}
 """
+
+CHARTING_PER_LOCATION = f"""
+    SELECT transfer_id, t.hadm_id, careunit, category AS location_category, intime, outtime,
+           count(charttime) AS event_count, count(DISTINCT charttime) AS charted_times,
+           min(charttime) AS first_charttime, max(charttime) AS last_charttime
+    FROM transfers t LEFT JOIN {sheet("care_units")} ON lookup_key = careunit
+    LEFT JOIN chartevents c ON c.hadm_id = t.hadm_id AND charttime >= intime
+                           AND charttime < coalesce(outtime, 'infinity')
+    WHERE t.hadm_id IS NOT NULL AND careunit <> 'UNKNOWN' AND intime IS NOT NULL GROUP BY ALL
+"""

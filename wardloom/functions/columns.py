@@ -18,10 +18,10 @@ def as_column(column: ColumnOrName) -> Column:
 
 
 def sql_literal(value: str | int) -> str:
-    """A text or whole number as it is written in an SQL expression."""
+    """A text or whole number as it is written in an SQL expression. Spark would take ``${...}`` for a variable."""
     if isinstance(value, int):
         return str(value)
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
 
 
 def sql_list(values: Iterable[str | int]) -> str:

@@ -19,6 +19,7 @@ from wardloom.analysis import (
     doses,
     fluids,
     infusions,
+    locations,
     organ_failure,
     panel,
     pathways,
@@ -36,6 +37,7 @@ from wardloom.quality import (
     mappings,
     outliers,
     reconciliation,
+    source_files,
     times,
     validation,
 )
@@ -50,10 +52,12 @@ _MODULES_BY_TOPIC = {
     "Steps of the builds": (extracts, labs, respiratory, medications),
     "Bedside scores": (gcs, rass, braden, cam_icu, breathing_trials, cpot),
     "Discovery": (search, profiles, value_counts, suggestions, sketches),
-    "Data quality": (validation, conflicts, mappings, completeness, reconciliation, demographics, times, outliers),
+    "Data quality": (
+        validation, conflicts, mappings, completeness, source_files, reconciliation, demographics, times, outliers,
+    ),
     "Research tables": (
         vitals, ventilation, dialysis, infusions, doses, fluids, delirium, proning, pathways, cohort, organ_failure,
-        panel, cohorts,
+        locations, panel, cohorts,
     ),
     "Models": (mortality, devices, clusters),
 }

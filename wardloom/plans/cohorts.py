@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from wardloom.concurrency import run_concurrently
 from wardloom.operators.duplicates import keep_first
 from wardloom.operators.small import local_frame
-from wardloom.plans.outputs import STANDARD_TABLES, OutputFolder
+from wardloom.plans.outputs import STANDARD_TABLES, TABLES, OutputFolder
 from wardloom.scratch import checkpoint, new_folder
 from wardloom.sources import files
 from wardloom.sources.reader import Sources
@@ -22,7 +22,7 @@ _REPORT = "kind string, name string, row_count bigint, id_count bigint, excluded
 
 @dataclass(frozen=True)
 class Criterion:
-    """Keeps the hospitalizations that have a row in ``table`` for which the SQL condition ``where`` is true.
+    """Keeps the hospitalizations that have, or whose patient has, a row in ``table`` that meets the SQL in ``where``.
 
     With ``excludes`` it keeps those that have none. With ``first_per_patient`` it then keeps only each patient's
     earliest: by admission, unknown times last, and then by the number of the id.
@@ -36,8 +36,9 @@ class Criterion:
 
     def narrow(self, remaining: DataFrame, output: OutputFolder) -> DataFrame:
         if self.where:
-            meeting = output.table(self.table).read().where(self.where).select("hospitalization_id").distinct()
-            remaining = remaining.join(meeting, "hospitalization_id", "left_anti" if self.excludes else "left_semi")
+            key = TABLES[self.table].id_column
+            meeting = output.table(self.table).read().where(self.where).select(key).distinct()
+            remaining = remaining.join(meeting, key, "left_anti" if self.excludes else "left_semi")
         if self.first_per_patient:
             remaining = keep_first(remaining, ["patient_id"], ["admission_dttm", F.expr("bigint(hospitalization_id)")])
         return remaining
@@ -83,8 +84,7 @@ def export_cohort(
     record = {"exported_from": output.path, "criteria": [asdict(criterion) for criterion in criteria]}
 
     def export_table(name: str) -> tuple:
-        whole, part = output.table(name), export.table(name)
-        key = "hospitalization_id" if "hospitalization_id" in whole.schema.names else "patient_id"
+        whole, part, key = output.table(name), export.table(name), TABLES[name].id_column
         part.write(whole.read(steps[-1].select(key)), lambda folder: record, cluster_by=[key])
         row_count, id_count = part.read().agg(F.count("*"), F.count_distinct(key)).first()
         return "table", name, row_count, id_count, whole.read().count() - row_count

@@ -73,7 +73,8 @@ def _digest(delivery: Delivery) -> str:
 
     def summarize(table: str) -> DataFrame:
         total = F.sum(row_hash(COLUMNS[table]).cast("decimal(38,0)"))
-        return delivery[table].select(F.lit(table), F.count("*"), total)
+        declared = delivery[table].select(*(F.col(name).cast(kind) for name, kind in COLUMNS[table].items()))
+        return declared.select(F.lit(table), F.count("*"), total)
 
     summaries = reduce(DataFrame.union, map(summarize, delivery)).collect()
     return hashlib.sha256(repr(sorted(tuple(row) for row in summaries if row[1])).encode()).hexdigest()[:16]

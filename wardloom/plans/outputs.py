@@ -53,6 +53,11 @@ class TableSpec(NamedTuple):
         """The output column that holds the unit."""
         return {"hadm_id": "hospitalization_id", "subject_id": "patient_id"}[self.unit]
 
+    @property
+    def id_column(self) -> str:
+        """Whom a row is about: a hospitalization if it names one, and otherwise a patient."""
+        return "hospitalization_id" if "hospitalization_id" in self.schema.names else "patient_id"
+
     def recipe(self, sources: Sources, options: Mapping[str, object]) -> dict:
         """Everything that decides the table's rows, as it reads back from JSON."""
         inputs = {table: sources.origin(table) for table in (*self.inputs, *DICTIONARY_TABLES)}

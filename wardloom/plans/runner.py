@@ -106,7 +106,7 @@ def describe_run(output: OutputFolder, outcomes: Sequence[Outcome]) -> DataFrame
 
     def describe(outcome: Outcome) -> DataFrame:
         rows = output.table(outcome.table).read()
-        ids = F.count_distinct("hospitalization_id" if "hospitalization_id" in rows.columns else "patient_id")
+        ids = F.count_distinct(TABLES[outcome.table].id_column)
         return rows.select(F.lit(outcome.table), F.lit(outcome.status), F.count("*"), F.lit(len(rows.columns)), ids)
 
     return reduce(DataFrame.union, map(describe, outcomes), local_frame(output.spark, [], _REPORT_SCHEMA))

@@ -77,6 +77,10 @@ class Sources:
             paths = filter(None, [self.locate(table)])
         return [files.describe(self.spark, path) for path in paths]
 
+    def unchecked(self, table: str) -> DataFrame:
+        """A table with its declared schema, in which a column that some file lacks is null there."""
+        return without_nan(self.spark.read.schema(schema_of(table)).parquet(self._whole_path(table)), table)
+
     def with_all_columns(self, table: str) -> DataFrame:
         """A table as it is stored, whether or not its columns are declared."""
         return self.spark.read.parquet(self._whole_path(table))
@@ -110,11 +114,11 @@ class Sources:
     def _read(self, table: str) -> DataFrame:
         if table not in COLUMNS:
             return self.with_all_columns(table)
-        rows = self.spark.read.schema(schema_of(table)).parquet(self._whole_path(table))
+        rows = self.unchecked(table)
         required = [name for name in COLUMNS[table] if name not in OPTIONAL_COLUMNS.get(table, ())]
         if gap := next(missing_columns(rows, required), None):
             raise ValueError(f"Source table {table!r} at {gap.file} lacks the columns {gap.columns}")
-        return without_nan(rows, table)
+        return rows
 
     def _whole_path(self, table: str) -> str:
         path = self.locate(table)
