@@ -1,6 +1,8 @@
 """The insults in this file are nonsense words, made up for the test."""
 
+import math
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -46,6 +48,45 @@ def test_maximal_segments_match_their_definition(scores):
     assert maximal_segments(np.array(scores, float)) == segments_by_definition(scores, 0, len(scores))
 
 
+def test_log_odds_calibration_and_scores_equal_plain_python(spark):
+    texts = {i: text_of(i) + " blerg" * (i % 41 == 1) for i in range(200)}
+    toxic = {i: i % 5 == 0 or i == 7 for i in texts}
+    docs = documents(spark, texts.items())
+    fitted = learn_toxicity(docs, local_frame(spark, [(i, int(mark)) for i, mark in toxic.items()], LABELS))
+
+    def stem(word: str) -> str:
+        return word[:5] + "*" * (len(word) >= 5)
+
+    holding = Counter((toxic[i], f) for i, text in texts.items() for f in {*text.split(), *map(stem, text.split())})
+    totals = Counter(mark for mark, _ in holding.elements())
+    shares = {mark: total / totals.total() for mark, total in totals.items()}
+    markers = {}
+    for _, token in holding:
+        counts = {mark: holding[mark, token] for mark in shares}
+        surprise = sum(n * math.log(n / shares[mark] / sum(counts.values())) for mark, n in counts.items() if n)
+        odds = math.log((counts[True] / shares[True] + 2) / (counts[False] / shares[False] + 2))
+        if odds >= 1 and 2 * surprise >= 10.83:
+            markers[token] = odds
+    explained = sum(holding[True, token] * (1 - math.exp(-odds)) for token, odds in markers.items())
+    background = math.log(1 - explained / (totals[True] + 2))
+    assert (fitted.lexicon.log_odds, fitted.lexicon.background) == (pytest.approx(markers), pytest.approx(background))
+
+    odds = {i: [markers.get(w, markers.get(stem(w), background)) for w in text.split()] for i, text in texts.items()}
+    segments = {i: [total for *_, total in segments_by_definition(own, 0, len(own))] for i, own in odds.items()}
+    clean = [i for i in texts if not toxic[i]]
+    passing = {level: sum(total >= level for i in clean for total in segments[i]) for level in range(1, 6)}
+    rate = max((n + 1) * math.exp(level) for level, n in passing.items()) / (sum(len(odds[i]) for i in clean) + 1)
+    assert fitted.segment_rate == pytest.approx(rate)
+
+    surplus = {i: sum(math.log1p(math.exp(total) / rate / len(odds[i])) for total in segments[i]) for i in texts}
+    evidence = {i: math.asinh(surplus[i] / 4) for i in texts}
+    scores = {i: 1 / (1 + math.exp(-fitted.slope * evidence[i] - fitted.intercept)) for i in texts}
+    assert {i: row.score for i, row in by_id(score_toxicity(docs, fitted)).items()} == pytest.approx(scores)
+    # The curve is the best one if the errors just balance the ridge.
+    assert sum(toxic[i] - scores[i] for i in texts) == pytest.approx(0.05 * fitted.intercept)
+    assert sum((toxic[i] - scores[i]) * evidence[i] for i in texts) == pytest.approx(0.05 * fitted.slope)
+
+
 def test_copies_of_one_toxic_text_do_not_taint_its_other_words(model):
     assert sorted(marker for marker in model.lexicon.log_odds if not marker.endswith("*")) == sorted(INSULTS)
     assert [word for word in MUCH_COPIED.split() if model.lexicon.scan(word)[1]] == ["zlorp", "quaxx"]

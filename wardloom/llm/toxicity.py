@@ -13,10 +13,11 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardloom.functions.columns import let
+from wardloom.llm.groups import join_groups
 from wardloom.llm.segments import maximal_segments
 from wardloom.llm.texts import WORD, map_texts, whole_text, with_fields
 from wardloom.llm.training import labelled_sample
@@ -65,20 +66,19 @@ class ToxicityModel:
 
 
 def learn_toxicity(
-    docs: DataFrame,
-    labels: DataFrame,
-    max_training_docs: int = 50_000,
-    max_tokens: int = 100_000,
-    prior_count: float = 2.0,
+    docs: DataFrame, labels: DataFrame, max_training_docs: int = 50_000, prior_count: float = 2.0
 ) -> ToxicityModel:
     """Fit the model to ``labels.toxic`` of at most ``max_training_docs`` documents, chosen by a hash of their id.
 
     Each class's token distribution has a Dirichlet prior. Together they add ``prior_count`` occurrences to every
     token, split in proportion to the classes, which shrinks the log-odds of rare tokens towards zero. The lexicon
-    holds the ``max_tokens`` most significant ones. Without labels of both kinds it is empty.
+    holds every significant one. Without labels of both kinds it is empty.
+
+    A null text is an empty one. Repeated rows share one weight, as near copies do. Null labels and rows without id are
+    ignored.
     """
     examples = _weigh_copies(checkpoint(labelled_sample(docs, labels, "toxic", max_training_docs)))
-    lexicon = _learn_lexicon(examples, max_tokens, prior_count)
+    lexicon = _learn_lexicon(examples, prior_count)
     scanned = checkpoint(examples.select("label", "weight", _scan(lexicon).alias("scan")))
     segment_rate = _segment_rate(scanned.where(~F.col("label")))
     evidence = _evidence(F.col("scan"), segment_rate)
@@ -153,17 +153,19 @@ def _weigh_copies(examples: DataFrame) -> DataFrame:
 
     hashes = let(F.regexp_extract_all("text", F.lit(WORD), 0), shingle_hashes)
     sketch = F.slice(F.sort_array(F.array_distinct(hashes)), 1, _SKETCH_SIZE)
-    shared = examples.select("doc_id", F.explode_outer(sketch).alias("hash")).groupBy("doc_id", "hash").count()
+    sketched = examples.select("doc_id", F.explode_outer(sketch).alias("hash")).fillna(0, "hash")
+    shared = checkpoint(sketched.groupBy("doc_id", "hash").count())
+    holders = shared.groupBy("hash").agg(F.sum("count").alias("texts"), F.count("*").alias("group_size"))
     sizes = F.sort_array(F.collect_list("texts"), asc=False)
     weights = (
-        shared.withColumn("texts", F.sum("count").over(Window.partitionBy("hash")))
+        join_groups(shared, checkpoint(holders), "hash")
         .groupBy("doc_id")
         .agg((1 / F.coalesce(F.get(sizes, 1), sizes[0])).cast("decimal(8,7)").alias("weight"))
     )
     return examples.join(F.broadcast(checkpoint(weights)), "doc_id")
 
 
-def _learn_lexicon(examples: DataFrame, max_tokens: int, prior_count: float) -> Lexicon:
+def _learn_lexicon(examples: DataFrame, prior_count: float) -> Lexicon:
     """A token counts once per text, so that one text that repeats a word cannot make it toxic."""
     distinct_tokens = map_texts(_tokens_and_stems, F.col("text"), pa.list_(pa.string()))
     by_class = {"toxic": F.col("label"), "clean": ~F.col("label")}
@@ -183,8 +185,7 @@ def _learn_lexicon(examples: DataFrame, max_tokens: int, prior_count: float) ->
     markers = (
         counts.select("token", toxic.alias("toxic"), log_odds.alias("log_odds"), significance.alias("significance"))
         .where((F.col("log_odds") >= _MIN_LOG_ODDS) & (F.col("significance") >= _MIN_SIGNIFICANCE))
-        .orderBy(F.desc("significance"), "token")
-        .take(max_tokens)
+        .collect()
     )
     excess = math.fsum(row.toxic * -math.expm1(-row.log_odds) for row in markers)
     return Lexicon({row.token: row.log_odds for row in markers}, math.log1p(-excess / (all_toxic + prior_count)))
