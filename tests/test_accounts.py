@@ -1,57 +1,14 @@
-"""The further tables, the hourly panel and the accounts of source rows, worked by hand on made-up records."""
-
-from datetime import datetime
-
-from pyspark.sql import functions as F
+"""Accounts of what the sources hold and of what became of it, worked by hand on made-up records."""
 
 from tests import hospital as h
 from tests.comparison import assert_rows
-from tests.hospital import at, chart, make_sources, utc_at
-from wardloom.analysis.icu_days import icu_days, stay_spans
-from wardloom.analysis.panel import icu_point_in_time_panel
+from tests.hospital import at, chart, make_sources
 from wardloom.discovery.columns import profile_columns
 from wardloom.discovery.search import search_lab_items
 from wardloom.operators.small import local_frame
-from wardloom.plans.outputs import OutputFolder
 from wardloom.quality.reconciliation import reconcile_source_rows
 from wardloom.sources.extracts import extract_lab_events
 from wardloom.sources.staging import Loaded, describe_loaded
-from wardloom.tables.medications import medication_admin_intermittent_table
-
-
-def test_a_dialysis_snapshot_takes_the_first_readable_entry_of_the_lowest_item(spark, tmp_path):
-    variables = {1: "method", 2: "pump_speed", 3: "pump_speed", 4: "fluid_removed", 5: "filter", 6: "bath_flow"}
-    sheet = [
-        {"sheet": "dialysis", "itemid": item, "category": name, "detail": "crrt" if item < 6 else "intermittent"}
-        for item, name in variables.items()
-    ]
-    events = [
-        *[chart(1, " Slow "), chart(3, "90"), chart(2, "off", storetime=at(0)), chart(2, "150")],
-        *[chart(2, "200", storetime=at(1)), chart(2, "1000", storetime=at(1)), chart(4, " -5 "), chart(6, "7")],
-        *[chart(2, "off", at(1)), chart(1, None, at(1)), chart(5, "1", at(1)), chart(3, "0", at(2))],
-    ]
-    items = [{"itemid": item, "linksto": "chartevents"} for item in variables]
-    output = OutputFolder(spark, str(tmp_path))
-    flaws = output.build("crrt_therapy", make_sources(spark, chartevents=events, mapping_rows=sheet, d_items=items))
-    expected = [("1", utc_at(0), " Slow ", 1000.0, None, None, None, -5.0), ("1", utc_at(2), None, 0.0, *[None] * 4)]
-    assert_rows(output.table("crrt_therapy").read(), expected)
-    assert flaws == {"values_not_numbers": 2}
-
-
-def test_single_doses_include_drugs_that_are_mapped_elsewhere(spark):
-    elsewhere = {"sheet": "medications", "itemid": h.SEDATIVE, "category": "dopamine", "decision": "TO MAP, ELSEWHERE"}
-    push = {"itemid": h.SEDATIVE, "starttime": at(1), "amount": 2.0, "ordercategorydescription": "Drug Push"}
-    given = [
-        {**push, "statusdescription": "Paused"},
-        {**push, "statusdescription": "Stopped", "storetime": at(2)},
-        {**push, "amount": float("nan")},
-        {**push, "ordercategorydescription": "drug push"},
-        {"itemid": h.PRESSOR, "starttime": at(1), "amount": -1.0, "ordercategoryname": "05-Med Bolus"},
-    ]
-    sources = make_sources(spark, inputevents=given, mapping_rows=[*h.MAPPINGS, elsewhere])
-    doses = medication_admin_intermittent_table(sources).where("med_group = 'vasoactives'")
-    expected = [("dopamine", 2.0, "Stopped"), ("dopamine", None, None), ("norepinephrine", -1.0, None)]
-    assert_rows(doses.select("med_category", "med_dose", "mar_action_name"), expected)
 
 
 def test_lab_events_are_fetched_by_keyword_by_id_or_by_search(spark):
@@ -66,34 +23,6 @@ def test_lab_events_are_fetched_by_keyword_by_id_or_by_search(spark):
     assert_rows(fetched(items=search_lab_items(spark, sources, "lactate")), [(2, None, "Lactate", "lactate")])
 
 
-def test_the_panel_knows_only_the_past_and_forgets_what_is_stale(spark):
-    events = [
-        *[chart(h.PULSE, "70", at(-3)), chart(h.PULSE, "none", at(0)), chart(h.PULSE, "50", at(0), hadm_id=2)],
-        *[chart(h.PULSE, "80", at(2)), chart(h.PULSE_BY_HAND, "90", at(2)), chart(h.POSITION, "Prone", at(-5000))],
-    ]
-    results = [{"itemid": h.LACTATE, "valuenum": 2.5, "charttime": at(0), "storetime": at(1.5)}]
-    infusions = [
-        {"itemid": h.PRESSOR, "rate": 0.1, "starttime": at(-900), "endtime": at(2), "statusdescription": "Odd"},
-        {"itemid": h.DOPAMINE, "rate": 5.0, "starttime": at(1), "endtime": at(9), "statusdescription": "Stopped"},
-    ]
-    stays = [{"intime": at(0), "outtime": at(2.5)}, {"stay_id": 7, "hadm_id": 3, "intime": at(0)}]
-    sources = make_sources(spark, icustays=stays, chartevents=events, labevents=results, inputevents=infusions)
-    columns = "stay_id icu_hour as_of_dttm heart_rate lactate position_category vasoactive_count".split()
-    expected = [
-        (1, 1, utc_at(1), 70.0, None, "prone", 1),
-        (1, 2, utc_at(2), None, 2.5, "prone", 2),
-        (1, 3, utc_at(3), 90.0, 2.5, "prone", 1),
-        (7, 1, utc_at(1), None, None, None, 0),
-    ]
-    assert_rows(icu_point_in_time_panel(spark, sources).select(*columns), expected)
-
-
-def test_the_days_of_a_stay_with_a_mistyped_end_are_all_made_and_by_several_tasks(spark):
-    days = icu_days(stay_spans(make_sources(spark, icustays=[{"intime": at(0), "outtime": datetime(9999, 1, 10)}])))
-    by_task = [count for _, count in days.groupBy(F.spark_partition_id()).count().collect()]
-    assert sum(by_task) == (datetime(9999, 1, 10) - at(0)).days and max(by_task) < sum(by_task) / 2
-
-
 def test_every_event_of_a_mapped_item_has_its_first_outcome(spark):
     events = [
         *[chart(h.PULSE, "80"), chart(h.PULSE_BY_HAND, "80.0"), chart(h.PULSE, None), chart(h.MISROUTED_SIGN, "1")],

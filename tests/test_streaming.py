@@ -2,6 +2,7 @@
 
 import random
 from datetime import datetime
+from itertools import batched
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -51,6 +52,13 @@ def test_scrambled_deliveries_and_a_crash_change_nothing(spark, awkward_dir, tmp
     assert_rows(restarted().read(str(stored)), expected)
 
 
+def test_a_feed_with_an_incomplete_file_does_not_start(spark, tmp_path):
+    for name, lacking in {"first": [], "second": ["storetime"]}.items():
+        pq.write_table(h.to_arrow("labevents", [{}]).drop_columns(lacking), tmp_path / f"{name}.parquet")
+    with pytest.raises(ValueError, match=r"second.parquet lacks the columns \['storetime'\]"):
+        read_feed(spark, "labevents", str(tmp_path))
+
+
 def test_a_running_stream_follows_its_feed(spark, tmp_path):
     def arrives(name: str, *events: dict) -> None:
         pq.write_table(h.to_arrow("chartevents", list(events)), tmp_path / name)
@@ -95,7 +103,8 @@ def test_a_long_history_is_held_once_and_an_endless_session_matches_all_of_it(sp
     feeds = {table: read_feed(spark, table, str(tmp_path / table)) for table in order}
     live, stored = live_crrt_matches(make_sources(spark).with_frames(**feeds)), str(tmp_path / "stored")
     for table in order:
-        pq.write_table(h.to_arrow(table, arrivals[table]), tmp_path / table / "first.parquet")
+        for number, rows in enumerate(batched(arrivals[table], 3_500)):
+            pq.write_table(h.to_arrow(table, rows), tmp_path / table / f"{number}.parquet")
         (query := live.start(stored, state_partitions=2)).awaitTermination()
     assert_rows(live.read(stored).select("charttime"), [(event["charttime"],) for event in arrivals["chartevents"]])
     assert sum(state["numRowsTotal"] for state in query.lastProgress["stateOperators"]) < 25_000

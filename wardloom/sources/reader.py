@@ -112,13 +112,7 @@ class Sources:
         return Vocabulary(lambda: self[MAPPING_TABLE], lambda: self.dictionary, self._max_local_vocabulary)
 
     def _read(self, table: str) -> DataFrame:
-        if table not in COLUMNS:
-            return self.with_all_columns(table)
-        rows = self.unchecked(table)
-        required = [name for name in COLUMNS[table] if name not in OPTIONAL_COLUMNS.get(table, ())]
-        if gap := next(missing_columns(rows, required), None):
-            raise ValueError(f"Source table {table!r} at {gap.file} lacks the columns {gap.columns}")
-        return rows
+        return require_columns(self.unchecked(table), table) if table in COLUMNS else self.with_all_columns(table)
 
     def _whole_path(self, table: str) -> str:
         path = self.locate(table)
@@ -135,6 +129,14 @@ class Sources:
         return [f"{self._folder}{subfolder}/{table}.parquet" for subfolder in subfolders if self._folder]
 
 
+def require_columns(rows: DataFrame, table: str) -> DataFrame:
+    """The same rows, unless one of their files lacks a column that the source table must have."""
+    required = [name for name in COLUMNS[table] if name not in OPTIONAL_COLUMNS.get(table, ())]
+    if gap := next(missing_columns(rows, required), None):
+        raise ValueError(f"Source table {table!r} at {gap.file} lacks the columns {gap.columns}")
+    return rows
+
+
 def without_nan(rows: DataFrame, table: str) -> DataFrame:
     """Sources write NaN for a missing number, which Spark would rank above every other number."""
     doubles = [name for name, kind in COLUMNS[table].items() if kind == "double"]

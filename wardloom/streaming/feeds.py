@@ -3,23 +3,30 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass
 from functools import partial
 from threading import Lock
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from wardloom.sources.catalog import schema_of
-from wardloom.sources.reader import without_nan
+from wardloom.sources.reader import require_columns, without_nan
 from wardloom.sources.stored_table import StoredTable
 
 _SETTINGS_LOCK = Lock()
 
 
 def read_feed(spark: SparkSession, table: str, folder: str, max_files_per_batch: int | None = None) -> DataFrame:
-    """The Parquet files that arrive in a folder, as a stream with a source table's declared schema."""
+    """The Parquet files that arrive in a folder, as a stream with a source table's declared schema.
+
+    The files that are there now are checked for missing columns. Those that arrive later are at the next start.
+    """
+    # A pattern that matches nothing yet is an error only for a batch.
+    with suppress(AnalysisException):
+        require_columns(spark.read.schema(schema_of(table)).parquet(folder), table)
     reader = spark.readStream.schema(schema_of(table))
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
