@@ -10,9 +10,10 @@ where it is read. The others stay in a table, to which the remaining words are j
 from __future__ import annotations
 
 import math
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 
 from wardloom.functions.columns import constant_array, let
 from wardloom.llm.groups import join_lookup, join_salted, whole_row
-from wardloom.llm.texts import map_texts, whole_text, with_fields
+from wardloom.llm.texts import map_slices, map_texts, slices, whole_text, with_fields
 from wardloom.operators.joins import join_summary
 from wardloom.operators.small import collect_if_small
 from wardloom.scratch import spool, spooled
@@ -33,13 +34,16 @@ UNDETERMINED = "und"
 MAX_LANGUAGES = 500
 
 _WORD = regex.compile(r"\p{L}[\p{L}\p{M}]*+")
+_ASCII_SIGNS_TO_SPACES = bytes(byte if byte > 0x7F or chr(byte).isalpha() else 0x20 for byte in range(256))
 # Any language may quote a word at this share of its frequency at home, so a foreign passage weighs by its length.
 _LOAN_RATE = 0.03
 # Logarithms are held as whole numbers of so many points to the unit, whose sums do not depend on how they are split.
 _POINTS = 1 << 20
 # A longer word stays in the table however frequent it is, which bounds the bytes that tasks carry.
 _MAX_CARRIED_LENGTH = 64
-_MAX_COUNTS_IN_A_TASK = 300_000
+_MAX_COUNTS_IN_A_TASK = 1_000_000
+_UNSEEN_WORDS_PER_TASK = 50_000
+_SLICE_BYTES = 4 << 20
 _BINS_PER_DOUBLING = 64
 
 _PREDICTION = pa.struct([("lang_pred", pa.string()), ("score", pa.float64())])
@@ -73,26 +77,17 @@ class LanguageModel:
 
         This needs no Spark, and so goes without the ``remainder``.
         """
-        n_words, points, others = self.tally(text)
-        if not n_words or not self.languages:
+        counts = Counter(_spaced_words(text).split())
+        if not counts or not self.languages:
             return UNDETERMINED, 0.0
-        for word, count in others:
-            if rows := self._back_off(word):
+        known = {self.words[word]: count for word, count in counts.items() if word in self.words}
+        points = np.array(list(known.values()), np.int64) @ self.points[list(known)]
+        for word, count in counts.items():
+            if word not in self.words and (rows := self._back_off(word)):
                 points += count * (self.points[rows].sum(axis=0) // len(rows))
-        odds = np.exp((points - points.max()) / _POINTS / math.sqrt(n_words))
+        odds = np.exp((points - points.max()) / _POINTS / math.sqrt(counts.total()))
         return self.languages[points.argmax()], float(1 / odds.sum())
 
-    def tally(self, text: str) -> tuple[int, np.ndarray, list[tuple[str, int]]]:
-        """The number of words, the points of those in ``words``, and the others with their counts."""
-        counts, rows, repeats, others = Counter(_words(text)), [], [], []
-        for word, count in counts.items():
-            if (row := self.words.get(word)) is None:
-                others.append((word, count))
-            else:
-                rows.append(row)
-                repeats.append(count)
-        return counts.total(), np.array(repeats, np.int64) @ self.points[rows], others
-
     def _back_off(self, word: str) -> list[int]:
         padded, known = f" {word} ", self.grams
         for n in range(min(self.longest_gram, len(padded)), 0, -1):
@@ -118,7 +113,8 @@ def learn_languages(
             raise ValueError(f"The column lang has more than {MAX_LANGUAGES} values, so it cannot be a language.")
         languages = tuple(sorted(row.lang for row in found))
         all_words = _weigh(word_counts.withColumn("order", F.lit(0)), languages, _LOAN_RATE)
-        occurrences = word_counts.withColumn("feature", _each_gram(F.col("feature"), longest_gram))
+        of_each_order = (_grams(F.col("feature"), order + 1) for order in range(longest_gram))
+        occurrences = word_counts.withColumn("feature", F.explode(F.concat(*of_each_order)))
         with spooled(occurrences.groupBy("lang", "feature").agg(F.sum("n").alias("n"))) as (gram_counts, _):
             all_grams = _weigh(gram_counts.withColumn("order", F.length("feature")), languages, loan_rate=0)
 
@@ -143,9 +139,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     if model.remainder is None:
         return with_fields(docs, map_texts(model.identify, whole_text(), _PREDICTION))
 
-    carried = replace(model, grams={}, points=model.points[: len(model.words)], remainder=None)
+    tally = partial(_tally, pa.array(list(model.words), pa.string()), model.points[: len(model.words)])
     key = F.struct("doc_id", F.xxhash64(whole_text()).alias("content")).alias("key")
-    read = docs.select(key, map_texts(carried.tally, whole_text(), _TALLY).alias("tally"))
+    read = docs.select(key, map_slices(tally, whole_text(), _TALLY, _SLICE_BYTES).alias("tally"))
     tallies = spool(read.select("key", F.monotonically_increasing_id().alias("number"), "tally.*"))
     earned = (
         _points_of_others(tallies, model)
@@ -175,22 +171,28 @@ def _points_of_others(tallies: DataFrame, model: LanguageModel) -> DataFrame:
     rare_words = model.remainder.words.select("feature", "language", "points")
     looked_up = join_salted(others, rare_words, "feature", salt_by="number", how="left", sizes=glimpse)
     unseen_word = F.when(F.isnull("language"), F.col("feature")).alias("word")
-    settled = spool(looked_up.select("number", "n", "language", "points", unseen_word))
-
-    unseen = settled.where(F.isnotnull("word")).select("number", "n", "word").repartition("number", "word")
-    grams = unseen.withColumn("feature", _each_gram(F.col("word"), model.longest_gram))
-    of_word = Window.partitionBy("number", "word")
-    backed_off = (
-        join_lookup(grams, model.remainder.grams, "feature", salt_by="number")
-        .groupBy("number", "word", "n", F.length("feature").alias("order"), "language")
+    steps = [spool(looked_up.select("number", "n", "language", "points", unseen_word))]
+    for order in range(model.longest_gram, 0, -1):
+        unseen = steps[-1].where(F.isnotnull("word")).select("number", "n", "word")
+        if not (n_tasks := math.ceil(unseen.count() / _UNSEEN_WORDS_PER_TASK)):
+            break
+        steps.append(spool(_points_of_grams(unseen.repartition(n_tasks, "number", "word"), model.remainder, order)))
+    settled = reduce(DataFrame.union, steps).where(F.isnotnull("language"))
+    return settled.selectExpr("number", "language", "bigint(n) * points AS points")
+
+
+def _points_of_grams(unseen: DataFrame, remainder: Remainder, order: int) -> DataFrame:
+    """The mean points of each word's known n-grams of one order. A ``word`` is passed on if it has none."""
+    grams = unseen.withColumn("feature", F.explode_outer(_grams(F.col("word"), order)))
+    known = remainder.grams.where(F.length("feature") == order)
+    return (
+        join_lookup(grams, known, "feature", salt_by="number", how="left")
+        .groupBy("number", "word", "n", "language")
         .agg(F.sum("points").alias("points"), F.count_if("is_home").alias("n_grams"))
-        .withColumn("longest", F.max("order").over(of_word))
-        .where("order = longest")
-        .withColumn("n_grams", F.sum("n_grams").over(of_word))
-        .withColumn("points", F.expr("points DIV n_grams"))
+        .withColumn("n_grams", F.sum("n_grams").over(Window.partitionBy("number", "word")))
+        .where("language IS NOT NULL OR n_grams = 0")
+        .selectExpr("number", "n", "language", "points DIV n_grams AS points", "if(n_grams = 0, word, NULL) AS word")
     )
-    both = settled.where(F.isnull("word")).unionByName(backed_off.select(*settled.columns))
-    return both.selectExpr("number", "language", "bigint(n) * points AS points")
 
 
 def _predict(points: Column, languages: tuple[str, ...]) -> Column:
@@ -204,33 +206,69 @@ def _predict(points: Column, languages: tuple[str, ...]) -> Column:
     return F.when(F.col("n_words") > 0, let(F.array_max(points), given_best)).otherwise(undetermined)
 
 
-def _words(text: str) -> list[str]:
-    return _WORD.findall(text.lower())
+def _spaced_words(text: str) -> str:
+    """A text's words in lower case, with spaces between them. Most texts need no pattern for that."""
+    spaced = text.lower().encode().translate(_ASCII_SIGNS_TO_SPACES).decode()
+    return spaced if spaced.replace(" ", "").isalpha() else " ".join(_WORD.findall(spaced))
+
+
+def _words_of(texts: pa.Array) -> tuple[np.ndarray, pa.DictionaryArray]:
+    """Every word of the texts, beside the place of its text among them."""
+    parts = pc.ascii_split_whitespace(pa.array([*map(_spaced_words, texts.to_pylist())], pa.string()))
+    is_word = pc.not_equal(parts.flatten(), "")
+    return parts.value_parent_indices().filter(is_word).to_numpy(), parts.flatten().filter(is_word).dictionary_encode()
+
+
+def _count_by(groups: np.ndarray, words: pa.DictionaryArray) -> tuple[np.ndarray, pa.Array, np.ndarray]:
+    """Each pair of group and word with its count, in the order of the groups."""
+    pairs, counts = np.unique(groups * len(words.dictionary) + words.indices.to_numpy(), return_counts=True)
+    distinct_groups, numbers = np.divmod(pairs, len(words.dictionary))
+    return distinct_groups, words.dictionary.take(numbers), counts
+
+
+def _tally(carried: pa.Array, points: np.ndarray, texts: pa.Array) -> pa.StructArray:
+    """For each text its number of words, the points of the ``carried`` ones, and the others with their counts."""
+    owners, words = _words_of(texts)
+    rows = pc.index_in(words.dictionary, carried).fill_null(-1).take(words.indices).to_numpy()
+    known_owners, known_rows, bounds = owners[rows >= 0], rows[rows >= 0], np.arange(len(texts) + 1)
+    sums = np.column_stack([np.bincount(known_owners, column[known_rows], len(texts)) for column in points.T])
+    other_owners, features, counts = _count_by(owners[rows < 0], words.filter(rows < 0))
+    others = pa.StructArray.from_arrays([features, counts.astype(np.int32)], fields=list(_OTHER_WORD))
+    columns = [
+        np.bincount(owners, minlength=len(texts)),
+        pa.ListArray.from_arrays(bounds * points.shape[1], sums.astype(np.int64).ravel()),
+        pa.ListArray.from_arrays(np.searchsorted(other_owners, bounds), others),
+    ]
+    return pa.StructArray.from_arrays(columns, fields=list(_TALLY))
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Sum within the task, so that a frequent word is shuffled once and not once per occurrence."""
-    counts: dict[str, Counter] = defaultdict(Counter)
+    held: list[pa.Table] = []
 
-    def drain() -> Iterator[pa.RecordBatch]:
-        while counts:
-            lang, words = counts.popitem()
-            if words:
-                yield pa.record_batch({"lang": [lang] * len(words), "feature": list(words), "n": list(words.values())})
+    def drain() -> list[pa.RecordBatch]:
+        summed = pa.concat_tables(held).group_by(["lang", "feature"], use_threads=False).aggregate([("n", "sum")])
+        held.clear()
+        return summed.rename_columns({"n_sum": "n"}).to_batches()
 
     for batch in batches:
-        for lang, text in zip(batch["lang"].to_pylist(), batch["text"], strict=True):
-            counts[lang].update(_words(text.as_py()))
-            if sum(map(len, counts.values())) > _MAX_COUNTS_IN_A_TASK:
+        languages = batch["lang"].dictionary_encode()
+        remaining = languages.indices.to_numpy().astype(np.int64)
+        for texts in slices(batch["text"], _SLICE_BYTES):
+            owners, words = _words_of(texts)
+            numbers, features, counts = _count_by(remaining[owners], words)
+            held.append(pa.table({"lang": languages.dictionary.take(numbers), "feature": features, "n": counts}))
+            remaining = remaining[len(texts) :]
+            if sum(map(len, held)) > _MAX_COUNTS_IN_A_TASK:
                 yield from drain()
-    yield from drain()
+    if held:
+        yield from drain()
 
 
-def _each_gram(word: Column, longest_gram: int) -> Column:
-    """A row for each letter of a word, and for each longer n-gram of it between two spaces."""
+def _grams(word: Column, order: int) -> Column:
+    """The letters of a word, or for a higher order the n-grams of the word between two spaces."""
     padded = F.concat(F.lit(" "), word, F.lit(" "))
-    longer = (F.regexp_extract_all(padded, F.lit(f"(?=({'.' * n})).")) for n in range(2, longest_gram + 1))
-    return F.explode(F.concat(F.split(word, ""), *longer))
+    return F.regexp_extract_all(padded, F.lit(f"(?=({'.' * order})).")) if order > 1 else F.split(word, "")
 
 
 def _weigh(counts: DataFrame, languages: tuple[str, ...], loan_rate: float) -> DataFrame:
