@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from wardloom.llm import golay
 from wardloom.llm.components import connected_components, local_components
-from wardloom.llm.groups import join_groups, join_salted, keep_chosen
+from wardloom.llm.groups import drop_unchosen, join_groups, join_lookup, join_salted
 from wardloom.llm.texts import map_texts, whole_text
 from wardloom.scratch import checkpoint
 
@@ -65,9 +65,10 @@ def drop_near_copies(
     """
     identity = F.struct(F.isnull("doc_id").alias("nameless"), "doc_id", F.xxhash64(whole_text()).alias("content"))
     fingerprint = simhash(whole_text(), shingle_words)
-    members = docs.select(identity.alias("identity"), fingerprint.alias("fingerprint"))
+    members = checkpoint(docs.select(identity.alias("identity"), fingerprint.alias("fingerprint")))
     classes = _classes(members, F.col("identity"), max_distance, max_bucket)
-    return keep_chosen(docs, identity, classes.groupBy("label").agg(F.min("first")).drop("label"))
+    chosen = classes.groupBy("label").agg(F.min("first")).drop("label")
+    return drop_unchosen(docs, identity, members.select("identity"), chosen)
 
 
 def link_fingerprints(fingerprints: DataFrame, max_distance: int = 3, max_bucket: int = 1024) -> DataFrame:
@@ -124,8 +125,9 @@ def _split_crowded(entries: DataFrame, max_distance: int, max_bucket: int) -> Da
         crowded = checkpoint(sizes.where(F.col("size") > max_bucket).select("key", hands.alias("hands")))
         if crowded.isEmpty():
             break
-        settled.append(entries.join(crowded, "key", "left_anti"))
-        dealt = entries.join(crowded, "key").select("key", "fingerprint", F.explode("hands").alias("hand"))
+        marked = join_lookup(entries, crowded, "key", salt_by="fingerprint", how="left")
+        settled.append(marked.where(F.isnull("hands")).drop("hands"))
+        dealt = marked.select("key", "fingerprint", F.explode("hands").alias("hand"))
         finer = F.xxhash64("key", "hand", F.col("fingerprint").bitwiseAND(F.col("hand")))
         entries = checkpoint(dealt.select(finer.alias("key"), "fingerprint"))
     for part in settled:
