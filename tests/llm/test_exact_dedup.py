@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.llm import brute_force
 from tests.llm.corpus import by_id, documents, prose, with_clashing_columns
+from wardloom.llm import groups
 from wardloom.llm.exact_dedup import drop_exact_copies, find_exact_copies, md5_bytes
 from wardloom.llm.groups import join_groups
 
@@ -34,9 +35,11 @@ def test_only_a_to_z_are_folded_and_the_largest_id_can_stay(spark):
     assert found[6].kept and found[7].kept
 
 
-def test_dropping_leaves_one_unchanged_row_of_each_group(spark):
+@pytest.mark.parametrize(("content_hash", "max_broadcast"), [(md5_bytes, 100), (md5_bytes, 0), (colliding_hash, 100)])
+def test_dropping_leaves_one_unchanged_row_of_each_group(spark, monkeypatch, content_hash, max_broadcast):
+    monkeypatch.setattr(groups, "MAX_BROADCAST_ROWS", max_broadcast)
     docs = with_clashing_columns(documents(spark, ROWS))
-    kept = drop_exact_copies(docs, keep="largest", ignore_case=True)
+    kept = drop_exact_copies(docs, keep="largest", ignore_case=True, content_hash=content_hash)
     assert kept.dtypes == docs.dtypes
     assert Counter(row.doc_id for row in kept.collect()) == Counter([3, 5, 6, 7, None, 8, 9])
 

@@ -1,7 +1,8 @@
 """Finding documents with identical content by a 128-bit hash, confirmed byte by byte.
 
-Rows are grouped by hash and then by the bytes themselves. That is an aggregation, so copies collapse where they are
-read and a text crosses the network once per task, however many copies it has.
+Rows are counted by hash, and those whose hash repeats are grouped by the bytes themselves. That is an aggregation, so
+copies collapse where they are read and a text crosses the network once per task, however many copies it has. All other
+texts stay where they are, unless the repeated hashes are too many to broadcast.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardloom.llm.groups import join_groups, row_order, whole_row
+from wardloom.llm.groups import join_groups, row_order, set_aside, whole_row
 from wardloom.llm.texts import fold_case, whole_text
 from wardloom.scratch import checkpoint
 
@@ -36,24 +37,30 @@ def find_exact_copies(
     stays only if no row of its group has one. Texts that differ are never grouped, whatever ``content_hash`` does.
     """
     content = _content(ignore_case)
-    groups, key = _verified_groups(docs, content, keep, content_hash)
-    members = join_groups(docs.select("doc_id", key.alias("key")), groups, "key")
-    kept = F.col("doc_id").eqNullSafe(F.col("keep_id"))
-    return members.select("doc_id", "keep_id", "group_size", kept.alias("kept"), "text_sha256")
+
+    def group_by(key: Column) -> tuple[DataFrame, DataFrame]:
+        members = checkpoint(docs.select("doc_id", key.alias("key"), F.sha2(content, 256).alias("text_sha256")))
+        choice = _CHOICES[keep]("doc_id").alias("keep_id")
+        return members, checkpoint(members.groupBy("key").agg(choice, F.count("*").alias("group_size")))
+
+    members, groups = group_by(content_hash(content))
+    if _has_collision(docs, content, content_hash, groups.where("group_size > 1").select("key")):
+        members, groups = group_by(F.concat(content_hash(content), content))
+    kept = F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept")
+    return join_groups(members, groups, "key").select("doc_id", "keep_id", "group_size", kept, "text_sha256")
 
 
 def drop_exact_copies(
     docs: DataFrame, keep: Keep = "smallest", ignore_case: bool = False, content_hash: Hash = md5_bytes
 ) -> DataFrame:
-    """Exactly one unchanged row of each group of :func:`find_exact_copies`, even if that row was repeated.
-
-    The row travels through the grouping itself, so this takes one scan and one shuffle.
-    """
+    """Exactly one unchanged row of each group of :func:`find_exact_copies`, even if that row was repeated."""
     content = _content(ignore_case)
+    repeated = docs.groupBy(content_hash(content).alias("key")).count().where("count > 1").select("key")
+    unique, suspects = set_aside(docs, content_hash(content), checkpoint(repeated))
     preferred_first = {"smallest": F.col("doc_id"), "largest": F.bitwise_not("doc_id")}[keep]
-    order = F.struct(F.isnull("doc_id"), preferred_first, row_order(docs))
-    return (
-        docs.select(whole_row(docs), content.alias("content"), order.alias("order"))
+    order = F.struct(F.isnull("doc_id"), preferred_first, row_order(suspects))
+    return unique.union(
+        suspects.select(whole_row(suspects), content.alias("content"), order.alias("order"))
         .groupBy(content_hash(F.col("content")), "content")
         .agg(F.min_by("row", "order").alias("row"))
         .select("row.*")
@@ -64,20 +71,8 @@ def _content(ignore_case: bool) -> Column:
     return (fold_case(whole_text()) if ignore_case else whole_text()).cast("binary")
 
 
-def _verified_groups(docs: DataFrame, content: Column, keep: Keep, content_hash: Hash) -> tuple[DataFrame, Column]:
-    """One row per distinct content under a unique ``key``, and the expression that gives a document its key.
-
-    The key is the hash once the comparison of bytes has shown that no two contents share one. If some do, it is the
-    hash followed by the content, which costs a second grouping and a wider join.
-    """
-    by_content = (
-        docs.select("doc_id", content.alias("content"))
-        .groupBy(content_hash(F.col("content")).alias("key"), "content")
-        .agg(_CHOICES[keep]("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-        .withColumn("text_sha256", F.sha2("content", 256))
-    )
-    groups = checkpoint(by_content.drop("content"))
-    if groups.groupBy("key").count().where("count > 1").isEmpty():
-        return groups, content_hash(content)
-    told_apart = by_content.withColumn("key", F.concat("key", "content")).drop("content")
-    return checkpoint(told_apart), F.concat(content_hash(content), content)
+def _has_collision(docs: DataFrame, content: Column, content_hash: Hash, repeated: DataFrame) -> bool:
+    """Whether any two contents under one of the ``repeated`` hashes differ in a byte."""
+    _, suspects = set_aside(docs.select("text"), content_hash(content), repeated)
+    distinct = suspects.select(content.alias("content")).distinct()
+    return not distinct.groupBy(content_hash(F.col("content"))).count().where("count > 1").isEmpty()
