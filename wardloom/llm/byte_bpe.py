@@ -30,9 +30,9 @@ BYTE_OF_CHARACTER = {character: byte for byte, character in CHARACTER_OF_BYTE.it
 # Whether a byte can be the last of a white-space character. There is none above the ideographic space.
 _MAY_END_SPACE = np.isin(np.arange(256), [chr(c).encode()[-1] for c in range(0x3001) if chr(c).isspace()])
 
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 2 << 20
 _BYTES_PER_CALL = 4096
-_REMEMBERED_BYTES = 8 << 20
+_REMEMBERED_BYTES = 2 << 20
 
 _IDS = pa.list_(pa.int32())
 
