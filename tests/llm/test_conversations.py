@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_TEXTS, with_clashing_columns
 from wardloom.llm import conversations
-from wardloom.llm.conversations import FAULTS, audit_repairs, repair_conversations, repaired_turns
+from wardloom.llm.conversations import FAULTS, audit_conversations, audit_repairs, repair_conversations, repaired_turns
 from wardloom.llm.turn_edits import STATES, Costs, Transitions, Trellis, stitch, trace_back
 from wardloom.operators.small import local_frame
 
@@ -45,9 +45,10 @@ def assert_audited_like_brute_force(spark, rows: list[tuple], **options) -> None
     grouped = defaultdict(list)
     for conv_id, *turn in rows:
         grouped[conv_id].append(turn)
-    audits = audit_repairs(repair_conversations(with_clashing_columns(local_frame(spark, rows, TURNS)), **options))
+    table = with_clashing_columns(local_frame(spark, rows, TURNS))
     expected = {conv_id: brute_force.conversation_audit(turns) for conv_id, turns in grouped.items()}
-    assert {row.conv_id: row[1:] for row in audits.collect()} == expected
+    for audits in (audit_repairs(repair_conversations(table, **options)), audit_conversations(table, **options)):
+        assert {row.conv_id: row[1:] for row in audits.collect()} == expected
 
 
 def test_short_conversations_get_the_best_of_all_repairs():
@@ -113,10 +114,12 @@ def test_giant_conversations_are_spread_over_runs_and_repaired_alike(spark, spar
     rows = [*random_turns(None, 150), *monologue, *[(3, 5, "user", "Again!")] * 200, *random_turns(4, 6)]
     assert_audited_like_brute_force(spark, rows, max_held_bytes=6000)
 
-    (spilled,) = (frame for frame in stored if "backpointers" in frame.columns)
-    run_lengths = [row[0] for row in spilled.select(F.length(F.get("backpointers", 0)) / 4).collect()]
-    assert sum(run_lengths) == len(rows) - 6 and max(run_lengths) < 50
+    of_repair, of_audit = (frame for frame in stored if "backpointers" in frame.columns)
+    for spilled in (of_repair, of_audit):
+        run_lengths = [row[0] for row in spilled.select(F.length(F.get("backpointers", 0)) / 4).collect()]
+        assert sum(run_lengths) == len(rows) - 6 and max(run_lengths) < 50
 
 
 def test_an_empty_table(spark):
     assert audit_repairs(repair_conversations(local_frame(spark, [], TURNS))).isEmpty()
+    assert audit_conversations(local_frame(spark, [], TURNS)).isEmpty()

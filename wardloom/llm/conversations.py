@@ -12,7 +12,7 @@ import hashlib
 import math
 from collections import Counter
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 from itertools import batched, groupby
 from operator import attrgetter
 
@@ -28,6 +28,7 @@ from wardloom.operators.small import broadcast_if_small
 from wardloom.scratch import checkpoint
 
 FAULTS = ("blank", "duplicate", "truncated")
+MAX_HELD_BYTES = 32 << 20
 
 _WHITE_SPACE = " \t\n\x0b\x0c\r"
 _LEGAL_NEIGHBOURS = ("su", "ua", "au")
@@ -44,7 +45,7 @@ _MAX_SCRIPT_LENGTH = 4
 _TURN_BYTES = 256
 
 
-def repair_conversations(turns: DataFrame, costs: Costs = Costs(), max_held_bytes: int = 32 << 20) -> DataFrame:
+def repair_conversations(turns: DataFrame, costs: Costs = Costs(), max_held_bytes: int = MAX_HELD_BYTES) -> DataFrame:
     """The cheapest edits of each conversation, one row each. Of equally cheap ones, those whose letters sort first.
 
     ``turns`` has ``conv_id``, an integer ``turn``, ``role`` and ``text``. The result has these as repaired, and
@@ -60,16 +61,7 @@ def repair_conversations(turns: DataFrame, costs: Costs = Costs(), max_held_byte
     conversation. Other columns are dropped. A conversation above ``max_held_bytes`` is never held by one task, which
     changes no result.
     """
-    rows = _prepared(turns)
-    sizes = rows.groupBy("conversation").agg(F.sum(F.octet_length("text") + _TURN_BYTES).alias("bytes"))
-    giants = checkpoint(sizes.where(F.col("bytes") > max_held_bytes))
-    if giant_bytes := giants.agg(F.sum("bytes")).first()[0]:
-        names, n_ranges = broadcast_if_small(giants.select("conversation")), math.ceil(giant_bytes / max_held_bytes)
-        ordinary, giant = (rows.join(names, "conversation", how) for how in ("left_anti", "left_semi"))
-        scripted = _script_whole(ordinary, costs).unionByName(_script_in_ranges(giant, n_ranges, costs))
-    else:
-        scripted = _script_whole(rows, costs)
-    return _with_id_of(turns, _carry_out(scripted, costs))
+    return _with_id_of(turns, reduce(DataFrame.unionByName, _edit_whole_and_giant(turns, costs, max_held_bytes)))
 
 
 def repaired_turns(edits: DataFrame) -> DataFrame:
@@ -84,17 +76,38 @@ def audit_repairs(edits: DataFrame) -> DataFrame:
     ``audit`` has the letters of the edits in order, beside their ``cost``, and ``repaired_sha256`` is the digest of
     the repaired ``role:text`` lines. A digest cannot be split, so a conversation streams through one task here.
     """
-    rows = edits.select(
-        _conversation(), "step", *_turn_number(), "original_role", "fault", "edit", "cost",
-        F.when(F.col("edit") != "D", F.concat_ws(":", "role", "text")).cast("binary").alias("line"),
-    )
+    return _with_id_of(edits, _audit_in_order(_gathered(edits.select("*", _conversation()))))
+
+
+def audit_conversations(turns: DataFrame, costs: Costs = Costs(), max_held_bytes: int = MAX_HELD_BYTES) -> DataFrame:
+    """:func:`audit_repairs` of :func:`repair_conversations`, but only giant conversations are shuffled again."""
+    whole, *giant = _edit_whole_and_giant(turns, costs, max_held_bytes)
+    return _with_id_of(turns, reduce(DataFrame.union, map(_audit_in_order, [whole, *map(_gathered, giant)])))
+
+
+def _edit_whole_and_giant(turns: DataFrame, costs: Costs, max_held_bytes: int) -> list[DataFrame]:
+    """The edits of the ordinary conversations, each together and in order, and those of the giants if there are any."""
+    rows = _prepared(turns)
+    sizes = rows.groupBy("conversation").agg(F.sum(F.octet_length("text") + _TURN_BYTES).alias("bytes"))
+    giants = checkpoint(sizes.where(F.col("bytes") > max_held_bytes))
+    if giant_bytes := giants.agg(F.sum("bytes")).first()[0]:
+        names, n_ranges = broadcast_if_small(giants.select("conversation")), math.ceil(giant_bytes / max_held_bytes)
+        ordinary, giant = (rows.join(names, "conversation", how) for how in ("left_anti", "left_semi"))
+        scripted = [_script_whole(ordinary, costs), _script_in_ranges(giant, n_ranges, costs)]
+    else:
+        scripted = [_script_whole(rows, costs)]
+    return [_carry_out(part, costs) for part in scripted]
+
+
+def _gathered(edits: DataFrame) -> DataFrame:
+    return edits.repartition("conversation").sortWithinPartitions("conversation", "step")
+
+
+def _audit_in_order(edits: DataFrame) -> DataFrame:
+    line = F.when(F.col("edit") != "D", F.concat_ws(":", "role", "text")).cast("binary").alias("line")
+    rows = edits.select("conversation", *_turn_number(), "original_role", "fault", "edit", "cost", line)
     counts = ", ".join(f"{name} long" for name in ("gaps", *FAULTS, "illegal", "cost"))
-    audits = (
-        rows.repartition("conversation")
-        .sortWithinPartitions("conversation", "step")
-        .mapInPandas(_audit_each, f"conversation string, {counts}, audit string, repaired_sha256 string")
-    )
-    return _with_id_of(edits, audits)
+    return rows.mapInPandas(_audit_each, f"conversation string, {counts}, audit string, repaired_sha256 string")
 
 
 def _conversation() -> Column:
