@@ -143,6 +143,8 @@ def encode_texts(docs: DataFrame, vocabulary: ByteBpe, offsets: bool = False, ro
             columns += vocabulary.offsets(ids)
         if round_trip:
             columns += [vocabulary.decode(ids)]
+        # Arrow would otherwise keep the working memory, even while the worker goes on to other stages.
+        pa.default_memory_pool().release_unused()
         return pa.StructArray.from_arrays(columns, fields=fields)
 
     return with_fields(docs, map_slices(encode, whole_text(), pa.struct(fields), _SLICE_BYTES))
