@@ -93,6 +93,16 @@ def test_tied_positions_go_by_a_hash_and_positions_can_be_kept(spark):
         assert mix(arranged, even, position_column="due").collect() == [(*row, 0.5) for row in by_hash]
 
 
+@pytest.mark.parametrize("shared_id", [7, None])
+def test_the_repeats_of_one_row_are_spread_over_the_run_whatever_the_partitioning(spark, shared_id):
+    rows = [(shared_id, "again", "a")] * 400 + [(i, "other", "a") for i in range(100, 900)]
+    docs, even = documents(spark, rows, "source string"), schedules(spark, {"a": [1.0]})
+    texts = [row.text for row in mix(docs, even).collect()]
+    assert Counter(texts) == {"again": 400, "other": 800}
+    assert all(70 <= texts[first : first + 300].count("again") <= 130 for first in range(0, 1200, 300))
+    assert [row.text for row in mix(docs.repartition(7), even).collect()] == texts
+
+
 def test_positions_invert_the_integral_of_each_schedule(spark):
     shapes = {"rising": [0.0, 2.0], "flat": [1.0], "late": [0.0, 0.0, 4.0], "early": [4.0, 0.0, 0.0]}
     inverses = {

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardloom.functions.columns import let
-from wardloom.llm.groups import row_order, whole_row
+from wardloom.llm.groups import number_repeats, row_order, whole_row
 from wardloom.llm.texts import count_words, whole_text
 from wardloom.operators.small import broadcast_if_small
 from wardloom.scratch import checkpoint
@@ -57,12 +57,13 @@ def plan_mix(docs: DataFrame, schedules: DataFrame, budget: Budget = Budget(), s
     Null is a source like any other, and a source without schedule gets nothing. What a source cannot supply within
     ``budget.max_epochs`` is shared out among the others by weight. Documents are taken whole, so a source misses its
     target by at most half a document. Texts without words are not taken. Repeated rows and rows without id are
-    separate documents. The result depends on ``seed`` and the rows, not on their order or partitioning.
+    separate documents, shuffled like any others. The result depends on ``seed`` and the rows, not on their order or
+    partitioning.
     """
     placed = _place(checkpoint(_sized(docs, F.struct("doc_id", "source").alias("row"), seed)), schedules, budget)
-    taken = F.col("size") * F.size("positions")
-    plan = checkpoint(placed.select("row.*", "size", "source_size", "target", taken.alias("taken"), "positions"))
-    return plan.orderBy(F.get("positions", 0).asc_nulls_last(), "doc_id")
+    taken = (F.col("size") * F.size("positions")).alias("taken")
+    plan = checkpoint(placed.select("row.*", "size", "source_size", "target", taken, "positions", "tie"))
+    return plan.orderBy(F.get("positions", 0).asc_nulls_last(), "tie").drop("tie")
 
 
 def mix(
@@ -107,18 +108,21 @@ def with_training_order(mixed: DataFrame) -> DataFrame:
 def _sized(docs: DataFrame, row: Column, seed: int) -> DataFrame:
     """``row`` with its size, its ``lot`` in its source's shuffled order, and the ``stretch`` of that order it is in.
 
-    The stretches number about the square root of the rows, so that both they and the rows of each are few.
+    The stretches number about the square root of the rows, so that both they and the rows of each are few. Where ids do
+    not tell rows apart, each repeat draws a lot of its own, so that the repeats crowd neither a stretch nor a moment.
     """
-    n_stretches = math.isqrt(docs.count()) + 1
-    lot = F.xxhash64(F.lit(seed), "doc_id", whole_text())
-    stretch = F.struct(F.struct("source").alias("origin"), F.floor(lot / 2.0**64 * n_stretches).alias("number"))
-    return docs.select(
+    n_rows, n_ids = docs.agg(F.count("*"), F.count_distinct("doc_id")).first()
+    drawn = docs.select(
         row,
-        stretch.alias("stretch"),
-        lot.alias("lot"),
+        F.struct("source").alias("origin"),
+        F.xxhash64(F.lit(seed), "doc_id", whole_text()).alias("lot"),
         row_order(docs).alias("tie"),
         count_words(whole_text()).alias("size"),
     )
+    if n_ids < n_rows:
+        drawn = number_repeats(drawn, "tie").withColumn("lot", F.xxhash64("lot", "tie", "repeat"))
+    stretch = F.struct("origin", F.floor(F.col("lot") / 2.0**64 * (math.isqrt(n_rows) + 1)).alias("number"))
+    return drawn.select("row", stretch.alias("stretch"), "lot", "tie", "size")
 
 
 def _place(sized: DataFrame, schedules: DataFrame, budget: Budget) -> DataFrame:

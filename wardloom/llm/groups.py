@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardloom.scratch import checkpoint
@@ -26,6 +26,19 @@ def row_order(docs: DataFrame) -> Column:
     return F.xxhash64(*hashable)
 
 
+def number_repeats(rows: DataFrame, key: str) -> DataFrame:
+    """``rows`` with a ``repeat`` that counts from zero among those of one ``key``, which must not be null.
+
+    No window spans a key: a row's number is its place in its partition plus the key's rows in earlier partitions. The
+    rows are stored first, so that a task that is run again finds the same partitions.
+    """
+    stored = checkpoint(rows.withColumn("part", F.spark_partition_id()))
+    earlier = F.sum("count").over(Window.partitionBy(key).orderBy("part")) - F.col("count")
+    parts = stored.groupBy(key, "part").count().select(key, "part", earlier.alias("earlier"))
+    place = F.row_number().over(Window.partitionBy(key, "part").orderBy(key)) - 1
+    return stored.join(parts, [key, "part"]).select(*rows.columns, (F.col("earlier") + place).alias("repeat"))
+
+
 def join_groups(members: DataFrame, groups: DataFrame, key: str) -> DataFrame:
     """Each member beside the row of its group. Members have a ``doc_id``, and groups their ``group_size``.
 
