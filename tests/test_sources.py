@@ -1,6 +1,7 @@
 """Finding, reading and staging tables."""
 
 import gzip
+import json
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -264,6 +265,18 @@ def test_staging_skips_finished_tables_and_redoes_broken_ones(spark, tmp_path):
     assert actions(overwrite=True) == [("patients", "staged", 1), ("caregivers", "staged", 2)]
 
 
+@pytest.mark.parametrize("in_one_list", [False, True])
+def test_staging_redoes_a_table_that_was_stopped_while_it_was_switched_in(spark, tmp_path, in_one_list):
+    csv_dir, staged = deliver(tmp_path, "hosp/patients.csv.gz", "subject_id,gender\n1,F\n2,\n"), tmp_path / "staged"
+    draft, table = f"{staged}/_drafts/patients.parquet", f"{staged}/patients.parquet"
+    arriving = [(f"{draft}-stopped", table)]
+    files.write_text(spark, f"{draft}-journal", json.dumps(arriving if in_one_list else [[], arriving]) + "\n")
+    # This broken file is made up for the test.
+    files.write_text(spark, f"{table}/part-0.parquet", "PAR1")
+    for action in ("staged", "skipped"):
+        assert_rows(stage_tables(spark, csv_dir, str(staged)), [("patients", "hosp", action, 2, 1)])
+
+
 def test_mapping_files_keep_their_order_and_their_oddities(spark, tmp_path):
     (tmp_path / "vitals.csv").write_text(
         'category,itemid,note,category\nsbp,7.0,"two\nlines, ""quoted""",x\n dbp ,7,,x\n,,,x\n,reviewed in May\n'
