@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from tests.comparison import assert_matches_sql, assert_rows
 from tests.test_plans import plan_of
 from wardloom.operators import spreading
+from wardloom.operators.compare import diff_rows
 from wardloom.operators.lookup import JoinLookup
 from wardloom.plans.versions import describe_history
 from wardloom.scratch import spool
@@ -56,3 +57,11 @@ def test_rows_are_not_shuffled_to_meet_more_keys_than_can_be_listed(spark, spark
     flagged = units.flag(units.restrict(spark.range(200).selectExpr("id DIV 2 AS unit"), "unit"), "unit", "is_unit")
     assert "hashpartitioning" not in plan_of(flagged)
     assert_rows(flagged, [(unit, True) for unit in range(0, 100, 2)] * 2)
+
+
+def test_large_versions_are_compared_in_many_tasks(spark, small_tasks):
+    old, new = (spool(spark.range(*ids).selectExpr("nullif(id DIV 2, 0) AS n")) for ids in [(0, 900), (1, 901)])
+    small_tasks(old)
+    changes = diff_rows(old, new)
+    assert is_spread(changes)
+    assert_rows(changes, [(None, 2, 1, "removed"), (450, 0, 1, "added")])
