@@ -3,16 +3,22 @@
 import re
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
 from tests.comparison import assert_matches_sql, assert_rows
+from tests.observation import stamps
 from tests.test_plans import plan_of
 from wardloom.operators import spreading
 from wardloom.operators.compare import diff_rows
 from wardloom.operators.lookup import JoinLookup
+from wardloom.plans.outputs import OutputFolder
 from wardloom.plans.versions import describe_history
 from wardloom.scratch import spool
+from wardloom.sources import clustering
+from wardloom.sources.reader import Sources
+from wardloom.tables import sql as table_sql
 
 
 @pytest.fixture
@@ -65,3 +71,21 @@ def test_large_versions_are_compared_in_many_tasks(spark, small_tasks):
     changes = diff_rows(old, new)
     assert is_spread(changes)
     assert_rows(changes, [(None, 2, 1, "removed"), (450, 0, 1, "added")])
+
+
+@pytest.fixture
+def small_sorts(monkeypatch):
+    """Leaves a sort room for fewer than 4,000 rows of any table."""
+    monkeypatch.setattr(clustering, "SORT_BYTES", 250_000)
+
+
+def is_sorted_in_small_parts(path: str | Path) -> bool:
+    sizes = [pq.read_metadata(file).num_rows for file in stamps(Path(path))]
+    return max(sizes) < 5_000 < sum(sizes)
+
+
+def test_vitals_are_sorted_by_their_size_in_memory(spark, sample_dir, tmp_path, small_sorts):
+    output = OutputFolder(spark, str(tmp_path), file_bytes=100_000)
+    output.build("vitals", Sources(spark, sample_dir))
+    assert is_sorted_in_small_parts(output.table("vitals").path)
+    assert_matches_sql(output.table("vitals").read(), table_sql.VITALS, sample_dir)

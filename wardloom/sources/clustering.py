@@ -14,6 +14,12 @@ from wardloom.operators.key_ranges import KeyRanges, has_ranges
 
 FILE_BYTES = 128 << 20
 
+# How much memory the rows of one file may take, since one task sorts them.
+SORT_BYTES = 192 << 20
+
+# What a sort holds for each row besides its fields: a header, its place, and pointers to it.
+_ROW_OVERHEAD = 48
+
 _PLACE = "_place_in_file"
 
 
@@ -32,7 +38,10 @@ class FileBounds:
         """Read one column of some files. A row per file is no more than the driver holds of any table that it lists."""
         if not has_ranges(stored, column):
             return cls()
-        by_file = stored.groupBy("_metadata.file_name").agg(F.min(column), F.max(column), F.bool_or(F.isnull(column)))
+        # Spark sorts all rows to find the smallest text of a group, so each key is first reduced to one row per file.
+        counted = stored.groupBy("_metadata.file_name", F.col(column).alias("key")).count()
+        has_null = F.expr("sum(if(key IS NULL, count, 0)) > 0")
+        by_file = counted.groupBy("file_name").agg(F.min("key"), F.max("key"), has_null)
         return cls(column, {name: bounds for name, *bounds in by_file.collect()})
 
     @classmethod
@@ -56,11 +65,21 @@ def with_places(stored: DataFrame) -> DataFrame:
     return stored.select("*", F.col("_metadata.row_index").alias(_PLACE))
 
 
-def in_key_ranges(placed: DataFrame, keys: Sequence[str], stored_bytes: int, file_bytes: int) -> DataFrame:
-    """Rows that took ``stored_bytes``, sorted by key into partitions that will take about ``file_bytes`` each.
+def file_count(stored: DataFrame, stored_bytes: int, file_bytes: int) -> int:
+    """Into how many files to sort rows that took ``stored_bytes``, within both ``file_bytes`` and :data:`SORT_BYTES`.
+
+    The size in memory is measured, as Parquet may have shrunk the rows by any factor.
+    """
+    texts = [f"coalesce(octet_length(`{name}`), 0)" for name, kind in stored.dtypes if kind in ("string", "binary")]
+    row_bytes = " + ".join([f"{_ROW_OVERHEAD + 8 * len(stored.columns)}L", *texts])
+    memory_bytes = stored.selectExpr(f"sum({row_bytes})").first()[0] or 0
+    return max(math.ceil(stored_bytes / file_bytes), math.ceil(memory_bytes / SORT_BYTES), 1)
+
+
+def in_key_ranges(placed: DataFrame, keys: Sequence[str], n_files: int) -> DataFrame:
+    """Rows sorted by key into ``n_files`` partitions of about equal size.
 
     A key that outgrows a file goes on in the next ones. Its rows are parted by their earlier places, which even copies
     differ in, and which a retried task finds again.
     """
-    n_files = max(math.ceil(stored_bytes / file_bytes), 1)
     return placed.repartitionByRange(n_files, *keys, _PLACE).sortWithinPartitions(*keys, _PLACE).drop(_PLACE)

@@ -14,7 +14,7 @@ from wardloom.operators.key_ranges import KeyRanges, has_ranges
 from wardloom.operators.small import broadcast_if_small
 from wardloom.scratch import spooled
 from wardloom.sources import files
-from wardloom.sources.clustering import FILE_BYTES, FileBounds, in_key_ranges, with_places
+from wardloom.sources.clustering import FILE_BYTES, FileBounds, file_count, in_key_ranges, with_places
 from wardloom.sources.drafts import Draft, drafting, finish_switch, is_whole, version_before_switch
 
 _RECORD = "_record.json"
@@ -28,7 +28,7 @@ class StoredTable:
     A small JSON record of how the table came about lies among its files, and changes together with them. A change
     that fails leaves the table as it was. A DataFrame that was read before a change must be read again after it.
 
-    A clustered table has files of about ``file_bytes`` that each hold one range of its key, and a list of those
+    A clustered table has files of up to about ``file_bytes`` that each hold one range of its key, and a list of those
     ranges. Reading or changing some keys then opens only the files whose range has one of them.
     """
 
@@ -73,7 +73,7 @@ class StoredTable:
             draft, size = unsorted, files.size_of(self.spark, unsorted.folder)
             if cluster_by and size > self.file_bytes:
                 draft, placed = clustered, with_places(self._load(unsorted.folder))
-                bounds = self._write_clustered(draft, placed, cluster_by, size)
+                bounds = self._write_clustered(draft, placed, cluster_by, [unsorted.folder])
                 files.write_text(self.spark, f"{draft.folder}/{_BOUNDS}", bounds.to_json())
             record = make_record(draft.folder) if make_record else {}
             files.write_text(self.spark, f"{draft.folder}/{_RECORD}", json.dumps(record, indent=2))
@@ -95,8 +95,8 @@ class StoredTable:
             old = {name: f"{self.path}/{name}" for (name,) in holding.collect()}
 
             neighbours = join_summary(with_places(self._load(*old.values())), wanted, keys.columns, "left_anti")
-            size = sum(files.size_of(self.spark, path) for path in [arrivals.folder, *old.values()])
-            bounds = self._write_clustered(draft, with_places(arrivals.rows).union(neighbours), keys.columns, size)
+            placed = with_places(arrivals.rows).union(neighbours)
+            bounds = self._write_clustered(draft, placed, keys.columns, [arrivals.folder, *old.values()])
             bounds = bounds.inheriting(self._bounds(), self._data_files().keys() - old.keys())
             self._exchange(draft, old, record, bounds)
 
@@ -116,8 +116,10 @@ class StoredTable:
         reaching = [path for name, path in paths.items() if bounds.may_hold(name, column, ranges)]
         return self._load(*reaching).where(ranges.scan_filter(column))
 
-    def _write_clustered(self, draft: Draft, placed: DataFrame, keys: Sequence[str], size: int) -> FileBounds:
-        in_key_ranges(placed, keys, size, self.file_bytes).write.parquet(draft.folder)
+    def _write_clustered(self, draft: Draft, placed: DataFrame, keys: Sequence[str], origins: list[str]) -> FileBounds:
+        """``placed`` is some or all of the rows at the paths ``origins``."""
+        size = sum(files.size_of(self.spark, path) for path in origins)
+        in_key_ranges(placed, keys, file_count(self._load(*origins), size, self.file_bytes)).write.parquet(draft.folder)
         return FileBounds.measure(self._load(draft.folder), keys[0])
 
     def _exchange(
