@@ -13,7 +13,9 @@ from tests.test_plans import plan_of
 from wardloom.operators import spreading
 from wardloom.operators.compare import diff_rows
 from wardloom.operators.lookup import JoinLookup
+from wardloom.plans.config import RunConfig
 from wardloom.plans.outputs import OutputFolder
+from wardloom.plans.runner import open_output, run_builds
 from wardloom.plans.versions import describe_history
 from wardloom.scratch import spool
 from wardloom.sources import clustering
@@ -89,3 +91,9 @@ def test_vitals_are_sorted_by_their_size_in_memory(spark, sample_dir, tmp_path,
     output.build("vitals", Sources(spark, sample_dir))
     assert is_sorted_in_small_parts(output.table("vitals").path)
     assert_matches_sql(output.table("vitals").read(), table_sql.VITALS, sample_dir)
+
+
+def test_a_run_sorts_its_tables_in_small_parts(spark, sample_dir, tmp_path, small_sorts):
+    config = RunConfig(sample_dir, str(tmp_path), tables={"vitals": 1}, output_file_bytes=100_000)
+    run_builds(spark, config)
+    assert is_sorted_in_small_parts(open_output(spark, config).table("vitals").path)
