@@ -15,6 +15,7 @@ from wardloom.operators.compare import diff_rows
 from wardloom.operators.lookup import JoinLookup
 from wardloom.plans.config import RunConfig
 from wardloom.plans.outputs import OutputFolder
+from wardloom.plans.revisions import apply_revision
 from wardloom.plans.runner import open_output, run_builds
 from wardloom.plans.versions import describe_history
 from wardloom.scratch import spool
@@ -97,3 +98,10 @@ def test_a_run_sorts_its_tables_in_small_parts(spark, sample_dir, tmp_path, smal
     config = RunConfig(sample_dir, str(tmp_path), tables={"vitals": 1}, output_file_bytes=100_000)
     run_builds(spark, config)
     assert is_sorted_in_small_parts(open_output(spark, config).table("vitals").path)
+
+
+def test_a_regenerated_table_is_sorted_in_small_parts(spark, sample_dir, tmp_path, small_sorts):
+    sources, output = Sources(spark, sample_dir), OutputFolder(spark, str(tmp_path), file_bytes=100_000)
+    output.build("vitals", sources.with_frames(mapping_rows=sources["mapping_rows"].where("sheet <> 'vitals'")))
+    assert apply_revision(output, sources, ["vitals"]).first().action == "regenerated"
+    assert is_sorted_in_small_parts(output.table("vitals").path)
