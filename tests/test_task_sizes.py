@@ -22,6 +22,7 @@ from wardloom.scratch import spool
 from wardloom.sources import clustering
 from wardloom.sources.reader import Sources
 from wardloom.tables import sql as table_sql
+from wardloom.tables.labs import labs_table
 
 
 @pytest.fixture
@@ -105,3 +106,11 @@ def test_a_regenerated_table_is_sorted_in_small_parts(spark, sample_dir, tmp_pat
     output.build("vitals", sources.with_frames(mapping_rows=sources["mapping_rows"].where("sheet <> 'vitals'")))
     assert apply_revision(output, sources, ["vitals"]).first().action == "regenerated"
     assert is_sorted_in_small_parts(output.table("vitals").path)
+
+
+def test_many_lab_results_lose_the_same_repeats_in_many_tasks(spark, awkward_dir, small_tasks):
+    sources = Sources(spark, awkward_dir)
+    small_tasks(sources["chartevents"])
+    labs = labs_table(sources)
+    assert is_spread(labs)
+    assert_matches_sql(labs, table_sql.LABS, awkward_dir)
