@@ -13,6 +13,8 @@ from tests.test_plans import plan_of
 from wardloom.operators import spreading
 from wardloom.operators.compare import diff_rows
 from wardloom.operators.lookup import JoinLookup
+from wardloom.plans.builds import build_table
+from wardloom.plans.cohorts import Criterion, export_cohort
 from wardloom.plans.config import RunConfig
 from wardloom.plans.outputs import OutputFolder
 from wardloom.plans.revisions import apply_revision
@@ -114,3 +116,11 @@ def test_many_lab_results_lose_the_same_repeats_in_many_tasks(spark, awkward_dir
     labs = labs_table(sources)
     assert is_spread(labs)
     assert_matches_sql(labs, table_sql.LABS, awkward_dir)
+
+
+def test_an_exported_table_is_sorted_in_small_parts(spark, sample_dir, tmp_path, small_sorts):
+    output, export = (OutputFolder(spark, str(tmp_path / name), file_bytes=100_000) for name in ("all", "cohort"))
+    for table in ("hospitalization", "vitals"):
+        build_table(spark, sample_dir, table, output.path)
+    export_cohort(output, export, [Criterion("all")], ["vitals"])
+    assert is_sorted_in_small_parts(export.table("vitals").path)
