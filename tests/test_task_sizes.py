@@ -124,3 +124,10 @@ def test_an_exported_table_is_sorted_in_small_parts(spark, sample_dir, tmp_path,
         build_table(spark, sample_dir, table, output.path)
     export_cohort(output, export, [Criterion("all")], ["vitals"])
     assert is_sorted_in_small_parts(export.table("vitals").path)
+
+
+def test_a_restart_sorts_the_missing_table_in_small_parts_and_then_keeps_it(spark, sample_dir, tmp_path, small_sorts):
+    config = RunConfig(sample_dir, str(tmp_path), tables={"labs": 1}, output_file_bytes=80_000)
+    assert [run_builds(spark, config, resume=True)[0].status for _ in range(2)] == ["built", "kept"]
+    written = stamps(Path(open_output(spark, config).table("labs").path))
+    assert max(pq.read_metadata(file).num_rows for file in written) < 1_500
