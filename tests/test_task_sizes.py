@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame
 from tests.comparison import assert_matches_sql, assert_rows
 from tests.observation import stamps
 from tests.test_plans import plan_of
+from wardloom.analysis.sql import HOURLY_VITALS
+from wardloom.analysis.vitals import hourly_vitals_wide
 from wardloom.operators import spreading
 from wardloom.operators.compare import diff_rows
 from wardloom.operators.lookup import JoinLookup
@@ -131,3 +133,11 @@ def test_a_restart_sorts_the_missing_table_in_small_parts_and_then_keeps_it(spar
     assert [run_builds(spark, config, resume=True)[0].status for _ in range(2)] == ["built", "kept"]
     written = stamps(Path(open_output(spark, config).table("labs").path))
     assert max(pq.read_metadata(file).num_rows for file in written) < 1_500
+
+
+def test_many_vitals_give_the_same_hours_in_many_tasks(spark, awkward_dir, small_tasks):
+    small_tasks(Sources(spark, awkward_dir)["chartevents"])
+    hours = hourly_vitals_wide(spark, awkward_dir)
+    assert is_spread(hours) and plan_of(hours).count("- Exchange ") == 2
+    assert_matches_sql(hours, HOURLY_VITALS, awkward_dir)
+    assert_matches_sql(build_table(spark, awkward_dir, "vitals"), table_sql.VITALS, awkward_dir)
