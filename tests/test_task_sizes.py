@@ -25,6 +25,7 @@ from wardloom.plans.versions import describe_history
 from wardloom.scratch import spool
 from wardloom.sources import clustering
 from wardloom.sources.reader import Sources
+from wardloom.streaming.feeds import LiveTable
 from wardloom.tables import sql as table_sql
 from wardloom.tables.labs import labs_table
 
@@ -141,3 +142,12 @@ def test_many_vitals_give_the_same_hours_in_many_tasks(spark, awkward_dir, small
     assert is_spread(hours) and plan_of(hours).count("- Exchange ") == 2
     assert_matches_sql(hours, HOURLY_VITALS, awkward_dir)
     assert_matches_sql(build_table(spark, awkward_dir, "vitals"), table_sql.VITALS, awkward_dir)
+
+
+def test_a_stream_sorts_what_it_stores_in_small_parts(spark, tmp_path, small_sorts):
+    spark.range(20_000).write.parquet(str(tmp_path / "feed"))
+    counts = spark.readStream.schema("id bigint").parquet(str(tmp_path / "feed")).groupBy("id").count()
+    live, path = LiveTable(counts, ["id"]), str(tmp_path / "counts")
+    live.catch_up(path)
+    assert is_sorted_in_small_parts(path)
+    assert_rows(live.read(path), [(key, 1) for key in range(20_000)])
