@@ -277,6 +277,19 @@ def test_staging_redoes_a_table_that_was_stopped_while_it_was_switched_in(spark,
         assert_rows(stage_tables(spark, csv_dir, str(staged)), [("patients", "hosp", action, 2, 1)])
 
 
+def test_a_half_written_table_is_still_redone_after_a_restart_that_fails(spark, tmp_path):
+    staged = tmp_path / "staged"
+    draft, table = f"{staged}/_drafts/transfers.parquet", f"{staged}/transfers.parquet"
+    # The cut-off file and the malformed id are made up for the test.
+    files.write_text(spark, f"{draft}-journal", json.dumps([(f"{draft}-stopped", table)]) + "\n")
+    files.write_text(spark, f"{table}/part-0.parquet", "PAR1")
+    with pytest.raises(Exception, match="MALFORMED_RECORD|FAILED_READ_FILE"):
+        stage_tables(spark, deliver(tmp_path, "hosp/transfers.csv.gz", "transfer_id\nseven\n"), str(staged))
+    assert files.list_names(spark, f"{staged}/_drafts") == ["transfers.parquet-journal"]
+    report = stage_tables(spark, deliver(tmp_path, "hosp/transfers.csv.gz", "transfer_id\n7\n"), str(staged))
+    assert_rows(report, [("transfers", "hosp", "staged", 1, 0)])
+
+
 def test_mapping_files_keep_their_order_and_their_oddities(spark, tmp_path):
     (tmp_path / "vitals.csv").write_text(
         'category,itemid,note,category\nsbp,7.0,"two\nlines, ""quoted""",x\n dbp ,7,,x\n,,,x\n,reviewed in May\n'
