@@ -18,7 +18,7 @@ from wardloom.operators.lookup import JoinLookup
 from wardloom.plans.builds import build_table
 from wardloom.plans.cohorts import Criterion, export_cohort
 from wardloom.plans.config import RunConfig
-from wardloom.plans.outputs import OutputFolder
+from wardloom.plans.outputs import TABLES, OutputFolder
 from wardloom.plans.revisions import apply_revision
 from wardloom.plans.runner import open_output, run_builds
 from wardloom.plans.versions import describe_history
@@ -106,6 +106,23 @@ def test_a_run_sorts_its_tables_in_small_parts(spark, sample_dir, tmp_path, smal
     assert is_sorted_in_small_parts(open_output(spark, config).table("vitals").path)
 
 
+@pytest.mark.parametrize(
+    ("table", "sql", "n_shuffles"),
+    [
+        ("respiratory_support", table_sql.RESPIRATORY_SUPPORT, 2),
+        ("medication_admin_continuous", table_sql.MEDICATION_ADMIN_CONTINUOUS, 3),
+    ],
+    ids=["respiratory", "medications"],
+)
+def test_every_shuffle_of_many_events_has_many_tasks(spark, awkward_dir, tmp_path, small_tasks, table, sql, n_shuffles):
+    sources, output = Sources(spark, awkward_dir), OutputFolder(spark, str(tmp_path))
+    flaws = output.build(table, sources)
+    small_tasks(sources[TABLES[table].inputs[0]])
+    assert len(re.findall(r"- Exchange .*REPARTITION_BY_NUM", plan_of(TABLES[table].build(sources)))) == n_shuffles
+    assert output.build(table, sources) == flaws
+    assert_matches_sql(output.table(table).read(), sql, awkward_dir)
+
+
 def test_a_regenerated_table_is_sorted_in_small_parts(spark, sample_dir, tmp_path, small_sorts):
     sources, output = Sources(spark, sample_dir), OutputFolder(spark, str(tmp_path), file_bytes=100_000)
     output.build("vitals", sources.with_frames(mapping_rows=sources["mapping_rows"].where("sheet <> 'vitals'")))

@@ -17,6 +17,7 @@ from wardloom.functions.clock import DAY
 from wardloom.functions.columns import ColumnOrName, as_column, sort_key
 from wardloom.operators.joins import join_summary
 from wardloom.operators.small import broadcast_if_small
+from wardloom.operators.spreading import gather
 from wardloom.scratch import checkpoint
 
 SLICE = "_slice"
@@ -99,7 +100,7 @@ def scan(rows: DataFrame, timeline: Timeline, keep_slice: bool = False, **runnin
     seeds = summaries.withColumns({name: run.accumulate(name).over(earlier_slices) for name, run in running.items()})
 
     window = timeline.within_slice()
-    scanned = sliced.unionByName(seeds, allowMissingColumns=True).withColumns(
+    scanned = gather(sliced.unionByName(seeds, allowMissingColumns=True), [*keys, SLICE]).withColumns(
         {name: run.accumulate(name).over(_up_to_row(window, run.exclusive)) for name, run in running.items()}
     )
     helpers = [_POSITION] if keep_slice else [_POSITION, SLICE]
