@@ -214,6 +214,15 @@ def test_the_hot_item_of_one_gzip_file_is_spread_over_several_files(spark, spark
     assert max(row["count"] for row in staged.groupBy("_metadata.file_name").count().collect()) < 2000
 
 
+def test_neighbouring_lines_of_an_item_are_staged_together(spark, spark_settings, tmp_path):
+    spark_settings({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    lines = "".join(f"7,{line // 40}\n" for line in range(4000))
+    folder = deliver(tmp_path, "icu/chartevents.csv.gz", "itemid,hadm_id\n" + lines)
+    (loaded,) = read_or_stage(spark, folder, ["chartevents"])
+    assert loaded.rows.select("hadm_id", "_metadata.file_name").distinct().count() < 125
+    assert_rows(loaded.rows, [(7, line // 40) for line in range(4000)])
+
+
 def test_parquet_from_another_tool_wins_and_is_never_replaced(spark, tmp_path, caplog):
     pq.write_to_dataset(to_arrow("patients", [{}] * 3), tmp_path / "patients.parquet", basename_template="part-{i}")
     deliver(tmp_path, "hosp/patients.csv.gz", "subject_id\n1\n")

@@ -201,11 +201,20 @@ def _arranged(rows: DataFrame) -> DataFrame:
     if "itemid" not in order:
         balanced = rows.hint("rebalance")
         return balanced.sortWithinPartitions(*order) if order else balanced
-    # Rows come straight from files, so a retried task draws the same pieces. A hash would not part copies of a row.
-    pieces = rows.withColumn("_piece", (F.rand(seed=0) * PIECES_PER_ITEM).cast("int"))
+    pieces = rows.withColumn("_piece", _piece())
     return pieces.hint("rebalance", "itemid", "_piece").drop("_piece").sortWithinPartitions(*order)
 
 
+def _piece() -> Column:
+    """Deals a task's lines out in runs, since neighbours tend to be alike and compress well only together.
+
+    The runs lengthen as the task reads on, so that a short file has many and a long one has long ones. Rows come
+    straight from files, so a retried task finds the same pieces. A hash would not part copies of a row.
+    """
+    line = F.monotonically_increasing_id() % (1 << 33)
+    return ((F.floor(F.sqrt(line) / 4) + F.spark_partition_id()) % PIECES_PER_ITEM).cast("int")
+
+
 def _null_cells(rows: DataFrame) -> Column:
     cells = (f"nanvl(`{name}`, NULL)" if kind == "double" else f"`{name}`" for name, kind in rows.dtypes)
     return F.expr(f"coalesce(sum({' + '.join(f'int({cell} IS NULL)' for cell in cells)}), 0)")
