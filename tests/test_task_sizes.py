@@ -82,6 +82,17 @@ def test_large_versions_are_compared_in_many_tasks(spark, small_tasks):
     assert_rows(changes, [(None, 2, 1, "removed"), (450, 0, 1, "added")])
 
 
+def test_versions_that_compress_well_are_compared_by_their_size_in_memory(spark):
+    # Made-up notes that take a few kilobytes in Parquet, and 100 MB in memory for each task that they need.
+    n_rows = 10_000 * spark.sparkContext.defaultParallelism
+    note = "repeat(string(id DIV 2 % 10), 5000) AS note"
+    old, new = (spool(spark.range(n_rows + extra).selectExpr("id DIV 2 AS n", note)) for extra in (0, 1))
+    assert spreading.task_count(old.union(new)) == spark.sparkContext.defaultParallelism
+    changes = diff_rows(old, new)
+    assert is_spread(changes)
+    assert_rows(changes.drop("note"), [(n_rows // 2, 0, 1, "added")])
+
+
 @pytest.fixture
 def small_sorts(monkeypatch):
     """Leaves a sort room for fewer than 4,000 rows of any table."""

@@ -11,15 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardloom.operators.key_ranges import KeyRanges, has_ranges
+from wardloom.operators.spreading import memory_bytes
 
 FILE_BYTES = 128 << 20
 
 # How much memory the rows of one file may take, since one task sorts them.
 SORT_BYTES = 192 << 20
 
-# What a sort holds for each row besides its fields: a header, its place, and pointers to it.
-_ROW_OVERHEAD = 48
-
 _PLACE = "_place_in_file"
 
 
@@ -66,14 +64,8 @@ def with_places(stored: DataFrame) -> DataFrame:
 
 
 def file_count(stored: DataFrame, stored_bytes: int, file_bytes: int) -> int:
-    """Into how many files to sort rows that took ``stored_bytes``, within both ``file_bytes`` and :data:`SORT_BYTES`.
-
-    The size in memory is measured, as Parquet may have shrunk the rows by any factor.
-    """
-    texts = [f"coalesce(octet_length(`{name}`), 0)" for name, kind in stored.dtypes if kind in ("string", "binary")]
-    row_bytes = " + ".join([f"{_ROW_OVERHEAD + 8 * len(stored.columns)}L", *texts])
-    memory_bytes = stored.selectExpr(f"sum({row_bytes})").first()[0] or 0
-    return max(math.ceil(stored_bytes / file_bytes), math.ceil(memory_bytes / SORT_BYTES), 1)
+    """Into how many files to sort rows that took ``stored_bytes``, within both ``file_bytes`` and :data:`SORT_BYTES`."""
+    return max(math.ceil(stored_bytes / file_bytes), math.ceil(memory_bytes(stored) / SORT_BYTES), 1)
 
 
 def in_key_ranges(placed: DataFrame, keys: Sequence[str], n_files: int) -> DataFrame:
