@@ -12,7 +12,7 @@ from tests.observation import stamps
 from tests.test_plans import plan_of
 from wardloom.analysis.sql import HOURLY_VITALS
 from wardloom.analysis.vitals import hourly_vitals_wide
-from wardloom.operators import spreading
+from wardloom.operators import key_sets, spreading
 from wardloom.operators.compare import diff_rows
 from wardloom.operators.lookup import JoinLookup
 from wardloom.plans.builds import build_table
@@ -25,6 +25,7 @@ from wardloom.plans.versions import describe_history
 from wardloom.scratch import spool
 from wardloom.sources import clustering
 from wardloom.sources.reader import Sources
+from wardloom.sources.stored_table import StoredTable
 from wardloom.streaming.feeds import LiveTable
 from wardloom.tables import sql as table_sql
 from wardloom.tables.labs import labs_table
@@ -179,3 +180,26 @@ def test_a_stream_sorts_what_it_stores_in_small_parts(spark, tmp_path, small_sor
     live.catch_up(path)
     assert is_sorted_in_small_parts(path)
     assert_rows(live.read(path), [(key, 1) for key in range(20_000)])
+
+
+def test_more_keys_than_can_be_broadcast_meet_stored_rows_without_a_sort(spark, tmp_path, spark_settings):
+    spark_settings({"spark.sql.autoBroadcastJoinThreshold": -1})
+    rows = spark.range(-3, 3).selectExpr("nullif(id, 1) AS stay", "id AS n")
+    table = StoredTable(spark, str(tmp_path / "counts"), rows.schema)
+    table.write(rows)
+    found = table.read(spool(spark.range(1_000_001).selectExpr("nullif(id, 1) AS stay")))
+    plan = plan_of(found)
+    assert "SortMergeJoin" not in plan and "AQEShuffleRead" not in plan and plan.count("Exchange ") == 2
+    assert_rows(found, [(0, 0), (None, 1), (2, 2)])
+
+
+def test_a_batch_with_many_keys_replaces_just_their_rows_in_many_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(key_sets, "TASK_KEYS", 2)
+    keys = ("nullif(id DIV 3, 5) AS stay", "nullif(id % 3, 0) AS hour")
+    n_keys = 2 * spark.sparkContext.defaultParallelism + 10
+    old, new = (spark.range(*ids).selectExpr(*keys, f"{ids[0]} AS batch") for ids in [(0, 18), (9, 9 + n_keys)])
+    table = StoredTable(spark, str(tmp_path / "counts"), old.schema)
+    table.write(old)
+    assert is_spread(table.read(new.select("stay", "hour")))
+    table.upsert(new, ["stay", "hour"])
+    assert_rows(table.read(), [tuple(row) for row in old.where("stay < 3").union(new).collect()])

@@ -9,9 +9,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from wardloom.operators.joins import join_summary
 from wardloom.operators.key_ranges import KeyRanges, has_ranges
-from wardloom.operators.small import broadcast_if_small
+from wardloom.operators.key_sets import KeySet
 from wardloom.scratch import spooled
 from wardloom.sources import files
 from wardloom.sources.clustering import FILE_BYTES, FileBounds, file_count, in_key_ranges, with_places
@@ -41,7 +40,7 @@ class StoredTable:
     def read(self, keys: DataFrame | None = None) -> DataFrame:
         """All rows, or those that have one of the ``keys``, which are read several times. Null equals null in them."""
         if keys is not None:
-            return join_summary(self._near(keys), broadcast_if_small(keys), keys.columns, "left_semi")
+            return KeySet.of(keys).keep(self._near(keys))
         return self._load(self.path) if is_whole(self.spark, self.path) else self._load(*self._data_files().values())
 
     def record(self) -> dict:
@@ -89,12 +88,12 @@ class StoredTable:
         self.recover()
         with spooled(rows.select(*self.schema.names)) as arrivals, drafting(self.spark, self.path) as draft:
             keys = keys if isinstance(keys, DataFrame) else arrivals.rows.select(*keys)
-            wanted = broadcast_if_small(keys)
+            wanted = KeySet.of(keys)
             stored_keys = self._near(keys).select(*keys.columns, "_metadata.file_name")
-            holding = join_summary(stored_keys, wanted, keys.columns, "left_semi").select("file_name").distinct()
+            holding = wanted.keep(stored_keys).select("file_name").distinct()
             old = {name: f"{self.path}/{name}" for (name,) in holding.collect()}
 
-            neighbours = join_summary(with_places(self._load(*old.values())), wanted, keys.columns, "left_anti")
+            neighbours = wanted.drop(with_places(self._load(*old.values())))
             placed = with_places(arrivals.rows).union(neighbours)
             bounds = self._write_clustered(draft, placed, keys.columns, [arrivals.folder, *old.values()])
             bounds = bounds.inheriting(self._bounds(), self._data_files().keys() - old.keys())
