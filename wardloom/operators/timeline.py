@@ -148,7 +148,8 @@ def look_back(rows: DataFrame, timeline: Timeline, name: str, value: Column, wit
     candidate = F.when(F.isnotnull(name), F.struct(_POSITION, name))
     found = F.last(candidate, ignorenulls=True).over(_up_to_row(timeline.within_slice(), exclusive=True))
     return (
-        spread.withColumn("_found", found)
+        gather(spread, [*timeline.keys, SLICE])
+        .withColumn("_found", found)
         .where("_lent = 0")
         .withColumn(name, F.expr(f"if({_POSITION} - _found.{_POSITION} <= {within}, _found.{name}, NULL)"))
         .drop(_POSITION, SLICE, "_lent", "_found")

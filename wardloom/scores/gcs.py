@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wardloom.functions.clock import HOUR, wall_micros
 from wardloom.operators.reshape import fan_out
+from wardloom.operators.spreading import spread
 from wardloom.operators.timeline import Timeline, look_back
 from wardloom.sources.reader import Sources
 
@@ -53,7 +54,7 @@ def gcs_scores(spark: SparkSession, source: str | Sources) -> DataFrame:
 def _examinations(chartevents: DataFrame) -> DataFrame:
     score = f"if(itemid = {PART_ITEMS['verbal']} AND value = '{INTUBATED}', 0, valuenum)"
     return (
-        chartevents.where(F.col("itemid").isin(*PART_ITEMS.values()))
+        spread(chartevents.where(F.col("itemid").isin(*PART_ITEMS.values())), ["stay_id", "charttime"])
         .groupBy("subject_id", "stay_id", "charttime")
         .agg(*[F.expr(f"max(if(itemid = {item}, {score}, NULL)) AS {part}") for part, item in PART_ITEMS.items()])
     )

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardloom.operators.duplicates import keep_first
+from wardloom.operators.spreading import spread
 
 # The name of a total that nobody charted.
 COMPUTED_TOTAL = "COMPUTED FROM SUB-SCORES"
@@ -18,7 +19,8 @@ def first_answers(events: DataFrame) -> DataFrame:
     answered = events.where("value IS NOT NULL").selectExpr(
         *_PANEL, "assessment_name", "value AS categorical_value", "storetime"
     )
-    return keep_first(answered, [*_PANEL, "assessment_name"], ["storetime", "categorical_value"]).drop("storetime")
+    by_panel = spread(answered, _PANEL)
+    return keep_first(by_panel, [*_PANEL, "assessment_name"], ["storetime", "categorical_value"]).drop("storetime")
 
 
 def with_total(answers: DataFrame, category: str, column: str, total: Column) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wardloom.functions.numbers import parse_numeral
 from wardloom.operators.duplicates import keep_first
+from wardloom.operators.spreading import spread
 from wardloom.sources.events import routed_events
 from wardloom.sources.reader import Sources
 
@@ -18,7 +19,8 @@ def rass_rows(sources: Sources) -> DataFrame:
     events = routed_events(sources, "chartevents", [RASS_ITEM]).select(
         "hadm_id", "charttime", "storetime", "value", parse_numeral(F.substring("value", 1, 3)).alias("numerical_value")
     )
-    return keep_first(events, ["hadm_id", "charttime", "numerical_value"], ["storetime", "value"]).selectExpr(
+    by_time = spread(events, ["hadm_id", "charttime"])
+    return keep_first(by_time, ["hadm_id", "charttime", "numerical_value"], ["storetime", "value"]).selectExpr(
         "hadm_id",
         "charttime",
         "'Richmond-RAS Scale' AS assessment_name",

@@ -13,7 +13,7 @@ from wardloom.scores.breathing_trials import COMPLETED_ITEM, REASON_ITEMS, breat
 from wardloom.scores.cam_icu import CAM_ITEMS, cam_icu_rows
 from wardloom.scores.gcs import PART_ITEMS, gcs_rows
 from wardloom.scores.rass import RASS_ITEM, rass_rows
-from wardloom.scratch import checkpoint
+from wardloom.scratch import spool
 from wardloom.sources.reader import Sources
 from wardloom.tables.schemas import PATIENT_ASSESSMENTS, to_output
 from wardloom.tables.tally import NO_TALLY, Tally
@@ -38,7 +38,8 @@ def patient_assessments_table(
     if len(instruments) > 1:
         items = [item for instrument in instruments for item in INSTRUMENTS[instrument]]
         answers = sources["chartevents"].where(f"itemid IN {sql_list(items)}").drop("valueuom")
-        sources = sources.with_frames(chartevents=checkpoint(answers))
+        # Unlike a checkpoint, files tell the instruments how many tasks they need.
+        sources = sources.with_frames(chartevents=spool(answers))
     stack = partial(DataFrame.unionByName, allowMissingColumns=True)
     rows = reduce(stack, [instrument(sources) for instrument in instruments])
     groups = sources.vocabulary.sheet("assessment_groups")
